@@ -1,0 +1,25 @@
+"""Building structs and lists of labels from keyword-style mappings."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from gleanery.functions.text import ColumnLike
+
+
+def named(**columns: ColumnLike) -> list[Column]:
+    """The columns under the given names, for ``select`` and ``agg``."""
+    return [(F.col(column) if isinstance(column, str) else column).alias(name) for name, column in columns.items()]
+
+
+def record(**fields: ColumnLike) -> Column:
+    """A struct with the given fields."""
+    return F.struct(*named(**fields))
+
+
+def labels_where(conditions: Mapping[str, Column]) -> Column:
+    """The labels whose condition is true, in the mapping's order."""
+    return F.array_compact(F.array(*(F.when(condition, label) for label, condition in conditions.items())))
