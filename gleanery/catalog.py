@@ -5,12 +5,14 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable
 from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame
 
-from gleanery import plans, streaming
+from gleanery import plans, sources, streaming
 
 Job = Callable[..., DataFrame]
 
@@ -27,6 +29,14 @@ def jobs() -> dict[str, Job]:
 
 
 def equivalent_sql(job: Job) -> str | None:
-    """DuckDB SQL for the result that a job gives with its default options, if there is any."""
+    """DuckDB SQL for the result that a job gives with its default options, if there is any.
+
+    In these files ``{{name}}`` stands for the shared subquery ``name.sql`` in :mod:`gleanery.sources`.
+    """
     statement = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
-    return statement.read_text(encoding="utf-8") if statement.is_file() else None
+    return _expanded(statement) if statement.is_file() else None
+
+
+def _expanded(statement: Traversable) -> str:
+    shared = resources.files(sources)
+    return re.sub(r"\{\{(\w+)}}", lambda use: _expanded(shared / f"{use[1]}.sql"), statement.read_text(encoding="utf-8"))

@@ -59,12 +59,10 @@ def raw_content(html: ColumnLike, tag: str) -> Column:
     """The untouched markup from the first ``tag`` to its end tag or the end; null without the tag."""
     name = f"(?i:{tag}){patterns.NAME_END}"
 
-    def up_to(stop: str, group: str) -> str:
-        script = patterns.RAW_SCRIPT.replace("<script>", f"<{group}>")
-        return rf"(?:[^<]+|(?!{stop})(?:{patterns.RAW_COMMENT}|{script}|{patterns.RAW_TAG}|<))*+"
+    def up_to(stop: str) -> str:
+        return rf"(?:[^<]+|(?!{stop})(?:{patterns.RAW_COMMENT}|{patterns.RAW_SCRIPT}|{patterns.RAW_TAG}|<))*+"
 
-    before, inside = up_to(f"<{name}", "before"), up_to(f"</{name}", "inside")
-    return F.get(_all(html, rf"(?s)\A{before}<{name}{patterns.RAW_TAG_REST}({inside})"), 0)
+    return F.get(_all(html, rf"(?s)\A{up_to(f'<{name}')}<{name}{patterns.RAW_TAG_REST}({up_to(f'</{name}')})"), 0)
 
 
 def select(node: ColumnLike, selector: str) -> Column:

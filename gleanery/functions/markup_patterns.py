@@ -16,7 +16,7 @@ SCRIPT_NAME = rf"(?i:script|style){NAME_END}"
 RAW_TAG_REST = r"""(?:[^>=]+|=\s*+(?:"[^"]*"|'[^']*')?)*+>"""
 RAW_TAG = rf"</?[a-zA-Z]{RAW_TAG_REST}"
 RAW_COMMENT = r"<!--.*?(?:-->|\z)|<[!?][^>]*>"
-RAW_SCRIPT = rf"<(?<script>{SCRIPT_NAME}){RAW_TAG_REST}.*?(?:</(?i:\k<script>)\s*>|\z)"
+RAW_SCRIPT = "|".join(rf"(?i:<{tag}{NAME_END}{RAW_TAG_REST}.*?(?:</{tag}\s*>|\z))" for tag in ("script", "style"))
 # A stretch of text and ordinary tags that needs no tidying: usually most of a page.
 RAW_PLAIN = (
     rf"(?:[^<]+|<(?!{SCRIPT_NAME})/?[a-zA-Z]"

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.paths import without_query
+from gleanery.functions.structs import named
 from gleanery.functions.text import or_else
-from gleanery.session import materialize
+from gleanery.operators.joins import attach
+from gleanery.session import materialize, materialize_and_measure
 
 # The most URLs that are broadcast; larger sets are joined by shuffle.
 BROADCAST_URLS = 200_000
@@ -20,8 +22,6 @@ BROADCAST_URLS = 200_000
 LONG_CHAIN_LINKS = 64
 PAGES_PER_STRETCH = 50_000
 MAX_STRETCH_LINKS = 2_000_000
-# The depths found so far are a union with a branch per pass, which is folded at this interval.
-PASSES_PER_FOLD = 8
 
 
 def link_depths(links: DataFrame, start: str, long_chain_links: int = LONG_CHAIN_LINKS) -> DataFrame:
@@ -32,43 +32,31 @@ def link_depths(links: DataFrame, start: str, long_chain_links: int = LONG_CHAIN
     without links of their own join only at the end.
     """
     links = materialize(links)
-    onward = materialize(links.join(links.select(F.col("url").alias("target")).distinct(), "target", "left_semi"))
-    chains = materialize(_long_chains(onward, long_chain_links))
-    has_chains = not chains.isEmpty()
-
-    known = improved = links.sparkSession.range(1, numPartitions=1).select(
-        F.lit(start).alias("url"), F.lit(0).alias("depth")
-    )
-    known_rows = improved_rows = 1
-    passes = 0
-    while improved_rows:
-        offers = _follow(onward, _broadcast_if_small(improved, improved_rows))
-        if has_chains:
+    onward = materialize(attach(links, links.selectExpr("url as target").distinct(), ["target"], "left_semi"))
+    chains, chain_counts = materialize_and_measure(_long_chains(onward, long_chain_links), links=F.count("*"))
+
+    origin = named(url=F.lit(start), depth=F.lit(0), improved=F.lit(True))
+    known, counts = links.sparkSession.range(1, numPartitions=1).select(*origin), {"known": 1, "improved": 1}
+    while counts["improved"]:
+        improved = known.where("improved")
+        offers = _follow(onward, improved, counts["improved"])
+        if chain_counts["links"]:
             offers = offers.union(_walk_chains(chains, improved))
-        improved = materialize(_improvements(known, offers))
-        improved_rows = improved.count()
-        known, known_rows, passes = known.union(improved), known_rows + improved_rows, passes + 1
-        if improved_rows and passes % PASSES_PER_FOLD == 0:
-            known = materialize(_shallowest(known))
-    return _shallowest(known.union(_follow(links, _broadcast_if_small(known, known_rows))))
+        known, counts = materialize_and_measure(
+            _relax(known, offers), known=F.count("*"), improved=F.count_if("improved")
+        )
+    return _relax(known, _follow(links, known, counts["known"])).drop("improved")
 
 
-def _broadcast_if_small(urls: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(urls) if rows <= BROADCAST_URLS else urls
+def _follow(links: DataFrame, reached: DataFrame, reached_rows: int) -> DataFrame:
+    sources = F.broadcast(reached) if reached_rows <= BROADCAST_URLS else reached
+    return links.join(sources, "url").selectExpr("target as url", "depth + 1 as depth")
 
 
-def _follow(links: DataFrame, reached: DataFrame) -> DataFrame:
-    return links.join(reached, "url").selectExpr("target as url", "depth + 1 as depth")
-
-
-def _shallowest(depths: DataFrame) -> DataFrame:
-    return depths.groupBy("url").agg(F.min("depth").alias("depth"))
-
-
-def _improvements(known: DataFrame, offers: DataFrame) -> DataFrame:
-    both = known.withColumnRenamed("depth", "known_depth").unionByName(offers, allowMissingColumns=True)
-    best = both.groupBy("url").agg(F.min("depth").alias("depth"), F.min("known_depth").alias("known_depth"))
-    return best.where("known_depth is null or depth < known_depth").select("url", "depth")
+def _relax(known: DataFrame, offers: DataFrame) -> DataFrame:
+    both = known.selectExpr("url", "depth", "depth as before").unionByName(offers, allowMissingColumns=True)
+    best = both.groupBy("url").agg(F.min("depth").alias("depth"), F.min("before").alias("before"))
+    return best.selectExpr("url", "depth", "depth is distinct from before as improved")
 
 
 def _stretch(url: str) -> Column:
@@ -80,7 +68,7 @@ def _long_chains(links: DataFrame, min_links: int) -> DataFrame:
     """The links within stretches that are worth walking and small enough for one task."""
     inner = links.where(_stretch("url") == _stretch("target")).withColumn("stretch", _stretch("url"))
     sized = inner.groupBy("stretch").count().where(F.col("count").between(min_links, MAX_STRETCH_LINKS))
-    return inner.join(sized, "stretch", "left_semi")
+    return attach(inner, sized, ["stretch"], "left_semi")
 
 
 def _walk_chains(chains: DataFrame, improved: DataFrame) -> DataFrame:

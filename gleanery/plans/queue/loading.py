@@ -12,7 +12,7 @@ from gleanery.functions.text import or_else
 from gleanery.operators import batches, queue, rules
 from gleanery.operators.joins import flag_known
 from gleanery.operators.ordering import first_per_key, numbered, total, with_earlier
-from gleanery.session import materialize
+from gleanery.session import materialize, materialize_and_measure
 from gleanery.settings import AS_OF
 from gleanery.sources.listings import read_listings
 from gleanery.sources.tables import CITY_QUEUE, CITY_TRACKER
@@ -27,11 +27,14 @@ def populate_city_queue(
     """Add the listed cities that the queue lacks, and return the whole queue. Queued cities stay as they are."""
     workspace = Workspace(spark, data_dir, out_dir)
     stored = workspace.read(CITY_QUEUE)
-    listed = materialize(_listed_cities(workspace, as_of))
+    listed, counts = materialize_and_measure(
+        _listed_cities(workspace, as_of),
+        added=F.count_if(~F.col("was_queued")),
+        ignored=F.count_if("was_queued"),
+        **queue.counts_per_priority(),
+    )
     added = workspace.append(CITY_QUEUE, listed.where("not was_queued"))
-
-    counts = {"added": F.count_if(~F.col("was_queued")), "ignored": F.count_if("was_queued")}
-    workspace.report(CITY_QUEUE.name, listed.agg(*named(**counts, **queue.counts_per_priority())).first().asDict())
+    workspace.report(CITY_QUEUE.name, counts)
     return stored.selectExpr(*_SHOWN, "false as inserted").union(added.selectExpr(*_SHOWN, "true"))
 
 

@@ -18,7 +18,7 @@ from gleanery.operators import cards, pagination, rules, venue_table
 from gleanery.operators.ordering import last_per_key
 from gleanery.operators.pagination import MAX_PAGES, RUN
 from gleanery.operators.summaries import record_summary
-from gleanery.session import materialize
+from gleanery.session import materialize, materialize_and_measure
 from gleanery.settings import AS_OF
 from gleanery.sinks.city_folders import MIN_FOLDER_ROWS, save_by_city
 from gleanery.sinks.documents import group_documents, stamp, with_summary
@@ -105,17 +105,16 @@ def linked_city_scrape(
     responses = read_responses(workspace, pagination.within_limit(max_pages))
     pages = _final_pages(responses, cards.badged_cards(markup.document("markup")))
     pages = pagination.mark_reached(pages, F.expr("size(cards) > 0 and next_page is not null"))
-    venues = materialize(cards.one_row_per_card(pages.where("reached"), [*RUN, "page_number"]))
-
-    save_by_city(workspace, "linked_records", venues, "csv", order=["run_id", *_PLACE_IN_RUN], min_rows=min_folder_rows)
-    totals = named(
+    venues, totals = materialize_and_measure(
+        cards.one_row_per_card(pages.where("reached"), [*RUN, "page_number"]),
         venues=F.count("*"),
         with_coordinates=F.count_if(has_coordinates()),
         vegan=F.count_if(F.col("type") == "vegan"),
         top_rated=F.count_if("is_top"),
         partners=F.count_if("is_partner"),
     )
-    workspace.report("linked_records", venues.agg(*totals).first().asDict())
+    save_by_city(workspace, "linked_records", venues, "csv", order=["run_id", *_PLACE_IN_RUN], min_rows=min_folder_rows)
+    workspace.report("linked_records", totals)
     return venues
 
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Mapping
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.errors import JobError
+from gleanery.functions.structs import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -51,8 +53,13 @@ def shared_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    # Renaming gives the columns identities of their own, so that the result can meet its input again.
-    return rows.toDF(*rows.columns).checkpoint()
+    return rows.checkpoint()
+
+
+def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, and also give the values of aggregates, which cost no further pass."""
+    measured = Observation()
+    return materialize(rows.observe(measured, *named(**aggregates))), measured.get
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
