@@ -3,3 +3,7 @@
 
 class JobError(Exception):
     """A job can't run with the given inputs, options or configuration."""
+
+
+class MissingTableError(JobError):
+    """The data folder lacks a landed table that the job reads."""

@@ -19,6 +19,8 @@ from gleanery.functions.text import SPACE, ColumnLike, strip
 
 # Stands for a tag while text is decoded, so that a decoded '<' is never taken for one.
 _BREAK = "\uffff"
+# Numeric references past the last assigned character, on which the decoder would give up.
+_HUGE_REFERENCE = r"&#(?:0*+\d{7,}|[xX]0*+\p{XDigit}{6,});"
 
 
 def document(html: ColumnLike) -> Column:
@@ -125,9 +127,10 @@ def texts(node: ColumnLike, selector: str) -> Column:
 
 def decode(escaped: Column) -> Column:
     """Resolve numeric references, ``&apos;`` and the named entities of HTML 4 in non-null text."""
-    numeric_apostrophes = F.replace(escaped, F.lit("&apos;"), F.lit("&#39;"))
-    unescaper = F.lit("org.apache.commons.text.StringEscapeUtils")
-    return F.try_reflect(unescaper, F.lit("unescapeHtml4"), numeric_apostrophes)
+    with_apostrophes = F.replace(escaped, F.lit("&apos;"), F.lit("&#39;"))
+    in_range = F.regexp_replace(with_apostrophes, _HUGE_REFERENCE, "\ufffd")
+    # Commons Text is part of every Spark installation.
+    return F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), in_range)
 
 
 def _text_nodes(element: ColumnLike) -> Column:

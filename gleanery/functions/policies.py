@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from gleanery.functions.text import ColumnLike
 
 PRIORITIES = ("high", "medium", "low")
+MAX_ATTEMPTS = 3
+BASE_DELAY_MS = 1000
 
 # Error classes: pattern of the message, code, whether a retry can help, handling strategy.
 ERROR_CLASSES = (
@@ -43,7 +45,7 @@ def size_thresholds(entries: Column) -> dict[str, Column]:
     }
 
 
-def backoff_millis(failures: Column, base_millis: int = 1000) -> Column:
+def backoff_millis(failures: Column, base_millis: int = BASE_DELAY_MS) -> Column:
     """The wait before the next attempt, which doubles with every failure."""
     return (F.pow(F.lit(2), failures - 1) * base_millis).try_cast("int")
 

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.paths import queue_key
-from gleanery.functions.policies import PRIORITIES, priority_by_size, priority_rank
+from gleanery.functions.policies import PRIORITIES, backoff_millis, priority_by_size, priority_rank
 from gleanery.functions.structs import named, record
 from gleanery.functions.text import ColumnLike, or_else, stable_uuid
-from gleanery.functions.times import day_before
+from gleanery.functions.times import day_before, plus_millis
 from gleanery.operators import rules
 
 STATUSES = ("pending", "running", "completed", "error", "skip")
@@ -74,6 +74,19 @@ def dispatch_order() -> list[ColumnLike]:
     return [priority_rank(F.col("scrape_priority")), F.desc("entries"), F.asc_nulls_last("created_at"), "id"]
 
 
+def retry_decisions(queue: DataFrame, max_attempts: int, base_delay_ms: int) -> DataFrame:
+    """The failed cities with a ``decision``, and for those to retry ``delay_ms`` and ``next_attempt_at``."""
+    failures = F.greatest("retry_count", F.lit(1))
+    delay = F.when(failures < max_attempts, backoff_millis(failures, base_delay_ms))
+    return queue.where("trigger_status = 'error'").withColumns(
+        {
+            "decision": F.when(failures < max_attempts, "retry").otherwise("skip"),
+            "delay_ms": delay,
+            "next_attempt_at": plus_millis("updated_at", delay),
+        }
+    )
+
+
 def transition(
     status: Column, at: Column, *, message: Column, errors: Column, completed_at: Column
 ) -> dict[str, Column]:

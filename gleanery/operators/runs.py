@@ -9,11 +9,17 @@ from gleanery.functions.paths import UNKNOWN
 from gleanery.functions.structs import named
 from gleanery.functions.text import or_else, stable_uuid
 from gleanery.operators.ordering import least, top_per_key, total, with_earlier
+from gleanery.operators.rules import required
 from gleanery.session import materialize
 
 LOG_STATUSES = ("started", "completed", "error")
 
 
+def log_constraints() -> dict[str, Column]:
+    """What a row of the run log must meet."""
+    return {**required("city_path", "city_name", "state_name"), "status": F.col("status").isin(*LOG_STATUSES)}
+
+
 def log_rows(runs: DataFrame) -> DataFrame:
     """A started row for each run, and a final row for each that has ``finished_at``.
 

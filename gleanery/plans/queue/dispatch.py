@@ -7,9 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.policies import backoff_millis
-from gleanery.functions.structs import named
-from gleanery.functions.times import plus_millis
+from gleanery.functions.policies import BASE_DELAY_MS, MAX_ATTEMPTS
+from gleanery.functions.text import holds
 from gleanery.operators import batches, queue
 from gleanery.operators.ordering import numbered
 from gleanery.settings import AS_OF
@@ -37,21 +36,35 @@ def queue_dispatch_order(
 
 
 def retry_plan(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_attempts: int = 3, base_delay_ms: int = 1000
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_attempts: int = MAX_ATTEMPTS,
+    base_delay_ms: int = BASE_DELAY_MS,
 ) -> DataFrame:
     """Decide for each failed city whether to retry it, after a doubling delay, or to give up."""
-    failed = Workspace(spark, data_dir, out_dir).read(CITY_QUEUE).where("trigger_status = 'error'")
-    failures = F.greatest("retry_count", F.lit(1))
-    delay = F.when(failures < max_attempts, backoff_millis(failures, base_delay_ms))
-    return failed.select(
-        "id",
-        "city",
-        "state",
-        "error_message",
-        "retry_count",
-        *named(
-            decision=F.when(failures < max_attempts, "retry").otherwise("skip"),
-            delay_ms=delay,
-            next_attempt_at=plus_millis("updated_at", delay),
-        ),
+    plan = queue.retry_decisions(Workspace(spark, data_dir, out_dir).read(CITY_QUEUE), max_attempts, base_delay_ms)
+    return plan.select("id", "city", "state", "error_message", "retry_count", "decision", "delay_ms", "next_attempt_at")
+
+
+def requeue_failed_cities(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_attempts: int = MAX_ATTEMPTS,
+    base_delay_ms: int = BASE_DELAY_MS,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Carry out the retry plan, and return the changed rows.
+
+    Failed cities whose delay is over become pending again, and those out of attempts are skipped.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    plan = queue.retry_decisions(workspace.read(CITY_QUEUE), max_attempts, base_delay_ms)
+    changed = plan.where(~holds(F.col("next_attempt_at") > F.lit(as_of))).withColumns(
+        {"trigger_status": F.expr("if(decision = 'retry', 'pending', 'skip')"), "updated_at": F.lit(as_of)}
     )
+    workspace.upsert(CITY_QUEUE, changed)
+    return changed.select(*queue.STATE_COLUMNS)

@@ -70,4 +70,4 @@ def venue_page_extras(spark: SparkSession, data_dir: str, out_dir: str | None =
         menu_images=images(".menu-images, .menu-photos"),
         user_photos=images(".user-photos"),
     )
-    return venues.drop("page_id")
+    return venues.drop("page_id", "fetched_at")

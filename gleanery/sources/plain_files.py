@@ -36,10 +36,11 @@ def read_work_list(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.options(**files.CSV_DIALECT, multiLine=True).csv(path)
     if "row_no" not in raw.columns:
         raw = raw.withColumn("row_no", F.monotonically_increasing_id() + 1)
-    return raw.select(
+    columns = [
         (F.col(field.name) if field.name in raw.columns else F.lit(None)).try_cast(field.dataType).alias(field.name)
         for field in StructType.fromDDL(tables.CITY_TRACKER.schema)
-    )
+    ]
+    return raw.select(columns)
 
 
 def read_config_files(spark: SparkSession, path: str) -> DataFrame:

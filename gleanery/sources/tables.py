@@ -101,3 +101,18 @@ SCRAPING_LOGS = Table(
 )
 
 RUN_LOG_LINES = Table("run_log_lines", "line_no bigint, line_text string", key="line_no")
+
+ALL_TABLES = (
+    LISTING_RESPONSES,
+    SITE_PAGES,
+    SCRAPED_VENUES,
+    SCRAPE_CALLS,
+    VENUE_PROFILES,
+    CITY_LISTING_LINES,
+    CITY_CONFIG,
+    RESTAURANTS,
+    CITY_QUEUE,
+    CITY_TRACKER,
+    SCRAPING_LOGS,
+    RUN_LOG_LINES,
+)

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.errors import JobError
+from gleanery.errors import MissingTableError
 from gleanery.functions.structs import named
 from gleanery.operators.ordering import last_per_key
 from gleanery.session import no_rows, shared_folder
@@ -135,7 +135,7 @@ class Workspace:
             if files.find(self.spark, f"{self.data_dir}/{file_name}"):
                 return reader(self.spark, f"{self.data_dir}/{file_name}")
         if table.key is None:
-            raise JobError(f"{self.data_dir} has no table {table.name}")
+            raise MissingTableError(f"{self.data_dir} has no table {table.name}")
         return no_rows(self.spark, table.schema)
 
     def _write(

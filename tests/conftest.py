@@ -3,26 +3,29 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from gleanery.session import CHECKPOINT_SETTING, build_session
+from gleanery.sources import files
+from tests.support.frames import settings
 from tests.support.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a time zone far from UTC, which no result may depend on."""
-    settings = {
+    test_settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", test_settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -42,7 +45,9 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
-    """Each of the two harvests in turn."""
+    """Each of the two harvests in turn, the odd one spread over many partitions."""
+    if request.param == "odd_dir":
+        request.getfixturevalue("many_partitions")
     return request.getfixturevalue(request.param)
 
 
@@ -50,3 +55,29 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 def out_dir(tmp_path: Path) -> str:
     """A new output folder."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def many_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep small shuffles apart and broadcast nothing unasked, as on large data."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
+@pytest.fixture
+def stop_at(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], None]:
+    """Let the next write to a path that matches a pattern break off, leaving its files but no marker."""
+
+    def arm(pattern: str) -> None:
+        write = files.write
+
+        def write_and_stop(rows, path, *arguments):
+            write(rows, path, *arguments)
+            if re.search(pattern, path):
+                monkeypatch.setattr(files, "write", write)
+                Path(path, "_SUCCESS").unlink()
+                raise InterruptedError("stopped by the test")
+
+        monkeypatch.setattr(files, "write", write_and_stop)
+
+    return arm

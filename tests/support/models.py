@@ -560,3 +560,28 @@ def queue_batch_insert(data_dir, batch_size=100):
             queued |= keys
         extent = {"first_line_no": batch[0]["line_no"], "last_line_no": batch[-1]["line_no"], "cities": len(batch)}
         yield {"batch_no": batch_no, **extent, "accepted": accepted, "inserted_so_far": len(queued)}
+
+
+@model
+def response_json_shape(data_dir):
+    type_names = {dict: "object", list: "array", str: "string", bool: "boolean", int: "number", float: "number"}
+    found = defaultdict(list)
+
+    def walk(response_id, path, value, depth):
+        length = len(value) if isinstance(value, dict | list | str) else None
+        found[path, type_names.get(type(value), "null")].append((response_id, length))
+        if isinstance(value, dict) and depth < 4:
+            for key, member in value.items():
+                walk(response_id, f"{path}.{key}", member, depth + 1)
+        elif isinstance(value, list) and value and depth < 4:
+            walk(response_id, f"{path}[0]", value[0], depth + 1)
+
+    for row in load(data_dir, LISTING_RESPONSES):
+        try:
+            walk(row["response_id"], "$", json.loads(row["body"] or ""), 0)
+        except ValueError:
+            found["$", "invalid"].append((row["response_id"], None))
+    for (path, json_type), sightings in found.items():
+        ids, lengths = zip(*sightings)
+        longest = None if None in lengths else max(lengths)
+        yield {"json_path": path, "json_type": json_type, "responses": len(set(ids)), "max_length": longest}

@@ -273,18 +273,8 @@ class OddHarvest(OddMarkup):
 def write_odd_tables(folder: Path, seed: int) -> str:
     """Write all twelve tables to the folder."""
     harvest = OddHarvest(seed)
-    for table in (tables.LISTING_RESPONSES, tables.SCRAPED_VENUES, tables.SCRAPE_CALLS):
-        land(folder, table, harvest.with_copies(getattr(harvest, table.name)()))
-    for table in (
-        tables.SITE_PAGES,
-        tables.VENUE_PROFILES,
-        tables.RESTAURANTS,
-        tables.CITY_LISTING_LINES,
-        tables.CITY_TRACKER,
-        tables.CITY_QUEUE,
-        tables.SCRAPING_LOGS,
-        tables.RUN_LOG_LINES,
-        tables.CITY_CONFIG,
-    ):
-        land(folder, table, getattr(harvest, table.name)())
+    for table in tables.ALL_TABLES:
+        rows = getattr(harvest, table.name)()
+        delivered = table in (tables.LISTING_RESPONSES, tables.SCRAPED_VENUES, tables.SCRAPE_CALLS)
+        land(folder, table, harvest.with_copies(rows) if delivered else rows)
     return str(folder)
