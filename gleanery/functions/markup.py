@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gleanery.functions import markup_patterns as patterns
-from gleanery.functions.text import SPACE, ColumnLike, strip
+from gleanery.functions.text import SPACE, ColumnLike, let, strip, swap
 
 # Stands for a tag while text is decoded, so that a decoded '<' is never taken for one.
 _BREAK = "\uffff"
@@ -34,9 +34,9 @@ def document(html: ColumnLike) -> Column:
     def tidy(piece: Column) -> Column:
         inner_brackets_escaped = F.regexp_replace(F.regexp_replace(piece, r"(?!\A)<", "&lt;"), r">(?!\z)", "&gt;")
         return (
-            F.when(_starts(piece, rf"<(?:[!?]|{patterns.SCRIPT_NAME})"), "<!>")
-            .when(_starts(piece, rf"{patterns.RAW_TAG}\z"), inner_brackets_escaped)
-            .when(_starts(piece, rf"[^<]|{patterns.RAW_TAG}"), piece)
+            F.when(_starts(piece, patterns.PLAIN_TOKEN), piece)
+            .when(_starts(piece, rf"<(?:[!?]|{patterns.SCRIPT_NAME})"), "<!>")
+            .when(_starts(piece, patterns.RAW_TAG), inner_brackets_escaped)
             .when(_starts(piece, r"<\z"), "&lt;")
         )
 
@@ -69,28 +69,23 @@ def raw_content(html: ColumnLike, tag: str) -> Column:
 
 def select(node: ColumnLike, selector: str) -> Column:
     """All elements that match, in document order."""
-    scope, target = _split(selector)
-    return _all_within(node, scope, rf"\G{patterns.skip_to(target)}(?={patterns.ELEMENT})")
+    return _search(node, selector, patterns.ELEMENT)
 
 
 def first(node: ColumnLike, *selectors: str) -> Column:
     """The first match of the first selector that matches anything, else null."""
-    found = []
-    for scope, target in map(_split, selectors):
-        found.append(F.get(_all_within(node, scope, rf"\A{patterns.skip_to(target)}{patterns.ELEMENT}"), 0))
+    found = [F.get(_search(node, selector, patterns.ELEMENT, first_only=True), 0) for selector in selectors]
     return F.coalesce(*found) if len(found) > 1 else found[0]
 
 
 def count(node: ColumnLike, selector: str) -> Column:
     """How many elements match. Cheaper than :func:`select`, because no element is cut out."""
-    scope, target = _split(selector)
-    return F.array_size(_all_within(node, scope, rf"\G{patterns.skip_to(target)}()"))
+    return F.array_size(_search(node, selector, "(<)"))
 
 
 def has(node: ColumnLike, selector: str) -> Column:
     """Whether any element matches."""
-    scope, target = _split(selector)
-    return count(node, selector) > 0 if scope else _starts(node, patterns.skip_to(target))
+    return F.array_contains(_search(node, selector, "(<)", first_only=True), "<")
 
 
 def is_a(element: ColumnLike, selector: str) -> Column:
@@ -111,13 +106,13 @@ def hrefs(node: ColumnLike) -> Column:
 
 def text(element: ColumnLike) -> Column:
     """The element's text nodes, each decoded and trimmed, joined with nothing between."""
-    padding = rf"\A{SPACE}+|(?:(?<!{SPACE}){SPACE}++)?(?:{_BREAK}[{SPACE}{_BREAK}]*|\z)"
-    return F.regexp_replace(_text_nodes(element), padding, "")
+    padding = rf"(?s){_BREAK}[{SPACE}{_BREAK}]*|{SPACE}(?<!{SPACE}.){SPACE}*+(?={_BREAK}|\z)"
+    return F.regexp_replace(without_tags(element, _BREAK), padding, "")
 
 
 def text_content(element: ColumnLike) -> Column:
     """The element's whole decoded text as a browser gives it, trimmed at its two ends only."""
-    return strip(F.replace(_text_nodes(element), F.lit(_BREAK)))
+    return strip(swap(without_tags(element, _BREAK), _BREAK, ""))
 
 
 def texts(node: ColumnLike, selector: str) -> Column:
@@ -126,16 +121,21 @@ def texts(node: ColumnLike, selector: str) -> Column:
 
 
 def decode(escaped: Column) -> Column:
-    """Resolve numeric references, ``&apos;`` and the named entities of HTML 4 in non-null text."""
-    with_apostrophes = F.replace(escaped, F.lit("&apos;"), F.lit("&#39;"))
-    in_range = F.regexp_replace(with_apostrophes, _HUGE_REFERENCE, "\ufffd")
+    """Resolve numeric references, ``&apos;`` and the named entities of HTML 4."""
+    in_range = F.regexp_replace(swap(escaped, "&apos;", "&#39;"), _HUGE_REFERENCE, "\ufffd")
     # Commons Text is part of every Spark installation.
-    return F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), in_range)
+    decoded = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), in_range)
+    return F.when(F.contains(escaped, F.lit("&")), decoded).otherwise(escaped)
 
 
-def _text_nodes(element: ColumnLike) -> Column:
-    """The decoded text after the element's opening tag, with breaks for tags; null without element."""
-    return F.get(F.split(decode(F.regexp_replace(element, "<[^>]*>", _BREAK)), _BREAK, 2), 1)
+def without_tags(element: ColumnLike, filler: str) -> Column:
+    """The element's decoded text, with the filler wherever a tag was."""
+    return let(F.regexp_replace(element, "<[^>]*>", filler), decode)
+
+
+def _search(node: ColumnLike, selector: str, capture: str, first_only: bool = False) -> Column:
+    scope, target = _split(selector)
+    return F.array_remove(_all_within(node, scope, patterns.search(target, capture, first_only=first_only)), "")
 
 
 def _all_within(node: ColumnLike, scope: str, pattern: str) -> Column:

@@ -17,11 +17,12 @@ RAW_TAG_REST = r"""(?:[^>=]+|=\s*+(?:"[^"]*"|'[^']*')?)*+>"""
 RAW_TAG = rf"</?[a-zA-Z]{RAW_TAG_REST}"
 RAW_COMMENT = r"<!--.*?(?:-->|\z)|<[!?][^>]*>"
 RAW_SCRIPT = "|".join(rf"(?i:<{tag}{NAME_END}{RAW_TAG_REST}.*?(?:</{tag}\s*>|\z))" for tag in ("script", "style"))
-# A stretch of text and ordinary tags that needs no tidying: usually most of a page.
-RAW_PLAIN = (
-    rf"(?:[^<]+|<(?!{SCRIPT_NAME})/?[a-zA-Z]"
-    r"""(?:[^<>=]+|=\s*+(?:"[^"<>]*"|'[^'<>]*'|(?!["'])))*+>)++"""
+# Text or an ordinary tag, which need no tidying, and a stretch of them: usually most of a page.
+PLAIN_TOKEN = (
+    rf"[^<]+|<(?!{SCRIPT_NAME})/?[a-zA-Z]"
+    r"""(?:[^<>=]+|=\s*+(?:"[^"<>]*"|'[^'<>]*'|(?!["'])))*+>"""
 )
+RAW_PLAIN = f"(?:{PLAIN_TOKEN})++"
 
 # Everything below reads tidied markup, where each '<' opens a tag and the next '>' closes it.
 _VOID_TAG = rf"<(?i:area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr){NAME_END}[^>]*>"
@@ -52,6 +53,22 @@ def skip_to(selector: str) -> str:
     return rf"<(?>[^<]*)(?:<(?!{tag_test(selector)})[^<]*)*+(?=<)"
 
 
+def search(selector: str, capture: str, *, first_only: bool = False) -> str:
+    """Apply ``capture`` at the tags that the selector matches, skipping the tag that the markup starts with.
+
+    Group 1 may also come back empty, for a near miss. With ``first_only`` later matches may be missing.
+
+    If the selector names a class or a value, the pattern starts with that text, which Java finds by
+    Boyer-Moore search faster than it can go from tag to tag. From there it looks back to the nearest ``<``.
+    """
+    parts = _SELECTOR_PART.findall(selector)
+    words = [class_name or value for class_name, _, operator, value in parts if class_name or operator == "="]
+    if "," in selector or not words:
+        return (r"\A" if first_only else r"\G") + f"{skip_to(selector)}(?={capture})"
+    at_tag = rf"(?:(?!\A)(?=<{tag_test(selector)})(?={capture}))?+"
+    return rf"{re.escape(words[-1])}(?![\w-])(?<=(?=<){at_tag}<[^<]{{0,{2**30}}})[^<]*"
+
+
 def attribute_value(name: str) -> str:
     """From the end of a tag name to an attribute's value, captured without its quotes."""
     return rf"""{_attribute_name(name)}(?:\s*=\s*["']?)?+((?<=")[^"]*|(?<=')[^']*|(?<=[=\s])[^\s>]*|)"""

@@ -9,7 +9,7 @@ from urllib.parse import quote, urlencode
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import ColumnLike, non_empty, or_else, percent_encode, title_case
+from gleanery.functions.text import ColumnLike, non_empty, or_else, percent_encode, swap, title_case
 from gleanery.settings import LISTING_ENDPOINT, SITE_URL
 
 UNKNOWN = "Unknown"
@@ -17,7 +17,7 @@ UNKNOWN = "Unknown"
 
 def site_path(url: ColumnLike) -> Column:
     """The URL without the site's name and without outer slashes."""
-    return F.regexp_replace(url, rf"\A(?:{re.escape(SITE_URL)})?/*|/+\z", "")
+    return F.btrim(F.regexp_replace(url, rf"\A{re.escape(SITE_URL)}", ""), F.lit("/"))
 
 
 def without_query(url: ColumnLike) -> Column:
@@ -27,12 +27,12 @@ def without_query(url: ColumnLike) -> Column:
 
 def city_path(url: ColumnLike) -> Column:
     """The canonical path of a city, from its URL, its path or its path with ``|`` for ``/``."""
-    return site_path(F.translate(url, "|", "/"))
+    return site_path(swap(url, "|", "/"))
 
 
 def pipe_path(path: ColumnLike) -> Column:
     """A path as the listing endpoint takes it."""
-    return F.translate(path, "/", "|")
+    return swap(path, "/", "|")
 
 
 def segments(url: ColumnLike) -> Column:
@@ -44,14 +44,14 @@ def place_names(url: ColumnLike) -> dict[str, Column]:
     """Readable ``city_name`` and ``state_name``. Paths vary in depth, so both count from the end."""
     pieces = segments(url)
     return {
-        name: or_else(title_case(F.translate(F.try_element_at(pieces, F.lit(index)), "_", " ")), UNKNOWN)
+        name: or_else(title_case(swap(F.try_element_at(pieces, F.lit(index)), "_", " ")), UNKNOWN)
         for name, index in (("city_name", -1), ("state_name", -2))
     }
 
 
 def queue_key(city_segment: ColumnLike, state: ColumnLike) -> Column:
     """The queue's key of a city, which tells namesakes in different states apart."""
-    return F.concat(city_segment, F.lit("_"), F.translate(F.lower(state), " ", "_"))
+    return F.concat(city_segment, F.lit("_"), swap(F.lower(state), " ", "_"))
 
 
 def listing_request_url(path: ColumnLike, page: Column, filters: Mapping[str, str] | None = None) -> Column:

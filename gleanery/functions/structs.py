@@ -22,4 +22,6 @@ def record(**fields: ColumnLike) -> Column:
 
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """The labels whose condition is true, in the mapping's order."""
-    return F.array_compact(F.array(*(F.when(condition, label) for label, condition in conditions.items())))
+    # array_compact would take the conditions out of generated code.
+    labels = (F.when(condition, label).otherwise("") for label, condition in conditions.items())
+    return F.array_remove(F.array(*labels), "")

@@ -29,6 +29,11 @@ def non_empty(text: ColumnLike) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def swap(text: ColumnLike, old: str, new: str) -> Column:
+    """Replace every occurrence of a plain text."""
+    return F.replace(text, F.lit(old), F.lit(new))
+
+
 def or_else(value: ColumnLike, default: object) -> Column:
     """The value, or a constant where it is null."""
     return F.coalesce(value, F.lit(default))
@@ -54,16 +59,24 @@ def mentions(text: ColumnLike, pattern: str, *, literal: bool = False) -> Column
     return holds(F.rlike(text, F.lit(f"(?iud){pattern}")))
 
 
+def extract(text: ColumnLike, pattern: str, group: int = 1) -> Column:
+    """A group of the pattern's first match, or null.
+
+    ``regexp_extract`` gives '' instead, and casting that to a number costs an exception per row.
+    """
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
 def first_number(text: ColumnLike, as_type: str = "double") -> Column:
     """The first decimal number in the text; null if there is none or it doesn't fit the type."""
-    return F.regexp_extract(text, NUMBER, 0).try_cast(as_type)
+    return extract(text, NUMBER, 0).try_cast(as_type)
 
 
 def first_integer(text: ColumnLike, *, thousands: bool = False) -> Column:
     """The first run of digits. '1,450' gives 1, or 1450 if ``thousands`` separators are allowed."""
     if thousands:
         text = F.regexp_replace(text, r"(?<=\d),(?=\d{3}(?!\d))", "")
-    return F.regexp_extract(text, r"\d+", 0).try_cast("int")
+    return extract(text, r"\d+", 0).try_cast("int")
 
 
 def title_case(text: ColumnLike) -> Column:
@@ -76,7 +89,7 @@ def percent_encode(text: ColumnLike) -> Column:
     """RFC 3986 encoding of everything but letters, digits and ``_.-~``."""
     encoded = F.url_encode(text)
     for form_style, url_style in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):
-        encoded = F.replace(encoded, F.lit(form_style), F.lit(url_style))
+        encoded = swap(encoded, form_style, url_style)
     return encoded
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import NUMBER, SPACE, ColumnLike, holds, mentions, strip
+from gleanery.functions.text import NUMBER, SPACE, ColumnLike, extract, holds, mentions, strip
 from gleanery.settings import SITE_HOST, VENUE_ROOT
 
 # Widths in pixels in which the site serves its images.
@@ -38,8 +38,8 @@ def map_coordinates(url: Column, after: Sequence[str] = ("q=",), signs: str = "-
     markers = "|".join(f".*?{marker}" for marker in after)
     pair = rf"(?s)\A(?:{markers})([{signs}]?{NUMBER}),([{signs}]?{NUMBER})"
     return {
-        "latitude": F.regexp_extract(url, pair, 1).try_cast("double"),
-        "longitude": F.regexp_extract(url, pair, 2).try_cast("double"),
+        "latitude": extract(url, pair, 1).try_cast("double"),
+        "longitude": extract(url, pair, 2).try_cast("double"),
     }
 
 

@@ -209,13 +209,14 @@ def rendered_cards(page: ColumnLike) -> Column:
 
         def fields(part: Column) -> Column:
             title, stars, maps_url = part["title"], part["stars"], part["map"]
+            stars_text = F.coalesce(non_empty(markup.attribute(stars, "title")), markup.text_content(stars))
             return record(
                 venue_id=_venue_id(card),
                 type=markup.attribute(card, "data-type"),
                 name=F.coalesce(markup.text_content(title), F.format_string("Unknown Restaurant %d", index + 1)),
                 venue_url=markup.attribute(title, "href"),
                 address=markup.text_content(address),
-                rating=first_number(F.coalesce(non_empty(markup.attribute(stars, "title")), markup.text_content(stars))),
+                rating=first_number(stars_text),
                 maps_url=maps_url,
                 **map_coordinates(maps_url),
             )

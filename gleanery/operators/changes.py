@@ -87,14 +87,15 @@ def menu_events(menus: DataFrame) -> DataFrame:
     """Dishes added, removed or repriced between consecutive fetches, from pages with a ``menu``."""
     order = ["fetched_at", "page_id"]
     pages = materialize(menus.withColumn("menu", _named_dishes(F.col("menu"))))
-    paired = with_earlier(pages, ["url"], order, previous=greatest(F.struct(*order, "menu"))).where("previous is not null")
+    paired = with_earlier(pages, ["url"], order, previous=greatest(F.struct(*order, "menu")))
 
     def entry(menu: str) -> Column:
         return F.get(menu, F.array_position(f"{menu}.dish", F.col("dish")).cast("int") - 1)
 
-    dishes = paired.withColumn("dish", F.explode(F.array_union("previous.menu.dish", "menu.dish")))
     return (
-        dishes.withColumns({"old": entry("previous.menu"), "new": entry("menu")})
+        paired.where("previous is not null")
+        .withColumn("dish", F.explode(F.array_union("previous.menu.dish", "menu.dish")))
+        .withColumns({"old": entry("previous.menu"), "new": entry("menu")})
         .where(~F.equal_null("old", "new"))
         .select(
             "page_id",

@@ -8,6 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import holds
+from gleanery.session import materialize_and_measure
+
+# The most rows of keys, with a few figures each, that are broadcast.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(keys: DataFrame, rows: int | None = None) -> DataFrame:
+    """Mark narrow rows for broadcast if they are few; without their number, they are counted first.
+
+    Adaptive execution would find that out as well, but only after it has shuffled the other side.
+    """
+    if rows is None:
+        keys, measured = materialize_and_measure(keys, rows=F.count("*"))
+        rows = measured["rows"]
+    return F.broadcast(keys) if rows <= BROADCAST_ROWS else keys
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -34,7 +34,9 @@ def new_id(full_path: ColumnLike = "full_path") -> Column:
 
 def keyed(listings: DataFrame) -> DataFrame:
     """What the queue takes from each listing, with the queue key as ``full_path``."""
-    return listings.select("line_no", "state", "city", "entries", queue_key("city_path", "state").alias("full_path"), "url")
+    return listings.select(
+        "line_no", "state", "city", "entries", queue_key("city_path", "state").alias("full_path"), "url"
+    )
 
 
 def fresh_rows(keyed_listings: DataFrame, as_of: datetime) -> DataFrame:

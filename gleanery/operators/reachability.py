@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 from gleanery.functions.paths import without_query
 from gleanery.functions.structs import named
 from gleanery.functions.text import or_else
-from gleanery.operators.joins import attach
+from gleanery.operators.joins import attach, broadcast_if_few
 from gleanery.session import materialize, materialize_and_measure
 
-# The most URLs that are broadcast; larger sets are joined by shuffle.
-BROADCAST_URLS = 200_000
 # Numbered pages form chains. Those with at least so many links are walked within a task, in
 # stretches of at most so many pages.
 LONG_CHAIN_LINKS = 64
@@ -49,8 +47,8 @@ def link_depths(links: DataFrame, start: str, long_chain_links: int = LONG_CHAIN
 
 
 def _follow(links: DataFrame, reached: DataFrame, reached_rows: int) -> DataFrame:
-    sources = F.broadcast(reached) if reached_rows <= BROADCAST_URLS else reached
-    return links.join(sources, "url").selectExpr("target as url", "depth + 1 as depth")
+    followed = attach(links, broadcast_if_few(reached, reached_rows), ["url"], "inner")
+    return followed.selectExpr("target as url", "depth + 1 as depth")
 
 
 def _relax(known: DataFrame, offers: DataFrame) -> DataFrame:

@@ -59,7 +59,10 @@ def notification() -> dict[str, Column]:
         return F.concat(F.lit(f"{label}: "), column)
 
     figures = F.concat_ws(
-        "\n", line("Restaurants", "restaurants_found"), line("Pages", "pages_scraped"), line("Seconds", "duration_seconds")
+        "\n",
+        line("Restaurants", "restaurants_found"),
+        line("Pages", "pages_scraped"),
+        line("Seconds", "duration_seconds"),
     )
     details = F.when(succeeded, figures).otherwise(or_else(line("Error", "error"), "No error was reported"))
     return {"headline": headline, "message": F.concat_ws("\n", headline, details, line("URL", "url"))}
@@ -106,5 +109,11 @@ def failure_streaks(events: DataFrame, length: int) -> DataFrame:
     )
     triggers = top_per_key(events.where(failed), stretch, order, length).where(F.col("position") == length)
     return triggers.join(stretches.where(F.col("failures") >= length), stretch).select(
-        "line_no", "full_path", "first_failed_at", F.col("logged_at").alias("alerted_at"), "error", "failures", "recovered"
+        "line_no",
+        "full_path",
+        "first_failed_at",
+        F.col("logged_at").alias("alerted_at"),
+        "error",
+        "failures",
+        "recovered",
     )

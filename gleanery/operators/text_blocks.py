@@ -26,7 +26,7 @@ _BLOCK_START = r"(?=<(?i:h[1-6]|body|nav|main|section|article|aside|footer|table
 def blocks(pages: DataFrame, min_words: int) -> DataFrame:
     """``block_no``, ``text`` and distinct ``words`` of each stretch from one heading or section to the next."""
     sections = pages.select("page_id", F.posexplode(F.split("page", _BLOCK_START)).alias("block_no", "markup"))
-    text = F.regexp_replace(markup.decode(F.regexp_replace("markup", "<[^>]*>", " ")), f"{SPACE}+", " ")
+    text = F.regexp_replace(markup.without_tags("markup", " "), f"{SPACE}+", " ")
     return (
         sections.select("page_id", "block_no", strip(text).alias("text"))
         .withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
@@ -66,5 +66,7 @@ def similarity(words: ColumnLike, query: dict[str, float]) -> Column:
     """The cosine between distinct words and an expanded query."""
     terms = F.lit(list(query)).cast("array<string>")
     weights = F.lit(list(query.values())).cast("array<double>")
-    shared = F.zip_with(terms, weights, lambda term, weight: F.when(F.array_contains(words, term), weight).otherwise(0.0))
+    shared = F.zip_with(
+        terms, weights, lambda term, weight: F.when(F.array_contains(words, term), weight).otherwise(0.0)
+    )
     return F.aggregate(shared, F.lit(0.0), lambda total, weight: total + weight) / F.sqrt(F.size(words))

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from gleanery.functions.paths import place_names
 from gleanery.functions.structs import named
@@ -14,7 +15,8 @@ from gleanery.operators import rules
 
 VENUE_TYPES = ("vegan", "vegetarian", "veg-options", "veg-friendly")
 PRICE_RANGES = ("$", "$$", "$$$", "$$$$")
-DECIMALS = {"rating": "decimal(2,1)", "latitude": "decimal(10,8)", "longitude": "decimal(11,8)"}
+# Precision and scale of the decimal columns.
+DECIMALS = {"rating": (2, 1), "latitude": (10, 8), "longitude": (11, 8)}
 DEFAULTS = {"review_count": 0, "country_code": "US", "page_number": 1}
 
 # What a scrape says about a venue: all stored columns but the keys and the bookkeeping times.
@@ -42,7 +44,7 @@ VENUE_DATA = (
 
 def constraints() -> dict[str, Column]:
     """What a flat record must meet to be stored."""
-    fits = {name: rules.optional(F.col(name), F.isnotnull(_as_stored(name))) for name in DECIMALS}
+    fits = {name: rules.optional(F.col(name), _fits(name)) for name in DECIMALS}
     return {
         "venue_id": F.col("venue_id") != "",
         **rules.required("name"),
@@ -58,8 +60,10 @@ def check_cards(cards: DataFrame) -> DataFrame:
 
     A coordinate that doesn't fit is dropped rather than held against its card.
     """
-    fitting = {name: F.when(F.isnotnull(_as_stored(name)), F.col(name)) for name in ("latitude", "longitude")}
-    records = cards.withColumns({**fitting, **place_names("city_path"), "country_code": F.lit(DEFAULTS["country_code"])})
+    fitting = {name: F.when(_fits(name), F.col(name)) for name in ("latitude", "longitude")}
+    records = cards.withColumns(
+        {**fitting, **place_names("city_path"), "country_code": F.lit(DEFAULTS["country_code"])}
+    )
     return rules.check(records, constraints())
 
 
@@ -100,15 +104,17 @@ def counts_per_action() -> dict[str, Column]:
 def _in_stored_form(records: DataFrame) -> DataFrame:
     return records.withColumns(
         {
-            **{name: _as_stored(name) for name in DECIMALS},
+            **{name: F.col(name).cast(DecimalType(*digits)) for name, digits in DECIMALS.items()},
             **{name: or_else(name, default) for name, default in DEFAULTS.items()},
             "price_range": non_empty("price_range"),
         }
     )
 
 
-def _as_stored(name: str) -> Column:
-    return F.col(name).try_cast(DECIMALS[name])
+def _fits(name: str) -> Column:
+    """Whether a double, rounded half up, fits its decimal column. Far cheaper than trying the cast."""
+    precision, scale = DECIMALS[name]
+    return F.abs(name) < (10 ** (precision + 1) - 5) / 10 ** (scale + 1)
 
 
 def _new_id() -> Column:

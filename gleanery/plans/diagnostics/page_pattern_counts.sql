@@ -7,7 +7,8 @@ FROM (
             ['venue_list_item', 'venue-list-item'], ['card_listing', 'card-listing'], ['data_id', 'data-id="[^"]*"'],
             ['headings', '<h[1-6][^>]*>.*?</h[1-6]>'], ['map_links', 'https://maps\.example/maps[^"]*'],
             ['ratings', 'rating[^>]*>'], ['addresses', 'address[^>]*>']
-        ] || [[word || '_tags', '<[^>]*' || word || '[^>]*>'] FOR word IN ['venue', 'listing', 'card', 'item']]) AS search
+        ] || [[word || '_tags', '<[^>]*' || word || '[^>]*>'] FOR word IN ['venue', 'listing', 'card', 'item']])
+        AS search
         FROM site_pages
     )
 )

@@ -18,6 +18,7 @@ WITH defaulted AS (
     FROM defaulted
 )
 SELECT row_no, full_path, trigger_status, scrape_priority, retry_count,
-       if(broken = [] AND row_no > min(row_no) OVER (PARTITION BY full_path, broken), ['duplicate'], broken) AS violations,
+       if(broken = [] AND row_no > min(row_no) OVER (PARTITION BY full_path, broken), ['duplicate'], broken)
+           AS violations,
        violations = [] AS loaded
 FROM checked

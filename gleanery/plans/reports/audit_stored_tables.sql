@@ -1,5 +1,6 @@
 (UNPIVOT (
-    SELECT 'restaurants' AS table_name, count(*) - count(COLUMNS('^(id|name|city_name|state_name|city_path|country_code)$')),
+    SELECT 'restaurants' AS table_name,
+           count(*) - count(COLUMNS('^(id|name|city_name|state_name|city_path|country_code)$')),
            count(*) - count(nullif(venue_id, '')) AS venue_id,
            count(*) - count(*) FILTER (type IN ('vegan', 'vegetarian', 'veg-options', 'veg-friendly')) AS type,
            count(*) FILTER (abs(rating) >= 10) AS rating, count(*) FILTER (abs(latitude) >= 100) AS latitude,

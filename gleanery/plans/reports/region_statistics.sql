@@ -1,5 +1,6 @@
 WITH regions AS (
-    SELECT unnest(json_keys(config_json, 'regions')) AS region, unnest(json_extract(config_json, '$.regions.*')) AS members
+    SELECT unnest(json_keys(config_json, 'regions')) AS region,
+           unnest(json_extract(config_json, '$.regions.*')) AS members
     FROM city_config WHERE file_name = 'cities.json'
 ), paths AS (
     SELECT DISTINCT region, trim(regexp_replace(replace(url, '|', '/'), '^https://directory\.example', ''), '/') AS path

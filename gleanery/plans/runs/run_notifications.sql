@@ -1,4 +1,5 @@
-SELECT call_id, succeeded, city || ', ' || state || if(succeeded, ' scraped successfully!', ' scraping failed!') AS headline,
+SELECT call_id, succeeded, city || ', ' || state || if(succeeded, ' scraped successfully!', ' scraping failed!')
+           AS headline,
        restaurants_found, pages_scraped, duration_seconds, error,
        concat_ws(chr(10), headline,
                  if(succeeded,

@@ -21,7 +21,7 @@ from gleanery.operators.summaries import record_summary
 from gleanery.session import materialize, materialize_and_measure
 from gleanery.settings import AS_OF
 from gleanery.sinks.city_folders import MIN_FOLDER_ROWS, save_by_city
-from gleanery.sinks.documents import group_documents, stamp, with_summary
+from gleanery.sinks.documents import group_documents, stamp
 from gleanery.sources.responses import failure_reason, read_responses
 from gleanery.sources.tables import RESTAURANTS
 from gleanery.workspace import Workspace
@@ -81,7 +81,7 @@ def paged_city_scrape(
     csv_space, json_space = (Workspace(spark, data_dir, folder or workspace.out_dir) for folder in (csv_dir, json_dir))
     save_by_city(csv_space, "paged_records", records, "csv", order=["run_id", *_PLACE_IN_RUN], min_rows=min_folder_rows)
 
-    results = with_summary(group_documents(records, RUN, _PLACE_IN_RUN, as_of), record_summary(records, RUN), RUN)
+    results = group_documents(records, RUN, _PLACE_IN_RUN, as_of, record_summary(records, RUN))
     failures = (
         pages.groupBy(*RUN)
         .agg(F.expr("count_if(reached and size(cards) > 0) > 0 as success"))

@@ -12,6 +12,7 @@ SELECT row_no, full_path,
        if(run IS NULL, restaurants_found, if(run.success, coalesce(run.restaurants_found, 0), 0)) AS restaurants_found,
        if(run IS NULL, last_error, if(run.success, NULL, run.error)) AS last_error,
        if(run IS NULL, retry_count,
-          coalesce(list_position(backwards, true) - 1, coalesce(retry_count, 0) + len(backwards)))::INTEGER AS retry_count
+          coalesce(list_position(backwards, true) - 1, coalesce(retry_count, 0) + len(backwards)))::INTEGER
+          AS retry_count
 FROM city_tracker
 LEFT JOIN cities USING (full_path)

@@ -15,7 +15,7 @@ from gleanery.session import materialize
 from gleanery.settings import AS_OF
 from gleanery.sinks.archive import add_to_archive, read_archive
 from gleanery.sinks.city_folders import MIN_FOLDER_ROWS
-from gleanery.sinks.documents import RECORDS_PER_DOCUMENT, group_documents, with_summary
+from gleanery.sinks.documents import RECORDS_PER_DOCUMENT, group_documents
 from gleanery.sources.tables import SCRAPED_VENUES, VENUE_PROFILES
 from gleanery.workspace import Workspace
 
@@ -59,10 +59,10 @@ def export_city_json(
     A run with more than ``records_per_document`` records is written in several parts.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    records = workspace.read(SCRAPED_VENUES).dropDuplicates(["record_id"])
-    summaries = materialize(record_summary(records, RUN))
-    documents = group_documents(records, RUN, ["record_id"], as_of, records_per_document)
-    workspace.save("city_results", with_summary(documents, summaries, RUN), "json")
+    records = workspace.read(SCRAPED_VENUES)
+    summaries = materialize(record_summary(records.dropDuplicates(["record_id"]), RUN))
+    documents = group_documents(records, RUN, ["record_id"], as_of, summaries, records_per_document)
+    workspace.save("city_results", documents, "json")
     return summaries
 
 

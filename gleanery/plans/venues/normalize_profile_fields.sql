@@ -1,7 +1,8 @@
 SELECT profile_id,
        regexp_replace(regexp_replace(lower(name), '[^a-z0-9\s\pZ-]', '', 'g'), '[\s\pZ-]+', '-', 'g') || '-' || venue_id
            AS slug,
-       regexp_replace(regexp_replace(contact.phone, '[^\d\s\pZ+()-]', '', 'g'), '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS phone,
+       regexp_replace(regexp_replace(contact.phone, '[^\d\s\pZ+()-]', '', 'g'), '^[\s\pZ]+|[\s\pZ]+$', '', 'g')
+           AS phone,
        regexp_replace(media.primary_image.url, '/\d+/', '/150/') AS thumbnail_url,
        regexp_replace(media.primary_image.url, '/\d+/', '/500/') AS medium_url,
        regexp_replace(media.primary_image.url, '/\d+/', '/1024/') AS large_url,

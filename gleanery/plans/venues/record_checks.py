@@ -10,6 +10,7 @@ from gleanery.functions.structs import named, record
 from gleanery.functions.text import non_empty, strip
 from gleanery.functions.venues import has_coordinates, on_earth
 from gleanery.operators import rules, venue_table
+from gleanery.operators.ordering import without_copies
 from gleanery.sinks.routing import save_apart
 from gleanery.sources.tables import SCRAPED_VENUES
 from gleanery.workspace import Workspace
@@ -25,7 +26,7 @@ def check_restaurant_constraints(spark: SparkSession, data_dir: str, out_dir: st
     """
     workspace = Workspace(spark, data_dir, out_dir)
     constraints = venue_table.constraints()
-    checked = rules.check(workspace.read(SCRAPED_VENUES).dropDuplicates(["record_id"]), constraints)
+    checked = rules.check(without_copies(workspace.read(SCRAPED_VENUES), "record_id"), constraints)
     checked = rules.check_unique(checked, ["run_id", "venue_id"], "record_id", among=constraints["venue_id"])
     counts = rules.counts_per_rule([*constraints, rules.DUPLICATE])
     return save_apart(workspace, "checked_records", checked, report=counts).select(
@@ -46,7 +47,7 @@ def nest_venue_records(spark: SparkSession, data_dir: str, out_dir: str | None =
         "review_count": rules.optional(reviews, reviews >= 0),
         "coordinates": ~has_coordinates() | on_earth(F.col("latitude"), F.col("longitude")),
     }
-    records = workspace.read(SCRAPED_VENUES).dropDuplicates(["record_id"]).withColumn("name", strip("name"))
+    records = without_copies(workspace.read(SCRAPED_VENUES), "record_id").withColumn("name", strip("name"))
     address = {"full_address": "address", "city": "city_name", "state": "state_name", "country": "country_code"}
     coordinates = {name: F.round(name, COORDINATE_PLACES) for name in ("latitude", "longitude")}
     nested = rules.check(records, plausible).select(

@@ -17,7 +17,8 @@ FROM (
         if(NOT regexp_full_match(contact.website, link), 'website', NULL),
         if(NOT regexp_full_match(contact.email, '[^\s\pZ@]+@[^\s\pZ@]+\.[^\s\pZ@]+'), 'email', NULL),
         if(len([i FOR i IN media.additional_images
-                IF i.alt_text IS NULL OR NOT coalesce(regexp_full_match(i.url, link), false)]) > 0, 'additional_images', NULL)
+                IF i.alt_text IS NULL OR NOT coalesce(regexp_full_match(i.url, link), false)]) > 0,
+                'additional_images', NULL)
     ] AS verdicts
     FROM (SELECT *, 'https?://[^\s\pZ/]+[^\s\pZ]*' AS link FROM venue_profiles) p
 )

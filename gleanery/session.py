@@ -56,7 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and also give the values of aggregates, which cost no further pass."""
     measured = Observation()
     return materialize(rows.observe(measured, *named(**aggregates))), measured.get

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.times import utc_date
-from gleanery.operators.joins import attach
+from gleanery.operators.joins import attach, broadcast_if_few
+from gleanery.operators.ordering import without_copies
 from gleanery.operators.pagination import RUN
 from gleanery.session import materialize, no_rows
 from gleanery.sinks import city_folders
@@ -25,8 +26,8 @@ def add_to_archive(workspace: Workspace, records: DataFrame, min_folder_rows: in
 
     A run is dated by its earliest record, so one that crosses midnight stays together.
     """
-    dates = records.groupBy(*RUN).agg(utc_date(F.min("scraped_at")).alias("run_date"))
-    dated = attach(records.dropDuplicates(["record_id"]), dates, RUN).select(*records.columns, "run_date")
+    dates = broadcast_if_few(records.groupBy(*RUN).agg(utc_date(F.min("scraped_at")).alias("run_date")))
+    dated = attach(without_copies(records, "record_id"), dates, RUN).select(*records.columns, "run_date")
     city_folders.save_by_city(
         workspace,
         ARCHIVE,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import or_else
-from gleanery.operators.joins import attach
+from gleanery.operators.joins import attach, broadcast_if_few
 from gleanery.workspace import Workspace
 
 FOLDER = "city"
@@ -39,7 +39,7 @@ def save_by_city(
         rows = rows.withColumns({column: F.to_json(column) for column, kind in rows.dtypes if kind.startswith("array")})
     keys = [*within, "city_path"]
     large = rows.groupBy(*keys).count().where(F.col("count") >= min_rows)
-    placed = attach(rows, large.select(*keys, F.col("city_path").alias(FOLDER)), keys)
+    placed = attach(rows, broadcast_if_few(large.select(*keys, F.col("city_path").alias(FOLDER))), keys)
     placed = placed.select(*rows.columns, or_else(FOLDER, SHARED_FOLDER).alias(FOLDER))
     folders = [*within, FOLDER]
     in_order = placed.orderBy(*folders, "city_path", *order)

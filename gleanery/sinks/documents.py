@@ -8,8 +8,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.functions.structs import named
 from gleanery.functions.text import or_else
-from gleanery.operators.joins import attach
+from gleanery.operators.joins import attach, broadcast_if_few
 
 FORMAT_VERSION = "1.0.0"
 RECORDS_PER_DOCUMENT = 5_000
@@ -25,27 +26,26 @@ def group_documents(
     keys: Sequence[str],
     order: Sequence[str],
     as_of: datetime,
+    summaries: DataFrame | None = None,
     records_per_document: int = RECORDS_PER_DOCUMENT,
 ) -> DataFrame:
-    """One document per group, with its records as ``restaurants`` in the unique ``order``.
+    """One document per group, with its distinct records as ``restaurants`` in the unique ``order``.
 
     No task ever holds a large group whole: it is dealt out over several documents, each marked as
-    ``part`` so-and-so of so many ``parts``.
+    ``part`` so-and-so of so many ``parts``. Every part has the ``summary`` of its whole group. That is
+    the group's row in ``summaries``, which has at least ``total_restaurants``.
     """
-    sizes = records.groupBy(*keys).agg(F.ceil(F.count("*") / records_per_document).alias("parts"))
-    parts = or_else("parts", 1)
-    dealt = attach(records, sizes.where("parts > 1"), keys).withColumns(
-        {"part": F.pmod(F.xxhash64(*order), parts) + 1, "parts": parts}
-    )
+    if summaries is None:
+        summaries = records.groupBy(*keys).agg(F.count("*").alias("total_restaurants"))
+    figures = F.struct(*(name for name in summaries.columns if name not in keys))
+    parts_needed = F.ceil(F.col("total_restaurants") / records_per_document)
+    groups = summaries.select(*keys, *named(parts=parts_needed, summary=figures))
+    parts = groups.withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
+
+    large_groups = broadcast_if_few(groups.where("parts > 1").drop("summary"))
+    dealt = attach(records, large_groups, keys).withColumn("part", F.pmod(F.xxhash64(*order), or_else("parts", 1)) + 1)
     fields = [*order, *(name for name in records.columns if name not in (*keys, *order))]
-    return (
-        dealt.groupBy(*keys, "part", "parts")
-        .agg(F.count("*").alias("count"), F.sort_array(F.collect_list(F.struct(*fields))).alias("restaurants"))
-        .withColumns(stamp(as_of))
+    lists = dealt.groupBy(*keys, "part").agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("restaurants"))
+    return parts.join(lists, [*keys, "part"]).withColumns(
+        {"success": F.lit(True), "count": F.size("restaurants"), **stamp(as_of)}
     )
-
-
-def with_summary(documents: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give every part of a group's document the summary of the whole group."""
-    figures = F.struct(*(name for name in summaries.columns if name not in keys))
-    return attach(documents, summaries.select(*keys, F.lit(True).alias("success"), figures.alias("summary")), keys)

@@ -56,7 +56,8 @@ def parse_requests(calls: DataFrame) -> DataFrame:
         "city": or_else(json_values.string("_request", "$.city"), UNKNOWN),
         "state": or_else(json_values.string("_request", "$.state"), UNKNOWN),
     }
-    return json_values.with_parsed(calls, "request_json", "_request").withColumns(fields).drop("request_json", "_request")
+    parsed = json_values.with_parsed(calls, "request_json", "_request")
+    return parsed.withColumns(fields).drop("request_json", "_request")
 
 
 def parse_results(calls: DataFrame, entry_fields: Sequence[str] = ()) -> DataFrame:

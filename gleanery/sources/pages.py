@@ -10,8 +10,6 @@ from gleanery.session import spread
 from gleanery.sources.tables import SITE_PAGES
 from gleanery.workspace import Workspace
 
-FETCH_ORDER = ("fetched_at", "page_id")
-
 
 def read_raw_pages(workspace: Workspace, *kinds: str) -> DataFrame:
     """The landed pages of the given kinds (country, state, city, venue), or of all kinds."""

@@ -9,8 +9,6 @@ from gleanery.functions import json_values
 from gleanery.functions.text import holds
 from gleanery.functions.times import parse_iso_utc
 
-LOG_ORDER = ("logged_at", "line_no")
-
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Add the typed fields and ``sound``: whether the line is JSON with a time and a city.

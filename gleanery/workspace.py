@@ -10,7 +10,6 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from gleanery.errors import MissingTableError
 from gleanery.functions.structs import named
@@ -75,8 +74,10 @@ class Workspace:
             parts.append(dataset.load(whole_rows, table.schema))
         rows = reduce(DataFrame.unionByName, parts)
         if upserts:
-            changes = dataset.load(upserts, table.schema).withColumn("_file", F.col("_metadata.file_path"))
-            rows = overlay(rows, last_per_key(changes, [table.key], ["_file"]).drop("_file"), table.key)
+            changes = dataset.load(upserts, table.schema)
+            if len(upserts) > 1:
+                changes = last_per_key(changes, [table.key], ["_metadata.file_path"])
+            rows = overlay(rows, changes, table.key)
         return rows
 
     def replace(self, table: Table, rows: DataFrame, *, tag: str = "", report: Figures | None = None) -> DataFrame:

@@ -60,7 +60,9 @@ def out_dir(tmp_path: Path) -> str:
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep small shuffles apart and broadcast nothing unasked, as on large data."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(
+        spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    ):
         yield
 
 

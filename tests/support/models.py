@@ -99,7 +99,9 @@ def runs(data_dir: str) -> Iterator[tuple[dict, dict[int, dict]]]:
 
 def pages(data_dir: str, kind: str | None = None) -> list[dict]:
     """The pages, oldest first, each with its ``tree``."""
-    chosen = [row | {"tree": parse(row["html"])} for row in load(data_dir, SITE_PAGES) if kind in (None, row["page_kind"])]
+    chosen = [
+        row | {"tree": parse(row["html"])} for row in load(data_dir, SITE_PAGES) if kind in (None, row["page_kind"])
+    ]
     return sorted(chosen, key=itemgetter("fetched_at", "page_id"))
 
 
@@ -202,7 +204,9 @@ def pagination_audit(data_dir):
     for run, by_number in runs(data_dir):
         read, reason = read_until_short(by_number)
         cards = sum(len(identified_cards(page["tree"])) for page in read)
-        yield run | {"pages_landed": len(by_number), "pages_read": len(read), "cards_read": cards, "stop_reason": reason}
+        yield run | {
+            "pages_landed": len(by_number), "pages_read": len(read), "cards_read": cards, "stop_reason": reason
+        }
 
 
 @model
@@ -381,7 +385,9 @@ def rendered_page_scrape(data_dir):
 
 @model
 def rich_listing_scrape(data_dir):
-    colours = {".text-green-500": "open_now", ".text-red-500": "closed", ".text-yellow-500": "closing_soon", "": "closed"}
+    colours = {
+        ".text-green-500": "open_now", ".text-red-500": "closed", ".text-yellow-500": "closing_soon", "": "closed"
+    }
     for page in pages(data_dir, "city"):
         for card_no, card in enumerate(page["tree"].select(SELECTORS[0]), 1):
             counts = [int(text[1:-1]) for text in card.texts_of("div") if re.fullmatch(r"\([0-9]{1,9}\)", text)]
@@ -445,7 +451,9 @@ def resolve_city_paths(data_dir):
             "page_id": page["page_id"],
             "url_path": url_path,
             "breadcrumb_path": (crumbs[-1].attributes.get("data-path") or url_path) if crumbs else None,
-            "script_path": next((offer[1] for offer in offers if offer and "/" in offer[1]), url_path).replace("/", "|"),
+            "script_path": next(
+                (offer[1] for offer in offers if offer and "/" in offer[1]), url_path
+            ).replace("/", "|"),
         }
 
 

@@ -9,7 +9,11 @@ from gleanery.settings import SITE_URL
 
 STATES = ("velmora", "new_ostrenna", "são_lume")
 CITY_PATHS = (
-    *(f"north_america/usa/{state}/{city}" for state in STATES for city in ("port_quillon", "o'dell-upon_tesk", "île_9a")),
+    *(
+        f"north_america/usa/{state}/{city}"
+        for state in STATES
+        for city in ("port_quillon", "o'dell-upon_tesk", "île_9a")
+    ),
     "ossiqua",
 )
 VENUE_IDS = (*map(str, range(1, 40)), "007", " 7", "x-1")
@@ -28,7 +32,9 @@ TEXTS = (
 RATINGS = ("4.8", "4,5", "9.95", "9.94", "10.0", "4.75", "3.", "Not rated yet", "", "<i class='star'></i> 2.25 stars")
 COUNTS = ("(12)", "(1,450)", "3 reviews", "", "(99999999999)", "( 4 )", "(<b>7</b>)")
 PRICES = ("$", "$$", " $$$ ", "$$$$", "$$$$$", "", "€€")
-MAP_LINKS = ("?q=44.5,-118.25", "?hl=en&amp;q=0,1", "/place/@3.5,-4.,17z", "?q=+1.5,+2", "?q=-118.2,44.5", "?faq=1,2", "")
+MAP_LINKS = (
+    "?q=44.5,-118.25", "?hl=en&amp;q=0,1", "/place/@3.5,-4.,17z", "?q=+1.5,+2", "?q=-118.2,44.5", "?faq=1,2", ""
+)
 DECOYS = (
     '<!-- <div class="venue-list-item card-listing" data-id="9">draft</div> -->',
     """<script>var slot = '<div class="venue-list-item card-listing" data-id="9"></div>';</script>""",
@@ -96,28 +102,44 @@ class OddMarkup(Random):
         )
         for _ in range(self.choice((0, 1, 1, 12))):
             body = self.tag("div", body)
-        classes = self.choice(("venue-list-item card-listing",) * 8 + ("card-listing\tvenue-list-item x", "venue-list-item"))
+        classes = self.choice(
+            ("venue-list-item card-listing",) * 8 + ("card-listing\tvenue-list-item x", "venue-list-item")
+        )
         return self.card(self.choice(("div",) * 20 + ("li",)), classes, body + self.links())
 
     def listing(self, cards: int) -> str:
         return "<p>Results</p>" + "".join(self.choice(DECOYS) + self.listing_card() for _ in range(cards))
 
     def city_card(self, name: str, classes: str, ids: bool) -> str:
-        link = self.tag("a", self.choice(TEXTS), href=self.choice((f"/reviews/hut-{self.randrange(9)}#menu", "/top", None)))
+        link = self.tag(
+            "a", self.choice(TEXTS), href=self.choice((f"/reviews/hut-{self.randrange(9)}#menu", "/top", None))
+        )
         icons = (self.choice(("text-yellow-500", "text-gray-300")) for _ in range(self.randrange(9)))
         colours = self.some(" text-yellow-500", " text-red-500", " text-green-500", share=0.4)
         body = self.some(
             self.tag(self.choice(("h4", "div")), link, class_=self.choice(("venue-list-item-name", None))),
             self.tag("h4", self.choice(TEXTS), data_analytics="listing-card-title"),
-            self.choice(('<img class="card-listing-image" src="/5/a.jpg?w=1&amp;h=2">', "<img class=card-listing-image>")),
+            self.choice(
+                ('<img class="card-listing-image" src="/5/a.jpg?w=1&amp;h=2">', "<img class=card-listing-image>")
+            ),
             self.tag("div", self.choice(TEXTS), class_="category-label"),
-            self.tag("span", self.choice(RATINGS), class_="my-rating-stars", title=self.choice(("3.5 stars", "", None))),
-            self.tag("div", self.tag("div", self.choice(RATINGS), class_="mr-1") + self.tag("div", self.choice(COUNTS))),
+            self.tag(
+                "span", self.choice(RATINGS), class_="my-rating-stars", title=self.choice(("3.5 stars", "", None))
+            ),
+            self.tag(
+                "div", self.tag("div", self.choice(RATINGS), class_="mr-1") + self.tag("div", self.choice(COUNTS))
+            ),
             self.tag("div", self.choice(("Thai, ,Raw&nbsp;,", "", "Thai")), class_="line-clamp-2"),
             self.tag("div", "Hours", class_=f"venue-hours-text{colours}"),
-            self.tag("span", "".join(f'<svg class="price-range-item {icon}"/>' for icon in icons), class_="price-range"),
+            self.tag(
+                "span", "".join(f'<svg class="price-range-item {icon}"/>' for icon in icons), class_="price-range"
+            ),
             self.tag("p", self.choice(TEXTS), class_=self.choice(("line-clamp-3", "venue-item-note"))),
-            self.tag(self.choice(("span", "p")), self.choice(TEXTS), class_=self.choice(("venue-list-item-address", "address"))),
+            self.tag(
+                self.choice(("span", "p")),
+                self.choice(TEXTS),
+                class_=self.choice(("venue-list-item-address", "address")),
+            ),
         )
         return self.card(name, classes, body + self.links(), ids)
 
@@ -140,8 +162,12 @@ class OddMarkup(Random):
             )
         )
         cards = "".join(self.choice(DECOYS) + self.city_card(name, classes, ids) for _ in range(self.randrange(5)))
-        crumbs = "".join(self.tag("li", "x", data_path=self.choice(("a/b", "", None))) for _ in range(self.randrange(3)))
-        items = [{"@type": "ListItem", "position": 2, "url": "/a"}, {"@type": ["A"], "position": "3"}, {"position": 1.0}, 5]
+        crumbs = "".join(
+            self.tag("li", "x", data_path=self.choice(("a/b", "", None))) for _ in range(self.randrange(3))
+        )
+        items = [
+            {"@type": "ListItem", "position": 2, "url": "/a"}, {"@type": ["A"], "position": "3"}, {"position": 1.0}, 5
+        ]
         blocks = ({"itemListElement": items}, {"itemListElement": []}, {"itemListElement": 1, "url": "/b"}, items, {})
         block = json.dumps(self.choice(blocks))
         head = self.some(
@@ -169,11 +195,16 @@ class OddMarkup(Random):
         return self.page("".join(links))
 
     def venue_page(self) -> str | None:
-        words = ("hut", "facebook/order", "Instagram", "instagram", "twitter", "delivery", "booking", "directory.example")
+        words = (
+            "hut", "facebook/order", "Instagram", "instagram", "twitter", "delivery", "booking", "directory.example"
+        )
         links = (self.tag("a", "Visit", href=f"https://{word}/?a&amp;b") for word in self.sample(words, 4))
         labels = ("Monday", "MONDAY", " sunday ", "Holidays", "", "Mondays")
         rows = (
-            self.tag("tr", self.some(self.tag("th", self.choice(labels)), self.tag("td", self.choice(("9&ndash;5", "", "x")))))
+            self.tag(
+                "tr",
+                self.some(self.tag("th", self.choice(labels)), self.tag("td", self.choice(("9&ndash;5", "", "x")))),
+            )
             for _ in range(self.randrange(6))
         )
         prices = ("$9", "$9.00", "12.345", "Market price", "$123456789", "7.")

@@ -12,9 +12,20 @@ from gleanery.sources import tables
 from tests.support.odd_markup import CITY_PATHS, STATES, VENUE_IDS, OddMarkup
 from tests.support.tables import at, land
 
-NAMES = ("Dravenmoor", "Lake DRAVENMOOR", "St. Orvane", "Sta Koro", "são verdim", 'Elm, "Upper"', " Port Quillon ", "Port Quillon")
+NAMES = (
+    "Dravenmoor",
+    "Lake DRAVENMOOR",
+    "St. Orvane",
+    "Sta Koro",
+    "são verdim",
+    'Elm, "Upper"',
+    " Port Quillon ",
+    "Port Quillon",
+)
 FREE_TEXT = ("plain", "", " padded\t", " ", 'say "hi", \\ then\r\ngo\n', "#1 🌱 é", "null", "\\N")
-MESSAGES = ("NetworkError: reset", "networkerror", "ParseError: CAPTCHA", "Captcha shown", "ValidationError", "a\nb ", "")
+MESSAGES = (
+    "NetworkError: reset", "networkerror", "ParseError: CAPTCHA", "Captcha shown", "ValidationError", "a\nb ", ""
+)
 ENTRIES = (0, 1, 10, 11, 19, 29, 30, 99, 100, 200, 201, 499, 500, 999_999_999)
 QUEUE_KEYS = (*CITY_PATHS, *(f"town{number}_new_ostrenna" for number in range(30)))
 
@@ -26,17 +37,23 @@ class OddHarvest(OddMarkup):
         return None if self.random() < 0.1 else self.choice(values)
 
     def instant(self) -> datetime:
-        return at(self.choice((1, 2, 15.5, 29.9, 30, 30, 30.5, 31, 32))) + timedelta(microseconds=self.choice((-1, 0, 0, 1)))
+        return at(
+            self.choice((1, 2, 15.5, 29.9, 30, 30, 30.5, 31, 32))
+        ) + timedelta(microseconds=self.choice((-1, 0, 0, 1)))
 
     def city_url(self) -> str:
         path = self.choice(CITY_PATHS)
-        return self.choice((f"{SITE_URL}/{path}/",) * 4 + (f"{SITE_URL}/{path}", path, path.replace("/", "|"), SITE_URL))
+        return self.choice(
+            (f"{SITE_URL}/{path}/",) * 4 + (f"{SITE_URL}/{path}", path, path.replace("/", "|"), SITE_URL)
+        )
 
     def spoiled(self, document: dict) -> str | None:
         """The document as JSON, now and then with keys missing, cut short or with junk around it."""
         kept = {key: value for key, value in document.items() if self.random() < 0.95}
         text = json.dumps(kept, ensure_ascii=self.random() < 0.5)
-        return self.choice((text,) * 50 + (f" {text}\n", text[:-1], f"{text} x", f"[{text}]", f"{text},1", "{}", "", None))
+        return self.choice(
+            (text,) * 50 + (f" {text}\n", text[:-1], f"{text} x", f"[{text}]", f"{text},1", "{}", "", None)
+        )
 
     def with_copies(self, rows: Iterator[dict]) -> list[dict]:
         rows = list(rows)
@@ -51,7 +68,9 @@ class OddHarvest(OddMarkup):
             pages += [(run_id // 2 + 1, path, number, False) for number in self.choices((1, 1, 1, 2, 2, 3, 0), k=5)]
         for response_id, (run_id, path, page_number, flawless) in enumerate(pages):
             markup = self.listing(15 if flawless else self.choice((0, 2, 11, 12, 12)))
-            nested = {"data": markup, "paginated": {"next": self.maybe(2, 2, 0, "2", 2.0)}, "a.b": [[{"c": {"d": 1}}], 2]}
+            nested = {
+                "data": markup, "paginated": {"next": self.maybe(2, 2, 0, "2", 2.0)}, "a.b": [[{"c": {"d": 1}}], 2]
+            }
             document = {"success": self.maybe(*[True] * 9, False, 0), "data": self.maybe(*[nested] * 9, markup, "", [])}
             sound = json.dumps({"data": {"data": markup, "paginated": {"next": 2}}})
             yield {
@@ -123,7 +142,9 @@ class OddHarvest(OddMarkup):
     def scrape_calls(self) -> Iterator[dict]:
         for call_id in range(150):
             mistyped = self.venue() | {"venue_id": 7, "rating": "4", "review_count": 1.5, "cuisine_tags": [1, "a"]}
-            entries = (self.venue(), self.venue(), self.venue() | {"rating": 4}, mistyped, {"error": "bad", "index": 1}, None)
+            entries = (
+                self.venue(), self.venue(), self.venue() | {"rating": 4}, mistyped, {"error": "bad", "index": 1}, None
+            )
             figures = {"total_restaurants": self.maybe(3, "3", 0), "pages_scraped": self.maybe(2, 2.5)}
             result = {
                 "success": self.maybe(True, True, True, False, "true"),
@@ -151,7 +172,14 @@ class OddHarvest(OddMarkup):
         def struct(**choices: tuple) -> object:
             return self.maybe({name: self.maybe(*values) for name, values in choices.items()})
 
-        urls = (f"{SITE_URL}/reviews/hut-1", "https://img.example/a/500/87/1.jpg", "http://a", "https:///a", "http://a b", "")
+        urls = (
+            f"{SITE_URL}/reviews/hut-1",
+            "https://img.example/a/500/87/1.jpg",
+            "http://a",
+            "https:///a",
+            "http://a b",
+            "",
+        )
         statuses = ("open", "closing_soon", "closed", "temporarily_closed", "Closed")
         for profile_id in range(400):
             image = struct(url=urls, alt_text=("", "Photo"))
@@ -166,7 +194,9 @@ class OddHarvest(OddMarkup):
                     kind=("vegan", "veg-options", "veg-friendly", "unknown", ""),
                     label=("VEGAN", "Vegan-Friendly", "Vegetarian & vegan", "vegetarian-friendly", "Veg-options", ""),
                 ),
-                "location": struct(street_address=FREE_TEXT, city=NAMES[:2], state=("Velmora", ""), coordinates=(place,)),
+                "location": struct(
+                    street_address=FREE_TEXT, city=NAMES[:2], state=("Velmora", ""), coordinates=(place,)
+                ),
                 "rating": struct(score=(0.0, 3.9, 4.0, 5.0, 5.5), review_count=(-1, 0, 3)),
                 "cuisine": struct(tags=([], [None], ["Thai"]), features=([], [None], ["a", None, ""], [""])),
                 "hours": struct(current_status=("open_now", "closed", "OPEN_NOW", "")),
@@ -188,7 +218,9 @@ class OddHarvest(OddMarkup):
             entries = self.choice((*map(str, ENTRIES), "007", " 5", "-1", "1234567890", '"1,038"', "٣", '"12"'))
             state = self.choice(("New Ostrenna", "NEW OSTRENNA", *(f"État {number}" for number in range(12)), '""'))
             line = f"{state},s,{city},town{self.randrange(900)},{entries},{self.choice(QUEUE_KEYS)},{self.city_url()}"
-            others = ("", f"{line},", f"{line},x", line.rpartition(",")[0], "state,state_path,city,city_path,entries,a,b")
+            others = (
+                "", f"{line},", f"{line},x", line.rpartition(",")[0], "state,state_path,city,city_path,entries,a,b"
+            )
             yield {"line_no": line_no, "line_text": self.choice((line,) * 30 + others)}
 
     def city_tracker(self) -> Iterator[dict]:
@@ -200,7 +232,9 @@ class OddHarvest(OddMarkup):
                 "entries": self.maybe(*ENTRIES),
                 "full_path": self.maybe(*QUEUE_KEYS[:14]),
                 "url": self.maybe(self.city_url(), self.city_url(), ""),
-                "trigger_status": self.maybe("pending", "pending", "pending", "ready", "error", "error ", "Pending", "skip"),
+                "trigger_status": self.maybe(
+                    "pending", "pending", "pending", "ready", "error", "error ", "Pending", "skip"
+                ),
                 "last_scraped": self.maybe(self.instant()),
                 "scrape_priority": self.maybe("high", "low", "urgent"),
                 "restaurants_found": self.maybe(4),
@@ -241,7 +275,9 @@ class OddHarvest(OddMarkup):
             }
 
     def run_log_lines(self) -> Iterator[dict]:
-        times = (*(f"2025-03-{day:02d}T09:11:41.136Z" for day in range(1, 15)), "yesterday", "2025-02-30T00:00:00.000Z", 5)
+        times = (
+            *(f"2025-03-{day:02d}T09:11:41.136Z" for day in range(1, 15)), "yesterday", "2025-02-30T00:00:00.000Z", 5
+        )
         texts = [
             self.spoiled(
                 {

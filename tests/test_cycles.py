@@ -17,7 +17,9 @@ from tests.support.tables import load, written_csv, written_json, written_parque
 @pytest.fixture(scope="module")
 def finished(spark, odd_dir, tmp_path_factory):
     """The workspace and the result of each workflow after an undisturbed run."""
-    workspaces = {job: Workspace(spark, odd_dir, tmp_path_factory.mktemp("cycle")) for job in (cloud_queue_cycle, tracker_cycle)}
+    workspaces = {
+        job: Workspace(spark, odd_dir, tmp_path_factory.mktemp("cycle")) for job in (cloud_queue_cycle, tracker_cycle)
+    }
     return {job: (workspace, rows_of(job(spark, odd_dir, workspace.out_dir))) for job, workspace in workspaces.items()}
 
 
@@ -68,9 +70,12 @@ def test_a_second_run_ends_quietly(spark, odd_dir, finished, job):
 
 
 @pytest.mark.parametrize(
-    ("job", "cities", "log"), [(cloud_queue_cycle, CITY_QUEUE, SCRAPING_LOGS), (tracker_cycle, CITY_TRACKER, RUN_LOG_LINES)]
+    ("job", "cities", "log"),
+    [(cloud_queue_cycle, CITY_QUEUE, SCRAPING_LOGS), (tracker_cycle, CITY_TRACKER, RUN_LOG_LINES)],
 )
-def test_a_cycle_that_is_stopped_again_and_again_ends_the_same(spark, odd_dir, out_dir, finished, stop_at, job, cities, log):
+def test_a_cycle_that_is_stopped_again_and_again_ends_the_same(
+    spark, odd_dir, out_dir, finished, stop_at, job, cities, log
+):
     undisturbed, expected = finished[job]
     workspace = Workspace(spark, odd_dir, out_dir)
     for write in ("running$", RESTAURANTS.name, log.name, rf"{cities.name}/.*\d$"):

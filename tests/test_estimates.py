@@ -75,7 +75,8 @@ def test_the_field_model_needs_no_classes_or_headings(spark, sample_dir, tmp_pat
     bare = re.sub(r"<(/?)(?:div|span|h4|p|article|section)\b[^>]*>", r"<\1td>", largest["html"])
     extracted = model_based_extraction(spark, land(tmp_path, SITE_PAGES, pages + city_pages(bare))).cache()
     original, rebuilt = (
-        sorted(extracted.where(extracted.page_id == page_id).drop("page_id").collect()) for page_id in (largest["page_id"], -1)
+        sorted(extracted.where(extracted.page_id == page_id).drop("page_id").collect())
+        for page_id in (largest["page_id"], -1)
     )
     assert original and rebuilt == original
 
@@ -89,7 +90,9 @@ def test_a_generative_model_can_take_over(spark, tmp_path):
 
     data_dir = land(tmp_path, SITE_PAGES, city_pages("<p>Fennel Hut</p>", "<p>Captcha</p>", None))
     extracted = model_based_extraction(spark, data_dir, complete=complete)
-    assert extracted.select("page_id", "card_no", "name", "rating", "phone").collect() == [(-1, 1, "Fennel Hut", 4.5, None)]
+    assert extracted.select(
+        "page_id", "card_no", "name", "rating", "phone"
+    ).collect() == [(-1, 1, "Fennel Hut", 4.5, None)]
     untrained = model_based_extraction(spark, data_dir)
     assert untrained.isEmpty() and untrained.dtypes == extracted.dtypes
 
@@ -98,10 +101,12 @@ def test_blocks_about_venues_outrank_others_even_without_the_query_words(spark,
     # Made-up blocks on two subjects.
     named = "<h2>Hut</h2><p>vegan restaurant with tofu bowls lentil soup salad and fresh juice</p>"
     unnamed = "<h2>Den</h2><p>tofu bowls lentil soup salad and fresh juice every day</p>"
-    legal = "<h2>Terms</h2><p>cookies privacy rights reserved liability contract law applies to users</p>"
+    legal = "<h2>Terms</h2><p>cookies privacy rights reserved liability state law applies to users</p>"
     pages = city_pages(*[legal + named] * 5, legal + unnamed + "<h2>Too short</h2>" + legal, None, "")
     data_dir = land(tmp_path, SITE_PAGES, pages)
-    first, second = semantic_block_selection(spark, data_dir, topics=2).where("page_id = -6").orderBy("position").collect()
+    first, second = semantic_block_selection(
+        spark, data_dir, topics=2
+    ).where("page_id = -6").orderBy("position").collect()
     assert [block.split()[0] for block in first.blocks] == ["Den"]
     assert [block.split()[0] for block in second.blocks] == ["Terms", "Terms"]
     assert first.relevance > 0.5 and second.relevance == 0

@@ -25,10 +25,14 @@ KNOWN_VALUES = {
     "mentions": (partial(text.mentions, pattern="^sã. "), {"SÃO Verdim": True, "sao ": False, None: False}),
     "mentions_literally": (partial(text.mentions, pattern=r"a.\E(", literal=True), {r"xA.\E(": True, r"ab\E(": False}),
     "city_path": (paths.city_path, {f"{SITE_URL}/a/b/": "a/b", "a|b": "a/b", SITE_URL: "", "//a//": "a"}),
-    "place_names": (as_list(paths.place_names), {"a/new_york/st_louis/": ["St Louis", "New York"], "": ["Unknown"] * 2}),
+    "place_names": (
+        as_list(paths.place_names), {"a/new_york/st_louis/": ["St Louis", "New York"], "": ["Unknown"] * 2}
+    ),
     "queue_key": (lambda state: paths.queue_key(F.lit("los_angeles"), state), {"New York": "los_angeles_new_york"}),
     "priority": (policies.priority_by_size, {99: "low", 100: "medium", 499: "medium", 500: "high", None: "low"}),
-    "thresholds": (as_list(policies.size_thresholds), {10: [2, 10], 25: [2, 20], 30: [5, 50], 200: [5, 50], 201: [8, 100]}),
+    "thresholds": (
+        as_list(policies.size_thresholds), {10: [2, 10], 25: [2, 20], 30: [5, 50], 200: [5, 50], 201: [8, 100]}
+    ),
     "backoff": (policies.backoff_millis, {1: 1000, 2: 2000, 3: 4000, 90: None}),
     "success_rate": (lambda attempts: numbers.success_rate(F.lit(3), attempts), {0: 0.0, 4: 75.0}),
     "rounded_percent": (lambda whole: numbers.rounded_percent(F.lit(1), whole, 1).cast("string"), {16: "6.3", 0: None}),
@@ -43,7 +47,12 @@ KNOWN_VALUES = {
     "resized_image": (partial(venues.resized_image, size="large"), {"/a/500/87/1.jpg": "/a/1024/87/1.jpg", "/a": "/a"}),
     "vegan_category": (
         venues.vegan_category,
-        {"Vegan Restaurant": "vegan", "vegan-friendly": "veg-friendly", "veg-options": None, "Vegetarian & vegan": "vegan"},
+        {
+            "Vegan Restaurant": "vegan",
+            "vegan-friendly": "veg-friendly",
+            "veg-options": None,
+            "Vegetarian & vegan": "vegan",
+        },
     ),
 }
 

@@ -15,7 +15,9 @@ SELECTORS = ("div", "div.a", ".a.b", "span, p.b", "[data-x]", "[data-x=1]", "[cl
 def random_tree(random, depth):
     """Made-up, well-nested markup with misleading attributes, comments and scripts."""
     if depth == 0 or random.random() < 0.2:
-        leaves = (" x ", "&amp;&nbsp;", "é\n", "<br>", "<img class='a'/>", "<span class=a />", "<!-- <div class='a'> -->")
+        leaves = (
+            " x ", "&amp;&nbsp;", "é\n", "<br>", "<img class='a'/>", "<span class=a />", "<!-- <div class='a'> -->"
+        )
         return random.choice((*leaves, "<script>'</div><p class=b>'</script>", "1 < 2", "&lt;p&gt;"))
     tag = random.choice(("div", "div", "DIV", "span", "p", "a", "divx"))
     attributes = ('class="a"', "class='b a'", 'CLASS="a-b"', "class=b", 'data-x="1"', "data-x", 'data-x-y="1"')

@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gleanery.operators import batches, ordering, reachability
-from gleanery.operators.joins import attach
+from gleanery.operators import batches, joins, ordering, reachability
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import column, final_plan, frame, settings
 from tests.support.models import breadth_first
@@ -20,7 +19,10 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 def skewed(spark):
     """Rows of which one key holds a half."""
     return spark.range(6_000, numPartitions=6).selectExpr(
-        "id", "if(id % 2 = 0, 7, id % 101) as key", "hash(id) % 50 as time", "if(id % 3 = 0, null, hash(id, 1) % 99) as value"
+        "id",
+        "if(id % 2 = 0, 7, id % 101) as key",
+        "hash(id) % 50 as time",
+        "if(id % 3 = 0, null, hash(id, 1) % 99) as value",
     )
 
 
@@ -78,7 +80,7 @@ def test_attach_lets_a_hot_partition_be_split_between_two_aggregates(spark, skew
         return joined.groupBy("key").agg(F.expr("sum(latest - id) as age"))
 
     with settings(spark, small_limits):
-        plain, attached = ages(skewed.join(latest, "key", "left")), ages(attach(skewed, latest, ["key"]))
+        plain, attached = ages(skewed.join(latest, "key", "left")), ages(joins.attach(skewed, latest, ["key"]))
         assert "skew=true" not in final_plan(plain)
         assert "skew=true" in final_plan(attached)
         assert_same_rows(attached, rows_of(plain))
@@ -105,7 +107,9 @@ def failing_in_order(keys_by_batch):
     ids=["random", "chain", "hot key", "no rivals"],
 )
 def test_failed_batches_equal_inserting_one_by_one(spark, keys_by_batch, keys_per_pass):
-    claims = frame(spark, [{"batch_no": number, "key": key} for number, keys in enumerate(keys_by_batch) for key in keys])
+    claims = frame(
+        spark, [{"batch_no": number, "key": key} for number, keys in enumerate(keys_by_batch) for key in keys]
+    )
     assert column(batches.failed_batches(claims, 3, keys_per_pass), "batch_no") == failing_in_order(keys_by_batch)
 
 
@@ -117,7 +121,7 @@ def test_long_page_chains_take_few_passes(spark, monkeypatch):
     passes = []
     relax = reachability._relax
     monkeypatch.setattr(reachability, "_relax", lambda *frames: passes.append(1) or relax(*frames))
-    monkeypatch.setattr(reachability, "BROADCAST_URLS", 10)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
 
     edges = frame(spark, [{"url": url, "target": target} for url, targets in links.items() for target in targets])
     assert dict(reachability.link_depths(edges, "/").collect()) == breadth_first(links, "/")

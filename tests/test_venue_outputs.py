@@ -101,7 +101,9 @@ def test_archiving_a_city_and_date_again_replaces_only_that(spark, tmp_path, out
         fields = ("record_id", "run_id", "city_path", "scraped_at")
         return land(tmp_path / name, SCRAPED_VENUES, [dict(zip(fields, record)) for record in records])
 
-    first = delivery("first", (1, 1, "a/b", at(1.9)), (2, 1, "a/b", at(2.1)), (3, 2, "a/b", at(3)), (4, 3, "a/c", at(1)))
+    first = delivery(
+        "first", (1, 1, "a/b", at(1.9)), (2, 1, "a/b", at(2.1)), (3, 2, "a/b", at(3)), (4, 3, "a/c", at(1))
+    )
     write_city_run_files(spark, first, out_dir, min_folder_rows=2)
     contents = write_city_run_files(spark, delivery("second", (5, 4, "a/b", at(1))), out_dir, min_folder_rows=2)
     assert sorted((row.city_path, row.run_date.day, row.records) for row in contents.collect()) == [

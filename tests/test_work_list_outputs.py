@@ -24,7 +24,11 @@ from tests.support.tables import at, land, load, reported, written_csv, written_
 
 
 def test_a_listings_file_becomes_a_work_list_that_can_be_triggered(spark, tmp_path, out_dir):
-    lines = ["state,state_path,city,city_path,entries,full_path,url", "V,v,Elm,elm,7,v/elm,/e", 'V,v,"São, Up",sao,500,v/sao,/s']
+    lines = [
+        "state,state_path,city,city_path,entries,full_path,url",
+        "V,v,Elm,elm,7,v/elm,/e",
+        'V,v,"São, Up",sao,500,v/sao,/s',
+    ]
     (tmp_path / "city_listings.csv").write_text("\n".join(lines), encoding="utf-8")
     enhance_city_listings(spark, tmp_path, out_dir)
     assert reported(out_dir, "city_tracker") == {"rows": 2, "high_priority": 1, "medium_priority": 0, "low_priority": 1}
@@ -90,7 +94,9 @@ def test_a_migrated_queue_meets_all_constraints(spark, odd_dir, out_dir):
 
 def test_the_audit_finds_broken_constraints(spark, tmp_path):
     row = {"id": "a", "state": "V", "city": "E", "entries": 1, "full_path": "e", "url": "/", "scrape_priority": "low"}
-    data_dir = land(tmp_path, CITY_QUEUE, [row | {"trigger_status": "skip"}, row | {"id": None, "trigger_status": "ready"}])
+    data_dir = land(
+        tmp_path, CITY_QUEUE, [row | {"trigger_status": "skip"}, row | {"id": None, "trigger_status": "ready"}]
+    )
     broken = audit_stored_tables(spark, data_dir).where("violations > 0").collect()
     assert sorted(broken) == [("city_queue", rule, 1) for rule in ("id", "trigger_status", "unique_full_path")]
 
@@ -126,14 +132,20 @@ def test_a_session_writes_its_document(spark, odd_dir, out_dir):
 
 
 def test_listed_names_without_a_url_are_reported(spark, tmp_path, out_dir):
-    (tmp_path / "cities.json").write_text(json.dumps({"cities": {"Elm": "/elm/"}, "test_cities": ["Elm", "Oak"]}, indent=2))
+    (tmp_path / "cities.json").write_text(
+        json.dumps({"cities": {"Elm": "/elm/"}, "test_cities": ["Elm", "Oak"]}, indent=2)
+    )
     assert load_city_config(spark, tmp_path, out_dir).collect() == [("Elm", "/elm/", [], False, True)]
     assert reported(out_dir, "city_config") == {"names_without_url": ["Oak"]}
 
 
 @pytest.mark.parametrize(
     ("file_name", "text", "complaint"),
-    [("other.json", "{}", "missing"), ("cities.json", '{"cities": {', "not valid JSON"), ("cities.json", "[]", "no object")],
+    [
+        ("other.json", "{}", "missing"),
+        ("cities.json", '{"cities": {', "not valid JSON"),
+        ("cities.json", "[]", "no object"),
+    ],
 )
 def test_a_bad_configuration_fails_clearly(spark, tmp_path, file_name, text, complaint):
     with pytest.raises(JobError, match=complaint):

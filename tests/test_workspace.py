@@ -95,7 +95,9 @@ def test_a_hand_edited_work_list_is_read_by_column_names(spark, tmp_path):
 
 def test_a_mirror_of_the_site_is_read_as_landed_pages(spark, tmp_path):
     kinds = {"north_america/usa/": "country", "north_america/usa/a/": "state", "north_america/usa/a/b/": "city"}
-    saved = {f"{path}index.html": (path, kind) for path, kind in kinds.items()} | {"reviews/c-1.html": ("reviews/c-1", "venue")}
+    saved = {
+        f"{path}index.html": (path, kind) for path, kind in kinds.items()
+    } | {"reviews/c-1.html": ("reviews/c-1", "venue")}
     for name in saved:
         page = tmp_path / "site_pages" / name
         page.parent.mkdir(parents=True, exist_ok=True)
