@@ -16,6 +16,7 @@ from gleanery import views
 from gleanery.catalog import Job, jobs
 from gleanery.errors import JobError
 from gleanery.session import build_session
+from gleanery.sources.files import flat_for_csv
 from gleanery.workspace import Workspace, log
 
 
@@ -30,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         workspace = Workspace(spark, data_dir, out_dir)
         result = job(spark, data_dir, workspace.out_dir, **options)
         if save:
-            result = workspace.save(f"results/{job.__name__}", result, save)
+            result = workspace.save(f"results/{job.__name__}", flat_for_csv(result) if save == "csv" else result, save)
         if show:
             result.show(show, truncate=60)
     except Exception as error:
@@ -63,11 +64,12 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
             required = parameter.default is parameter.empty
+            default = "now" if hints[name] is datetime else parameter.default
             command.add_argument(
                 f"--{name.replace('_', '-')}",
                 required=required,
-                default=argparse.SUPPRESS,
-                help=None if required else f"default: {parameter.default}",
+                default=default,
+                help=None if required else f"default: {default}",
                 **_reading(hints[name]),
             )
 

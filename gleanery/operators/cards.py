@@ -40,9 +40,6 @@ RENDERED_SELECTORS = (RICH_CARD, LIST_ITEM, ".card-listing", "[data-id]")
 KNOWN_SELECTORS = (*RENDERED_SELECTORS, ".venue-card", ".restaurant-item")
 LENIENT_SELECTORS = (LISTING_CARD, ".venue-list-item", "[data-id]")
 
-# Of several cards for one venue, the last in this order is the current one.
-CARD_ORDER = ("scraped_at", "response_id", "card_no")
-
 # The colour of the opening hours tells a venue's status.
 STATUS_BY_CLASS = {"text-green-500": "open_now", "text-red-500": "closed", "text-yellow-500": "closing_soon"}
 
@@ -226,8 +223,8 @@ def rendered_cards(page: ColumnLike) -> Column:
     return F.transform(fallback_cards(page, RENDERED_SELECTORS), read)
 
 
-def rich_cards(page: ColumnLike) -> Column:
-    """The descriptive fields of the cards on city pages."""
+def rich_cards(page: ColumnLike, **more_fields: Callable[[Column], Column]) -> Column:
+    """The descriptive fields of the cards on city pages, and what the given readers find in each."""
 
     def read(card: Column) -> Column:
         bracketed_counts = F.filter(markup.texts(card, "div"), lambda text: matches_whole(text, r"\(\d{1,9}\)"))
@@ -245,11 +242,28 @@ def rich_cards(page: ColumnLike) -> Column:
             current_status=let(markup.first(card, "div.venue-hours-text"), _opening_status),
             price_level=F.greatest(F.lit(1), F.least(lit_icons, F.lit(MAX_PRICE_LEVEL))),
             phone=strip(phone_link(markup.hrefs(card))),
+            **{name: reader(card) for name, reader in more_fields.items()},
         )
 
     return F.transform(markup.select(page, RICH_CARD), read)
 
 
+def profile_cards(page: ColumnLike) -> Column:
+    """Rich cards with all else that a venue profile holds. Their map link has the address as its text."""
+
+    def context(card: Column) -> Column:
+        return record(
+            **_type_and_badges(card),
+            href=markup.attribute(markup.first(card, "a.venue-item-link"), "href"),
+            address=_text(card, f'a[href*="{MAPS_LINK}"]'),
+            maps_url=link_with(markup.hrefs(card), MAPS_LINK),
+            status_text=_text(card, "div.venue-hours-text"),
+            alt_text=markup.attribute(markup.first(card, "img.card-listing-image"), "alt"),
+        )
+
+    return rich_cards(page, context=context)
+
+
 def _opening_status(hours: Column) -> Column:
     coloured = (F.when(markup.is_a(hours, f".{name}"), status) for name, status in STATUS_BY_CLASS.items())
     return F.coalesce(*coloured, F.when(F.isnotnull(hours), "closed"))
@@ -260,13 +274,12 @@ def _read_with_links(cards: Column, read: Callable[[Column, Column], Column]) ->
 
 
 def _headline(card: Column, *title_selectors: str) -> dict[str, Column]:
+    return {"venue_id": _venue_id(card), "name": _text(card, *title_selectors), **_type_and_badges(card)}
+
+
+def _type_and_badges(card: Column) -> dict[str, Column]:
     badges = {f"is_{name}": holds(markup.attribute(card, f"data-{name}") == "1") for name in ("top", "new", "partner")}
-    return {
-        "venue_id": _venue_id(card),
-        "name": _text(card, *title_selectors),
-        "type": markup.attribute(card, "data-type"),
-        **badges,
-    }
+    return {"type": markup.attribute(card, "data-type"), **badges}
 
 
 def _signed_coordinates(links: Column) -> dict[str, Column]:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from gleanery.functions.paths import city_path
 from gleanery.functions.structs import labels_where, named, record
 from gleanery.functions.text import non_empty
+from gleanery.keys import PAGE_ORDER, RECORD_ORDER
 from gleanery.operators.joins import attach
 from gleanery.operators.ordering import greatest, last_per_key, total, with_earlier
 from gleanery.operators.venue_details import menu_price
 from gleanery.session import materialize
 
-RECORD_ORDER = ("scraped_at", "record_id")
 _COMPARED_FIELDS = ("name", "type", "price_range")
 
 
@@ -85,9 +85,8 @@ def presence_events(records: DataFrame) -> DataFrame:
 
 def menu_events(menus: DataFrame) -> DataFrame:
     """Dishes added, removed or repriced between consecutive fetches, from pages with a ``menu``."""
-    order = ["fetched_at", "page_id"]
     pages = materialize(menus.withColumn("menu", _named_dishes(F.col("menu"))))
-    paired = with_earlier(pages, ["url"], order, previous=greatest(F.struct(*order, "menu")))
+    paired = with_earlier(pages, ["url"], PAGE_ORDER, previous=greatest(F.struct(*PAGE_ORDER, "menu")))
 
     def entry(menu: str) -> Column:
         return F.get(menu, F.array_position(f"{menu}.dish", F.col("dish")).cast("int") - 1)

@@ -11,6 +11,7 @@ from gleanery.functions import markup
 from gleanery.functions.paths import site_path, without_query
 from gleanery.functions.structs import named
 from gleanery.functions.text import SPACE, strip
+from gleanery.keys import PAGE_ORDER
 from gleanery.operators.joins import attach
 from gleanery.operators.ordering import last_per_key
 from gleanery.settings import COUNTRY_ROOT, SITE_URL
@@ -42,8 +43,7 @@ def _counted_links(pages: DataFrame, depth: int) -> DataFrame:
     """Links with a count that lead ``depth`` folders below the country."""
     target = rf"\A{re.escape(COUNTRY_ROOT)}([^/]+)/" + "[^/]+/" * (depth - 1) + r"\z"
     links = pages.select(
-        "page_id",
-        "fetched_at",
+        *PAGE_ORDER,
         F.col("url").alias("page_url"),
         F.posexplode(markup.select("page", "a[href]")).alias("link_no", "link"),
     ).withColumns({"href": markup.attribute("link", "href"), "text": markup.text("link")})
@@ -58,6 +58,6 @@ def _counted_links(pages: DataFrame, depth: int) -> DataFrame:
 
 def _newest(links: DataFrame) -> DataFrame:
     """Of the links to one target, the first on the newest page."""
-    slim = links.select("href", "state_path", "name", "entries", "fetched_at", "page_id", "link_no")
-    newest = last_per_key(slim, ["href"], ["fetched_at", "page_id", F.negative("link_no")])
+    slim = links.select("href", "state_path", "name", "entries", *PAGE_ORDER, "link_no")
+    newest = last_per_key(slim, ["href"], [*PAGE_ORDER, F.negative("link_no")])
     return newest.withColumn("url", F.concat(F.lit(SITE_URL), "href"))

@@ -10,11 +10,12 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gleanery.functions.structs import named, record
 from gleanery.functions.text import ColumnLike, or_else
-from gleanery.session import materialize
+from gleanery.session import materialize, materialize_and_measure
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
@@ -104,30 +105,28 @@ def with_earlier(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLik
     handles each key's rows in a range, and what its earlier ranges add up to is carried in. The input
     is read twice to find the ranges; materialize it first if it is costly.
     """
-    ranges = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-
-    earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        ranges.groupBy(*keys, "_range")
-        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
-        .select(
-            *keys,
-            "_range",
-            F.count("*").over(earlier_ranges).alias("_earlier_ranges"),
-            F.struct(*(fold.aggregate(name).over(earlier_ranges).alias(name) for name, fold in folds.items())).alias(
-                "_carried"
-            ),
-        )
-        .where("_earlier_ranges > 0")
+    ranges, measured = materialize_and_measure(
+        rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()),
+        ranges=or_else(F.max("_range"), 0) + 1,
     )
-
-    earlier_rows = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within_range = ranges.withColumns(
-        {name: fold.aggregate(fold.value).over(earlier_rows) for name, fold in folds.items()}
+    piece = [*keys, "_range"]
+    within_range = ranges.repartitionById(measured["ranges"], "_range").withColumns(
+        {name: fold.aggregate(fold.value).over(earlier_rows(piece, order)) for name, fold in folds.items()}
     )
+
+    pieces = ranges.groupBy(*piece).agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+    earlier_pieces = earlier_rows(keys, ["_range"])
+    carry = record(**{name: fold.aggregate(name).over(earlier_pieces) for name, fold in folds.items()})
+    carried = pieces.select(*piece, *named(_carry=carry, _continued=F.count("*").over(earlier_pieces) > 0))
+
     # Only one key can run across the start of a range, so at most one row per range is broadcast.
     return (
-        within_range.join(F.broadcast(carried), [*keys, "_range"], "left")
-        .withColumns({name: fold.merge(F.col(f"_carried.{name}"), F.col(name)) for name, fold in folds.items()})
+        within_range.join(F.broadcast(carried.where("_continued")), piece, "left")
+        .withColumns({name: fold.merge(F.col(f"_carry.{name}"), F.col(name)) for name, fold in folds.items()})
         .select(*rows.columns, *folds)
     )
+
+
+def earlier_rows(keys: Sequence[str], order: Sequence[ColumnLike]) -> WindowSpec:
+    """The window over the rows before each row, for groups of a bounded size."""
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -6,21 +6,21 @@ same prefix is found with an aggregate per run over at most ``max_pages`` rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.errors import JobError
 from gleanery.functions.structs import named
-from gleanery.operators.ordering import last_per_key
+from gleanery.keys import RESPONSE_ORDER, RUN
+from gleanery.operators.ordering import earlier_rows, last_per_key
 
-RUN = ("run_id", "city_path")
 FULL_PAGE_CARDS = 10
 MAX_PAGES = 20
 
 
 def final_pages(responses: DataFrame) -> DataFrame:
     """Each page of each run by its last response. That also drops copies."""
-    return last_per_key(responses, [*RUN, "page_number"], ["fetched_at", "response_id"])
+    return last_per_key(responses, [*RUN, "page_number"], RESPONSE_ORDER)
 
 
 def is_full_page(cards: Column) -> Column:
@@ -33,8 +33,8 @@ def mark_reached(pages: DataFrame, leads_on: Column) -> DataFrame:
 
     The pages are final ones within the page limit, which bounds the window.
     """
-    earlier = Window.partitionBy(*RUN).orderBy("page_number").rowsBetween(Window.unboundedPreceding, -1)
-    return pages.withColumn("reached", F.count_if(leads_on).over(earlier) == F.expr("page_number - 1"))
+    passed = F.count_if(leads_on).over(earlier_rows(RUN, ["page_number"]))
+    return pages.withColumn("reached", passed == F.col("page_number") - 1)
 
 
 def within_limit(max_pages: int) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.paths import without_query
 from gleanery.functions.structs import named
-from gleanery.functions.text import or_else
+from gleanery.functions.text import extract, or_else
 from gleanery.operators.joins import attach, broadcast_if_few
 from gleanery.session import materialize, materialize_and_measure
 
@@ -58,7 +58,7 @@ def _relax(known: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def _stretch(url: str) -> Column:
-    page = or_else(F.regexp_extract(url, r"[?&]page=(\d+)", 1).try_cast("bigint"), 1)
+    page = or_else(extract(url, r"[?&]page=(\d+)").try_cast("bigint"), 1)
     return F.xxhash64(without_query(url), F.floor(page / PAGES_PER_STRETCH))
 
 
@@ -70,6 +70,8 @@ def _long_chains(links: DataFrame, min_links: int) -> DataFrame:
 
 
 def _walk_chains(chains: DataFrame, improved: DataFrame) -> DataFrame:
+    """The depths within each stretch that an improved URL lies in, by Dijkstra's algorithm."""
+
     def walk(entrances: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
         targets = defaultdict(list)
         for url, target in zip(links["url"], links["target"]):
@@ -84,6 +86,10 @@ def _walk_chains(chains: DataFrame, improved: DataFrame) -> DataFrame:
                     heapq.heappush(waiting, (depth + 1, target))
         return pd.DataFrame({"url": list(depths), "depth": list(depths.values())})
 
-    entrances = materialize(improved.join(chains, "url", "left_semi").withColumn("entered", _stretch("url")))
+    entrances, counts = materialize_and_measure(
+        improved.join(chains, "url", "left_semi").withColumn("entered", _stretch("url")), entrances=F.count("*")
+    )
+    if not counts["entrances"]:
+        return entrances.select("url", "depth")
     entered = chains.join(entrances.selectExpr("entered as stretch").distinct(), "stretch", "left_semi")
     return entrances.groupBy("entered").cogroup(entered.groupBy("stretch")).applyInPandas(walk, "url string, depth int")

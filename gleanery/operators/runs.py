@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.paths import UNKNOWN
 from gleanery.functions.structs import named
 from gleanery.functions.text import or_else, stable_uuid
+from gleanery.keys import LOG_LINE_ORDER
 from gleanery.operators.ordering import least, top_per_key, total, with_earlier
 from gleanery.operators.rules import required
 from gleanery.session import materialize
@@ -96,9 +97,11 @@ def failure_streaks(events: DataFrame, length: int) -> DataFrame:
     A stretch is known by the number of successes before it, which it shares with the success that
     ends it.
     """
-    order, stretch = ["logged_at", "line_no"], ["full_path", "stretch"]
-    events = events.select("full_path", *order, "success", "error")
-    events = materialize(with_earlier(events, ["full_path"], order, stretch=total(F.col("success").cast("int"))))
+    stretch = ["full_path", "stretch"]
+    events = events.select("full_path", *LOG_LINE_ORDER, "success", "error")
+    events = materialize(
+        with_earlier(events, ["full_path"], LOG_LINE_ORDER, stretch=total(F.col("success").cast("int")))
+    )
     failed = ~F.col("success")
     stretches = events.groupBy(*stretch).agg(
         *named(
@@ -107,7 +110,7 @@ def failure_streaks(events: DataFrame, length: int) -> DataFrame:
             recovered=F.bool_or("success"),
         )
     )
-    triggers = top_per_key(events.where(failed), stretch, order, length).where(F.col("position") == length)
+    triggers = top_per_key(events.where(failed), stretch, LOG_LINE_ORDER, length).where(F.col("position") == length)
     return triggers.join(stretches.where(F.col("failures") >= length), stretch).select(
         "line_no",
         "full_path",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.structs import named
 from gleanery.functions.text import or_else
+from gleanery.keys import LOG_LINE_ORDER
 from gleanery.operators.edits import set_where
 from gleanery.operators.joins import attach
 
@@ -28,14 +29,14 @@ def apply_events(tracker: DataFrame, events: DataFrame) -> DataFrame:
     Only a city's last run and its number of failures since its last success matter, and both are
     aggregates.
     """
-    place = F.struct("logged_at", "line_no")
+    place = F.struct(*LOG_LINE_ORDER)
     cities = events.groupBy("full_path").agg(
         *named(
             last=F.max_by(F.struct("logged_at", "success", "restaurants_found", "error"), place),
             last_success=F.max(F.when(F.col("success"), place)),
         )
     )
-    failures = events.where("not success").select("full_path", "logged_at", "line_no")
+    failures = events.where("not success").select("full_path", *LOG_LINE_ORDER)
     open_failures = (
         attach(failures, cities.select("full_path", "last_success"), ["full_path"], "inner")
         .where(F.isnull("last_success") | (place > F.col("last_success")))

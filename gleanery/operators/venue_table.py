@@ -13,10 +13,12 @@ from gleanery.functions.structs import named
 from gleanery.functions.text import non_empty, or_else, stable_uuid
 from gleanery.operators import rules
 
+# The values that the table allows for type and price_range.
 VENUE_TYPES = ("vegan", "vegetarian", "veg-options", "veg-friendly")
 PRICE_RANGES = ("$", "$$", "$$$", "$$$$")
 # Precision and scale of the decimal columns.
 DECIMALS = {"rating": (2, 1), "latitude": (10, 8), "longitude": (11, 8)}
+# What the table stores in place of null.
 DEFAULTS = {"review_count": 0, "country_code": "US", "page_number": 1}
 
 # What a scrape says about a venue: all stored columns but the keys and the bookkeeping times.

@@ -25,6 +25,7 @@ SIGNS = {
     "ratings": "rating[^>]*>",
     "addresses": "address[^>]*>",
 }
+# Words by which tags and class attributes hint at venues.
 TAG_WORDS = ("venue", "listing", "card", "item")
 CLASS_WORDS = ("venue", "restaurant", "listing", "card", "item")
 RARE_MATCHES = 5

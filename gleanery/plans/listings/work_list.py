@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from gleanery.functions.policies import priority_by_size, size_thresholds
 from gleanery.functions.structs import named
 from gleanery.functions.text import or_else, preview
+from gleanery.keys import RESPONSE_ORDER
 from gleanery.operators.joins import attach
 from gleanery.operators.queue import counts_per_priority
 from gleanery.session import materialize
 from gleanery.settings import AS_OF
 from gleanery.sources.listings import read_listings
-from gleanery.sources.responses import ARRIVAL_ORDER, read_responses
+from gleanery.sources.responses import read_responses
 from gleanery.sources.tables import CITY_TRACKER
 from gleanery.workspace import Workspace
 
 SAMPLE_LENGTH = 500
+# The sentence that explains an analysis: city, listed venues, review threshold and venue limit.
 REASONING = "For %s with %d listings, using threshold of %d reviews and max %d restaurants"
 
 
@@ -55,9 +57,9 @@ def city_threshold_analysis(spark: SparkSession, data_dir: str, out_dir: str | N
     samples = (
         read_responses(workspace, "page_number = 1")
         .where("usable")
-        .select(*ARRIVAL_ORDER, *named(full_path="city_path", sample=preview("markup", SAMPLE_LENGTH)))
+        .select(*RESPONSE_ORDER, *named(full_path="city_path", sample=preview("markup", SAMPLE_LENGTH)))
         .groupBy("full_path")
-        .agg(F.max_by("sample", F.struct(*ARRIVAL_ORDER)).alias("sample"))
+        .agg(F.max_by("sample", F.struct(*RESPONSE_ORDER)).alias("sample"))
     )
     cities = read_listings(workspace).withColumns(size_thresholds(F.col("entries")))
     analyses = materialize(

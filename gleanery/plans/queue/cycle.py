@@ -11,13 +11,14 @@ from gleanery.functions import markup
 from gleanery.functions.paths import city_path
 from gleanery.functions.structs import named
 from gleanery.functions.text import or_else
+from gleanery.keys import CARD_ORDER, RESPONSE_ORDER
 from gleanery.operators import cards, queue, rules, runs, venue_table
 from gleanery.operators.joins import attach
 from gleanery.operators.ordering import first_per_key
 from gleanery.plans.cycles import Cycle, begin_cycle, end_cycle
-from gleanery.session import materialize, no_rows, spread
+from gleanery.session import materialize, no_rows, spread, together
 from gleanery.settings import AS_OF
-from gleanery.sources.responses import ARRIVAL_ORDER, failure_reason, unwrap
+from gleanery.sources.responses import failure_reason, unwrap
 from gleanery.sources.tables import CITY_QUEUE, LISTING_RESPONSES, RESTAURANTS, SCRAPING_LOGS
 from gleanery.workspace import Workspace
 
@@ -47,10 +48,13 @@ def cloud_queue_cycle(
     outcomes = workspace.save(f"{_NAME}/outcomes", _outcomes(cycle, pages, found, stored, as_of), tag=cycle.tag)
 
     checked = venue_table.check_cards(found)
-    firsts = first_per_key(rules.accepted(checked), ["venue_id"], cards.CARD_ORDER)
-    workspace.quarantine("cards", rules.rejected(checked), tag=cycle.tag)
-    workspace.append(RESTAURANTS, venue_table.unseen(stored, firsts, as_of), tag=cycle.tag)
-    workspace.append(SCRAPING_LOGS, runs.log_rows(outcomes), tag=cycle.tag)
+    firsts = first_per_key(rules.accepted(checked), ["venue_id"], CARD_ORDER)
+    together(
+        spark,
+        lambda: workspace.quarantine("cards", rules.rejected(checked), tag=cycle.tag),
+        lambda: workspace.append(RESTAURANTS, venue_table.unseen(stored, firsts, as_of), tag=cycle.tag),
+        lambda: workspace.append(SCRAPING_LOGS, runs.log_rows(outcomes), tag=cycle.tag),
+    )
     end_cycle(workspace, cycle, CITY_QUEUE, outcomes)
     return outcomes.select(nothing.columns)
 
@@ -60,7 +64,7 @@ def _due_with_response(workspace: Workspace, as_of: datetime) -> DataFrame:
         workspace.read(LISTING_RESPONSES)
         .where("page_number = 1")
         .groupBy("city_path")
-        .agg(F.max_by("response_id", F.struct(*ARRIVAL_ORDER)).alias("response_id"))
+        .agg(F.max_by("response_id", F.struct(*RESPONSE_ORDER)).alias("response_id"))
     )
     due = queue.due(workspace.read(CITY_QUEUE), as_of).withColumn("city_path", city_path("url"))
     return attach(due, latest, ["city_path"], "inner").drop("city_path")

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from gleanery.errors import JobError
 from gleanery.functions.structs import named
 from gleanery.functions.venues import split_tags
+from gleanery.keys import CALL_ORDER
 from gleanery.operators.batches import batch_no
 from gleanery.session import materialize
 from gleanery.settings import AS_OF, CUSTOM_CITIES
 from gleanery.sinks.documents import stamp
-from gleanery.sources.calls import CALL_ORDER, parse_requests, parse_results
+from gleanery.sources.calls import parse_requests, parse_results
 from gleanery.sources.config import read_config
 from gleanery.sources.tables import SCRAPE_CALLS
 from gleanery.workspace import Workspace

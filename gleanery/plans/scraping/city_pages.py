@@ -12,11 +12,13 @@ from gleanery.functions.paths import site_path, without_query
 from gleanery.functions.structs import named
 from gleanery.functions.text import or_else
 from gleanery.functions.venues import price_text
-from gleanery.operators import cards
+from gleanery.operators import cards, profiles
+from gleanery.operators.ordering import numbered
 from gleanery.session import materialize
 from gleanery.settings import AS_OF
 from gleanery.sinks.documents import group_documents, stamp
 from gleanery.sources.pages import read_pages, read_raw_pages
+from gleanery.sources.tables import VENUE_PROFILES
 from gleanery.workspace import Workspace
 
 
@@ -55,6 +57,19 @@ def rich_listing_scrape(
     return venues.drop("city_path")
 
 
+def build_venue_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Make the table of nested venue profiles from the cards of all city pages, numbered in order of fetching.
+
+    Later jobs with the same ``out_dir`` check, score, summarise and export these in place of the given ones.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    pages = read_pages(workspace, "city").withColumn("cards", cards.profile_cards("page"))
+    context = named(city_path=site_path(without_query("url")), scraped_at="fetched_at")
+    found = materialize(cards.one_row_per_card(pages, ["page_id"], context))
+    in_order = numbered(found, ["scraped_at", "page_id", "card_no"], "profile_id")
+    return workspace.replace(VENUE_PROFILES, profiles.from_cards(in_order))
+
+
 def json_ld_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read type, position and URL from the structured data of all pages. A broken block spoils no other.
 

@@ -9,13 +9,12 @@ from gleanery.functions import markup
 from gleanery.functions.numbers import rounded_percent, success_rate
 from gleanery.functions.structs import named, record
 from gleanery.functions.text import preview
+from gleanery.keys import RESPONSE_ORDER, RUN
 from gleanery.operators import cards, pagination
 from gleanery.sinks.routing import save_apart
-from gleanery.sources.responses import read_responses
+from gleanery.sources.responses import SAMPLE_LENGTH, failure_sample, read_responses
 from gleanery.workspace import Workspace
 
-SAMPLE_LENGTH = 200
-
 
 def classify_listing_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tell usable listing responses from each kind of failure.
@@ -24,7 +23,7 @@ def classify_listing_responses(spark: SparkSession, data_dir: str, out_dir: str
     """
     workspace = Workspace(spark, data_dir, out_dir)
     responses = read_responses(workspace).withColumns(
-        {"markup_length": F.length("markup"), "body_start": F.when(~F.col("usable"), preview("body", SAMPLE_LENGTH))}
+        {"markup_length": F.length("markup"), "body_start": failure_sample()}
     )
     distinct = responses.drop("body").dropDuplicates(["response_id"])
     written = save_apart(workspace, "listing_markup", distinct, "usable", ("usable", "quarantined"))
@@ -51,10 +50,9 @@ def pagination_audit(
     """Show how far each run's pagination gets and why it stops, to find cities that were cut short."""
     card_count = F.array_size(cards.list_items(markup.document("markup"), need_id=True))
     responses = read_responses(Workspace(spark, data_dir, out_dir)).select(
-        *pagination.RUN,
+        *RUN,
         "page_number",
-        "fetched_at",
-        "response_id",
+        *RESPONSE_ORDER,
         "usable",
         F.when(pagination.within_limit(max_pages), card_count).alias("cards"),
     )

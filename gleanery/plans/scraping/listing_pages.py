@@ -14,11 +14,12 @@ from gleanery.functions.paths import place_names
 from gleanery.functions.structs import named
 from gleanery.functions.text import or_else
 from gleanery.functions.venues import has_coordinates
+from gleanery.keys import CARD_ORDER, RESPONSE_ORDER, RUN
 from gleanery.operators import cards, pagination, rules, venue_table
 from gleanery.operators.ordering import last_per_key
-from gleanery.operators.pagination import MAX_PAGES, RUN
+from gleanery.operators.pagination import MAX_PAGES
 from gleanery.operators.summaries import record_summary
-from gleanery.session import materialize, materialize_and_measure
+from gleanery.session import materialize, materialize_and_measure, together
 from gleanery.settings import AS_OF
 from gleanery.sinks.city_folders import MIN_FOLDER_ROWS, save_by_city
 from gleanery.sinks.documents import group_documents, stamp
@@ -79,16 +80,12 @@ def paged_city_scrape(
 
     records = cards.one_row_per_card(pages.where("reached"), [*RUN, "page_number"], named(scraped_at="fetched_at"))
     csv_space, json_space = (Workspace(spark, data_dir, folder or workspace.out_dir) for folder in (csv_dir, json_dir))
-    save_by_city(csv_space, "paged_records", records, "csv", order=["run_id", *_PLACE_IN_RUN], min_rows=min_folder_rows)
-
-    results = group_documents(records, RUN, _PLACE_IN_RUN, as_of, record_summary(records, RUN))
-    failures = (
-        pages.groupBy(*RUN)
-        .agg(F.expr("count_if(reached and size(cards) > 0) > 0 as success"))
-        .where("not success")
-        .withColumns({"error": F.lit("the first page is missing, unusable or empty"), **stamp(as_of)})
+    in_order = ["run_id", *_PLACE_IN_RUN]
+    together(
+        spark,
+        lambda: save_by_city(csv_space, "paged_records", records, "csv", order=in_order, min_rows=min_folder_rows),
+        lambda: json_space.save("paged_results", _run_documents(pages, records, as_of), "json"),
     )
-    json_space.save("paged_results", results.unionByName(failures, allowMissingColumns=True), "json")
     return records
 
 
@@ -144,12 +141,23 @@ def paged_scrape_to_restaurants(
     checked = materialize(venue_table.check_cards(cards.one_row_per_card(pages, context)))
     workspace.quarantine("cards", rules.rejected(checked))
 
-    winners = last_per_key(rules.accepted(checked), ["venue_id"], cards.CARD_ORDER)
+    winners = last_per_key(rules.accepted(checked), ["venue_id"], CARD_ORDER)
     merged = venue_table.upsert(workspace.read(RESTAURANTS), winners, as_of)
     stored = workspace.replace(RESTAURANTS, merged, report=venue_table.counts_per_action())
     return stored.select("venue_id", "name", "type", "rating", "price_range", "city_path", "scraped_at", "action")
 
 
+def _run_documents(pages: DataFrame, records: DataFrame, as_of: datetime) -> DataFrame:
+    results = group_documents(records, RUN, _PLACE_IN_RUN, as_of, record_summary(records, RUN))
+    failures = (
+        pages.groupBy(*RUN)
+        .agg(F.expr("count_if(reached and size(cards) > 0) > 0 as success"))
+        .where("not success")
+        .withColumns({"error": F.lit("the first page is missing, unusable or empty"), **stamp(as_of)})
+    )
+    return results.unionByName(failures, allowMissingColumns=True)
+
+
 def _flat_pages(workspace: Workspace, max_pages: int, chosen: Column) -> DataFrame:
     responses = read_responses(workspace, pagination.within_limit(max_pages) & chosen)
     pages = _final_pages(responses, cards.flat_cards(markup.document("markup"), cards.SHORT_CLASSES, need_id=True))
@@ -157,5 +165,5 @@ def _flat_pages(workspace: Workspace, max_pages: int, chosen: Column) -> DataFra
 
 
 def _final_pages(responses: DataFrame, page_cards: Column) -> DataFrame:
-    read = responses.select(*RUN, "page_number", "fetched_at", "response_id", "next_page", page_cards.alias("cards"))
+    read = responses.select(*RUN, "page_number", *RESPONSE_ORDER, "next_page", page_cards.alias("cards"))
     return pagination.final_pages(read)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.structs import named
 from gleanery.functions.text import non_empty
-from gleanery.operators.pagination import RUN
+from gleanery.keys import RUN
 from gleanery.operators.summaries import record_summary
 from gleanery.session import materialize
 from gleanery.settings import AS_OF

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.keys import RECORD_ORDER
 from gleanery.operators import rules, venue_table
-from gleanery.operators.changes import RECORD_ORDER
 from gleanery.operators.ordering import first_per_key, last_per_key
 from gleanery.settings import AS_OF
 from gleanery.sources.tables import RESTAURANTS, SCRAPED_VENUES

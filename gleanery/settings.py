@@ -11,8 +11,8 @@ COUNTRY_ROOT = f"/{CONTINENT}/usa/"
 VENUE_ROOT = "/reviews/"
 LISTING_ENDPOINT = f"{SITE_URL}/ajax/views/city/venues/"
 
-# Jobs never read the clock, so that a run can be repeated. Unless told otherwise they work as of
-# the close of the March 2025 harvest.
+# Batch jobs never read the clock, so that a run can be repeated. Called without a time, they work as
+# of the close of the March 2025 harvest. The command line passes the present.
 AS_OF = datetime(2025, 3, 31, tzinfo=timezone.utc)
 
 # Standing choices of the jobs that act on named cities.

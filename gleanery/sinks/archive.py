@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.times import utc_date
+from gleanery.keys import RUN
 from gleanery.operators.joins import attach, broadcast_if_few
 from gleanery.operators.ordering import without_copies
-from gleanery.operators.pagination import RUN
 from gleanery.session import materialize, no_rows
 from gleanery.sinks import city_folders
 from gleanery.sources.tables import SCRAPED_VENUES

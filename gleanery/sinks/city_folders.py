@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.text import or_else
 from gleanery.operators.joins import attach, broadcast_if_few
+from gleanery.sources.files import flat_for_csv
 from gleanery.workspace import Workspace
 
 FOLDER = "city"
@@ -36,7 +37,7 @@ def save_by_city(
     lists are written as JSON text.
     """
     if file_format == "csv":
-        rows = rows.withColumns({column: F.to_json(column) for column, kind in rows.dtypes if kind.startswith("array")})
+        rows = flat_for_csv(rows)
     keys = [*within, "city_path"]
     large = rows.groupBy(*keys).count().where(F.col("count") >= min_rows)
     placed = attach(rows, broadcast_if_few(large.select(*keys, F.col("city_path").alias(FOLDER))), keys)

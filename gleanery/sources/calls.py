@@ -13,8 +13,6 @@ from gleanery.functions.structs import record
 from gleanery.functions.text import holds, or_else
 from gleanery.functions.times import seconds_between
 
-CALL_ORDER = ("called_at", "call_id")
-
 
 def _instant(entry: Column, path: str) -> Column:
     """An ISO time, read as UTC if it names no zone."""

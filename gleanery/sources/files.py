@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -39,6 +40,11 @@ def write(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[s
     rows.write.format(file_format).options(**options).save(path, partitionBy=list(partition_by) or None)
 
 
+def flat_for_csv(rows: DataFrame) -> DataFrame:
+    """The rows with lists and structs as JSON text, since CSV has no place for them."""
+    return rows.withColumns({name: F.to_json(name) for name, kind in rows.dtypes if kind.endswith(">")})
+
+
 def read(spark: SparkSession, paths: Sequence[str], file_format: str, schema: StructType | str) -> DataFrame:
     """Read back what :func:`write` wrote."""
     return spark.read.format(file_format).options(**_READ_OPTIONS[file_format]).schema(schema).load(list(paths))

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions import json_values
-from gleanery.functions.text import holds
+from gleanery.functions.text import holds, preview
 from gleanery.session import spread
 from gleanery.sources.tables import LISTING_RESPONSES
 from gleanery.workspace import Workspace
 
 USABLE = "usable"
-ARRIVAL_ORDER = ("fetched_at", "response_id")
+SAMPLE_LENGTH = 200
 
 
 def read_responses(workspace: Workspace, where: Column | str = "true") -> DataFrame:
@@ -67,3 +67,8 @@ def failure_reason() -> Column:
         .when(outcome == "not_success", "The listing endpoint reported a failure")
         .when(outcome == "no_markup", "ParseError: the response holds no markup")
     )
+
+
+def failure_sample() -> Column:
+    """The start of an unusable response's body, for its quarantine; else null."""
+    return F.when(~F.col("usable"), preview("body", SAMPLE_LENGTH))

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions import markup
 from gleanery.functions.structs import named
-from gleanery.functions.text import preview
+from gleanery.keys import CARD_ORDER, RECORD_ORDER
 from gleanery.operators import cards, profiles, rules, venue_table
-from gleanery.operators.changes import RECORD_ORDER
 from gleanery.operators.joins import attach
 from gleanery.operators.ordering import first_per_key, last_per_key
-from gleanery.session import materialize, spread
-from gleanery.settings import AS_OF
-from gleanery.sources.responses import unwrap
+from gleanery.session import materialize, spread, together
+from gleanery.sources.responses import failure_sample, unwrap
 from gleanery.sources.tables import LISTING_RESPONSES, RESTAURANTS, SCRAPED_VENUES, VENUE_PROFILES, Table
 from gleanery.streaming.runner import landed, run
 from gleanery.workspace import Workspace
@@ -51,7 +49,6 @@ def stream_ingest_responses(
     *,
     poll_minutes: float | None = None,
     files_per_batch: int | None = None,
-    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Keep the venue table current from listing responses: unwrap, extract, check and upsert each batch.
 
@@ -63,23 +60,31 @@ def stream_ingest_responses(
     def ingest(batch: DataFrame, tag: str) -> None:
         context = ["response_id", "city_path", "page_number", "scraped_at"]
         extracted = named(
-            body_start=F.when(~F.col("usable"), preview("body", 200)),
+            body_start=failure_sample(),
             cards=cards.flat_cards(markup.document("markup"), cards.LONG_CLASSES, need_id=True),
         )
         responses = unwrap(spread(batch)).withColumnRenamed("fetched_at", "scraped_at")
         pages = materialize(responses.select(*context, "outcome", *extracted))
         checked = venue_table.check_cards(cards.one_row_per_card(pages, context))
-        workspace.quarantine("responses", pages.where("cards is null").drop("cards").distinct(), tag=tag)
-        workspace.quarantine("cards", rules.rejected(checked).dropDuplicates(["response_id", "card_no"]), tag=tag)
+        rejected = rules.rejected(checked).dropDuplicates(["response_id", "card_no"])
+        together(
+            spark,
+            lambda: workspace.quarantine("responses", pages.where("cards is null").drop("cards").distinct(), tag=tag),
+            lambda: workspace.quarantine("cards", rejected, tag=tag),
+            lambda: store(rules.accepted(checked), tag),
+        )
 
-        place = F.struct(*cards.CARD_ORDER)
-        latest = last_per_key(rules.accepted(checked), ["venue_id"], cards.CARD_ORDER)
+    def store(accepted: DataFrame, tag: str) -> None:
+        place = F.struct(*CARD_ORDER)
         winners = materialize(
-            latest.join(workspace.read(INGESTED_CARDS), "venue_id", "left")
+            last_per_key(accepted, ["venue_id"], CARD_ORDER)
+            .join(workspace.read(INGESTED_CARDS), "venue_id", "left")
             .where(F.isnull("card") | (place > F.col("card")))
             .withColumn("card", place)
         )
-        changed = venue_table.upsert(workspace.read(RESTAURANTS), winners, as_of, changes_only=True)
+        now = datetime.now(timezone.utc)
+        changed = venue_table.upsert(workspace.read(RESTAURANTS), winners, now, changes_only=True)
+        # In this order: cards that count as ingested are no winners when the batch is repeated.
         workspace.upsert(RESTAURANTS, changed, tag=tag)
         workspace.upsert(INGESTED_CARDS, winners, tag=tag)
 

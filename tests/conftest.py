@@ -12,8 +12,10 @@ from pyspark.sql import SparkSession
 
 from gleanery.session import CHECKPOINT_SETTING, build_session
 from gleanery.sources import files
-from tests.support.frames import settings
+from gleanery.sources.tables import ALL_TABLES, CITY_CONFIG
+from tests.support.frames import AS_ON_LARGE_DATA, settings
 from tests.support.odd_tables import write_odd_tables
+from tests.support.tables import land
 
 
 @pytest.fixture(scope="session")
@@ -43,11 +45,18 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A harvest that hasn't begun: a configuration without cities, and no other row."""
+    folder = tmp_path_factory.mktemp("empty")
+    for table in ALL_TABLES:
+        land(folder, table, [])
+    return land(folder, CITY_CONFIG, [{"file_name": "cities.json", "config_json": '{"cities": {}}'}])
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
-    """Each of the two harvests in turn, the odd one spread over many partitions."""
-    if request.param == "odd_dir":
-        request.getfixturevalue("many_partitions")
+    """The sample harvest and the odd one in turn."""
     return request.getfixturevalue(request.param)
 
 
@@ -59,10 +68,8 @@ def out_dir(tmp_path: Path) -> str:
 
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
-    """Keep small shuffles apart and broadcast nothing unasked, as on large data."""
-    with settings(
-        spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
-    ):
+    """Run with the plans of large data."""
+    with settings(spark, AS_ON_LARGE_DATA):
         yield
 
 

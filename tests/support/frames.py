@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
 
+# Keep small shuffles apart, and broadcast nothing unasked.
+AS_ON_LARGE_DATA = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def frame(spark: SparkSession, rows: Sequence[dict]) -> DataFrame:
     """A DataFrame of the rows."""

@@ -412,6 +412,40 @@ def rich_listing_scrape(data_dir):
             }
 
 
+@model
+def build_venue_profiles(data_dir):
+    found = [(page, card) for page in pages(data_dir, "city") for card in page["tree"].select(SELECTORS[0])]
+    for profile_id, ((page, card), rich) in enumerate(zip(found, rich_listing_scrape(data_dir)), 1):
+        path = page["url"].split("?")[0].removeprefix(SITE_URL).strip("/")
+        *_, state, city = f"unknown/{path}".replace("_", " ").title().split("/")
+        href, address = card.attribute_of("a.venue-item-link", "href"), card.text_of("a[href*=maps.example/maps]")
+        zip_code, badges = re.search(r"\b[0-9]{5}$", address or ""), headline(card)
+        latitude, longitude = coordinates(card).values()
+        image = {"url": rich["image_url"], "alt_text": card.attribute_of("img.card-listing-image", "alt")}
+        yield {
+            "profile_id": profile_id,
+            **pick(rich, "venue_id", "name", "description"),
+            "url": SITE_URL + href if href and href.startswith("/") else href,
+            "category": {"kind": badges["type"], "label": rich["category_label"]},
+            "location": {
+                "street_address": address,
+                "city": city,
+                "state": state,
+                "zip_code": zip_code and zip_code[0],
+                "coordinates": None if latitude is None else {"lat": latitude, "lng": longitude},
+            },
+            "rating": {"score": rich["rating"], "review_count": rich["review_count"]},
+            "cuisine": {"tags": rich["cuisine_tags"], "features": []},
+            "hours": {"current_status": rich["current_status"], "status_text": card.text_of("div.venue-hours-text")},
+            "pricing": {"price_range": rich["price_level"]},
+            "contact": {"phone": rich["phone"], "website": None, "email": None},
+            "media": {"primary_image": None if image["url"] is None else image, "additional_images": []},
+            "metadata": {"is_top_rated": badges["is_top"], "operational_status": "open"}
+            | pick(badges, "is_new", "is_partner"),
+            "scraped_at": page["fetched_at"],
+        }
+
+
 @model
 def selector_usage(data_dir):
     usage = defaultdict(list)

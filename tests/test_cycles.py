@@ -73,12 +73,14 @@ def test_a_second_run_ends_quietly(spark, odd_dir, finished, job):
     ("job", "cities", "log"),
     [(cloud_queue_cycle, CITY_QUEUE, SCRAPING_LOGS), (tracker_cycle, CITY_TRACKER, RUN_LOG_LINES)],
 )
+@pytest.mark.parametrize("venues_are_written", [False, True])
 def test_a_cycle_that_is_stopped_again_and_again_ends_the_same(
-    spark, odd_dir, out_dir, finished, stop_at, job, cities, log
+    spark, odd_dir, out_dir, finished, stop_at, job, cities, log, venues_are_written
 ):
     undisturbed, expected = finished[job]
     workspace = Workspace(spark, odd_dir, out_dir)
-    for write in ("running$", RESTAURANTS.name, log.name, rf"{cities.name}/.*\d$"):
+    # The venues and the log are written side by side, so a stop can leave either without the other.
+    for write in ("running$", log.name if venues_are_written else RESTAURANTS.name, rf"{cities.name}/.*\d$"):
         stop_at(write)
         with pytest.raises(InterruptedError):
             job(spark, odd_dir, out_dir)

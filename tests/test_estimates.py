@@ -128,3 +128,10 @@ def test_venue_cards_are_the_closest_blocks_of_city_pages(spark, sample_dir):
 def test_learning_jobs_take_odd_pages(spark, odd_dir, job):
     keys = [tuple(row[:2]) for row in job(spark, odd_dir).collect()]
     assert keys and len(keys) == len(set(keys))
+
+
+@pytest.mark.parametrize(
+    "job", [approx_daily_venue_reach, approx_run_durations, model_based_extraction, semantic_block_selection]
+)
+def test_nothing_is_estimated_from_no_rows(spark, empty_dir, job):
+    assert job(spark, empty_dir).isEmpty()

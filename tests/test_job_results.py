@@ -1,13 +1,17 @@
-"""Every job against an independent statement of its result, on the sample harvest and on odd rows."""
+"""Every job against an independent statement of its result, on sample rows, odd rows and no rows."""
+
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 
 from gleanery.catalog import equivalent_sql, jobs
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.frames import AS_ON_LARGE_DATA, settings
 from tests.support.models import MODELS
 
 JOBS = jobs()
-STATED_IN_SQL = sorted(name for name, job in JOBS.items() if equivalent_sql(job))
+EXACT = sorted(name for name, job in JOBS.items() if equivalent_sql(job) or name in MODELS)
 
 # Estimates and learnt results, which test_estimates.py holds to their accuracy instead.
 ESTIMATED = {"approx_daily_venue_reach", "approx_run_durations", "model_based_extraction", "semantic_block_selection"}
@@ -16,20 +20,30 @@ ESTIMATED = {"approx_daily_venue_reach", "approx_run_durations", "model_based_ex
 FREE_TEXT = {"card_rejects": "html_sample", "cloud_queue_cycle": "error_message"}
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_equals_its_sql(spark, data_dir, name):
-    expected = run_sql(equivalent_sql(JOBS[name]), data_dir)
-    result = JOBS[name](spark, data_dir)
-    assert result.columns == list(expected[0])
-    assert_same_rows(result, expected)
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def harvest(request, spark):
+    """A harvest and the selected jobs' results on it. On so few rows jobs mostly wait, so several run at once."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    selected = {item.name for item in request.session.items}
+
+    def run(name):
+        return JOBS[name](spark, data_dir).drop(FREE_TEXT.get(name, "")).toArrow()
+
+    with settings(spark, AS_ON_LARGE_DATA if request.param == "odd" else {}), ThreadPoolExecutor(4) as pool:
+        results = {name: pool.submit(run, name) for name in EXACT if f"test_result[{request.param}-{name}]" in selected}
+        yield SimpleNamespace(data_dir=data_dir, has_rows=request.param != "empty", results=results)
 
 
-@pytest.mark.parametrize("name", sorted(MODELS))
-def test_job_equals_its_brute_force_model(spark, data_dir, name):
-    expected = list(MODELS[name](data_dir))
-    assert expected
-    assert_same_rows(JOBS[name](spark, data_dir).drop(FREE_TEXT.get(name, "")), expected)
+@pytest.mark.parametrize("name", EXACT)
+def test_result(harvest, name):
+    sql = equivalent_sql(JOBS[name])
+    expected = run_sql(sql, harvest.data_dir) if sql else list(MODELS[name](harvest.data_dir))
+    result = harvest.results[name].result()
+    assert expected or not harvest.has_rows
+    assert_same_rows(result.to_pylist(), expected)
+    if sql and expected:
+        assert result.column_names == list(expected[0])
 
 
 def test_every_job_is_checked():
-    assert {*STATED_IN_SQL, *MODELS, *ESTIMATED} == JOBS.keys()
+    assert {*EXACT, *ESTIMATED} == JOBS.keys()
