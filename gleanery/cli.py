@@ -23,11 +23,11 @@ from gleanery.workspace import Workspace, log
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a job. The last line printed is a JSON document that tells how it went."""
     options = vars(_parser().parse_args(arguments))
-    job, data_dir, out_dir, master, show, save = map(options.pop, ("job", "data", "out", "master", "show", "save"))
+    job, data_dir, out_dir, show, save = map(options.pop, ("job", "data", "out", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        spark = build_session(master)
+        spark = build_session(options.pop("master"), options.pop("conf"))
         workspace = Workspace(spark, data_dir, out_dir)
         result = job(spark, data_dir, workspace.out_dir, **options)
         if save:
@@ -53,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--data", required=True, help="the folder with the input tables")
         command.add_argument("--out", help="the folder for outputs and changed tables (default: a new one)")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        command.add_argument("--conf", help="Spark settings, which outrank the defaults", **_reading(Mapping))
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
         command.add_argument("--save", choices=("parquet", "json", "csv"), help="also write the whole result")
         _add_job_options(command, job)

@@ -28,6 +28,8 @@ RAW_PLAIN = f"(?:{PLAIN_TOKEN})++"
 _VOID_TAG = rf"<(?i:area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr){NAME_END}[^>]*>"
 _WAS_SELF_CLOSED = r"""(?<=/>)(?<=[\s"']/>|<\w{1,10}/>)"""
 _NESTING_IN_ONE_PASS = 8
+# A look-behind must name a greatest length.
+_ANY_LENGTH = 2**30
 
 _SELECTOR_PART = re.compile(r"""\.([\w-]+)|\[([\w-]+)(?:(\*?=)["']?([^\]"']+)["']?)?\]""")
 _VALUE_SHAPES = {"=": "{value}", "*=": "{any}*{value}{any}*", "~=": r"(?:{any}*\s)??{value}(?:\s{any}*)?"}
@@ -66,7 +68,7 @@ def search(selector: str, capture: str, *, first_only: bool = False) -> str:
     if "," in selector or not words:
         return (r"\A" if first_only else r"\G") + f"{skip_to(selector)}(?={capture})"
     at_tag = rf"(?:(?!\A)(?=<{tag_test(selector)})(?={capture}))?+"
-    return rf"{re.escape(words[-1])}(?![\w-])(?<=(?=<){at_tag}<[^<]{{0,{2**30}}})[^<]*"
+    return rf"{re.escape(words[-1])}(?![\w-])(?<=(?=<){at_tag}<[^<]{{0,{_ANY_LENGTH}}}?)[^<]*"
 
 
 def attribute_value(name: str) -> str:

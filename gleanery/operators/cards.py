@@ -192,7 +192,7 @@ def card_faults(card: Column) -> Column:
     return labels_where({fault: or_else(value, "") == "" for fault, value in essentials.items()})
 
 
-def rendered_cards(page: ColumnLike) -> Column:
+def rendered_cards(page: ColumnLike, selectors: Sequence[str]) -> Column:
     """Cards of any layout, by fallback selectors and with text as a browser gives it."""
 
     def read(card: Column, index: Column) -> Column:
@@ -220,7 +220,7 @@ def rendered_cards(page: ColumnLike) -> Column:
 
         return let(found, fields)
 
-    return F.transform(fallback_cards(page, RENDERED_SELECTORS), read)
+    return F.transform(fallback_cards(page, selectors), read)
 
 
 def rich_cards(page: ColumnLike, **more_fields: Callable[[Column], Column]) -> Column:

@@ -40,3 +40,19 @@ def flag_known(rows: DataFrame, known: DataFrame, keys: Sequence[str], name: str
     """Add whether ``known`` has a row with the same keys, however many it has."""
     marks = known.select(*keys).distinct().withColumn(name, F.lit(True))
     return attach(rows, marks, keys).withColumn(name, holds(F.col(name)))
+
+
+class KeyedBatch:
+    """New ``rows``, one per key, that are to be joined with far larger tables.
+
+    Spark can't broadcast the side of a join whose rows are all kept, so even a small batch would have
+    the whole table shuffled. Narrowing the table first leaves only its scan.
+    """
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self.rows, measured = materialize_and_measure(rows, rows=F.count("*"))
+        self._key, self._is_small = key, measured["rows"] <= BROADCAST_ROWS
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """At least those of the table's rows that have one of the batch's keys."""
+        return table.join(F.broadcast(self.rows.select(self._key)), self._key, "left_semi") if self._is_small else table

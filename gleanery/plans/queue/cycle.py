@@ -28,16 +28,25 @@ _RESULT = """id string, full_path string, response_id bigint, trigger_status str
 
 
 def cloud_queue_cycle(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_cities: int | None = None,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Process all due cities whose first listing page has landed, and return their new state.
 
     New venues are inserted, and each city gets two log rows, a notification and its new status. A
     stopped cycle is finished by the next run with the same ``out_dir``, and nothing happens twice.
+    ``max_cities`` paces the work: the first so many in scraping order are taken, and the others wait.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     nothing = no_rows(spark, _RESULT)
-    cycle = begin_cycle(workspace, _NAME, CITY_QUEUE, _due_with_response(workspace, as_of))
+    candidates = _due_with_response(workspace, as_of)
+    if max_cities is not None:
+        candidates = candidates.orderBy(*queue.dispatch_order()).limit(max_cities)
+    cycle = begin_cycle(workspace, _NAME, CITY_QUEUE, candidates)
     if cycle is None:
         return nothing
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +24,19 @@ from gleanery.workspace import Workspace
 
 
 def rendered_page_scrape(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    card_selectors: Sequence[str] = cards.RENDERED_SELECTORS,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Extract venues from rendered city pages of changing layout, by ordered fallback selectors.
 
     Each page gets a JSON document, which records an error if no selector finds a card.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    found = cards.rendered_cards("page").alias("cards")
+    found = cards.rendered_cards("page", card_selectors).alias("cards")
     pages = materialize(read_pages(workspace, "city").select("page_id", "url", "fetched_at", found))
     documents = pages.withColumns(
         {

@@ -27,16 +27,25 @@ _LOG_LINE_FORMAT = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFo
 
 
 def tracker_cycle(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_cities: int | None = None,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Process all pending cities of the work list that have a scrape result, and return their new state.
 
     The venues are upserted, and each city gets a log line, a notification and its new status. A
     stopped cycle is finished by the next run with the same ``out_dir``, and nothing happens twice.
+    ``max_cities`` paces the work: the first so many in file order are taken, and the others wait.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     nothing = no_rows(spark, _RESULT)
-    cycle = begin_cycle(workspace, _NAME, CITY_TRACKER, _pending_with_call(workspace))
+    candidates = _pending_with_call(workspace)
+    if max_cities is not None:
+        candidates = candidates.orderBy("row_no").limit(max_cities)
+    cycle = begin_cycle(workspace, _NAME, CITY_TRACKER, candidates)
     if cycle is None:
         return nothing
 

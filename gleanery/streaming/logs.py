@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.structs import named
 from gleanery.operators import queue, runs
-from gleanery.operators.joins import attach
+from gleanery.operators.joins import KeyedBatch, attach
 from gleanery.operators.ordering import first_per_key
 from gleanery.session import materialize, spread
 from gleanery.sources import run_log
@@ -103,10 +103,13 @@ def stream_queue_state(
     marks = ("last_status", "last_message", "last_completed")
 
     def apply(batch: DataFrame, tag: str) -> None:
-        applied = workspace.read(APPLIED_LOG_ROWS).select("full_path", F.struct(*marks).alias("applied"))
-        effects = materialize(queue.log_effects(batch).join(applied, "full_path", "left"))
+        cities = KeyedBatch(queue.log_effects(batch), "full_path")
+        applied = cities.narrow(workspace.read(APPLIED_LOG_ROWS)).select("full_path", F.struct(*marks).alias("applied"))
+        effects = cities.rows.join(applied, "full_path", "left")
         news = effects.withColumns({name: F.expr(f"if({name} <= applied.{name}, null, {name})") for name in marks})
-        workspace.upsert(CITY_QUEUE, queue.apply_effects(workspace.read(CITY_QUEUE), news, "inner"), tag=tag)
+        changed = queue.apply_effects(cities.narrow(workspace.read(CITY_QUEUE)), news, "inner")
+        # In this order: rows that count as applied are no news when the batch is repeated.
+        workspace.upsert(CITY_QUEUE, changed, tag=tag)
         newest = effects.withColumns({name: F.greatest(name, f"applied.{name}") for name in marks})
         workspace.upsert(APPLIED_LOG_ROWS, newest, tag=tag)
 

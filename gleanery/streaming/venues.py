@@ -11,7 +11,7 @@ from gleanery.functions import markup
 from gleanery.functions.structs import named
 from gleanery.keys import CARD_ORDER, RECORD_ORDER
 from gleanery.operators import cards, profiles, rules, venue_table
-from gleanery.operators.joins import attach
+from gleanery.operators.joins import KeyedBatch, attach
 from gleanery.operators.ordering import first_per_key, last_per_key
 from gleanery.session import materialize, spread, together
 from gleanery.sources.responses import failure_sample, unwrap
@@ -75,15 +75,15 @@ def stream_ingest_responses(
         )
 
     def store(accepted: DataFrame, tag: str) -> None:
+        latest = KeyedBatch(last_per_key(accepted, ["venue_id"], CARD_ORDER), "venue_id")
         place = F.struct(*CARD_ORDER)
-        winners = materialize(
-            last_per_key(accepted, ["venue_id"], CARD_ORDER)
-            .join(workspace.read(INGESTED_CARDS), "venue_id", "left")
+        winners = (
+            latest.rows.join(latest.narrow(workspace.read(INGESTED_CARDS)), "venue_id", "left")
             .where(F.isnull("card") | (place > F.col("card")))
             .withColumn("card", place)
         )
-        now = datetime.now(timezone.utc)
-        changed = venue_table.upsert(workspace.read(RESTAURANTS), winners, now, changes_only=True)
+        stored = latest.narrow(workspace.read(RESTAURANTS))
+        changed = venue_table.upsert(stored, winners, datetime.now(timezone.utc), changes_only=True)
         # In this order: cards that count as ingested are no winners when the batch is repeated.
         workspace.upsert(RESTAURANTS, changed, tag=tag)
         workspace.upsert(INGESTED_CARDS, winners, tag=tag)
@@ -112,8 +112,8 @@ def stream_dedup_venues(
     workspace = Workspace(spark, data_dir, out_dir)
 
     def emit(batch: DataFrame, tag: str) -> None:
-        firsts = first_per_key(batch, ["venue_id"], RECORD_ORDER)
-        unseen = firsts.join(workspace.read(FIRST_SIGHTINGS), "venue_id", "left_anti")
+        firsts = KeyedBatch(first_per_key(batch, ["venue_id"], RECORD_ORDER), "venue_id")
+        unseen = firsts.rows.join(firsts.narrow(workspace.read(FIRST_SIGHTINGS)), "venue_id", "left_anti")
         workspace.append(FIRST_SIGHTINGS, unseen, tag=tag)
 
     records = landed(workspace, SCRAPED_VENUES, files_per_batch).where("venue_id != ''").select(FIRST_SIGHTINGS.columns)

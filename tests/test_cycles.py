@@ -61,6 +61,13 @@ def test_the_work_list_cycle_upserts_venues_logs_and_notifies(spark, odd_dir, fi
     assert statuses == before | {city["row_no"]: city["trigger_status"] for city in cities}
 
 
+@pytest.mark.parametrize(("job", "key"), [(cloud_queue_cycle, "id"), (tracker_cycle, "row_no")])
+def test_a_paced_cycle_leaves_the_other_cities_to_the_next(spark, odd_dir, out_dir, finished, job, key):
+    first = column(job(spark, odd_dir, out_dir, max_cities=1), key)
+    assert len(first) == 1
+    assert sorted(first + column(job(spark, odd_dir, out_dir), key)) == column(finished[job][1], key)
+
+
 @pytest.mark.parametrize("job", [cloud_queue_cycle, tracker_cycle])
 def test_a_second_run_ends_quietly(spark, odd_dir, finished, job):
     workspace, cities = finished[job]

@@ -85,6 +85,12 @@ def test_a_very_long_page_is_read_whole(spark):
     assert texts(spark, f"<ul class=all>{items}</ul>", ".all .item") == list(map(str, range(50_000)))
 
 
+def test_long_mixed_text_and_attributes_are_read_whole(spark):
+    mixed = "a🌱 " * 100_000 + "z"
+    html = f"<!--{mixed}--><script>{mixed}</script><p title='{mixed}' class='{mixed} x'>{mixed}</p>"
+    assert texts(spark, html, "p.x") == [mixed]
+
+
 def test_absent_differs_from_empty(spark):
     def read(html):
         link = markup.first(markup.document(html), "a")

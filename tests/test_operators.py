@@ -86,6 +86,16 @@ def test_attach_lets_a_hot_partition_be_split_between_two_aggregates(spark, skew
         assert_same_rows(attached, rows_of(plain))
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10, True), (9, False)])
+def test_keys_are_broadcast_only_up_to_the_limit(skewed, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", limit)
+    ten = skewed.where("id < 10").select("id")
+    attached = joins.attach(skewed, joins.broadcast_if_few(ten), ["id"], "left_semi")
+    narrowed = joins.KeyedBatch(ten, "id").narrow(skewed)
+    assert ("Broadcast" in final_plan(attached)) == ("Broadcast" in final_plan(narrowed)) == is_broadcast
+    assert column(attached, "id") == column(narrowed, "id")[:10] == list(range(10))
+
+
 def failing_in_order(keys_by_batch):
     taken, failed = set(), []
     for number, keys in enumerate(keys_by_batch):

@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from gleanery.errors import JobError
 from gleanery.operators.cards import KNOWN_SELECTORS
@@ -13,9 +14,11 @@ from gleanery.plans.discovery.addresses import listing_request_urls
 from gleanery.plans.discovery.frontier import discover_crawl_frontier
 from gleanery.plans.discovery.hierarchy import harvest_city_hierarchy
 from gleanery.plans.queue.loading import repopulate_city_queue
-from gleanery.plans.scraping.city_pages import rendered_page_scrape, rich_listing_scrape
+from gleanery.plans.scraping.city_pages import build_venue_profiles, rendered_page_scrape, rich_listing_scrape
 from gleanery.plans.scraping.listing_audits import card_rejects, classify_listing_responses
 from gleanery.plans.scraping.listing_pages import linked_city_scrape, paged_city_scrape, service_city_scrape
+from gleanery.plans.venues.profile_checks import validate_venue_profiles
+from gleanery.sources.tables import VENUE_PROFILES
 from tests.support import models
 from tests.support.compare import rows_of
 from tests.support.frames import column
@@ -100,6 +103,18 @@ def test_every_rendered_page_gets_a_document(spark, odd_dir, out_dir):
         assert (document["error"] is None) == (document["count"] > 0)
 
 
+def test_more_card_selectors_reach_more_layouts(spark, odd_dir):
+    cards = sum(len(models.matching_cards(page["tree"], KNOWN_SELECTORS)[1]) for page in models.pages(odd_dir, "city"))
+    assert rendered_page_scrape(spark, odd_dir, card_selectors=KNOWN_SELECTORS).count() == cards
+
+
+def test_built_profiles_feed_the_profile_jobs(spark, sample_dir, out_dir):
+    built = build_venue_profiles(spark, sample_dir, out_dir)
+    assert built.schema.simpleString() == StructType.fromDDL(VENUE_PROFILES.schema).simpleString()
+    verdicts = column(validate_venue_profiles(spark, sample_dir, out_dir), "valid")
+    assert len(verdicts) == built.count() and set(verdicts) == {True, False}
+
+
 def test_rich_listings_are_written_per_city_with_a_stamp(spark, odd_dir, out_dir):
     venues = rich_listing_scrape(spark, odd_dir, out_dir).count()
     documents = written_json(out_dir, "rich_listings")
