@@ -42,7 +42,8 @@ def value(document: ColumnLike, path: str) -> Column:
 
 def string(document: ColumnLike, path: str = "$") -> Column:
     """The string at the path."""
-    return _typed(document, path, "STRING", "string")
+    # Any value can be read as text, but only a string as bytes.
+    return F.try_variant_get(document, path, "binary").cast("string")
 
 
 def integer(document: ColumnLike, path: str = "$") -> Column:

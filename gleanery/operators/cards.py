@@ -30,6 +30,7 @@ from gleanery.functions.text import (
 from gleanery.functions.venues import MAX_PRICE_LEVEL, link_with, map_coordinates, phone_link, split_tags
 from gleanery.settings import MAPS_LINK, VENUE_ROOT
 
+# The site's selectors for a card and its title.
 LIST_ITEM = "div.venue-list-item"
 LISTING_CARD = ".venue-list-item.card-listing"
 RICH_CARD = "div.venue-list-item.card-listing"

@@ -1,7 +1,7 @@
 """Replaying pagination over landed pages.
 
 A crawler reads page after page until one tells it to stop. Here all pages are already there, so the
-same prefix is found with an aggregate per run over at most ``max_pages`` rows.
+same pages are found per run, from at most ``max_pages`` rows.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.errors import JobError
-from gleanery.functions.structs import named
+from gleanery.functions.structs import named, record
 from gleanery.keys import RESPONSE_ORDER, RUN
 from gleanery.operators.ordering import earlier_rows, last_per_key
 
@@ -62,7 +62,7 @@ def audit(pages: DataFrame, max_pages: int) -> DataFrame:
             .when(page["cards"] == 0, "no_cards")
             .when(~is_full_page(page["cards"]), "short_page")
         )
-        return F.when(F.isnotnull(reason), F.struct(*named(page=number, reason=reason)))
+        return F.when(F.isnotnull(reason), record(page=number, reason=reason))
 
     first_stop = F.get(F.array_compact(F.transform(F.sequence(F.lit(1), F.lit(max_pages + 1)), step)), 0)
     pages_read = F.col("stop.page") - F.when(F.col("stop.reason") == "short_page", 0).otherwise(1)

@@ -59,12 +59,17 @@ def page_pattern_counts(spark: SparkSession, data_dir: str, out_dir: str | None
 def div_class_frequency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the class attributes of ``div`` elements that may hold venues, to find a new layout's selector."""
     values = F.regexp_extract_all("html", F.lit('<div[^>]*class="([^"]*)"'))
+    # Counted within each page first, so that no page id has to be shuffled.
     per_page = (
         _all_pages(spark, data_dir, out_dir)
-        .select("page_id", F.explode(values).alias("class_value"))
+        .withColumn("classes", values)
+        .withColumn("class_value", F.explode(F.array_distinct("classes")))
         .where(mentions("class_value", "|".join(CLASS_WORDS)))
     )
-    return per_page.groupBy("class_value").agg(*named(occurrences=F.count("*"), pages=F.count_distinct("page_id")))
+    return per_page.groupBy("class_value").agg(
+        F.expr("sum(size(classes) - size(array_remove(classes, class_value))) as occurrences"),
+        F.count("*").alias("pages"),
+    )
 
 
 def page_marker_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -25,7 +25,6 @@ def load_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Read the JSON-lines run log into a typed table, and quarantine broken lines with their text."""
     workspace = Workspace(spark, data_dir, out_dir)
     lines = parse_log_lines(spread(workspace.read(RUN_LOG_LINES)))
-    lines = lines.withColumn("line_text", F.expr("if(sound, null, line_text)"))
     written = save_apart(workspace, "run_log", lines, "sound", ("sound", "quarantined"))
     return written.where("sound").drop("sound", "line_text")
 

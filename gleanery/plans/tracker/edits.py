@@ -13,7 +13,6 @@ from gleanery.operators import tracker
 from gleanery.operators.edits import set_where
 from gleanery.operators.joins import flag_known
 from gleanery.operators.patterns import check_patterns
-from gleanery.session import materialize, spread
 from gleanery.settings import TRIGGER_PATTERNS
 from gleanery.sources import run_log
 from gleanery.sources.config import read_config
@@ -88,11 +87,13 @@ def reset_tracker_status(
 
 
 def apply_run_log_to_tracker(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring the work list up to date from the JSON-lines run log. A success clears errors and retries."""
+    """Bring the work list up to date from the JSON-lines run log. A success clears errors and retries.
+
+    The whole log is applied, so a second run counts the failures of a city without any success again.
+    """
     workspace = Workspace(spark, data_dir, out_dir)
-    lines = run_log.parse_log_lines(spread(workspace.read(RUN_LOG_LINES)))
-    workspace.quarantine("log_lines", run_log.unsound_lines(lines))
-    updated = tracker.apply_events(workspace.read(CITY_TRACKER), materialize(run_log.distinct_events(lines)))
+    events = run_log.distinct_events(workspace, workspace.read(RUN_LOG_LINES))
+    updated = tracker.apply_events(workspace.read(CITY_TRACKER), events)
     return workspace.replace(CITY_TRACKER, updated).select(
         "row_no", "full_path", "trigger_status", "last_scraped", "restaurants_found", "last_error", "retry_count"
     )

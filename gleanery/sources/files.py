@@ -10,11 +10,15 @@ from pyspark.sql.types import StructType
 
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# A non-character, for options that must name some text that the data doesn't hold.
+_UNUSED = "\uffff"
+
 # RFC 4180 with a header. Outer spaces are data.
 CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": _UNUSED,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -29,7 +33,7 @@ _READ_OPTIONS = {
     "parquet": {},
     # Null is written as nothing and empty text as "". The reader keeps them apart only if its own
     # marker for null isn't the empty string.
-    "csv": {**_WRITE_OPTIONS["csv"], "multiLine": "true", "nullValue": "\uffff", "mode": "FAILFAST"},
+    "csv": {**_WRITE_OPTIONS["csv"], "multiLine": "true", "nullValue": _UNUSED, "mode": "FAILFAST"},
     "json": {**_TIMES, "mode": "FAILFAST"},
 }
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import holds, matches_whole
+from gleanery.functions.text import matches_whole, or_else
 from gleanery.sources.files import CSV_DIALECT
 from gleanery.sources.plain_files import read_lines
 from gleanery.sources.tables import CITY_LISTING_LINES
@@ -14,6 +14,8 @@ from gleanery.workspace import Workspace
 LISTINGS_OUTPUT = "city_listings"
 LISTING_FIELDS = ("state", "state_path", "city", "city_path", "entries", "full_path", "url")
 
+_CSV_FIELD = '(?>"(?:[^"]+|"")*+"[^,]*|[^,]*)'
+
 
 def read_listings(workspace: Workspace, *, quarantine: bool = False) -> DataFrame:
     """The sound lines of the newest harvest in the workspace, or else of the given listings file."""
@@ -30,13 +32,15 @@ def parse_listing_lines(lines: DataFrame) -> DataFrame:
 
     A sound line has exactly seven non-empty fields, with one to nine digits as ``entries``.
     """
-    schema = ", ".join(f"{name} string" for name in (*LISTING_FIELDS, "_malformed"))
-    options = {**CSV_DIALECT, "header": "false", "columnNameOfCorruptRecord": "_malformed"}
+    # Fields are counted first, because thousands of them on one line would stop the CSV parser.
+    has_all_fields = matches_whole("line_text", ",".join([_CSV_FIELD] * len(LISTING_FIELDS)))
+    schema = ", ".join(f"{name} string" for name in LISTING_FIELDS)
+    parsed = F.when(has_all_fields, F.from_csv("line_text", schema, {**CSV_DIALECT, "header": "false"}))
     # As a generator the parser runs once per line; a projection would be copied into each filter.
-    fields = lines.select("*", F.inline(F.array(F.from_csv("line_text", schema, options))))
+    fields = lines.select("*", F.inline(F.array(parsed)))
     fault = (
-        F.when(F.isnotnull("_malformed"), "field_count")
-        .when(~holds(F.least(*LISTING_FIELDS) != "") | F.isnull(F.concat(*LISTING_FIELDS)), "empty_field")
+        F.when(~has_all_fields, "field_count")
+        .when(F.array_contains(F.array(*(or_else(name, "") for name in LISTING_FIELDS)), ""), "empty_field")
         .when(~matches_whole("entries", r"\d{1,9}"), "entries")
     )
     return fields.withColumns({"fault": fault, "entries": F.col("entries").try_cast("int")})

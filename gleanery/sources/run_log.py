@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from gleanery.functions import json_values
 from gleanery.functions.text import holds
 from gleanery.functions.times import parse_iso_utc
+from gleanery.session import materialize, spread
+from gleanery.workspace import Workspace
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Add the typed fields and ``sound``: whether the line is JSON with a time and a city.
 
-    A value of the wrong type becomes null and doesn't spoil its line.
+    A value of the wrong type becomes null and doesn't spoil its line. Only unsound lines keep their text.
     """
     fields = {
         "logged_at": parse_iso_utc(F.col("_time")),
@@ -30,20 +32,20 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
         .withColumn("_time", F.explode(F.array(json_values.string("_line", "$.timestamp"))))
         .withColumns(fields)
         .withColumn("sound", F.isnotnull("logged_at") & F.isnotnull("full_path"))
+        .withColumn("line_text", F.expr("if(sound, null, line_text)"))
         .drop("_line", "_time")
     )
 
 
-def unsound_lines(parsed: DataFrame) -> DataFrame:
-    """The lines to set aside, with their text."""
-    return parsed.where("not sound").select("line_no", "line_text")
+def distinct_events(workspace: Workspace, lines: DataFrame, tag: str = "") -> DataFrame:
+    """The outcomes on sound lines; the other lines are quarantined.
 
-
-def distinct_events(parsed: DataFrame) -> DataFrame:
-    """The outcomes on sound lines. Identical lines share a ``digest`` and count once, at their first place."""
+    Identical lines share a ``digest`` and count once, at their first place.
+    """
     outcome = ("full_path", "logged_at", "success", "restaurants_found", "error")
-    return (
-        parsed.where("sound")
-        .groupBy(F.unhex(F.sha2("line_text", 256)).alias("digest"), *outcome)
-        .agg(F.min("line_no").alias("line_no"))
+    digest = F.unhex(F.sha2("line_text", 256))
+    parsed = materialize(
+        parse_log_lines(spread(lines).withColumn("digest", digest)).drop("city", "state", "pages_scraped")
     )
+    workspace.quarantine("log_lines", parsed.where("not sound").select("line_no", "line_text"), tag=tag)
+    return parsed.where("sound").groupBy("digest", *outcome).agg(F.min("line_no").alias("line_no"))

@@ -9,14 +9,14 @@ from gleanery.functions.structs import named
 from gleanery.operators import queue, runs
 from gleanery.operators.joins import KeyedBatch, attach
 from gleanery.operators.ordering import first_per_key
-from gleanery.session import materialize, spread
+from gleanery.session import materialize
 from gleanery.sources import run_log
 from gleanery.sources.tables import CITY_QUEUE, RUN_LOG_LINES, SCRAPING_LOGS, Table
 from gleanery.streaming.runner import landed, run
 from gleanery.workspace import Workspace
 
-WINDOW = "24 hours"
-SLIDE = "10 minutes"
+WINDOW_SECONDS = 24 * 60 * 60
+SLIDE_SECONDS = 10 * 60
 
 RUN_METRICS = Table(
     "run_metrics",
@@ -69,18 +69,25 @@ def stream_run_metrics(
         counted_runs=F.count(found),
     )
     logs = landed(workspace, SCRAPING_LOGS, files_per_batch)
-    panes = logs.groupBy(F.window("started_at", SLIDE).alias("pane")).agg(*sums)
+    panes = logs.groupBy(F.window("started_at", f"{SLIDE_SECONDS} seconds").alias("pane")).agg(*sums)
 
     def roll_up(all_panes: DataFrame, tag: str) -> None:
-        windows = all_panes.groupBy(F.window("pane.start", WINDOW, SLIDE)).agg(
-            *(F.sum(name).alias(name) for name in ("scrapes", "runs", "errors")),
-            F.try_divide(F.sum("seconds"), F.sum("timed_runs")).alias("avg_duration_seconds"),
-            F.try_divide(F.sum("venues"), F.sum("counted_runs")).alias("avg_restaurants"),
+        pane_end = F.unix_seconds("pane.end")
+        window_ends = F.sequence(pane_end, pane_end + (WINDOW_SECONDS - SLIDE_SECONDS), F.lit(SLIDE_SECONDS))
+        bounds = named(
+            window_start=F.timestamp_seconds(F.col("end") - WINDOW_SECONDS), window_end=F.timestamp_seconds("end")
+        )
+        windows = (
+            all_panes.withColumn("end", F.explode(window_ends))
+            .groupBy(*bounds)
+            .agg(
+                *(F.sum(name).alias(name) for name in ("scrapes", "runs", "errors")),
+                F.try_divide(F.sum("seconds"), F.sum("timed_runs")).alias("avg_duration_seconds"),
+                F.try_divide(F.sum("venues"), F.sum("counted_runs")).alias("avg_restaurants"),
+            )
         )
-        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
         # Computed even if the write is skipped on a replay, because a batch must run to save its state.
-        metrics = materialize(windows.withColumns(bounds).select(RUN_METRICS.columns))
-        workspace.replace(RUN_METRICS, metrics, tag=tag)
+        workspace.replace(RUN_METRICS, materialize(windows), tag=tag)
 
     run(workspace, "run_metrics", panes, roll_up, poll_minutes, output_mode="complete")
     return workspace.read(RUN_METRICS)
@@ -136,9 +143,8 @@ def stream_failure_alerts(
     workspace = Workspace(spark, data_dir, out_dir)
 
     def update(batch: DataFrame, tag: str) -> None:
-        lines = run_log.parse_log_lines(spread(batch))
-        workspace.quarantine("log_lines", run_log.unsound_lines(lines), tag=tag)
-        touched = workspace.append(RUN_EVENTS, run_log.distinct_events(lines), tag=tag).select("full_path").distinct()
+        events = workspace.append(RUN_EVENTS, run_log.distinct_events(workspace, batch, tag), tag=tag)
+        touched = events.select("full_path").distinct()
         history = attach(workspace.read(RUN_EVENTS), touched, ["full_path"], "left_semi")
         renewed = runs.failure_streaks(first_per_key(history, ["digest"], ["line_no"]), failures_in_a_row)
         standing = attach(workspace.read(FAILURE_ALERTS), touched, ["full_path"], "left_anti")

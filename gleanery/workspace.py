@@ -34,9 +34,9 @@ class Workspace:
     ``data_dir`` is never changed. Jobs that share an ``out_dir`` see each other's changes; without
     one, a job gets a new folder under ``spark.checkpoint.dir``.
 
-    Every write returns its rows as read back from the files. A write with a ``tag`` happens once: a
-    restarted job gets the rows that the stopped one wrote. ``report`` names aggregates that are
-    measured during the write and then reported.
+    Writes other than ``upsert`` return their rows as read back from the files. A write with a ``tag``
+    happens once: a restarted job gets the rows that the stopped one wrote. ``report`` names aggregates
+    that are measured during the write and then reported.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
@@ -76,6 +76,7 @@ class Workspace:
         if upserts:
             changes = dataset.load(upserts, table.schema)
             if len(upserts) > 1:
+                # Version folders sort by their number.
                 changes = last_per_key(changes, [table.key], ["_metadata.file_path"])
             rows = overlay(rows, changes, table.key)
         return rows

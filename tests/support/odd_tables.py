@@ -55,9 +55,8 @@ class OddHarvest(OddMarkup):
             (text,) * 50 + (f" {text}\n", text[:-1], f"{text} x", f"[{text}]", f"{text},1", "{}", "", None)
         )
 
-    def with_copies(self, rows: Iterator[dict]) -> list[dict]:
-        rows = list(rows)
-        rows += self.choices(rows, k=len(rows) // 5)
+    def with_copies(self, rows: list[dict]) -> list[dict]:
+        rows = rows + self.choices(rows, k=len(rows) // 5)
         self.shuffle(rows)
         return rows
 
@@ -189,7 +188,7 @@ class OddHarvest(OddMarkup):
                 "venue_id": self.maybe(*VENUE_IDS, *["1"] * 15, ""),
                 "name": self.maybe(*FREE_TEXT, "Süß - İ  Hut-"),
                 "url": self.maybe(*urls, "directory.example/reviews/hut1", "http://a\n"),
-                "description": self.maybe(*FREE_TEXT, "a\rb", '"', "\\"),
+                "description": self.maybe(*FREE_TEXT, "a\rb", '"', '\0"', "\\"),
                 "category": struct(
                     kind=("vegan", "veg-options", "veg-friendly", "unknown", ""),
                     label=("VEGAN", "Vegan-Friendly", "Vegetarian & vegan", "vegetarian-friendly", "Veg-options", ""),
@@ -219,7 +218,12 @@ class OddHarvest(OddMarkup):
             state = self.choice(("New Ostrenna", "NEW OSTRENNA", *(f"État {number}" for number in range(12)), '""'))
             line = f"{state},s,{city},town{self.randrange(900)},{entries},{self.choice(QUEUE_KEYS)},{self.city_url()}"
             others = (
-                "", f"{line},", f"{line},x", line.rpartition(",")[0], "state,state_path,city,city_path,entries,a,b"
+                "",
+                f"{line},",
+                f"{line},x",
+                line + "," * 30_000,
+                line.rpartition(",")[0],
+                "state,state_path,city,city_path,entries,a,b",
             )
             yield {"line_no": line_no, "line_text": self.choice((line,) * 30 + others)}
 
@@ -307,10 +311,12 @@ class OddHarvest(OddMarkup):
 
 
 def write_odd_tables(folder: Path, seed: int) -> str:
-    """Write all twelve tables to the folder."""
+    """Write all twelve tables to the folder, each as three files, so that copies meet only after a shuffle."""
     harvest = OddHarvest(seed)
     for table in tables.ALL_TABLES:
-        rows = getattr(harvest, table.name)()
-        delivered = table in (tables.LISTING_RESPONSES, tables.SCRAPED_VENUES, tables.SCRAPE_CALLS)
-        land(folder, table, harvest.with_copies(rows) if delivered else rows)
+        rows = list(getattr(harvest, table.name)())
+        if table in (tables.LISTING_RESPONSES, tables.SCRAPED_VENUES, tables.SCRAPE_CALLS):
+            rows = harvest.with_copies(rows)
+        for part in range(3):
+            land(folder, table, rows[part::3])
     return str(folder)

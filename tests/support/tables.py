@@ -7,6 +7,7 @@ import json
 import re
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta, timezone
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -61,6 +62,7 @@ def reported(out_dir: str, name: str) -> dict:
     return json.loads(max(Path(out_dir, "reports", name).glob("*.json")).read_bytes())
 
 
+@cache
 def _arrow_schema(table: Table) -> pa.Schema:
     """The table's schema, by way of DuckDB's spelling of its types."""
     columns = re.sub(r"(\w+):", r'"\1"', table.schema).replace("timestamp", "timestamptz")

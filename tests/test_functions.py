@@ -63,6 +63,22 @@ def test_known_values(spark, name):
     assert evaluate(spark, function, list(expected)) == list(expected.values())
 
 
+@pytest.mark.parametrize(
+    ("reader", "expected"),
+    [
+        (json_values.string, {'"1"': "1", '""': "", '"\\u00e9"': "é"}),
+        (json_values.integer, {"1": 1}),
+        (json_values.number, {"1": 1.0, "1.5": 1.5, "1e2": 100.0}),
+        (json_values.boolean, {"true": True}),
+        (json_values.strings, {'["a", 1]': ["a", None]}),
+    ],
+)
+def test_json_readers_take_only_their_own_type(spark, reader, expected):
+    values = ('"1"', '""', '"\\u00e9"', "1", "1.5", "1e2", "true", "null", '["a", 1]', '{"a": 1}')
+    documents = json_values.with_parsed(frame(spark, [{"text": each} for each in values]), "text", "parsed")
+    assert dict(documents.select("text", reader("parsed")).dropna().collect()) == expected
+
+
 def test_json_must_parse_whole_and_have_the_right_type(spark):
     # Most of these documents are corrupted on purpose.
     expected = {
