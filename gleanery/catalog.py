@@ -39,6 +39,5 @@ def equivalent_sql(job: Job) -> str | None:
 
 def _expanded(statement: Traversable) -> str:
     shared = resources.files(sources)
-    return re.sub(
-        r"\{\{(\w+)}}", lambda use: _expanded(shared / f"{use[1]}.sql"), statement.read_text(encoding="utf-8")
-    )
+    text = statement.read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)}}", lambda use: _expanded(shared / f"{use[1]}.sql"), text)

@@ -15,8 +15,8 @@ from datetime import datetime, timezone
 from gleanery import views
 from gleanery.catalog import Job, jobs
 from gleanery.errors import JobError
-from gleanery.session import build_session
-from gleanery.sources.files import flat_for_csv
+from gleanery.session import build_session, size_shuffles
+from gleanery.sources.files import flat_for_csv, total_bytes
 from gleanery.workspace import Workspace, log
 
 
@@ -28,6 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         spark = build_session(options.pop("master"), options.pop("conf"))
+        size_shuffles(spark, total_bytes(spark, data_dir))
         workspace = Workspace(spark, data_dir, out_dir)
         result = job(spark, data_dir, workspace.out_dir, **options)
         if save:

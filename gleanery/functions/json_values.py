@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import ColumnLike
+from gleanery.functions.expressions import ColumnLike, let, once
 
 _END_MARK = "end of the document"
 
@@ -22,12 +22,8 @@ def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value, so a mark that follows the text must parse as well.
     marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    parsed = F.transform(
-        F.array(marked),
-        lambda both: F.when(F.try_variant_get(both, "$[1]", "string") == _END_MARK, value(both, "$[0]")),
-    )
-    # Coming from a generator, the value isn't inlined into later filters, which would parse again.
-    return rows.withColumn(name, F.explode(parsed))
+    parsed = let(marked, lambda both: F.when(string(both, "$[1]") == _END_MARK, value(both, "$[0]")))
+    return rows.withColumn(name, once(parsed))
 
 
 def opens_object(text: ColumnLike) -> Column:

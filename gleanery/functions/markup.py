@@ -15,7 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gleanery.functions import markup_patterns as patterns
-from gleanery.functions.text import SPACE, ColumnLike, let, strip, swap
+from gleanery.functions.expressions import ColumnLike, let
+from gleanery.functions.text import SPACE, strip, swap
 
 # Stands for a tag while text is decoded, so that a decoded '<' is never taken for one.
 _BREAK = "\uffff"

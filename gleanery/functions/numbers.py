@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import or_else
+from gleanery.functions.expressions import or_else
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -9,7 +9,8 @@ from urllib.parse import quote, urlencode
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import ColumnLike, non_empty, or_else, percent_encode, swap, title_case
+from gleanery.functions.expressions import ColumnLike, or_else
+from gleanery.functions.text import non_empty, percent_encode, swap, title_case
 from gleanery.settings import LISTING_ENDPOINT, SITE_URL
 
 UNKNOWN = "Unknown"

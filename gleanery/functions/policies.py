@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import ColumnLike
+from gleanery.functions.expressions import ColumnLike
 
 PRIORITIES = ("high", "medium", "low")
 MAX_ATTEMPTS = 3

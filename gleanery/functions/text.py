@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnLike = Column | str
+from gleanery.functions.expressions import ColumnLike, holds
 
 # Spark's trim() and Java's \s know only ASCII, while scraped text is full of no-break spaces.
 SPACE = r"\p{IsWhite_Space}"
 NUMBER = r"\d+\.?\d*"
 
 
-def let(value: ColumnLike, body: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly ``value`` once and hand it to an expression that uses it several times."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
-
-
 def strip(text: ColumnLike) -> Column:
     """Remove Unicode white space at both ends."""
     return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
@@ -34,16 +27,6 @@ def swap(text: ColumnLike, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
-def or_else(value: ColumnLike, default: object) -> Column:
-    """The value, or a constant where it is null."""
-    return F.coalesce(value, F.lit(default))
-
-
-def holds(condition: Column) -> Column:
-    """Two-valued logic: true where the condition is true, false where it is false or null."""
-    return or_else(condition, False)
-
-
 def matches_whole(text: ColumnLike, pattern: str) -> Column:
     """Whether all of the text matches the regular expression."""
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))

@@ -7,7 +7,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import ColumnLike, matches_whole
+from gleanery.functions.expressions import ColumnLike
+from gleanery.functions.text import matches_whole
 
 _ISO_UTC = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|\+00:00)"
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import NUMBER, SPACE, ColumnLike, extract, holds, mentions, strip
+from gleanery.functions.expressions import ColumnLike, holds
+from gleanery.functions.text import NUMBER, SPACE, extract, mentions, strip
 from gleanery.settings import SITE_HOST, VENUE_ROOT
 
 # Widths in pixels in which the site serves its images.

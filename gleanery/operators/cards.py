@@ -14,19 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions import markup
+from gleanery.functions.expressions import ColumnLike, holds, labels_where, let, or_else, record
 from gleanery.functions.paths import UNKNOWN
-from gleanery.functions.structs import labels_where, record
-from gleanery.functions.text import (
-    ColumnLike,
-    first_integer,
-    first_number,
-    holds,
-    let,
-    matches_whole,
-    non_empty,
-    or_else,
-    strip,
-)
+from gleanery.functions.text import first_integer, first_number, matches_whole, non_empty, strip
 from gleanery.functions.venues import MAX_PRICE_LEVEL, link_with, map_coordinates, phone_link, split_tags
 from gleanery.settings import MAPS_LINK, VENUE_ROOT
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.functions.expressions import labels_where, named, record
 from gleanery.functions.paths import city_path
-from gleanery.functions.structs import labels_where, named, record
 from gleanery.functions.text import non_empty
 from gleanery.keys import PAGE_ORDER, RECORD_ORDER
 from gleanery.operators.joins import attach

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions import markup
+from gleanery.functions.expressions import named
 from gleanery.functions.paths import site_path, without_query
-from gleanery.functions.structs import named
 from gleanery.functions.text import SPACE, strip
 from gleanery.keys import PAGE_ORDER
 from gleanery.operators.joins import attach

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import holds
+from gleanery.functions.expressions import holds
 from gleanery.session import materialize_and_measure
 
 # The most rows of keys, with a few figures each, that are broadcast.

@@ -13,8 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gleanery.functions.structs import named, record
-from gleanery.functions.text import ColumnLike, or_else
+from gleanery.functions.expressions import ColumnLike, named, or_else, record
 from gleanery.session import materialize, materialize_and_measure
 
 
@@ -50,7 +49,7 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike
 
 
 def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
-    """One of the identical rows that share an id. For wide rows this beats ``dropDuplicates`` by a third."""
+    """One of the identical rows that share an id. For wide rows this is faster than ``dropDuplicates``."""
     return top_per_key(rows, [row_id], [row_id], 1).drop("position")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.errors import JobError
-from gleanery.functions.structs import named, record
+from gleanery.functions.expressions import named, record
 from gleanery.keys import RESPONSE_ORDER, RUN
 from gleanery.operators.ordering import earlier_rows, last_per_key
 

@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.functions.expressions import ColumnLike, named, or_else, record
 from gleanery.functions.paths import queue_key
 from gleanery.functions.policies import PRIORITIES, backoff_millis, priority_by_size, priority_rank
-from gleanery.functions.structs import named, record
-from gleanery.functions.text import ColumnLike, or_else, stable_uuid
+from gleanery.functions.text import stable_uuid
 from gleanery.functions.times import day_before, plus_millis
 from gleanery.operators import rules
 

@@ -9,9 +9,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.functions.expressions import named, or_else
 from gleanery.functions.paths import without_query
-from gleanery.functions.structs import named
-from gleanery.functions.text import extract, or_else
+from gleanery.functions.text import extract
 from gleanery.operators.joins import attach, broadcast_if_few
 from gleanery.session import materialize, materialize_and_measure
 

@@ -7,8 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.structs import labels_where
-from gleanery.functions.text import holds
+from gleanery.functions.expressions import holds, labels_where
 
 DUPLICATE = "duplicate"
 

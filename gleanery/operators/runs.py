@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.functions.expressions import named, or_else
 from gleanery.functions.paths import UNKNOWN
-from gleanery.functions.structs import named
-from gleanery.functions.text import or_else, stable_uuid
+from gleanery.functions.text import stable_uuid
 from gleanery.keys import LOG_LINE_ORDER
 from gleanery.operators.ordering import least, top_per_key, total, with_earlier
 from gleanery.operators.rules import required

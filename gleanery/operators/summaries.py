@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.structs import named, record
-from gleanery.functions.text import or_else
+from gleanery.functions.expressions import named, or_else, record
 from gleanery.functions.venues import has_coordinates, price_text
 from gleanery.operators import profiles
 from gleanery.operators.venue_table import PRICE_RANGES

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions import markup
-from gleanery.functions.text import SPACE, ColumnLike, strip
+from gleanery.functions.expressions import ColumnLike
+from gleanery.functions.text import SPACE, strip
 
 DIMENSIONS = 1 << 12
 QUERY_TERMS = 48

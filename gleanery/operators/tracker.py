@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.structs import named
-from gleanery.functions.text import or_else
+from gleanery.functions.expressions import named, or_else
 from gleanery.keys import LOG_LINE_ORDER
 from gleanery.operators.edits import set_where
 from gleanery.operators.joins import attach

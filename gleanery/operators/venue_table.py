@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from gleanery.functions.expressions import named, or_else
 from gleanery.functions.paths import place_names
-from gleanery.functions.structs import named
-from gleanery.functions.text import non_empty, or_else, stable_uuid
+from gleanery.functions.text import non_empty, stable_uuid
 from gleanery.operators import rules
 
 # The values that the table allows for type and price_range.

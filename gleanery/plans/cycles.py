@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.structs import named
+from gleanery.functions.expressions import named
 from gleanery.operators.runs import notification
+from gleanery.session import together
 from gleanery.sources.tables import Table
 from gleanery.workspace import Workspace
 
@@ -43,8 +45,10 @@ def begin_cycle(workspace: Workspace, name: str, table: Table, candidates: DataF
     return cycle
 
 
-def end_cycle(workspace: Workspace, cycle: Cycle, table: Table, outcomes: DataFrame) -> None:
-    """Put a notification per city in the outbox, then give the cities their new state."""
+def end_cycle(
+    workspace: Workspace, cycle: Cycle, table: Table, outcomes: DataFrame, writes: Sequence[Callable[[], object]]
+) -> None:
+    """Do the cycle's other writes and put a notification per city in the outbox, then update the cities."""
     messages = outcomes.select("full_path", "succeeded", *named(**notification()))
-    workspace.save("outbox", messages, "json", tag=cycle.tag)
+    together(workspace.spark, *writes, lambda: workspace.save("outbox", messages, "json", tag=cycle.tag))
     workspace.upsert(table, outcomes, tag=cycle.tag)

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions import json_values
-from gleanery.functions.structs import named, record
-from gleanery.functions.text import let
+from gleanery.functions.expressions import let, named, record
 from gleanery.session import spread
 from gleanery.sources.tables import LISTING_RESPONSES
 from gleanery.workspace import Workspace

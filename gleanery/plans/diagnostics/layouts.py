@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions import markup
-from gleanery.functions.structs import named
-from gleanery.functions.text import holds, or_else, preview
+from gleanery.functions.expressions import holds, named, or_else
+from gleanery.functions.text import preview
 from gleanery.functions.times import utc_date
 from gleanery.operators.cards import KNOWN_SELECTORS, matching_selector
 from gleanery.sources.pages import read_pages

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.structs import named, record
+from gleanery.functions.expressions import named, record
 from gleanery.functions.text import mentions, preview
 from gleanery.settings import MAPS_LINK
 from gleanery.sources.pages import read_raw_pages

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions import markup, paths
-from gleanery.functions.structs import named
-from gleanery.functions.text import let, mentions, non_empty, or_else
+from gleanery.functions.expressions import let, named, or_else
+from gleanery.functions.text import mentions, non_empty
 from gleanery.operators.joins import flag_known
 from gleanery.operators.pagination import FULL_PAGE_CARDS, MAX_PAGES
 from gleanery.settings import CONTINENT

@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.functions.expressions import named, or_else
 from gleanery.functions.policies import priority_by_size, size_thresholds
-from gleanery.functions.structs import named
-from gleanery.functions.text import or_else, preview
+from gleanery.functions.text import preview
 from gleanery.keys import RESPONSE_ORDER
 from gleanery.operators.joins import attach
 from gleanery.operators.queue import counts_per_priority

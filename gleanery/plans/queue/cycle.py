@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions import markup
+from gleanery.functions.expressions import named, or_else
 from gleanery.functions.paths import city_path
-from gleanery.functions.structs import named
-from gleanery.functions.text import or_else
 from gleanery.keys import CARD_ORDER, RESPONSE_ORDER
 from gleanery.operators import cards, queue, rules, runs, venue_table
 from gleanery.operators.joins import attach
 from gleanery.operators.ordering import first_per_key
 from gleanery.plans.cycles import Cycle, begin_cycle, end_cycle
-from gleanery.session import materialize, no_rows, spread, together
+from gleanery.session import materialize, no_rows, spread
 from gleanery.settings import AS_OF
 from gleanery.sources.responses import failure_reason, unwrap
 from gleanery.sources.tables import CITY_QUEUE, LISTING_RESPONSES, RESTAURANTS, SCRAPING_LOGS
@@ -58,13 +57,12 @@ def cloud_queue_cycle(
 
     checked = venue_table.check_cards(found)
     firsts = first_per_key(rules.accepted(checked), ["venue_id"], CARD_ORDER)
-    together(
-        spark,
+    writes = (
         lambda: workspace.quarantine("cards", rules.rejected(checked), tag=cycle.tag),
         lambda: workspace.append(RESTAURANTS, venue_table.unseen(stored, firsts, as_of), tag=cycle.tag),
         lambda: workspace.append(SCRAPING_LOGS, runs.log_rows(outcomes), tag=cycle.tag),
     )
-    end_cycle(workspace, cycle, CITY_QUEUE, outcomes)
+    end_cycle(workspace, cycle, CITY_QUEUE, outcomes, writes)
     return outcomes.select(nothing.columns)
 
 

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.functions.expressions import holds
 from gleanery.functions.policies import BASE_DELAY_MS, MAX_ATTEMPTS
-from gleanery.functions.text import holds
 from gleanery.operators import batches, queue
 from gleanery.operators.ordering import numbered
 from gleanery.settings import AS_OF

@@ -7,8 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.structs import named
-from gleanery.functions.text import or_else
+from gleanery.functions.expressions import named, or_else
 from gleanery.operators import batches, queue, rules
 from gleanery.operators.joins import flag_known
 from gleanery.operators.ordering import first_per_key, numbered, total, with_earlier

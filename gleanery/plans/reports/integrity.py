@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import holds
+from gleanery.functions.expressions import holds
 from gleanery.operators import queue, rules, runs, venue_table
 from gleanery.sources.tables import CITY_QUEUE, RESTAURANTS, SCRAPING_LOGS, Table
 from gleanery.workspace import Workspace

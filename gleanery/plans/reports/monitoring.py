@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gleanery.functions.expressions import named, record
 from gleanery.functions.numbers import percent, rounded_percent
 from gleanery.functions.paths import city_path
-from gleanery.functions.structs import named, record
 from gleanery.functions.times import day_before, utc_date
 from gleanery.functions.venues import has_coordinates
 from gleanery.operators.joins import attach

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.functions.expressions import named, or_else
 from gleanery.functions.numbers import decimal_mean
 from gleanery.functions.paths import city_path
 from gleanery.functions.policies import SIZE_TIERS, size_thresholds
-from gleanery.functions.structs import named
-from gleanery.functions.text import or_else
 from gleanery.functions.venues import has_coordinates
 from gleanery.operators.joins import attach
 from gleanery.operators.ordering import first_per_key, top, top_per_key

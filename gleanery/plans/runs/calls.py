@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.functions.expressions import named, or_else
 from gleanery.functions.paths import pipe_path, site_path
-from gleanery.functions.structs import named
-from gleanery.functions.text import non_empty, or_else
+from gleanery.functions.text import non_empty
 from gleanery.operators import runs
 from gleanery.session import materialize, spread
 from gleanery.sinks.routing import save_apart

@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.functions.expressions import named
 from gleanery.functions.numbers import success_rate
 from gleanery.functions.policies import error_class
-from gleanery.functions.structs import named
 from gleanery.functions.times import day_before
 from gleanery.operators import runs
 from gleanery.operators.ordering import numbered, top

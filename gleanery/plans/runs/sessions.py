@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleanery.errors import JobError
-from gleanery.functions.structs import named
+from gleanery.functions.expressions import named
 from gleanery.functions.venues import split_tags
 from gleanery.keys import CALL_ORDER
 from gleanery.operators.batches import batch_no

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions import json_values, markup
+from gleanery.functions.expressions import named, or_else
 from gleanery.functions.paths import site_path, without_query
-from gleanery.functions.structs import named
-from gleanery.functions.text import or_else
 from gleanery.functions.venues import price_text
 from gleanery.operators import cards, profiles
 from gleanery.operators.ordering import numbered

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions import markup
+from gleanery.functions.expressions import named, record
 from gleanery.functions.numbers import rounded_percent, success_rate
-from gleanery.functions.structs import named, record
 from gleanery.functions.text import preview
 from gleanery.keys import RESPONSE_ORDER, RUN
 from gleanery.operators import cards, pagination

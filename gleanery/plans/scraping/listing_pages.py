@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from gleanery.errors import JobError
 from gleanery.functions import markup
+from gleanery.functions.expressions import named, or_else
 from gleanery.functions.paths import place_names
-from gleanery.functions.structs import named
-from gleanery.functions.text import or_else
 from gleanery.functions.venues import has_coordinates
 from gleanery.keys import CARD_ORDER, RESPONSE_ORDER, RUN
 from gleanery.operators import cards, pagination, rules, venue_table

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions import markup
-from gleanery.functions.structs import named, record
-from gleanery.functions.text import let, non_empty
+from gleanery.functions.expressions import let, named, record
+from gleanery.functions.text import non_empty
 from gleanery.operators import changes, venue_details
 from gleanery.sources.pages import read_pages
 from gleanery.workspace import Workspace

@@ -7,14 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.structs import record
-from gleanery.functions.text import non_empty, or_else
+from gleanery.functions.expressions import or_else, record
+from gleanery.functions.text import non_empty
 from gleanery.keys import CALL_ORDER
 from gleanery.operators import rules, tracker, venue_table
 from gleanery.operators.joins import attach
 from gleanery.operators.ordering import first_per_key, last_per_key, numbered
 from gleanery.plans.cycles import Cycle, begin_cycle, end_cycle
-from gleanery.session import materialize, no_rows, spread, together
+from gleanery.session import materialize, no_rows, spread
 from gleanery.settings import AS_OF
 from gleanery.sources.calls import ENTRY_FIELDS, parse_requests, parse_results
 from gleanery.sources.tables import CITY_TRACKER, RESTAURANTS, RUN_LOG_LINES, SCRAPE_CALLS
@@ -59,13 +59,12 @@ def tracker_cycle(
     checked = _checked_venues(entries, as_of)
     winners = last_per_key(rules.accepted(checked), ["venue_id"], [*CALL_ORDER, "entry_no"])
     changed = venue_table.upsert(stored, winners, as_of, changes_only=True)
-    together(
-        spark,
+    writes = (
         lambda: workspace.quarantine("result_entries", rules.rejected(checked), tag=cycle.tag),
         lambda: workspace.upsert(RESTAURANTS, changed, tag=cycle.tag),
         lambda: workspace.append(RUN_LOG_LINES, _log_lines(outcomes, workspace.read(RUN_LOG_LINES)), tag=cycle.tag),
     )
-    end_cycle(workspace, cycle, CITY_TRACKER, outcomes)
+    end_cycle(workspace, cycle, CITY_TRACKER, outcomes, writes)
     return outcomes.select(nothing.columns)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.errors import JobError
-from gleanery.functions.text import holds, mentions
+from gleanery.functions.expressions import holds
+from gleanery.functions.text import mentions
 from gleanery.operators import tracker
 from gleanery.operators.edits import set_where
 from gleanery.operators.joins import flag_known

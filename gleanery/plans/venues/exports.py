@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.structs import named
+from gleanery.functions.expressions import named
 from gleanery.functions.text import non_empty
 from gleanery.keys import RUN
 from gleanery.operators.summaries import record_summary

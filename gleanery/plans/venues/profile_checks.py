@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions import venues
-from gleanery.functions.structs import labels_where, named
+from gleanery.functions.expressions import labels_where, named
 from gleanery.operators import profiles, rules
 from gleanery.sinks.routing import save_apart
 from gleanery.sources.tables import VENUE_PROFILES

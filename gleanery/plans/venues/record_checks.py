@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.functions.expressions import named, record
 from gleanery.functions.numbers import success_rate
-from gleanery.functions.structs import named, record
 from gleanery.functions.text import non_empty, strip
 from gleanery.functions.venues import has_coordinates, on_earth
 from gleanery.operators import rules, venue_table

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -14,9 +15,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.errors import JobError
-from gleanery.functions.structs import named
+from gleanery.functions.expressions import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+# Rows take about ten times the room in memory that they take in Parquet.
+_INPUT_BYTES_PER_PARTITION = 32 << 20
+_MAX_PARTITIONS = 50_000
 
 # No job's result depends on these; they suit unattended runs.
 _DEFAULTS = {
@@ -38,6 +44,32 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change SQL settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Choose enough shuffle partitions for each to fit in memory, unless their number has been set.
+
+    Adaptive execution merges those that turn out small.
+    """
+    if spark.conf.get(PARTITIONS_SETTING, None) is None:
+        needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+        spark.conf.set(PARTITIONS_SETTING, max(needed, spark.sparkContext.defaultParallelism))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import or_else
+from gleanery.functions.expressions import or_else
 from gleanery.operators.joins import attach, broadcast_if_few
 from gleanery.sources.files import flat_for_csv
 from gleanery.workspace import Workspace

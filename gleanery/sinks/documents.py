@@ -8,8 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.structs import named
-from gleanery.functions.text import or_else
+from gleanery.functions.expressions import named, or_else
 from gleanery.operators.joins import attach, broadcast_if_few
 
 FORMAT_VERSION = "1.0.0"

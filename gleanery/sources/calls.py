@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions import json_values
+from gleanery.functions.expressions import holds, or_else, record
 from gleanery.functions.paths import UNKNOWN
-from gleanery.functions.structs import record
-from gleanery.functions.text import holds, or_else
 from gleanery.functions.times import seconds_between
 
 

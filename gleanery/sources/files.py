@@ -60,6 +60,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder, 0 if there is no such folder."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text to a new file."""
     file_system, target = _locate(spark, path)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import matches_whole, or_else
+from gleanery.functions.expressions import or_else
+from gleanery.functions.text import matches_whole
 from gleanery.sources.files import CSV_DIALECT
 from gleanery.sources.plain_files import read_lines
 from gleanery.sources.tables import CITY_LISTING_LINES

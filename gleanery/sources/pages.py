@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions import markup
+from gleanery.functions.expressions import once
 from gleanery.session import spread
 from gleanery.sources.tables import SITE_PAGES
 from gleanery.workspace import Workspace
@@ -19,9 +20,4 @@ def read_raw_pages(workspace: Workspace, *kinds: str) -> DataFrame:
 
 def read_pages(workspace: Workspace, *kinds: str) -> DataFrame:
     """Like :func:`read_raw_pages`, with the markup prepared for searching as ``page``."""
-    return with_page(read_raw_pages(workspace, *kinds))
-
-
-def with_page(pages: DataFrame) -> DataFrame:
-    """Add ``page``, which is computed once however often later filters and columns use it."""
-    return pages.withColumn("page", F.explode(F.array(markup.document("html"))))
+    return read_raw_pages(workspace, *kinds).withColumn("page", once(markup.document("html")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gleanery.functions.structs import named
+from gleanery.functions.expressions import named
 from gleanery.operators.ordering import numbered
 from gleanery.settings import COUNTRY_ROOT, SITE_URL, VENUE_ROOT
 from gleanery.sources import files, tables

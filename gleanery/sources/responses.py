@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions import json_values
-from gleanery.functions.text import holds, preview
+from gleanery.functions.expressions import holds, once
+from gleanery.functions.text import preview
 from gleanery.session import spread
 from gleanery.sources.tables import LISTING_RESPONSES
 from gleanery.workspace import Workspace
@@ -30,11 +31,7 @@ def unwrap(responses: DataFrame) -> DataFrame:
     Adds ``outcome`` and ``usable``, and for usable responses ``shape``, ``markup`` and ``next_page``.
     """
     nested, flat = json_values.string("_body", "$.data.data"), json_values.string("_body", "$.data")
-    opened = (
-        json_values.with_parsed(responses, "body", "_body")
-        .withColumn("_nested", F.explode(F.array(nested)))
-        .withColumn("_markup", F.explode(F.array(F.coalesce("_nested", flat))))
-    )
+    opened = json_values.with_parsed(responses, "body", "_body").withColumn("_markup", once(F.coalesce(nested, flat)))
     outcome = (
         F.when(~holds(F.col("http_status") == 200), "http_error")
         .when(F.isnull("_body") | ~json_values.opens_object("body"), "bad_json")
@@ -48,12 +45,12 @@ def unwrap(responses: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "usable": usable,
-                "shape": F.when(usable, F.when(F.isnull("_nested"), "flat").otherwise("nested")),
+                "shape": F.when(usable, F.when(F.isnull(flat), "nested").otherwise("flat")),
                 "markup": F.when(usable, F.col("_markup")),
                 "next_page": F.when(usable, json_values.integer("_body", "$.data.paginated.next")),
             }
         )
-        .drop("_body", "_nested", "_markup")
+        .drop("_body", "_markup")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions import json_values
-from gleanery.functions.text import holds
+from gleanery.functions.expressions import holds, once
 from gleanery.functions.times import parse_iso_utc
 from gleanery.session import materialize, spread
 from gleanery.workspace import Workspace
@@ -29,7 +29,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     }
     return (
         json_values.with_parsed(lines, "line_text", "_line")
-        .withColumn("_time", F.explode(F.array(json_values.string("_line", "$.timestamp"))))
+        .withColumn("_time", once(json_values.string("_line", "$.timestamp")))
         .withColumns(fields)
         .withColumn("sound", F.isnotnull("logged_at") & F.isnotnull("full_path"))
         .withColumn("line_text", F.expr("if(sound, null, line_text)"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.structs import named
+from gleanery.functions.expressions import named
 from gleanery.operators import queue, runs
 from gleanery.operators.joins import KeyedBatch, attach
 from gleanery.operators.ordering import first_per_key
@@ -89,7 +89,7 @@ def stream_run_metrics(
         # Computed even if the write is skipped on a replay, because a batch must run to save its state.
         workspace.replace(RUN_METRICS, materialize(windows), tag=tag)
 
-    run(workspace, "run_metrics", panes, roll_up, poll_minutes, output_mode="complete")
+    run(workspace, "run_metrics", panes, roll_up, poll_minutes, small_aggregate=True)
     return workspace.read(RUN_METRICS)
 
 

@@ -6,9 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from gleanery.session import PARTITIONS_SETTING, changed_settings
 from gleanery.sources.tables import Table
 from gleanery.workspace import Workspace
 
+_FEW_STATE_STORES = 4
+
 
 def landed(workspace: Workspace, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The table's Parquet files in the data folder, as they land."""
@@ -26,20 +29,23 @@ def run(
     stream: DataFrame,
     handle: Callable[[DataFrame, str], None],
     poll_minutes: float | None,
-    output_mode: str = "append",
+    *,
+    small_aggregate: bool = False,
 ) -> None:
     """Hand each batch to ``handle``, with a tag for its writes.
 
-    Spark repeats a batch that was cut short. It then has the same tag, so each write happens once.
+    Spark repeats a batch that was cut short. It then has the same tag, so each write happens once. A
+    ``small_aggregate`` is handed over whole each time, and kept in a few state stores only.
     """
     trigger = {"processingTime": f"{round(poll_minutes * 60)} seconds"} if poll_minutes else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode(output_mode)
+    writer = (
+        stream.writeStream.outputMode("complete" if small_aggregate else "append")
         .option("checkpointLocation", f"{workspace.out_dir}/streams/{name}")
         .foreachBatch(lambda batch, batch_id: handle(batch, f"{name}-{batch_id}"))
         .trigger(**trigger)
-        .start()
     )
+    with changed_settings(workspace.spark, {PARTITIONS_SETTING: _FEW_STATE_STORES} if small_aggregate else {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

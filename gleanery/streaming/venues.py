@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions import markup
-from gleanery.functions.structs import named
+from gleanery.functions.expressions import named
 from gleanery.keys import CARD_ORDER, RECORD_ORDER
 from gleanery.operators import cards, profiles, rules, venue_table
 from gleanery.operators.joins import KeyedBatch, attach

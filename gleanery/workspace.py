@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from gleanery.errors import MissingTableError
-from gleanery.functions.structs import named
+from gleanery.functions.expressions import named
 from gleanery.operators.ordering import last_per_key
 from gleanery.session import no_rows, shared_folder
 from gleanery.sources import files
@@ -22,8 +22,9 @@ from gleanery.sources.tables import Table
 
 log = logging.getLogger("gleanery")
 
-# Each upsert adds to the cost of reading a table, so after this many it is written whole again.
+# Each change adds to the cost of reading a table, so after this many it is written whole again.
 MAX_PENDING_UPSERTS = 16
+MAX_PENDING_APPENDS = 1_000
 
 Figures = Mapping[str, Column]
 
@@ -86,7 +87,9 @@ class Workspace:
         return self._write(table.name, table.file_format, rows, "full", tag, report)
 
     def append(self, table: Table, rows: DataFrame, *, tag: str = "", report: Figures | None = None) -> DataFrame:
-        """Add rows with new keys, without rewriting the stored ones."""
+        """Add rows with new keys, as a rule without rewriting the stored ones."""
+        if self._pending(table, "append") >= MAX_PENDING_APPENDS:
+            self.replace(table, self.read(table))
         return self._write(table.name, table.file_format, rows.select(table.columns), "append", tag, report)
 
     def upsert(self, table: Table, rows: DataFrame, *, tag: str = "") -> None:
@@ -95,8 +98,7 @@ class Workspace:
         A CSV table is always written whole, because people open it.
         """
         rows, kind = rows.select(table.columns), "upsert"
-        pending = sum(version.kind == kind for version in self._current_versions(table))
-        if table.file_format == "csv" or pending >= MAX_PENDING_UPSERTS:
+        if table.file_format == "csv" or self._pending(table, kind) >= MAX_PENDING_UPSERTS:
             rows, kind = overlay(self.read(table), rows, table.key), "full"
         self._write(table.name, table.file_format, rows, kind, tag, None)
 
@@ -128,6 +130,9 @@ class Workspace:
         last_full = max((version.number for version in versions if version.kind == "full"), default=0)
         return [version for version in versions if version.number >= last_full]
 
+    def _pending(self, table: Table, kind: str) -> int:
+        return sum(version.kind == kind for version in self._current_versions(table))
+
     def _read_given(self, table: Table) -> DataFrame:
         path = f"{self.data_dir}/{table.name}.parquet"
         if files.find(self.spark, path):

@@ -10,10 +10,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from gleanery.session import CHECKPOINT_SETTING, build_session
+from gleanery.session import CHECKPOINT_SETTING, build_session, changed_settings
 from gleanery.sources import files
 from gleanery.sources.tables import ALL_TABLES, CITY_CONFIG
-from tests.support.frames import AS_ON_LARGE_DATA, settings
+from tests.support.frames import AS_ON_LARGE_DATA
 from tests.support.odd_tables import write_odd_tables
 from tests.support.tables import land
 
@@ -69,7 +69,7 @@ def out_dir(tmp_path: Path) -> str:
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Run with the plans of large data."""
-    with settings(spark, AS_ON_LARGE_DATA):
+    with changed_settings(spark, AS_ON_LARGE_DATA):
         yield
 
 

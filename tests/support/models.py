@@ -353,7 +353,7 @@ def discover_crawl_frontier(data_dir):
 def breadth_first(links: dict[str, set[str]], start: str) -> dict[str, int]:
     depths, waiting = {start: 0}, [start]
     for url in waiting:
-        for target in links.get(url, set()) - depths.keys():
+        for target in links.get(url, set()).difference(depths):
             depths[target] = depths[url] + 1
             waiting.append(target)
     return depths

@@ -5,8 +5,8 @@ import json
 import pytest
 
 from gleanery.cli import main
+from gleanery.session import changed_settings
 from gleanery.sources.tables import CITY_QUEUE
-from tests.support.frames import settings
 from tests.support.tables import load, written_csv, written_json
 
 
@@ -16,7 +16,7 @@ def run(spark, odd_dir, out_dir, capsys):
 
     def run_command(job, *options):
         zone = "spark.sql.session.timeZone"
-        with settings(spark, {zone: spark.conf.get(zone)}):
+        with changed_settings(spark, {zone: spark.conf.get(zone)}):
             code = main([job, "--data", odd_dir, "--out", out_dir, *options])
         return code, json.loads(capsys.readouterr().out.splitlines()[-1])
 

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from gleanery.catalog import equivalent_sql, jobs
+from gleanery.session import changed_settings
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.frames import AS_ON_LARGE_DATA, settings
+from tests.support.frames import AS_ON_LARGE_DATA
 from tests.support.models import MODELS
 
 JOBS = jobs()
@@ -29,7 +30,7 @@ def harvest(request, spark):
     def run(name):
         return JOBS[name](spark, data_dir).drop(FREE_TEXT.get(name, "")).toArrow()
 
-    with settings(spark, AS_ON_LARGE_DATA if request.param == "odd" else {}), ThreadPoolExecutor(4) as pool:
+    with changed_settings(spark, AS_ON_LARGE_DATA if request.param == "odd" else {}), ThreadPoolExecutor(4) as pool:
         results = {name: pool.submit(run, name) for name in EXACT if f"test_result[{request.param}-{name}]" in selected}
         yield SimpleNamespace(data_dir=data_dir, has_rows=request.param != "empty", results=results)
 

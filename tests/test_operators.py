@@ -8,8 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gleanery.operators import batches, joins, ordering, reachability
+from gleanery.session import changed_settings
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.frames import column, final_plan, frame, settings
+from tests.support.frames import column, final_plan, frame
 from tests.support.models import breadth_first
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -79,7 +80,7 @@ def test_attach_lets_a_hot_partition_be_split_between_two_aggregates(spark, skew
     def ages(joined):
         return joined.groupBy("key").agg(F.expr("sum(latest - id) as age"))
 
-    with settings(spark, small_limits):
+    with changed_settings(spark, small_limits):
         plain, attached = ages(skewed.join(latest, "key", "left")), ages(joins.attach(skewed, latest, ["key"]))
         assert "skew=true" not in final_plan(plain)
         assert "skew=true" in final_plan(attached)

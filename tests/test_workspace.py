@@ -7,12 +7,12 @@ import pytest
 
 from gleanery import workspace as workspace_module
 from gleanery.errors import JobError, MissingTableError
-from gleanery.session import CHECKPOINT_SETTING, shared_folder
+from gleanery.session import CHECKPOINT_SETTING, PARTITIONS_SETTING, changed_settings, shared_folder, size_shuffles
 from gleanery.settings import SITE_URL
 from gleanery.sources import tables
 from gleanery.workspace import Workspace
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.frames import frame, settings
+from tests.support.frames import frame
 from tests.support.tables import land, load
 
 NOTES = tables.Table("notes", "id bigint, note string", key="id")
@@ -49,6 +49,14 @@ def test_many_upserts_are_folded_into_a_whole_version(spark, workspace, monkeypa
     assert current(workspace) == [(1, "given"), (2, "3"), (10, "0"), (11, "1"), (12, "2"), (13, "3")]
 
 
+def test_many_appends_are_folded_into_a_whole_version(spark, workspace, monkeypatch):
+    monkeypatch.setattr(workspace_module, "MAX_PENDING_APPENDS", 2)
+    for number in (3, 4, 4, 5):
+        workspace.append(NOTES, notes(spark, "new", number), tag=f"step-{number}")
+    assert [version.kind for version in workspace.versions(NOTES.name)] == ["append", "append", "full", "append"]
+    assert [row_id for row_id, _ in current(workspace)] == [1, 2, 3, 4, 5]
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, workspace, stop_at):
     stop_at("notes")
     with pytest.raises(InterruptedError):
@@ -81,7 +89,7 @@ def test_the_work_list_survives_its_csv_exactly(spark, odd_dir, out_dir):
 def test_text_files_are_numbered_in_file_order_across_splits(spark, tmp_path):
     lines = [f"line {number}" * (number % 4) for number in range(1, 2001)]
     (tmp_path / "run_log.jsonl").write_text("\n".join(lines) + "\n")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_500}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": 1_500}):
         numbered = sorted(Workspace(spark, tmp_path).read(tables.RUN_LOG_LINES).collect())
     assert numbered == list(enumerate(lines, 1))
 
@@ -110,6 +118,15 @@ def test_outputs_default_to_the_shared_folder(spark, tmp_path):
     assert Path(Workspace(spark, tmp_path).out_dir).parent == Path(spark.conf.get(CHECKPOINT_SETTING))
 
 
+def test_shuffles_grow_with_the_input_unless_their_size_is_set(spark):
+    with changed_settings(spark, {PARTITIONS_SETTING: 3}):
+        size_shuffles(spark, 2**40)
+        assert spark.conf.get(PARTITIONS_SETTING) == "3"
+        spark.conf.unset(PARTITIONS_SETTING)
+        size_shuffles(spark, 2**40)
+        assert spark.conf.get(PARTITIONS_SETTING) == "32768"
+
+
 def test_a_cluster_gets_no_machine_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(JobError, match=CHECKPOINT_SETTING):
