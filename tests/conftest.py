@@ -23,6 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a time zone far from UTC, which no result may depend on."""
     test_settings = {
         "spark.driver.memory": "6g",
+        # Tests run many plans once each, for which the optimizing compiler doesn't pay.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
