@@ -75,8 +75,7 @@ def select(node: ColumnLike, selector: str) -> Column:
 
 def first(node: ColumnLike, *selectors: str) -> Column:
     """The first match of the first selector that matches anything, else null."""
-    found = [F.get(_search(node, selector, patterns.ELEMENT, first_only=True), 0) for selector in selectors]
-    return F.coalesce(*found) if len(found) > 1 else found[0]
+    return F.coalesce(*(F.get(_search(node, each, patterns.ELEMENT, first_only=True), 0) for each in selectors))
 
 
 def count(node: ColumnLike, selector: str) -> Column:
@@ -121,6 +120,11 @@ def texts(node: ColumnLike, selector: str) -> Column:
     return F.transform(select(node, selector), text)
 
 
+def first_text(node: ColumnLike, *selectors: str) -> Column:
+    """The :func:`text` of the element that :func:`first` gives."""
+    return text(first(node, *selectors))
+
+
 def decode(escaped: Column) -> Column:
     """Resolve numeric references, ``&apos;`` and the named entities of HTML 4."""
     in_range = F.regexp_replace(swap(escaped, "&apos;", "&#39;"), _HUGE_REFERENCE, "\ufffd")

@@ -13,7 +13,7 @@ from gleanery.operators.joins import attach
 from gleanery.session import scratch_table
 
 # The most contested keys that are collected in one pass to settle their batches one by one.
-KEYS_PER_PASS = 500_000
+KEYS_PER_PASS = 200_000
 
 
 def batch_no(position: Column, size: int) -> Column:
@@ -29,29 +29,28 @@ def failed_batches(claims: DataFrame, batch_size: int, keys_per_pass: int = KEYS
     A batch fails if it holds a key twice, or one that an earlier *accepted* batch holds, so verdicts
     depend on each other. Only batches that contest a key need deciding. Each pass accepts all that
     come first for each of their keys, and fails their rivals. A long chain of rivals would still take
-    a pass per link, so each pass also settles a bounded number of the earliest batches in order.
+    a pass per link, so a bounded number of the earliest batches left over are then settled in order.
     """
     spark = claims.sparkSession
     uses = scratch_table(claims.groupBy("batch_no", "key").count())
     failed = uses.where("count > 1").select("batch_no").distinct()
-    undecided = uses.drop("count").join(failed, "batch_no", "left_anti")
+    undecided = scratch_table(_contested(uses.drop("count").join(failed, "batch_no", "left_anti")))
     batches_per_pass = max(1, keys_per_pass // batch_size)
+    accepted: list[int] = []
 
     while True:
-        undecided = scratch_table(_contested(undecided))
-        by_batch = undecided.groupBy("batch_no")
-        earliest = by_batch.agg(F.collect_list("key")).orderBy("batch_no").limit(batches_per_pass).collect()
-        accepted, refused = _settle_in_order(earliest)
-        if len(earliest) < batches_per_pass:
-            return failed.union(_batches(spark, refused))
-
-        unrivalled = by_batch.agg(F.expr("every(batch_no = first_batch_no) as leads")).where("leads").drop("leads")
-        winners = unrivalled.union(_batches(spark, accepted))
+        leads = undecided.groupBy("batch_no").agg(F.expr("every(batch_no = first_batch_no) as leads"))
+        winners = leads.where("leads").drop("leads").union(_batches(spark, accepted))
         taken_keys = undecided.join(winners, "batch_no", "left_semi").select("key")
         others = undecided.select("batch_no", "key").join(winners, "batch_no", "left_anti")
         losers = attach(others, taken_keys, ["key"], "left_semi").select("batch_no").distinct()
         failed = scratch_table(failed.union(losers))
-        undecided = others.join(failed, "batch_no", "left_anti")
+        undecided = scratch_table(_contested(others.join(failed, "batch_no", "left_anti")))
+
+        earliest = undecided.groupBy("batch_no").agg(F.collect_list("key")).orderBy("batch_no").take(batches_per_pass)
+        accepted, refused = _settle_in_order(earliest)
+        if len(earliest) < batches_per_pass:
+            return failed.union(_batches(spark, refused))
 
 
 def _contested(claims: DataFrame) -> DataFrame:

@@ -114,16 +114,16 @@ def flat_cards(page: ColumnLike, layout: FlatLayout, *, need_id: bool) -> Column
     def read(card: Column, links: Column) -> Column:
         return record(
             venue_id=or_else(_venue_id(card), ""),
-            name=or_else(_text(card, layout.name), UNKNOWN),
+            name=or_else(markup.first_text(card, layout.name), UNKNOWN),
             type=or_else(markup.attribute(card, "data-type"), "unknown"),
-            rating=or_else(first_number(_text(card, layout.rating)), 0.0),
-            review_count=or_else(first_integer(_text(card, layout.review_count)), 0),
-            address=or_else(_text(card, layout.address), ""),
+            rating=or_else(first_number(markup.first_text(card, layout.rating)), 0.0),
+            review_count=or_else(first_integer(markup.first_text(card, layout.review_count)), 0),
+            address=or_else(markup.first_text(card, layout.address), ""),
             **map_coordinates(link_with(links, MAPS_LINK), layout.coordinates_after),
-            phone=or_else(_text(card, layout.phone) if layout.phone else phone_link(links), ""),
+            phone=or_else(markup.first_text(card, layout.phone) if layout.phone else phone_link(links), ""),
             website=or_else(markup.attribute(markup.first(card, layout.website), "href"), ""),
             cuisine_tags=markup.texts(card, layout.cuisine_tags),
-            price_range=or_else(_text(card, layout.price_range), ""),
+            price_range=or_else(markup.first_text(card, layout.price_range), ""),
             features=markup.texts(card, layout.features),
         )
 
@@ -137,13 +137,13 @@ def badged_cards(page: ColumnLike) -> Column:
         return record(
             **_headline(card, CARD_TITLE),
             url=link_with(links, VENUE_ROOT),
-            address=_text(card, ".venue-address"),
-            rating=first_number(_text(card, ".venue-rating")),
+            address=markup.first_text(card, ".venue-address"),
+            rating=first_number(markup.first_text(card, ".venue-rating")),
             **_signed_coordinates(links),
-            cuisine=_text(card, ".venue-cuisine"),
-            price_range=_text(card, ".venue-price"),
-            hours_status=_text(card, ".venue-hours-text"),
-            distance=_text(card, ".venue-distance"),
+            cuisine=markup.first_text(card, ".venue-cuisine"),
+            price_range=markup.first_text(card, ".venue-price"),
+            hours_status=markup.first_text(card, ".venue-hours-text"),
+            distance=markup.first_text(card, ".venue-distance"),
             features=markup.texts(card, ".venue-features .feature-tag"),
         )
 
@@ -165,7 +165,7 @@ def lenient_cards(page: ColumnLike) -> Column:
         return record(
             **_headline(card, CARD_TITLE, ".venue-title, .listing-title, h3, h2"),
             url=F.coalesce(link_with(links, VENUE_ROOT), F.get(links, 0)),
-            address=_text(card, ".venue-address"),
+            address=markup.first_text(card, ".venue-address"),
             **_signed_coordinates(links),
         )
 
@@ -179,7 +179,7 @@ def has_essentials(card: Column) -> Column:
 
 def card_faults(card: Column) -> Column:
     """What a card element lacks to become a venue."""
-    essentials = {"no_id": _venue_id(card), "no_name": _text(card, CARD_TITLE)}
+    essentials = {"no_id": _venue_id(card), "no_name": markup.first_text(card, CARD_TITLE)}
     return labels_where({fault: or_else(value, "") == "" for fault, value in essentials.items()})
 
 
@@ -222,14 +222,14 @@ def rich_cards(page: ColumnLike, **more_fields: Callable[[Column], Column]) -> C
         lit_icons = markup.count(card, "span.price-range svg.price-range-item.text-yellow-500")
         return record(
             venue_id=_venue_id(card),
-            name=_text(card, f"h4{CARD_TITLE}"),
-            category_label=_text(card, "div.category-label"),
-            description=_text(card, "p.line-clamp-3"),
-            special_notes=_text(card, "p.venue-item-note"),
+            name=markup.first_text(card, f"h4{CARD_TITLE}"),
+            category_label=markup.first_text(card, "div.category-label"),
+            description=markup.first_text(card, "p.line-clamp-3"),
+            special_notes=markup.first_text(card, "p.venue-item-note"),
             image_url=markup.attribute(markup.first(card, "img.card-listing-image"), "src"),
-            rating=first_number(_text(card, "div.mr-1")),
+            rating=first_number(markup.first_text(card, "div.mr-1")),
             review_count=or_else(first_integer(F.get(bracketed_counts, 0)), 0),
-            cuisine_tags=split_tags(_text(card, "div.line-clamp-2")),
+            cuisine_tags=split_tags(markup.first_text(card, "div.line-clamp-2")),
             current_status=let(markup.first(card, "div.venue-hours-text"), _opening_status),
             price_level=F.greatest(F.lit(1), F.least(lit_icons, F.lit(MAX_PRICE_LEVEL))),
             phone=strip(phone_link(markup.hrefs(card))),
@@ -246,9 +246,9 @@ def profile_cards(page: ColumnLike) -> Column:
         return record(
             **_type_and_badges(card),
             href=markup.attribute(markup.first(card, "a.venue-item-link"), "href"),
-            address=_text(card, f'a[href*="{MAPS_LINK}"]'),
+            address=markup.first_text(card, f'a[href*="{MAPS_LINK}"]'),
             maps_url=link_with(markup.hrefs(card), MAPS_LINK),
-            status_text=_text(card, "div.venue-hours-text"),
+            status_text=markup.first_text(card, "div.venue-hours-text"),
             alt_text=markup.attribute(markup.first(card, "img.card-listing-image"), "alt"),
         )
 
@@ -265,7 +265,7 @@ def _read_with_links(cards: Column, read: Callable[[Column, Column], Column]) ->
 
 
 def _headline(card: Column, *title_selectors: str) -> dict[str, Column]:
-    return {"venue_id": _venue_id(card), "name": _text(card, *title_selectors), **_type_and_badges(card)}
+    return {"venue_id": _venue_id(card), "name": markup.first_text(card, *title_selectors), **_type_and_badges(card)}
 
 
 def _type_and_badges(card: Column) -> dict[str, Column]:
@@ -279,7 +279,3 @@ def _signed_coordinates(links: Column) -> dict[str, Column]:
 
 def _venue_id(card: Column) -> Column:
     return markup.attribute(card, "data-id")
-
-
-def _text(card: Column, *selectors: str) -> Column:
-    return markup.text(markup.first(card, *selectors))

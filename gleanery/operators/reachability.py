@@ -16,13 +16,13 @@ from gleanery.operators.joins import attach, broadcast_if_few
 from gleanery.session import materialize, materialize_and_measure
 
 # Numbered pages form chains. Those with at least so many links are walked within a task, in
-# stretches of at most so many pages.
+# stretches of at most so many pages and links. All other links are followed pass by pass.
 LONG_CHAIN_LINKS = 64
 PAGES_PER_STRETCH = 50_000
 MAX_STRETCH_LINKS = 2_000_000
 
 
-def link_depths(links: DataFrame, start: str, long_chain_links: int = LONG_CHAIN_LINKS) -> DataFrame:
+def link_depths(links: DataFrame, start: str) -> DataFrame:
     """``url`` and ``depth`` of everything that distinct links (``url``, ``target``) reach from the start.
 
     Each pass follows the links of the URLs whose depth has just improved. Pagination would make the
@@ -31,7 +31,7 @@ def link_depths(links: DataFrame, start: str, long_chain_links: int = LONG_CHAIN
     """
     links = materialize(links)
     onward = materialize(attach(links, links.selectExpr("url as target").distinct(), ["target"], "left_semi"))
-    chains, chain_counts = materialize_and_measure(_long_chains(onward, long_chain_links), links=F.count("*"))
+    chains, chain_counts = materialize_and_measure(_long_chains(onward), links=F.count("*"))
 
     origin = named(url=F.lit(start), depth=F.lit(0), improved=F.lit(True))
     known, counts = links.sparkSession.range(1, numPartitions=1).select(*origin), {"known": 1, "improved": 1}
@@ -62,10 +62,10 @@ def _stretch(url: str) -> Column:
     return F.xxhash64(without_query(url), F.floor(page / PAGES_PER_STRETCH))
 
 
-def _long_chains(links: DataFrame, min_links: int) -> DataFrame:
+def _long_chains(links: DataFrame) -> DataFrame:
     """The links within stretches that are worth walking and small enough for one task."""
     inner = links.where(_stretch("url") == _stretch("target")).withColumn("stretch", _stretch("url"))
-    sized = inner.groupBy("stretch").count().where(F.col("count").between(min_links, MAX_STRETCH_LINKS))
+    sized = inner.groupBy("stretch").count().where(F.col("count").between(LONG_CHAIN_LINKS, MAX_STRETCH_LINKS))
     return attach(inner, sized, ["stretch"], "left_semi")
 
 

@@ -18,11 +18,11 @@ def venue_detail_scrape(spark: SparkSession, data_dir: str, out_dir: str | None
     workspace = Workspace(spark, data_dir, out_dir)
     venues = venue_details.read_newest(
         read_pages(workspace, "venue"),
-        name=markup.text(markup.first("page", "h1")),
+        name=markup.first_text("page", "h1"),
         links=let(markup.hrefs("page"), lambda links: record(**venue_details.outside_links(links))),
         amenities=markup.texts("page", ".amenities, .features li"),
-        accessibility=markup.text(markup.first("page", ".accessibility-info")),
-        parking=markup.text(markup.first("page", ".parking-info")),
+        accessibility=markup.first_text("page", ".accessibility-info"),
+        parking=markup.first_text("page", ".parking-info"),
     )
     venue_id = non_empty(F.regexp_extract("url", r"-(\d+)\z", 1)).alias("venue_id")
     return workspace.save(
@@ -62,8 +62,8 @@ def venue_page_extras(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     venues = venue_details.read_newest(
         read_pages(Workspace(spark, data_dir, out_dir), "venue"),
-        holiday_hours=markup.text(markup.first("page", ".holiday-hours, .special-hours")),
-        owner_info=markup.text(markup.first("page", ".owner-info, .business-info")),
+        holiday_hours=markup.first_text("page", ".holiday-hours, .special-hours"),
+        owner_info=markup.first_text("page", ".owner-info, .business-info"),
         owner_responses=markup.texts("page", ".owner-response"),
         reviews=markup.texts("page", ".review, .user-review"),
         gallery_images=images(".venue-images, .photo-gallery"),

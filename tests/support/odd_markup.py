@@ -21,7 +21,7 @@ TEXTS = (
     "Fennel Hut",
     "",
     " \n\t&nbsp;",
-    " Süß &amp; Sauer ",
+    "\u2003Süß &amp; Sauer\u00a0",
     "<b>Unclosed Grill",
     "Two <small>(new)</small> Nodes",
     "A<!-- note --> B<br/> C",

@@ -22,7 +22,7 @@ NAMES = (
     " Port Quillon ",
     "Port Quillon",
 )
-FREE_TEXT = ("plain", "", " padded\t", " ", 'say "hi", \\ then\r\ngo\n', "#1 🌱 é", "null", "\\N")
+FREE_TEXT = ("plain", "", " padded\t", "\u00a0", 'say "hi", \\ then\r\ngo\n', "#1 🌱 é", "null", "\\N")
 MESSAGES = (
     "NetworkError: reset", "networkerror", "ParseError: CAPTCHA", "Captcha shown", "ValidationError", "a\nb ", ""
 )
@@ -201,7 +201,7 @@ class OddHarvest(OddMarkup):
                 "hours": struct(current_status=("open_now", "closed", "OPEN_NOW", "")),
                 "pricing": struct(price_range=(-1, 0, 1, 4, 5)),
                 "contact": struct(
-                    phone=("+1 (555) 01-00", " 555 ext. 2", "555 0100", ""),
+                    phone=("+1 (555) 01-00", "\u00a0555 ext. 2", "555\u00a00100", ""),
                     website=urls,
                     email=("a@b.example", "a@b", "a b@c.d", ""),
                 ),

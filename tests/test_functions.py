@@ -16,7 +16,7 @@ def as_list(function):
 
 
 KNOWN_VALUES = {
-    "strip": (text.strip, {"\t a b \n": "a b", "　": "", None: None}),
+    "strip": (text.strip, {"\t a b\u00a0\n": "a b", "\u3000": "", None: None}),
     "title_case": (text.title_case, {"winston-salem": "Winston-Salem", "SÃO o'dell 9a": "São O'Dell 9A"}),
     "first_number": (text.first_number, {"4,5": 4.0, "about 3.25 stars": 3.25, "7.": 7.0, "none": None, "٣": None}),
     "first_integer": (text.first_integer, {"(1,207)": 1, "(81)": 81, "99999999999": None}),
@@ -41,7 +41,7 @@ KNOWN_VALUES = {
         {"/@1,2?q=40.7128,-74.0060": [40.7128, -74.006], "/@1.5,2,17z": [1.5, 2.0], "?faq=1,2": [None, None]},
     ),
     "price_text": (lambda level: venues.price_text(level.cast("int")), {0: "$", 3: "$$$", 5: "$", None: "$"}),
-    "split_tags": (venues.split_tags, {" Thai, ,Raw ,": ["Thai", "Raw"], None: []}),
+    "split_tags": (venues.split_tags, {" Thai, ,Raw\u00a0,": ["Thai", "Raw"], None: []}),
     "slug": (lambda name: venues.slug(name, F.lit("7")), {"Joe's  Café - Bar": "joes-caf-bar-7", " a ": "-a--7"}),
     "clean_phone": (venues.clean_phone, {"Tel. +1 (555) 01-00 ": "+1 (555) 01-00"}),
     "resized_image": (partial(venues.resized_image, size="large"), {"/a/500/87/1.jpg": "/a/1024/87/1.jpg", "/a": "/a"}),

@@ -1,11 +1,14 @@
 """Every job against an independent statement of its result, on sample rows, odd rows and no rows."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
 from gleanery.catalog import equivalent_sql, jobs
+from gleanery.operators import joins
 from gleanery.session import changed_settings
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.frames import AS_ON_LARGE_DATA
@@ -23,14 +26,21 @@ FREE_TEXT = {"card_rejects": "html_sample", "cloud_queue_cycle": "error_message"
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def harvest(request, spark):
-    """A harvest and the selected jobs' results on it. On so few rows jobs mostly wait, so several run at once."""
+    """A harvest and the selected jobs' results on it. The odd one gets the plans of large data.
+
+    On so few rows jobs mostly wait, so several run at once.
+    """
     data_dir = request.getfixturevalue(f"{request.param}_dir")
     selected = {item.name for item in request.session.items}
 
     def run(name):
         return JOBS[name](spark, data_dir).drop(FREE_TEXT.get(name, "")).toArrow()
 
-    with changed_settings(spark, AS_ON_LARGE_DATA if request.param == "odd" else {}), ThreadPoolExecutor(4) as pool:
+    with ExitStack() as stack:
+        if request.param == "odd":
+            stack.enter_context(changed_settings(spark, AS_ON_LARGE_DATA))
+            stack.enter_context(patch.object(joins, "BROADCAST_ROWS", -1))
+        pool = stack.enter_context(ThreadPoolExecutor(4))
         results = {name: pool.submit(run, name) for name in EXACT if f"test_result[{request.param}-{name}]" in selected}
         yield SimpleNamespace(data_dir=data_dir, has_rows=request.param != "empty", results=results)
 

@@ -18,7 +18,7 @@ def random_tree(random, depth):
         leaves = (
             " x ", "&amp;&nbsp;", "é\n", "<br>", "<img class='a'/>", "<span class=a />", "<!-- <div class='a'> -->"
         )
-        return random.choice((*leaves, "<script>'</div><p class=b>'</script>", "1 < 2", "&lt;p&gt;"))
+        return random.choice((*leaves, "<script>'</div><p class=b>'</script>", "1 < 2", "&lt;p&gt;", "y", "z\u00a0"))
     tag = random.choice(("div", "div", "DIV", "span", "p", "a", "divx"))
     attributes = ('class="a"', "class='b a'", 'CLASS="a-b"', "class=b", 'data-x="1"', "data-x", 'data-x-y="1"')
     decoys = ("""title='class="a" >'""", 'alt="</div>"')
@@ -69,10 +69,11 @@ def test_elements_end_at_their_own_end_tag_at_any_depth(spark, depth):
         ("<div><p class=x>open <b>bold</b><br>on</div><div>next</div>", ["openboldon"]),
         ("<p class=x><b>unclosed</p>after", ["unclosed"]),
         ("<div class=x><div><div>in</div></div>cut<a href='/y", ["incut"]),
+        ("<p class=x>stray</b>end</p><br class=x>void</br><p class=x />closed</p>", ["strayend", "", ""]),
         ("<a class=x href=/a/>link</a>", ["link"]),
         ("<p class=x>a<!-- never closed <p class=x>b</p>", ["a"]),
         ("<p class=x>a</p><style>p > b {}<p class=x>b</p>", ["a"]),
-        ("<p class=x>a &#99999999; &amp; b</p>", ["a � & b"]),
+        ("<p class=x>a &#99999999; &amp; b</p>", ["a \ufffd & b"]),
         ("", []),
     ],
 )
