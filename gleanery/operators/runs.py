@@ -9,7 +9,8 @@ from gleanery.functions.expressions import named, or_else
 from gleanery.functions.paths import UNKNOWN
 from gleanery.functions.text import stable_uuid
 from gleanery.keys import LOG_LINE_ORDER
-from gleanery.operators.ordering import least, top_per_key, total, with_earlier
+from gleanery.operators.joins import attach
+from gleanery.operators.ordering import first_per_key, least, top_per_key, total, with_earlier
 from gleanery.operators.rules import required
 from gleanery.session import materialize
 
@@ -120,3 +121,22 @@ def failure_streaks(events: DataFrame, length: int) -> DataFrame:
         "failures",
         "recovered",
     )
+
+
+def updated_alerts(alerts: DataFrame, history: DataFrame, arrivals: DataFrame, length: int) -> DataFrame:
+    """The :func:`failure_streaks` after new events have joined the history, which may hold copies.
+
+    No stretch reaches across a success. So each city's history is cut at its last success before the
+    arrivals: the alerts up to there stand, and only the events from there on are shuffled.
+    """
+    place = F.struct(*LOG_LINE_ORDER)
+    starts = arrivals.groupBy("full_path").agg(F.min("logged_at").alias("since"))
+    # Among successes at one time the first is taken, since a later one may be a mere copy.
+    recency = F.expr("if(success and logged_at < since, struct(logged_at, -line_no), null)")
+    touched = attach(history, starts, ["full_path"], "inner")
+    cuts = materialize(touched.groupBy("full_path", "since").agg(F.max_by(place, recency).alias("cut")))
+
+    recent = attach(history, cuts, ["full_path"], "inner").where("cut is null or logged_at >= cut.logged_at")
+    unsettled = first_per_key(recent, ["digest"], ["line_no"]).where(F.isnull("cut") | (place > F.col("cut")))
+    standing = attach(alerts, cuts, ["full_path"]).where("since is null or struct(alerted_at, line_no) < cut")
+    return failure_streaks(unsettled, length).unionByName(standing.select(alerts.columns))

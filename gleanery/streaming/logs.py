@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.expressions import named
 from gleanery.operators import queue, runs
-from gleanery.operators.joins import KeyedBatch, attach
-from gleanery.operators.ordering import first_per_key
+from gleanery.operators.joins import KeyedBatch
 from gleanery.session import materialize
 from gleanery.sources import run_log
 from gleanery.sources.tables import CITY_QUEUE, RUN_LOG_LINES, SCRAPING_LOGS, Table
@@ -137,18 +136,15 @@ def stream_failure_alerts(
 ) -> DataFrame:
     """Keep a table of alerts for cities that fail several times in a row. Nothing is sent.
 
-    A late line can extend a stretch of failures or break it up, so the alerts of each city that a
-    batch touches are made anew from its history.
+    A late line can extend a stretch of failures or break it up, so a slim history is kept, from
+    which the stretches that a batch can affect are worked out anew.
     """
     workspace = Workspace(spark, data_dir, out_dir)
 
     def update(batch: DataFrame, tag: str) -> None:
-        events = workspace.append(RUN_EVENTS, run_log.distinct_events(workspace, batch, tag), tag=tag)
-        touched = events.select("full_path").distinct()
-        history = attach(workspace.read(RUN_EVENTS), touched, ["full_path"], "left_semi")
-        renewed = runs.failure_streaks(first_per_key(history, ["digest"], ["line_no"]), failures_in_a_row)
-        standing = attach(workspace.read(FAILURE_ALERTS), touched, ["full_path"], "left_anti")
-        workspace.replace(FAILURE_ALERTS, renewed.unionByName(standing), tag=tag)
+        arrivals = workspace.append(RUN_EVENTS, run_log.distinct_events(workspace, batch, tag), tag=tag)
+        alerts, history = workspace.read(FAILURE_ALERTS), workspace.read(RUN_EVENTS)
+        workspace.replace(FAILURE_ALERTS, runs.updated_alerts(alerts, history, arrivals, failures_in_a_row), tag=tag)
 
     run(workspace, "failure_alerts", landed(workspace, RUN_LOG_LINES, files_per_batch), update, poll_minutes)
     return workspace.read(FAILURE_ALERTS)

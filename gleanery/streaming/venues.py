@@ -11,7 +11,7 @@ from gleanery.functions import markup
 from gleanery.functions.expressions import named
 from gleanery.keys import CARD_ORDER, RECORD_ORDER
 from gleanery.operators import cards, profiles, rules, venue_table
-from gleanery.operators.joins import KeyedBatch, attach
+from gleanery.operators.joins import KeyedBatch
 from gleanery.operators.ordering import first_per_key, last_per_key
 from gleanery.session import materialize, spread, together
 from gleanery.sources.responses import failure_sample, unwrap
@@ -31,7 +31,7 @@ FIRST_SIGHTINGS = Table(
 )
 STATUS_HISTORY = Table(
     "venue_status_history",
-    "profile_id bigint, venue_id string, scraped_at timestamp, operational_status string",
+    "profile_id bigint, venue_id string, scraped_at timestamp, operational_status string, batch string",
     key="profile_id",
 )
 VENUE_STATUS = Table(
@@ -131,15 +131,16 @@ def stream_venue_status(
 ) -> DataFrame:
     """Follow each venue's operating status from arriving profiles, counting closures and reopenings.
 
-    A late profile can fall between any two others, so a slim history is kept, and the venues that a
-    batch touches are counted anew from it.
+    A late profile can fall between any two others, so a slim history is kept, from which the
+    counts are corrected.
     """
     workspace = Workspace(spark, data_dir, out_dir)
 
     def update(batch: DataFrame, tag: str) -> None:
-        touched = workspace.append(STATUS_HISTORY, batch, tag=tag).select("venue_id").distinct()
-        history = attach(workspace.read(STATUS_HISTORY), touched, ["venue_id"], "left_semi")
-        workspace.upsert(VENUE_STATUS, profiles.status_changes(history), tag=tag)
+        arrivals = workspace.append(STATUS_HISTORY, batch.withColumn("batch", F.lit(tag)), tag=tag)
+        history = workspace.read(STATUS_HISTORY).where(F.col("batch") != tag)
+        changed = profiles.updated_statuses(workspace.read(VENUE_STATUS), history, arrivals)
+        workspace.upsert(VENUE_STATUS, changed, tag=tag)
 
     sightings = profiles.status_sightings(landed(workspace, VENUE_PROFILES, files_per_batch))
     run(workspace, "venue_status", sightings, update, poll_minutes)

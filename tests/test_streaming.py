@@ -1,5 +1,7 @@
 """Streams give the same tables however their input is cut up, and across stops."""
 
+from itertools import batched
+from operator import itemgetter
 from pathlib import Path
 from random import Random
 
@@ -46,6 +48,23 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, odd_dir, tmp_path, ou
     assert len(list(Path(out_dir).glob("streams/*/commits/[0-9]"))) == 3
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "time_column"),
+    [
+        (stream_venue_status, tables.VENUE_PROFILES, "scraped_at"),
+        (stream_failure_alerts, tables.RUN_LOG_LINES, "line_text"),
+    ],
+)
+def test_batches_that_overlap_in_time_build_on_what_is_settled(spark, odd_dir, tmp_path, job, table, time_column):
+    random = Random(5)
+    # Nearly all log lines start with their time, so their text sorts by it.
+    in_order = sorted(load(odd_dir, table), key=itemgetter(time_column))
+    delayed = sorted(enumerate(in_order), key=lambda numbered: numbered[0] + random.randrange(80))
+    for batch in batched(delayed, 80):
+        land(tmp_path, table, (row for _, row in batch))
+    assert_same_rows(job(spark, tmp_path, files_per_batch=1), run_sql(equivalent_sql(job), odd_dir))
+
+
 def test_a_venue_is_emitted_from_its_first_batch_only(spark, tmp_path, out_dir, stop_at):
     def records(*sightings):
         return [{"record_id": number, "venue_id": venue, "scraped_at": at(day)} for number, venue, day in sightings]
