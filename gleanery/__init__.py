@@ -1,3 +1,10 @@
 """Gleanery turns the landed pages of a restaurant directory into tables, work queues and reports."""
 
-__version__ = "1.0.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "1.1.0"
+
+# Task code travels with its task, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -22,7 +21,8 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # Rows take about ten times the room in memory that they take in Parquet.
 _INPUT_BYTES_PER_PARTITION = 32 << 20
-_MAX_PARTITIONS = 50_000
+# The most partitions that Spark's serialized shuffle can address.
+_MAX_PARTITIONS = 1 << 24
 
 # No job's result depends on these; they suit unattended runs.
 _DEFAULTS = {
@@ -74,14 +74,14 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session without that setting gets a temporary folder instead.
+    Without that setting it is a folder in Spark's warehouse, unless that lies on one machine of a cluster.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/gleanery-scratch"
+        if urlsplit(folder).scheme in ("", "file") and not context.master.startswith("local"):
             raise JobError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="gleanery-")
     if urlsplit(folder).path.rstrip("/") not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder
