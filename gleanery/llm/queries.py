@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.expressions import named
-from gleanery.llm.corpus import read_table
+from gleanery.functions.expressions import holds, named
+from gleanery.llm.corpus import ids_and_texts, read_table
+from gleanery.llm.decontamination import contamination
 from gleanery.llm.encoders import Vocabulary
 from gleanery.llm.exact_dedup import exact_duplicates
+from gleanery.llm.jaccard.join import similarity_groups
+from gleanery.llm.language_model import score_documents, train_language_model
 from gleanery.llm.line_dedup import remove_repeated_chunks
+from gleanery.llm.main_text.extraction import composed_pages, extract_main_text, train_extractor
 from gleanery.llm.packing import cut_pieces, pack
+from gleanery.llm.quality import ACCEPT_FROM, train_quality_model
 from gleanery.llm.token_counts import measure_documents
+from gleanery.session import spread
 
 END_ID = 0
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by trees that are trained on composed layouts."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(pages, train_extractor(composed_pages(spark)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str, *, tokenizer: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = cut_pieces(read_table(spark, data_dir, "documents"), Vocabulary.load(tokenizer), end_id=END_ID)
@@ -28,6 +41,11 @@ def token_counts(spark: SparkSession, data_dir: str, *, tokenizer: str | None =
     return sizes.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group and number of links, at a similarity of 0.9 between three-word shingles."""
+    return similarity_groups(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the chunks of lines that occur earlier, and how much it lost."""
     cleaned = remove_repeated_chunks(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -35,6 +53,39 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", *named(removed_chunks=F.size("removed"), removed_lines=lines))
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the benchmark items of which it repeats 13 words, two substitutions allowed."""
+    return contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of texts that are equal but for white space, and the one that stays."""
     return exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model of all but a held-out tenth, beside a unigram baseline."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 10)
+    model = train_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and verdict, learnt without the labels of a held-out quarter."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
+    model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = spread(ids_and_texts(docs)).select("doc_id", *named(held_out=held_out, score=model.score(F.col("text"))))
+    return scored.withColumn("predicted", (F.col("score") >= ACCEPT_FROM).cast("int"))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether ``doc_id`` falls into one of some even folds. A null id is in none."""
+    return holds(F.crc32(F.col("doc_id").cast("string")) % folds == fold)
