@@ -2,7 +2,7 @@
 
 A *node* is a string that starts with an opening tag: either a whole page as prepared by
 :func:`document`, or an element as returned by :func:`first` and :func:`select`. Searches look
-inside a node, never at its own tag.
+inside a node, never at its own tag, and take time in proportion to the node and to what they return.
 
 Selectors are the CSS subset that scraping needs: ``tag``, ``.class``, ``[attr]``, ``[attr=value]``,
 ``[attr*=value]``, alternatives (``a, b``) and descendants (``a b``). As in ``:is(a, b) c``,
@@ -11,71 +11,63 @@ alternatives bind tighter than descendants.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gleanery.functions import markup_patterns as patterns
-from gleanery.functions.expressions import ColumnLike, let
+from gleanery.functions import tidying
+from gleanery.functions.expressions import ColumnLike, let, record
 from gleanery.functions.text import SPACE, strip, swap
 
-# Stands for a tag while text is decoded, so that a decoded '<' is never taken for one.
-_BREAK = "\uffff"
-# Numeric references past the last assigned character, on which the decoder would give up.
-_HUGE_REFERENCE = r"&#(?:0*+\d{7,}|[xX]0*+\p{XDigit}{6,});"
+_TAG = "<[^>]*+>"
 
 
 def document(html: ColumnLike) -> Column:
-    """Prepare raw markup for searching; null stays null.
+    """Prepare raw markup for searching; null stays null. This is the only step that runs in Python.
 
-    Comments, scripts and styles are blanked, stray angle brackets are escaped, and a tag that the
-    end of the text cuts off is dropped.
+    Spark can't call it from within a lambda, so apply it to a column.
     """
-    tokens = [patterns.RAW_PLAIN, patterns.RAW_COMMENT, patterns.RAW_SCRIPT, patterns.RAW_TAG, "</?[a-zA-Z].*", "<"]
 
-    def tidy(piece: Column) -> Column:
-        inner_brackets_escaped = F.regexp_replace(F.regexp_replace(piece, r"(?!\A)<", "&lt;"), r">(?!\z)", "&gt;")
-        return (
-            F.when(_starts(piece, patterns.PLAIN_TOKEN), piece)
-            .when(_starts(piece, rf"<(?:[!?]|{patterns.SCRIPT_NAME})"), "<!>")
-            .when(_starts(piece, patterns.RAW_TAG), inner_brackets_escaped)
-            .when(_starts(piece, r"<\z"), "&lt;")
-        )
+    @F.arrow_udf("string")
+    def tidy_markup(pages: pa.Array) -> pa.Array:
+        return pa.array(tidying.tidy(pages.to_pylist()), pa.string())
 
-    pieces = F.regexp_extract_all(html, F.lit("(?s)" + "|".join(tokens)), 0)
-    return F.concat(F.lit("<!>"), F.array_join(F.transform(pieces, tidy), ""))
+    return tidy_markup(html)
 
 
-def scripts(html: ColumnLike) -> Column:
-    """The script elements of raw markup, in order, as ``array<struct<type, content>>``."""
-    other = rf"{patterns.RAW_PLAIN}|{patterns.RAW_COMMENT}|(?!<{patterns.SCRIPT_NAME})(?:{patterns.RAW_TAG}|<)"
-    scripts_and_styles = _all(html, rf"(?s)\G(?:{other})*+({patterns.RAW_SCRIPT})")
+def scripts(node: ColumnLike) -> Column:
+    """The script elements, in order, as ``array<struct<type, content>>``."""
     return F.transform(
-        F.filter(scripts_and_styles, lambda element: _starts(element, "(?i:<script)")),
-        lambda element: F.struct(
-            attribute(element, "type").alias("type"),
-            F.regexp_replace(element, rf"\A{patterns.RAW_TAG}|(?i:</script\s*>)\z", "").alias("content"),
-        ),
+        select(node, "script"), lambda script: record(type=attribute(script, "type"), content=attribute(script, tidying.CODE))
     )
 
 
 def raw_content(html: ColumnLike, tag: str) -> Column:
-    """The untouched markup from the first ``tag`` to its end tag or the end; null without the tag."""
-    name = f"(?i:{tag}){patterns.NAME_END}"
+    """Of raw markup, the untouched part from the first ``tag`` to its end tag or the end; null without the tag."""
+    name = rf"(?i:{tag})(?![^\s/>])"
+    code = "|".join(rf"(?i:<{kind}(?![^\s/>]){tidying.TAG_REST}.*?(?:</{kind}\s*>|\z))" for kind in ("script", "style"))
+    token = rf"<!--.*?(?:-->|\z)|<[!?][^>]*+>?|{code}|</?[a-zA-Z](?:{tidying.TAG_REST}|.*+)|<"
 
     def up_to(stop: str) -> str:
-        return rf"(?:[^<]+|(?!{stop})(?:{patterns.RAW_COMMENT}|{patterns.RAW_SCRIPT}|{patterns.RAW_TAG}|<))*+"
+        return rf"(?:[^<]+|(?!{stop})(?:{token}))*+"
 
-    return F.get(_all(html, rf"(?s)\A{up_to(f'<{name}')}<{name}{patterns.RAW_TAG_REST}({up_to(f'</{name}')})"), 0)
+    return F.get(_all(html, rf"(?s)\A{up_to(f'<{name}')}<{name}{tidying.TAG_REST}({up_to(f'</{name}')})"), 0)
 
 
-def select(node: ColumnLike, selector: str) -> Column:
-    """All elements that match, in document order."""
-    return _search(node, selector, patterns.ELEMENT)
+def source(element: ColumnLike) -> Column:
+    """The element as ordinary HTML, for people to read."""
+    return F.regexp_replace(element, r"<[.!][^>]*+>|(</?)\d++ ", "$1")
+
+
+def select(node: ColumnLike, selector: str, made_of: str = "[^<]") -> Column:
+    """All elements that match, in document order; if wanted only those whose text is ``made_of`` a character class."""
+    return _search(node, selector, patterns.element(made_of))
 
 
 def first(node: ColumnLike, *selectors: str) -> Column:
     """The first match of the first selector that matches anything, else null."""
-    return F.coalesce(*(F.get(_search(node, each, patterns.ELEMENT, first_only=True), 0) for each in selectors))
+    return F.coalesce(*(F.get(_search(node, each, patterns.element(), first_only=True), 0) for each in selectors))
 
 
 def count(node: ColumnLike, selector: str) -> Column:
@@ -90,29 +82,29 @@ def has(node: ColumnLike, selector: str) -> Column:
 
 def is_a(element: ColumnLike, selector: str) -> Column:
     """Whether the element itself matches a selector without descendants."""
-    return _starts(element, f"<{patterns.tag_test(selector)}")
+    return F.rlike(element, F.lit(rf"\A<{patterns.tag_test(selector)}"))
 
 
 def attribute(element: ColumnLike, name: str) -> Column:
     """The decoded value of one of the element's own attributes, null if absent."""
-    return F.get(F.transform(_all(element, rf"\A<{patterns.NAME}{patterns.attribute_value(name)}"), decode), 0)
+    return F.get(F.transform(_all(element, rf'\A{patterns.attribute_start(name)}([^"]*+)'), _unescaped), 0)
 
 
 def hrefs(node: ColumnLike) -> Column:
     """The decoded targets of all links, in document order."""
-    link = f"<[aA]{patterns.attribute_value('href')}"
-    return F.transform(_all(node, rf"\G{patterns.skip_to('a[href]')}(?={link})"), decode)
+    links = _search(node, "a[href]", rf'{patterns.attribute_start("href")}([^"]*+")')
+    return F.transform(links, lambda quoted: _unescaped(F.substring_index(quoted, '"', 1)))
 
 
 def text(element: ColumnLike) -> Column:
     """The element's text nodes, each decoded and trimmed, joined with nothing between."""
-    padding = rf"(?s){_BREAK}[{SPACE}{_BREAK}]*|{SPACE}(?<!{SPACE}.){SPACE}*+(?={_BREAK}|\z)"
-    return F.regexp_replace(without_tags(element, _BREAK), padding, "")
+    tags_and_padding = rf"(?s)(?:{_TAG}{SPACE}*+)++|{SPACE}(?<!{SPACE}.){SPACE}*+(?=<|\z)"
+    return let(F.regexp_replace(element, tags_and_padding, ""), _unescaped)
 
 
 def text_content(element: ColumnLike) -> Column:
     """The element's whole decoded text as a browser gives it, trimmed at its two ends only."""
-    return strip(swap(without_tags(element, _BREAK), _BREAK, ""))
+    return strip(without_tags(element, ""))
 
 
 def texts(node: ColumnLike, selector: str) -> Column:
@@ -125,32 +117,32 @@ def first_text(node: ColumnLike, *selectors: str) -> Column:
     return text(first(node, *selectors))
 
 
-def decode(escaped: Column) -> Column:
-    """Resolve numeric references, ``&apos;`` and the named entities of HTML 4."""
-    in_range = F.regexp_replace(swap(escaped, "&apos;", "&#39;"), _HUGE_REFERENCE, "\ufffd")
-    # Commons Text is part of every Spark installation.
-    decoded = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), in_range)
-    return F.when(F.contains(escaped, F.lit("&")), decoded).otherwise(escaped)
+def without_tags(element: ColumnLike, filler: str) -> Column:
+    """The element's decoded text, with the filler wherever tags were."""
+    return let(F.regexp_replace(element, f"(?:{_TAG})++", filler), _unescaped)
 
 
-def without_tags(element: ColumnLike, filler: str) -> Column:
-    """The element's decoded text, with the filler wherever a tag was."""
-    return let(F.regexp_replace(element, "<[^>]*>", filler), decode)
+def _unescaped(escaped: Column) -> Column:
+    plain = swap(escaped, tidying.LAST_EQUALS, "=")
+    for character, reference in reversed(tidying.ESCAPES.items()):
+        plain = swap(plain, reference, character)
+    return F.when(F.contains(escaped, F.lit("&")), plain).otherwise(escaped)
 
 
 def _search(node: ColumnLike, selector: str, capture: str, first_only: bool = False) -> Column:
+    """What is captured at the matches. With ``first_only``, later ones may be missing."""
     scope, target = _split(selector)
-    return F.array_remove(_all_within(node, scope, patterns.search(target, capture, first_only=first_only)), "")
+    return _within(node, scope, patterns.search(target, capture), first_only)
 
 
-def _all_within(node: ColumnLike, scope: str, pattern: str) -> Column:
-    """The pattern's matches in the node, or in its outermost ``scope`` elements if a scope is given."""
+def _within(node: ColumnLike, scope: str, pattern: str, first_only: bool = False) -> Column:
+    """The pattern's captures in the node, or in its outermost ``scope`` elements if a scope is given."""
     if not scope:
-        return _all(node, pattern)
+        return F.array_remove(F.array(F.regexp_extract(node, pattern, 1)) if first_only else _all(node, pattern), "")
     outer, inner = _split(scope)
-    passed_over = rf"(?:\A<|[^<]+|<(?!{patterns.tag_test(inner)}))*+"
-    scopes = _all_within(node, outer, rf"\G{passed_over}{patterns.ELEMENT}")
-    return F.flatten(F.transform(scopes, lambda element: _all(element, pattern)))
+    passed_over = rf"(?:\A<|[^<]++|<(?!{patterns.tag_test(inner)}))*+"
+    scopes = _within(node, outer, f"{passed_over}{patterns.element()}?")
+    return F.flatten(F.transform(scopes, lambda element: _within(element, "", pattern, first_only)))
 
 
 def _split(selector: str) -> tuple[str, str]:
@@ -160,7 +152,3 @@ def _split(selector: str) -> tuple[str, str]:
 
 def _all(markup: ColumnLike, pattern: str) -> Column:
     return F.regexp_extract_all(markup, F.lit(pattern))
-
-
-def _starts(markup: ColumnLike, pattern: str) -> Column:
-    return F.rlike(markup, F.lit(rf"\A(?:{pattern})"))

@@ -1,4 +1,4 @@
-"""The Java regular expressions behind :mod:`gleanery.functions.markup`.
+"""The Java regular expressions that search the markup which :mod:`gleanery.functions.tidying` writes.
 
 Repetitions over groups are possessive throughout. Java runs those as loops, so long pages neither
 backtrack nor overflow the stack.
@@ -8,118 +8,44 @@ from __future__ import annotations
 
 import re
 
-NAME = r"(?>[a-zA-Z][^\s/>]*)"
-NAME_END = r"(?![^\s/>=])"
-
-# Tokens of raw markup, where quoted attribute values may hold angle brackets.
-SCRIPT_NAME = rf"(?i:script|style){NAME_END}"
-RAW_TAG_REST = r"""(?:[^>=]+|=\s*+(?:"[^"]*"|'[^']*')?)*+>"""
-RAW_TAG = rf"</?[a-zA-Z]{RAW_TAG_REST}"
-RAW_COMMENT = r"<!--.*?(?:-->|\z)|<[!?][^>]*>"
-RAW_SCRIPT = "|".join(rf"(?i:<{tag}{NAME_END}{RAW_TAG_REST}.*?(?:</{tag}\s*>|\z))" for tag in ("script", "style"))
-# Text or an ordinary tag, which need no tidying, and a stretch of them: usually most of a page.
-PLAIN_TOKEN = (
-    rf"[^<]+|<(?!{SCRIPT_NAME})/?[a-zA-Z]"
-    r"""(?:[^<>=]+|=\s*+(?:"[^"<>]*"|'[^'<>]*'|(?!["'])))*+>"""
-)
-RAW_PLAIN = f"(?:{PLAIN_TOKEN})++"
+_SELECTOR_PART = re.compile(r"""\.([\w-]+)|\[([\w-]+)(?:(\*?=)["']?([^\]"']+)["']?)?\]""")
+_VALUE_SHAPES = {"": "", "=": '{}"', "*=": '[^"]*?{}', "~=": r'(?:[^"]*?\s)??{}[\s"]'}
 
-# Everything below reads tidied markup, where each '<' opens a tag and the next '>' closes it.
-_VOID_TAG = rf"<(?i:area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr){NAME_END}[^>]*>"
-_WAS_SELF_CLOSED = r"""(?<=/>)(?<=[\s"']/>|<\w{1,10}/>)"""
-_NESTING_IN_ONE_PASS = 8
-# A look-behind must name a greatest length.
-_ANY_LENGTH = 2**30
 
-_SELECTOR_PART = re.compile(r"""\.([\w-]+)|\[([\w-]+)(?:(\*?=)["']?([^\]"']+)["']?)?\]""")
-_VALUE_SHAPES = {"=": "{value}", "*=": "{any}*{value}{any}*", "~=": r"(?:{any}*\s)??{value}(?:\s{any}*)?"}
+def element(characters: str = "[^<]") -> str:
+    """A whole element as group 1, if its text has only the given characters."""
+    return rf"(<(\d++ )[^>]*+>(?:{characters}++|<(?!/\2)[^>]*+>)*+</[^>]*+>)"
 
 
 def tag_test(selector: str) -> str:
-    """What follows the ``<`` of an opening tag that one of the comma-separated selectors matches."""
+    """What follows the ``<`` of a start tag that one of the comma-separated selectors matches."""
     alternatives = []
     for compound in selector.split(","):
         tag = _SELECTOR_PART.sub("", compound).strip()
         if not compound.strip() or not re.fullmatch(r"[\w-]*", tag):
             raise ValueError(f"unsupported selector: {compound!r}")
-        test = f"(?i:{tag}){NAME_END}" if tag else NAME
+        test = f"{tag.lower()}(?=[ >])" if tag else ""
         for class_name, name, operator, value in _SELECTOR_PART.findall(compound):
-            wanted = _value_test("~=", class_name) if class_name else _value_test(operator, value)
-            test += f"(?={_attribute_name(name or 'class')}{wanted})"
+            wanted = re.escape((class_name or value).replace("&", "&amp;"))
+            test += f"(?={attribute_start(name or 'class')}{_VALUE_SHAPES['~=' if class_name else operator].format(wanted)})"
         alternatives.append(test)
-    return f"(?:{'|'.join(alternatives)})"
+    return rf"\d++ (?:{'|'.join(alternatives)})"
 
 
-def skip_to(selector: str) -> str:
-    """From the start of one tag to the start of the next tag that the selector matches."""
-    return rf"<(?>[^<]*)(?:<(?!{tag_test(selector)})[^<]*)*+(?=<)"
+def attribute_start(name: str) -> str:
+    """From within a start tag to the start of an attribute's value."""
+    return f'[^>]*? {name.lower()}="'
 
 
-def search(selector: str, capture: str, *, first_only: bool = False) -> str:
+def search(selector: str, capture: str) -> str:
     """Apply ``capture`` at the tags that the selector matches, skipping the tag that the markup starts with.
 
-    Group 1 may also come back empty, for a near miss. With ``first_only`` later matches may be missing.
-
-    If the selector names a class or a value, the pattern starts with that text, which Java finds by
-    Boyer-Moore search faster than it can go from tag to tag. From there it looks back to the nearest ``<``.
-    """
-    parts = _SELECTOR_PART.findall(selector)
-    words = [class_name or value for class_name, _, operator, value in parts if class_name or operator == "="]
-    if "," in selector or not words:
-        return (r"\A" if first_only else r"\G") + f"{skip_to(selector)}(?={capture})"
-    at_tag = rf"(?:(?!\A)(?=<{tag_test(selector)})(?={capture}))?+"
-    return rf"{re.escape(words[-1])}(?![\w-])(?<=(?=<){at_tag}<[^<]{{0,{_ANY_LENGTH}}}?)[^<]*"
-
-
-def attribute_value(name: str) -> str:
-    """From the end of a tag name to an attribute's value, captured without its quotes."""
-    return rf"""{_attribute_name(name)}(?:\s*=\s*["']?)?+((?<=")[^"]*|(?<=')[^']*|(?<=[=\s])[^\s>]*|)"""
-
-
-def _attribute_name(name: str) -> str:
-    wanted = f"(?i:{name}){NAME_END}"
-    other = r"""[^\s/>=]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?"""
-    return rf"[\s/]*+(?:(?!{wanted}){other}[\s/]*)*+{wanted}"
-
-
-def _value_test(operator: str, value: str) -> str:
-    if not operator:
-        return ""
-    value = re.escape(value)
-    quoted = [quote + _VALUE_SHAPES[operator].format(value=value, any=f"[^{quote}]") + quote for quote in "\"'"]
-    bare = _VALUE_SHAPES["*=" if operator == "*=" else "="].format(value=value, any=r"""[^\s>"']""")
-    return rf"\s*=\s*(?:{'|'.join(quoted)}|{bare}[\s>])"
-
-
-def _content_and_end_tag(group: str) -> str:
-    """The rest of an element in one pass, if elements of the same name nest only a few deep in it."""
-    name = rf"(?i:\k<{group}>)[\s/>]"
-    content = nested = ""
-    for _ in range(_NESTING_IN_ONE_PASS):
-        content = rf"(?:[^<]+|<(?!/?{name}){nested})*+</[^>]*>"
-        nested = rf"|<\w[^>]*>(?:(?<=/>)|{content})"
-    return content
-
-
-def _element_at_any_depth() -> str:
-    """The slower way for deeper nesting.
-
-    Group 3 holds all markup after the presumed end tag. Each opening tag of the same name that is
-    met before that point moves it on by one end tag.
+    If the selector names a class, the pattern starts with its marker, which Java finds by Boyer-Moore
+    search faster than it can go from tag to tag.
     """
-    name = rf"(?i:\k<tag>){NAME_END}"
-    at_end = r"\3\z"
-    move_end = rf"(?=(?:.*?(?={at_end}))?+.*?</{name}[^>]*>(.*))"
-    return rf"(?:(?!{at_end})<{name}[^>]*>(?:(?<=/>)|{move_end})(?:(?!{at_end}|<{name}).)*+)++(?={at_end})"
-
-
-def _element() -> str:
-    named = rf"(?=<(?<tag>{NAME}))"
-    closed = rf"<[^>]*>(?:{_WAS_SELF_CLOSED}|{_content_and_end_tag('tag')})"
-    child = rf"<(?<child>{NAME})[^>]*>(?:{_WAS_SELF_CLOSED}|{_content_and_end_tag('child')})?"
-    unclosed = rf"<[^>]*>(?:[^<]+|<!>|{_VOID_TAG}|{child})*+"
-    return rf"((?s){_VOID_TAG}|{named}(?:{closed}|{_element_at_any_depth()}|{unclosed}))"
-
-
-# A whole element as group 1, from its '<'. One without an end tag runs to the end of its parent.
-ELEMENT = _element()
+    test = tag_test(selector)
+    classes = [class_name for class_name, *_ in _SELECTOR_PART.findall(selector) if class_name]
+    if classes and "," not in selector:
+        return rf"<\.{max(classes, key=len)}>(?:<\.[^>]*+>)*+(?=<{test})(?={capture})"
+    # This matches even where nothing is captured, or Java would try again from every later tag.
+    return rf"<[^<]*+(?:<(?!{test})[^<]*+)*+(?:(?={capture})|)"

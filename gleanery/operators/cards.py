@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gleanery.functions import markup
 from gleanery.functions.expressions import ColumnLike, holds, labels_where, let, or_else, record
 from gleanery.functions.paths import UNKNOWN
-from gleanery.functions.text import first_integer, first_number, matches_whole, non_empty, strip
+from gleanery.functions.text import SPACE, first_integer, first_number, matches_whole, non_empty, strip
 from gleanery.functions.venues import MAX_PRICE_LEVEL, link_with, map_coordinates, phone_link, split_tags
 from gleanery.settings import MAPS_LINK, VENUE_ROOT
 
@@ -108,8 +108,11 @@ def matching_selector(page: ColumnLike) -> Column:
     )
 
 
-def flat_cards(page: ColumnLike, layout: FlatLayout, *, need_id: bool) -> Column:
-    """Flat venue records, with stand-ins for absent fields. Without a phone selector, ``tel:`` links count."""
+def flat_cards(page: ColumnLike, layout: FlatLayout, *, need_id: bool, thousands: bool = False) -> Column:
+    """Flat venue records, with stand-ins for absent fields. Without a phone selector, ``tel:`` links count.
+
+    A review count of '1,450' is read as 1 unless ``thousands`` separators are allowed.
+    """
 
     def read(card: Column, links: Column) -> Column:
         return record(
@@ -117,7 +120,7 @@ def flat_cards(page: ColumnLike, layout: FlatLayout, *, need_id: bool) -> Column
             name=or_else(markup.first_text(card, layout.name), UNKNOWN),
             type=or_else(markup.attribute(card, "data-type"), "unknown"),
             rating=or_else(first_number(markup.first_text(card, layout.rating)), 0.0),
-            review_count=or_else(first_integer(markup.first_text(card, layout.review_count)), 0),
+            review_count=or_else(first_integer(markup.first_text(card, layout.review_count), thousands=thousands), 0),
             address=or_else(markup.first_text(card, layout.address), ""),
             **map_coordinates(link_with(links, MAPS_LINK), layout.coordinates_after),
             phone=or_else(markup.first_text(card, layout.phone) if layout.phone else phone_link(links), ""),
@@ -218,7 +221,8 @@ def rich_cards(page: ColumnLike, **more_fields: Callable[[Column], Column]) -> C
     """The descriptive fields of the cards on city pages, and what the given readers find in each."""
 
     def read(card: Column) -> Column:
-        bracketed_counts = F.filter(markup.texts(card, "div"), lambda text: matches_whole(text, r"\(\d{1,9}\)"))
+        numbers = F.transform(markup.select(card, "div", made_of=rf"[\d(){SPACE}]"), markup.text)
+        bracketed_counts = F.filter(numbers, lambda text: matches_whole(text, r"\(\d{1,9}\)"))
         lit_icons = markup.count(card, "span.price-range svg.price-range-item.text-yellow-500")
         return record(
             venue_id=_venue_id(card),

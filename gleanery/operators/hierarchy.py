@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions import markup
-from gleanery.functions.expressions import named
+from gleanery.functions.expressions import named, once
 from gleanery.functions.paths import site_path, without_query
 from gleanery.functions.text import SPACE, strip
 from gleanery.keys import PAGE_ORDER
@@ -46,8 +46,9 @@ def _counted_links(pages: DataFrame, depth: int) -> DataFrame:
         *PAGE_ORDER,
         F.col("url").alias("page_url"),
         F.posexplode(markup.select("page", "a[href]")).alias("link_no", "link"),
-    ).withColumns({"href": markup.attribute("link", "href"), "text": markup.text("link")})
-    return links.where(F.rlike("href", F.lit(target)) & F.rlike("text", F.lit(_COUNTED))).withColumns(
+    ).withColumn("href", once(markup.attribute("link", "href")))
+    deep_enough = links.where(F.rlike("href", F.lit(target))).withColumn("text", once(markup.text("link")))
+    return deep_enough.where(F.rlike("text", F.lit(_COUNTED))).withColumns(
         {
             "state_path": F.regexp_extract("href", target, 1),
             "name": strip(F.regexp_extract("text", _COUNTED, 1)),

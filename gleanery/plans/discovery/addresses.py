@@ -32,7 +32,7 @@ def resolve_city_paths(spark: SparkSession, data_dir: str, out_dir: str | None =
     pages = read_pages(Workspace(spark, data_dir, out_dir), "city").withColumn("url_path", paths.site_path("url"))
     breadcrumb_path = let(F.try_element_at(markup.select("page", ".breadcrumb li"), F.lit(-1)), path_of)
     offers = F.transform(
-        markup.scripts("html")["content"],
+        markup.scripts("page")["content"],
         lambda script: F.when(mentions(script, "path"), F.regexp_extract(script, _QUOTED_PATH, 1)),
     )
     script_path = F.coalesce(F.get(F.filter(offers, lambda offer: offer.contains("/")), 0), "url_path")

@@ -17,7 +17,7 @@ from gleanery.operators.ordering import numbered
 from gleanery.session import materialize
 from gleanery.settings import AS_OF
 from gleanery.sinks.documents import group_documents, stamp
-from gleanery.sources.pages import read_pages, read_raw_pages
+from gleanery.sources.pages import read_pages
 from gleanery.sources.tables import VENUE_PROFILES
 from gleanery.workspace import Workspace
 
@@ -80,8 +80,8 @@ def json_ld_entries(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     An item list gives a row per item, and any other object a row for itself.
     """
-    structured = F.filter(markup.scripts("html"), lambda script: script["type"] == "application/ld+json")
-    blocks = read_raw_pages(Workspace(spark, data_dir, out_dir)).select(
+    structured = F.filter(markup.scripts("page"), lambda script: script["type"] == "application/ld+json")
+    blocks = read_pages(Workspace(spark, data_dir, out_dir)).select(
         "page_id", F.posexplode(structured["content"]).alias("block", "text")
     )
     objects = json_values.with_parsed(blocks.where(json_values.opens_object("text")), "text", "object")

@@ -35,12 +35,11 @@ def card_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     workspace = Workspace(spark, data_dir, out_dir)
     examined = F.transform(
         markup.select(markup.document("markup"), cards.LISTING_CARD),
-        lambda card, index: record(
-            card_no=index + 1, faults=cards.card_faults(card), html_sample=preview(card, SAMPLE_LENGTH)
-        ),
+        lambda card, index: record(card_no=index + 1, faults=cards.card_faults(card), card=card),
     )
     faulty = read_responses(workspace).select("response_id", "city_path", F.inline(examined)).where("size(faults) > 0")
-    rejects = faulty.select("response_id", "card_no", "city_path", "faults", "html_sample").distinct()
+    sample = preview(markup.source("card"), SAMPLE_LENGTH).alias("html_sample")
+    rejects = faulty.select("response_id", "card_no", "city_path", "faults", sample).distinct()
     return workspace.quarantine("faulty_cards", rejects)
 
 

@@ -1,5 +1,6 @@
 """Element selection by regular expressions, against a real parser and on hand-picked cases."""
 
+import time
 from random import Random
 
 import pytest
@@ -13,17 +14,19 @@ SELECTORS = ("div", "div.a", ".a.b", "span, p.b", "[data-x]", "[data-x=1]", "[cl
 
 
 def random_tree(random, depth):
-    """Made-up, well-nested markup with misleading attributes, comments and scripts."""
+    """Made-up markup with misleading attributes, comments and scripts, and dropped and misplaced end tags."""
     if depth == 0 or random.random() < 0.2:
         leaves = (
             " x ", "&amp;&nbsp;", "é\n", "<br>", "<img class='a'/>", "<span class=a />", "<!-- <div class='a'> -->"
         )
-        return random.choice((*leaves, "<script>'</div><p class=b>'</script>", "1 < 2", "&lt;p&gt;", "y", "z\u00a0"))
+        references = ("&dollar;4&period;5", "&amp &nbsp&#39", "Joe&#146;s", '&star;"&amp;lt;', "&nosuch;")
+        return random.choice((*leaves, *references, "<script>'</div><p class=b>'</script>", "1 < 2", "&lt;p&gt;", "y", "z\u00a0"))
     tag = random.choice(("div", "div", "DIV", "span", "p", "a", "divx"))
     attributes = ('class="a"', "class='b a'", 'CLASS="a-b"', "class=b", 'data-x="1"', "data-x", 'data-x-y="1"')
-    decoys = ("""title='class="a" >'""", 'alt="</div>"')
+    decoys = ("""title='class="a" >'""", 'alt="</div>"', 'alt="x class="', 'class="&#97;&#32;b"', "data-x=&#x31;")
     opening = " ".join([tag, *random.sample(attributes + decoys, random.randrange(3))])
-    return f"<{opening}>{''.join(random_tree(random, depth - 1) for _ in range(random.randrange(4)))}</{tag}>"
+    closing = random.choice([f"</{tag}>"] * 7 + ["", "</div>", f"</span></{tag}>"])
+    return f"<{opening}>{''.join(random_tree(random, depth - 1) for _ in range(random.randrange(4)))}{closing}"
 
 
 def texts(spark, html, selector):
@@ -75,12 +78,38 @@ def test_elements_end_at_their_own_end_tag_at_any_depth(spark, depth):
         ("<p class=x>a</p><style>p > b {}<p class=x>b</p>", ["a"]),
         ("<p class=x>a &#99999999; &amp; b</p>", ["a \ufffd & b"]),
         ("", []),
+        ("<li><div class=x>one</li><li>two</li></div>", ["one"]),
+        ("<div><p class=x>a" + "<span>" * 40 + "b" + "</span>" * 40 + "TAIL</div>out", ["abTAIL"]),
+        ("<p class=x>&dollar;4&period;5&star; &amp &#39 Joe&#146;s&nbsp</p>", ["$4.5☆ & ' Joe’s"]),
+        ("<title class=x>a <b>&amp;</title>", ["a <b>&"]),
     ],
 )
 def test_broken_markup_is_read_as_far_as_it_goes(spark, html, expected):
     assert texts(spark, html, ".x") == expected
 
 
+def test_attributes_are_decoded_before_they_are_compared(spark):
+    html = '<a href="&#x2F;reviews&#x2F;hut-1?a=1&copy=2&amp;b=">Hut</a>'
+    assert texts(spark, html, 'a[href*="/reviews/"]') == ["Hut"]
+    assert evaluate(spark, lambda value: markup.hrefs(markup.document(value)), [html]) == [["/reviews/hut-1?a=1&copy=2&b="]]
+
+
+@pytest.mark.parametrize("wrapper", ["<li>{}</li>", "{}"], ids=["closed by the parent", "never closed"])
+def test_the_time_for_unclosed_cards_grows_with_the_page(spark, wrapper):
+    def read(html):
+        page = markup.document(html)
+        return F.array(F.size(markup.texts(page, ".x .name")), F.length(markup.first_text(page, "div.x")))
+
+    def seconds(cards):
+        started = time.perf_counter()
+        html = wrapper.format(f"<div class=x><div class=name>{'<b>word</b> ' * 60}</div>") * cards
+        assert evaluate(spark, read, [html])[0][0] == cards
+        return time.perf_counter() - started
+
+    seconds(500)
+    assert seconds(4_000) < 20 * seconds(500)
+
+
 def test_a_very_long_page_is_read_whole(spark):
     items = "".join(f"<li class='item'><b>{number}</b></li><!-- -->" for number in range(50_000))
     assert texts(spark, f"<ul class=all>{items}</ul>", ".all .item") == list(map(str, range(50_000)))
@@ -103,7 +132,8 @@ def test_absent_differs_from_empty(spark):
 
 def test_scripts_and_raw_content_pass_over_comments(spark):
     html = "<!--<body><script>a</script>--><style>b</style><body x='>'><script type=j>'</body>'</script>&amp;</body>c"
-    assert evaluate(spark, markup.scripts, [html]) == [[{"type": "j", "content": "'</body>'"}]]
+    scripts = evaluate(spark, lambda value: markup.scripts(markup.document(value)), [html])
+    assert scripts == [[{"type": "j", "content": "'</body>'"}]]
     assert evaluate(spark, lambda value: markup.raw_content(value, "body"), [html, "<p>"]) == [
         "<script type=j>'</body>'</script>&amp;",
         None,

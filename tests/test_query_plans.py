@@ -47,13 +47,13 @@ def test_filters_and_projections_reach_the_scan(spark, sample_dir, name, pushed,
 @pytest.mark.parametrize(
     "name", ["lenient_listing_scrape", "pagination_audit", "extraction_coverage", "weekly_hours", "selector_usage"]
 )
-def test_markup_is_parsed_once_in_the_jvm_and_not_shuffled_by_key(spark, sample_dir, name):
+def test_markup_is_parsed_once_and_not_shuffled_by_key(spark, sample_dir, name):
     plan = operators(spark, sample_dir, name)
     text = plan[0][1].toString()
     shuffled = [node.schema().simpleString() for kind, node in plan if "Exchange hash" in node.simpleString(1)]
     assert shuffled and not any(re.search(r"\b(body|html|markup|page):", schema) for schema in shuffled)
-    assert text.count("parseJson(") <= 1 and text.count("concat(<!>") == 1
-    assert not any("Python" in kind or "Pandas" in kind for kind, _ in plan)
+    assert text.count("parseJson(") <= 1 and text.count("tidy_markup(") == 1
+    assert [kind for kind, _ in plan if "Python" in kind or "Pandas" in kind] == ["ArrowEvalPython"]
 
 
 @pytest.mark.parametrize(
