@@ -15,6 +15,7 @@ from gleanery.operators.joins import attach
 from gleanery.operators.queue import counts_per_priority
 from gleanery.session import materialize
 from gleanery.settings import AS_OF
+from gleanery.sinks.city_folders import folder_name, save_in_folders
 from gleanery.sources.listings import read_listings
 from gleanery.sources.responses import read_responses
 from gleanery.sources.tables import CITY_TRACKER
@@ -77,5 +78,5 @@ def city_threshold_analysis(spark: SparkSession, data_dir: str, out_dir: str | N
             ),
         )
     )
-    workspace.save("city_analyses", analyses.orderBy("state", "city", "line_no"), "json", partition_by=["state"])
+    save_in_folders(workspace, "city_analyses", analyses, "json", ["city", "line_no"], state_key=folder_name("state"))
     return analyses

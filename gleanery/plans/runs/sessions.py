@@ -15,7 +15,7 @@ from gleanery.keys import CALL_ORDER
 from gleanery.operators.batches import batch_no
 from gleanery.session import materialize
 from gleanery.settings import AS_OF, CUSTOM_CITIES
-from gleanery.sinks.documents import stamp
+from gleanery.sinks.documents import save_results
 from gleanery.sources.calls import parse_requests, parse_results
 from gleanery.sources.config import read_config
 from gleanery.sources.tables import SCRAPE_CALLS
@@ -40,8 +40,7 @@ def load_city_config(spark: SparkSession, data_dir: str, out_dir: str | None = N
             *(F.expr(f"count_if(mode = '{mode}') > 0 as is_{mode}") for mode in ("priority", "test", "all")),
         )
     )
-    without_url = sorted(row.city for row in names.where("url is null").collect())
-    workspace.report("city_config", {"names_without_url": without_url})
+    workspace.save("reports/names_without_url", names.where("url is null").select("city"), "json")
     return names.where("is_all").drop("is_all")
 
 
@@ -64,7 +63,7 @@ def config_scrape_session(
         raise JobError(f"unknown mode {', '.join(sorted(unknown_modes))}; choose from {', '.join(MODES)}")
     workspace = Workspace(spark, data_dir, out_dir)
     config = read_config(workspace)
-    # The window and the lists below are over the names in one configuration file.
+    # The window is over the names in one configuration file.
     known_so_far = F.count("url").over(Window.partitionBy("mode").orderBy("place"))
     chosen = (
         config.listed(custom=split_tags(F.lit(cities)))
@@ -86,13 +85,11 @@ def config_scrape_session(
 
     documents = session.groupBy("mode").agg(
         *named(
-            **stamp(as_of),
             batch_size=F.lit(batch_size),
             total_cities=F.count("*"),
             successful_cities=F.expr("count_if(outcome = 'succeeded')"),
             failed_cities=F.expr("count_if(outcome = 'failed')"),
-            results=F.sort_array(F.collect_list(F.struct("place", "city", "url", "batch_no", "outcome", "result"))),
         )
     )
-    workspace.save("sessions", documents, "json")
+    save_results(workspace, "sessions", documents, session, folder=F.col("mode"), order=["place"], as_of=as_of)
     return session.select("mode", "city", "url", "batch_no", "outcome")

@@ -16,7 +16,8 @@ from gleanery.operators import cards, profiles
 from gleanery.operators.ordering import numbered
 from gleanery.session import materialize
 from gleanery.settings import AS_OF
-from gleanery.sinks.documents import group_documents, stamp
+from gleanery.sinks.city_folders import folder_name
+from gleanery.sinks.documents import save_results, stamp, summary_documents
 from gleanery.sources.pages import read_pages
 from gleanery.sources.tables import VENUE_PROFILES
 from gleanery.workspace import Workspace
@@ -58,7 +59,9 @@ def rich_listing_scrape(
     venues = cards.one_row_per_card(pages, ["page_id"], named(city_path=site_path(without_query("url"))))
     price = price_text(F.col("price_level")).alias("price_text")
     venues = materialize(venues.select(F.expr("* except (phone, city_path)"), price, "phone", "city_path"))
-    workspace.save("rich_listings", group_documents(venues, ["city_path"], ["page_id", "card_no"], as_of), "json")
+    documents = summary_documents(venues.groupBy("city_path").agg(F.count("*").alias("total_restaurants")), ["city_path"])
+    layout = {"folder": folder_name("city_path"), "order": ["page_id", "card_no"]}
+    save_results(workspace, "rich_listings", documents, venues, **layout, as_of=as_of)
     return venues.drop("city_path")
 
 

@@ -20,8 +20,8 @@ from gleanery.operators.pagination import MAX_PAGES
 from gleanery.operators.summaries import record_summary
 from gleanery.session import materialize, materialize_and_measure, together
 from gleanery.settings import AS_OF
-from gleanery.sinks.city_folders import MIN_FOLDER_ROWS, save_by_city
-from gleanery.sinks.documents import group_documents, stamp
+from gleanery.sinks.city_folders import folder_name, run_folder_name, save_in_folders
+from gleanery.sinks.documents import save_results, summary_documents
 from gleanery.sources.responses import failure_reason, read_responses
 from gleanery.sources.tables import RESTAURANTS
 from gleanery.workspace import Workspace
@@ -61,17 +61,16 @@ def paged_city_scrape(
     max_pages: int = MAX_PAGES,
     csv_dir: str | None = None,
     json_dir: str | None = None,
-    min_folder_rows: int = MIN_FOLDER_ROWS,
+    thousands: bool = False,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Follow each run's pages until one is short, and write its flat venue records as CSV and as JSON.
 
     Without ``city_paths`` all cities are scraped; a named city without any landed page fails the job.
-    A run that yields nothing gets an error document.
+    A run that yields nothing gets an error document. With ``thousands``, '1,450' reviews are 1450 and not 1.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    chosen = F.col("city_path").isin(*city_paths) if city_paths else F.lit(True)
-    pages = materialize(_flat_pages(workspace, max_pages, chosen))
+    pages = materialize(flat_pages(workspace, max_pages, city_paths, thousands))
     if city_paths:
         landed = {row.city_path for row in pages.select("city_path").distinct().collect()}
         if missing := sorted(set(city_paths) - landed):
@@ -79,22 +78,19 @@ def paged_city_scrape(
 
     records = cards.one_row_per_card(pages.where("reached"), [*RUN, "page_number"], named(scraped_at="fetched_at"))
     csv_space, json_space = (Workspace(spark, data_dir, folder or workspace.out_dir) for folder in (csv_dir, json_dir))
-    in_order = ["run_id", *_PLACE_IN_RUN]
+    documents, folder = _run_documents(pages, records), run_folder_name()
     together(
         spark,
-        lambda: save_by_city(csv_space, "paged_records", records, "csv", order=in_order, min_rows=min_folder_rows),
-        lambda: json_space.save("paged_results", _run_documents(pages, records, as_of), "json"),
+        lambda: save_in_folders(csv_space, "paged_records", records, "csv", _PLACE_IN_RUN, run=folder),
+        lambda: save_results(
+            json_space, "paged_results", documents, records, folder=folder, order=_PLACE_IN_RUN, as_of=as_of
+        ),
     )
     return records
 
 
 def linked_city_scrape(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    max_pages: int = 10,
-    min_folder_rows: int = MIN_FOLDER_ROWS,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_pages: int = 10
 ) -> DataFrame:
     """Follow each run's next-page markers, and write the venues with an id and a name as CSV per city."""
     workspace = Workspace(spark, data_dir, out_dir)
@@ -109,7 +105,8 @@ def linked_city_scrape(
         top_rated=F.count_if("is_top"),
         partners=F.count_if("is_partner"),
     )
-    save_by_city(workspace, "linked_records", venues, "csv", order=["run_id", *_PLACE_IN_RUN], min_rows=min_folder_rows)
+    in_order = ["run_id", *_PLACE_IN_RUN]
+    save_in_folders(workspace, "linked_records", venues, "csv", in_order, city=folder_name("city_path"))
     workspace.report("linked_records", totals)
     return venues
 
@@ -135,7 +132,7 @@ def paged_scrape_to_restaurants(
     Cards that break the table's constraints are quarantined, and each venue's last remaining card wins.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    pages = _flat_pages(workspace, max_pages, F.lit(True)).where("reached")
+    pages = flat_pages(workspace, max_pages).where("reached")
     context = ["response_id", "city_path", "page_number", *named(scraped_at="fetched_at")]
     checked = materialize(venue_table.check_cards(cards.one_row_per_card(pages, context)))
     workspace.quarantine("cards", rules.rejected(checked))
@@ -146,20 +143,23 @@ def paged_scrape_to_restaurants(
     return stored.select("venue_id", "name", "type", "rating", "price_range", "city_path", "scraped_at", "action")
 
 
-def _run_documents(pages: DataFrame, records: DataFrame, as_of: datetime) -> DataFrame:
-    results = group_documents(records, RUN, _PLACE_IN_RUN, as_of, record_summary(records, RUN))
+def _run_documents(pages: DataFrame, records: DataFrame) -> DataFrame:
+    results = summary_documents(record_summary(records, RUN), RUN)
     failures = (
         pages.groupBy(*RUN)
         .agg(F.expr("count_if(reached and size(cards) > 0) > 0 as success"))
         .where("not success")
-        .withColumns({"error": F.lit("the first page is missing, unusable or empty"), **stamp(as_of)})
+        .withColumns({"error": F.lit("the first page is missing, unusable or empty"), "count": F.lit(0)})
     )
     return results.unionByName(failures, allowMissingColumns=True)
 
 
-def _flat_pages(workspace: Workspace, max_pages: int, chosen: Column) -> DataFrame:
+def flat_pages(workspace: Workspace, max_pages: int, city_paths: Sequence[str] = (), thousands: bool = False) -> DataFrame:
+    """The final pages of some or all cities with their flat ``cards``, and whether pagination ``reached`` them."""
+    chosen = F.col("city_path").isin(*city_paths) if city_paths else F.lit(True)
     responses = read_responses(workspace, pagination.within_limit(max_pages) & chosen)
-    pages = _final_pages(responses, cards.flat_cards(markup.document("markup"), cards.SHORT_CLASSES, need_id=True))
+    found = cards.flat_cards(markup.document("markup"), cards.SHORT_CLASSES, need_id=True, thousands=thousands)
+    pages = _final_pages(responses, found)
     return pagination.mark_reached(pages, pagination.is_full_page(F.array_size("cards")))
 
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from gleanery.functions.expressions import named
 from gleanery.functions.text import non_empty
 from gleanery.keys import RUN
+from gleanery.operators.ordering import without_copies
 from gleanery.operators.summaries import record_summary
 from gleanery.session import materialize
 from gleanery.settings import AS_OF
 from gleanery.sinks.archive import add_to_archive, read_archive
-from gleanery.sinks.city_folders import MIN_FOLDER_ROWS
-from gleanery.sinks.documents import RECORDS_PER_DOCUMENT, group_documents
+from gleanery.sinks.city_folders import run_folder_name
+from gleanery.sinks.documents import save_results, summary_documents
 from gleanery.sources.tables import SCRAPED_VENUES, VENUE_PROFILES
 from gleanery.workspace import Workspace
 
@@ -47,34 +48,24 @@ def export_venues_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def export_city_json(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    records_per_document: int = RECORDS_PER_DOCUMENT,
-    as_of: datetime = AS_OF,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Write a JSON result with summary and records for each city run, and return the summaries.
-
-    A run with more than ``records_per_document`` records is written in several parts.
-    """
+    """Write a JSON result for each city run, its summary first and then its records, and return the summaries."""
     workspace = Workspace(spark, data_dir, out_dir)
-    records = workspace.read(SCRAPED_VENUES)
-    summaries = materialize(record_summary(records.dropDuplicates(["record_id"]), RUN))
-    documents = group_documents(records, RUN, ["record_id"], as_of, summaries, records_per_document)
-    workspace.save("city_results", documents, "json")
+    records = materialize(without_copies(workspace.read(SCRAPED_VENUES), "record_id"))
+    summaries = materialize(record_summary(records, RUN))
+    documents = summary_documents(summaries, RUN)
+    save_results(workspace, "city_results", documents, records, folder=run_folder_name(), order=["record_id"], as_of=as_of)
     return summaries
 
 
-def write_city_run_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_folder_rows: int = MIN_FOLDER_ROWS
-) -> DataFrame:
+def write_city_run_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the scraped records by run date and city, and return what the archive holds for each.
 
     Archiving a city and date again replaces it and keeps the others. ``read_archive`` reads one alone.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    add_to_archive(workspace, workspace.read(SCRAPED_VENUES), min_folder_rows)
+    add_to_archive(workspace, workspace.read(SCRAPED_VENUES))
     contents = named(
         runs=F.count_distinct("run_id"), records=F.count("*"), venues=F.count_distinct(non_empty("venue_id"))
     )

@@ -1,9 +1,8 @@
-"""The archive of scraped records, by run date and city."""
+"""The archive of scraped records, with a folder for each run date and city."""
 
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,45 +11,43 @@ from gleanery.functions.times import utc_date
 from gleanery.keys import RUN
 from gleanery.operators.joins import attach, broadcast_if_few
 from gleanery.operators.ordering import without_copies
-from gleanery.session import materialize, no_rows
-from gleanery.sinks import city_folders
+from gleanery.session import no_rows
+from gleanery.sinks.city_folders import folder_name, save_in_folders
+from gleanery.sources import files
 from gleanery.sources.tables import SCRAPED_VENUES
 from gleanery.workspace import Workspace
 
 ARCHIVE = "venue_archive"
-_SCHEMA = f"{SCRAPED_VENUES.schema}, run_date date, {city_folders.FOLDER} string"
 
+_VERSION_AND_DATE = r"/(\d+)\.full/run_date=([^/]+)/city=[^/]+/[^/]+\z"
 
-def add_to_archive(workspace: Workspace, records: DataFrame, min_folder_rows: int) -> None:
+
+def add_to_archive(workspace: Workspace, records: DataFrame) -> None:
     """Archive distinct records. Each city and date among them supersedes what the archive held for it.
 
     A run is dated by its earliest record, so one that crosses midnight stays together.
     """
     dates = broadcast_if_few(records.groupBy(*RUN).agg(utc_date(F.min("scraped_at")).alias("run_date")))
     dated = attach(without_copies(records, "record_id"), dates, RUN).select(*records.columns, "run_date")
-    city_folders.save_by_city(
-        workspace,
-        ARCHIVE,
-        materialize(dated),
-        "parquet",
-        within=["run_date"],
-        order=["record_id"],
-        min_rows=min_folder_rows,
-    )
+    folders = {"run_date": F.col("run_date"), "city": folder_name("city_path")}
+    save_in_folders(workspace, ARCHIVE, dated, "parquet", ["record_id"], **folders)
 
 
 def read_archive(workspace: Workspace, city_path: str | None = None, run_date: date | None = None) -> DataFrame:
-    """The archive's current records. Naming a city or a date skips the folders of the others."""
-    dataset = workspace.dataset(ARCHIVE)
-    writes = [
-        dataset.load([version], _SCHEMA).withColumn("version", F.lit(version.number)) for version in dataset.versions()
-    ]
-    records = reduce(DataFrame.unionByName, writes) if writes else no_rows(workspace.spark, _SCHEMA)
-    if city_path is not None:
-        records = records.where(city_folders.of_city(city_path))
-    if run_date is not None:
-        records = records.where(F.col("run_date") == run_date)
-    if len(writes) > 1:
+    """The archive's current records, in one scan. Naming a city or a date leaves the others' folders unread."""
+    spark, versions = workspace.spark, workspace.versions(ARCHIVE)
+    folders = [version.path for version in versions]
+    if city_path is not None or run_date is not None:
+        city = "*" if city_path is None else spark.range(1).select(folder_name(F.lit(city_path))).first()[0]
+        folders = [found for path in folders for found in files.find(spark, f"{path}/run_date={run_date or '*'}/city={city}")]
+    if not folders:
+        return no_rows(spark, f"{SCRAPED_VENUES.schema}, run_date date")
+
+    version, day = (F.regexp_extract("_metadata.file_path", _VERSION_AND_DATE, group) for group in (1, 2))
+    records = files.read_trees(spark, folders, SCRAPED_VENUES.schema).withColumns(
+        {"run_date": day.cast("date"), "version": version.cast("long")}
+    )
+    if len(versions) > 1:
         newest = records.groupBy("city_path", "run_date").agg(F.max("version").alias("version"))
         records = attach(records, newest, newest.columns, "left_semi")
     return records.select(*SCRAPED_VENUES.columns, "run_date")

@@ -1,8 +1,4 @@
-"""Outputs with a folder per city.
-
-Most cities have a handful of venues, and a file for each would swamp any file system. So cities
-below ``min_rows`` share one folder, whose files are sorted by city. Pass 0 to give every city its own.
-"""
+"""Outputs with a folder for every city, or for every run of a city, whatever its size."""
 
 from __future__ import annotations
 
@@ -11,42 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.expressions import or_else
-from gleanery.operators.joins import attach, broadcast_if_few
+from gleanery.functions.expressions import ColumnLike
 from gleanery.sources.files import flat_for_csv
 from gleanery.workspace import Workspace
 
-FOLDER = "city"
-SHARED_FOLDER = "small_cities"
-MIN_FOLDER_ROWS = 1_000
+_READABLE_CHARACTERS = 80
+
+
+def folder_name(value: ColumnLike) -> Column:
+    """A name that any file system takes for any text: its end in plain letters, and a digest of all of it."""
+    plain = F.right(F.regexp_replace(F.lower(value), "[^a-z0-9]+", "_"), F.lit(_READABLE_CHARACTERS))
+    return F.concat_ws("-", plain, F.left(F.md5(value), F.lit(16)))
+
+
+def run_folder_name() -> Column:
+    """The name for the run of a row with ``city_path`` and ``run_id``."""
+    return F.concat_ws("-", folder_name("city_path"), "run_id")
 
 
-def save_by_city(
-    workspace: Workspace,
-    name: str,
-    rows: DataFrame,
-    file_format: str,
-    *,
-    order: Sequence[str],
-    within: Sequence[str] = (),
-    min_rows: int = MIN_FOLDER_ROWS,
+def save_in_folders(
+    workspace: Workspace, name: str, rows: DataFrame, file_format: str, order: Sequence[str], **folders: Column
 ) -> None:
-    """Write materialized rows in folders by the ``within`` columns and ``city_path``.
+    """Write the rows in order, in nested ``folders`` with these labels and names.
 
-    Tasks take even ranges of the sorted rows, so a large city is written by many of them. In CSV,
-    lists are written as JSON text.
+    Tasks take even ranges of the sorted rows, so a large city is written by many of them, in files whose
+    names keep the order. In CSV, lists are written as JSON text.
     """
-    if file_format == "csv":
-        rows = flat_for_csv(rows)
-    keys = [*within, "city_path"]
-    large = rows.groupBy(*keys).count().where(F.col("count") >= min_rows)
-    placed = attach(rows, broadcast_if_few(large.select(*keys, F.col("city_path").alias(FOLDER))), keys)
-    placed = placed.select(*rows.columns, or_else(FOLDER, SHARED_FOLDER).alias(FOLDER))
-    folders = [*within, FOLDER]
-    in_order = placed.orderBy(*folders, "city_path", *order)
-    workspace.save(name, in_order, file_format, partition_by=folders)
-
-
-def of_city(city_path: str) -> Column:
-    """A filter for one city that skips the folders of all others."""
-    return F.col(FOLDER).isin(city_path, SHARED_FOLDER) & (F.col("city_path") == city_path)
+    placed = (flat_for_csv(rows) if file_format == "csv" else rows).withColumns(folders)
+    workspace.dataset(name, file_format).write(placed.orderBy(*folders, *order), partition_by=list(folders))

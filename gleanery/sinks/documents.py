@@ -1,4 +1,4 @@
-"""JSON documents that each hold the records of one group, written one per line."""
+"""JSON results: for each city or run a folder of JSON lines, first its document and then its records."""
 
 from __future__ import annotations
 
@@ -8,11 +8,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.expressions import named, or_else
-from gleanery.operators.joins import attach, broadcast_if_few
+from gleanery.functions.expressions import named
+from gleanery.sources.files import JSON_FORMAT
+from gleanery.workspace import Workspace
 
-FORMAT_VERSION = "1.0.0"
-RECORDS_PER_DOCUMENT = 5_000
+FORMAT_VERSION = "2.0.0"
 
 
 def stamp(as_of: datetime) -> dict[str, Column]:
@@ -20,31 +20,31 @@ def stamp(as_of: datetime) -> dict[str, Column]:
     return {"generated_at": F.lit(as_of), "version": F.lit(FORMAT_VERSION)}
 
 
-def group_documents(
+def summary_documents(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The documents of groups that have records, from their figures, which include ``total_restaurants``."""
+    summary = F.struct(*(name for name in summaries.columns if name not in keys))
+    return summaries.select(*keys, *named(success=F.lit(True), count="total_restaurants", summary=summary))
+
+
+def save_results(
+    workspace: Workspace,
+    name: str,
+    documents: DataFrame,
     records: DataFrame,
-    keys: Sequence[str],
+    *,
+    folder: Column,
     order: Sequence[str],
     as_of: datetime,
-    summaries: DataFrame | None = None,
-    records_per_document: int = RECORDS_PER_DOCUMENT,
-) -> DataFrame:
-    """One document per group, with its distinct records as ``restaurants`` in the unique ``order``.
-
-    No task ever holds a large group whole: it is dealt out over several documents, each marked as
-    ``part`` so-and-so of so many ``parts``. Every part has the ``summary`` of its whole group. That is
-    the group's row in ``summaries``, which has at least ``total_restaurants``.
+) -> None:
+    """Write one result per ``folder``: its stamped document on the first line, and then its records in order.
+
+    The layout is the same at every size. No row and no task holds a whole result; a large one goes on over
+    several files, which are read in the order of their names.
     """
-    if summaries is None:
-        summaries = records.groupBy(*keys).agg(F.count("*").alias("total_restaurants"))
-    figures = F.struct(*(name for name in summaries.columns if name not in keys))
-    parts_needed = F.ceil(F.col("total_restaurants") / records_per_document)
-    groups = summaries.select(*keys, *named(parts=parts_needed, summary=figures))
-    parts = groups.withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
-
-    large_groups = broadcast_if_few(groups.where("parts > 1").drop("summary"))
-    dealt = attach(records, large_groups, keys).withColumn("part", F.pmod(F.xxhash64(*order), or_else("parts", 1)) + 1)
-    fields = [*order, *(name for name in records.columns if name not in (*keys, *order))]
-    lists = dealt.groupBy(*keys, "part").agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("restaurants"))
-    return parts.join(lists, [*keys, "part"]).withColumns(
-        {"success": F.lit(True), "count": F.size("restaurants"), **stamp(as_of)}
+    heads = documents.withColumns(stamp(as_of)).select(*named(result=folder, document=F.struct("*")))
+    bodies = records.select(*named(result=folder, record=F.struct("*")))
+    in_order = heads.unionByName(bodies, allowMissingColumns=True).orderBy(
+        "result", *(F.asc_nulls_first(f"record.{column}") for column in order)
     )
+    line = F.coalesce(F.to_json("document", JSON_FORMAT), F.to_json("record", JSON_FORMAT))
+    workspace.dataset(name, "text").write(in_order.select("result", line.alias("line")), partition_by=["result"])

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gleanery.session import changed_settings
+
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # A non-character, for options that must name some text that the data doesn't hold.
@@ -23,24 +25,28 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_WRITE_OPTIONS = {
-    "parquet": {},
-    "csv": {**CSV_DIALECT, **_TIMES, "lineSep": "\n"},
-    "json": {**_TIMES, "ignoreNullFields": "false"},
-}
+JSON_FORMAT = {**_TIMES, "ignoreNullFields": "false"}
+
+# Null is written as nothing and empty text as "". The reader keeps them apart only if its own marker for
+# null isn't the empty string.
+CSV_READING = {**CSV_DIALECT, "multiLine": "true", "nullValue": _UNUSED}
+
+# On a local disk Hadoop puts a checksum beside each file, and then refuses the file once it has been edited.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+_WRITE_OPTIONS = {"parquet": {}, "csv": {**CSV_DIALECT, **_TIMES, "lineSep": "\n"}, "json": JSON_FORMAT, "text": {}}
 
 _READ_OPTIONS = {
     "parquet": {},
-    # Null is written as nothing and empty text as "". The reader keeps them apart only if its own
-    # marker for null isn't the empty string.
-    "csv": {**_WRITE_OPTIONS["csv"], "multiLine": "true", "nullValue": _UNUSED, "mode": "FAILFAST"},
+    "csv": {**_WRITE_OPTIONS["csv"], **CSV_READING, "mode": "FAILFAST"},
     "json": {**_TIMES, "mode": "FAILFAST"},
 }
 
 
 def write(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
     """Write the rows to a folder that doesn't exist yet, and mark it as finished."""
-    options = {**_WRITE_OPTIONS[file_format], "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    options = {**_WRITE_OPTIONS[file_format], **_NO_CHECKSUM_FILES, **marked}
     rows.write.format(file_format).options(**options).save(path, partitionBy=list(partition_by) or None)
 
 
@@ -54,6 +60,20 @@ def read(spark: SparkSession, paths: Sequence[str], file_format: str, schema: St
     return spark.read.format(file_format).options(**_READ_OPTIONS[file_format]).schema(schema).load(list(paths))
 
 
+def read_trees(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    """All Parquet files at any depth in the folders. Each listing task takes many subfolders instead of one."""
+    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    with changed_settings(spark, listing_tasks):
+        return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+
+def rename(spark: SparkSession, folder: str, new_name: str) -> None:
+    """Give a folder a path that is still free."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.rename(path, _locate(spark, new_name)[1]):
+        raise OSError(f"could not rename {folder} to {new_name}")
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, path = _locate(spark, pattern)

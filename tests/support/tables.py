@@ -42,10 +42,20 @@ def written_json(out_dir: str, name: str) -> list[dict]:
     return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
 
-def written_csv(out_dir: str, name: str) -> list[dict]:
-    """The records of an output's newest version, read without Spark."""
+def written_results(out_dir: str, name: str) -> list[dict]:
+    """The document of each result of an output, with the ``records`` on the lines after it."""
+    results = []
+    for folder in Path(out_dir, name).glob("*/result=*"):
+        lines = [line for part in sorted(folder.glob("part-*")) for line in part.read_bytes().splitlines()]
+        document, *records = map(json.loads, lines)
+        results.append(document | {"records": records})
+    return results
+
+
+def written_csv(out_dir: str, name: str, folder: str = "") -> list[dict]:
+    """The records of an output's newest version, or of one folder in it, read without Spark."""
     records = []
-    for part in sorted(max(Path(out_dir, name).iterdir()).rglob("part-*.csv")):
+    for part in sorted((max(Path(out_dir, name).iterdir()) / folder).rglob("part-*.csv")):
         with part.open(newline="", encoding="utf-8") as lines:
             records += csv.DictReader(lines)
     return records

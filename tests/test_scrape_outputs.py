@@ -23,7 +23,7 @@ from tests.support import models
 from tests.support.compare import rows_of
 from tests.support.frames import column
 from tests.support.odd_markup import CITY_PATHS
-from tests.support.tables import reported, written_csv, written_json, written_parquet
+from tests.support.tables import reported, written_csv, written_json, written_parquet, written_results
 
 
 def test_the_harvested_listings_are_sorted_and_feed_the_queue(spark, sample_dir, out_dir):
@@ -70,20 +70,38 @@ def test_named_cities_are_scraped_into_the_given_folders(spark, odd_dir, tmp_pat
         paged_city_scrape(spark, odd_dir, city_paths=[CITY_PATHS[0], "atlantis"])
 
 
-def test_every_paged_run_gets_a_result_or_an_error(spark, odd_dir, out_dir):
-    records = models.grouped(rows_of(paged_city_scrape(spark, odd_dir, out_dir)), "run_id", "city_path")
-    documents = written_json(out_dir, "paged_results")
+def csv_folders(out_dir, name):
+    return [written_csv(out_dir, name, folder.name) for folder in Path(out_dir, name).glob("*/*=*")]
+
+
+def test_every_paged_run_gets_its_own_csv_and_a_result_or_an_error(spark, odd_dir, out_dir):
+    records = models.grouped(models.paged_city_scrape(odd_dir), "run_id", "city_path")
+    venues = {run: [record["venue_id"] for record in own] for run, own in records.items()}
+    paged_city_scrape(spark, odd_dir, out_dir)
+    in_csv = {
+        (int(lines[0]["run_id"]), lines[0]["city_path"]): [line["venue_id"] for line in lines]
+        for lines in csv_folders(out_dir, "paged_records")
+    }
+    assert in_csv == venues
+
+    documents = written_results(out_dir, "paged_results")
     assert len(documents) == len(list(models.runs(odd_dir))) > len(records)
     for document in documents:
-        found = len(records.get((document["run_id"], document["city_path"]), []))
-        assert document["success"] == (found > 0) == (document["error"] is None)
-        if found:
-            assert document["summary"]["total_restaurants"] == len(document["restaurants"]) == found
+        found = venues.get((document["run_id"], document["city_path"]), [])
+        assert document["success"] == bool(found) == (document["error"] is None)
+        assert [record["venue_id"] for record in document["records"]] == found and document["count"] == len(found)
+
+
+def test_review_counts_can_be_read_with_thousands_separators(spark, sample_dir):
+    city = {"city_paths": [Counter(row["city_path"] for row in models.responses(sample_dir)).most_common(1)[0][0]]}
+    plain, whole = (column(paged_city_scrape(spark, sample_dir, **city, thousands=on), "review_count") for on in (False, True))
+    assert len(plain) == len(whole) and sum(whole) > sum(plain) + 990
 
 
-def test_linked_records_can_have_a_folder_for_every_city(spark, odd_dir, out_dir):
-    venues = rows_of(linked_city_scrape(spark, odd_dir, out_dir, min_folder_rows=0))
-    assert len(list(Path(out_dir).glob("linked_records/*/city=*"))) == len(set(column(venues, "city_path")))
+def test_linked_records_have_a_folder_for_every_city(spark, odd_dir, out_dir):
+    venues = rows_of(linked_city_scrape(spark, odd_dir, out_dir))
+    cities = sorted(column(lines, "city_path") for lines in csv_folders(out_dir, "linked_records"))
+    assert cities == sorted(column(own, "city_path") for own in models.grouped(venues, "city_path").values())
     assert column(written_csv(out_dir, "linked_records"), "venue_id") == column(venues, "venue_id")
     assert reported(out_dir, "linked_records") == {
         "venues": len(venues),
@@ -117,10 +135,10 @@ def test_built_profiles_feed_the_profile_jobs(spark, sample_dir, out_dir):
 
 def test_rich_listings_are_written_per_city_with_a_stamp(spark, odd_dir, out_dir):
     venues = rich_listing_scrape(spark, odd_dir, out_dir).count()
-    documents = written_json(out_dir, "rich_listings")
+    documents = written_results(out_dir, "rich_listings")
     assert len(documents) == len(set(column(documents, "city_path")) & set(CITY_PATHS))
-    assert sum(len(document["restaurants"]) for document in documents) == venues
-    assert {(each["generated_at"], each["version"]) for each in documents} == {("2025-03-31T00:00:00.000000Z", "1.0.0")}
+    assert sum(len(document["records"]) for document in documents) == venues
+    assert {(each["generated_at"], each["version"]) for each in documents} == {("2025-03-31T00:00:00.000000Z", "2.0.0")}
 
 
 def test_usable_markup_and_failures_are_written_apart(spark, odd_dir, out_dir):

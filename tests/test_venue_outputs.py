@@ -1,6 +1,7 @@
 """What the jobs on venues, calls and logs write and report."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -18,7 +19,7 @@ from gleanery.workspace import Workspace
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import column
 from tests.support.models import grouped
-from tests.support.tables import at, land, load, reported, written_csv, written_json, written_parquet
+from tests.support.tables import at, land, load, reported, written_csv, written_json, written_parquet, written_results
 
 
 @pytest.mark.parametrize("job", [upsert_restaurants, insert_new_restaurants, paged_scrape_to_restaurants])
@@ -66,6 +67,14 @@ def test_rows_are_routed_apart(spark, odd_dir, out_dir, job, name, routes, condi
     assert [len(written_parquet(out_dir, name, route)) for route in routes] == [verdicts[True], verdicts[False]]
 
 
+@pytest.mark.parametrize("job", [upsert_restaurants, insert_new_restaurants])
+def test_records_that_break_a_constraint_are_quarantined(spark, odd_dir, out_dir, job):
+    job(spark, odd_dir, out_dir)
+    broken = column(check_restaurant_constraints(spark, odd_dir).where("not valid"), "record_id")
+    quarantined = written_parquet(out_dir, "quarantine/venue_records")
+    assert broken and column(quarantined, "record_id") == broken and all(row["violations"] for row in quarantined)
+
+
 def test_nesting_accounts_for_every_record_of_every_run(spark, odd_dir, out_dir):
     nested = set(column(nest_venue_records(spark, odd_dir, out_dir), "record_id"))
     expected = []
@@ -84,16 +93,32 @@ def test_other_tools_can_read_the_csv_export(spark, odd_dir, out_dir):
     assert column(lines, "description") == sorted(venue["description"] or "" for venue in venues)
 
 
-def test_large_runs_are_exported_whole_in_several_parts(spark, odd_dir, out_dir):
-    export_city_json(spark, odd_dir, out_dir, records_per_document=20)
-    documents = grouped(written_json(out_dir, "city_results"), "run_id", "city_path")
-    assert {len(parts) for parts in documents.values()} == {1, 2}
-    for run, records in grouped(load(odd_dir, SCRAPED_VENUES), "run_id", "city_path").items():
-        exported = [record["record_id"] for part in documents[run] for record in part["restaurants"]]
-        assert sorted(exported) == sorted(set(column(records, "record_id")))
-        for part in documents[run]:
-            assert (part["parts"], part["count"]) == (len(documents[run]), len(part["restaurants"]))
-            assert part["summary"]["total_restaurants"] == len(exported)
+@pytest.fixture
+def a_large_and_a_small_city(tmp_path, many_partitions):
+    cities = ["a/" + "é" * 300] * 3 + ["a/large"] * 12_000
+    records = [{"record_id": -n, "run_id": 1, "city_path": city, "scraped_at": at(1)} for n, city in enumerate(cities)]
+    return land(tmp_path, SCRAPED_VENUES, records + records[:5])
+
+
+@pytest.mark.parametrize("harvest", ["odd_dir", "a_large_and_a_small_city"])
+def test_every_run_is_exported_as_one_ordered_result(spark, request, harvest, out_dir):
+    data_dir = request.getfixturevalue(harvest)
+    export_city_json(spark, data_dir, out_dir)
+    results = grouped(written_results(out_dir, "city_results"), "run_id", "city_path")
+    for run, records in grouped(load(data_dir, SCRAPED_VENUES), "run_id", "city_path").items():
+        [result] = results[run]
+        assert [record["record_id"] for record in result["records"]] == sorted(set(column(records, "record_id")))
+        assert result["count"] == result["summary"]["total_restaurants"] == len(result["records"])
+    assert max(len(part.read_bytes().splitlines()) for part in Path(out_dir).rglob("part-*")) < 4_000
+
+
+def test_a_city_of_any_size_is_read_alone_from_the_archive(spark, a_large_and_a_small_city, out_dir):
+    sizes = write_city_run_files(spark, a_large_and_a_small_city, out_dir).select("city_path", "records").collect()
+    assert sorted(records for _, records in sizes) == [3, 12_000]
+    for city_path, records in sizes:
+        alone = read_archive(Workspace(spark, a_large_and_a_small_city, out_dir), city_path, at(1).date())
+        assert alone.count() == spark.read.parquet(*alone.inputFiles()).count() == records
+        assert (len(alone.inputFiles()) > 1) == (records > 3)
 
 
 def test_archiving_a_city_and_date_again_replaces_only_that(spark, tmp_path, out_dir):
@@ -104,8 +129,8 @@ def test_archiving_a_city_and_date_again_replaces_only_that(spark, tmp_path, out
     first = delivery(
         "first", (1, 1, "a/b", at(1.9)), (2, 1, "a/b", at(2.1)), (3, 2, "a/b", at(3)), (4, 3, "a/c", at(1))
     )
-    write_city_run_files(spark, first, out_dir, min_folder_rows=2)
-    contents = write_city_run_files(spark, delivery("second", (5, 4, "a/b", at(1))), out_dir, min_folder_rows=2)
+    write_city_run_files(spark, first, out_dir)
+    contents = write_city_run_files(spark, delivery("second", (5, 4, "a/b", at(1))), out_dir)
     assert sorted((row.city_path, row.run_date.day, row.records) for row in contents.collect()) == [
         ("a/b", 1, 1),
         ("a/b", 3, 1),
