@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.errors import JobError
 from gleanery.operators.joins import attach
+from gleanery.operators.ordering import numbered
 from gleanery.session import scratch_table
 
-# The most contested keys that are collected in one pass to settle their batches one by one.
-KEYS_PER_PASS = 200_000
+BLOCK_KEYS = 200_000
 
 
 def batch_no(position: Column, size: int) -> Column:
@@ -23,34 +23,28 @@ def batch_no(position: Column, size: int) -> Column:
     return F.call_function("div", position + (size - 1), F.lit(size))
 
 
-def failed_batches(claims: DataFrame, batch_size: int, keys_per_pass: int = KEYS_PER_PASS) -> DataFrame:
+def failed_batches(claims: DataFrame, batch_size: int, block_keys: int = BLOCK_KEYS) -> DataFrame:
     """The batches that fail when ``claims`` (``batch_no``, ``key``) are inserted batch by batch.
 
     A batch fails if it holds a key twice, or one that an earlier *accepted* batch holds, so verdicts
-    depend on each other. Only batches that contest a key need deciding. Each pass accepts all that
-    come first for each of their keys, and fails their rivals. A long chain of rivals would still take
-    a pass per link, so a bounded number of the earliest batches left over are then settled in order.
+    depend on each other. Only batches that contest a key need deciding. Each pass cuts these, in order,
+    into blocks of at most ``block_keys`` keys, and the executors accept in every block all that hangs on
+    no earlier block. Their rivals fail. So even one long chain of rivals takes only a pass per block.
     """
-    spark = claims.sparkSession
     uses = scratch_table(claims.groupBy("batch_no", "key").count())
     failed = uses.where("count > 1").select("batch_no").distinct()
     undecided = scratch_table(_contested(uses.drop("count").join(failed, "batch_no", "left_anti")))
-    batches_per_pass = max(1, keys_per_pass // batch_size)
-    accepted: list[int] = []
 
-    while True:
-        leads = undecided.groupBy("batch_no").agg(F.expr("every(batch_no = first_batch_no) as leads"))
-        winners = leads.where("leads").drop("leads").union(_batches(spark, accepted))
+    while not undecided.isEmpty():
+        contenders = undecided.groupBy("batch_no").agg(F.collect_list(F.struct("key", "first_batch_no")).alias("claims"))
+        block = batch_no(F.col("position"), max(1, block_keys // batch_size))
+        winners = scratch_table(numbered(contenders, ["batch_no"]).groupBy(block).applyInArrow(_accepted, "batch_no long"))
         taken_keys = undecided.join(winners, "batch_no", "left_semi").select("key")
         others = undecided.select("batch_no", "key").join(winners, "batch_no", "left_anti")
-        losers = attach(others, taken_keys, ["key"], "left_semi").select("batch_no").distinct()
-        failed = scratch_table(failed.union(losers))
-        undecided = scratch_table(_contested(others.join(failed, "batch_no", "left_anti")))
-
-        earliest = undecided.groupBy("batch_no").agg(F.collect_list("key")).orderBy("batch_no").take(batches_per_pass)
-        accepted, refused = _settle_in_order(earliest)
-        if len(earliest) < batches_per_pass:
-            return failed.union(_batches(spark, refused))
+        losers = scratch_table(attach(others, taken_keys, ["key"], "left_semi").select("batch_no").distinct())
+        failed = failed.union(losers)
+        undecided = scratch_table(_contested(others.join(losers, "batch_no", "left_anti")))
+    return failed
 
 
 def _contested(claims: DataFrame) -> DataFrame:
@@ -58,18 +52,17 @@ def _contested(claims: DataFrame) -> DataFrame:
     return attach(claims, keys.where("rivals > 1").drop("rivals"), ["key"], "inner")
 
 
-def _settle_in_order(batches: Iterable[Row]) -> tuple[list[int], list[int]]:
-    taken: set[str] = set()
-    accepted, refused = [], []
-    for number, keys in batches:
-        if taken.isdisjoint(keys):
-            taken.update(keys)
-            accepted.append(number)
+def _accepted(block: pa.Table) -> pa.Table:
+    """The batches of a block that are accepted whatever becomes of the blocks before it."""
+    batches = sorted(block.to_pylist(), key=itemgetter("batch_no"))
+    accepted, taken, doubtful = [], set(), set()
+    for batch in batches:
+        keys = {claim["key"] for claim in batch["claims"]}
+        if keys & taken:
+            continue
+        if keys & doubtful or any(claim["first_batch_no"] < batches[0]["batch_no"] for claim in batch["claims"]):
+            doubtful |= keys
         else:
-            refused.append(number)
-    return accepted, refused
-
-
-def _batches(spark: SparkSession, numbers: list[int]) -> DataFrame:
-    listed = F.from_json(F.lit(json.dumps(numbers)), "array<bigint>")
-    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("batch_no"))
+            taken |= keys
+            accepted.append(batch["batch_no"])
+    return pa.table({"batch_no": pa.array(accepted, pa.int64())})

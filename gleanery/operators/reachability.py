@@ -2,94 +2,69 @@
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.expressions import named, or_else
-from gleanery.functions.paths import without_query
-from gleanery.functions.text import extract
+from gleanery.functions.expressions import named
 from gleanery.operators.joins import attach, broadcast_if_few
-from gleanery.session import materialize, materialize_and_measure
-
-# Numbered pages form chains. Those with at least so many links are walked within a task, in
-# stretches of at most so many pages and links. All other links are followed pass by pass.
-LONG_CHAIN_LINKS = 64
-PAGES_PER_STRETCH = 50_000
-MAX_STRETCH_LINKS = 2_000_000
+from gleanery.operators.ordering import top_per_key
+from gleanery.session import counted_scratch_table, scratch_table
 
 
 def link_depths(links: DataFrame, start: str) -> DataFrame:
     """``url`` and ``depth`` of everything that distinct links (``url``, ``target``) reach from the start.
 
-    Each pass follows the links of the URLs whose depth has just improved. Pagination would make the
-    passes grow with the size of the site, so long chains of pages are crossed in one pass. URLs
-    without links of their own join only at the end.
+    Each pass follows the links of the URLs whose depth has just improved, and writes only the next such
+    frontier. A chain of pages would take a pass per link, so each pass also adds shortcuts that are twice as
+    long as the last ones, by pointer doubling. A shortcut is a real walk with its real length, so it
+    changes no depth. URLs without links of their own join only at the end.
+    """
+    links = scratch_table(links.withColumn("length", F.lit(1)))
+    leading_on = attach(links, links.selectExpr("url as target").distinct(), ["target"], "left_semi")
+    steps, link_count = counted_scratch_table(leading_on.where(~F.col("target").isin(start, F.col("url"))))
+    walks, walk_count = counted_scratch_table(_two_link_walks(steps))
+
+    frontier = known = links.sparkSession.range(1, numPartitions=1).select(*named(url=F.lit(start), depth=F.lit(0)))
+    improved = stride = 1
+    while improved:
+        if walk_count and stride < link_count:
+            shortcuts = walks.select(*named(url="first.url", target="last.target", length=F.lit(stride + 1)))
+            steps, stride = steps.unionByName(shortcuts), 2 * stride
+            walks, walk_count = counted_scratch_table(_doubled(walks))
+        frontier, improved = counted_scratch_table(_improvements(steps, broadcast_if_few(frontier, improved), known))
+        known = known.unionByName(frontier)
+    return _least_depths(known.unionByName(_follow(links, _least_depths(known))))
+
+
+def _two_link_walks(links: DataFrame) -> DataFrame:
+    """For each link as the ``last``, one ``first`` link that leads to it and isn't the way back.
+
+    The page with the shortest URL is taken, which as a rule is higher up or earlier in a series.
     """
-    links = materialize(links)
-    onward = materialize(attach(links, links.selectExpr("url as target").distinct(), ["target"], "left_semi"))
-    chains, chain_counts = materialize_and_measure(_long_chains(onward), links=F.count("*"))
-
-    origin = named(url=F.lit(start), depth=F.lit(0), improved=F.lit(True))
-    known, counts = links.sparkSession.range(1, numPartitions=1).select(*origin), {"known": 1, "improved": 1}
-    while counts["improved"]:
-        improved = known.where("improved")
-        offers = _follow(onward, improved, counts["improved"])
-        if chain_counts["links"]:
-            offers = offers.union(_walk_chains(chains, improved))
-        known, counts = materialize_and_measure(
-            _relax(known, offers), known=F.count("*"), improved=F.count_if("improved")
-        )
-    return _relax(known, _follow(links, known, counts["known"])).drop("improved")
-
-
-def _follow(links: DataFrame, reached: DataFrame, reached_rows: int) -> DataFrame:
-    followed = attach(links, broadcast_if_few(reached, reached_rows), ["url"], "inner")
-    return followed.selectExpr("target as url", "depth + 1 as depth")
-
-
-def _relax(known: DataFrame, offers: DataFrame) -> DataFrame:
-    both = known.selectExpr("url", "depth", "depth as before").unionByName(offers, allowMissingColumns=True)
-    best = both.groupBy("url").agg(F.min("depth").alias("depth"), F.min("before").alias("before"))
-    return best.selectExpr("url", "depth", "depth is distinct from before as improved")
-
-
-def _stretch(url: str) -> Column:
-    page = or_else(extract(url, r"[?&]page=(\d+)").try_cast("bigint"), 1)
-    return F.xxhash64(without_query(url), F.floor(page / PAGES_PER_STRETCH))
-
-
-def _long_chains(links: DataFrame) -> DataFrame:
-    """The links within stretches that are worth walking and small enough for one task."""
-    inner = links.where(_stretch("url") == _stretch("target")).withColumn("stretch", _stretch("url"))
-    sized = inner.groupBy("stretch").count().where(F.col("count").between(LONG_CHAIN_LINKS, MAX_STRETCH_LINKS))
-    return attach(inner, sized, ["stretch"], "left_semi")
-
-
-def _walk_chains(chains: DataFrame, improved: DataFrame) -> DataFrame:
-    """The depths within each stretch that an improved URL lies in, by Dijkstra's algorithm."""
-
-    def walk(entrances: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        targets = defaultdict(list)
-        for url, target in zip(links["url"], links["target"]):
-            targets[url].append(target)
-        waiting = sorted(zip(entrances["depth"], entrances["url"]))
-        depths = {}
-        while waiting:
-            depth, url = heapq.heappop(waiting)
-            if url not in depths:
-                depths[url] = depth
-                for target in targets[url]:
-                    heapq.heappush(waiting, (depth + 1, target))
-        return pd.DataFrame({"url": list(depths), "depth": list(depths.values())})
-
-    entrances, counts = materialize_and_measure(
-        improved.join(chains, "url", "left_semi").withColumn("entered", _stretch("url")), entrances=F.count("*")
+    sources = top_per_key(links, ["target"], [F.length("url"), "url"], 2)
+    choices = sources.groupBy(F.col("target").alias("via")).agg(F.sort_array(F.collect_list(F.struct("position", "url"))))
+    source = F.get(F.array_remove("sources.url", F.col("target")), 0)
+    return (
+        attach(links, choices.toDF("url", "sources"), ["url"], "inner")
+        .select(*named(first=F.struct(*named(url=source, target="url")), last=F.struct("url", "target")))
+        .where("first.url is not null")
     )
-    if not counts["entrances"]:
-        return entrances.select("url", "depth")
-    entered = chains.join(entrances.selectExpr("entered as stretch").distinct(), "stretch", "left_semi")
-    return entrances.groupBy("entered").cogroup(entered.groupBy("stretch")).applyInPandas(walk, "url string, depth int")
+
+
+def _doubled(walks: DataFrame) -> DataFrame:
+    """Put before each walk the one that ends in its first link."""
+    return attach(walks.toDF("middle", "last"), walks.toDF("first", "middle"), ["middle"], "inner").select("first", "last")
+
+
+def _improvements(steps: DataFrame, frontier: DataFrame, known: DataFrame) -> DataFrame:
+    offers = _least_depths(_follow(steps, frontier))
+    is_no_better = (F.col("url") == F.col("known_url")) & (F.col("depth") >= F.col("known_depth"))
+    return offers.join(known.toDF("known_url", "known_depth"), is_no_better, "left_anti")
+
+
+def _follow(steps: DataFrame, reached: DataFrame) -> DataFrame:
+    return attach(steps, reached, ["url"], "inner").selectExpr("target as url", "depth + length as depth")
+
+
+def _least_depths(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("url").agg(F.min("depth").alias("depth"))

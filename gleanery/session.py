@@ -109,6 +109,12 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def counted_scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A :func:`scratch_table` and the number of its rows, which costs no further pass."""
+    measured = Observation()
+    return scratch_table(rows.observe(measured, F.count("*").alias("rows"))), measured.get["rows"]
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly parsing.
 

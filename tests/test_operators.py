@@ -108,32 +108,42 @@ def failing_in_order(keys_by_batch):
 
 
 @pytest.mark.parametrize(
-    ("keys_by_batch", "keys_per_pass"),
+    ("keys_by_batch", "block_keys"),
     [
-        ([Random(number).choices(range(150), k=3) for number in range(80)], 6),
-        ([[number, number + 1] for number in range(30)], 36),
+        ([Random(number).choices(range(150), k=3) for number in range(80)], 12),
+        ([[number, number + 1] for number in range(3_000)], 3_003),
         ([[0, number + 1] for number in range(30)], 3),
         ([[1], [2], [3]], 100),
     ],
     ids=["random", "chain", "hot key", "no rivals"],
 )
-def test_failed_batches_equal_inserting_one_by_one(spark, keys_by_batch, keys_per_pass):
+def test_failed_batches_equal_inserting_one_by_one(spark, keys_by_batch, block_keys):
     claims = frame(
         spark, [{"batch_no": number, "key": key} for number, keys in enumerate(keys_by_batch) for key in keys]
     )
-    assert column(batches.failed_batches(claims, 3, keys_per_pass), "batch_no") == failing_in_order(keys_by_batch)
+    assert column(batches.failed_batches(claims, 3, block_keys), "batch_no") == failing_in_order(keys_by_batch)
 
 
-def test_long_page_chains_take_few_passes(spark, monkeypatch):
-    chain = ["/state/", *(f"/state/?page={number}" for number in range(2, 400))]
-    links = {url: {following, f"/city{index}/"} for index, (url, following) in enumerate(pairwise(chain))}
-    # A short cut into the middle of the chain, which is found only after the chain has been walked.
-    links |= {"/": {"/state/"}, "/city0/": {"/other/"}, "/other/": {chain[300], "/"}, "/unreached/": {"/"}}
-    passes = []
-    relax = reachability._relax
-    monkeypatch.setattr(reachability, "_relax", lambda *frames: passes.append(1) or relax(*frames))
+def edges(spark, links):
+    return frame(spark, [{"url": url, "target": target} for url, targets in links.items() for target in targets])
+
+
+def test_a_long_chain_of_unnumbered_pages_takes_few_passes(spark, monkeypatch):
+    chain = [f"/list/{cursor:x}" for cursor in Random(1).sample(range(10**9), 600)]
+    links = {url: {"/", f"/city{index}/"} for index, url in enumerate(chain)}
+    for earlier, later in pairwise(chain):
+        links[earlier].add(later)
+        links[later].add(earlier)
+    links |= {"/": {chain[0]}, "/unreached/": {"/"}}
+    passes, improvements = [], reachability._improvements
+    monkeypatch.setattr(reachability, "_improvements", lambda *frames: passes.append(1) or improvements(*frames))
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
 
-    edges = frame(spark, [{"url": url, "target": target} for url, targets in links.items() for target in targets])
-    assert dict(reachability.link_depths(edges, "/").collect()) == breadth_first(links, "/")
-    assert len(passes) < 10
+    assert dict(reachability.link_depths(edges(spark, links), "/").collect()) == breadth_first(links, "/")
+    assert len(passes) < 16
+
+
+def test_shortcuts_change_no_depth_in_a_tangle(spark):
+    random = Random(2)
+    links = {f"/{page}": {f"/{page + 1}", f"/{random.choice([page, random.randrange(90)])}"} for page in range(80)}
+    assert dict(reachability.link_depths(edges(spark, links), "/0").collect()) == breadth_first(links, "/0")

@@ -127,7 +127,16 @@ def test_shuffles_grow_with_the_input_unless_their_size_is_set(spark):
         assert spark.conf.get(PARTITIONS_SETTING) == "32768"
 
 
+def session_without_the_setting(master, warehouse):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    return SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
+
+
+@pytest.mark.parametrize(("master", "warehouse"), [("yarn", "hdfs://store/warehouse"), ("local[2]", "file:/warehouse")])
+def test_without_the_setting_scratch_data_goes_to_the_warehouse(master, warehouse):
+    assert shared_folder(session_without_the_setting(master, warehouse)) == f"{warehouse}/gleanery-scratch"
+
+
 def test_a_cluster_gets_no_machine_local_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(JobError, match=CHECKPOINT_SETTING):
-        shared_folder(cluster)
+        shared_folder(session_without_the_setting("yarn", "file:/warehouse"))
