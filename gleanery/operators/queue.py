@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.expressions import ColumnLike, named, or_else, record
+from gleanery.functions.expressions import holds, ColumnLike, named, or_else, record
 from gleanery.functions.paths import queue_key
 from gleanery.functions.policies import PRIORITIES, backoff_millis, priority_by_size, priority_rank
 from gleanery.functions.text import stable_uuid
@@ -15,6 +15,9 @@ from gleanery.functions.times import day_before, plus_millis
 from gleanery.operators import rules
 
 STATUSES = ("pending", "running", "completed", "error", "skip")
+# The workflow that drains the queue starts the ids of its runs with this.
+WORKFLOW = "queue_cycle"
+
 STATE_COLUMNS = ("id", "full_path", "trigger_status", "error_message", "retry_count", "last_scraped", "updated_at")
 
 
@@ -110,8 +113,9 @@ def log_effects(logs: DataFrame) -> DataFrame:
 
     Each queue column depends only on a count or on the last row of some kind, so this is a plain
     aggregate: ``last_status`` and ``last_message`` (with their place in the order), ``last_completed``
-    and ``errors``.
+    and ``errors``. The workflow has counted its own errors already, and logs a start only together with its end.
     """
+    is_counted = holds(F.col("workflow_id").startswith(f"{WORKFLOW}-"))
     status = F.col("status")
     queue_status = F.when(status == "started", "running").otherwise(status)
 
@@ -119,21 +123,21 @@ def log_effects(logs: DataFrame) -> DataFrame:
         return F.max(F.when(F.isnotnull(value), record(at="started_at", id="id", value=value)))
 
     return (
-        logs.where("started_at is not null")
+        logs.where(F.isnotnull("started_at") & ~(is_counted & (status == "started")))
         .groupBy(F.col("city_path").alias("full_path"))
         .agg(
             *named(
                 last_status=last(queue_status),
                 last_message=last(F.col("error_message")),
                 last_completed=F.max(F.when(status == "completed", F.col("started_at"))),
-                errors=F.count_if(status == "error"),
+                errors=F.count_if((status == "error") & ~is_counted),
             )
         )
     )
 
 
-def apply_effects(queue: DataFrame, effects: DataFrame, how: str = "left") -> DataFrame:
-    """The queue after the :func:`log_effects`; with ``how='inner'`` only the rows that they touch."""
+def apply_effects(queue: DataFrame, effects: DataFrame) -> DataFrame:
+    """The rows of the queue that the :func:`log_effects` touch, after them."""
     changes = transition(
         F.col("last_status.value"),
         F.col("last_status.at"),
@@ -141,4 +145,4 @@ def apply_effects(queue: DataFrame, effects: DataFrame, how: str = "left") -> Da
         errors=F.col("errors"),
         completed_at=F.col("last_completed"),
     )
-    return queue.join(effects, "full_path", how).withColumns(changes).select(queue.columns)
+    return queue.join(effects, "full_path").withColumns(changes).select(queue.columns)

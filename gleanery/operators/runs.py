@@ -9,8 +9,7 @@ from gleanery.functions.expressions import named, or_else
 from gleanery.functions.paths import UNKNOWN
 from gleanery.functions.text import stable_uuid
 from gleanery.keys import LOG_LINE_ORDER
-from gleanery.operators.joins import attach
-from gleanery.operators.ordering import first_per_key, least, top_per_key, total, with_earlier
+from gleanery.operators.ordering import least, top_per_key, total, with_earlier
 from gleanery.operators.rules import required
 from gleanery.session import materialize
 
@@ -92,51 +91,44 @@ def unfinished(logs: DataFrame) -> DataFrame:
     return timeline.where(~is_completion).withColumn("needs_restart", F.isnull("recovered_at"))
 
 
-def failure_streaks(events: DataFrame, length: int) -> DataFrame:
-    """One alert per unbroken stretch of at least ``length`` failures of a city, raised by the ``length``-th.
+def failure_stretches(events: DataFrame, length: int) -> DataFrame:
+    """Each unbroken stretch of a city's failures, with the success that ends it and its first ``length`` failures.
 
-    A stretch is known by the number of successes before it, which it shares with the success that
-    ends it.
+    A stretch is known by the number of successes before it. A failure with a ``weight`` stands for so many.
     """
-    stretch = ["full_path", "stretch"]
-    events = events.select("full_path", *LOG_LINE_ORDER, "success", "error")
+    stretch, failed = ["full_path", "stretch"], ~F.col("success")
+    events = events.select("full_path", *LOG_LINE_ORDER, "success", "error", or_else("weight", 1).alias("weight"))
     events = materialize(
-        with_earlier(events, ["full_path"], LOG_LINE_ORDER, stretch=total(F.col("success").cast("int")))
+        with_earlier(materialize(events), ["full_path"], LOG_LINE_ORDER, stretch=total(F.col("success").cast("int")))
     )
-    failed = ~F.col("success")
-    stretches = events.groupBy(*stretch).agg(
-        *named(
-            first_failed_at=F.min(F.when(failed, F.col("logged_at"))),
-            failures=F.count_if(failed),
-            recovered=F.bool_or("success"),
-        )
-    )
-    triggers = top_per_key(events.where(failed), stretch, LOG_LINE_ORDER, length).where(F.col("position") == length)
-    return triggers.join(stretches.where(F.col("failures") >= length), stretch).select(
-        "line_no",
-        "full_path",
-        "first_failed_at",
-        F.col("logged_at").alias("alerted_at"),
-        "error",
-        "failures",
-        "recovered",
+    figures = events.groupBy(*stretch).agg(
+        *named(last_seen=F.max("logged_at"), failures=F.sum(F.when(failed, F.col("weight"))), recovered=F.bool_or("success"))
     )
+    firsts = F.sort_array(F.collect_list(F.struct(*LOG_LINE_ORDER, "error"))).alias("firsts")
+    openings = top_per_key(events.where(failed), stretch, LOG_LINE_ORDER, length).groupBy(*stretch).agg(firsts)
+    return materialize(figures.join(openings, stretch, "left"))
 
 
-def updated_alerts(alerts: DataFrame, history: DataFrame, arrivals: DataFrame, length: int) -> DataFrame:
-    """The :func:`failure_streaks` after new events have joined the history, which may hold copies.
+def changed_alerts(stretches: DataFrame, length: int, doubted: DataFrame | None) -> DataFrame:
+    """An alert for each stretch of at least ``length`` failures, raised by the ``length``-th.
 
-    No stretch reaches across a success. So each city's history is cut at its last success before the
-    arrivals: the alerts up to there stand, and only the events from there on are shuffled.
+    Of the ``doubted`` alerts, those that stand unchanged are left out, and those that are gone are ``withdrawn``.
     """
-    place = F.struct(*LOG_LINE_ORDER)
-    starts = arrivals.groupBy("full_path").agg(F.min("logged_at").alias("since"))
-    # Among successes at one time the first is taken, since a later one may be a mere copy.
-    recency = F.expr("if(success and logged_at < since, struct(logged_at, -line_no), null)")
-    touched = attach(history, starts, ["full_path"], "inner")
-    cuts = materialize(touched.groupBy("full_path", "since").agg(F.max_by(place, recency).alias("cut")))
-
-    recent = attach(history, cuts, ["full_path"], "inner").where("cut is null or logged_at >= cut.logged_at")
-    unsettled = first_per_key(recent, ["digest"], ["line_no"]).where(F.isnull("cut") | (place > F.col("cut")))
-    standing = attach(alerts, cuts, ["full_path"]).where("since is null or struct(alerted_at, line_no) < cut")
-    return failure_streaks(unsettled, length).unionByName(standing.select(alerts.columns))
+    first, trigger = F.get("firsts", 0), F.get("firsts", length - 1)
+    alerts = stretches.where(F.col("failures") >= length).select(
+        *named(line_no=trigger["line_no"], full_path="full_path", first_failed_at=first["logged_at"]),
+        *named(alerted_at=trigger["logged_at"], error=trigger["error"]),
+        *named(failures="failures", recovered="recovered", withdrawn=F.lit(False)),
+    )
+    if doubted is None:
+        return alerts
+    gone = doubted.where("not withdrawn").join(alerts, "line_no", "left_anti").withColumn("withdrawn", F.lit(True))
+    return alerts.subtract(doubted.select(alerts.columns)).unionByName(gone)
+
+
+def open_stretches(stretches: DataFrame) -> DataFrame:
+    """Per city, the ``failures`` that later events can continue. The first also stands for those not listed."""
+    unlisted = F.col("failures") - F.size("firsts")
+    weighted = F.transform("firsts", lambda each, index: each.withField("weight", 1 + F.when(index == 0, unlisted).otherwise(0)))
+    still_open = F.first(F.when(~F.col("recovered"), weighted), ignorenulls=True)
+    return stretches.groupBy("full_path").agg(*named(last_seen=F.max("last_seen"), failures=still_open))

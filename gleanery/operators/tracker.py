@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.expressions import named, or_else
+from gleanery.functions.expressions import holds, named, or_else
 from gleanery.keys import LOG_LINE_ORDER
 from gleanery.operators.edits import set_where
 from gleanery.operators.joins import attach
@@ -23,7 +23,7 @@ def outcome(succeeded: Column, at: Column, *, found: Column, error: Column, retr
 
 
 def apply_events(tracker: DataFrame, events: DataFrame) -> DataFrame:
-    """The work list after all logged runs in order.
+    """The work list after all logged runs in order, of which it already reflects those that aren't ``is_new``.
 
     Only a city's last run and its number of failures since its last success matter, and both are
     aggregates.
@@ -33,12 +33,13 @@ def apply_events(tracker: DataFrame, events: DataFrame) -> DataFrame:
         *named(
             last=F.max_by(F.struct("logged_at", "success", "restaurants_found", "error"), place),
             last_success=F.max(F.when(F.col("success"), place)),
+            has_news=F.bool_or("is_new"),
         )
     )
-    failures = events.where("not success").select("full_path", *LOG_LINE_ORDER)
+    failures = events.where("not success").select("full_path", *LOG_LINE_ORDER, "is_new")
     open_failures = (
         attach(failures, cities.select("full_path", "last_success"), ["full_path"], "inner")
-        .where(F.isnull("last_success") | (place > F.col("last_success")))
+        .where(F.coalesce(place > F.col("last_success"), "is_new"))
         .groupBy("full_path")
         .agg(F.count("*").alias("failures"))
     )
@@ -51,4 +52,4 @@ def apply_events(tracker: DataFrame, events: DataFrame) -> DataFrame:
         retries=earlier_retries + F.col("failures"),
     )
     joined = attach(tracker, cities.join(open_failures, "full_path", "left"), ["full_path"])
-    return set_where(joined, F.isnotnull("last"), **changes).select(tracker.columns)
+    return set_where(joined, holds(F.col("has_news")), **changes).select(tracker.columns)

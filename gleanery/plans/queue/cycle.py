@@ -12,7 +12,7 @@ from gleanery.functions.expressions import named, or_else
 from gleanery.functions.paths import city_path
 from gleanery.keys import CARD_ORDER, RESPONSE_ORDER
 from gleanery.operators import cards, queue, rules, runs, venue_table
-from gleanery.operators.joins import attach
+from gleanery.operators.joins import KeyedBatch, attach
 from gleanery.operators.ordering import first_per_key
 from gleanery.plans.cycles import Cycle, begin_cycle, end_cycle
 from gleanery.session import materialize, no_rows, spread
@@ -21,7 +21,6 @@ from gleanery.sources.responses import failure_reason, unwrap
 from gleanery.sources.tables import CITY_QUEUE, LISTING_RESPONSES, RESTAURANTS, SCRAPING_LOGS
 from gleanery.workspace import Workspace
 
-_NAME = "queue_cycle"
 _RESULT = """id string, full_path string, response_id bigint, trigger_status string, last_scraped timestamp,
     retry_count int, error_message string, restaurants_found int, unseen_venues int"""
 
@@ -45,7 +44,7 @@ def cloud_queue_cycle(
     candidates = _due_with_response(workspace, as_of)
     if max_cities is not None:
         candidates = candidates.orderBy(*queue.dispatch_order()).limit(max_cities)
-    cycle = begin_cycle(workspace, _NAME, CITY_QUEUE, candidates)
+    cycle = begin_cycle(workspace, queue.WORKFLOW, CITY_QUEUE, candidates)
     if cycle is None:
         return nothing
 
@@ -53,9 +52,9 @@ def cloud_queue_cycle(
     found = cards.one_row_per_card(pages, ["response_id", "city_path", "page_number", "scraped_at"])
     stored = workspace.read(RESTAURANTS)
     # Saved ahead of the venues, since it tells which of them were unseen.
-    outcomes = workspace.save(f"{_NAME}/outcomes", _outcomes(cycle, pages, found, stored, as_of), tag=cycle.tag)
+    outcomes = workspace.save(f"{queue.WORKFLOW}/outcomes", _outcomes(cycle, pages, found, stored, as_of), tag=cycle.tag)
 
-    checked = venue_table.check_cards(found)
+    checked = materialize(venue_table.check_cards(found))
     firsts = first_per_key(rules.accepted(checked), ["venue_id"], CARD_ORDER)
     writes = (
         lambda: workspace.quarantine("cards", rules.rejected(checked), tag=cycle.tag),
@@ -78,8 +77,9 @@ def _due_with_response(workspace: Workspace, as_of: datetime) -> DataFrame:
 
 
 def _listing_pages(workspace: Workspace, cycle: Cycle) -> DataFrame:
-    first_pages = spread(workspace.read(LISTING_RESPONSES).where("page_number = 1"))
-    responses = unwrap(attach(first_pages, cycle.cities.select("response_id").distinct(), ["response_id"], "left_semi"))
+    """The cards of the taken responses. Bodies are never shuffled: they are picked by a broadcast, or read first."""
+    taken = KeyedBatch(cycle.cities.select("response_id").distinct(), "response_id")
+    responses = unwrap(taken.narrow(spread(workspace.read(LISTING_RESPONSES).where("page_number = 1"))))
     pages = responses.select(
         "response_id",
         "city_path",
@@ -91,7 +91,7 @@ def _listing_pages(workspace: Workspace, cycle: Cycle) -> DataFrame:
             cards=cards.flat_cards(markup.document("markup"), cards.LONG_CLASSES, need_id=False),
         ),
     )
-    return pages.dropDuplicates(["response_id"])
+    return pages.dropDuplicates(["response_id"]).join(taken.rows, "response_id", "left_semi")
 
 
 def _outcomes(cycle: Cycle, pages: DataFrame, found: DataFrame, stored: DataFrame, as_of: datetime) -> DataFrame:

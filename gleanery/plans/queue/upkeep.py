@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators import queue
 from gleanery.operators.edits import set_where
+from gleanery.plans.replays import LOG_ROW_COLUMNS, REPLAYED_LOG_ROWS, STREAMED_LOG_ROWS, apply_once, apply_to_queue
 from gleanery.settings import RESET_CITY
 from gleanery.sinks.routing import save_apart
 from gleanery.sources.tables import CITY_QUEUE, SCRAPING_LOGS
@@ -16,11 +17,12 @@ from gleanery.workspace import Workspace
 def replay_queue_transitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the queue up to date by applying every logged status change in order.
 
-    Every run of this job counts the log's errors anew; ``stream_queue_state`` applies each row once.
+    A log row that an earlier replay or ``stream_queue_state`` has applied is not applied again.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    replayed = queue.apply_effects(workspace.read(CITY_QUEUE), queue.log_effects(workspace.read(SCRAPING_LOGS)))
-    return workspace.replace(CITY_QUEUE, replayed).select(*queue.STATE_COLUMNS)
+    logs = workspace.read(SCRAPING_LOGS).select(*LOG_ROW_COLUMNS).join(workspace.read(STREAMED_LOG_ROWS), "id", "left_anti")
+    apply_once(workspace, REPLAYED_LOG_ROWS, logs, lambda rows, tag: apply_to_queue(workspace, rows, tag))
+    return workspace.read(CITY_QUEUE).select(*queue.STATE_COLUMNS)
 
 
 def reset_queue_city(

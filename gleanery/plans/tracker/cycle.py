@@ -11,12 +11,14 @@ from gleanery.functions.expressions import or_else, record
 from gleanery.functions.text import non_empty
 from gleanery.keys import CALL_ORDER
 from gleanery.operators import rules, tracker, venue_table
-from gleanery.operators.joins import attach
+from gleanery.operators.joins import KeyedBatch, attach
 from gleanery.operators.ordering import first_per_key, last_per_key, numbered
 from gleanery.plans.cycles import Cycle, begin_cycle, end_cycle
+from gleanery.plans.replays import REPLAYED_LOG_LINES
 from gleanery.session import materialize, no_rows, spread
 from gleanery.settings import AS_OF
 from gleanery.sources.calls import ENTRY_FIELDS, parse_requests, parse_results
+from gleanery.sources.run_log import with_digest
 from gleanery.sources.tables import CITY_TRACKER, RESTAURANTS, RUN_LOG_LINES, SCRAPE_CALLS
 from gleanery.workspace import Workspace
 
@@ -56,13 +58,13 @@ def tracker_cycle(
     # Saved ahead of the venues, since it tells which of them were known.
     outcomes = workspace.save(f"{_NAME}/outcomes", _outcomes(cycle, results, entries, stored, as_of), tag=cycle.tag)
 
-    checked = _checked_venues(entries, as_of)
+    checked = materialize(_checked_venues(entries, as_of))
     winners = last_per_key(rules.accepted(checked), ["venue_id"], [*CALL_ORDER, "entry_no"])
     changed = venue_table.upsert(stored, winners, as_of, changes_only=True)
     writes = (
         lambda: workspace.quarantine("result_entries", rules.rejected(checked), tag=cycle.tag),
         lambda: workspace.upsert(RESTAURANTS, changed, tag=cycle.tag),
-        lambda: workspace.append(RUN_LOG_LINES, _log_lines(outcomes, workspace.read(RUN_LOG_LINES)), tag=cycle.tag),
+        lambda: _log(workspace, outcomes, cycle.tag),
     )
     end_cycle(workspace, cycle, CITY_TRACKER, outcomes, writes)
     return outcomes.select(nothing.columns)
@@ -81,9 +83,10 @@ def _pending_with_call(workspace: Workspace) -> DataFrame:
 def _results(workspace: Workspace, cycle: Cycle) -> DataFrame:
     """The taken calls' results, each with what the first of its work list rows has ``listed`` of the city."""
     listed = record(city_path="full_path", city_name="city", state_name="state").alias("listed")
-    taken = first_per_key(cycle.cities.select("call_id", "row_no", listed), ["call_id"], ["row_no"]).drop("row_no")
-    calls = attach(spread(workspace.read(SCRAPE_CALLS).drop("request_json")), taken, ["call_id"], "inner")
-    return parse_results(calls, list(ENTRY_FIELDS)).dropDuplicates(["call_id"])
+    firsts = first_per_key(cycle.cities.select("call_id", "row_no", listed), ["call_id"], ["row_no"])
+    taken = KeyedBatch(firsts.drop("row_no"), "call_id")
+    calls = taken.narrow(spread(workspace.read(SCRAPE_CALLS).drop("request_json")))
+    return parse_results(calls, list(ENTRY_FIELDS)).dropDuplicates(["call_id"]).join(taken.rows, "call_id")
 
 
 def _outcomes(cycle: Cycle, results: DataFrame, entries: DataFrame, stored: DataFrame, as_of: datetime) -> DataFrame:
@@ -112,7 +115,8 @@ def _checked_venues(entries: DataFrame, as_of: datetime) -> DataFrame:
     return rules.check(records, constraints)
 
 
-def _log_lines(outcomes: DataFrame, log: DataFrame) -> DataFrame:
+def _log(workspace: Workspace, outcomes: DataFrame, tag: str) -> None:
+    """Append a line per city, and note that the work list reflects it, so that no replay counts it again."""
     line = record(
         timestamp="last_scraped",
         city="city",
@@ -124,5 +128,6 @@ def _log_lines(outcomes: DataFrame, log: DataFrame) -> DataFrame:
         error="error",
     )
     lines = numbered(outcomes.select("row_no", F.to_json(line, _LOG_LINE_FORMAT).alias("line_text")), ["row_no"])
-    last_line_no = log.agg(F.max("line_no")).first()[0] or 0
-    return lines.withColumn("line_no", F.col("position") + last_line_no)
+    last_line_no = workspace.read(RUN_LOG_LINES).agg(F.max("line_no")).first()[0] or 0
+    logged = workspace.append(RUN_LOG_LINES, lines.withColumn("line_no", F.col("position") + last_line_no), tag=tag)
+    workspace.append(REPLAYED_LOG_LINES, with_digest(logged), tag=tag)

@@ -14,6 +14,8 @@ from gleanery.operators import tracker
 from gleanery.operators.edits import set_where
 from gleanery.operators.joins import flag_known
 from gleanery.operators.patterns import check_patterns
+from gleanery.plans.replays import REPLAYED_LOG_LINES, apply_once
+from gleanery.session import materialize
 from gleanery.settings import TRIGGER_PATTERNS
 from gleanery.sources import run_log
 from gleanery.sources.config import read_config
@@ -90,11 +92,16 @@ def reset_tracker_status(
 def apply_run_log_to_tracker(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the work list up to date from the JSON-lines run log. A success clears errors and retries.
 
-    The whole log is applied, so a second run counts the failures of a city without any success again.
+    Only cities with a line that no replay or cycle has applied yet are changed, so a second run changes nothing.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    events = run_log.distinct_events(workspace, workspace.read(RUN_LOG_LINES))
-    updated = tracker.apply_events(workspace.read(CITY_TRACKER), events)
-    return workspace.replace(CITY_TRACKER, updated).select(
+    events = materialize(run_log.distinct_events(workspace, workspace.read(RUN_LOG_LINES)))
+
+    def apply(new_events: DataFrame, tag: str) -> None:
+        marked = flag_known(events, new_events, ["digest"], "is_new")
+        workspace.replace(CITY_TRACKER, tracker.apply_events(workspace.read(CITY_TRACKER), marked), tag=tag)
+
+    apply_once(workspace, REPLAYED_LOG_LINES, events.select("digest"), apply)
+    return workspace.read(CITY_TRACKER).select(
         "row_no", "full_path", "trigger_status", "last_scraped", "restaurants_found", "last_error", "retry_count"
     )

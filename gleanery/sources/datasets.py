@@ -7,6 +7,7 @@ one writer at a time.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -44,11 +45,14 @@ class Dataset:
         return next((version for version in self.versions() if version.tag == tag), None) if tag else None
 
     def write(self, rows: DataFrame, kind: str = "full", tag: str = "", partition_by: Sequence[str] = ()) -> Version:
-        """Write the next version."""
+        """Write the next version. Appended rows get their folder only once they are complete, as streams follow it."""
         begun = [self._version(folder.split("/")[-1]) for folder in files.find(self.spark, f"{self.path}/[0-9]*.*")]
         number = 1 + max((version.number for version in begun), default=0)
         version = self._version(f"{number:06d}.{kind}.{tag}".rstrip("."))
-        files.write(rows, version.path, self.file_format, partition_by)
+        target = f"{self.path}/unfinished-{uuid.uuid4().hex}" if kind == "append" else version.path
+        files.write(rows, target, self.file_format, partition_by)
+        if target != version.path:
+            files.rename(self.spark, target, version.path)
         return version
 
     def load(self, versions: Sequence[Version], schema: StructType | str) -> DataFrame:

@@ -33,7 +33,7 @@ def read_work_list(spark: SparkSession, path: str) -> DataFrame:
     Columns are found by name, missing columns and unreadable values are null, and rows are numbered
     in file order unless the file has a ``row_no``.
     """
-    raw = spark.read.options(**files.CSV_DIALECT, multiLine=True).csv(path)
+    raw = spark.read.options(**files.CSV_READING).csv(path)
     if "row_no" not in raw.columns:
         raw = raw.withColumn("row_no", F.monotonically_increasing_id() + 1)
     columns = [

@@ -37,15 +37,17 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_digest(lines: DataFrame) -> DataFrame:
+    """Add the ``digest`` by which a line is known wherever it stands."""
+    return lines.withColumn("digest", F.unhex(F.sha2("line_text", 256)))
+
+
 def distinct_events(workspace: Workspace, lines: DataFrame, tag: str = "") -> DataFrame:
     """The outcomes on sound lines; the other lines are quarantined.
 
     Identical lines share a ``digest`` and count once, at their first place.
     """
     outcome = ("full_path", "logged_at", "success", "restaurants_found", "error")
-    digest = F.unhex(F.sha2("line_text", 256))
-    parsed = materialize(
-        parse_log_lines(spread(lines).withColumn("digest", digest)).drop("city", "state", "pages_scraped")
-    )
+    parsed = materialize(parse_log_lines(with_digest(spread(lines))).drop("city", "state", "pages_scraped"))
     workspace.quarantine("log_lines", parsed.where("not sound").select("line_no", "line_text"), tag=tag)
     return parsed.where("sound").groupBy("digest", *outcome).agg(F.min("line_no").alias("line_no"))

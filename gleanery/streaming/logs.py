@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.expressions import named
 from gleanery.operators import queue, runs
-from gleanery.operators.joins import KeyedBatch
+from gleanery.operators.joins import attach
+from gleanery.operators.ordering import first_per_key
+from gleanery.plans.replays import LOG_ROW_COLUMNS, REPLAYED_LOG_ROWS, STREAMED_LOG_ROWS, apply_to_queue
 from gleanery.session import materialize
 from gleanery.sources import run_log
 from gleanery.sources.tables import CITY_QUEUE, RUN_LOG_LINES, SCRAPING_LOGS, Table
-from gleanery.streaming.runner import landed, run
+from gleanery.streaming.lateness import ArrivingKeys
+from gleanery.streaming.runner import Feed
 from gleanery.workspace import Workspace
 
 WINDOW_SECONDS = 24 * 60 * 60
@@ -23,12 +26,6 @@ RUN_METRICS = Table(
     avg_duration_seconds double, avg_restaurants double""",
     key="window_start",
 )
-_LOGGED_VALUE = "struct<at: timestamp, id: string, value: string>"
-APPLIED_LOG_ROWS = Table(
-    "applied_log_rows",
-    f"full_path string, last_status {_LOGGED_VALUE}, last_message {_LOGGED_VALUE}, last_completed timestamp",
-    key="full_path",
-)
 RUN_EVENTS = Table(
     "run_events",
     "line_no bigint, digest binary, full_path string, logged_at timestamp, success boolean, error string",
@@ -37,9 +34,15 @@ RUN_EVENTS = Table(
 FAILURE_ALERTS = Table(
     "failure_alerts",
     """line_no bigint, full_path string, first_failed_at timestamp, alerted_at timestamp, error string,
-    failures bigint, recovered boolean""",
+    failures bigint, recovered boolean, withdrawn boolean""",
     key="line_no",
 )
+OPEN_STRETCHES = Table(
+    "open_stretches",
+    """full_path string, last_seen timestamp,
+    failures array<struct<logged_at: timestamp, line_no: bigint, error: string, weight: bigint>>""",
+    key="full_path",
+)
 
 
 def stream_run_metrics(
@@ -67,8 +70,8 @@ def stream_run_metrics(
         venues=F.sum(found),
         counted_runs=F.count(found),
     )
-    logs = landed(workspace, SCRAPING_LOGS, files_per_batch)
-    panes = logs.groupBy(F.window("started_at", f"{SLIDE_SECONDS} seconds").alias("pane")).agg(*sums)
+    feed = Feed(workspace, "run_metrics", SCRAPING_LOGS, poll_minutes, files_per_batch)
+    panes = feed.rows().groupBy(F.window("started_at", f"{SLIDE_SECONDS} seconds").alias("pane")).agg(*sums)
 
     def roll_up(all_panes: DataFrame, tag: str) -> None:
         pane_end = F.unix_seconds("pane.end")
@@ -88,7 +91,7 @@ def stream_run_metrics(
         # Computed even if the write is skipped on a replay, because a batch must run to save its state.
         workspace.replace(RUN_METRICS, materialize(windows), tag=tag)
 
-    run(workspace, "run_metrics", panes, roll_up, poll_minutes, small_aggregate=True)
+    feed.run(panes, roll_up, small_aggregate=True)
     return workspace.read(RUN_METRICS)
 
 
@@ -102,26 +105,18 @@ def stream_queue_state(
 ) -> DataFrame:
     """Keep the queue's statuses, errors and retries current from log rows as they arrive.
 
-    The newest applied log row is remembered per city and column. So a late error still counts as a
-    retry, but never undoes a newer status or message.
+    A late error still counts as a retry, but never undoes a newer status or message. Errors that the
+    workflow or a replay has counted are not counted again.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    marks = ("last_status", "last_message", "last_completed")
 
     def apply(batch: DataFrame, tag: str) -> None:
-        cities = KeyedBatch(queue.log_effects(batch), "full_path")
-        applied = cities.narrow(workspace.read(APPLIED_LOG_ROWS)).select("full_path", F.struct(*marks).alias("applied"))
-        effects = cities.rows.join(applied, "full_path", "left")
-        news = effects.withColumns({name: F.expr(f"if({name} <= applied.{name}, null, {name})") for name in marks})
-        changed = queue.apply_effects(cities.narrow(workspace.read(CITY_QUEUE)), news, "inner")
-        # In this order: rows that count as applied are no news when the batch is repeated.
-        workspace.upsert(CITY_QUEUE, changed, tag=tag)
-        newest = effects.withColumns({name: F.greatest(name, f"applied.{name}") for name in marks})
-        workspace.upsert(APPLIED_LOG_ROWS, newest, tag=tag)
-
-    logs = landed(workspace, SCRAPING_LOGS, files_per_batch)
-    changes = logs.select("id", "city_path", "status", "error_message", "started_at")
-    run(workspace, "queue_state", changes, apply, poll_minutes)
+        logs = materialize(batch.join(workspace.read(REPLAYED_LOG_ROWS), "id", "left_anti"))
+        workspace.append(STREAMED_LOG_ROWS, logs, tag=tag)
+        apply_to_queue(workspace, logs, tag)
+
+    feed = Feed(workspace, "queue_state", SCRAPING_LOGS, poll_minutes, files_per_batch)
+    feed.run(feed.rows().select(*LOG_ROW_COLUMNS), apply)
     return workspace.read(CITY_QUEUE).select(*queue.STATE_COLUMNS)
 
 
@@ -136,15 +131,26 @@ def stream_failure_alerts(
 ) -> DataFrame:
     """Keep a table of alerts for cities that fail several times in a row. Nothing is sent.
 
-    A late line can extend a stretch of failures or break it up, so a slim history is kept, from
-    which the stretches that a batch can affect are worked out anew.
+    Lines that arrive in order only continue their city's open stretch of failures. A late line can extend
+    an older stretch or break it up, so a slim history is kept, which is read only for such cities.
     """
     workspace = Workspace(spark, data_dir, out_dir)
 
     def update(batch: DataFrame, tag: str) -> None:
         arrivals = workspace.append(RUN_EVENTS, run_log.distinct_events(workspace, batch, tag), tag=tag)
-        alerts, history = workspace.read(FAILURE_ALERTS), workspace.read(RUN_EVENTS)
-        workspace.replace(FAILURE_ALERTS, runs.updated_alerts(alerts, history, arrivals, failures_in_a_row), tag=tag)
-
-    run(workspace, "failure_alerts", landed(workspace, RUN_LOG_LINES, files_per_batch), update, poll_minutes)
-    return workspace.read(FAILURE_ALERTS)
+        cities = ArrivingKeys(arrivals, "logged_at", workspace.read(OPEN_STRETCHES), "full_path")
+        carried = cities.in_order.select("full_path", F.inline("failures"), F.lit(False).alias("success"))
+        events = attach(arrivals, cities.in_order, ["full_path"], "left_semi")
+        doubted = None
+        if cities.any_late:
+            events = events.unionByName(first_per_key(cities.of_late(workspace.read(RUN_EVENTS)), ["digest"], ["line_no"]))
+            doubted = cities.of_late(workspace.read(FAILURE_ALERTS))
+
+        stretches = runs.failure_stretches(events.unionByName(carried, allowMissingColumns=True), failures_in_a_row)
+        # In this order: a repeated batch would count as late once its cities' stretches are stored.
+        workspace.upsert(FAILURE_ALERTS, runs.changed_alerts(stretches, failures_in_a_row, doubted), tag=tag)
+        workspace.upsert(OPEN_STRETCHES, runs.open_stretches(stretches), tag=tag)
+
+    feed = Feed(workspace, "failure_alerts", RUN_LOG_LINES, poll_minutes, files_per_batch)
+    feed.run(feed.rows(), update)
+    return workspace.read(FAILURE_ALERTS).where("not withdrawn").drop("withdrawn")

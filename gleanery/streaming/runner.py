@@ -1,52 +1,112 @@
-"""Reading a landed table as a stream, and running a query over it."""
+"""Reading a table as a stream, and running a query over it."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gleanery.errors import JobError, MissingTableError
 from gleanery.session import PARTITIONS_SETTING, changed_settings
+from gleanery.sources import files
+from gleanery.sources.plain_files import PLAIN_FORMS
 from gleanery.sources.tables import Table
-from gleanery.workspace import Workspace
+from gleanery.workspace import FOLDED, Workspace
 
 _FEW_STATE_STORES = 4
 
 
-def landed(workspace: Workspace, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """The table's Parquet files in the data folder, as they land."""
-    reader = workspace.spark.readStream.schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Written as a glob, the path may be a folder or a single file. By default a file that is a week
-    # older than the newest would be skipped.
-    return reader.option("maxFileAge", "36500d").parquet(f"{workspace.data_dir}/{{{table.name}.parquet}}")
-
-
-def run(
-    workspace: Workspace,
-    name: str,
-    stream: DataFrame,
-    handle: Callable[[DataFrame, str], None],
-    poll_minutes: float | None,
-    *,
-    small_aggregate: bool = False,
-) -> None:
-    """Hand each batch to ``handle``, with a tag for its writes.
-
-    Spark repeats a batch that was cut short. It then has the same tag, so each write happens once. A
-    ``small_aggregate`` is handed over whole each time, and kept in a few state stores only.
+@dataclass(frozen=True)
+class Feed:
+    """All rows of a table as they arrive, for the stream of this ``name``.
+
+    These are the files in the data folder, or what a job has put in their place, and all that jobs append.
+    A stream runs until it has caught up, or goes on looking every ``poll_minutes``.
     """
-    trigger = {"processingTime": f"{round(poll_minutes * 60)} seconds"} if poll_minutes else {"availableNow": True}
-    writer = (
-        stream.writeStream.outputMode("complete" if small_aggregate else "append")
-        .option("checkpointLocation", f"{workspace.out_dir}/streams/{name}")
-        .foreachBatch(lambda batch, batch_id: handle(batch, f"{name}-{batch_id}"))
-        .trigger(**trigger)
-    )
-    with changed_settings(workspace.spark, {PARTITIONS_SETTING: _FEW_STATE_STORES} if small_aggregate else {}):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+
+    workspace: Workspace
+    name: str
+    table: Table
+    poll_minutes: float | None = None
+    files_per_batch: int | None = None
+
+    def rows(self) -> DataFrame:
+        """The streaming rows."""
+        workspace, table = self.workspace, self.table
+        versions = workspace.versions(table.name)
+        if not (versions or self._exists(f"{table.name}.parquet") or self._is_plain()):
+            raise MissingTableError(f"{workspace.data_dir} has no table {table.name} to stream")
+        replacements = [version for version in versions if version.kind == "full" and not version.tag.startswith(FOLDED)]
+        start = replacements[-1].number if replacements else 0
+        self._insist_on_start(start)
+
+        # Written as a glob, the given path may be a folder or a single file, and may not exist yet.
+        first = self._files(replacements[-1].path if start else f"{workspace.data_dir}/{{{table.name}.parquet}}")
+        number = F.regexp_extract("_metadata.file_path", r"/(\d+)\.append[^/]*/[^/]+\z", 1).cast("long")
+        sources = [first, self._files(f"{workspace.dataset(table.name).path}/*.append*").where(number > start)]
+        if table in PLAIN_FORMS:
+            sources.append(self._files(f"{workspace.dataset(self._copies).path}/*.append*"))
+        return reduce(DataFrame.unionByName, sources)
+
+    def run(self, stream: DataFrame, handle: Callable[[DataFrame, str], None], *, small_aggregate: bool = False) -> None:
+        """Hand each batch to ``handle``, with a tag for its writes.
+
+        Spark repeats a batch that was cut short. It then has the same tag, so each write happens once. A
+        ``small_aggregate`` is handed over whole each time, and kept in a few state stores only.
+        """
+        seconds = self.poll_minutes and max(round(self.poll_minutes * 60), 1)
+        writer = (
+            stream.writeStream.outputMode("complete" if small_aggregate else "append")
+            .option("checkpointLocation", f"{self.workspace.out_dir}/streams/{self.name}")
+            .foreachBatch(lambda batch, batch_id: handle(batch, f"{self.name}-{batch_id}"))
+            .trigger(**({"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}))
+        )
+        self._copy_new_lines()
+        with changed_settings(self.workspace.spark, {PARTITIONS_SETTING: _FEW_STATE_STORES} if small_aggregate else {}):
+            query = writer.start()
+        try:
+            while query.awaitTermination(seconds or None) is False:
+                self._copy_new_lines()
+        finally:
+            query.stop()
+
+    @property
+    def _copies(self) -> str:
+        return f"streams/{self.name}-lines"
+
+    def _exists(self, file_name: str) -> bool:
+        return bool(files.find(self.workspace.spark, f"{self.workspace.data_dir}/{file_name}"))
+
+    def _is_plain(self) -> bool:
+        table = self.table
+        return table in PLAIN_FORMS and self._exists(PLAIN_FORMS[table][0]) and not self._exists(f"{table.name}.parquet")
+
+    def _files(self, pattern: str) -> DataFrame:
+        reader = self.workspace.spark.readStream.schema(self.table.schema)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        # By default a file that is a week older than the newest would be skipped.
+        return reader.option("maxFileAge", "36500d").parquet(pattern)
+
+    def _copy_new_lines(self) -> None:
+        """A text log grows in place, which Spark's file source wouldn't notice, so its new lines become new files."""
+        if self._is_plain():
+            file_name, read = PLAIN_FORMS[self.table]
+            copies = self.workspace.dataset(self._copies)
+            newest = copies.versions()[-1:]
+            done = copies.load(newest, self.table.schema).agg(F.max("line_no")).first()[0] if newest else 0
+            lines = read(self.workspace.spark, f"{self.workspace.data_dir}/{file_name}").where(F.col("line_no") > done)
+            if not lines.isEmpty():
+                copies.write(lines, "append")
+
+    def _insist_on_start(self, version: int) -> None:
+        """A stream can't take back rows, so it refuses to go on once its table has been replaced."""
+        spark, marker = self.workspace.spark, f"{self.workspace.out_dir}/streams/{self.name}-start"
+        noted = files.find(spark, f"{marker}/*")
+        if not noted:
+            files.write_text(spark, f"{marker}/{version}", "")
+        elif not files.find(spark, f"{marker}/{version}"):
+            raise JobError(f"{self.table.name} was replaced after the stream began; start again with a new output folder")

@@ -16,7 +16,8 @@ from gleanery.operators.ordering import first_per_key, last_per_key
 from gleanery.session import materialize, spread, together
 from gleanery.sources.responses import failure_sample, unwrap
 from gleanery.sources.tables import LISTING_RESPONSES, RESTAURANTS, SCRAPED_VENUES, VENUE_PROFILES, Table
-from gleanery.streaming.runner import landed, run
+from gleanery.streaming.lateness import ArrivingKeys
+from gleanery.streaming.runner import Feed
 from gleanery.workspace import Workspace
 
 INGESTED_CARDS = Table(
@@ -88,7 +89,8 @@ def stream_ingest_responses(
         workspace.upsert(RESTAURANTS, changed, tag=tag)
         workspace.upsert(INGESTED_CARDS, winners, tag=tag)
 
-    run(workspace, "ingest", landed(workspace, LISTING_RESPONSES, files_per_batch), ingest, poll_minutes)
+    feed = Feed(workspace, "ingest", LISTING_RESPONSES, poll_minutes, files_per_batch)
+    feed.run(feed.rows(), ingest)
     return (
         workspace.read(RESTAURANTS)
         .join(workspace.read(INGESTED_CARDS), "venue_id", "left")
@@ -116,8 +118,8 @@ def stream_dedup_venues(
         unseen = firsts.rows.join(firsts.narrow(workspace.read(FIRST_SIGHTINGS)), "venue_id", "left_anti")
         workspace.append(FIRST_SIGHTINGS, unseen, tag=tag)
 
-    records = landed(workspace, SCRAPED_VENUES, files_per_batch).where("venue_id != ''").select(FIRST_SIGHTINGS.columns)
-    run(workspace, "first_sightings", records, emit, poll_minutes)
+    feed = Feed(workspace, "first_sightings", SCRAPED_VENUES, poll_minutes, files_per_batch)
+    feed.run(feed.rows().where("venue_id != ''").select(FIRST_SIGHTINGS.columns), emit)
     return workspace.read(FIRST_SIGHTINGS)
 
 
@@ -131,17 +133,20 @@ def stream_venue_status(
 ) -> DataFrame:
     """Follow each venue's operating status from arriving profiles, counting closures and reopenings.
 
-    A late profile can fall between any two others, so a slim history is kept, from which the
-    counts are corrected.
+    Profiles that arrive in order need only their venue's stored status. A late one can fall between any
+    two others, so a slim history is kept, which is read only for such venues.
     """
     workspace = Workspace(spark, data_dir, out_dir)
 
     def update(batch: DataFrame, tag: str) -> None:
         arrivals = workspace.append(STATUS_HISTORY, batch.withColumn("batch", F.lit(tag)), tag=tag)
-        history = workspace.read(STATUS_HISTORY).where(F.col("batch") != tag)
-        changed = profiles.updated_statuses(workspace.read(VENUE_STATUS), history, arrivals)
-        workspace.upsert(VENUE_STATUS, changed, tag=tag)
-
-    sightings = profiles.status_sightings(landed(workspace, VENUE_PROFILES, files_per_batch))
-    run(workspace, "venue_status", sightings, update, poll_minutes)
+        venues = ArrivingKeys(arrivals, "scraped_at", workspace.read(VENUE_STATUS), "venue_id")
+        known = venues.in_order.selectExpr("venue_id", "operational_status", "last_seen as scraped_at").dropna()
+        if venues.any_late:
+            history = venues.of_late(workspace.read(STATUS_HISTORY).where(F.col("batch") != tag), with_since=True)
+            known = known.unionByName(profiles.sightings_from_before(history), allowMissingColumns=True)
+        workspace.upsert(VENUE_STATUS, profiles.updated_statuses(venues.rows, known, arrivals), tag=tag)
+
+    feed = Feed(workspace, "venue_status", VENUE_PROFILES, poll_minutes, files_per_batch)
+    feed.run(profiles.status_sightings(feed.rows()), update)
     return workspace.read(VENUE_STATUS)

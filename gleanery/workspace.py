@@ -25,6 +25,8 @@ log = logging.getLogger("gleanery")
 # Each change adds to the cost of reading a table, so after this many it is written whole again.
 MAX_PENDING_UPSERTS = 16
 MAX_PENDING_APPENDS = 1_000
+# The tag of a whole version that only gathers earlier appends starts with this.
+FOLDED = "folded"
 
 Figures = Mapping[str, Column]
 
@@ -61,16 +63,18 @@ class Workspace:
         """The finished versions of an output, oldest first."""
         return self.dataset(name).versions() if self._out_dir else []
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows."""
+    def read(self, table: Table, *, missing_ok: bool = False) -> DataFrame:
+        """The table's current rows. A landed table must exist, unless it is ``missing_ok``."""
         current = self._current_versions(table)
         if not current:
-            return self._read_given(table)
+            return self._read_given(table, missing_ok)
+        if table.file_format == "csv":
+            return PLAIN_FORMS[table][1](self.spark, current[-1].path)
         dataset = self.dataset(table.name, table.file_format)
         whole_rows = [version for version in current if version.kind != "upsert"]
         upserts = [version for version in current if version.kind == "upsert"]
 
-        parts = [] if current[0].kind == "full" else [self._read_given(table)]
+        parts = [] if current[0].kind == "full" else [self._read_given(table, missing_ok=True)]
         if whole_rows:
             parts.append(dataset.load(whole_rows, table.schema))
         rows = reduce(DataFrame.unionByName, parts)
@@ -83,13 +87,14 @@ class Workspace:
         return rows
 
     def replace(self, table: Table, rows: DataFrame, *, tag: str = "", report: Figures | None = None) -> DataFrame:
-        """Make the rows the whole table. Columns beyond its schema stay with this version only."""
+        """Make the rows the whole table, in order if it is CSV. Further columns stay with this version only."""
+        rows = rows.orderBy(table.key) if table.file_format == "csv" else rows
         return self._write(table.name, table.file_format, rows, "full", tag, report)
 
     def append(self, table: Table, rows: DataFrame, *, tag: str = "", report: Figures | None = None) -> DataFrame:
         """Add rows with new keys, as a rule without rewriting the stored ones."""
         if self._pending(table, "append") >= MAX_PENDING_APPENDS:
-            self.replace(table, self.read(table))
+            self.replace(table, self.read(table), tag=f"{FOLDED}-{len(self.versions(table.name))}")
         return self._write(table.name, table.file_format, rows.select(table.columns), "append", tag, report)
 
     def upsert(self, table: Table, rows: DataFrame, *, tag: str = "") -> None:
@@ -97,10 +102,11 @@ class Workspace:
 
         A CSV table is always written whole, because people open it.
         """
-        rows, kind = rows.select(table.columns), "upsert"
-        if table.file_format == "csv" or self._pending(table, kind) >= MAX_PENDING_UPSERTS:
-            rows, kind = overlay(self.read(table), rows, table.key), "full"
-        self._write(table.name, table.file_format, rows, kind, tag, None)
+        rows = rows.select(table.columns)
+        if table.file_format == "csv" or self._pending(table, "upsert") >= MAX_PENDING_UPSERTS:
+            self.replace(table, overlay(self.read(table), rows, table.key), tag=tag)
+        else:
+            self._write(table.name, table.file_format, rows, "upsert", tag, None)
 
     def save(
         self,
@@ -133,7 +139,7 @@ class Workspace:
     def _pending(self, table: Table, kind: str) -> int:
         return sum(version.kind == kind for version in self._current_versions(table))
 
-    def _read_given(self, table: Table) -> DataFrame:
+    def _read_given(self, table: Table, missing_ok: bool) -> DataFrame:
         path = f"{self.data_dir}/{table.name}.parquet"
         if files.find(self.spark, path):
             return files.read(self.spark, [path], "parquet", table.schema)
@@ -141,7 +147,7 @@ class Workspace:
             file_name, reader = PLAIN_FORMS[table]
             if files.find(self.spark, f"{self.data_dir}/{file_name}"):
                 return reader(self.spark, f"{self.data_dir}/{file_name}")
-        if table.key is None:
+        if table.key is None and not missing_ok:
             raise MissingTableError(f"{self.data_dir} has no table {table.name}")
         return no_rows(self.spark, table.schema)
 

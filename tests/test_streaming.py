@@ -1,5 +1,8 @@
 """Streams give the same tables however their input is cut up, and across stops."""
 
+import re
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
 from operator import itemgetter
 from pathlib import Path
@@ -9,12 +12,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gleanery.catalog import equivalent_sql
+from gleanery.errors import JobError, MissingTableError
+from gleanery.operators.queue import STATE_COLUMNS
+from gleanery.plans.queue.cycle import cloud_queue_cycle
+from gleanery.plans.queue.dispatch import requeue_failed_cities
+from gleanery.plans.queue.upkeep import replay_queue_transitions
+from gleanery.plans.scraping.city_pages import build_venue_profiles
+from gleanery.plans.tracker.cycle import tracker_cycle
+from gleanery.plans.tracker.edits import apply_run_log_to_tracker
 from gleanery.sources import tables
 from gleanery.streaming.logs import stream_failure_alerts, stream_queue_state, stream_run_metrics
 from gleanery.streaming.venues import stream_dedup_venues, stream_ingest_responses, stream_venue_status
+from gleanery.workspace import Workspace
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.frames import column
-from tests.support.models import MODELS
+from tests.support.models import MODELS, responses
 from tests.support.tables import at, land, load, written_parquet
 
 # Each stream with its input, and the write at which it is stopped: the last of a batch.
@@ -92,3 +104,91 @@ def test_a_late_success_withdraws_an_alert(spark, tmp_path, out_dir):
 
     land(data_dir, tables.RUN_LOG_LINES, [line(5, 3, "true")])
     assert stream_failure_alerts(spark, data_dir, out_dir).isEmpty()
+
+
+def test_the_workflows_log_rows_reach_the_streams_once(spark, sample_dir, out_dir):
+    def scrapes():
+        return sum(column(stream_run_metrics(spark, sample_dir, out_dir), "scrapes")) // 144
+
+    before = scrapes()
+    stream_queue_state(spark, sample_dir, out_dir)
+    requeue_failed_cities(spark, sample_dir, out_dir, max_attempts=99, as_of=at(90))
+    outcomes = column(cloud_queue_cycle(spark, sample_dir, out_dir, as_of=at(90)), "trigger_status")
+    assert "error" in outcomes
+    assert scrapes() == scrapes() == before + 2 * len(outcomes)
+
+    after_cycle = rows_of(Workspace(spark, sample_dir, out_dir).read(tables.CITY_QUEUE).select(*STATE_COLUMNS))
+    assert_same_rows(stream_queue_state(spark, sample_dir, out_dir), after_cycle)
+    assert_same_rows(replay_queue_transitions(spark, sample_dir, out_dir), after_cycle)
+
+
+def failure(day):
+    return f'{{"timestamp": "2025-03-0{day}T00:00:00.000Z", "full_path": "a", "success": false}}\n'
+
+
+def test_a_text_log_and_a_cycle_raise_an_alert_together(spark, tmp_path, out_dir):
+    (tmp_path / "run_log.jsonl").write_text(failure(1) + failure(2))
+    assert stream_failure_alerts(spark, tmp_path, out_dir).isEmpty()
+    land(tmp_path, tables.CITY_TRACKER, [{"row_no": 1, "full_path": "a", "url": "/a", "trigger_status": "pending"}])
+    land(tmp_path, tables.SCRAPE_CALLS, [{"call_id": 1, "called_at": at(3), "request_json": '{"url": "/a"}'}])
+    tracker_cycle(spark, tmp_path, out_dir)
+    assert stream_failure_alerts(spark, tmp_path, out_dir).select("line_no", "failures").collect() == [(3, 3)]
+    assert column(apply_run_log_to_tracker(spark, tmp_path, out_dir), "retry_count") == [3]
+
+
+def test_a_polling_stream_follows_a_growing_text_log(spark, tmp_path, out_dir):
+    def wait_for_batches(count):
+        deadline = time.monotonic() + 120
+        while len(list(Path(out_dir).glob("streams/*/commits/[0-9]"))) < count:
+            assert time.monotonic() < deadline and not polling.done()
+            time.sleep(0.2)
+
+    log = tmp_path / "run_log.jsonl"
+    log.write_text(failure(1) + failure(2) + failure(3))
+    with ThreadPoolExecutor(1) as pool:
+        polling = pool.submit(stream_failure_alerts, spark, tmp_path, out_dir, poll_minutes=1 / 60)
+        try:
+            wait_for_batches(1)
+            with log.open("a") as lines:
+                lines.write(failure(4))
+            wait_for_batches(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert polling.result().select("line_no", "failures").collect() == [(3, 4)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "history", "time_column"),
+    [
+        (stream_venue_status, tables.VENUE_PROFILES, "venue_status_history", "scraped_at"),
+        (stream_failure_alerts, tables.RUN_LOG_LINES, "run_events", "line_text"),
+    ],
+)
+def test_batches_in_order_read_no_history(spark, sample_dir, tmp_path, monkeypatch, job, table, history, time_column):
+    def period(row):
+        day = re.search(r"\d{4}-\d\d-\d\d|$", str(row[time_column]))[0]
+        return (day > "2025-03-10") + (day > "2025-03-20")
+
+    for number in range(3):
+        land(tmp_path, table, (row for row in load(sample_dir, table) if period(row) == number))
+    tables_read, read = [], Workspace.read
+    monkeypatch.setattr(Workspace, "read", lambda workspace, table: tables_read.append(table.name) or read(workspace, table))
+    assert_same_rows(job(spark, tmp_path, files_per_batch=1), run_sql(equivalent_sql(job), sample_dir))
+    assert tables_read and history not in tables_read
+
+
+def test_a_stream_fails_without_its_table_or_once_that_is_replaced(spark, odd_dir, tmp_path, out_dir):
+    with pytest.raises(MissingTableError, match="run_log_lines"):
+        stream_failure_alerts(spark, tmp_path)
+    built = build_venue_profiles(spark, odd_dir, out_dir).where("venue_id != '' and metadata.operational_status is not null")
+    assert sum(column(stream_venue_status(spark, odd_dir, out_dir), "sightings")) == built.count() > 0
+    build_venue_profiles(spark, odd_dir, out_dir)
+    with pytest.raises(JobError, match="was replaced"):
+        stream_venue_status(spark, odd_dir, out_dir)
+
+
+def test_unusable_responses_are_quarantined(spark, odd_dir, out_dir):
+    stream_ingest_responses(spark, odd_dir, out_dir)
+    unusable = sorted(row["response_id"] for row in responses(odd_dir) if not row["tree"])
+    assert unusable and column(written_parquet(out_dir, "quarantine/responses"), "response_id") == unusable

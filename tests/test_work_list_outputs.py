@@ -1,26 +1,43 @@
 """What the jobs on the listings, the work list and the queue write and report."""
 
 import json
+import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
+from gleanery.catalog import equivalent_sql
 from gleanery.errors import JobError
 from gleanery.plans.listings.lookups import find_city_listings
 from gleanery.plans.listings.work_list import city_threshold_analysis, enhance_city_listings
 from gleanery.plans.queue.dispatch import next_city, requeue_failed_cities
 from gleanery.plans.queue.loading import migrate_tracker_to_queue, populate_city_queue, queue_batch_insert
-from gleanery.plans.queue.upkeep import reset_queue_city, resume_remaining_cities
+from gleanery.plans.queue.upkeep import replay_queue_transitions, reset_queue_city, resume_remaining_cities
 from gleanery.plans.reports.integrity import audit_stored_tables
 from gleanery.plans.runs.sessions import config_scrape_session, load_city_config
-from gleanery.plans.tracker.edits import reset_tracker_status, trigger_cities_by_pattern, trigger_priority_cities
+from gleanery.plans.tracker.cycle import tracker_cycle
+from gleanery.plans.tracker.edits import (
+    apply_run_log_to_tracker,
+    reset_tracker_status,
+    trigger_cities_by_pattern,
+    trigger_priority_cities,
+)
 from gleanery.plans.tracker.status import first_pending_city
-from gleanery.sources.tables import CITY_CONFIG, CITY_LISTING_LINES, CITY_QUEUE, CITY_TRACKER
+from gleanery.sources.tables import (
+    CITY_CONFIG,
+    CITY_LISTING_LINES,
+    CITY_QUEUE,
+    CITY_TRACKER,
+    LISTING_RESPONSES,
+    RUN_LOG_LINES,
+    SCRAPING_LOGS,
+)
 from gleanery.workspace import Workspace
 from tests.support import models
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.frames import column
-from tests.support.tables import at, land, load, reported, written_csv, written_json, written_parquet
+from tests.support.tables import at, land, load, reported, written_csv, written_json, written_parquet, written_results
 
 
 def test_a_listings_file_becomes_a_work_list_that_can_be_triggered(spark, tmp_path, out_dir):
@@ -59,6 +76,40 @@ def test_every_listing_line_is_kept_or_quarantined(spark, odd_dir, out_dir):
     assert column(written_json(out_dir, "city_analyses"), "line_no") == kept
 
 
+def test_any_state_name_can_be_analysed_and_found(spark, tmp_path, out_dir):
+    states = ["S" * 300, "S" * 301, "../a:b*", "Velmora", "VELMORA"]
+    lines = [{"line_no": n, "line_text": f"{state},s,Elm,elm,7,s/elm,/e"} for n, state in enumerate(states)]
+    land(tmp_path, LISTING_RESPONSES, [])
+    city_threshold_analysis(spark, land(tmp_path, CITY_LISTING_LINES, lines), out_dir)
+    assert column(written_json(out_dir, "city_analyses"), "state") == sorted(states)
+    assert len(list(Path(out_dir).glob("city_analyses/*/state_key=velmora-*"))) == 2
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_rewritten_work_list_keeps_its_order_and_can_be_edited_by_hand(spark, sample_dir, out_dir):
+    done = min(column(tracker_cycle(spark, sample_dir, out_dir).where("trigger_status = 'completed'"), "row_no"))
+    for part in max(Path(out_dir, CITY_TRACKER.name).iterdir()).glob("*.csv"):
+        part.write_bytes(re.sub(rb"(?m)^(%d,.*?),completed," % done, rb"\1,pending,", part.read_bytes()))
+    assert column(tracker_cycle(spark, sample_dir, out_dir), "row_no") == [done]
+    in_file = [int(line["row_no"]) for line in written_csv(out_dir, CITY_TRACKER.name)]
+    assert in_file == column(load(sample_dir, CITY_TRACKER), "row_no")
+
+
+@pytest.mark.parametrize(
+    ("job", "state", "log"),
+    [(replay_queue_transitions, CITY_QUEUE, SCRAPING_LOGS), (apply_run_log_to_tracker, CITY_TRACKER, RUN_LOG_LINES)],
+)
+def test_a_log_row_is_replayed_once_across_stops_and_reruns(spark, odd_dir, tmp_path, out_dir, stop_at, job, state, log):
+    rows = sorted(load(odd_dir, log), key=lambda row: row[log.key])
+    land(tmp_path, state, load(odd_dir, state))
+    stop_at("/replayed_")
+    with pytest.raises(InterruptedError):
+        job(spark, land(tmp_path, log, rows[:150]), out_dir)
+    land(tmp_path, log, rows[150:])
+    for _ in range(2):
+        assert_same_rows(job(spark, tmp_path, out_dir), run_sql(equivalent_sql(job), odd_dir))
+
+
 def test_the_work_list_is_left_alone_when_nothing_changes(spark, odd_dir, out_dir):
     with pytest.raises(JobError, match="not a valid regular expression"):
         trigger_cities_by_pattern(spark, odd_dir, out_dir, patterns=["moor", "(unclosed"])
@@ -122,8 +173,8 @@ def test_the_remaining_cities_are_written_and_counted(spark, odd_dir, out_dir):
 def test_a_session_writes_its_document(spark, odd_dir, out_dir):
     options = {"modes": ["custom"], "cities": "Sta Koro, Nowhere,Dravenmoor", "batch_size": 1}
     outcomes = Counter(column(config_scrape_session(spark, odd_dir, out_dir, **options), "outcome"))
-    [document] = written_json(out_dir, "sessions")
-    batches = [(result["city"], result["batch_no"]) for result in document["results"]]
+    [document] = written_results(out_dir, "sessions")
+    batches = [(result["city"], result["batch_no"]) for result in document["records"]]
     assert batches == [("Sta Koro", 1), ("Nowhere", None), ("Dravenmoor", 2)]
     totals = [document[f"{name}_cities"] for name in ("total", "successful", "failed")]
     assert totals == [3, outcomes["succeeded"], outcomes["failed"]]
@@ -136,7 +187,7 @@ def test_listed_names_without_a_url_are_reported(spark, tmp_path, out_dir):
         json.dumps({"cities": {"Elm": "/elm/"}, "test_cities": ["Elm", "Oak"]}, indent=2)
     )
     assert load_city_config(spark, tmp_path, out_dir).collect() == [("Elm", "/elm/", [], False, True)]
-    assert reported(out_dir, "city_config") == {"names_without_url": ["Oak"]}
+    assert written_json(out_dir, "reports/names_without_url") == [{"city": "Oak"}]
 
 
 @pytest.mark.parametrize(
