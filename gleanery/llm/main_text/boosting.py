@@ -34,7 +34,7 @@ def log_odds(trees: list[Tree], features: np.ndarray) -> np.ndarray:
     return sum((tree.predict(features) for tree in trees), np.zeros(features.shape[1]))
 
 
-def fit_trees(features: np.ndarray, labels: np.ndarray, *, trees: int = 80, depth: int = 6) -> list[Tree]:
+def fit_trees(features: np.ndarray, labels: np.ndarray, *, trees: int = 100, depth: int = 6) -> list[Tree]:
     """Add trees one by one. Each sees some of the features, and examples drawn in proportion to their error."""
     random, margins, fitted = np.random.default_rng(0), np.zeros(len(labels)), []
     for _ in range(trees):

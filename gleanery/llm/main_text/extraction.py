@@ -19,7 +19,7 @@ from gleanery.llm.words import by_bytes, byte_cuts
 from gleanery.session import materialize_and_measure, spread
 
 
-def composed_pages(spark: SparkSession, count: int = 2_000, first_seed: int = 0) -> DataFrame:
+def composed_pages(spark: SparkSession, count: int = 3_000, first_seed: int = 0) -> DataFrame:
     """So many labelled pages, ``html, main_text``, in random layouts."""
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

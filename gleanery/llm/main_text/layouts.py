@@ -7,6 +7,7 @@ also have to learn from structure alone. The features ignore what a text says, s
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Callable
 
 from gleanery.llm.main_text.features import NAME_TOKENS
@@ -33,22 +34,26 @@ class _Site(random.Random):
         self.main_text: list[str] = []
 
     def page(self) -> str:
-        middle = self.article() if self.chance(0.97) else ""
-        middle = self.maybe(0.15, self.links) + self.maybe(0.15, self.advert) + middle
+        # Only where all other parts are named can one tell that there is no article.
+        middle = "" if self.telling == 1 and self.chance(0.3) else self.article()
+        middle = self.maybe(0.15, self.links) + self.maybe(0.2, self.choice([self.advert, self.notice])) + middle
         middle += self.maybe(0.25, self.teasers) + self.maybe(0.15, self.advert) + self.maybe(0.45, self.comments)
         if self.chance(0.5):
             middle = self.box("main", "content")(middle)
-        columns = [middle, self.maybe(0.55, self.sidebar)][:: self.choice([1, 1, -1])]
-        if self.chance(0.1):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
+        columns = [self.maybe(0.1, self.links), middle, self.maybe(0.55, self.sidebar)][:: self.choice([1, 1, -1])]
         top = [self.maybe(0.6, self.masthead), self.maybe(0.6, self.links), self.maybe(0.3, self.advert)]
-        bottom = [self.maybe(0.15, self.form), self.maybe(0.85, self.footer)]
-        parts = [*top, self.wrapped("".join(columns)), *bottom]
-        parts.insert(self.choice([0, 2, 4, 6]), self.maybe(0.4, self.notice))
+        bottom = [self.maybe(0.1, self.comments), self.maybe(0.15, self.form), self.maybe(0.85, self.footer)]
+        if self.chance(0.15):
+            rows = [[part] for part in top if part] + [columns] + [[part] for part in bottom if part]
+            rows = [[self.choice([cell, self.unboxed(cell)]) for cell in row] for row in rows]
+            parts = ["<table>" + "".join("<tr><td>" + "<td>".join(row) for row in rows) + "</table>"]
+        else:
+            parts = [*top, self.wrapped("".join(columns)), *bottom]
+        parts.insert(self.randint(0, len(parts)), self.maybe(0.4, self.notice))
         return f"<html><body>{self.wrapped(''.join(parts))}</body></html>"
 
     def article(self) -> str:
-        headline = self.maybe(0.85, lambda: self.kept(self.choice(["h1", "h1", "h1", "h2"]), self.randint(1, 12)))
+        headline = self.maybe(0.75, lambda: self.kept(self.choice(["h1", "h1", "h1", "h2"]), self.randint(1, 12)))
         lead = headline + self.maybe(0.2, self.byline)
         if self.chance(0.2):
             lead = self.box("header", "content", "-header")(lead)
@@ -67,18 +72,18 @@ class _Site(random.Random):
     def prose(self, tag: str, scale: int) -> str:
         insets = [
             lambda: self.kept(self.choice(["h2", "h3"]), self.randint(1, 8)),
-            lambda: self.kept(self.choice(["h2", "blockquote", "pre"]), self.length(12)),
+            lambda: self.kept(self.choice(["blockquote", "pre"]), self.length(25)),
             lambda: f"<blockquote>{self.kept('p', self.length(25))}</blockquote>",
             lambda: f"<figure><img src=a.png>{self.kept('figcaption', self.length(8))}</figure>",
             lambda: f"<ul>{self.repeat(1, 5, lambda: self.kept('li', self.length(8)))}</ul>",
             lambda: f"<table>{self.repeat(1, 3, lambda: '<tr>' + self.kept('td', 2) + self.kept('td', self.length(3)))}</table>",
         ]
-        intruders = [self.advert, self.advert, self.links, self.form, self.teasers]
+        intruders = [self.advert, self.advert, self.links, self.form, self.teasers, self.byline]
 
         def paragraph() -> str:
             return self.maybe(0.2, self.choice(insets)) + self.kept(tag, self.length(30)) + self.maybe(0.07, self.choice(intruders))
 
-        return self.repeat(1, scale, paragraph) + self.maybe(0.1, self.choice(insets[2:]))
+        return self.repeat(1, scale, paragraph) + self.maybe(0.15, self.choice(insets))
 
     def kept(self, tag: str, count: int) -> str:
         """A block of the main text, perhaps with links and emphasis."""
@@ -103,7 +108,8 @@ class _Site(random.Random):
         return self.box("aside", "side")(self.repeat(1, 3, lambda: widget(self.maybe(0.5, self.caption) + self.choice(parts)())))
 
     def comments(self) -> str:
-        comment = self.box(self.choice(["article", "div", "div"]), "comment") if self.chance(0.8) else "<li>{}</li>".format
+        comment = self.box(self.choice(["article", "div", "div"]), "comment") if self.chance(0.75) else "<li>{}</li>".format
+        comment = str if self.telling == 1 and self.chance(0.3) else comment
         author = self.choice(["<div>{}</div>", "<b>{}</b>", "<p><a href=/>{}</a></p>", "<h4>{}</h4>", ""])
         reply = self.maybe(0.4, lambda: self.link(1))
         thread = self.repeat(1, 7, lambda: comment(f"{author.format(self.words(2))}<p>{self.words(25)}</p>{reply}"))
@@ -148,6 +154,11 @@ class _Site(random.Random):
             inner = f"<form>{inner}</form>" if self.chance(0.02) else f"<div{name}>{inner}</div>"
         return inner
 
+    def unboxed(self, part: str) -> str:
+        """The content of a part that is a single box, as a table cell may hold it."""
+        whole = re.fullmatch(r"<(\w+)[^>]*>((?:(?!</?\1\b).)*)</\1>", part)
+        return whole[2] if whole else part
+
     def box(self, tag: str, role: str, suffix: str = "", always_named: bool = False) -> Callable[[str], str]:
         """A way to mark up parts with this role, which can be used for several alike."""
         tag, name = tag if self.chance(self.semantic) else "div", ""
