@@ -54,6 +54,20 @@ class Bundle:
         """How many more of these sorted shingles each member has than the leader."""
         return np.bincount(self.owners, self.signs * is_among(self.changes, shingles), len(self.ids)).astype(np.int64)
 
+    def consensus(self) -> np.ndarray:
+        """The sorted shingles that most members have."""
+        shingles, holders = np.unique(self.changes, return_counts=True)
+        return np.setxor1d(self.leader, shingles[2 * holders > len(self.ids)], assume_unique=True)
+
+    def slack(self, centre: np.ndarray, threshold: Fraction) -> np.ndarray:
+        """How close each member is to a sorted set. Any two sets whose slacks add up to 0 or more are linked.
+
+        They must share what they both have of the centre, and that alone then reaches the threshold.
+        """
+        held = is_among(self.leader, centre).sum() + self.gains(centre)
+        above, below = threshold.as_integer_ratio()
+        return (above + below) * (2 * held - len(centre)) - 2 * above * self.sizes
+
     def change_matrix(self, shingles: np.ndarray) -> np.ndarray:
         """The sign of each member's change for each of these sorted shingles."""
         matrix, wanted = np.zeros((len(self.ids), len(shingles)), np.float32), is_among(self.changes, shingles)

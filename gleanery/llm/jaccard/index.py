@@ -1,4 +1,7 @@
-"""Finding the pairs of bundles that may hold similar sets, in index lists that are skipped block by block."""
+"""Finding the pairs of units that may hold similar sets, in index lists that are skipped block by block.
+
+A unit is a bundle of sets, or all bundles of a core.
+"""
 
 from __future__ import annotations
 
@@ -20,8 +23,8 @@ _PAIRS_AT_ONCE = 1 << 20
 _LOW = (1 << 32) - 1
 
 
-def candidate_bundles(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The distinct pairs ``left < right`` of bundles that the size and position filters let through."""
+def candidate_units(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The distinct pairs ``left < right`` of units that the size and position filters let through."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lists in _whole_lists(batches):
@@ -34,24 +37,24 @@ def candidate_bundles(members: DataFrame, threshold: Fraction) -> DataFrame:
 
     # A long list is cut into parts, and each two parts meet in a cell of their own.
     parts, other = or_else("parts", 1), F.col("other_part")
-    own = F.pmod("bundle", parts)
-    cells = entries.withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1))).select(
-        "shingle", (F.least(own, other) * parts + F.greatest(own, other)).alias("cell"), "bundle", "least", "most", "rest"
-    )
+    own = F.pmod("unit", parts)
+    cell = (F.least(own, other) * parts + F.greatest(own, other)).alias("cell")
+    copied = entries.withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    cells = copied.select("shingle", cell, "unit", "least", "most", "rest")
     lists = cells.repartition("shingle", "cell").sortWithinPartitions("shingle", "cell")
     return lists.mapInArrow(scan, "left long, right long").distinct()
 
 
 def _entries(members: DataFrame) -> DataFrame:
-    """Per prefix shingle and bundle: the ``least`` and ``most`` size of a set, and the longest ``rest`` from there."""
+    """Per prefix shingle and unit: the ``least`` and ``most`` size of a set, and the longest ``rest`` from there."""
 
     def postings(sets: DataFrame) -> DataFrame:
         size = F.col("size").cast("int")
-        exploded = sets.select("bundle", "size", F.posexplode("prefix").alias("position", "shingle"))
-        return exploded.select("shingle", "bundle", *named(least=size, most=size, rest=size - F.col("position")))
+        exploded = sets.select("unit", "size", F.posexplode("prefix").alias("position", "shingle"))
+        return exploded.select("shingle", "unit", *named(least=size, most=size, rest=size - F.col("position")))
 
     extremes = named(least=F.min("least"), most=F.max("most"), rest=F.max("rest"))
-    merged = postings(members.where("NOT is_alone")).groupBy("shingle", "bundle").agg(*extremes)
+    merged = postings(members.where("NOT is_alone")).groupBy("shingle", "unit").agg(*extremes)
     return postings(members.where("is_alone")).unionByName(merged)
 
 
@@ -74,12 +77,12 @@ def _skip_through(entries: pa.RecordBatch, threshold: Fraction) -> Iterator[pa.R
     of sizes that it can match, and leaves each at the first entry with too few shingles left to overlap.
     """
     above, below = threshold.numerator, threshold.denominator
-    shingle, cell, bundle, least, most, rest = (column.to_numpy().astype(np.int64) for column in entries.columns)
+    shingle, cell, unit, least, most, rest = (column.to_numpy().astype(np.int64) for column in entries.columns)
     lists = np.cumsum(run_starts(shingle, cell))
     length = np.bincount(lists)[lists]
     shared = np.flatnonzero(length > 1)
     order = shared[np.lexsort((-rest[shared], least[shared], lists[shared]))]
-    lists, length, bundle, least, most, rest = (column[order] for column in (lists, length, bundle, least, most, rest))
+    lists, length, unit, least, most, rest = (column[order] for column in (lists, length, unit, least, most, rest))
 
     opens_block = run_starts(lists, least)
     block_starts, own_block = np.flatnonzero(opens_block), np.cumsum(opens_block) - 1
@@ -94,6 +97,6 @@ def _skip_through(entries: pa.RecordBatch, threshold: Fraction) -> Iterator[pa.R
         overlap = -(-above * (least[probes] + least[block_starts[blocks]]) // (above + below))
         firsts = np.maximum(block_starts[blocks], probes + 1)
         visits, steps = expand((np.searchsorted(by_position, blocks << 32 | _LOW - overlap, "right") - firsts).clip(0))
-        one, other = bundle[probes[visits]], bundle[firsts[visits] + steps]
+        one, other = unit[probes[visits]], unit[firsts[visits] + steps]
         pairs = pa.table({"left": np.minimum(one, other), "right": np.maximum(one, other)})
         yield from pairs.group_by(["left", "right"], use_threads=False).aggregate([]).to_batches()

@@ -1,9 +1,10 @@
 """Near duplicates: the groups that documents form when every pair of enough Jaccard similarity is linked.
 
 1. Documents with the same set of shingles become one set.
-2. Sets that share a min-hash band are likely to be very similar, and are packed into bundles of bounded size.
-3. An index of the sets' prefixes finds the bundles that may hold a link to one another.
-4. Each bundle is compared with itself and with those, exactly, and the links are united into groups.
+2. Sets that share a min-hash band are likely to be very similar. They form a family, which is dealt into
+   bundles of bounded size. The core of a large family is proved to be linked without comparing its pairs.
+3. An index of the sets' prefixes finds the bundles and cores that may hold a link to one another.
+4. Each bundle is compared with those and with itself, exactly, and the links are united into groups.
 
 The bands only save work: the links found are the same however the sets are bundled.
 """
@@ -13,30 +14,24 @@ from __future__ import annotations
 from collections.abc import Iterator
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.errors import JobError
 from gleanery.functions.expressions import named, or_else
-from gleanery.llm.arrays import offsets_of
 from gleanery.llm.components import component_roots
 from gleanery.llm.corpus import row_key, without_keys
+from gleanery.llm.jaccard import families
 from gleanery.llm.jaccard.bundles import Bundle, links
-from gleanery.llm.jaccard.index import candidate_bundles
-from gleanery.llm.jaccard.shingles import BANDS, SKETCH, Shingler
+from gleanery.llm.jaccard.index import candidate_units
+from gleanery.llm.jaccard.shingles import DIGEST, SKETCH, Shingler
 from gleanery.llm.words import by_bytes
-from gleanery.operators.joins import attach, broadcast_if_few
+from gleanery.operators.joins import attach
 from gleanery.session import materialize, scratch_table, spread
 
-# On average a bundle has no more shingles, and no more sets, than this.
-BUNDLE_SHINGLES = 1 << 18
-BUNDLE_SETS = 1_024
 WORD_CELLS = 1 << 20
 
-_DIGEST = ["digest_a", "digest_b"]
-
 
 def similarity_groups(
     docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, word_cells: int = WORD_CELLS
@@ -50,8 +45,11 @@ def similarity_groups(
 
     ``word_cells`` sizes the table of word counts that orders the shingles. It changes no result; a cell for
     every few distinct words keeps the index lists short.
+
+    A large group of near copies costs linear time as far as they are all linked with one another. Counting
+    the links of the others takes comparing them with the whole group, bundle by bundle.
     """
-    return _grouped(docs, shingle_words, threshold, word_cells).select(
+    return _grouped(docs, shingle_words, threshold, word_cells, count_links=True).select(
         "key.doc_id", "n_shingles", F.coalesce("first.key.doc_id", "key.doc_id").alias("component_id"), "n_links"
     )
 
@@ -61,13 +59,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each of the :func:`similarity_groups`; a null id comes last.
 
-    Rows with the same id and text stay or go together.
+    Rows with the same id and text stay or go together. As no links are counted, a large group costs linear
+    time already if its texts are linked with the most typical one.
     """
-    return without_keys(docs, _grouped(docs, shingle_words, threshold, word_cells).where("key != first.key"))
+    grouped = _grouped(docs, shingle_words, threshold, word_cells, count_links=False)
+    return without_keys(docs, grouped.where("key != first.key"))
 
 
-def _grouped(docs: DataFrame, shingle_words: int, threshold: float, word_cells: int) -> DataFrame:
-    """Every row's ``key``, its figures, and its group's ``first`` row."""
+def _grouped(docs: DataFrame, shingle_words: int, threshold: float, word_cells: int, *, count_links: bool) -> DataFrame:
+    """Every row's ``key``, its figures, and its group's ``first`` row. Uncounted ``n_links`` tell only 0 from more."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise JobError("shingles need at least one word, and the threshold must be above 0 and at most 1")
     similarity = Fraction(threshold).limit_denominator(10_000)
@@ -80,43 +80,31 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float, word_cells:
 
     sketches = texts.mapInArrow(sketch, f"key struct<doc_id long, text_hash long>, {SKETCH}")
     sketches = scratch_table(sketches.withColumn("set_id", F.monotonically_increasing_id()))
-    members = materialize(_bundled(sketches).join(sketches.drop(*BANDS), "set_id"))
-    found = scratch_table(_links(texts, members, shingler, similarity))
+    placed = families.place_sets(sketches, texts, shingler, similarity, mutual_cores=count_links)
+    members = materialize(placed.join(sketches.select("set_id", "key", "prefix", *DIGEST), "set_id"))
+    found = scratch_table(_compared_links(texts, members, shingler, similarity).unionByName(_core_links(members)))
 
     roots = component_roots(found.select("set_id", "peer_id")).withColumnRenamed("node", "set_id")
     partners = found.groupBy("set_id").agg(F.sum("partners").alias("partners"))
     figures = named(root=F.coalesce("root", "set_id"), n_links=F.col("copies") - 1 + or_else("partners", 0))
-    sets = members.join(roots, "set_id", "left").join(partners, "set_id", "left").select(*_DIGEST, *figures)
+    sets = members.join(roots, "set_id", "left").join(partners, "set_id", "left").select(*DIGEST, *figures)
 
-    rows = sketches.select("key", F.col("size").alias("n_shingles"), *_DIGEST)
-    rows = scratch_table(attach(rows, sets.where("n_links > 0"), _DIGEST).drop(*_DIGEST))
+    rows = sketches.select("key", F.col("size").alias("n_shingles"), *DIGEST)
+    rows = scratch_table(attach(rows, sets.where("n_links > 0"), DIGEST).drop(*DIGEST))
     linked, precedence = rows.where("root IS NOT NULL"), F.struct(F.col("key.doc_id").isNull(), "key")
     firsts = linked.groupBy("root").agg(F.min(precedence).alias("first"))
     alone = rows.where("root IS NULL").fillna({"n_links": 0})
     return attach(linked, firsts, ["root"]).unionByName(alone, allowMissingColumns=True)
 
 
-def _bundled(sketches: DataFrame) -> DataFrame:
-    """One row for each distinct set: ``set_id, copies, bundle, is_alone``.
+def _core_links(members: DataFrame) -> DataFrame:
+    """The links within each core, in the form of :func:`_compared_links`."""
+    cores = members.where("is_core").select("unit", "set_id", "copies")
+    totals = cores.groupBy("unit").agg(*named(peer_id=F.min("set_id"), documents=F.sum("copies")))
+    return attach(cores, totals, ["unit"]).selectExpr("set_id", "peer_id", "documents - copies AS partners")
 
-    A set joins the family of the first set that shares a band with it. A large family is dealt into bundles.
-    """
-    alike = [F.min(name).alias(name) for name in ("set_id", "size", *BANDS)]
-    sets = scratch_table(sketches.where("size > 0").groupBy(*_DIGEST).agg(F.count("*").alias("copies"), *alike))
-    bands = sets.select("set_id", "size", "copies", F.explode(F.array(*BANDS)).alias("band"))
-    heads = bands.groupBy("band").agg(*named(head=F.min("set_id"), sets=F.count("*"))).where("sets > 1")
-    related = attach(bands, heads, ["band"], "inner")
-    related = scratch_table(related.groupBy("set_id", "size", "copies").agg(F.min("head").alias("family")))
-
-    weight = F.greatest(F.sum("size") / BUNDLE_SHINGLES, F.count("*") / BUNDLE_SETS)
-    families = related.groupBy("family").agg(F.ceil(weight).alias("bundles"))
-    part = F.pmod(F.xxhash64("set_id"), "bundles")
-    dealt = attach(related, families, ["family"]).select("set_id", F.xxhash64("family", part).alias("bundle"))
-    place = named(bundle=F.coalesce("bundle", F.xxhash64("set_id")), is_alone=F.col("bundle").isNull())
-    return sets.join(dealt, "set_id", "left").select("set_id", "copies", *place)
-
-
-def _links(texts: DataFrame, members: DataFrame, shingler: Shingler, similarity: Fraction) -> DataFrame:
+
+def _compared_links(texts: DataFrame, members: DataFrame, shingler: Shingler, similarity: Fraction) -> DataFrame:
     """Compare the bundles: ``set_id``, a connected ``peer_id``, and the number of ``partners`` found."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,38 +116,17 @@ def _links(texts: DataFrame, members: DataFrame, shingler: Shingler, similarity:
             if rows:
                 yield pa.record_batch(list(map(pa.array, zip(*rows))), ["set_id", "peer_id", "partners"])
 
-    own = members.where("NOT is_alone").select(*named(left="bundle", right="bundle")).distinct()
-    pairs = scratch_table(candidate_bundles(members, similarity).unionByName(own))
+    parts = members.where("is_core").select("unit", "bundle").distinct()
+    pairs = candidate_units(members, similarity)
+    for side in pairs.columns:
+        pairs = attach(pairs, parts.toDF(side, "part"), [side]).withColumn(side, F.coalesce("part", side)).drop("part")
+    own = members.where("NOT is_alone AND NOT is_core").select(*named(left="bundle", right="bundle")).distinct()
+    pairs = scratch_table(pairs.unionByName(own))
     wanted = members.join(pairs.select(F.explode(F.array("left", "right")).alias("bundle")), "bundle", "left_semi")
-    bundles = materialize(_encoded(texts, wanted, shingler))
+    bundles = materialize(families.encode_bundles(texts, wanted, shingler))
 
     with_left = attach(pairs, bundles.toDF("left", "one"), ["left"], "inner")
     between = attach(with_left.where("left != right"), bundles.toDF("right", "other"), ["right"], "inner")
     within = with_left.where("left = right")
     tiles = between.unionByName(within, allowMissingColumns=True).select("one", "other")
     return tiles.mapInArrow(compare, "set_id long, peer_id long, partners long")
-
-
-def _encoded(texts: DataFrame, members: DataFrame, shingler: Shingler) -> DataFrame:
-    """Each ``bundle`` of these members as bytes. Whole sets are made only here, for the few that need them."""
-
-    def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
-            shingles, sizes = shingler.sets(batch["text"])
-            sets = [part.tobytes() for part in np.split(shingles, offsets_of(sizes)[1:-1])]
-            yield batch.drop_columns("text").append_column("shingles", pa.array(sets))
-
-    def as_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bundle, sets in zip(*batch.columns):
-                ids, copies, shingles = sets.values.flatten()
-                # A repeated row brings its set more than once.
-                ids, rows = np.unique(ids.to_numpy(), return_index=True)
-                arrays = [np.frombuffer(shingles[row].as_py(), np.int64) for row in rows]
-                data = Bundle.of(ids, copies.to_numpy()[rows], arrays).to_bytes()
-                yield pa.record_batch({"bundle": [bundle], "data": [data]})
-
-    chosen = texts.join(broadcast_if_few(members.select("key", "bundle", "set_id", "copies")), "key").drop("key")
-    sets = chosen.mapInArrow(as_sets, "bundle long, set_id long, copies long, shingles binary")
-    gathered = sets.repartition("bundle").groupBy("bundle").agg(F.collect_list(F.struct("set_id", "copies", "shingles")))
-    return gathered.mapInArrow(as_bundles, "bundle long, data binary")

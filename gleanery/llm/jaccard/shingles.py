@@ -15,7 +15,8 @@ from gleanery.llm.vectors import sum_over_tasks
 from gleanery.llm.words import ODD, Words, by_bytes, mix
 
 BANDS = ("band_0", "band_1", "band_2", "band_3")
-SKETCH = f"size long, digest_a long, digest_b long, {' long, '.join(BANDS)} long, prefix array<long>"
+DIGEST = ("digest_a", "digest_b")
+SKETCH = f"size long, {' long, '.join(DIGEST + BANDS)} long, prefix array<long>"
 
 # A shingle is a positive 64-bit integer: six bits of commonness above its hash.
 _HASH_BITS = 57
