@@ -20,6 +20,7 @@ from gleanery.operators.joins import attach, broadcast_if_few
 from gleanery.session import materialize_and_measure, spread
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
+_SIEVE_CELLS = 1 << 21
 
 
 def _ones(mask: str) -> list[int]:
@@ -108,14 +109,30 @@ def _seeds(texts: DataFrame, key: str, position: str, masks: tuple[str, ...]) ->
     return places.select(key, position, F.explode_outer(F.array(*seeds)).alias("seed"))
 
 
-def _stretches_around_hits(texts: DataFrame, items: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Per document, the ``stretches`` of items to compare. A benchmark with few seeds costs no shuffle of seeds."""
-    item_seeds = broadcast_if_few(_seeds(items, "item", "item_position", tolerance.masks))
-    hits = _seeds(texts, "key", "position", tolerance.masks).join(item_seeds, "seed")
+def _sieved(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """The seeds that pass a Bloom filter of the items' seeds, so that even a huge benchmark shuffles few.
+
+    The filter is a table of at most ``_SIEVE_CELLS`` integers, in one of which each seed sets three bits.
+    """
+    cell = F.pmod("seed", F.lit(_SIEVE_CELLS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (32, 40, 48)))
+    sieve = item_seeds.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("set_bits"))
+    passes = (cell == F.col("cell")) & (F.col("set_bits").bitwiseAND(bits) == bits)
+    return seeds.join(F.broadcast(sieve), passes, "left_semi")
 
-    first = F.greatest(F.min("item_position") - tolerance.window, F.lit(0))
-    aligned = hits.groupBy("key", "item", (F.col("position") - F.col("item_position")).alias("shift")).agg(
-        *named(first=first, length=F.max("item_position") + tolerance.window - first)
+
+def _stretches_around_hits(texts: DataFrame, items: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Per document, the ``stretches`` of items to compare."""
+    item_seeds = _seeds(items, "item", "item_position", tolerance.masks).dropna()
+    item_seeds, counted = materialize_and_measure(item_seeds, rows=F.count("*"))
+    likely = _sieved(_seeds(texts, "key", "position", tolerance.masks), item_seeds)
+    hits = attach(likely, broadcast_if_few(item_seeds, counted["rows"]), ["seed"], "inner")
+
+    first = F.greatest(F.min("item_position") - tolerance.window, -F.col("shift"), F.lit(0))
+    aligned = (
+        hits.withColumn("shift", F.col("position") - F.col("item_position"))
+        .groupBy("key", "item", "shift")
+        .agg(*named(first=first, length=F.max("item_position") + tolerance.window - first))
     )
     stretches = F.collect_list(F.struct("item", "shift", "first", "length")).alias("stretches")
     by_document, measured = materialize_and_measure(
