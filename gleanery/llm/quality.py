@@ -34,7 +34,8 @@ _FEATURES = 1 << _FEATURE_BITS
 _DOCUMENTS, _BYTES = _FEATURES, _FEATURES + 1
 _SMOOTHING = 4.0
 
-_KINDS = {string.ascii_lowercase + "".join(map(chr, range(128, 256))): "a", string.ascii_uppercase: "A", string.digits: "0"}
+_NON_ASCII = "".join(map(chr, range(128, 256)))
+_KINDS = {string.ascii_lowercase + _NON_ASCII: "a", string.ascii_uppercase: "A", string.digits: "0"}
 _BYTE_KINDS = np.array(
     [ord(next((kind for group, kind in _KINDS.items() if chr(byte) in group), chr(byte))) for byte in range(256)],
     np.uint64,
@@ -69,7 +70,12 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, *, label: str = "quality", sample_rows: int = 10_000, sample_bytes: int = 1 << 25
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    label: str = "quality",
+    sample_rows: int = 10_000,
+    sample_bytes: int = 1 << 25,
 ) -> QualityModel:
     """Learn from the texts whose ``doc_id`` has a ``label`` of 0 or 1; other labels and null ids are ignored.
 
@@ -78,18 +84,20 @@ def train_quality_model(
     evenly. With no example of label 0 every text scores 1, and otherwise with none of label 1 it scores 0.
     """
     known = labels.select(*named(doc_id=labels["doc_id"], label=labels[label].cast("int"))).where("label IN (0, 1)")
-    known = broadcast_if_few(known.groupBy("doc_id").agg(F.min("label").alias("label")))
-    examples = spread(ids_and_texts(docs)).join(known, "doc_id")
+    known = known.groupBy("doc_id").agg(F.min("label").alias("label"))
+    examples = spread(ids_and_texts(docs)).join(broadcast_if_few(known), "doc_id")
 
     counts = sum_over_tasks(examples.select("text", "label"), _count_by_class, (2, _FEATURES + 2), np.float32)
     bad, good = counts[:, _DOCUMENTS]
     if not (bad and good):
-        return QualityModel(np.zeros(_FEATURES, np.float32), np.zeros(_FEATURES, np.float32), -np.inf if bad else np.inf)
+        nothing = np.zeros(_FEATURES, np.float32)
+        return QualityModel(nothing, nothing, -np.inf if bad else np.inf)
 
     rates = np.minimum(sample_rows / counts[:, _DOCUMENTS], sample_bytes / (counts[:, _BYTES] + 1)).clip(max=2) / 2
     rate = F.when(F.col("label") == 1, float(rates[1])).otherwise(float(rates[0]))
-    drawn = examples.withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52) / rate).where("draw < 1")
-    sample = drawn.repartition(1).sortWithinPartitions("draw").select("text", "label")
+    drawn = known.withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52) / rate).where("draw < 1")
+    sample = ids_and_texts(docs).join(broadcast_if_few(drawn), "doc_id")
+    sample = sample.repartition(1).sortWithinPartitions("draw").select("text", "label")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bias = _fit_sample(batches, counts, rates, sample_rows)
