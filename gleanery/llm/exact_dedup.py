@@ -112,7 +112,9 @@ def _splitters(docs: DataFrame) -> list[str]:
 
 def _count_up_to(value: Column, ordered: Column, size: int) -> Column:
     """How many elements of a sorted array are at most the value, by binary search."""
+
+    def advance(found: Column, step: Column) -> Column:
+        return found + F.when(F.get(ordered, found + step - 1) <= value, step).otherwise(0)
+
     steps = F.array(*(F.lit(1 << bit) for bit in range(size.bit_length(), -1, -1)))
-    return F.aggregate(
-        steps, F.lit(0), lambda found, step: found + F.when(F.get(ordered, found + step - 1) <= value, step).otherwise(0)
-    )
+    return F.aggregate(steps, F.lit(0), advance)

@@ -117,7 +117,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     partial = scratch_table(partial.withColumn("row", F.monotonically_increasing_id()))
 
     found = attach(partial.select("row", F.explode("others").alias("token")), model.rare, ["token"], "inner")
-    rare = found.groupBy("row").agg(*named(n_rare=F.count("*"), rare_logs=F.sum(F.log10(1 + F.col("count") / SMOOTHING))))
+    rare = found.groupBy("row").agg(
+        *named(n_rare=F.count("*"), rare_logs=F.sum(F.log10(1 + F.col("count") / SMOOTHING)))
+    )
     count_logs = F.col("common_logs") + F.col("rare_logs")
     unseen_base = float(np.log10(SMOOTHING / (model.train_tokens + SMOOTHING * (model.distinct_tokens + 1))))
     scores = named(

@@ -63,7 +63,9 @@ def extract_main_text(pages: DataFrame, trees: list[Tree]) -> DataFrame:
 
     @F.arrow_udf("string")
     def main_text(html: pa.Array) -> pa.Array:
-        return pa.array([text for cut in byte_cuts(html) for text in main_texts(html[cut].to_pylist(), trees)], pa.string())
+        return pa.array(
+            [text for cut in byte_cuts(html) for text in main_texts(html[cut].to_pylist(), trees)], pa.string()
+        )
 
     return spread(pages).withColumn("text", main_text("html"))
 
@@ -93,5 +95,6 @@ def decode(forest: Forest, scores: np.ndarray) -> np.ndarray:
 
     kept = []
     for node, parent in enumerate(parents):
-        kept.append(worth[node] > 0 if parent == node else kept[parent] and (worth[node] > 0 or best_child[parent] == node))
+        is_wanted = worth[node] > 0 or best_child[parent] == node
+        kept.append(is_wanted and (parent == node or kept[parent]))
     return np.array(kept)

@@ -43,6 +43,7 @@ _KINDS = {
 _KIND_OF_TAG = {tag: number for number, tags in enumerate(_KINDS.values()) for tag in tags}
 _BIT_OF_TOKEN = {token: 1 << number for number, tokens in enumerate(NAME_TOKENS.values()) for token in tokens.split()}
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_FLOW = ("text", "paragraph", "headline", "heading", "list", "inset")
 _CLUTTER = ("nav", "footer", "aside", "form", "menu", "frame", "side", "advert", "notice", "extra", "comment")
 
 
@@ -51,6 +52,7 @@ def node_features(forest: Forest) -> np.ndarray:
     page = _Pages(forest)
     flags, parents = page.flags, forest.parents
     shape, siblings = page.subtree_features(), page.sibling_features()
+    relatives = page.nodes, page.holders, parents[page.holders]
     features = [
         *flags.values(),
         *(forest.above(flag) for name, flag in flags.items() if name != "text"),
@@ -58,7 +60,7 @@ def node_features(forest: Forest) -> np.ndarray:
         *(forest.below(flags[name])[page.roots] for name in ("headline", "article", "main")),
         forest.above(np.ones(len(parents))),
         *page.landmark_features(),
-        *(values[relative] for values in shape + siblings for relative in (page.nodes, page.holders, parents[page.holders])),
+        *(values[relative] for values in shape + siblings for relative in relatives),
     ]
     return np.array([np.clip(values, 0, LEVELS - 1).astype(np.uint8) for values in features])
 
@@ -72,18 +74,13 @@ class _Pages:
         self.chars = np.fromiter(map(len, forest.texts), np.int64)
         self.plain_chars = self.chars - forest.link_chars
 
-        described = list(zip(forest.tags, forest.names))
-        tokens = {(tag, name): tuple(_TOKEN.findall(f"{tag if '-' in tag else ''} {name}")) for tag, name in described}
-        styles = {style: number for number, style in enumerate({(tag, own): 0 for (tag, _), own in tokens.items()})}
-        codes = {
-            key: (_KIND_OF_TAG.get(key[0], -1), sum({_BIT_OF_TOKEN.get(token.lower(), 0) for token in own}), styles[key[0], own])
-            for key, own in tokens.items()
-        }
+        described, styles = list(zip(forest.tags, forest.names)), {}
+        codes = {key: _codes(*key, styles) for key in dict.fromkeys(described)}
         kinds, bits, self.styles = np.array([codes[key] for key in described]).T
         self.flags = {name: kinds == number for number, name in enumerate(_KINDS)}
         self.flags |= {name: bits >> number & 1 == 1 for number, name in enumerate(NAME_TOKENS)}
 
-        is_flow = np.any([self.flags[name] for name in ("text", "paragraph", "headline", "heading", "list", "inset")], 0)
+        is_flow = np.any([self.flags[name] for name in _FLOW], 0)
         is_flow |= (kinds == -1) & (forest.ends == self.nodes + 2) & ~forest.is_root
         self.holders = self.nearest(~is_flow)
 
@@ -138,7 +135,8 @@ class _Pages:
         # A wrapper may be called "has-sidebar", or be a form, and still hold the article.
         wraps_article = (forest.below(flags["headline"] | flags["main"]) > 0) & (forest.below(self.chars > 80) > 0)
         clutter = forest.above(is_clutter & ~wraps_article)
-        prose = self.plain_chars * (clutter == 0) * (forest.above(flags["headline"] | flags["heading"] | flags["header"]) == 0)
+        titles = forest.above(flags["headline"] | flags["heading"] | flags["header"])
+        prose = self.plain_chars * (clutter + titles == 0)
         prose_below = forest.below(prose)
 
         signposted = forest.above((flags["article"] | flags["main"] | flags["content"]) & (clutter == 0)) > 0
@@ -156,10 +154,18 @@ class _Pages:
             features += [self.is_within(nodes, landmark), self.is_within(landmark, nodes)]
         for box in (core, opening):
             is_alike = self.styles[self.holders] == self.styles[box]
-            features += [self.holders == box, is_alike, parents[self.holders] == parents[box], nodes >= forest.ends[box]]
+            features += [self.holders == box, is_alike, parents[self.holders] == parents[box]]
+            features.append(nodes >= forest.ends[box])
         return features
 
 
+def _codes(tag: str, name: str, styles: dict[tuple, int]) -> tuple[int, int, int]:
+    """An element's kind, a bit for each group of its name's tokens, and a number for how it is marked up."""
+    tokens = _TOKEN.findall(f"{tag} {name}" if "-" in tag else name)
+    bits = sum({_BIT_OF_TOKEN.get(token.lower(), 0) for token in tokens})
+    return _KIND_OF_TAG.get(tag, -1), bits, styles.setdefault((tag, *tokens), len(styles))
+
+
 def _magnitude(values: np.ndarray) -> np.ndarray:
     return 2 * np.log2(1 + values)
 

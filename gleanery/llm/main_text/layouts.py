@@ -66,7 +66,8 @@ class _Site(random.Random):
             body = self.prose(tag, scale)
         if self.chance(0.35):
             body = self.box("div", "content")(body)
-        whole = lead + body + self.maybe(0.15, self.links) + self.maybe(0.1, self.footer) + self.maybe(0.1, self.comments)
+        whole = lead + body + self.maybe(0.15, self.links) + self.maybe(0.1, self.footer)
+        whole += self.maybe(0.1, self.comments)
         return self.box("article", "content")(whole) if self.chance(0.93) else whole
 
     def prose(self, tag: str, scale: int) -> str:
@@ -76,15 +77,20 @@ class _Site(random.Random):
             lambda: f"<blockquote>{self.kept('p', self.length(25))}</blockquote>",
             lambda: f"<figure><img src=a.png>{self.kept('figcaption', self.length(8))}</figure>",
             lambda: f"<ul>{self.repeat(1, 5, lambda: self.kept('li', self.length(8)))}</ul>",
-            lambda: f"<table>{self.repeat(1, 3, lambda: '<tr>' + self.kept('td', 2) + self.kept('td', self.length(3)))}</table>",
+            self.data_table,
         ]
         intruders = [self.advert, self.advert, self.links, self.form, self.teasers, self.byline]
 
         def paragraph() -> str:
-            return self.maybe(0.2, self.choice(insets)) + self.kept(tag, self.length(30)) + self.maybe(0.07, self.choice(intruders))
+            blocks = self.maybe(0.2, self.choice(insets)) + self.kept(tag, self.length(30))
+            return blocks + self.maybe(0.07, self.choice(intruders))
 
         return self.repeat(1, scale, paragraph) + self.maybe(0.15, self.choice(insets))
 
+    def data_table(self) -> str:
+        rows = self.repeat(1, 3, lambda: "<tr>" + self.kept("td", 2) + self.kept("td", self.length(3)))
+        return f"<table>{rows}</table>"
+
     def kept(self, tag: str, count: int) -> str:
         """A block of the main text, perhaps with links and emphasis."""
         words = self.choices(_FILLER, k=count)
@@ -104,11 +110,15 @@ class _Site(random.Random):
 
     def sidebar(self) -> str:
         widget = self.box("section", "side") if self.chance(0.5) else str
-        parts = [self.links, self.teasers, self.advert, self.form, *[lambda: self.repeat(1, 3, lambda: self.blurb(30))] * 2]
-        return self.box("aside", "side")(self.repeat(1, 3, lambda: widget(self.maybe(0.5, self.caption) + self.choice(parts)())))
+        parts = [self.links, self.teasers, self.advert, self.form]
+        parts += [lambda: self.repeat(1, 3, lambda: self.blurb(30))] * 2
+        return self.box("aside", "side")(
+            self.repeat(1, 3, lambda: widget(self.maybe(0.5, self.caption) + self.choice(parts)()))
+        )
 
     def comments(self) -> str:
-        comment = self.box(self.choice(["article", "div", "div"]), "comment") if self.chance(0.75) else "<li>{}</li>".format
+        tag = self.choice(["article", "div", "div"])
+        comment = self.box(tag, "comment") if self.chance(0.75) else "<li>{}</li>".format
         comment = str if self.telling == 1 and self.chance(0.3) else comment
         author = self.choice(["<div>{}</div>", "<b>{}</b>", "<p><a href=/>{}</a></p>", "<h4>{}</h4>", ""])
         reply = self.maybe(0.4, lambda: self.link(1))
@@ -143,7 +153,9 @@ class _Site(random.Random):
         return self.choice(["<h2>{}</h2>", "<h3>{}</h3>", "<div>{}</div>"]).format(self.words(2))
 
     def blurb(self, typical: int) -> str:
-        return self.choice(["<p>{}</p>", "<p>{}</p>", "{}"]).format(self.words(typical) + self.maybe(0.3, lambda: self.link(2)))
+        return self.choice(["<p>{}</p>", "<p>{}</p>", "{}"]).format(
+            self.words(typical) + self.maybe(0.3, lambda: self.link(2))
+        )
 
     def link(self, typical: int) -> str:
         return f"<a href=/>{self.words(typical)}</a>"

@@ -35,7 +35,11 @@ def test_random_leaks_with_a_small_and_a_large_benchmark(spark, monkeypatch, man
     rows = []
     for doc_id in range(200):
         leak = " ".join(random.choice(items)[1].split()[random.choice([0, 0, 1]) :][: random.randint(10, 24)])
-        parts = [prose(random, random.randrange(5)), edited(random, leak, random.randrange(5)), prose(random, random.randrange(5))]
+        parts = [
+            prose(random, random.randrange(5)),
+            edited(random, leak, random.randrange(5)),
+            prose(random, random.randrange(5)),
+        ]
         rows.append((doc_id, ", ".join(parts).title()))
     expected = [(doc_id, [item_id for item_id, item in items if overlap(text, item)]) for doc_id, text in rows]
     assert 30 < sum(bool(found) for _, found in expected) < 170

@@ -48,7 +48,9 @@ def test_vectors_add_up_through_a_tree_of_any_height(spark, monkeypatch, rows, p
 
 def test_components_of_a_shuffled_chain_a_hub_and_a_cycle(spark):
     chain = Random(1).sample(range(200), 200)
-    edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(300, 400)), (500, 501), (501, 502), (502, 500), (7, 7)]
+    edges = [
+        *zip(chain, chain[1:]), *((999, leaf) for leaf in range(300, 400)), (500, 501), (501, 502), (502, 500), (7, 7)
+    ]
     expected = [(node, 0) for node in range(1, 200)] + [(node, 300) for node in range(301, 400)]
     roots = component_roots(spark.createDataFrame(edges, "one long, other long"))
     assert tuples(roots) == [*expected, (501, 500), (502, 500), (999, 300)]

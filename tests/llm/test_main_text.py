@@ -20,20 +20,25 @@ MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/c>Contact
 # In these layouts, each {main} is a block of the article and each {other} a paragraph that isn't.
 LAYOUTS = [
     "<header><h1><a href=/>Daily</a></h1><nav>{menu}</nav></header><div class='cookie-bar'><p>{other}</p></div><main>"
-    "<article><h1>{title}</h1><p>{main}</p><div class='ad-slot'>{other}</div><h2>{title}</h2><p>{main}</p><ul><li>{title}"
-    "<li>{title}</ul></article><section id=comments><h2>Comments</h2><article><p>{other}</p></article><article><p>{other}"
-    "</p></article></section></main><aside><p>{other}</p><p>{other}</p></aside><footer><p>{other}</p></footer>",
+    "<article><h1>{title}</h1><p>{main}</p><div class='ad-slot'>{other}</div><h2>{title}</h2><p>{main}</p><ul>"
+    "<li>{title}<li>{title}</ul></article><section id=comments><h2>Comments</h2><article><p>{other}</p></article>"
+    "<article><p>{other}</p></article></section></main><aside><p>{other}</p><p>{other}</p></aside><footer>"
+    "<p>{other}</p></footer>",
     "<div id=top>{menu}</div><div class='wrap has-sidebar'><div class=postBody><h1>{title}</h1><p>{main}<p>{main}"
-    "<blockquote><p>{main}</p></blockquote></div><div class=sidebar><p>{other}</p>{menu}</div></div><div class=commentList>"
-    "<div><b>kim</b><p>{other}</p></div><div><b>lou</b><p>{other}</p></div></div><div id=footer>{other}</div>",
-    "<div class=x1>{menu}</div><div class=k7><div class=q><h1>{title}</h1><div>{main}</div><div>{main}</div><div>{main}</div>"
-    "</div><div class=z><h3>More</h3>{menu}<p>{other}</p></div></div><div class=w><h3>Replies</h3><div class=r><a href=/u>kim"
-    "</a><p>{other}</p></div><div class=r><a href=/u>lou</a><p>{other}</p></div></div><div class=f>&copy; Daily</div>",
-    "<table><tr><td colspan=2>{menu}<tr><td>{menu}<td><h1>{title}</h1>{main}<br><br>{main}<br><br>{main}<tr><td colspan=2>"
-    "&copy; Daily</table>",
-    "<nav>{menu}</nav><article><h1>{title}</h1><p>{main}</p><aside><p>{other}</p></aside><form><p>{other}</p><input></form>"
-    "<p>{main}</p><footer>{other}</footer><div class=comments><p>{other}</p><p>{other}</p><p>{other}</p></div></article>",
-    "<nav>{menu}</nav><div role=dialog class=consent>{other}</div><aside><p>{other}</p></aside><footer>{other}</footer>",
+    "<blockquote><p>{main}</p></blockquote></div><div class=sidebar><p>{other}</p>{menu}</div></div>"
+    "<div class=commentList><div><b>kim</b><p>{other}</p></div><div><b>lou</b><p>{other}</p></div></div>"
+    "<div id=footer>{other}</div>",
+    "<div class=x1>{menu}</div><div class=k7><div class=q><h1>{title}</h1><div>{main}</div><div>{main}</div>"
+    "<div>{main}</div></div><div class=z><h3>More</h3>{menu}<p>{other}</p></div></div><div class=w><h3>Replies</h3>"
+    "<div class=r><a href=/u>kim</a><p>{other}</p></div><div class=r><a href=/u>lou</a><p>{other}</p></div></div>"
+    "<div class=f>&copy; Daily</div>",
+    "<table><tr><td colspan=2>{menu}<tr><td>{menu}<td><h1>{title}</h1>{main}<br><br>{main}<br><br>{main}<tr>"
+    "<td colspan=2>&copy; Daily</table>",
+    "<nav>{menu}</nav><article><h1>{title}</h1><p>{main}</p><aside><p>{other}</p></aside><form><p>{other}</p>"
+    "<input></form><p>{main}</p><footer>{other}</footer><div class=comments><p>{other}</p><p>{other}</p>"
+    "<p>{other}</p></div></article>",
+    "<nav>{menu}</nav><div role=dialog class=consent>{other}</div><aside><p>{other}</p></aside>"
+    "<footer>{other}</footer>",
 ]
 
 
@@ -61,7 +66,10 @@ def test_hand_written_layouts(trees, layout):
 
 def test_held_out_layouts(trees):
     pages, texts = zip(*map(labelled_page, range(10**6, 10**6 + 400)))
-    found, wanted = ({(n, line) for n, text in enumerate(each) for line in text.splitlines()} for each in (main_texts(pages, trees), texts))
+    found, wanted = (
+        {(n, line) for n, text in enumerate(each) for line in text.splitlines()}
+        for each in (main_texts(pages, trees), texts)
+    )
     assert len(found & wanted) >= 0.97 * max(len(found), len(wanted))
 
 
@@ -69,7 +77,9 @@ def test_the_query_gives_each_article_of_the_sample(spark, sample_dir):
     expected = []
     for row in spark.read.parquet(f"{sample_dir}/pages.parquet").collect():
         blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", row.html, re.S)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)))
+        text = "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks))
+        )
         expected.append((row.page_id, row.url, text, len(text)))
     assert tuples(queries.html_extraction(spark, sample_dir)) == sorted(expected)
 
@@ -79,7 +89,10 @@ def test_the_query_gives_each_article_of_the_sample(spark, sample_dir):
     [
         ("<p>a <b>b</b>c\n\t d<p>e&nbsp;&amp f &#146;&lt;p&gt;", ["a bc d", "e & f ’<p>"]),
         ("<title>t</title><script>'</p>'</script><style>p{}</style>a<!-- <p>b -->c", ["ac"]),
-        ("<p title='>'>1 < 2<br>x<span hidden>no</span><svg/><svg><text>no</text></svg>y</p>cut<a href='", ["1 < 2", "xy", "cut"]),
+        (
+            "<p title='>'>1 < 2<br>x<span hidden>no</span><svg/><svg><text>no</text></svg>y</p>cut<a href='",
+            ["1 < 2", "xy", "cut"],
+        ),
         ("<div style='display: none'><p>no</div><template><p>no</template>yes<script>never closed", ["yes"]),
         ("&#" + "9" * 5_000 + ";", ["�"]),
     ],
@@ -119,7 +132,9 @@ def test_odd_rows_and_a_very_long_page(spark, trees):
     pages = documents(spark, [(1, None), (2, ""), (3, long), (4, page), (4, page), (None, page)])
     extracted = extract_main_text(pages.withColumn("html", pages.text), trees)
     assert extracted.columns == [*pages.columns, "html"]
-    assert tuples(extracted, "doc_id", "text") == [(1, ""), (2, ""), (3, "\n".join(blocks)), (4, text), (4, text), (None, text)]
+    assert tuples(extracted, "doc_id", "text") == [
+        (1, ""), (2, ""), (3, "\n".join(blocks)), (4, text), (4, text), (None, text)
+    ]
 
 
 def test_no_pages(spark, trees):

@@ -23,7 +23,9 @@ def unigram_figures(rows, training_texts):
     figures = []
     for doc_id, text in rows:
         seen = [counts[token] for token in [*ascii_words(text), None]]
-        figures.append((doc_id, len(seen), sum(map(bool, seen)), sum(math.log10((count + 0.1) / total) for count in seen)))
+        figures.append(
+            (doc_id, len(seen), sum(map(bool, seen)), sum(math.log10((count + 0.1) / total) for count in seen))
+        )
     return counts.total(), [(*row[:3], pytest.approx(row[3])) for row in in_order(figures)]
 
 
@@ -77,7 +79,9 @@ def test_a_language_model_of_no_documents(spark):
 
 
 def test_held_out_quality_is_predicted(spark, sample_dir):
-    scored = queries.quality_classifier(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
+    scored = queries.quality_classifier(spark, sample_dir).join(
+        spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id"
+    )
     rows = scored.where("held_out").collect()
     assert all(zlib.crc32(str(row.doc_id).encode()) % 4 == 2 and row.predicted == (row.score >= 0.7) for row in rows)
     for quality in (0, 1):
@@ -96,7 +100,9 @@ def test_a_small_sample_odd_labels_and_odd_rows(spark):
     good = [(doc_id, prose(random, 30)) for doc_id in range(200, 500)]
     marks = [*((doc_id, 0) for doc_id, _ in junk[:50]), *((doc_id, 1) for doc_id, _ in good[:150])]
     docs = documents(spark, odd_rows() + junk + good)
-    model = train_quality_model(docs, labels(spark, [*marks, (100, 1), (None, 0), (4, None), (5, 7), (1, 1)]), sample_rows=60)
+    model = train_quality_model(
+        docs, labels(spark, [*marks, (100, 1), (None, 0), (4, None), (5, 7), (1, 1)]), sample_rows=60
+    )
     kept = keep_accepted(docs, model)
     assert kept.columns == docs.columns and tuples(kept.where("doc_id >= 100"), "doc_id", "text") == good
     scores = tuples(docs.select("doc_id", model.score(F.col("text"))))

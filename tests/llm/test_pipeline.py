@@ -5,7 +5,8 @@ from random import Random
 import pytest
 
 import corpus_pipeline
-from gleanery.session import scratch_table
+from gleanery.llm.__main__ import main
+from gleanery.session import changed_settings, scratch_table
 from tests.llm.support import documents, edited, in_order, odd_rows, prose, tuples
 
 
@@ -36,7 +37,16 @@ def test_each_stage_removes_its_own_cases_and_no_others(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, folder), "doc_id") == [(doc_id,) for doc_id, _ in clean]
 
 
-@pytest.mark.parametrize(("rows", "ids"), [([], []), (odd_rows(), [-9, 1, 3, 4, 5, 5, 6, 8, None])], ids=["empty", "odd"])
+@pytest.mark.parametrize(
+    ("rows", "ids"), [([], []), (odd_rows(), [-9, 1, 3, 4, 5, 5, 6, 8, None])], ids=["empty", "odd"]
+)
 def test_odd_corpora_without_labels_or_benchmark(spark, tmp_path, rows, ids):
     packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, [], []))
     assert tuples(packed.where("piece = 0"), "doc_id") == in_order((doc_id,) for doc_id in ids)
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path, out_dir):
+    folder = write_corpus(spark, tmp_path, [(1, "a b"), (2, "a\nb")], [], [])
+    with changed_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+        main(["exact_dedup", "--data", folder, "--out", out_dir])
+    assert tuples(spark.read.parquet(out_dir), "doc_id", "kept") == [(1, True), (2, False)]

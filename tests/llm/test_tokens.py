@@ -53,7 +53,9 @@ def assert_tightly_packed(rows, capacity):
     assert len(filled) <= 1.005 * sequences_of_best_fit_decreasing([row.length for row in rows], capacity)
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"])
+@pytest.mark.parametrize(
+    "name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"]
+)
 def test_cutting_at_every_boundary_changes_no_id(name):
     random = Random(5)
     texts = ["".join(random.choices(PIECES, k=random.randrange(60))) for _ in range(1_500)]
@@ -109,7 +111,11 @@ def test_odd_rows_come_back_from_their_sequences(spark):
 
 @pytest.mark.parametrize(
     "draw",
-    [lambda random: random.randint(1, 100), lambda random: 34, lambda random: random.choice([7, 7, random.randint(1, 40)])],
+    [
+        lambda random: random.randint(1, 100),
+        lambda random: 34,
+        lambda random: random.choice([7, 7, random.randint(1, 40)]),
+    ],
     ids=["even", "all tied", "short with a hot length"],
 )
 def test_many_lanes_pack_as_well_as_one_sweep(spark, draw):
@@ -121,7 +127,9 @@ def test_many_lanes_pack_as_well_as_one_sweep(spark, draw):
 
 
 def test_pieces_without_a_length_and_clashing_columns(spark):
-    pieces = documents(spark, [(None, ""), (0, ""), (3, "")]).withColumns({"length": F.col("doc_id"), "offset": F.lit("x")})
+    pieces = documents(spark, [(None, ""), (0, ""), (3, "")]).withColumns(
+        {"length": F.col("doc_id"), "offset": F.lit("x")}
+    )
     assert tuples(pack(pieces, 4), "length", "offset") == [(0, None), (3, 0), (None, None)]
     with pytest.raises(JobError, match="longer than a sequence"):
         pack(pieces, 2)

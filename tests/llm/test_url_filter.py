@@ -28,7 +28,8 @@ def replay(entries, second, host, path):
         (len(domain), len(prefix), action)
         for pattern, action in in_force.items()
         for domain, _, prefix in [pattern.partition("/")]
-        if action != "remove" and f".{host}".endswith(f".{domain}") and f"{path}/".startswith(f"/{prefix}".rstrip("/") + "/")
+        if action != "remove" and f".{host}".endswith(f".{domain}")
+        if f"{path}/".startswith(f"/{prefix}".rstrip("/") + "/")
     ]
     return max(matching)[2] if matching else None
 
