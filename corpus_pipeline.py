@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.llm.__main__ import main
 from gleanery.llm.corpus import read_table
 from gleanery.llm.decontamination import drop_contaminated
 from gleanery.llm.encoders import Vocabulary
@@ -60,3 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(choices={"run": run})
