@@ -1,73 +1,82 @@
 """A page's blocks of text, their topics, and their closeness to a query.
 
-Meaning is learnt from the pages themselves: blocks with like words share a topic, and words that keep
-company with the query's words count towards it. No block is ever compared with another.
+Meaning is learnt from the pages themselves, by reflective random indexing: every word starts as a random
+vector and becomes the mean of the blocks that it stands in. Words that keep the same company thus point
+the same way. The vectors are a table with a row for every word, and no block is compared with another.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions import markup
-from gleanery.functions.expressions import ColumnLike
+from gleanery.functions.expressions import ColumnLike, let, once
 from gleanery.functions.text import SPACE, strip
+from gleanery.operators.joins import attach
+from gleanery.session import materialize
+
+BLOCK = ("page_id", "block_no")
 
-DIMENSIONS = 1 << 12
-QUERY_TERMS = 48
+# One dimension for each bit of a word's hash.
+_DIMENSIONS = range(64)
+_WORD = r"\p{L}+"
+_BLOCK_START = r"(?=<\d+ (?:h[1-6]|body|nav|main|section|article|aside|footer|table|[ou]l)[ >])"
 
-_BLOCK_START = r"(?=<(?i:h[1-6]|body|nav|main|section|article|aside|footer|table|[ou]l)[\s>])"
+
+def words_of(text: ColumnLike) -> Column:
+    """The distinct words of a block or a query."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
 
 
 def blocks(pages: DataFrame, min_words: int) -> DataFrame:
-    """``block_no``, ``text`` and distinct ``words`` of each stretch from one heading or section to the next."""
+    """``block_no`` and ``text`` of each stretch from one heading or section to the next that has enough words."""
     sections = pages.select("page_id", F.posexplode(F.split("page", _BLOCK_START)).alias("block_no", "markup"))
-    text = F.regexp_replace(markup.without_tags("markup", " "), f"{SPACE}+", " ")
-    return (
-        sections.select("page_id", "block_no", strip(text).alias("text"))
-        .withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
-        .where(F.size("words") >= max(min_words, 1))
-        .withColumn("words", F.array_distinct("words"))
-    )
+    text = strip(F.regexp_replace(markup.without_tags("markup", " "), f"{SPACE}+", " "))
+    is_long_enough = F.regexp_count("text", F.lit(_WORD)) >= max(min_words, 1)
+    return sections.select(*BLOCK, once(text).alias("text")).where(is_long_enough)
 
 
-def with_topic(all_blocks: DataFrame, topics: int) -> DataFrame:
-    """Add each block's ``topic``, by k-means over its unit word vector."""
-    stages = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=DIMENSIONS),
-        Normalizer(inputCol="counts", outputCol="features"),
-        KMeans(k=topics, maxIter=8, seed=1, predictionCol="topic"),
-    ]
-    return Pipeline(stages=stages).fit(all_blocks).transform(all_blocks).drop("counts", "features")
-
-
-def expand_query(all_blocks: DataFrame, query: str) -> dict[str, float]:
-    """A unit vector of the words that are most often found with the query's words rather than without."""
-    hit = F.arrays_overlap("words", F.lit(query.lower().split()))
-    hits, misses = all_blocks.agg(F.count_if(hit), F.count_if(~hit)).first()
-    lift = F.count_if("hit") / max(hits, 1) - F.count_if(~F.col("hit")) / max(misses, 1)
-    strongest = (
-        all_blocks.select(hit.alias("hit"), F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(lift.alias("lift"))
-        .where("lift > 0")
-        .orderBy(F.desc("lift"), "word")
-        .take(QUERY_TERMS)
-    )
-    length = math.hypot(*(row.lift for row in strongest))
-    return {row.word: row.lift / length for row in strongest}
+def word_vectors(all_blocks: DataFrame, block_count: int) -> DataFrame:
+    """Each ``word`` with its learnt unit ``vector``, and a ``weight`` that is small for common words."""
+    uses = _uses(all_blocks)
+    signs = F.array(*(F.getbit(F.xxhash64("word"), F.lit(bit)) - 0.5 for bit in _DIMENSIONS))
+    weights = materialize(uses.groupBy("word").agg(F.log(1 + block_count / F.count("*")).alias("weight")))
+    contexts = embed(all_blocks, weights.withColumn("vector", signs))
+    learnt = attach(uses, contexts, BLOCK, "inner").groupBy("word").agg(_direction(F.lit(1)))
+    return materialize(learnt.join(weights, "word"))
+
+
+def embed(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """The unit ``vector`` of each block that has a known word."""
+    return attach(_uses(texts), words, ["word"], "inner").groupBy(*BLOCK).agg(_direction(F.col("weight")))
+
 
+def with_topic(embedded: DataFrame, topics: int) -> DataFrame:
+    """Add each block's ``topic``, by k-means over the vectors."""
+    points = embedded.withColumn("features", array_to_vector(F.col("vector")))
+    # The block solver fails on fewer distinct points than topics.
+    model = KMeans(k=topics, maxIter=8, seed=1, solver="row", predictionCol="topic").fit(points)
+    return model.transform(points).drop("features")
 
-def similarity(words: ColumnLike, query: dict[str, float]) -> Column:
-    """The cosine between distinct words and an expanded query."""
-    terms = F.lit(list(query)).cast("array<string>")
-    weights = F.lit(list(query.values())).cast("array<double>")
-    shared = F.zip_with(
-        terms, weights, lambda term, weight: F.when(F.array_contains(words, term), weight).otherwise(0.0)
+
+def dot(left: ColumnLike, right: ColumnLike) -> Column:
+    """The inner product, which for unit vectors is their cosine."""
+    return F.aggregate(
+        F.zip_with(left, right, lambda one, other: one * other), F.lit(0.0), lambda total, term: total + term
     )
-    return F.aggregate(shared, F.lit(0.0), lambda total, weight: total + weight) / F.sqrt(F.size(words))
+
+
+def _uses(texts: DataFrame) -> DataFrame:
+    return texts.select(*BLOCK, F.explode(words_of("text")).alias("word"))
+
+
+def _direction(weight: Column) -> Column:
+    """As an aggregate: the weighted sum of the vectors, at unit length."""
+
+    def unit(total: Column) -> Column:
+        return let(F.sqrt(dot(total, total)) + 1e-12, lambda length: F.transform(total, lambda value: value / length))
+
+    return let(F.array(*(F.sum(weight * F.col("vector")[index]) for index in _DIMENSIONS)), unit).alias("vector")

@@ -30,6 +30,8 @@ LISTING_RESPONSES = Table(
 
 SITE_PAGES = Table("site_pages", "page_id bigint, page_kind string, url string, fetched_at timestamp, html string")
 
+REDESIGNED_PAGES = Table("redesigned_pages", "page_id bigint, url string, fetched_at timestamp, html string")
+
 SCRAPED_VENUES = Table(
     "scraped_venues",
     """record_id bigint, run_id bigint, venue_id string, name string, type string, rating double,

@@ -7,12 +7,18 @@ from itertools import pairwise
 
 import pytest
 
+from gleanery.errors import JobError
 from gleanery.plans.reports.monitoring import approx_daily_venue_reach
 from gleanery.plans.runs.logs import approx_run_durations
-from gleanery.plans.scraping.unknown_layouts import model_based_extraction, semantic_block_selection
-from gleanery.sources.tables import SCRAPED_VENUES, SCRAPING_LOGS, SITE_PAGES
+from gleanery.plans.scraping.unknown_layouts import (
+    model_based_extraction,
+    redesigned_page_scrape,
+    semantic_block_selection,
+)
+from gleanery.sources.tables import REDESIGNED_PAGES, RESTAURANTS, SCRAPED_VENUES, SCRAPING_LOGS, SITE_PAGES
 from tests.support import models
 from tests.support.compare import rows_of
+from tests.support.dom import parse
 from tests.support.tables import at, land, load
 
 
@@ -69,16 +75,51 @@ def test_the_field_model_reads_layouts_that_it_was_not_trained_on(spark, sample_
         assert sum(found[key][field] == truth[key][field] for key in both) >= 0.95 * len(both), field
 
 
-def test_the_field_model_needs_no_classes_or_headings(spark, sample_dir, tmp_path):
+def test_a_saved_model_reads_pages_without_any_classes_or_headings(spark, sample_dir, tmp_path, out_dir):
     pages = load(sample_dir, SITE_PAGES)
     largest = max((page for page in pages if page["page_kind"] == "city"), key=lambda page: len(page["html"] or ""))
     bare = re.sub(r"<(/?)(?:div|span|h4|p|article|section)\b[^>]*>", r"<\1td>", largest["html"])
-    extracted = model_based_extraction(spark, land(tmp_path, SITE_PAGES, pages + city_pages(bare))).cache()
-    original, rebuilt = (
-        sorted(extracted.where(extracted.page_id == page_id).drop("page_id").collect())
-        for page_id in (largest["page_id"], -1)
-    )
-    assert original and rebuilt == original
+    data_dir = land(tmp_path, SITE_PAGES, city_pages(bare))
+    with pytest.raises(JobError, match="nothing to learn from"):
+        model_based_extraction(spark, data_dir)
+    with pytest.raises(JobError, match="no saved model"):
+        model_based_extraction(spark, data_dir, model_dir=out_dir)
+
+    original = model_based_extraction(spark, sample_dir, out_dir).where(f"page_id = {largest['page_id']}").collect()
+    rebuilt = model_based_extraction(spark, data_dir, model_dir=out_dir).collect()
+    assert original and sorted(row[1:] for row in rebuilt) == sorted(row[1:] for row in original)
+
+
+def test_redesigned_pages_are_read_for_venues_that_the_model_never_saw(spark, sample_dir, tmp_path):
+    stored = load(sample_dir, RESTAURANTS)
+    land(tmp_path, RESTAURANTS, stored[::2])
+    for table in (SITE_PAGES, REDESIGNED_PAGES):
+        land(tmp_path, table, load(sample_dir, table))
+    found = rows_of(redesigned_page_scrape(spark, tmp_path))
+
+    # In the sample, a page's cards are the children of an element in main, beside a side list of bare links.
+    shown = {}
+    for page in load(sample_dir, REDESIGNED_PAGES):
+        parts = [
+            part for main in parse(page["html"]).select("main") for part in main.children if not isinstance(part, str)
+        ]
+        listings = [part for part in parts if not part.content.startswith("Seen elsewhere")]
+        for card in (card for part in listings for card in part.children if not isinstance(card, str)):
+            if link := card.href_with("/reviews/"):
+                shown[page["page_id"], link.rpartition("-")[2]] = card
+    keys = {(row["page_id"], row["venue_id"]) for row in found}
+    assert len(keys & shown.keys()) >= 0.98 * max(len(keys), len(shown))
+
+    held_out = {row["venue_id"]: row for row in stored[1::2]}
+    for field in ("name", "address", "phone", "rating"):
+        verdicts = [
+            str(row[field]) == str(value)
+            for row in found
+            if (card := shown.get((row["page_id"], row["venue_id"])))
+            if (value := held_out.get(row["venue_id"], {}).get(field))
+            if re.search(rf"(?<![\d.]){re.escape(str(value))}(?! mi|\d)", " ".join([card.content, *card.hrefs]))
+        ]
+        assert sum(verdicts) >= 0.95 * len(verdicts) > 30, field
 
 
 def test_a_generative_model_can_take_over(spark, tmp_path):
@@ -93,8 +134,8 @@ def test_a_generative_model_can_take_over(spark, tmp_path):
     assert extracted.select(
         "page_id", "card_no", "name", "rating", "phone"
     ).collect() == [(-1, 1, "Fennel Hut", 4.5, None)]
-    untrained = model_based_extraction(spark, data_dir)
-    assert untrained.isEmpty() and untrained.dtypes == extracted.dtypes
+    without_cards = model_based_extraction(spark, data_dir)
+    assert without_cards.isEmpty() and without_cards.dtypes == extracted.dtypes
 
 
 def test_blocks_about_venues_outrank_others_even_without_the_query_words(spark, tmp_path):
@@ -104,15 +145,23 @@ def test_blocks_about_venues_outrank_others_even_without_the_query_words(spark,
     legal = "<h2>Terms</h2><p>cookies privacy rights reserved liability state law applies to users</p>"
     pages = city_pages(*[legal + named] * 5, legal + unnamed + "<h2>Too short</h2>" + legal, None, "")
     data_dir = land(tmp_path, SITE_PAGES, pages)
-    first, second = semantic_block_selection(
-        spark, data_dir, topics=2
-    ).where("page_id = -6").orderBy("position").collect()
+    selected = semantic_block_selection(spark, data_dir, query="Vegan, please!", topics=2)
+    first, second = selected.where("page_id = -6").orderBy("position").collect()
     assert [block.split()[0] for block in first.blocks] == ["Den"]
     assert [block.split()[0] for block in second.blocks] == ["Terms", "Terms"]
-    assert first.relevance > 0.5 and second.relevance == 0
+    assert first.relevance > 0.5 > 0.25 > second.relevance
     assert semantic_block_selection(spark, data_dir, min_words=99).isEmpty()
 
 
+def test_only_the_ten_closest_of_many_groups_are_kept(spark, tmp_path):
+    # Made-up blocks on fourteen subjects that share no word, and a long query that ends in ten of them.
+    subjects = "abcdefghijklmn"
+    page = "".join(f"<h2>{' '.join(subject + ending for ending in subjects)}</h2>" for subject in subjects)
+    query = " ".join(subject + ending for subject in subjects[4:] for ending in subjects)
+    kept = semantic_block_selection(spark, land(tmp_path, SITE_PAGES, city_pages(page)), query=query).collect()
+    assert sorted(block[0] for group in kept for block in group.blocks) == list(subjects[4:])
+
+
 def test_venue_cards_are_the_closest_blocks_of_city_pages(spark, sample_dir):
     groups = models.grouped(rows_of(semantic_block_selection(spark, sample_dir, groups_per_page=2)), "page_id")
     kinds = {page["page_id"]: page["page_kind"] for page in load(sample_dir, SITE_PAGES)}
