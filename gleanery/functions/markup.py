@@ -39,7 +39,8 @@ def document(html: ColumnLike) -> Column:
 def scripts(node: ColumnLike) -> Column:
     """The script elements, in order, as ``array<struct<type, content>>``."""
     return F.transform(
-        select(node, "script"), lambda script: record(type=attribute(script, "type"), content=attribute(script, tidying.CODE))
+        select(node, "script"),
+        lambda script: record(type=attribute(script, "type"), content=attribute(script, tidying.CODE)),
     )
 
 

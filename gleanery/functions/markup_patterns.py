@@ -27,7 +27,8 @@ def tag_test(selector: str) -> str:
         test = f"{tag.lower()}(?=[ >])" if tag else ""
         for class_name, name, operator, value in _SELECTOR_PART.findall(compound):
             wanted = re.escape((class_name or value).replace("&", "&amp;"))
-            test += f"(?={attribute_start(name or 'class')}{_VALUE_SHAPES['~=' if class_name else operator].format(wanted)})"
+            shape = _VALUE_SHAPES["~=" if class_name else operator]
+            test += f"(?={attribute_start(name or 'class')}{shape.format(wanted)})"
         alternatives.append(test)
     return rf"\d++ (?:{'|'.join(alternatives)})"
 

@@ -84,11 +84,15 @@ def _read(token: str) -> tuple[str, str, str, str | None]:
     if name in ("script", "style"):
         values[CODE], content = content, ""
     markers = "".join(f"<.{_escaped(word)}>" for word in dict.fromkeys(values.get("class", "").split()))
-    written = "".join(f' {key}="' + f'{_escaped(value)}"'.replace('="', f'{LAST_EQUALS}"') for key, value in values.items())
+    written = "".join(f" {key}={_quoted(value)}" for key, value in values.items())
     is_whole = name in _VOID or tag.end(3) < len(token) or (attributes and attributes[-1][-1])
     return name, markers, f"{written}>", _text(content) if is_whole else None
 
 
+def _quoted(value: str) -> str:
+    return f'"{_escaped(value)}"'.replace('="', f'{LAST_EQUALS}"')
+
+
 def _text(raw: str) -> str:
     return _escaped(_decoded(raw) if "&" in raw else raw)
 

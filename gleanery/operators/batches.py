@@ -36,9 +36,13 @@ def failed_batches(claims: DataFrame, batch_size: int, block_keys: int = BLOCK_K
     undecided = scratch_table(_contested(uses.drop("count").join(failed, "batch_no", "left_anti")))
 
     while not undecided.isEmpty():
-        contenders = undecided.groupBy("batch_no").agg(F.collect_list(F.struct("key", "first_batch_no")).alias("claims"))
+        contenders = undecided.groupBy("batch_no").agg(
+            F.collect_list(F.struct("key", "first_batch_no")).alias("claims")
+        )
         block = batch_no(F.col("position"), max(1, block_keys // batch_size))
-        winners = scratch_table(numbered(contenders, ["batch_no"]).groupBy(block).applyInArrow(_accepted, "batch_no long"))
+        winners = scratch_table(
+            numbered(contenders, ["batch_no"]).groupBy(block).applyInArrow(_accepted, "batch_no long")
+        )
         taken_keys = undecided.join(winners, "batch_no", "left_semi").select("key")
         others = undecided.select("batch_no", "key").join(winners, "batch_no", "left_anti")
         losers = scratch_table(attach(others, taken_keys, ["key"], "left_semi").select("batch_no").distinct())

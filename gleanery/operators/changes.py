@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.expressions import labels_where, named, record
+from gleanery.functions.expressions import labels_where, named, or_else, record
 from gleanery.functions.paths import city_path
 from gleanery.functions.text import non_empty
-from gleanery.keys import PAGE_ORDER, RECORD_ORDER
+from gleanery.keys import PAGE_ORDER, RECORD_ORDER, RUN
 from gleanery.operators.joins import attach
 from gleanery.operators.ordering import greatest, last_per_key, total, with_earlier
 from gleanery.operators.venue_details import menu_price
@@ -83,6 +85,23 @@ def presence_events(records: DataFrame) -> DataFrame:
     )
 
 
+def turnover(records: DataFrame, runs: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add to each run its distinct ``venues``, and how many ``appeared`` and ``vanished`` since the city's last."""
+    sightings = materialize(records.where("venue_id != ''").select(*RUN, "venue_id").distinct())
+    sizes = sightings.groupBy(*RUN).agg(F.count("*").alias("venues"))
+    sized = runs.join(sizes, list(RUN), "left").fillna(0, ["venues"])
+    before = greatest(record(place=F.struct(*order), run_id="run_id", venues="venues"))
+    runs = materialize(with_earlier(materialize(sized), ["city_path"], order, before=before))
+
+    successors = runs.select("city_path", *named(run_id="before.run_id", next_run_id="run_id"))
+    carried = attach(sightings, successors, RUN, "inner").selectExpr("next_run_id as run_id", "city_path", "venue_id")
+    stayed = sightings.join(carried, carried.columns, "left_semi").groupBy(*RUN).agg(F.count("*").alias("stayed"))
+    in_both = F.when(F.isnotnull("before"), or_else("stayed", 0))
+    return runs.join(stayed, list(RUN), "left").withColumns(
+        {"appeared": F.col("venues") - in_both, "vanished": F.col("before.venues") - in_both}
+    )
+
+
 def menu_events(menus: DataFrame) -> DataFrame:
     """Dishes added, removed or repriced between consecutive fetches, from pages with a ``menu``."""
     pages = materialize(menus.withColumn("menu", _named_dishes(F.col("menu"))))

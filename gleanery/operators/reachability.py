@@ -42,7 +42,7 @@ def _two_link_walks(links: DataFrame) -> DataFrame:
     The page with the shortest URL is taken, which as a rule is higher up or earlier in a series.
     """
     sources = top_per_key(links, ["target"], [F.length("url"), "url"], 2)
-    choices = sources.groupBy(F.col("target").alias("via")).agg(F.sort_array(F.collect_list(F.struct("position", "url"))))
+    choices = sources.groupBy("target").agg(F.sort_array(F.collect_list(F.struct("position", "url"))))
     source = F.get(F.array_remove("sources.url", F.col("target")), 0)
     return (
         attach(links, choices.toDF("url", "sources"), ["url"], "inner")
@@ -53,7 +53,8 @@ def _two_link_walks(links: DataFrame) -> DataFrame:
 
 def _doubled(walks: DataFrame) -> DataFrame:
     """Put before each walk the one that ends in its first link."""
-    return attach(walks.toDF("middle", "last"), walks.toDF("first", "middle"), ["middle"], "inner").select("first", "last")
+    joined = attach(walks.toDF("middle", "last"), walks.toDF("first", "middle"), ["middle"], "inner")
+    return joined.select("first", "last")
 
 
 def _improvements(steps: DataFrame, frontier: DataFrame, known: DataFrame) -> DataFrame:

@@ -102,7 +102,11 @@ def failure_stretches(events: DataFrame, length: int) -> DataFrame:
         with_earlier(materialize(events), ["full_path"], LOG_LINE_ORDER, stretch=total(F.col("success").cast("int")))
     )
     figures = events.groupBy(*stretch).agg(
-        *named(last_seen=F.max("logged_at"), failures=F.sum(F.when(failed, F.col("weight"))), recovered=F.bool_or("success"))
+        *named(
+            last_seen=F.max("logged_at"),
+            failures=F.sum(F.when(failed, F.col("weight"))),
+            recovered=F.bool_or("success"),
+        )
     )
     firsts = F.sort_array(F.collect_list(F.struct(*LOG_LINE_ORDER, "error"))).alias("firsts")
     openings = top_per_key(events.where(failed), stretch, LOG_LINE_ORDER, length).groupBy(*stretch).agg(firsts)
@@ -129,6 +133,8 @@ def changed_alerts(stretches: DataFrame, length: int, doubted: DataFrame | None)
 def open_stretches(stretches: DataFrame) -> DataFrame:
     """Per city, the ``failures`` that later events can continue. The first also stands for those not listed."""
     unlisted = F.col("failures") - F.size("firsts")
-    weighted = F.transform("firsts", lambda each, index: each.withField("weight", 1 + F.when(index == 0, unlisted).otherwise(0)))
+    weighted = F.transform(
+        "firsts", lambda each, index: each.withField("weight", 1 + F.when(index == 0, unlisted).otherwise(0))
+    )
     still_open = F.first(F.when(~F.col("recovered"), weighted), ignorenulls=True)
     return stretches.groupBy("full_path").agg(*named(last_seen=F.max("last_seen"), failures=still_open))

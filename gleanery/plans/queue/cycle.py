@@ -52,7 +52,9 @@ def cloud_queue_cycle(
     found = cards.one_row_per_card(pages, ["response_id", "city_path", "page_number", "scraped_at"])
     stored = workspace.read(RESTAURANTS)
     # Saved ahead of the venues, since it tells which of them were unseen.
-    outcomes = workspace.save(f"{queue.WORKFLOW}/outcomes", _outcomes(cycle, pages, found, stored, as_of), tag=cycle.tag)
+    outcomes = workspace.save(
+        f"{queue.WORKFLOW}/outcomes", _outcomes(cycle, pages, found, stored, as_of), tag=cycle.tag
+    )
 
     checked = materialize(venue_table.check_cards(found))
     firsts = first_per_key(rules.accepted(checked), ["venue_id"], CARD_ORDER)

@@ -20,7 +20,8 @@ def replay_queue_transitions(spark: SparkSession, data_dir: str, out_dir: str |
     A log row that an earlier replay or ``stream_queue_state`` has applied is not applied again.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    logs = workspace.read(SCRAPING_LOGS).select(*LOG_ROW_COLUMNS).join(workspace.read(STREAMED_LOG_ROWS), "id", "left_anti")
+    logs = workspace.read(SCRAPING_LOGS).select(*LOG_ROW_COLUMNS)
+    logs = logs.join(workspace.read(STREAMED_LOG_ROWS), "id", "left_anti")
     apply_once(workspace, REPLAYED_LOG_ROWS, logs, lambda rows, tag: apply_to_queue(workspace, rows, tag))
     return workspace.read(CITY_QUEUE).select(*queue.STATE_COLUMNS)
 

@@ -59,7 +59,9 @@ def rich_listing_scrape(
     venues = cards.one_row_per_card(pages, ["page_id"], named(city_path=site_path(without_query("url"))))
     price = price_text(F.col("price_level")).alias("price_text")
     venues = materialize(venues.select(F.expr("* except (phone, city_path)"), price, "phone", "city_path"))
-    documents = summary_documents(venues.groupBy("city_path").agg(F.count("*").alias("total_restaurants")), ["city_path"])
+    documents = summary_documents(
+        venues.groupBy("city_path").agg(F.count("*").alias("total_restaurants")), ["city_path"]
+    )
     layout = {"folder": folder_name("city_path"), "order": ["page_id", "card_no"]}
     save_results(workspace, "rich_listings", documents, venues, **layout, as_of=as_of)
     return venues.drop("city_path")

@@ -154,7 +154,9 @@ def _run_documents(pages: DataFrame, records: DataFrame) -> DataFrame:
     return results.unionByName(failures, allowMissingColumns=True)
 
 
-def flat_pages(workspace: Workspace, max_pages: int, city_paths: Sequence[str] = (), thousands: bool = False) -> DataFrame:
+def flat_pages(
+    workspace: Workspace, max_pages: int, city_paths: Sequence[str] = (), thousands: bool = False
+) -> DataFrame:
     """The final pages of some or all cities with their flat ``cards``, and whether pagination ``reached`` them."""
     chosen = F.col("city_path").isin(*city_paths) if city_paths else F.lit(True)
     responses = read_responses(workspace, pagination.within_limit(max_pages) & chosen)

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions import markup
-from gleanery.functions.expressions import let, named, record
-from gleanery.functions.text import non_empty
+from gleanery.functions.expressions import named
 from gleanery.operators import changes, venue_details
 from gleanery.sources.pages import read_pages
 from gleanery.workspace import Workspace
@@ -19,12 +18,9 @@ def venue_detail_scrape(spark: SparkSession, data_dir: str, out_dir: str | None
     venues = venue_details.read_newest(
         read_pages(workspace, "venue"),
         name=markup.first_text("page", "h1"),
-        links=let(markup.hrefs("page"), lambda links: record(**venue_details.outside_links(links))),
-        amenities=markup.texts("page", ".amenities, .features li"),
-        accessibility=markup.first_text("page", ".accessibility-info"),
-        parking=markup.first_text("page", ".parking-info"),
+        **venue_details.contact_and_access("page"),
     )
-    venue_id = non_empty(F.regexp_extract("url", r"-(\d+)\z", 1)).alias("venue_id")
+    venue_id = venue_details.venue_id("url").alias("venue_id")
     return workspace.save(
         "venue_details", venues.select("url", venue_id, "name", "links.*", "amenities", "accessibility", "parking")
     )

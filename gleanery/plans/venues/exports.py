@@ -55,7 +55,9 @@ def export_city_json(
     records = materialize(without_copies(workspace.read(SCRAPED_VENUES), "record_id"))
     summaries = materialize(record_summary(records, RUN))
     documents = summary_documents(summaries, RUN)
-    save_results(workspace, "city_results", documents, records, folder=run_folder_name(), order=["record_id"], as_of=as_of)
+    save_results(
+        workspace, "city_results", documents, records, folder=run_folder_name(), order=["record_id"], as_of=as_of
+    )
     return summaries
 
 

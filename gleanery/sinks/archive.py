@@ -39,7 +39,9 @@ def read_archive(workspace: Workspace, city_path: str | None = None, run_date: d
     folders = [version.path for version in versions]
     if city_path is not None or run_date is not None:
         city = "*" if city_path is None else spark.range(1).select(folder_name(F.lit(city_path))).first()[0]
-        folders = [found for path in folders for found in files.find(spark, f"{path}/run_date={run_date or '*'}/city={city}")]
+        folders = [
+            found for path in folders for found in files.find(spark, f"{path}/run_date={run_date or '*'}/city={city}")
+        ]
     if not folders:
         return no_rows(spark, f"{SCRAPED_VENUES.schema}, run_date date")
 

@@ -19,7 +19,9 @@ class ArrivingKeys:
     def __init__(self, arrivals: DataFrame, time: str, states: DataFrame, key: str) -> None:
         keys = KeyedBatch(arrivals.groupBy(key).agg(F.min(time).alias("since")), key)
         is_late = holds(F.col("since") <= F.col("last_seen"))
-        self.rows, counts = materialize_and_measure(keys.rows.join(keys.narrow(states), key, "left"), late=F.count_if(is_late))
+        self.rows, counts = materialize_and_measure(
+            keys.rows.join(keys.narrow(states), key, "left"), late=F.count_if(is_late)
+        )
         self.in_order = self.rows.where(~is_late)
         self.any_late = counts["late"] > 0
         self._key, self._late = key, broadcast_if_few(self.rows.where(is_late).select(key, "since"), counts["late"])

@@ -143,7 +143,9 @@ def stream_failure_alerts(
         events = attach(arrivals, cities.in_order, ["full_path"], "left_semi")
         doubted = None
         if cities.any_late:
-            events = events.unionByName(first_per_key(cities.of_late(workspace.read(RUN_EVENTS)), ["digest"], ["line_no"]))
+            events = events.unionByName(
+                first_per_key(cities.of_late(workspace.read(RUN_EVENTS)), ["digest"], ["line_no"])
+            )
             doubted = cities.of_late(workspace.read(FAILURE_ALERTS))
 
         stretches = runs.failure_stretches(events.unionByName(carried, allowMissingColumns=True), failures_in_a_row)

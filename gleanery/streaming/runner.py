@@ -39,7 +39,9 @@ class Feed:
         versions = workspace.versions(table.name)
         if not (versions or self._exists(f"{table.name}.parquet") or self._is_plain()):
             raise MissingTableError(f"{workspace.data_dir} has no table {table.name} to stream")
-        replacements = [version for version in versions if version.kind == "full" and not version.tag.startswith(FOLDED)]
+        replacements = [
+            version for version in versions if version.kind == "full" and not version.tag.startswith(FOLDED)
+        ]
         start = replacements[-1].number if replacements else 0
         self._insist_on_start(start)
 
@@ -51,7 +53,9 @@ class Feed:
             sources.append(self._files(f"{workspace.dataset(self._copies).path}/*.append*"))
         return reduce(DataFrame.unionByName, sources)
 
-    def run(self, stream: DataFrame, handle: Callable[[DataFrame, str], None], *, small_aggregate: bool = False) -> None:
+    def run(
+        self, stream: DataFrame, handle: Callable[[DataFrame, str], None], *, small_aggregate: bool = False
+    ) -> None:
         """Hand each batch to ``handle``, with a tag for its writes.
 
         Spark repeats a batch that was cut short. It then has the same tag, so each write happens once. A
@@ -81,8 +85,8 @@ class Feed:
         return bool(files.find(self.workspace.spark, f"{self.workspace.data_dir}/{file_name}"))
 
     def _is_plain(self) -> bool:
-        table = self.table
-        return table in PLAIN_FORMS and self._exists(PLAIN_FORMS[table][0]) and not self._exists(f"{table.name}.parquet")
+        has_plain_form = self.table in PLAIN_FORMS and self._exists(PLAIN_FORMS[self.table][0])
+        return has_plain_form and not self._exists(f"{self.table.name}.parquet")
 
     def _files(self, pattern: str) -> DataFrame:
         reader = self.workspace.spark.readStream.schema(self.table.schema)
@@ -109,4 +113,6 @@ class Feed:
         if not noted:
             files.write_text(spark, f"{marker}/{version}", "")
         elif not files.find(spark, f"{marker}/{version}"):
-            raise JobError(f"{self.table.name} was replaced after the stream began; start again with a new output folder")
+            raise JobError(
+                f"{self.table.name} was replaced after the stream began; start again with a new output folder"
+            )

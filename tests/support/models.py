@@ -13,7 +13,14 @@ from operator import itemgetter
 from gleanery.catalog import equivalent_sql
 from gleanery.plans.listings.work_list import enhance_city_listings
 from gleanery.settings import AS_OF, SITE_URL
-from gleanery.sources.tables import CITY_QUEUE, LISTING_RESPONSES, RESTAURANTS, SITE_PAGES
+from gleanery.sources.tables import (
+    CITY_QUEUE,
+    LISTING_RESPONSES,
+    RESTAURANTS,
+    SCRAPED_VENUES,
+    SITE_PAGES,
+    VENUE_PROFILES,
+)
 from tests.support.compare import run_sql
 from tests.support.dom import Element, parse
 from tests.support.tables import load
@@ -422,6 +429,9 @@ def build_venue_profiles(data_dir):
         zip_code, badges = re.search(r"\b[0-9]{5}$", address or ""), headline(card)
         latitude, longitude = coordinates(card).values()
         image = {"url": rich["image_url"], "alt_text": card.attribute_of("img.card-listing-image", "alt")}
+        remarks = [text for text in (card.text_of("div.venue-hours-text"), rich["special_notes"]) if text is not None]
+        is_shut = "Shut for repairs" in (rich["special_notes"] or "")
+        serving = "open" if rich["current_status"] in ("open_now", "closing_soon") else None
         yield {
             "profile_id": profile_id,
             **pick(rich, "venue_id", "name", "description"),
@@ -436,11 +446,13 @@ def build_venue_profiles(data_dir):
             },
             "rating": {"score": rich["rating"], "review_count": rich["review_count"]},
             "cuisine": {"tags": rich["cuisine_tags"], "features": []},
-            "hours": {"current_status": rich["current_status"], "status_text": card.text_of("div.venue-hours-text")},
+            "hours": {"current_status": rich["current_status"], "status_text": "; ".join(remarks) if remarks else None},
             "pricing": {"price_range": rich["price_level"]},
             "contact": {"phone": rich["phone"], "website": None, "email": None},
             "media": {"primary_image": None if image["url"] is None else image, "additional_images": []},
-            "metadata": {"is_top_rated": badges["is_top"], "operational_status": "open"}
+            "metadata": {
+                "is_top_rated": badges["is_top"], "operational_status": "temporarily_closed" if is_shut else serving
+            }
             | pick(badges, "is_new", "is_partner"),
             "scraped_at": page["fetched_at"],
         }
@@ -577,6 +589,102 @@ def menu_items(data_dir):
             yield {"url": url, "item_no": item_no} | dish
 
 
+def newest_venue_pages(data_dir: str) -> dict[str, dict]:
+    loaded = [page for page in pages(data_dir, "venue") if page["tree"].first("h1")]
+    return {found[1]: page for page in loaded if (found := re.search(r"-([0-9]+)\Z", page["url"]))}
+
+
+def newest_profiles(data_dir: str) -> dict[str, dict]:
+    ordered = sorted(load(data_dir, VENUE_PROFILES), key=itemgetter("scraped_at", "profile_id"))
+    return {profile["venue_id"]: profile for profile in ordered if profile["venue_id"]}
+
+
+def labels_of(profile: dict | None, tree: Element) -> list[str]:
+    listed = typed(profile, list, "cuisine", "features") or []
+    return [label for label in listed + tree.texts_of(".amenities, .features li") if label]
+
+
+@model
+def menu_price_summary(data_dir):
+    for venue_id, page in newest_venue_pages(data_dir).items():
+        menu = list(dishes(page["tree"]))
+        prices = [dish["price"] for dish in menu if dish["price"]]
+        yield {
+            "venue_id": venue_id,
+            "page_id": page["page_id"],
+            "dishes": len(menu),
+            "priced_dishes": len(prices),
+            "avg_price": float(sum(prices) / len(prices)) if prices else None,
+            "min_price": min(prices, default=None),
+            "max_price": max(prices, default=None),
+        }
+
+
+@model
+def venue_service_flags(data_dir):
+    profiles, venue_pages = newest_profiles(data_dir), newest_venue_pages(data_dir)
+    for venue_id in profiles | venue_pages:
+        tree = venue_pages[venue_id]["tree"] if venue_id in venue_pages else parse("")
+        labels = [label.strip().lower() for label in labels_of(profiles.get(venue_id), tree)]
+        access, parking = (tree.text_of(note, default="").lower() for note in (".accessibility-info", ".parking-info"))
+        parking_type = next((kind for kind in ("free", "paid", "street", "valet") if kind in parking), None)
+        yield {
+            "venue_id": venue_id,
+            **{label.replace("-", "_"): label in labels for label in ("delivery", "takeout", "dine-in")},
+            "catering": "catering" in labels or None,
+            "has_wifi": "wi-fi" in labels or None,
+            "has_outdoor_seating": "outdoor seating" in labels or None,
+            "pet_friendly": "dogs welcome" in labels or None,
+            "wheelchair_accessible": "step-free entry" in labels or "ramp" in access or "lift" in access or None,
+            "accepts_reservations": bool(tree.href_with("reservation", "booking")) or None,
+            "has_parking": bool(parking_type) or None,
+            "parking_type": parking_type,
+        }
+
+
+@model
+def enrich_venue_profiles(data_dir):
+    venue_pages = newest_venue_pages(data_dir)
+    details, hours = ({row["url"]: row for row in job(data_dir)} for job in (venue_detail_scrape, weekly_hours))
+    copied = ("facebook", "instagram", "twitter", "ordering_url", "reservation_url", "accessibility", "parking")
+    days = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+    for venue_id, profile in newest_profiles(data_dir).items():
+        page = venue_pages.get(venue_id, {"page_id": None, "url": None, "tree": parse("")})
+        found = details.get(page["url"], {}) | hours.get(page["url"], {})
+        yield {
+            **pick(profile, "venue_id", "profile_id", "name"),
+            "page_id": page["page_id"],
+            "operational_status": typed(profile, str, "metadata", "operational_status"),
+            "website": typed(profile, str, "contact", "website") or found.get("website"),
+            "features": list(dict.fromkeys(labels_of(profile, page["tree"]))),
+            **{name: found.get(name) for name in copied + days},
+        }
+
+
+@model
+def land_scraped_venues(data_dir):
+    stored = {row["record_id"]: row for row in load(data_dir, SCRAPED_VENUES)}.values()
+    all_runs = sorted(
+        (city_path, min(row["scraped_at"] for row in rows), is_landed, run_id, rows)
+        for is_landed, records in enumerate([stored, paged_city_scrape(data_dir)])
+        for (run_id, city_path), rows in grouped(records, "run_id", "city_path").items()
+    )
+    last_seen = {}
+    for city_path, started_at, is_landed, run_id, rows in all_runs:
+        before, venues = last_seen.get(city_path), {row["venue_id"] for row in rows if row["venue_id"]}
+        last_seen[city_path] = venues
+        yield {
+            "origin": "landed" if is_landed else "stored",
+            "source_run_id": run_id,
+            "city_path": city_path,
+            "started_at": started_at,
+            "records": len(rows),
+            "venues": len(venues),
+            "appeared": None if before is None else len(venues - before),
+            "vanished": None if before is None else len(before - venues),
+        }
+
+
 @model
 def menu_changes(data_dir):
     loaded = [page for page in pages(data_dir, "venue") if page["tree"].first("h1")]

@@ -18,10 +18,16 @@ JOBS = jobs()
 EXACT = sorted(name for name, job in JOBS.items() if equivalent_sql(job) or name in MODELS)
 
 # Estimates and learnt results, which test_estimates.py holds to their accuracy instead.
-ESTIMATED = {"approx_daily_venue_reach", "approx_run_durations", "model_based_extraction", "semantic_block_selection"}
+ESTIMATED = {
+    "approx_daily_venue_reach",
+    "approx_run_durations",
+    "model_based_extraction",
+    "redesigned_page_scrape",
+    "semantic_block_selection",
+}
 
-# Columns in free wording, which the tests of the jobs' outputs look at.
-FREE_TEXT = {"card_rejects": "html_sample", "cloud_queue_cycle": "error_message"}
+# Columns in free wording or numbering, which the tests of the jobs' outputs look at.
+FREE_TEXT = {"card_rejects": "html_sample", "cloud_queue_cycle": "error_message", "land_scraped_venues": "run_id"}
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])

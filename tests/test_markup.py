@@ -20,7 +20,9 @@ def random_tree(random, depth):
             " x ", "&amp;&nbsp;", "é\n", "<br>", "<img class='a'/>", "<span class=a />", "<!-- <div class='a'> -->"
         )
         references = ("&dollar;4&period;5", "&amp &nbsp&#39", "Joe&#146;s", '&star;"&amp;lt;', "&nosuch;")
-        return random.choice((*leaves, *references, "<script>'</div><p class=b>'</script>", "1 < 2", "&lt;p&gt;", "y", "z\u00a0"))
+        return random.choice(
+            (*leaves, *references, "<script>'</div><p class=b>'</script>", "1 < 2", "&lt;p&gt;", "y", "z\u00a0")
+        )
     tag = random.choice(("div", "div", "DIV", "span", "p", "a", "divx"))
     attributes = ('class="a"', "class='b a'", 'CLASS="a-b"', "class=b", 'data-x="1"', "data-x", 'data-x-y="1"')
     decoys = ("""title='class="a" >'""", 'alt="</div>"', 'alt="x class="', 'class="&#97;&#32;b"', "data-x=&#x31;")
@@ -91,7 +93,9 @@ def test_broken_markup_is_read_as_far_as_it_goes(spark, html, expected):
 def test_attributes_are_decoded_before_they_are_compared(spark):
     html = '<a href="&#x2F;reviews&#x2F;hut-1?a=1&copy=2&amp;b=">Hut</a>'
     assert texts(spark, html, 'a[href*="/reviews/"]') == ["Hut"]
-    assert evaluate(spark, lambda value: markup.hrefs(markup.document(value)), [html]) == [["/reviews/hut-1?a=1&copy=2&b="]]
+    assert evaluate(
+        spark, lambda value: markup.hrefs(markup.document(value)), [html]
+    ) == [["/reviews/hut-1?a=1&copy=2&b="]]
 
 
 @pytest.mark.parametrize("wrapper", ["<li>{}</li>", "{}"], ids=["closed by the parent", "never closed"])

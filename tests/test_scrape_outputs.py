@@ -94,7 +94,9 @@ def test_every_paged_run_gets_its_own_csv_and_a_result_or_an_error(spark, odd_di
 
 def test_review_counts_can_be_read_with_thousands_separators(spark, sample_dir):
     city = {"city_paths": [Counter(row["city_path"] for row in models.responses(sample_dir)).most_common(1)[0][0]]}
-    plain, whole = (column(paged_city_scrape(spark, sample_dir, **city, thousands=on), "review_count") for on in (False, True))
+    plain, whole = (
+        column(paged_city_scrape(spark, sample_dir, **city, thousands=on), "review_count") for on in (False, True)
+    )
     assert len(plain) == len(whole) and sum(whole) > sum(plain) + 990
 
 

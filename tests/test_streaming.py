@@ -173,7 +173,9 @@ def test_batches_in_order_read_no_history(spark, sample_dir, tmp_path, monkeypat
     for number in range(3):
         land(tmp_path, table, (row for row in load(sample_dir, table) if period(row) == number))
     tables_read, read = [], Workspace.read
-    monkeypatch.setattr(Workspace, "read", lambda workspace, table: tables_read.append(table.name) or read(workspace, table))
+    monkeypatch.setattr(
+        Workspace, "read", lambda workspace, table: tables_read.append(table.name) or read(workspace, table)
+    )
     assert_same_rows(job(spark, tmp_path, files_per_batch=1), run_sql(equivalent_sql(job), sample_dir))
     assert tables_read and history not in tables_read
 
@@ -181,7 +183,9 @@ def test_batches_in_order_read_no_history(spark, sample_dir, tmp_path, monkeypat
 def test_a_stream_fails_without_its_table_or_once_that_is_replaced(spark, odd_dir, tmp_path, out_dir):
     with pytest.raises(MissingTableError, match="run_log_lines"):
         stream_failure_alerts(spark, tmp_path)
-    built = build_venue_profiles(spark, odd_dir, out_dir).where("venue_id != '' and metadata.operational_status is not null")
+    built = build_venue_profiles(spark, odd_dir, out_dir).where(
+        "venue_id != '' and metadata.operational_status is not null"
+    )
     assert sum(column(stream_venue_status(spark, odd_dir, out_dir), "sightings")) == built.count() > 0
     build_venue_profiles(spark, odd_dir, out_dir)
     with pytest.raises(JobError, match="was replaced"):

@@ -99,7 +99,9 @@ def test_the_rewritten_work_list_keeps_its_order_and_can_be_edited_by_hand(spark
     ("job", "state", "log"),
     [(replay_queue_transitions, CITY_QUEUE, SCRAPING_LOGS), (apply_run_log_to_tracker, CITY_TRACKER, RUN_LOG_LINES)],
 )
-def test_a_log_row_is_replayed_once_across_stops_and_reruns(spark, odd_dir, tmp_path, out_dir, stop_at, job, state, log):
+def test_a_log_row_is_replayed_once_across_stops_and_reruns(
+    spark, odd_dir, tmp_path, out_dir, stop_at, job, state, log
+):
     rows = sorted(load(odd_dir, log), key=lambda row: row[log.key])
     land(tmp_path, state, load(odd_dir, state))
     stop_at("/replayed_")
