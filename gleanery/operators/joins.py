@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.expressions import holds
+from gleanery.functions.expressions import holds, or_else
 from gleanery.session import materialize_and_measure
 
 # The most rows of keys, with a few figures each, that are broadcast.
 BROADCAST_ROWS = 500_000
+# Where rows are counted here, so many bytes of text count as a further row.
+_TEXT_BYTES_PER_ROW = 128
 
 
 def broadcast_if_few(keys: DataFrame, rows: int | None = None) -> DataFrame:
@@ -20,8 +22,7 @@ def broadcast_if_few(keys: DataFrame, rows: int | None = None) -> DataFrame:
     Adaptive execution would find that out as well, but only after it has shuffled the other side.
     """
     if rows is None:
-        keys, measured = materialize_and_measure(keys, rows=F.count("*"))
-        rows = measured["rows"]
+        keys, rows = _weighed(keys, keys.columns)
     return F.broadcast(keys) if rows <= BROADCAST_ROWS else keys
 
 
@@ -50,9 +51,17 @@ class KeyedBatch:
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
-        self.rows, measured = materialize_and_measure(rows, rows=F.count("*"))
-        self._key, self._is_small = key, measured["rows"] <= BROADCAST_ROWS
+        self.rows, weight = _weighed(rows, [key])
+        self._key, self._is_small = key, weight <= BROADCAST_ROWS
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """At least those of the table's rows that have one of the batch's keys."""
         return table.join(F.broadcast(self.rows.select(self._key)), self._key, "left_semi") if self._is_small else table
+
+
+def _weighed(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
+    """The materialized rows and their number, in which long texts in these columns count several times."""
+    lengths = [or_else(F.octet_length(name), 0) for name, kind in rows.dtypes if name in columns and kind == "string"]
+    weight = 1 + F.floor(sum(lengths, F.lit(0)) / _TEXT_BYTES_PER_ROW)
+    rows, measured = materialize_and_measure(rows, weight=or_else(F.sum(weight), 0))
+    return rows, measured["weight"]

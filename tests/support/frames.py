@@ -34,3 +34,16 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was executed."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def executed_plans(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The plans of all queries that the action runs, with its writes and checkpoints."""
+
+    def recent() -> dict[int, object]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(80)
+        return {query.executionId(): query for query in map(latest.apply, range(latest.size()))}
+
+    before = max(recent(), default=-1)
+    action()
+    return [query.physicalPlanDescription() for number, query in recent().items() if number > before]

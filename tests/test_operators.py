@@ -97,6 +97,12 @@ def test_keys_are_broadcast_only_up_to_the_limit(skewed, monkeypatch, limit, is_
     assert column(attached, "id") == column(narrowed, "id")[:10] == list(range(10))
 
 
+def test_a_few_huge_keys_are_not_broadcast(skewed, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    huge = skewed.where("id < 10").select("id", F.repeat(F.lit("x"), 5_000).alias("note"))
+    assert "Broadcast" not in final_plan(joins.attach(skewed, joins.broadcast_if_few(huge), ["id"]))
+
+
 def failing_in_order(keys_by_batch):
     taken, failed = set(), []
     for number, keys in enumerate(keys_by_batch):

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from gleanery.catalog import jobs
+from gleanery.operators import joins
+from tests.support.frames import executed_plans
 
 JOBS = jobs()
 
@@ -68,3 +70,26 @@ def test_figures_are_combined_without_cross_joins(spark, sample_dir, name):
 @pytest.mark.parametrize("name", ["next_city", "top_runs_by_found", "city_priority_order", "top_cities_by_restaurants"])
 def test_rankings_do_not_sort_the_table(spark, sample_dir, name):
     assert "TakeOrderedAndProject" in {kind for kind, _ in operators(spark, sample_dir, name)}
+
+
+@pytest.mark.parametrize(
+    ("name", "parses"),
+    [
+        ("harvest_city_hierarchy", 2),
+        ("stream_ingest_responses", 1),
+        ("paged_city_scrape", 1),
+        ("cloud_queue_cycle", 1),
+        ("tracker_cycle", 0),
+        ("land_scraped_venues", 1),
+        ("enrich_venue_profiles", 1),
+    ],
+)
+def test_a_job_with_all_its_writes_parses_once_and_shuffles_no_document(spark, odd_dir, monkeypatch, name, parses):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    plans = executed_plans(spark, lambda: JOBS[name](spark, odd_dir).collect())
+    steps = [step for plan in plans for step in plan.split("\n\n")]
+    shuffles = [step for step in steps if re.search("Arguments: (hash|range)partitioning", step)]
+    assert shuffles and not any(re.search(r"\b(body|html|markup|result_json)#", step) for step in shuffles)
+    assert sum(len(set(re.findall(r"tidy_markup\(\w+#\d+\)", plan))) for plan in plans) == parses
+    assert any("WriteFiles" in plan for plan in plans)
+    assert not any(re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan) for plan in plans)

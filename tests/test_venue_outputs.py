@@ -70,7 +70,8 @@ def test_rows_are_routed_apart(spark, odd_dir, out_dir, job, name, routes, condi
 @pytest.mark.parametrize("job", [upsert_restaurants, insert_new_restaurants])
 def test_records_that_break_a_constraint_are_quarantined(spark, odd_dir, out_dir, job):
     job(spark, odd_dir, out_dir)
-    broken = column(check_restaurant_constraints(spark, odd_dir).where("not valid"), "record_id")
+    checked = rows_of(check_restaurant_constraints(spark, odd_dir))
+    broken = sorted(row["record_id"] for row in checked if set(row["violations"]) - {"duplicate"})
     quarantined = written_parquet(out_dir, "quarantine/venue_records")
     assert broken and column(quarantined, "record_id") == broken and all(row["violations"] for row in quarantined)
 
