@@ -17,7 +17,7 @@ from gleanery.errors import JobError
 from gleanery.functions.expressions import named, once, or_else, record
 from gleanery.llm.corpus import row_key, without_keys
 from gleanery.operators.joins import attach, broadcast_if_few
-from gleanery.session import materialize_and_measure, spread
+from gleanery.session import materialize_and_measure
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 _SIEVE_CELLS = 1 << 21
@@ -59,7 +59,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance =
     The columns are ``key, doc_id, item_id, start_word, n_words, substitutions``, from the alignment's first
     overlap to its last. Null and empty texts overlap nothing, and repeated rows on either side count once.
     """
-    texts = spread(docs.select(*named(key=row_key(docs), text=docs["text"])))
+    texts = docs.select(*named(key=row_key(docs), text=docs["text"]))
     item_key = record(item_id=benchmark["item_id"], text_hash=F.xxhash64(benchmark["text"]))
     items = benchmark.select(*named(item=item_key, text=benchmark["text"])).distinct()
     items = items.withColumn("item_words", _words()).where(F.size("item_words") >= tolerance.min_words)

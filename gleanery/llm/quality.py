@@ -30,8 +30,8 @@ ACCEPT_FROM = 0.7
 
 _FEATURE_BITS = 20
 _FEATURES = 1 << _FEATURE_BITS
-# The counts of a class end with the number of its documents and of their bytes.
-_DOCUMENTS, _BYTES = _FEATURES, _FEATURES + 1
+# The counts of a class end with the number of its documents and of their KiB, which add up exactly.
+_DOCUMENTS, _KIB = _FEATURES, _FEATURES + 1
 _SMOOTHING = 4.0
 
 _NON_ASCII = "".join(map(chr, range(128, 256)))
@@ -93,7 +93,7 @@ def train_quality_model(
         nothing = np.zeros(_FEATURES, np.float32)
         return QualityModel(nothing, nothing, -np.inf if bad else np.inf)
 
-    rates = np.minimum(sample_rows / counts[:, _DOCUMENTS], sample_bytes / (counts[:, _BYTES] + 1)).clip(max=2) / 2
+    rates = np.minimum(sample_rows / counts[:, _DOCUMENTS], sample_bytes / 1024 / counts[:, _KIB]).clip(max=2) / 2
     rate = F.when(F.col("label") == 1, float(rates[1])).otherwise(float(rates[0]))
     drawn = known.withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52) / rate).where("draw < 1")
     sample = ids_and_texts(docs).join(broadcast_if_few(drawn), "doc_id")
@@ -149,7 +149,7 @@ def _count_by_class(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         owners, features = ngram_indicators(batch["text"])
         np.add.at(counts.ravel(), labels[owners] * counts.shape[1] + features, 1)
         np.add.at(counts[:, _DOCUMENTS], labels, 1)
-        np.add.at(counts[:, _BYTES], labels, pc.binary_length(batch["text"]).to_numpy())
+        np.add.at(counts[:, _KIB], labels, pc.binary_length(batch["text"]).to_numpy() // 1024 + 1)
     return counts
 
 

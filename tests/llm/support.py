@@ -9,6 +9,8 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.support.frames import executed_plans
+
 SYLLABLES = "ba de fi go hu ja ke li mo nu pé ri so tu vö".split()
 VOCABULARY = [first + second + third for first in SYLLABLES for second in SYLLABLES for third in SYLLABLES]
 
@@ -67,15 +69,6 @@ def in_order(rows) -> list[tuple]:
 
 def runs_python(spark: SparkSession, action) -> bool:
     """Whether any query that the action starts has Python in its plan."""
-    store = spark._jsparkSession.sharedState().statusStore()
-
-    def plans() -> dict[int, object]:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        latest = store.executionsList().takeRight(50)
-        return {latest.apply(index).executionId(): latest.apply(index) for index in range(latest.size())}
-
-    before = max(plans(), default=-1)
-    action()
-    started = [query.physicalPlanDescription() for number, query in plans().items() if number > before]
-    assert started
-    return any(re.search("EvalPython|InPandas|InArrow", plan) for plan in started)
+    plans = executed_plans(spark, action)
+    assert plans
+    return any(re.search("EvalPython|InPandas|InArrow", plan) for plan in plans)
