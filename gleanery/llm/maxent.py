@@ -61,12 +61,14 @@ class MaxEnt:
         The gradient is the true choice less the expected one. A choice drawn from the model stands in for
         that expectation without bias, so a token changes two weights of a row instead of all.
         """
-        random, flat = np.random.default_rng(len(symbols)), self.weights.ravel()
+        random = np.random.default_rng(len(symbols))
+        # Unpickled arrays have dtype objects of their own, with which add.at is ten times slower.
+        flat, visits = self.weights.ravel().view(np.float32), self.visits.view(np.float64)
         for tokens, nodes, rows, choices in self._batches(symbols, lengths, random.permutation(len(symbols))):
             odds, sums = self._odds(nodes, rows)
             drawn = (odds @ _RUNNING_SUMS > (sums * random.random(len(tokens), np.float32))[:, None]).argmax(axis=1)
-            np.add.at(self.visits, rows.ravel(), 1.0)
-            steps = (_RATE / (_PATIENCE + self.visits[rows.ravel()])).astype(np.float32)
+            np.add.at(visits, rows.ravel(), 1.0)
+            steps = (_RATE / (_PATIENCE + visits[rows.ravel()])).astype(np.float32)
             np.add.at(flat, (rows * WIDTH + choices).ravel(), steps)
             np.subtract.at(flat, (rows * WIDTH + drawn).ravel(), steps)
 
