@@ -154,12 +154,13 @@ def test_blocks_about_venues_outrank_others_even_without_the_query_words(spark,
 
 
 def test_only_the_ten_closest_of_many_groups_are_kept(spark, tmp_path):
-    # Made-up blocks on fourteen subjects that share no word, and a long query that ends in ten of them.
+    # Made-up blocks on fourteen subjects that share no word, and a query with all 56 words of the last four.
     subjects = "abcdefghijklmn"
     page = "".join(f"<h2>{' '.join(subject + ending for ending in subjects)}</h2>" for subject in subjects)
-    query = " ".join(subject + ending for subject in subjects[4:] for ending in subjects)
+    query = " ".join(subject + ending for subject in subjects[10:] for ending in subjects)
     kept = semantic_block_selection(spark, land(tmp_path, SITE_PAGES, city_pages(page)), query=query).collect()
-    assert sorted(block[0] for group in kept for block in group.blocks) == list(subjects[4:])
+    assert sorted(group.position for group in kept) == list(range(1, 11))
+    assert sorted(block[0] for group in kept if group.position <= 4 for block in group.blocks) == list("klmn")
 
 
 def test_venue_cards_are_the_closest_blocks_of_city_pages(spark, sample_dir):

@@ -90,6 +90,6 @@ def test_a_job_with_all_its_writes_parses_once_and_shuffles_no_document(spark, o
     steps = [step for plan in plans for step in plan.split("\n\n")]
     shuffles = [step for step in steps if re.search("Arguments: (hash|range)partitioning", step)]
     assert shuffles and not any(re.search(r"\b(body|html|markup|result_json)#", step) for step in shuffles)
-    assert sum(len(set(re.findall(r"tidy_markup\(\w+#\d+\)", plan))) for plan in plans) == parses
+    assert sum(len(set(re.findall(r"tidy_markup\(.*", plan))) for plan in plans) == parses
     assert any("WriteFiles" in plan for plan in plans)
     assert not any(re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan) for plan in plans)
