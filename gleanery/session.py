@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -37,11 +38,15 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On a local disk, Hadoop starts a chmod process for every file and folder that it makes.
+_LOCAL_DEFAULTS = {"spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or get the running one. Under ``spark-submit`` leave ``master`` out."""
-    builder = SparkSession.builder.appName("gleanery").config(map={**_DEFAULTS, **(settings or {})})
+    is_local = sys.platform == "linux" and (master or "").startswith("local")
+    defaults = _DEFAULTS | (_LOCAL_DEFAULTS if is_local else {})
+    builder = SparkSession.builder.appName("gleanery").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
