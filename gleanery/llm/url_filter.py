@@ -1,8 +1,8 @@
 """Judging each capture of a URL by a block list as it stood at fetch time. Only built-in functions are used.
 
-A list entry has a ``pattern``, an ``action``, a ``category``, an ``effective_at`` and perhaps an
-``expires_at``. The pattern is a host, which covers its subdomains, and perhaps a path, which covers all
-below it. Scheme, user, port, query, fragment and the case of the host never matter.
+A list entry has a ``pattern``, an ``action``, an ``effective_at``, and a ``category`` and an ``expires_at`` that
+may be null. The pattern is a host, which covers its subdomains, and perhaps a path, which covers all below
+it and is compared as written. Scheme, user, port, query, fragment and the case of the host never matter.
 """
 
 from __future__ import annotations
