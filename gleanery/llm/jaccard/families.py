@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.expressions import holds, named
@@ -73,10 +73,16 @@ def encode_bundles(texts: DataFrame, members: DataFrame, shingler: Shingler) ->
 
 
 def _families(sets: DataFrame) -> DataFrame:
-    """The sets that share a band with another. Each joins the ``family`` of the first set in any of its bands."""
+    """The sets that share a band with another. Each joins the ``family`` of the most central set in its bands.
+
+    That set's bands have the most members, so a large group gathers under one of its own and not under several
+    outsiders that each happen to have one of its bands.
+    """
     bands = sets.select("set_id", "size", F.explode(F.array(*BANDS)).alias("band"))
-    heads = bands.groupBy("band").agg(*named(head=F.min("set_id"), sets=F.count("*"))).where("sets > 1")
-    return attach(bands, heads, ["band"], "inner").groupBy("set_id", "size").agg(F.min("head").alias("family"))
+    shared = attach(bands, bands.groupBy("band").count().where("count > 1"), ["band"], "inner")
+    shared = scratch_table(shared.withColumn("centrality", F.sum("count").over(Window.partitionBy("set_id"))))
+    heads = shared.groupBy("band").agg(F.max(F.struct("centrality", "set_id")).alias("head"))
+    return attach(shared, heads, ["band"]).groupBy("set_id", "size").agg(F.max("head")["set_id"].alias("family"))
 
 
 def _dealt(related: DataFrame) -> DataFrame:

@@ -14,10 +14,11 @@ from gleanery.llm.arrays import as_lists, expand, offsets_of, run_starts
 from gleanery.llm.vectors import sum_over_tasks
 from gleanery.llm.words import ODD, Words, by_bytes, mix
 
-BANDS = ("band_0", "band_1", "band_2", "band_3")
+BANDS = tuple(f"band_{number}" for number in range(8))
 DIGEST = ("digest_a", "digest_b")
 SKETCH = f"size long, {' long, '.join(DIGEST + BANDS)} long, prefix array<long>"
 
+_MINIMA_PER_BAND = 3
 # A shingle is a positive 64-bit integer: six bits of commonness above its hash.
 _HASH_BITS = 57
 _MOST_COMMON = 63
@@ -85,10 +86,10 @@ class Shingler:
             folded[sizes > 0] = fold.reduceat(values, firsts[sizes > 0])
             return folded
 
-        multipliers = mix(np.arange(1, 2 * len(BANDS) + 1, dtype=np.uint64)) | 1
-        minima = [per_set(np.minimum, scrambled * multiplier) for multiplier in multipliers]
-        hashes = {"digest_a": per_set(np.add, scrambled), "digest_b": per_set(np.add, mix(scrambled))}
-        hashes |= {band: mix(one) + other for band, one, other in zip(BANDS, minima[::2], minima[1::2])}
+        hashes = dict(zip(DIGEST, [per_set(np.add, scrambled), per_set(np.add, mix(scrambled))]))
+        orders = mix(np.arange(1, len(BANDS) * _MINIMA_PER_BAND + 1, dtype=np.uint64)) | 1
+        for band, multipliers in zip(BANDS, np.split(orders, len(BANDS))):
+            hashes[band] = sum(mix(per_set(np.minimum, scrambled * multiplier)) for multiplier in multipliers)
 
         lengths = np.minimum(sizes * (threshold.denominator - threshold.numerator) // threshold.denominator + 1, sizes)
         owners, places = expand(lengths)
