@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.functions.expressions import holds, named
+from gleanery.functions.expressions import ColumnLike, holds, named
 from gleanery.llm.arrays import offsets_of
 from gleanery.llm.jaccard.bundles import Bundle
 from gleanery.llm.jaccard.shingles import BANDS, DIGEST, Shingler
@@ -41,14 +41,14 @@ def place_sets(
         cores = _cores(texts, keyed, shingler, threshold, mutual_cores).withColumn("is_core", F.lit(True))
         related = _dealt(related.select("set_id", "size", "family").join(cores, "set_id", "left").fillna(False))
 
-    bundle = F.coalesce("bundle", F.xxhash64("set_id"))
+    bundle = F.coalesce("bundle", _bundle_id(F.lit(0), "set_id"))
     unit = F.when(F.col("is_core"), F.col("first_bundle")).otherwise(bundle)
     place = named(bundle=bundle, unit=unit, is_alone=F.isnull("family"), is_core=holds(F.col("is_core")))
     return sets.join(related.drop("size"), "set_id", "left").select("set_id", "size", "copies", *place)
 
 
 def encode_bundles(texts: DataFrame, members: DataFrame, shingler: Shingler) -> DataFrame:
-    """Each ``bundle`` of these members as ``data``. Whole sets are made only here, for the few that need them."""
+    """Each ``bundle`` of these members with its ``roles``, as ``data``. Only here are whole sets shuffled."""
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
@@ -58,18 +58,19 @@ def encode_bundles(texts: DataFrame, members: DataFrame, shingler: Shingler) ->
 
     def as_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for bundle, sets in zip(*batch.columns):
+            for bundle, roles, sets in zip(*batch.columns):
                 ids, copies, shingles = sets.values.flatten()
                 # A repeated row brings its set more than once.
                 ids, rows = np.unique(ids.to_numpy(), return_index=True)
                 arrays = [np.frombuffer(shingles[row].as_py(), np.int64) for row in rows]
                 data = Bundle.of(ids, copies.to_numpy()[rows], arrays).to_bytes()
-                yield pa.record_batch({"bundle": [bundle], "data": [data]})
+                yield pa.record_batch({"bundle": [bundle], "roles": [roles], "data": [data]})
 
-    chosen = texts.join(broadcast_if_few(members.select("key", "bundle", "set_id", "copies")), "key").drop("key")
-    sets = chosen.mapInArrow(as_sets, "bundle long, set_id long, copies long, shingles binary").repartition("bundle")
-    gathered = sets.groupBy("bundle").agg(F.collect_list(F.struct("set_id", "copies", "shingles")))
-    return gathered.mapInArrow(as_bundles, "bundle long, data binary")
+    wanted = broadcast_if_few(members.select("key", "bundle", "roles", "set_id", "copies"))
+    schema = "bundle long, roles int, set_id long, copies long, shingles binary"
+    sets = texts.join(wanted, "key").drop("key").mapInArrow(as_sets, schema).repartition("bundle")
+    gathered = sets.groupBy("bundle", "roles").agg(F.collect_list(F.struct("set_id", "copies", "shingles")))
+    return gathered.mapInArrow(as_bundles, "bundle long, roles int, data binary")
 
 
 def _families(sets: DataFrame) -> DataFrame:
@@ -91,12 +92,17 @@ def _dealt(related: DataFrame) -> DataFrame:
     weight = F.greatest(F.sum("size") / BUNDLE_SHINGLES, F.count("*") / BUNDLE_SETS)
     sizes = related.groupBy(*part_of).agg(*named(bundles=F.ceil(weight), first_set=F.min("set_id")))
     bundles = {
-        name: F.xxhash64(*part_of, F.pmod(F.xxhash64(member), "bundles"))
+        name: _bundle_id(1 + F.col("is_core").cast("int"), "family", F.pmod(F.xxhash64(member), "bundles"))
         for name, member in [("bundle", "set_id"), ("first_bundle", "first_set")]
     }
     return scratch_table(attach(related, sizes, part_of).withColumns(bundles))
 
 
+def _bundle_id(rank: Column, *name: ColumnLike) -> Column:
+    """Lone sets sort before families and these before cores, so the lighter bundle of a pair comes first."""
+    return F.shiftleft(rank.cast("long"), 61) + F.shiftrightunsigned(F.xxhash64(*name), 3)
+
+
 def _cores(texts: DataFrame, crowded: DataFrame, shingler: Shingler, threshold: Fraction, mutual: bool) -> DataFrame:
     """The ``set_id`` of the members that are close enough to the consensus of their family's first bundle."""
 
@@ -108,7 +114,8 @@ def _cores(texts: DataFrame, crowded: DataFrame, shingler: Shingler, threshold:
                 lent = 0 if mutual else max(first.slack(centre, threshold).max(), 0)
                 yield pa.record_batch({"set_id": bundle.ids[bundle.slack(centre, threshold) + lent >= 0]})
 
-    bundles = materialize(encode_bundles(texts, crowded.withColumn("copies", F.lit(1).cast("long")), shingler))
+    members = crowded.withColumns({"roles": F.lit(0), "copies": F.lit(1).cast("long")})
+    bundles = materialize(encode_bundles(texts, members, shingler).drop("roles"))
     with_first = bundles.join(crowded.select("bundle", "first_bundle").distinct(), "bundle")
     pairs = attach(with_first, bundles.toDF("first_bundle", "first"), ["first_bundle"], "inner")
     return pairs.select("data", "first").mapInArrow(close_members, "set_id long")

@@ -32,6 +32,9 @@ from gleanery.session import materialize, scratch_table, spread
 
 WORD_CELLS = 1 << 20
 
+# What a bundle is needed for: as the left or the right of a pair, or to be compared with itself.
+_LEFT, _RIGHT, _WITHIN = 1, 2, 4
+
 
 def similarity_groups(
     docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, word_cells: int = WORD_CELLS
@@ -120,13 +123,18 @@ def _compared_links(texts: DataFrame, members: DataFrame, shingler: Shingler, si
     pairs = candidate_units(members, similarity)
     for side in pairs.columns:
         pairs = attach(pairs, parts.toDF(side, "part"), [side]).withColumn(side, F.coalesce("part", side)).drop("part")
-    own = members.where("NOT is_alone AND NOT is_core").select(*named(left="bundle", right="bundle")).distinct()
-    pairs = scratch_table(pairs.unionByName(own))
-    wanted = members.join(pairs.select(F.explode(F.array("left", "right")).alias("bundle")), "bundle", "left_semi")
-    bundles = materialize(families.encode_bundles(texts, wanted, shingler))
-
-    with_left = attach(pairs, bundles.toDF("left", "one"), ["left"], "inner")
-    between = attach(with_left.where("left != right"), bundles.toDF("right", "other"), ["right"], "inner")
-    within = with_left.where("left = right")
-    tiles = between.unionByName(within, allowMissingColumns=True).select("one", "other")
+    pairs = scratch_table(pairs)
+
+    sides = pairs.select(F.stack(F.lit(2), "left", F.lit(_LEFT), "right", F.lit(_RIGHT)).alias("bundle", "side"))
+    roles = or_else("sides", 0) + F.when(F.col("is_alone") | F.col("is_core"), 0).otherwise(_WITHIN)
+    cast = members.join(sides.groupBy("bundle").agg(F.bit_or("side").alias("sides")), "bundle", "left")
+    bundles = materialize(families.encode_bundles(texts, cast.withColumn("roles", roles).where("roles > 0"), shingler))
+
+    def in_role(role: int, *names: str) -> DataFrame:
+        return bundles.where(F.col("roles").bitwiseAND(role) > 0).drop("roles").toDF(*names)
+
+    # Only the lighter, left bundle is shuffled once for each of its pairs.
+    with_left = attach(pairs, in_role(_LEFT, "left", "one"), ["left"], "inner")
+    between = attach(with_left, in_role(_RIGHT, "right", "other"), ["right"], "inner")
+    tiles = between.unionByName(in_role(_WITHIN, "left", "one"), allowMissingColumns=True).select("one", "other")
     return tiles.mapInArrow(compare, "set_id long, peer_id long, partners long")
