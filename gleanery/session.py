@@ -19,6 +19,9 @@ from gleanery.functions.expressions import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+_ARROW_BATCH_BYTES = 2 << 20
 
 # Rows take about ten times the room in memory that they take in Parquet.
 _INPUT_BYTES_PER_PARTITION = 32 << 20
@@ -123,8 +126,11 @@ def counted_scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly parsing.
 
-    An input with enough splits is left alone, so large page bodies are never shuffled.
+    An input with enough splits is left alone, so large page bodies are never shuffled. Unless the session
+    sets their size, the batches that go to Python are made small, as both sides keep buffers of that size.
     """
+    if rows.sparkSession.conf.get(ARROW_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
