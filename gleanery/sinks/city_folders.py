@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.expressions import ColumnLike
+from gleanery.session import PARTITIONS_SETTING
 from gleanery.sources.files import flat_for_csv
 from gleanery.workspace import Workspace
 
@@ -25,6 +26,16 @@ def run_folder_name() -> Column:
     return F.concat_ws("-", folder_name("city_path"), "run_id")
 
 
+def in_sorted_ranges(rows: DataFrame, *order: ColumnLike) -> DataFrame:
+    """Sort the rows into even ranges, one for each task that writes.
+
+    Adaptive execution would merge the ranges of a plain sort by their bytes. But a small city costs more
+    to open than to write, so that would leave hundreds of folders to one task.
+    """
+    ranges = int(rows.sparkSession.conf.get(PARTITIONS_SETTING))
+    return rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+
+
 def save_in_folders(
     workspace: Workspace, name: str, rows: DataFrame, file_format: str, order: Sequence[str], **folders: Column
 ) -> None:
@@ -34,4 +45,4 @@ def save_in_folders(
     names keep the order. In CSV, lists are written as JSON text.
     """
     placed = (flat_for_csv(rows) if file_format == "csv" else rows).withColumns(folders)
-    workspace.dataset(name, file_format).write(placed.orderBy(*folders, *order), partition_by=list(folders))
+    workspace.dataset(name, file_format).write(in_sorted_ranges(placed, *folders, *order), partition_by=list(folders))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.expressions import named
+from gleanery.sinks.city_folders import in_sorted_ranges
 from gleanery.sources.files import JSON_FORMAT
 from gleanery.workspace import Workspace
 
@@ -43,8 +44,7 @@ def save_results(
     """
     heads = documents.withColumns(stamp(as_of)).select(*named(result=folder, document=F.struct("*")))
     bodies = records.select(*named(result=folder, record=F.struct("*")))
-    in_order = heads.unionByName(bodies, allowMissingColumns=True).orderBy(
-        "result", *(F.asc_nulls_first(f"record.{column}") for column in order)
-    )
+    parts = heads.unionByName(bodies, allowMissingColumns=True)
+    in_order = in_sorted_ranges(parts, "result", *(F.asc_nulls_first(f"record.{column}") for column in order))
     line = F.coalesce(F.to_json("document", JSON_FORMAT), F.to_json("record", JSON_FORMAT))
     workspace.dataset(name, "text").write(in_order.select("result", line.alias("line")), partition_by=["result"])
