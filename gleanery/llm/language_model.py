@@ -187,12 +187,12 @@ def _descend(texts: DataFrame, lexicon: Lexicon, start: MaxEnt) -> MaxEnt:
     """Let every task learn from its rows, and move each row of weights by their mean update, weighted by visits."""
 
     def updates(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        local = replace(start, weights=start.weights.copy(), visits=start.visits.copy())
+        local = replace(start, factors=start.factors.copy(), visits=start.visits.copy())
         for batch in by_bytes(batches):
             local.learn(*lexicon.read(batch["text"])[2:])
-        visits = (local.visits - start.visits)[:, None]
-        return np.hstack([(local.weights - start.weights) * visits, visits, visits > 0])
+        visits = (local.visits - start.visits).astype(np.float32)[:, None]
+        return np.hstack([np.log(local.factors / start.factors) * visits, visits, visits > 0])
 
     steps, visits, tasks = np.hsplit(sum_over_tasks(texts, updates, (ROWS, WIDTH + 2), np.float32), [WIDTH, WIDTH + 1])
-    weights = start.weights + steps / np.maximum(visits, 1)
-    return replace(start, weights=weights, visits=start.visits + (visits / np.maximum(tasks, 1)).ravel())
+    factors = start.factors * np.exp(steps / np.maximum(visits, 1))
+    return replace(start, factors=factors, visits=start.visits + (visits / np.maximum(tasks, 1)).ravel())

@@ -25,17 +25,22 @@ ROWS = 2 * len(_TEMPLATES) << _ROW_BITS
 _BATCH_TOKENS = 4_096
 # A row's learning rate is _RATE / (_PATIENCE + its visits), so its weights tend to a running mean.
 _RATE, _PATIENCE = 12.0, 80.0
-_RUNNING_SUMS = np.triu(np.ones((WIDTH, WIDTH), np.float32))
+_RUNNING_SUMS = np.tril(np.ones((WIDTH, WIDTH), np.float32))
+_LEAST_ODDS, _GREATEST_ODDS = np.exp(np.float32([-60, 20]))
 _GOLDEN = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """``slots`` gives each symbol its class times 32 plus its place there. Without weights it is a unigram model."""
+    """``slots`` gives each symbol its class times 32 plus its place there.
+
+    Biases and weights are kept as their exponentials, ``priors`` and ``factors``, so a softmax takes only
+    products. With all factors at 1 it is a unigram model.
+    """
 
     slots: np.ndarray
-    biases: np.ndarray
-    weights: np.ndarray
+    priors: np.ndarray
+    factors: np.ndarray
     visits: np.ndarray
 
     @classmethod
@@ -43,41 +48,41 @@ class MaxEnt:
         """Start from each symbol's positive mass, with classes of symbols that have similar neighbours."""
         members = np.array(_bisect(np.arange(SYMBOLS), _neighbourhoods(bigrams))).reshape(WIDTH, WIDTH)
         odds = np.vstack([masses[members].sum(axis=1), masses[members]])
-        biases = np.log(odds / odds.sum(axis=1, keepdims=True)).astype(np.float32)
+        priors = (odds / odds.sum(axis=1, keepdims=True)).astype(np.float32)
         slots = np.argsort(members.ravel()).astype(np.uint32)
-        return cls(slots, biases, np.zeros((ROWS, WIDTH), np.float32), np.zeros(ROWS))
+        return cls(slots, priors, np.ones((ROWS, WIDTH), np.float32), np.zeros(ROWS))
 
     def log10_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For texts of these lengths, one after the other: each symbol's probability after those before it."""
-        total = np.zeros(len(symbols))
+        total = np.ones(len(symbols))
         for tokens, nodes, rows, choices in self._batches(symbols, lengths, np.arange(len(symbols))):
-            odds, sums = self._odds(nodes, rows)
-            total[tokens] += np.log10(odds[np.arange(len(tokens)), choices] / sums)
-        return total
+            odds = self._odds(nodes, rows)
+            total[tokens] *= odds.take(np.arange(0, odds.size, WIDTH) + choices) / (odds @ _RUNNING_SUMS[-1])
+        return np.log10(total)
 
     def learn(self, symbols: np.ndarray, lengths: np.ndarray) -> None:
-        """Take a step up the likelihood's gradient for each batch of these tokens, changing the weights in place.
+        """Take a step up the likelihood's gradient for each batch of these tokens, changing the factors in place.
 
         The gradient is the true choice less the expected one. A choice drawn from the model stands in for
         that expectation without bias, so a token changes two weights of a row instead of all.
         """
         random = np.random.default_rng(len(symbols))
         # Unpickled arrays have dtype objects of their own, with which add.at is ten times slower.
-        flat, visits = self.weights.ravel().view(np.float32), self.visits.view(np.float64)
+        flat, visits = self.factors.ravel().view(np.float32), self.visits.view(np.float64)
         for tokens, nodes, rows, choices in self._batches(symbols, lengths, random.permutation(len(symbols))):
-            odds, sums = self._odds(nodes, rows)
-            drawn = (odds @ _RUNNING_SUMS > (sums * random.random(len(tokens), np.float32))[:, None]).argmax(axis=1)
+            running = _RUNNING_SUMS @ self._odds(nodes, rows).T
+            drawn = (running[:-1] <= running[-1] * random.random(len(tokens), np.float32)).sum(axis=0, dtype=np.uint8)
             np.add.at(visits, rows.ravel(), 1.0)
-            steps = (_RATE / (_PATIENCE + visits[rows.ravel()])).astype(np.float32)
-            np.add.at(flat, (rows * WIDTH + choices).ravel(), steps)
-            np.subtract.at(flat, (rows * WIDTH + drawn).ravel(), steps)
+            steps, firsts = np.exp(_RATE / (_PATIENCE + visits.take(rows.ravel()).astype(np.float32))), rows * WIDTH
+            np.multiply.at(flat, (firsts + choices).ravel(), steps)
+            np.divide.at(flat, (firsts + drawn).ravel(), steps)
 
-    def _odds(self, nodes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        logits = self.biases.take(nodes, axis=0)
-        for touched in rows:
-            logits += self.weights.take(touched, axis=0)
-        odds = np.exp(logits.clip(-60, 20, out=logits), out=logits)
-        return odds, np.einsum("ij->i", odds)
+    def _odds(self, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        odds = self.priors.take(nodes, axis=0)
+        with np.errstate(over="ignore"):
+            for touched in rows:
+                odds *= self.factors.take(touched, axis=0)
+        return odds.clip(_LEAST_ODDS, _GREATEST_ODDS, out=odds)
 
     def _batches(self, symbols: np.ndarray, lengths: np.ndarray, order: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """For each batch of tokens and both factors: the tokens, their softmax, their weight rows and their choice."""
@@ -92,7 +97,8 @@ class MaxEnt:
         regions = np.arange(2 * len(_TEMPLATES)).reshape(2, -1, 1) << _ROW_BITS
         for start in range(0, len(order), _BATCH_TOKENS):
             tokens = order[start : start + _BATCH_TOKENS]
-            history, (classes, members) = features.take(tokens, axis=1), np.divmod(slots[tokens], WIDTH)
+            history, chosen = features.take(tokens, axis=1), slots.take(tokens)
+            classes, members = chosen // WIDTH, chosen & WIDTH - 1
             for region, nodes, choices in zip(regions, [np.zeros_like(classes), 1 + classes], [classes, members]):
                 yield tokens, nodes, region + ((history + nodes) * _GOLDEN >> 32 - _ROW_BITS), choices
 

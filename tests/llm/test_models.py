@@ -72,6 +72,16 @@ def test_the_probabilities_of_the_next_symbol_add_up_to_one():
     assert (10 ** model.log10_probabilities(texts.ravel(), np.full(SYMBOLS, 4))[3::4]).sum() == pytest.approx(1, 1e-4)
 
 
+def test_long_runs_of_one_symbol_leave_every_probability_finite():
+    random = np.random.default_rng(19)
+    model = MaxEnt.untrained(np.ones(SYMBOLS), random.poisson(1, (SYMBOLS, SYMBOLS)))
+    for symbol in [7, 8, 900, 7] * 3:
+        model.learn(np.full(20_000, symbol), np.array([20_000]))
+    assert np.isfinite(np.log(model.factors)).all()
+    after_a_run = model.log10_probabilities(np.array([7] * 10 + [500]), np.array([11]))
+    assert after_a_run[-2] == pytest.approx(0, abs=1e-3) and -np.inf < after_a_run[-1] < -4
+
+
 def test_a_language_model_of_no_documents(spark):
     model = train_language_model(documents(spark, []))
     assert score_documents(documents(spark, []), model).collect() == []
