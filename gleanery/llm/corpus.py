@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.expressions import named, or_else, record
-from gleanery.operators.joins import broadcast_if_few
+from gleanery.operators.joins import attach_sparse
 from gleanery.session import PARTITIONS_SETTING
 
 
@@ -25,10 +25,14 @@ def row_key(docs: DataFrame) -> Column:
     return record(doc_id=docs["doc_id"].cast("long"), text_hash=F.xxhash64(or_else(docs["text"], "")))
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Each document's ``key``, and all its columns as ``row``, where no name can clash."""
+    return docs.select(*named(key=row_key(docs), row=F.struct("*")))
+
+
 def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose :func:`row_key` isn't in the column ``key``. Few keys cost no shuffle of texts."""
-    gone = broadcast_if_few(keys.select(F.col("key").alias("gone")))
-    return docs.join(gone, row_key(docs) == gone["gone"], "left_anti")
+    """The documents whose :func:`row_key` isn't in the column ``key``. As a rule they aren't shuffled."""
+    return attach_sparse(keyed_rows(docs), keys.select("key"), ["key"], "left_anti").select("row.*")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

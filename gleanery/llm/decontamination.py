@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from gleanery.errors import JobError
 from gleanery.functions.expressions import named, once, or_else, record
 from gleanery.llm.corpus import row_key, without_keys
-from gleanery.operators.joins import attach, broadcast_if_few
+from gleanery.operators.joins import attach, attach_sparse, broadcast_if_few, sieved
 from gleanery.session import materialize_and_measure
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
-_SIEVE_CELLS = 1 << 21
 
 
 def _ones(mask: str) -> list[int]:
@@ -59,16 +58,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance =
     The columns are ``key, doc_id, item_id, start_word, n_words, substitutions``, from the alignment's first
     overlap to its last. Null and empty texts overlap nothing, and repeated rows on either side count once.
     """
-    texts = docs.select(*named(key=row_key(docs), text=docs["text"]))
-    item_key = record(item_id=benchmark["item_id"], text_hash=F.xxhash64(benchmark["text"]))
-    items = benchmark.select(*named(item=item_key, text=benchmark["text"])).distinct()
-    items = items.withColumn("item_words", _words()).where(F.size("item_words") >= tolerance.min_words)
-
-    hit_texts = texts.join(_stretches_around_hits(texts, items, tolerance), "key").withColumn("words", _words())
-    stretches = hit_texts.select("key", "words", F.inline_outer("stretches")).withColumn(
-        "words", F.slice("words", F.col("first") + F.col("shift") + 1, "length")
-    )
-    return _verified(attach(stretches, items.drop("text"), ["item"], "inner"), tolerance)
+    ids = benchmark.select(*named(item=F.xxhash64(benchmark["text"]), item_id=benchmark["item_id"])).distinct()
+    found = attach(_alignments(docs, benchmark, tolerance), ids, ["item"], "inner")
+    return found.select("key", "key.doc_id", "item_id", "start_word", "n_words", "substitutions")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -83,12 +75,25 @@ def contamination(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance =
         item_ids=F.coalesce("item_ids", F.array()),
         longest_overlap=or_else("longest_overlap", 0),
     )
-    return docs.select(row_key(docs).alias("key")).join(found, "key", "left").select("key.doc_id", *verdict)
+    return attach(docs.select(row_key(docs).alias("key")), found, ["key"]).select("key.doc_id", *verdict)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The rows that overlap no benchmark item. Each is judged by its own text, whatever its id."""
-    return without_keys(docs, find_overlaps(docs, benchmark, tolerance))
+    return without_keys(docs, _alignments(docs, benchmark, tolerance).select("key").distinct())
+
+
+def _alignments(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The overlaps with each distinct text of the benchmark, its ``item``, however many ids that text has."""
+    texts = docs.select(*named(key=row_key(docs), text=docs["text"]))
+    items = benchmark.select(*named(item=F.xxhash64(benchmark["text"]), text=benchmark["text"])).distinct()
+    items = items.withColumn("item_words", _words()).where(F.size("item_words") >= tolerance.min_words)
+
+    hit_texts = _texts_with_hits(texts, items, tolerance).withColumn("words", _words())
+    stretches = hit_texts.select("key", "words", F.inline_outer("stretches")).withColumn(
+        "words", F.slice("words", F.col("first") + F.col("shift") + 1, "length")
+    )
+    return _verified(attach(stretches, items.drop("text"), ["item"], "inner"), tolerance)
 
 
 def _words() -> Column:
@@ -109,23 +114,11 @@ def _seeds(texts: DataFrame, key: str, position: str, masks: tuple[str, ...]) ->
     return places.select(key, position, F.explode_outer(F.array(*seeds)).alias("seed"))
 
 
-def _sieved(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
-    """The seeds that pass a Bloom filter of the items' seeds, so that even a huge benchmark shuffles few.
-
-    The filter is a table of at most ``_SIEVE_CELLS`` integers, in one of which each seed sets three bits.
-    """
-    cell = F.pmod("seed", F.lit(_SIEVE_CELLS))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (32, 40, 48)))
-    sieve = item_seeds.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("set_bits"))
-    passes = (cell == F.col("cell")) & (F.col("set_bits").bitwiseAND(bits) == bits)
-    return seeds.join(F.broadcast(sieve), passes, "left_semi")
-
-
-def _stretches_around_hits(texts: DataFrame, items: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Per document, the ``stretches`` of items to compare."""
+def _texts_with_hits(texts: DataFrame, items: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The texts that share a seed with an item, and the ``stretches`` of items to compare them with."""
     item_seeds = _seeds(items, "item", "item_position", tolerance.masks).dropna()
     item_seeds, counted = materialize_and_measure(item_seeds, rows=F.count("*"))
-    likely = _sieved(_seeds(texts, "key", "position", tolerance.masks), item_seeds)
+    likely = sieved(_seeds(texts, "key", "position", tolerance.masks), item_seeds, F.col("seed"))
     hits = attach(likely, broadcast_if_few(item_seeds, counted["rows"]), ["seed"], "inner")
 
     first = F.greatest(F.min("item_position") - tolerance.window, -F.col("shift"), F.lit(0))
@@ -138,7 +131,7 @@ def _stretches_around_hits(texts: DataFrame, items: DataFrame, tolerance: Tolera
     by_document, measured = materialize_and_measure(
         aligned.groupBy("key").agg(stretches), total=or_else(F.sum(F.size("stretches")), 0)
     )
-    return broadcast_if_few(by_document, measured["total"])
+    return attach_sparse(texts, by_document, ["key"], "inner", measured["total"])
 
 
 def _verified(stretches: DataFrame, tolerance: Tolerance) -> DataFrame:
@@ -162,8 +155,7 @@ def _verified(stretches: DataFrame, tolerance: Tolerance) -> DataFrame:
         .where(F.size("starts") > 0)
         .select(
             "key",
-            "key.doc_id",
-            "item.item_id",
+            "item",
             *named(
                 start_word=F.col("first") + F.col("shift") + start,
                 n_words=n_words,

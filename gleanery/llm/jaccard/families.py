@@ -15,7 +15,7 @@ from gleanery.llm.arrays import offsets_of
 from gleanery.llm.jaccard.bundles import Bundle
 from gleanery.llm.jaccard.shingles import BANDS, DIGEST, Shingler
 from gleanery.llm.words import by_bytes
-from gleanery.operators.joins import attach, broadcast_if_few
+from gleanery.operators.joins import attach, attach_sparse
 from gleanery.session import materialize, scratch_table
 
 # On average a bundle has no more shingles, and no more sets, than this.
@@ -66,9 +66,9 @@ def encode_bundles(texts: DataFrame, members: DataFrame, shingler: Shingler) ->
                 data = Bundle.of(ids, copies.to_numpy()[rows], arrays).to_bytes()
                 yield pa.record_batch({"bundle": [bundle], "roles": [roles], "data": [data]})
 
-    wanted = broadcast_if_few(members.select("key", "bundle", "roles", "set_id", "copies"))
+    wanted = attach_sparse(texts, members.select("key", "bundle", "roles", "set_id", "copies"), ["key"], "inner")
     schema = "bundle long, roles int, set_id long, copies long, shingles binary"
-    sets = texts.join(wanted, "key").drop("key").mapInArrow(as_sets, schema).repartition("bundle")
+    sets = wanted.drop("key").mapInArrow(as_sets, schema).repartition("bundle")
     gathered = sets.groupBy("bundle", "roles").agg(F.collect_list(F.struct("set_id", "copies", "shingles")))
     return gathered.mapInArrow(as_bundles, "bundle long, roles int, data binary")
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.expressions import let, named, or_else, record
 from gleanery.llm.arrays import expand
-from gleanery.llm.corpus import row_key
+from gleanery.llm.corpus import keyed_rows, row_key
 from gleanery.llm.words import ODD, by_bytes, joined_bytes, mix, span_hashes
-from gleanery.operators.joins import attach, broadcast_if_few
+from gleanery.operators.joins import attach, attach_sparse
 from gleanery.session import materialize, materialize_and_measure, spread
 
 _CHUNKS = "key struct<doc_id long, text_hash long>, start long, length long, n_lines long, hash long"
@@ -45,12 +45,11 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
     suspects = materialize(attach(chunks, repeated, ["hash"], "inner"))
 
-    texts = docs.select(*named(key=row_key(docs), text=docs["text"])).join(_spans_by_document(suspects), "key")
+    texts = _with_spans(docs.select(*named(key=row_key(docs), text=docs["text"])), suspects, "inner")
     occurrences = texts.select("key", F.inline(let(_terminated(F.col("text")), _contents)))
     firsts = occurrences.groupBy("content").agg(F.min(F.struct("key", "start")).alias("first")).select("first.*")
 
-    cuts = _spans_by_document(suspects.join(firsts, ["key", "start"], "left_anti"))
-    rows = docs.select(*named(key=row_key(docs), row=F.struct("*"))).join(cuts, "key", "left")
+    rows = _with_spans(keyed_rows(docs), attach(suspects, firsts, ["key", "start"], "left_anti"), "left")
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(let(_terminated(F.col("row.text")), _remainder))
     changed = F.col("row").withField("text", text).withField("removed", F.coalesce("spans", F.array()))
     return rows.select(changed.alias("row")).select("row.*")
@@ -84,11 +83,11 @@ def _chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns).filter(filled_lines >= 2)
 
 
-def _spans_by_document(chunks: DataFrame) -> DataFrame:
-    """Each document's ``spans`` in order, marked for broadcast if there are few spans in all."""
+def _with_spans(rows: DataFrame, chunks: DataFrame, how: str) -> DataFrame:
+    """Join each document's chunks onto it, as ``spans`` in order."""
     spans = chunks.groupBy("key").agg(F.sort_array(F.collect_set(F.struct(*_SPAN))).alias("spans"))
     spans, measured = materialize_and_measure(spans, total=or_else(F.sum(F.size("spans")), 0))
-    return broadcast_if_few(spans, measured["total"])
+    return attach_sparse(rows, spans, ["key"], how, measured["total"])
 
 
 def _terminated(text: Column) -> Column:

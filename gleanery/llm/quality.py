@@ -23,7 +23,7 @@ from gleanery.llm.corpus import ids_and_texts
 from gleanery.llm.linear import fit_hinge_loss, fit_sigmoid, sigmoid
 from gleanery.llm.vectors import sum_over_tasks
 from gleanery.llm.words import ODD, Words, by_bytes, byte_cuts, mix
-from gleanery.operators.joins import broadcast_if_few
+from gleanery.operators.joins import attach_sparse
 from gleanery.session import spread
 
 ACCEPT_FROM = 0.7
@@ -83,9 +83,9 @@ def train_quality_model(
     fitted on at most ``sample_rows`` texts of about ``sample_bytes`` in all, which the classes share
     evenly. With no example of label 0 every text scores 1, and otherwise with none of label 1 it scores 0.
     """
-    known = labels.select(*named(doc_id=labels["doc_id"], label=labels[label].cast("int"))).where("label IN (0, 1)")
-    known = known.groupBy("doc_id").agg(F.min("label").alias("label"))
-    examples = spread(ids_and_texts(docs)).join(broadcast_if_few(known), "doc_id")
+    known = labels.select(*named(doc_id=labels["doc_id"].cast("long"), label=labels[label].cast("int")))
+    known = known.where("label IN (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
+    examples = attach_sparse(spread(ids_and_texts(docs)), known, ["doc_id"], "inner")
 
     counts = sum_over_tasks(examples.select("text", "label"), _count_by_class, (2, _FEATURES + 2), np.float32)
     bad, good = counts[:, _DOCUMENTS]
@@ -96,7 +96,7 @@ def train_quality_model(
     rates = np.minimum(sample_rows / counts[:, _DOCUMENTS], sample_bytes / 1024 / counts[:, _KIB]).clip(max=2) / 2
     rate = F.when(F.col("label") == 1, float(rates[1])).otherwise(float(rates[0]))
     drawn = known.withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52) / rate).where("draw < 1")
-    sample = ids_and_texts(docs).join(broadcast_if_few(drawn), "doc_id")
+    sample = attach_sparse(ids_and_texts(docs), drawn, ["doc_id"], "inner")
     sample = sample.repartition(1).sortWithinPartitions("draw").select("text", "label")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from gleanery.errors import JobError
-from gleanery.llm import queries
+from gleanery.llm import decontamination, queries
 from gleanery.llm.decontamination import Tolerance, contamination, drop_contaminated, find_overlaps
 from gleanery.operators import joins
 from tests.llm.support import documents, edited, in_order, odd_rows, prose, runs_python, tuples
@@ -66,6 +66,14 @@ def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark):
     assert flagged == [(5, [1], 20), (30, [1], 20), (31, [], 20), (31, [], 20), (None, [1], 20)]
 
 
+def test_an_item_under_many_ids_is_compared_once_and_reported_under_all(spark):
+    item = prose(Random(13), 20)
+    docs = documents(spark, [(doc_id, f"{doc_id} {item}") for doc_id in range(30)])
+    items = benchmark(spark, [(item_id, item) for item_id in range(50)])
+    assert decontamination._alignments(docs, items, Tolerance()).count() == 30
+    assert tuples(contamination(docs, items), "item_ids") == [(list(range(50)),)] * 30
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(JobError, match="would miss"):
         Tolerance(masks=("11111",))
