@@ -50,10 +50,11 @@ def apply_to_queue(workspace: Workspace, logs: DataFrame, tag: str) -> None:
     """
     marks = ("last_status", "last_message", "last_completed")
     cities = KeyedBatch(queue.log_effects(logs), "full_path")
-    applied = cities.narrow(workspace.read(APPLIED_LOG_ROWS)).select("full_path", F.struct(*marks).alias("applied"))
+    applied = workspace.read(APPLIED_LOG_ROWS, for_batch=cities)
+    applied = applied.select("full_path", F.struct(*marks).alias("applied"))
     effects = cities.rows.join(applied, "full_path", "left")
     news = effects.withColumns({name: F.expr(f"if({name} <= applied.{name}, null, {name})") for name in marks})
-    changed = queue.apply_effects(cities.narrow(workspace.read(CITY_QUEUE)), news)
+    changed = queue.apply_effects(workspace.read(CITY_QUEUE, for_batch=cities), news)
     # In this order: rows that count as applied are no news when the step is repeated.
     workspace.upsert(CITY_QUEUE, changed, tag=tag)
     newest = effects.withColumns({name: F.greatest(name, f"applied.{name}") for name in marks})

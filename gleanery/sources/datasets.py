@@ -19,7 +19,10 @@ from gleanery.sources import files
 
 @dataclass(frozen=True)
 class Version:
-    """A finished write: the whole dataset (``full``), more rows (``append``) or changed rows (``upsert``)."""
+    """A finished write: the whole dataset (``full``), more rows (``append``) or changed rows (``upsert``).
+
+    A ``merged`` version holds all rows that have changed since the last whole one.
+    """
 
     number: int
     kind: str

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from gleanery.functions.expressions import holds
 from gleanery.operators.joins import KeyedBatch, attach, broadcast_if_few
 from gleanery.session import materialize_and_measure
+from gleanery.sources.tables import Table
+from gleanery.workspace import Workspace
 
 
 class ArrivingKeys:
@@ -16,11 +18,12 @@ class ArrivingKeys:
     A state has the time at which its key was ``last_seen``. A key is late unless all its arrivals are newer.
     """
 
-    def __init__(self, arrivals: DataFrame, time: str, states: DataFrame, key: str) -> None:
+    def __init__(self, arrivals: DataFrame, time: str, workspace: Workspace, states: Table) -> None:
+        key = states.key
         keys = KeyedBatch(arrivals.groupBy(key).agg(F.min(time).alias("since")), key)
         is_late = holds(F.col("since") <= F.col("last_seen"))
         self.rows, counts = materialize_and_measure(
-            keys.rows.join(keys.narrow(states), key, "left"), late=F.count_if(is_late)
+            keys.rows.join(workspace.read(states, for_batch=keys), key, "left"), late=F.count_if(is_late)
         )
         self.in_order = self.rows.where(~is_late)
         self.any_late = counts["late"] > 0

@@ -138,7 +138,7 @@ def stream_failure_alerts(
 
     def update(batch: DataFrame, tag: str) -> None:
         arrivals = workspace.append(RUN_EVENTS, run_log.distinct_events(workspace, batch, tag), tag=tag)
-        cities = ArrivingKeys(arrivals, "logged_at", workspace.read(OPEN_STRETCHES), "full_path")
+        cities = ArrivingKeys(arrivals, "logged_at", workspace, OPEN_STRETCHES)
         carried = cities.in_order.select("full_path", F.inline("failures"), F.lit(False).alias("success"))
         events = attach(arrivals, cities.in_order, ["full_path"], "left_semi")
         doubted = None

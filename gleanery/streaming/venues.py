@@ -79,11 +79,11 @@ def stream_ingest_responses(
         latest = KeyedBatch(last_per_key(accepted, ["venue_id"], CARD_ORDER), "venue_id")
         place = F.struct(*CARD_ORDER)
         winners = (
-            latest.rows.join(latest.narrow(workspace.read(INGESTED_CARDS)), "venue_id", "left")
+            latest.rows.join(workspace.read(INGESTED_CARDS, for_batch=latest), "venue_id", "left")
             .where(F.isnull("card") | (place > F.col("card")))
             .withColumn("card", place)
         )
-        stored = latest.narrow(workspace.read(RESTAURANTS))
+        stored = workspace.read(RESTAURANTS, for_batch=latest)
         changed = venue_table.upsert(stored, winners, datetime.now(timezone.utc), changes_only=True)
         # In this order: cards that count as ingested are no winners when the batch is repeated.
         workspace.upsert(RESTAURANTS, changed, tag=tag)
@@ -115,7 +115,7 @@ def stream_dedup_venues(
 
     def emit(batch: DataFrame, tag: str) -> None:
         firsts = KeyedBatch(first_per_key(batch, ["venue_id"], RECORD_ORDER), "venue_id")
-        unseen = firsts.rows.join(firsts.narrow(workspace.read(FIRST_SIGHTINGS)), "venue_id", "left_anti")
+        unseen = firsts.rows.join(workspace.read(FIRST_SIGHTINGS, for_batch=firsts), "venue_id", "left_anti")
         workspace.append(FIRST_SIGHTINGS, unseen, tag=tag)
 
     feed = Feed(workspace, "first_sightings", SCRAPED_VENUES, poll_minutes, files_per_batch)
@@ -140,7 +140,7 @@ def stream_venue_status(
 
     def update(batch: DataFrame, tag: str) -> None:
         arrivals = workspace.append(STATUS_HISTORY, batch.withColumn("batch", F.lit(tag)), tag=tag)
-        venues = ArrivingKeys(arrivals, "scraped_at", workspace.read(VENUE_STATUS), "venue_id")
+        venues = ArrivingKeys(arrivals, "scraped_at", workspace, VENUE_STATUS)
         known = venues.in_order.selectExpr("venue_id", "operational_status", "last_seen as scraped_at").dropna()
         if venues.any_late:
             history = venues.of_late(workspace.read(STATUS_HISTORY).where(F.col("batch") != tag), with_since=True)

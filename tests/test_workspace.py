@@ -1,5 +1,6 @@
 """Versioned tables, plain input files and the shared folder."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,12 +8,13 @@ import pytest
 
 from gleanery import workspace as workspace_module
 from gleanery.errors import JobError, MissingTableError
+from gleanery.operators.joins import KeyedBatch
 from gleanery.session import CHECKPOINT_SETTING, PARTITIONS_SETTING, changed_settings, shared_folder, size_shuffles
 from gleanery.settings import SITE_URL
 from gleanery.sources import tables
 from gleanery.workspace import Workspace
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.frames import frame
+from tests.support.frames import final_plan, frame
 from tests.support.tables import land, load
 
 NOTES = tables.Table("notes", "id bigint, note string", key="id")
@@ -49,6 +51,27 @@ def test_many_upserts_are_folded_into_a_whole_version(spark, workspace, monkeypa
     assert current(workspace) == [(1, "given"), (2, "3"), (10, "0"), (11, "1"), (12, "2"), (13, "3")]
 
 
+def test_small_upserts_to_a_large_table_are_merged_without_rewriting_it(spark, workspace, monkeypatch):
+    monkeypatch.setattr(workspace_module, "MAX_PENDING_UPSERTS", 2)
+    large = spark.range(5_000).selectExpr("id", "md5(string(id)) as note")
+    expected = dict(workspace.replace(NOTES, large).collect())
+    for number in (0, 1, 2, 2, 3, 4, 5):
+        changed = notes(spark, str(number), 2, 10 + number, 9_000 + number)
+        workspace.upsert(NOTES, changed, tag=f"step-{number}")
+        expected |= dict(changed.collect())
+    kinds = [version.kind for version in workspace.versions(NOTES.name)]
+    assert kinds == ["full", "upsert", "upsert", "merged", "upsert", "merged", "upsert"]
+    assert current(workspace) == sorted(expected.items())
+
+
+def test_a_small_batch_does_not_shuffle_a_table_that_has_changes(spark, workspace, many_partitions):
+    workspace.upsert(NOTES, notes(spark, "changed", 2, 3))
+    narrowed = workspace.read(NOTES, for_batch=KeyedBatch(notes(spark, "batch", 1, 2), "id"))
+    assert sorted(narrowed.collect()) == [(1, "given"), (2, "changed")]
+    above_the_table = final_plan(narrowed).split("FileScan")[0]
+    assert re.findall("Exchange hashpartitioning|LeftSemi", above_the_table)[-1] == "LeftSemi"
+
+
 def test_many_appends_are_folded_into_a_whole_version(spark, workspace, monkeypatch):
     monkeypatch.setattr(workspace_module, "MAX_PENDING_APPENDS", 2)
     for number in (3, 4, 4, 5):
