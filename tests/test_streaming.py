@@ -174,7 +174,9 @@ def test_batches_in_order_read_no_history(spark, sample_dir, tmp_path, monkeypat
         land(tmp_path, table, (row for row in load(sample_dir, table) if period(row) == number))
     tables_read, read = [], Workspace.read
     monkeypatch.setattr(
-        Workspace, "read", lambda workspace, table, **options: tables_read.append(table.name) or read(workspace, table, **options)
+        Workspace,
+        "read",
+        lambda workspace, table, **options: tables_read.append(table.name) or read(workspace, table, **options),
     )
     assert_same_rows(job(spark, tmp_path, files_per_batch=1), run_sql(equivalent_sql(job), sample_dir))
     assert tables_read and history not in tables_read
