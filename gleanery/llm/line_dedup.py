@@ -1,9 +1,9 @@
-"""Removing passages of several lines that occur more than once in a corpus.
+"""Removing passages of whole lines that occur more than once in a corpus.
 
-Texts are cut into chunks wherever a rolling hash over the hashes of their lines has a local minimum. A
-cut depends only on the four lines around it, so a passage is cut alike wherever it stands. Chunks have
-two lines or more, three on average. Only their hashes are shuffled to find suspects, and only the
-suspects' bytes to confirm them.
+Every two lines that follow one another, with any blank lines between them, are a chunk, and so is every long
+line alone. Chunks overlap and don't depend on the lines around them, so those of a repeated passage cover it
+from its first line to its last. Only their hashes, rolled over the hashes of the lines, are shuffled to find
+suspects, and only the suspects' bytes to confirm them.
 """
 
 from __future__ import annotations
@@ -15,19 +15,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.expressions import let, named, or_else, record
+from gleanery.functions.expressions import holds, let, named, or_else, record
 from gleanery.llm.arrays import expand
 from gleanery.llm.corpus import keyed_rows, row_key
 from gleanery.llm.words import ODD, by_bytes, joined_bytes, mix, span_hashes
 from gleanery.operators.joins import attach, attach_sparse
 from gleanery.session import materialize, materialize_and_measure, spread
 
-_CHUNKS = "key struct<doc_id long, text_hash long>, start long, length long, n_lines long, hash long"
-_SPAN = ("start", "length", "n_lines")
+# A line of this many words is a passage by itself.
+LONG_LINE_WORDS = 50
+
+_PLACE = "key struct<doc_id long, text_hash long>, start long, length long"
+_CHUNKS = f"{_PLACE}, line long, n_lines long, hash long"
+_SPAN = ("start", "length", "line", "n_lines")
 
 
 def line_chunks(docs: DataFrame) -> DataFrame:
-    """The chunks with two or more lines that aren't blank: ``key, start, length, n_lines, hash``.
+    """The overlapping chunks of all texts: ``key, start, length, line, n_lines, hash``, with lines numbered from 0.
 
     Places are in UTF-8 bytes from 0. Every line counts with a line feed, also a text's last one.
     """
@@ -38,18 +42,21 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """Every row, with its ``text`` rid of the chunks that occur earlier in the corpus, and the ``removed`` spans.
 
     The occurrence with the smallest id, and in it the earliest, stays; a null id comes first. Rows with the
-    same id and text are one document and get the same result. Null, empty and one-line texts of any length
-    stay as they are. ``removed`` replaces a column of that name.
+    same id and text are one document and get the same result. Chunks that overlap or touch go as one span.
+    A short line goes only together with a neighbour, and a blank one only inside a passage. Null and empty
+    texts stay as they are. ``removed`` replaces a column of that name.
     """
     chunks = materialize(line_chunks(docs))
     repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
     suspects = materialize(attach(chunks, repeated, ["hash"], "inner"))
 
     texts = _with_spans(docs.select(*named(key=row_key(docs), text=docs["text"])), suspects, "inner")
-    occurrences = texts.select("key", F.inline(let(_terminated(F.col("text")), _contents)))
-    firsts = occurrences.groupBy("content").agg(F.min(F.struct("key", "start")).alias("first")).select("first.*")
+    passages = texts.select("key", F.inline(let(_terminated(F.col("text")), _contents)))
+    occurrences = passages.mapInArrow(_chunk_contents, f"{_PLACE}, content binary")
+    place = ["key", "start", "length"]
+    firsts = occurrences.groupBy("content").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
 
-    rows = _with_spans(keyed_rows(docs), attach(suspects, firsts, ["key", "start"], "left_anti"), "left")
+    rows = _with_spans(keyed_rows(docs), attach(suspects, firsts, place, "left_anti"), "left")
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(let(_terminated(F.col("row.text")), _remainder))
     changed = F.col("row").withField("text", text).withField("removed", F.coalesce("spans", F.array()))
     return rows.select(changed.alias("row")).select("row.*")
@@ -58,38 +65,70 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
 def _chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(batches):
         data, offsets = joined_bytes(batch["text"])
-        codes = np.frombuffer(data, np.uint8)
-        ends = np.flatnonzero(codes == ord("\n")) + 1
-        starts = np.concatenate([[0], ends[:-1]])
-        line_counts = np.diff(np.searchsorted(starts, offsets))
-        owners, places = expand(line_counts)
-
-        hashes = span_hashes(data, starts, ends)
-        rolling = mix(np.roll(hashes, 1) * ODD + hashes)
-        is_minimum = (rolling < np.roll(rolling, 1)) & (rolling <= np.roll(rolling, -1))
-        is_inside = (places >= 2) & (places <= line_counts[owners] - 2)
-        firsts = np.flatnonzero((places == 0) | (is_minimum & is_inside))
-
-        n_lines = np.diff(firsts, append=len(starts))
-        chunk_hashes = np.add.reduceat(mix(hashes + expand(n_lines)[1].view(np.uint64) * ODD), firsts)
-        filled_lines = np.add.reduceat(np.maximum.reduceat(codes, starts) > ord(" "), firsts)
+        starts, ends, firsts, lasts = _cut(data, offsets)
+        owners, places = expand(np.diff(np.searchsorted(starts, offsets)))
+        hashes, lengths = span_hashes(data, starts, ends), ends[lasts] - starts[firsts]
         columns = {
             "key": batch["key"].take(owners[firsts]),
             "start": starts[firsts] - offsets[owners[firsts]],
-            "length": ends[firsts + n_lines - 1] - starts[firsts],
-            "n_lines": n_lines,
-            "hash": chunk_hashes.view(np.int64),
+            "length": lengths,
+            "line": places[firsts],
+            "n_lines": lasts - firsts + 1,
+            "hash": mix(hashes[firsts] * ODD + hashes[lasts] + lengths.view(np.uint64)).view(np.int64),
+        }
+        yield pa.record_batch(columns)
+
+
+def _chunk_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut passages into their chunks again. They are far fewer than those, and so cheaper to join to the texts."""
+    for batch in by_bytes(batches, "content"):
+        data, offsets = joined_bytes(batch["content"])
+        starts, ends, firsts, lasts = _cut(data, offsets)
+        starts, ends = starts[firsts], ends[lasts]
+        owners = np.searchsorted(offsets, starts, "right") - 1
+        columns = {
+            "key": batch["key"].take(owners),
+            "start": batch["start"].to_numpy()[owners] + starts - offsets[owners],
+            "length": ends - starts,
+            "content": pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary()),
         }
-        yield pa.record_batch(columns).filter(filled_lines >= 2)
+        yield pa.record_batch(columns)
+
+
+def _cut(data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where each line of the joined texts starts and ends, and the first and the last line of each chunk."""
+    codes = np.frombuffer(data, np.uint8)
+    ends = np.flatnonzero(codes == ord("\n")) + 1
+    starts = np.concatenate([[0], ends[:-1]])
+    blank = (codes == 32) | ((codes >= 9) & (codes <= 13))
+    words = np.add.reduceat(blank[1:] & ~blank[:-1], starts)
+    filled, alone = np.flatnonzero(words), np.flatnonzero(words >= LONG_LINE_WORDS)
+    paired = np.flatnonzero(np.diff(np.searchsorted(offsets, starts[filled], "right")) == 0)
+    return starts, ends, np.concatenate([alone, filled[paired]]), np.concatenate([alone, filled[paired + 1]])
 
 
 def _with_spans(rows: DataFrame, chunks: DataFrame, how: str) -> DataFrame:
-    """Join each document's chunks onto it, as ``spans`` in order."""
+    """Join what each document's chunks cover onto it, as ``spans`` in order."""
     spans = chunks.groupBy("key").agg(F.sort_array(F.collect_set(F.struct(*_SPAN))).alias("spans"))
-    spans, measured = materialize_and_measure(spans, total=or_else(F.sum(F.size("spans")), 0))
+    spans, measured = materialize_and_measure(_united(spans), total=or_else(F.sum(F.size("spans")), 0))
     return attach_sparse(rows, spans, ["key"], how, measured["total"])
 
 
+def _united(spans: DataFrame) -> DataFrame:
+    """Make one span of all that overlap or touch. No chunk ends before the one before it, so neighbours tell."""
+
+    def touch(earlier: Column, later: Column) -> Column:
+        return holds(later.start <= earlier.start + earlier.length)
+
+    def from_to(first: Column, last: Column) -> Column:
+        length, n_lines = last.start + last.length - first.start, last.line + last.n_lines - first.line
+        return record(start=first.start, length=length, n_lines=n_lines)
+
+    firsts = F.filter("spans", lambda span, place: ~touch(F.get("spans", place - 1), span))
+    lasts = F.filter("spans", lambda span, place: ~touch(span, F.get("spans", place + 1)))
+    return spans.withColumn("spans", F.zip_with(firsts, lasts, from_to))
+
+
 def _terminated(text: Column) -> Column:
     return F.concat(text, F.lit("\n")).cast("binary")
 

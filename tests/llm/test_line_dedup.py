@@ -41,10 +41,29 @@ def test_a_passage_goes_at_any_offset_and_nothing_else_does(spark):
     assert cleaned == brute_force(spark, rows)
     assert cleaned[0] == rows[0] and cleaned[40:] == rows[40:]
     for (_, before), (_, after) in zip(rows[1:40], cleaned[1:40]):
-        assert len(set(after.split("\n")) & set(passage)) <= 8
+        assert not set(after.split("\n")) & set(passage)
         assert set(before.split("\n")) - set(after.split("\n")) <= set(passage)
 
 
+def test_passages_of_over_fifty_words_in_few_lines_go_whole_amid_different_lines(spark):
+    random, rows, expected = Random(5), [], []
+    for n_lines in [1, 2, 3, 4, 5] * 20:
+        passage = [prose(random, 50 // n_lines + 1) for _ in range(n_lines)]
+        for kept in (passage, []):
+            above, below = lines(random, random.randrange(6)), lines(random, random.randrange(6))
+            expected.append((len(rows), "\n".join(above + kept + below)))
+            rows.append((len(rows), "\n".join(above + passage + below)))
+    assert tuples(remove_repeated_chunks(documents(spark, rows)), "doc_id", "text") == expected
+
+
+def test_a_match_takes_in_equal_neighbours_but_no_short_line_alone(spark):
+    paragraph = prose(Random(6), 51)
+    passage = f"title\n\n{paragraph}\n \nend"
+    rows = [(1, f"a\n{passage}\nb"), (2, f"c\n{passage}\nd\ntitle\ne\n{paragraph}")]
+    cleaned = remove_repeated_chunks(documents(spark, rows))
+    assert tuples(cleaned, "doc_id", "text", "removed.n_lines") == [(*rows[0], []), (2, "c\nd\ntitle\ne", [5, 1])]
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     _, rows = planted()
     monkeypatch.setattr(line_dedup, "line_chunks", lambda docs: line_chunks(docs).withColumn("hash", F.lit(0)))
@@ -60,12 +79,15 @@ def test_repeats_within_a_very_long_text(spark):
 
 
 def test_odd_rows_single_lines_and_blank_lines(spark):
-    untouched = [*odd_rows(), (20, "one\n\n"), (21, "one\n\n"), (22, "a\nb"), (22, "a\nb")]
-    docs = documents(spark, [*untouched, (23, "a\nb")]).withColumn("removed", F.lit("clash"))
+    long_copy = dict(odd_rows())[7]
+    untouched = [row for row in odd_rows() if row[0] != 7]
+    untouched += [(20, "one\n\n"), (21, "one\n\n"), (22, "a\nb"), (22, "a\nb")]
+    docs = documents(spark, [*untouched, (7, long_copy), (23, "a\nb")]).withColumn("removed", F.lit("clash"))
     cleaned = remove_repeated_chunks(docs)
     assert cleaned.columns == docs.columns
-    assert tuples(cleaned, "doc_id", "text") == in_order([*untouched, (23, "")])
-    assert tuples(cleaned.select("doc_id", F.inline("removed"))) == [(23, 0, 4, 2)]
+    assert tuples(cleaned, "doc_id", "text") == in_order([*untouched, (7, ""), (23, "")])
+    spans = [(7, 0, len(long_copy.encode()) + 1, 1), (23, 0, 4, 2)]
+    assert tuples(cleaned.select("doc_id", F.inline("removed"))) == spans
 
 
 def test_no_documents(spark):
