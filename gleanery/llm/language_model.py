@@ -1,9 +1,10 @@
 """Scoring texts with a maximum-entropy language model that is trained on the corpus itself.
 
 Tokens are the words of a text, with A-Z in lower case, and then its end. The 512 commonest tokens are
-symbols of their own, and the others share a symbol by their last two bytes. The model predicts the symbol
-from the history, and a token's share of its symbol follows its smoothed count. Each shared symbol keeps a
-share for unseen words, so the probabilities add up to one.
+symbols of their own. The others share a symbol by their last two bytes, and hash to one of its leaves, of
+which it has about as many as words. The model predicts the leaf from the words of the history, and a token's
+share of its leaf follows its smoothed count. Each shared leaf keeps a share for unseen words, so the
+probabilities add up to one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.expressions import named
 from gleanery.llm.arrays import as_lists, offsets_of
-from gleanery.llm.maxent import ROWS, SYMBOLS, WIDTH, MaxEnt
+from gleanery.llm.maxent import SYMBOLS, WIDTH, MaxEnt, leaves_of
 from gleanery.llm.vectors import sum_over_tasks
 from gleanery.llm.words import Words, by_bytes, mix
 from gleanery.operators.joins import attach
@@ -58,12 +59,17 @@ class LanguageModel:
     distinct_tokens: int
 
 
-def train_language_model(docs: DataFrame, *, exchanges: int = 3, lexicon_size: int = 1 << 19) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, *, exchanges: int = 3, lexicon_size: int = 1 << 19, hash_size: int = 1 << 22
+) -> LanguageModel:
     """Learn from every token of every row; a null text is empty, and a repeated row counts each time.
 
     The texts are dealt into ``exchanges`` shares. For each, all tasks descend from the same weights over
     their rows, and then average their updates. ``lexicon_size`` bounds the counts that are sent to the
     tasks and changes no score; the last digits of scores do depend on how the rows are partitioned.
+
+    The leaves and the weights of word features grow with the vocabulary, each up to about ``hash_size``, as
+    every task holds them. In a larger vocabulary no word is left out, but more of them collide.
     """
     texts = spread(docs.select("text"))
     counted = texts.mapInArrow(_count_tokens, "token long, ending long, count long")
@@ -71,15 +77,18 @@ def train_language_model(docs: DataFrame, *, exchanges: int = 3, lexicon_size: i
     common, rare = _split_vocabulary(vocabulary, max(lexicon_size, _OWN_SYMBOLS))
     lexicon = Lexicon(pd.Index(common["token"].to_numpy()), common["count"].to_numpy())
 
-    masses, train_tokens, distinct_tokens = np.full(SYMBOLS, SMOOTHING), 0, 0
-    for ending, tokens, distinct in vocabulary.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
-        masses[ending] += tokens + SMOOTHING * distinct
-        train_tokens, distinct_tokens = train_tokens + tokens, distinct_tokens + distinct
+    distinct, train_tokens = np.zeros(SYMBOLS, np.int64), 0
+    for ending, tokens, words in vocabulary.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
+        distinct[ending], train_tokens = words, train_tokens + tokens
+    distinct_tokens = int(distinct.sum())
+    places = min(distinct_tokens, hash_size)
+    sizes = np.maximum(WIDTH * np.ceil(distinct / max(distinct_tokens, 1) * places / WIDTH).astype(np.int64), 1)
     own = Lexicon(lexicon.tokens[:_OWN_SYMBOLS], lexicon.counts[:_OWN_SYMBOLS])
-    masses[: len(own.counts)] += own.counts
-    np.subtract.at(masses, common["ending"].to_numpy()[:_OWN_SYMBOLS], own.counts + SMOOTHING)
+    masses = _leaf_masses(vocabulary, own, sizes)
 
-    maxent = MaxEnt.untrained(masses, _count_bigrams(texts, own))
+    maxent = MaxEnt.untrained(masses, _count_bigrams(texts, own), sizes, places // WIDTH)
+    # Every task sends all its weights, so there is only one for each core.
+    texts = texts.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     for share in range(exchanges):
         maxent = _descend(texts.where(F.pmod(F.xxhash64("text"), F.lit(exchanges)) == share), own, maxent)
     return LanguageModel(lexicon, rare, masses, maxent, train_tokens, distinct_tokens)
@@ -95,12 +104,13 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The rank -1 picks the added 0: tokens outside the lexicon are looked up later.
-        log_counts, log_shares = np.log10(1 + np.append(lexicon.counts, 0) / SMOOTHING), np.log10(SMOOTHING / masses)
+        log_counts = np.log10(1 + np.append(lexicon.counts, 0) / SMOOTHING)
         for batch in by_bytes(batches):
             tokens, ranks, symbols, lengths = lexicon.read(batch["text"])
             firsts = offsets_of(lengths)[:-1]
             n_common = np.add.reduceat(ranks >= 0, firsts)
-            if_unseen = maxent.log10_probabilities(symbols, lengths) + log_shares[symbols]
+            log_shares = np.log10(SMOOTHING / masses[leaves_of(maxent.sizes, symbols, tokens)])
+            if_unseen = maxent.log10_probabilities(symbols, lengths, tokens) + log_shares
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -172,6 +182,26 @@ def _split_vocabulary(vocabulary: DataFrame, size: int) -> tuple[pa.Table, DataF
     return common, vocabulary.where(~is_common).select("token", "count")
 
 
+def _leaf_masses(vocabulary: DataFrame, own: Lexicon, sizes: np.ndarray) -> np.ndarray:
+    """The smoothed counts of each leaf's words, and in a shared leaf that of an unseen word as well."""
+    symbols = pa.table({"ending": np.arange(SYMBOLS), "first": offsets_of(sizes)[:-1], "size": sizes})
+    shared = vocabulary.where(~F.col("token").isin(own.tokens.tolist()))
+    shared = shared.join(F.broadcast(vocabulary.sparkSession.createDataFrame(symbols)), "ending")
+    leaves = shared.select(*named(leaf=F.col("first") + F.pmod("token", "size"), mass=F.col("count") + SMOOTHING))
+    n_leaves = int(sizes.sum())
+
+    def add(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        masses = np.zeros(n_leaves)
+        for batch in batches:
+            np.add.at(masses, batch["leaf"].to_numpy(), batch["mass"].to_numpy())
+        return masses
+
+    cores = vocabulary.sparkSession.sparkContext.defaultParallelism
+    masses = sum_over_tasks(leaves.coalesce(cores), add, (n_leaves,), np.float32) + SMOOTHING
+    masses[: len(own.counts)] += own.counts
+    return masses
+
+
 def _count_bigrams(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         bigrams = np.zeros(SYMBOLS * SYMBOLS, np.int64)
@@ -189,10 +219,12 @@ def _descend(texts: DataFrame, lexicon: Lexicon, start: MaxEnt) -> MaxEnt:
     def updates(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         local = replace(start, factors=start.factors.copy(), visits=start.visits.copy())
         for batch in by_bytes(batches):
-            local.learn(*lexicon.read(batch["text"])[2:])
+            tokens, _, symbols, lengths = lexicon.read(batch["text"])
+            local.learn(symbols, lengths, tokens)
         visits = (local.visits - start.visits).astype(np.float32)[:, None]
         return np.hstack([np.log(local.factors / start.factors) * visits, visits, visits > 0])
 
-    steps, visits, tasks = np.hsplit(sum_over_tasks(texts, updates, (ROWS, WIDTH + 2), np.float32), [WIDTH, WIDTH + 1])
+    sums = sum_over_tasks(texts, updates, (len(start.factors), WIDTH + 2), np.float32)
+    steps, visits, tasks = np.hsplit(sums, [WIDTH, WIDTH + 1])
     factors = start.factors * np.exp(steps / np.maximum(visits, 1))
     return replace(start, factors=factors, visits=start.visits + (visits / np.maximum(tasks, 1)).ravel())

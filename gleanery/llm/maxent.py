@@ -1,7 +1,8 @@
-"""The arithmetic of a hashed maximum-entropy model that predicts the next of 1,024 symbols.
+"""The arithmetic of a hashed maximum-entropy model that predicts the next word.
 
-The softmax is factored: one chooses among 32 classes, and another among the 32 members of that class. In
-both, each feature of the history hashes to one row of weights, and these rows add up to the logits. See
+The softmax is factored: one chooses among 32 classes, another among the 32 symbols of that class, and further
+ones, 32 ways each, among the leaves to which the words of that symbol hash. In all of them, each feature of
+the history hashes to one row of weights, and these rows add up to the logits. See
 Goodman, "Classes for Fast Maximum Entropy Training", 2001, and Mikolov et al., ASRU 2011.
 """
 
@@ -12,15 +13,18 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from gleanery.llm.arrays import expand
+from gleanery.llm.arrays import expand, offsets_of
 
 WIDTH = 32
 SYMBOLS = WIDTH * WIDTH
 
-# A feature is the symbols, or only the classes, at these distances back: two n-grams and three skip-grams.
+# A feature is the words at these distances back: two n-grams and three skip-grams.
+_WORD_TEMPLATES = ((1,), (1, 2), (2,), (3, 4), (5, 6))
+# Their symbols, or only their classes, help to choose the next symbol after words that were seldom seen.
 _TEMPLATES = (("symbol", (1,)), ("class", (1, 2)), ("symbol", (2,)), ("class", (3, 4)), ("class", (5, 6)))
 _ROW_BITS = 12
-ROWS = 2 * len(_TEMPLATES) << _ROW_BITS
+_COARSE_ROWS = 2 * len(_TEMPLATES) << _ROW_BITS
+_LEAST_WORD_ROWS = len(_WORD_TEMPLATES) << _ROW_BITS
 
 _BATCH_TOKENS = 4_096
 # A row's learning rate is _RATE / (_PATIENCE + its visits), so its weights tend to a running mean.
@@ -34,33 +38,44 @@ _GOLDEN = np.uint32(0x9E3779B1)
 class MaxEnt:
     """``slots`` gives each symbol its class times 32 plus its place there.
 
-    Biases and weights are kept as their exponentials, ``priors`` and ``factors``, so a softmax takes only
-    products. With all factors at 1 it is a unigram model.
+    ``sizes`` gives each symbol its number of leaves. Biases and weights are kept as their exponentials, ``priors``
+    and ``factors``, so a softmax takes only products. With all factors at 1 it is a unigram model.
+
+    ``words`` are the tokens' signed 64-bit hashes; without them, each symbol is one word.
     """
 
     slots: np.ndarray
+    sizes: np.ndarray
     priors: np.ndarray
     factors: np.ndarray
     visits: np.ndarray
 
     @classmethod
-    def untrained(cls, masses: np.ndarray, bigrams: np.ndarray) -> MaxEnt:
-        """Start from each symbol's positive mass, with classes of symbols that have similar neighbours."""
+    def untrained(
+        cls, masses: np.ndarray, bigrams: np.ndarray, sizes: np.ndarray | None = None, word_rows: int = 0
+    ) -> MaxEnt:
+        """Start from each leaf's positive mass, with classes of symbols that have similar neighbours."""
+        sizes = np.ones(SYMBOLS, np.int64) if sizes is None else sizes
         members = np.array(_bisect(np.arange(SYMBOLS), _neighbourhoods(bigrams))).reshape(WIDTH, WIDTH)
-        odds = np.vstack([masses[members].sum(axis=1), masses[members]])
+        totals = np.add.reduceat(masses, offsets_of(sizes)[:-1])[members]
+        odds = np.vstack([totals.sum(axis=1), totals, np.zeros((_forks(sizes).sum(), WIDTH))])
+        for leaves, nodes, choices in _paths(sizes, *expand(sizes)):
+            np.add.at(odds, (nodes, choices), masses[leaves])
         priors = (odds / odds.sum(axis=1, keepdims=True)).astype(np.float32)
-        slots = np.argsort(members.ravel()).astype(np.uint32)
-        return cls(slots, priors, np.ones((ROWS, WIDTH), np.float32), np.zeros(ROWS))
+        slots, rows = np.argsort(members.ravel()).astype(np.uint32), _COARSE_ROWS + max(word_rows, _LEAST_WORD_ROWS)
+        return cls(slots, sizes, priors, np.ones((rows, WIDTH), np.float32), np.zeros(rows))
 
-    def log10_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For texts of these lengths, one after the other: each symbol's probability after those before it."""
+    def log10_probabilities(
+        self, symbols: np.ndarray, lengths: np.ndarray, words: np.ndarray | None = None
+    ) -> np.ndarray:
+        """For texts of these lengths, one after the other: each token's leaf's probability after those before it."""
         total = np.ones(len(symbols))
-        for tokens, nodes, rows, choices in self._batches(symbols, lengths, np.arange(len(symbols))):
+        for tokens, nodes, rows, choices in self._batches(symbols, lengths, words, np.arange(len(symbols))):
             odds = self._odds(nodes, rows)
             total[tokens] *= odds.take(np.arange(0, odds.size, WIDTH) + choices) / (odds @ _RUNNING_SUMS[-1])
         return np.log10(total)
 
-    def learn(self, symbols: np.ndarray, lengths: np.ndarray) -> None:
+    def learn(self, symbols: np.ndarray, lengths: np.ndarray, words: np.ndarray | None = None) -> None:
         """Take a step up the likelihood's gradient for each batch of these tokens, changing the factors in place.
 
         The gradient is the true choice less the expected one. A choice drawn from the model stands in for
@@ -69,7 +84,7 @@ class MaxEnt:
         random = np.random.default_rng(len(symbols))
         # Unpickled arrays have dtype objects of their own, with which add.at is ten times slower.
         flat, visits = self.factors.ravel().view(np.float32), self.visits.view(np.float64)
-        for tokens, nodes, rows, choices in self._batches(symbols, lengths, random.permutation(len(symbols))):
+        for tokens, nodes, rows, choices in self._batches(symbols, lengths, words, random.permutation(len(symbols))):
             running = _RUNNING_SUMS @ self._odds(nodes, rows).T
             drawn = (running[:-1] <= running[-1] * random.random(len(tokens), np.float32)).sum(axis=0, dtype=np.uint8)
             np.add.at(visits, rows.ravel(), 1.0)
@@ -84,23 +99,57 @@ class MaxEnt:
                 odds *= self.factors.take(touched, axis=0)
         return odds.clip(_LEAST_ODDS, _GREATEST_ODDS, out=odds)
 
-    def _batches(self, symbols: np.ndarray, lengths: np.ndarray, order: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each batch of tokens and both factors: the tokens, their softmax, their weight rows and their choice."""
+    def _batches(
+        self, symbols: np.ndarray, lengths: np.ndarray, words: np.ndarray | None, order: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each batch of tokens and each factor: the tokens, their softmax, their weight rows and their choice."""
+        words = symbols if words is None else words
         slots, places = self.slots[symbols], expand(lengths)[1]
-        features = np.zeros((len(_TEMPLATES), len(slots)), np.uint32)
-        for feature, (unit, distances) in zip(features, _TEMPLATES):
-            values = 1 + (slots if unit == "symbol" else slots // WIDTH)
+        units = {"symbol": 1 + slots, "class": 1 + slots // WIDTH, "word": 1 + (words ^ words >> 32).astype(np.uint32)}
+        templates = [*_TEMPLATES, *(("word", distances) for distances in _WORD_TEMPLATES)]
+        features = np.zeros((len(templates), len(slots)), np.uint32)
+        for feature, (unit, distances) in zip(features, templates):
             for distance in distances:
-                feature[:] = (feature + np.roll(values, distance) * (places >= distance)) * _GOLDEN
+                feature[:] = (feature + np.roll(units[unit], distance) * (places >= distance)) * _GOLDEN
                 feature ^= feature >> 15
 
         regions = np.arange(2 * len(_TEMPLATES)).reshape(2, -1, 1) << _ROW_BITS
+        region_rows = np.int64((len(self.factors) - _COARSE_ROWS) // len(_WORD_TEMPLATES))
+        word_regions = _COARSE_ROWS + region_rows * np.arange(len(_WORD_TEMPLATES))[:, None]
+
+        def word_rows(history: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+            return word_regions + ((history + nodes.astype(np.uint32)) * _GOLDEN * region_rows >> 32)
+
         for start in range(0, len(order), _BATCH_TOKENS):
             tokens = order[start : start + _BATCH_TOKENS]
-            history, chosen = features.take(tokens, axis=1), slots.take(tokens)
+            (coarse, history), chosen = np.split(features.take(tokens, axis=1), [len(_TEMPLATES)]), slots.take(tokens)
             classes, members = chosen // WIDTH, chosen & WIDTH - 1
             for region, nodes, choices in zip(regions, [np.zeros_like(classes), 1 + classes], [classes, members]):
-                yield tokens, nodes, region + ((history + nodes) * _GOLDEN >> 32 - _ROW_BITS), choices
+                coarse_rows = region + ((coarse + nodes) * _GOLDEN >> 32 - _ROW_BITS)
+                yield tokens, nodes, np.vstack([coarse_rows, word_rows(history, nodes)]), choices
+            targets = symbols.take(tokens)
+            for deeper, nodes, choices in _paths(self.sizes, targets, words.take(tokens) % self.sizes.take(targets)):
+                yield tokens.take(deeper), nodes, word_rows(history.take(deeper, axis=1), nodes), choices
+
+
+def leaves_of(sizes: np.ndarray, symbols: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The number of each word's leaf, counted through all symbols."""
+    return offsets_of(sizes)[symbols] + words % sizes[symbols]
+
+
+def _forks(sizes: np.ndarray) -> np.ndarray:
+    """For each level from the leaves up, and each symbol: how many softmaxes it has there."""
+    spans = WIDTH ** np.arange(len(np.base_repr(sizes.max() - 1, WIDTH)))[:, None]
+    return np.where(sizes > spans, -(-sizes // (spans * WIDTH)), 0)
+
+
+def _paths(sizes: np.ndarray, symbols: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For the leaves at these places of their symbols, by level: those that pass it, their softmax and their choice."""
+    forks = _forks(sizes)
+    for counts, firsts in zip(forks, 1 + WIDTH + offsets_of(forks.ravel())[:-1].reshape(forks.shape)):
+        passing = np.flatnonzero(counts.take(symbols))
+        places, choices = places // WIDTH, places & WIDTH - 1
+        yield passing, (firsts.take(symbols) + places).take(passing), choices.take(passing)
 
 
 def _neighbourhoods(bigrams: np.ndarray) -> np.ndarray:

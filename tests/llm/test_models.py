@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.llm import queries
+from gleanery.llm.arrays import expand
 from gleanery.llm.language_model import score_documents, train_language_model
 from gleanery.llm.linear import fit_hinge_loss
 from gleanery.llm.maxent import SYMBOLS, MaxEnt
@@ -64,6 +65,30 @@ def test_word_order_is_learnt_also_across_a_gap(spark):
     assert right > wrong + 30
 
 
+def test_rarer_words_with_one_ending_are_told_apart_as_history_and_as_target(spark):
+    random = Random(20)
+    commoner = " ".join(VOCABULARY[:600])
+    pairs = [" ".join(f"a{n}ing b{n}ing" for n in random.sample(range(8), 8)) for _ in range(200)]
+    model = train_language_model(documents(spark, list(enumerate([commoner] * 250 + pairs))))
+    assert model.lexicon.counts[512] > 200
+    probes = [(8 * first + second, f"a{first}ing b{second}ing") for first in range(8) for second in range(8)]
+    scores = np.array(tuples(score_documents(documents(spark, probes), model), "doc_id", "score"))[:, 1].reshape(8, 8)
+    assert (scores.diagonal() > np.maximum(np.median(scores, axis=0), np.median(scores, axis=1)) + 0.3).all()
+
+
+def test_the_probabilities_of_the_next_word_add_up_to_one():
+    random, sizes = np.random.default_rng(21), np.array([1] * (SYMBOLS - 4) + [32, 64, 1_024, 2_080])
+    symbols, words = expand(sizes)
+    masses = random.random(len(words)) + 0.1
+    model = MaxEnt.untrained(masses, random.poisson(1, (SYMBOLS, SYMBOLS)), sizes)
+    texts = np.column_stack([np.full(len(words), 3_000), np.arange(len(words))]).ravel()
+    probes = symbols[texts], np.full(len(words), 2), words[texts]
+    assert 10 ** model.log10_probabilities(*probes)[1::2] == pytest.approx(masses / masses.sum(), 1e-4)
+    seen = random.integers(2_950, 3_050, 20_000)
+    model.learn(symbols[seen], np.array([20_000]), words[seen])
+    assert (10 ** model.log10_probabilities(*probes)[1::2]).sum() == pytest.approx(1, 1e-4)
+
+
 def test_the_probabilities_of_the_next_symbol_add_up_to_one():
     random = np.random.default_rng(15)
     model = MaxEnt.untrained(random.random(SYMBOLS) + 0.1, random.poisson(1, (SYMBOLS, SYMBOLS)))
