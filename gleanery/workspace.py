@@ -23,12 +23,12 @@ from gleanery.sources.tables import Table
 
 log = logging.getLogger("gleanery")
 
-# Each change adds to the cost of reading a table, so after this many they are gathered into one version.
+# Each change adds to the cost of reading a table, so after this many it is written whole again.
 MAX_PENDING_UPSERTS = 16
 MAX_PENDING_APPENDS = 1_000
 # The tag of a whole version that only gathers earlier appends starts with this.
 FOLDED = "folded"
-_CHANGES = ("upsert", "merged")
+_WHOLE_ROWS = ("full", "append")
 
 Figures = Mapping[str, Column]
 
@@ -78,8 +78,8 @@ class Workspace:
         if table.file_format == "csv":
             return PLAIN_FORMS[table][1](self.spark, current[-1].path)
         dataset = self.dataset(table.name, table.file_format)
-        whole_rows = [version for version in current if version.kind not in _CHANGES]
-        changes = [version for version in current if version.kind in _CHANGES]
+        whole_rows = [version for version in current if version.kind in _WHOLE_ROWS]
+        changes = [version for version in current if version.kind not in _WHOLE_ROWS]
 
         parts = [] if current[0].kind == "full" else [self._read_given(table, missing_ok=True)]
         if whole_rows:
@@ -101,19 +101,13 @@ class Workspace:
     def upsert(self, table: Table, rows: DataFrame, *, tag: str = "") -> None:
         """Add or replace rows by the table's key, as a rule without rewriting the others.
 
-        Small changes to a large table are merged with one another. The table is written whole only once all
-        such writes add up to its own size. A CSV table always is, because people open it.
+        A CSV table is always written whole, because people open it.
         """
-        rows, is_csv = rows.select(table.columns), table.file_format == "csv"
-        current = self._current_versions(table)
-        changes = [version for version in current if version.kind in _CHANGES]
-        if not is_csv and len(_since_last("merged", changes)) < MAX_PENDING_UPSERTS:
-            self._write(table.name, table.file_format, rows, "upsert", tag, None)
-        elif is_csv or self._is_outweighed_by_changes(table, current):
+        rows = rows.select(table.columns)
+        if table.file_format == "csv" or self._pending(table, "upsert") >= MAX_PENDING_UPSERTS:
             self.replace(table, overlay(self.read(table), rows, table.key), tag=tag)
         else:
-            merged = overlay(self._changed_rows(table, changes), rows, table.key)
-            self._write(table.name, table.file_format, merged, "merged", tag, None)
+            self._write(table.name, table.file_format, rows, "upsert", tag, None)
 
     def save(
         self,
@@ -139,27 +133,20 @@ class Workspace:
         files.write_text(self.spark, f"{self.out_dir}/reports/{name}/{time.time_ns()}.json", text)
 
     def _current_versions(self, table: Table) -> list[Version]:
-        return _since_last("full", self.versions(table.name))
+        versions = self.versions(table.name)
+        last_full = max((version.number for version in versions if version.kind == "full"), default=0)
+        return [version for version in versions if version.number >= last_full]
 
     def _changed_rows(self, table: Table, changes: Sequence[Version]) -> DataFrame:
-        needed = _since_last("merged", changes)
-        rows = self.dataset(table.name, table.file_format).load(needed, table.schema)
+        rows = self.dataset(table.name, table.file_format).load(changes, table.schema)
         # Version folders sort by their number.
-        return last_per_key(rows, [table.key], ["_metadata.file_path"]) if len(needed) > 1 else rows
-
-    def _is_outweighed_by_changes(self, table: Table, current: Sequence[Version]) -> bool:
-        given = 0 if current[0].kind == "full" else files.total_bytes(self.spark, self._given_path(table))
-        signs = [1 if version.kind in _CHANGES else -1 for version in current]
-        return sum(sign * files.total_bytes(self.spark, version.path) for sign, version in zip(signs, current)) >= given
-
-    def _given_path(self, table: Table) -> str:
-        return f"{self.data_dir}/{table.name}.parquet"
+        return last_per_key(rows, [table.key], ["_metadata.file_path"]) if len(changes) > 1 else rows
 
     def _pending(self, table: Table, kind: str) -> int:
         return sum(version.kind == kind for version in self._current_versions(table))
 
     def _read_given(self, table: Table, missing_ok: bool) -> DataFrame:
-        path = self._given_path(table)
+        path = f"{self.data_dir}/{table.name}.parquet"
         if files.find(self.spark, path):
             return files.read(self.spark, [path], "parquet", table.schema)
         if table in PLAIN_FORMS:
@@ -191,12 +178,6 @@ class Workspace:
         return dataset.load([version], rows.schema)
 
 
-def _since_last(kind: str, versions: Sequence[Version]) -> list[Version]:
-    """The last version of this kind and those after it; all, if there is none."""
-    last = max((version.number for version in versions if version.kind == kind), default=0)
-    return [version for version in versions if version.number >= last]
-
-
 def overlay(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The rows, with those that share a unique key with a changed row replaced by it."""
     return rows.join(changes.select(key), key, "left_anti").unionByName(changes).select(rows.columns)

@@ -51,7 +51,7 @@ def test_many_upserts_are_folded_into_a_whole_version(spark, workspace, monkeypa
     assert current(workspace) == [(1, "given"), (2, "3"), (10, "0"), (11, "1"), (12, "2"), (13, "3")]
 
 
-def test_small_upserts_to_a_large_table_are_merged_without_rewriting_it(spark, workspace, monkeypatch):
+def test_upserts_are_folded_by_their_number_whatever_the_size_of_the_table(spark, workspace, monkeypatch):
     monkeypatch.setattr(workspace_module, "MAX_PENDING_UPSERTS", 2)
     large = spark.range(5_000).selectExpr("id", "md5(string(id)) as note")
     expected = dict(workspace.replace(NOTES, large).collect())
@@ -60,10 +60,16 @@ def test_small_upserts_to_a_large_table_are_merged_without_rewriting_it(spark, w
         workspace.upsert(NOTES, changed, tag=f"step-{number}")
         expected |= dict(changed.collect())
     kinds = [version.kind for version in workspace.versions(NOTES.name)]
-    assert kinds == ["full", "upsert", "upsert", "merged", "upsert", "merged", "upsert"]
+    assert kinds == ["full", "upsert", "upsert", "full", "upsert", "upsert", "full"]
     assert current(workspace) == sorted(expected.items())
 
 
+def test_a_stored_version_of_merged_changes_is_read_as_changes(spark, workspace):
+    workspace.dataset(NOTES.name).write(notes(spark, "merged", 2, 3), "merged")
+    workspace.upsert(NOTES, notes(spark, "later", 3))
+    assert current(workspace) == [(1, "given"), (2, "merged"), (3, "later")]
+
+
 def test_a_small_batch_does_not_shuffle_a_table_that_has_changes(spark, workspace, many_partitions):
     workspace.upsert(NOTES, notes(spark, "changed", 2, 3))
     narrowed = workspace.read(NOTES, for_batch=KeyedBatch(notes(spark, "batch", 1, 2), "id"))
