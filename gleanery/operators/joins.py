@@ -26,7 +26,7 @@ def broadcast_if_few(keys: DataFrame, rows: int | None = None) -> DataFrame:
     Adaptive execution would find that out as well, but only after it has shuffled the other side.
     """
     if rows is None:
-        keys, rows = _weighed(keys, keys.columns)
+        keys, rows = weighed(keys, keys.columns)
     return F.broadcast(keys) if rows <= BROADCAST_ROWS else keys
 
 
@@ -50,7 +50,7 @@ def attach_sparse(
     a left or anti join reads the rows twice. Without their ``weight`` in rows, the facts are counted first.
     """
     if weight is None:
-        facts, weight = _weighed(facts, facts.columns)
+        facts, weight = weighed(facts, facts.columns)
     if weight <= BROADCAST_ROWS:
         return rows.join(F.broadcast(facts), list(keys), how)
     if weight > SIEVE_KEYS:
@@ -92,7 +92,7 @@ class KeyedBatch:
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
-        self.rows, weight = _weighed(rows, [key])
+        self.rows, weight = weighed(rows, [key])
         self._key, self._is_small = key, weight <= BROADCAST_ROWS
 
     def narrow(self, table: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ class KeyedBatch:
         return table.join(F.broadcast(self.rows.select(self._key)), self._key, "left_semi") if self._is_small else table
 
 
-def _weighed(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
+def weighed(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
     """The materialized rows and their number, in which long texts in these columns count several times."""
     lengths = [or_else(F.octet_length(name), 0) for name, kind in rows.dtypes if name in columns and kind == "string"]
     weight = 1 + F.floor(sum(lengths, F.lit(0)) / _TEXT_BYTES_PER_ROW)
