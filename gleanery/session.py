@@ -123,14 +123,18 @@ def counted_scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
     return scratch_table(rows.observe(measured, F.count("*").alias("rows"))), measured.get["rows"]
 
 
+def limit_python_batches(spark: SparkSession) -> None:
+    """Make the batches that go to Python small, unless the session sets their size. Both sides buffer that much."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly parsing.
 
-    An input with enough splits is left alone, so large page bodies are never shuffled. Unless the session
-    sets their size, the batches that go to Python are made small, as both sides keep buffers of that size.
+    An input with enough splits is left alone, so large page bodies are never shuffled.
     """
-    if rows.sparkSession.conf.get(ARROW_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+    limit_python_batches(rows.sparkSession)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
