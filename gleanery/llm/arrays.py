@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -43,3 +43,9 @@ def is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
 def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """The lists as an Arrow column."""
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of Arrow batches as tuples, one batch at a time."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))

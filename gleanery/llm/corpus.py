@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.expressions import named, or_else, record
-from gleanery.operators.joins import attach_sparse
+from gleanery.llm.sparse_joins import attach_sparse
 from gleanery.session import PARTITIONS_SETTING
 
 

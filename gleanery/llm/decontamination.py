@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from gleanery.errors import JobError
 from gleanery.functions.expressions import named, once, or_else, record
 from gleanery.llm.corpus import row_key, without_keys
-from gleanery.operators.joins import attach, attach_sparse, broadcast_if_few, sieved
+from gleanery.llm.sparse_joins import attach_sparse, sieved
+from gleanery.operators.joins import attach, broadcast_if_few
 from gleanery.session import materialize_and_measure
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"

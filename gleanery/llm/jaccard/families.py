@@ -14,8 +14,9 @@ from gleanery.functions.expressions import ColumnLike, holds, named
 from gleanery.llm.arrays import offsets_of
 from gleanery.llm.jaccard.bundles import Bundle
 from gleanery.llm.jaccard.shingles import BANDS, DIGEST, Shingler
+from gleanery.llm.sparse_joins import attach_sparse
 from gleanery.llm.words import by_bytes
-from gleanery.operators.joins import attach, attach_sparse
+from gleanery.operators.joins import attach
 from gleanery.session import materialize, scratch_table
 
 # On average a bundle has no more shingles, and no more sets, than this.

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from gleanery.functions.expressions import holds, let, named, or_else, record
 from gleanery.llm.arrays import expand
 from gleanery.llm.corpus import keyed_rows, row_key
+from gleanery.llm.sparse_joins import attach_sparse
 from gleanery.llm.words import ODD, by_bytes, joined_bytes, mix, span_hashes
-from gleanery.operators.joins import attach, attach_sparse
+from gleanery.operators.joins import attach
 from gleanery.session import materialize, materialize_and_measure, spread
 
 # A line of this many words is a passage by itself.

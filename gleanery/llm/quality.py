@@ -21,9 +21,9 @@ from gleanery.functions.expressions import named
 from gleanery.llm.arrays import offsets_of, run_starts
 from gleanery.llm.corpus import ids_and_texts
 from gleanery.llm.linear import fit_hinge_loss, fit_sigmoid, sigmoid
+from gleanery.llm.sparse_joins import attach_sparse
 from gleanery.llm.vectors import sum_over_tasks
 from gleanery.llm.words import ODD, Words, by_bytes, byte_cuts, mix
-from gleanery.operators.joins import attach_sparse
 from gleanery.session import spread
 
 ACCEPT_FROM = 0.7

@@ -11,6 +11,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.llm.arrays import each_row
+from gleanery.llm.corpus import shuffle_partitions
+
 _SLICE_BYTES = 1 << 16
 _FAN_IN = 512
 _SLICES = "start long, source long, values binary"
@@ -21,40 +24,42 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """The sum of the arrays that ``vector_of`` makes of each partition that has rows.
 
-    The arrays are cut into slices, which executors add up in a tree. So no task reads more than a few
-    hundred arrays, and only the sum is collected.
+    The arrays are cut into compressed slices, which executors add up in a tree, and only the sum is collected.
+    The tree is as high as the session's shuffles are wide, so that no task reads more than a few hundred arrays.
     """
-    total = np.zeros(shape, dtype)
-    width = _SLICE_BYTES // total.itemsize
+    spark, total = rows.sparkSession, np.zeros(shape, dtype)
+    size, item_bytes, width = total.size, total.itemsize, _SLICE_BYTES // total.itemsize
+
+    def unpacked(start: int, values: bytes) -> np.ndarray:
+        return np.frombuffer(pa.decompress(values, min(width, size - start) * item_bytes, "zstd"), dtype)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
             vector = vector_of(chain([first], batches)).astype(dtype, copy=False).ravel()
             source = TaskContext.get().partitionId()
-            yield _as_batch({(start, source): vector[start : start + width] for start in range(0, len(vector), width)})
+            yield _as_batch({(start, source): vector[start : start + width] for start in range(0, size, width)})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
-        for batch in batches:
-            for start, source, values in zip(*batch.columns):
-                place = start.as_py(), source.as_py()
-                sums[place] = sums.get(place, 0) + np.frombuffer(values.as_buffer(), dtype)
+        for start, source, values in each_row(batches):
+            sums[start, source] = sums.get((start, source), 0) + unpacked(start, values)
         if sums:
             yield _as_batch(sums)
 
-    slices, sources = rows.mapInArrow(cut, _SLICES), rows.rdd.getNumPartitions()
+    cores = spark.sparkContext.defaultParallelism
+    slices, sources = rows.mapInArrow(cut, _SLICES), max(shuffle_partitions(spark), cores, 2)
     while sources > 1:
         sources = -(-sources // _FAN_IN)
-        slices = slices.withColumn("source", F.floor(F.col("source") / _FAN_IN))
-        adders = max(sources, rows.sparkSession.sparkContext.defaultParallelism)
-        adder = (F.col("start") / width + F.col("source")).cast("int")
+        slices = slices.withColumn("source", F.col("source") % sources)
+        adders = min(max(sources, cores), sources * -(-size // width))
+        adder = (F.col("start") / width * sources + F.col("source")).cast("int")
         slices = slices.repartitionById(adders, adder).mapInArrow(add, _SLICES)
     for start, _, values in slices.collect():
-        total.ravel()[start : start + width] = np.frombuffer(values, dtype)
+        total.ravel()[start : start + width] = unpacked(start, values)
     return total
 
 
 def _as_batch(slices: dict[tuple[int, int], np.ndarray]) -> pa.RecordBatch:
     starts, sources = zip(*slices)
-    values = [vector.tobytes() for vector in slices.values()]
+    values = [pa.compress(vector.tobytes(), "zstd", asbytes=True) for vector in slices.values()]
     return pa.record_batch({"start": starts, "source": sources, "values": values})

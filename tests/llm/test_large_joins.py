@@ -3,13 +3,17 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from gleanery.llm import sparse_joins
 from gleanery.llm.decontamination import drop_contaminated
 from gleanery.llm.jaccard.join import drop_near_duplicates
 from gleanery.llm.line_dedup import remove_repeated_chunks
 from gleanery.llm.quality import keep_accepted, train_quality_model
 from gleanery.operators import joins
 from tests.llm.support import documents, edited, in_order, odd_rows, prose, tuples
+from tests.support.compare import assert_same_rows, rows_of
+from tests.support.frames import column
 
 PASSAGE = "\n".join(prose(Random(line), 12) for line in range(100, 112))
 
@@ -34,3 +38,24 @@ def test_a_sieve_gives_the_rows_of_a_broadcast(spark, monkeypatch, operator):
     sieved = operator(docs)
     assert sieved.dtypes == broadcast.dtypes and (found := tuples(sieved)) == tuples(broadcast)
     assert found and [row[:2] for row in found] != in_order(rows)
+
+
+@pytest.fixture
+def skewed(spark):
+    """Rows of which one key holds a half."""
+    return spark.range(6_000, numPartitions=6).selectExpr("id", "if(id % 2 = 0, 7, id % 101) as key")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("weight", [1, joins.BROADCAST_ROWS + 1, sparse_joins.SIEVE_KEYS + 1])
+def test_a_sparse_join_equals_a_plain_one_at_every_size(skewed, how, weight):
+    rows = skewed.selectExpr("id", "nullif(key, 3) as key")
+    facts = skewed.where("id < 24").selectExpr("nullif(id % 12, 3) as key", "id as fact")
+    joined = sparse_joins.attach_sparse(rows, facts, ["key"], how, weight)
+    assert_same_rows(joined, rows_of(rows.join(facts, "key", how)))
+
+
+def test_a_sieve_passes_every_known_row_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(sparse_joins, "_SIEVE_CELLS", 512)
+    passed = column(sparse_joins.sieved(spark.range(50_000), spark.range(2_500), F.xxhash64("id")), "id")
+    assert passed[:2_500] == list(range(2_500)) and 2_500 < len(passed) < 3_500
