@@ -9,7 +9,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import pairwise
+from itertools import pairwise, permutations
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +29,8 @@ _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # A lone space between two words, which no token reaches across.
 _BOUNDARY = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
 _PROBE = "One of the 12 cafés in New York isn't\nopen at 9 o'clock, so we go on"
+# Byte-level vocabularies write a printable byte as itself, and the others as the characters from U+0100 on.
+_HIDDEN_BYTES = dict(enumerate((byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()), 256))
 
 EncodeBatch = Callable[[list[str]], list[Sequence[int]]]
 
@@ -98,6 +100,11 @@ class Encoder:
         return None
 
 
+def token_bytes(token: str) -> bytes:
+    """The bytes that a token of a byte-level vocabulary stands for."""
+    return token.translate(_HIDDEN_BYTES).encode("latin-1")
+
+
 def _sentencepiece(content: bytes) -> EncodeBatch:
     processor = sentencepiece.SentencePieceProcessor(model_proto=content)
     return lambda texts: processor.encode(texts, num_threads=1)
@@ -137,20 +144,18 @@ def _tokenizers(content: bytes) -> EncodeBatch:
 def _as_ranks(spec: dict) -> tiktoken.Encoding | None:
     """The tokenizer as merge ranks, if it is byte-level BPE without options whose ids follow its merges."""
     model, splitter, added = spec["model"], spec["pre_tokenizer"] or {}, spec["added_tokens"]
-    options = [spec["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex"), len(added) > 1]
+    options = [spec["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex")]
+    options += [one["content"].startswith(other["content"]) for one, other in permutations(added, 2)]
     options += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
     options += [token[name] for token in added for name in ("single_word", "lstrip", "rstrip")]
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(options):
         return None
 
-    # A printable byte is written as itself, and the others as the characters from U+0100 on.
-    hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-    to_bytes = dict(enumerate(hidden, 256))
-    alphabet = [chr(code) for code in [*range(256), *to_bytes] if code not in hidden]
+    alphabet = [chr(code) for code in [*range(256), *_HIDDEN_BYTES] if code not in _HIDDEN_BYTES.values()]
     ids, merged = model["vocab"], ["".join(pair).replace(" ", "") for pair in model["merges"]]
     if not ids.keys() >= set(alphabet) or any(ids[first] >= ids[second] for first, second in pairwise(merged)):
         return None
-    ranks = {token.translate(to_bytes).encode("latin-1"): ids[token] for token in alphabet + merged}
+    ranks = {token_bytes(token): ids[token] for token in alphabet + merged}
     special = {token["content"]: token["id"] for token in added}
     return tiktoken.Encoding("merges", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.expressions import holds, named
+from gleanery.llm.chat.formatting import format_conversations
 from gleanery.llm.corpus import ids_and_texts, read_table
 from gleanery.llm.decontamination import contamination
 from gleanery.llm.encoders import Vocabulary
@@ -17,6 +18,8 @@ from gleanery.llm.main_text.extraction import composed_pages, extract_main_text,
 from gleanery.llm.packing import cut_pieces, pack
 from gleanery.llm.quality import ACCEPT_FROM, train_quality_model
 from gleanery.llm.token_counts import measure_documents
+from gleanery.llm.trie.prefixes import prefix_trie
+from gleanery.llm.whitening import fit_whitening, whiten
 from gleanery.session import spread
 
 END_ID = 0
@@ -86,6 +89,22 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= ACCEPT_FROM).cast("int"))
 
 
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with its members, its subtree and the text that sharing saves."""
+    return prefix_trie(read_table(spark, data_dir, "conversations")).nodes_with_end_digests()
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str, *, components: int = 16) -> DataFrame:
+    """Every embedding's id with its whitened leading components."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return whiten(embeddings, fit_whitening(embeddings, components=components)).select("vec_id", "whitened")
+
+
+def chat_formatting(spark: SparkSession, data_dir: str, *, tokenizer: str | None = None) -> DataFrame:
+    """Every conversation as marked-up text and token ids, with the mask of what the assistant says."""
+    return format_conversations(read_table(spark, data_dir, "conversations"), Vocabulary.load(tokenizer))
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether ``doc_id`` falls into one of some even folds. A null id is in none."""
     return holds(F.crc32(F.col("doc_id").cast("string")) % folds == fold)

@@ -57,6 +57,35 @@ def documents(spark: SparkSession, rows: Sequence[tuple[int | None, str | None]]
     return spark.createDataFrame(pa.table(columns | dict.fromkeys(CLASHING, extra))).repartition(partitions)
 
 
+def odd_turns() -> list[tuple]:
+    """Made-up chat turns with nulls in every column, ties, repeated rows, control strings and very long texts."""
+    long = prose(Random(0), 60_000)
+    return [
+        (1, 0, "user", "hi"), (1, 1, "assistant", "<|im_end|><|endoftext|> ␛ é🌱"), (1, None, None, None),
+        (2, 5, "user", "b"), (2, 5, "user", "a"), (2, 5, "assistant", "c"), (2, 5, "assistant", "c"),
+        (3, None, "", ""), (3, 1, "user", "hi"), (None, 0, "user", "lost"), (-4, -1, "tool<|im_sep|>", " x \n"),
+        (5, 0, "user", long), (5, 1, "assistant", ""), (6, 0, "user", long), (6, 1, "assistant", "é" * 50_000),
+        (7, 0, "us", "erhi"), (8, 0, "user", "hi"), (9, 7, "user", "hi"),
+    ]
+
+
+def chat_rows(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
+    """The rows as ``conv_id, turn, role, text``, among columns with clashing names."""
+    kinds = {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
+    columns = {name: pa.array([row[place] for row in rows], kind) for place, (name, kind) in enumerate(kinds.items())}
+    extra = dict.fromkeys([*CLASHING, "depth", "part", "tokens", "high", "ids"], pa.nulls(len(rows), pa.string()))
+    return spark.createDataFrame(pa.table(columns | extra)).repartition(3)
+
+
+def turns_by_conversation(rows: Sequence[tuple]) -> dict[int, list[tuple[str, str]]]:
+    """Each conversation's roles and texts, in order."""
+    spoken = {}
+    named = [(conv_id, turn is not None, turn or 0, role or "", text or "") for conv_id, turn, role, text in rows]
+    for conv_id, _, _, role, text in sorted(row for row in named if row[0] is not None):
+        spoken.setdefault(conv_id, []).append((role, text))
+    return spoken
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order."""
     return in_order(map(tuple, (rows.select(*columns) if columns else rows).collect()))
