@@ -15,10 +15,6 @@ BROADCAST_ROWS = 500_000
 # Where rows are counted here, so many bytes of text count as a further row.
 _TEXT_BYTES_PER_ROW = 128
 
-_SIEVE_CELLS = 1 << 21
-# A sieve of ten million keys lets about one in a hundred other rows pass, and one of this many about half.
-SIEVE_KEYS = 32 * _SIEVE_CELLS
-
 
 def broadcast_if_few(keys: DataFrame, rows: int | None = None) -> DataFrame:
     """Mark narrow rows for broadcast if they are few; without their number, they are counted first.
@@ -41,43 +37,6 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.withColumn("_keys", digest).join(facts.withColumn("_keys", digest), ["_keys", *keys], how).drop("_keys")
 
 
-def attach_sparse(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left", weight: int | None = None
-) -> DataFrame:
-    """Like :func:`attach`, for wide rows of which most have no facts; ``how`` is inner, left or left_anti.
-
-    Few facts are broadcast. With more, only the rows that pass a sieve of their keys are shuffled, for which
-    a left or anti join reads the rows twice. Without their ``weight`` in rows, the facts are counted first.
-    """
-    if weight is None:
-        facts, weight = weighed(facts, facts.columns)
-    if weight <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(facts), list(keys), how)
-    if weight > SIEVE_KEYS:
-        return attach(rows, facts, keys, how)
-    digest = F.xxhash64(*keys)
-    joined = attach(sieved(rows, facts, digest), facts, keys, how)
-    if how == "inner":
-        return joined
-    return joined.unionByName(sieved(rows, facts, digest, "left_anti"), allowMissingColumns=True)
-
-
-def sieved(rows: DataFrame, known: DataFrame, digest: Column, how: str = "left_semi") -> DataFrame:
-    """The rows whose 64-bit ``digest`` may be that of a ``known`` row, or with ``left_anti`` all the others.
-
-    The sieve is a Bloom filter: at most ``_SIEVE_CELLS`` integers, in one of which each digest sets three bits.
-    That bounds its broadcast, and ``rows`` aren't shuffled.
-    """
-
-    def bit(shift: int) -> Column:
-        place = F.shiftright(digest, shift).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
-
-    cell, bits = F.pmod(digest, F.lit(_SIEVE_CELLS)), bit(32).bitwiseOR(bit(40)).bitwiseOR(bit(48))
-    sieve = known.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(sieve), (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bits) == bits), how)
-
-
 def flag_known(rows: DataFrame, known: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add whether ``known`` has a row with the same keys, however many it has."""
     marks = known.select(*keys).distinct().withColumn(name, F.lit(True))

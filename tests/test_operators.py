@@ -103,20 +103,6 @@ def test_a_few_huge_keys_are_not_broadcast(skewed, monkeypatch):
     assert "Broadcast" not in final_plan(joins.attach(skewed, joins.broadcast_if_few(huge), ["id"]))
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-@pytest.mark.parametrize("weight", [1, joins.BROADCAST_ROWS + 1, joins.SIEVE_KEYS + 1])
-def test_a_sparse_join_equals_a_plain_one_at_every_size(skewed, how, weight):
-    rows = skewed.selectExpr("id", "nullif(key, 3) as key")
-    facts = skewed.where("id < 24").selectExpr("nullif(id % 12, 3) as key", "id as fact")
-    assert_same_rows(joins.attach_sparse(rows, facts, ["key"], how, weight), rows_of(rows.join(facts, "key", how)))
-
-
-def test_a_sieve_passes_every_known_row_and_few_others(spark, monkeypatch):
-    monkeypatch.setattr(joins, "_SIEVE_CELLS", 512)
-    passed = column(joins.sieved(spark.range(50_000), spark.range(2_500), F.xxhash64("id")), "id")
-    assert passed[:2_500] == list(range(2_500)) and 2_500 < len(passed) < 3_500
-
-
 def failing_in_order(keys_by_batch):
     taken, failed = set(), []
     for number, keys in enumerate(keys_by_batch):
