@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "1.1.0"
+__version__ = "2.0.0"
 
 # Task code travels with its task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

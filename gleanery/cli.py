@@ -10,11 +10,13 @@ import pkgutil
 import types
 import typing
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
-from gleanery import views
+from gleanery import retention
 from gleanery.catalog import Job, jobs
+from gleanery.commands import COMMANDS
 from gleanery.errors import JobError
+from gleanery.ownership import Run
 from gleanery.session import build_session, size_shuffles
 from gleanery.sources.files import flat_for_csv, total_bytes
 from gleanery.workspace import Workspace, log
@@ -24,17 +26,23 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run a job. The last line printed is a JSON document that tells how it went."""
     options = vars(_parser().parse_args(arguments))
     job, data_dir, out_dir, show, save = map(options.pop, ("job", "data", "out", "show", "save"))
+    keep_versions = options.pop("keep_versions")
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         spark = build_session(options.pop("master"), options.pop("conf"))
         size_shuffles(spark, total_bytes(spark, data_dir))
         workspace = Workspace(spark, data_dir, out_dir)
-        result = job(spark, data_dir, workspace.out_dir, **options)
-        if save:
-            result = workspace.save(f"results/{job.__name__}", flat_for_csv(result) if save == "csv" else result, save)
-        if show:
-            result.show(show, truncate=60)
+        with Run(spark) as run:
+            result = job(spark, data_dir, workspace.out_dir, **options)
+            if save:
+                flat = flat_for_csv(result) if save == "csv" else result
+                result = workspace.save(f"results/{job.__name__}", flat, save)
+            if show:
+                result.show(show, truncate=60)
+            if keep_versions is not None:
+                expired = retention.clean_up(workspace, run, keep=keep_versions)
+                workspace.report("expired_versions", retention.figures(expired))
     except Exception as error:
         if not isinstance(error, JobError):
             log.exception("%s failed", job.__name__)
@@ -47,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gleanery", description="Run one job of the directory harvest.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted({**jobs(), "sql": views.sql}.items()):
+    for name, job in sorted((jobs() | {command.__name__: command for command in COMMANDS}).items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -57,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--conf", help="Spark settings, which outrank the defaults", **_reading(Mapping))
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
         command.add_argument("--save", choices=("parquet", "json", "csv"), help="also write the whole result")
+        command.add_argument("--keep-versions", type=int, metavar="N", help="expire older versions of the tables")
         _add_job_options(command, job)
     return parser
 
@@ -83,6 +92,7 @@ def _reading(hint: object) -> dict[str, object]:
     readings = {
         bool: {"action": "store_true"},
         datetime: {"type": _instant, "metavar": "ISO_TIME|now"},
+        date: {"type": date.fromisoformat, "metavar": "ISO_DATE"},
         Sequence: {"nargs": "+"},
         Mapping: {"type": _pairs, "metavar": "KEY=VALUE,..."},
         Callable: {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"},

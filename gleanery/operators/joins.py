@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.expressions import holds, or_else
@@ -47,16 +47,16 @@ class KeyedBatch:
     """New ``rows``, one per key, that are to be joined with far larger tables.
 
     Spark can't broadcast the side of a join whose rows are all kept, so even a small batch would have
-    the whole table shuffled. Narrowing the table first leaves only its scan.
+    the whole table shuffled. Narrowing the table first leaves at most its scan.
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
         self.rows, weight = weighed(rows, [key])
-        self._key, self._is_small = key, weight <= BROADCAST_ROWS
+        self.key, self._is_small = key, weight <= BROADCAST_ROWS
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """At least those of the table's rows that have one of the batch's keys."""
-        return table.join(F.broadcast(self.rows.select(self._key)), self._key, "left_semi") if self._is_small else table
+        return table.join(F.broadcast(self.rows.select(self.key)), self.key, "left_semi") if self._is_small else table
 
 
 def weighed(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:

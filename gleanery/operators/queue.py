@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.expressions import holds, ColumnLike, named, or_else, record
+from gleanery.functions.expressions import ColumnLike, holds, named, or_else
 from gleanery.functions.paths import queue_key
 from gleanery.functions.policies import PRIORITIES, backoff_millis, priority_by_size, priority_rank
 from gleanery.functions.text import stable_uuid
@@ -19,6 +19,11 @@ STATUSES = ("pending", "running", "completed", "error", "skip")
 WORKFLOW = "queue_cycle"
 
 STATE_COLUMNS = ("id", "full_path", "trigger_status", "error_message", "retry_count", "last_scraped", "updated_at")
+# Each queue column follows the last log row of one of these kinds.
+MARKS = ("status_mark", "message_mark", "completion_mark")
+
+# Added to microseconds, this makes every time a positive number of so many digits.
+_TIME_BIAS, _TIME_DIGITS = 4 * 10**18, 19
 
 
 def constraints() -> dict[str, Column]:
@@ -109,40 +114,34 @@ def transition(
 
 
 def log_effects(logs: DataFrame) -> DataFrame:
-    """What all its log rows, taken in order, do to a city.
+    """What each log row does to the city with its ``full_path``: the ``MARKS`` that it sets, and its ``errors``.
 
-    Each queue column depends only on a count or on the last row of some kind, so this is a plain
-    aggregate: ``last_status`` and ``last_message`` (with their place in the order), ``last_completed``
-    and ``errors``. The workflow has counted its own errors already, and logs a start only together with its end.
+    A mark is empty, or a text of the row's time, its id and a value, which sorts in the order of the log. So any
+    rows in any order add up by maxima and a sum. The workflow has counted its own errors already, and logs a
+    start only together with its end.
     """
-    is_counted = holds(F.col("workflow_id").startswith(f"{WORKFLOW}-"))
-    status = F.col("status")
+    is_counted, status = holds(F.col("workflow_id").startswith(f"{WORKFLOW}-")), F.col("status")
+    time = F.lpad((F.unix_micros("started_at") + _TIME_BIAS).cast("string"), _TIME_DIGITS, "0")
     queue_status = F.when(status == "started", "running").otherwise(status)
-
-    def last(value: Column) -> Column:
-        return F.max(F.when(F.isnotnull(value), record(at="started_at", id="id", value=value)))
-
-    return (
-        logs.where(F.isnotnull("started_at") & ~(is_counted & (status == "started")))
-        .groupBy(F.col("city_path").alias("full_path"))
-        .agg(
-            *named(
-                last_status=last(queue_status),
-                last_message=last(F.col("error_message")),
-                last_completed=F.max(F.when(status == "completed", F.col("started_at"))),
-                errors=F.count_if((status == "error") & ~is_counted),
-            )
-        )
+    values = (queue_status, F.col("error_message"), F.when(status == "completed", ""))
+    marks = (or_else(F.concat(time, F.hex("id"), F.lit(" "), value), "") for value in values)
+    return logs.where(F.isnotnull("started_at") & ~(is_counted & (status == "started"))).select(
+        *named(full_path="city_path", **dict(zip(MARKS, marks))),
+        holds((status == "error") & ~is_counted).cast("long").alias("errors"),
     )
 
 
 def apply_effects(queue: DataFrame, effects: DataFrame) -> DataFrame:
-    """The rows of the queue that the :func:`log_effects` touch, after them."""
+    """The rows of the queue that have one row of summed :func:`log_effects`, after it. A null mark changes nothing."""
+
+    def time(mark: str) -> Column:
+        return F.timestamp_micros(F.substring(mark, 1, _TIME_DIGITS).cast("long") - _TIME_BIAS)
+
+    def value(mark: str) -> Column:
+        return F.substr(mark, F.instr(mark, " ") + 1)
+
+    status, message, completion = MARKS
     changes = transition(
-        F.col("last_status.value"),
-        F.col("last_status.at"),
-        message=F.col("last_message.value"),
-        errors=F.col("errors"),
-        completed_at=F.col("last_completed"),
+        value(status), time(status), message=value(message), errors=F.col("errors"), completed_at=time(completion)
     )
     return queue.join(effects, "full_path").withColumns(changes).select(queue.columns)

@@ -5,25 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.errors import MissingTableError
 from gleanery.operators import queue
 from gleanery.operators.edits import set_where
-from gleanery.plans.replays import LOG_ROW_COLUMNS, REPLAYED_LOG_ROWS, STREAMED_LOG_ROWS, apply_once, apply_to_queue
 from gleanery.settings import RESET_CITY
 from gleanery.sinks.routing import save_apart
 from gleanery.sources.tables import CITY_QUEUE, SCRAPING_LOGS
+from gleanery.streaming.logs import stream_queue_state
 from gleanery.workspace import Workspace
 
 
 def replay_queue_transitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the queue up to date by applying every logged status change in order.
 
-    A log row that an earlier replay or ``stream_queue_state`` has applied is not applied again.
+    This drains ``stream_queue_state`` once and shares its state, so neither applies a row that the other has.
     """
-    workspace = Workspace(spark, data_dir, out_dir)
-    logs = workspace.read(SCRAPING_LOGS).select(*LOG_ROW_COLUMNS)
-    logs = logs.join(workspace.read(STREAMED_LOG_ROWS), "id", "left_anti")
-    apply_once(workspace, REPLAYED_LOG_ROWS, logs, lambda rows, tag: apply_to_queue(workspace, rows, tag))
-    return workspace.read(CITY_QUEUE).select(*queue.STATE_COLUMNS)
+    try:
+        return stream_queue_state(spark, data_dir, out_dir)
+    except MissingTableError:
+        return Workspace(spark, data_dir, out_dir).read(CITY_QUEUE).select(*queue.STATE_COLUMNS)
 
 
 def reset_queue_city(

@@ -5,26 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gleanery.operators import queue
-from gleanery.operators.joins import KeyedBatch
-from gleanery.sources.tables import CITY_QUEUE, Table
+from gleanery.sources.tables import Table
 from gleanery.workspace import Workspace
 
-# Which rows of the two logs have been applied by batch jobs, and which by the stream.
-REPLAYED_LOG_ROWS = Table("replayed_log_rows", "id string", key="id")
+# The lines of the text log that the work list reflects.
 REPLAYED_LOG_LINES = Table("replayed_log_lines", "digest binary", key="digest")
-STREAMED_LOG_ROWS = Table("streamed_log_rows", "id string", key="id")
-
-LOG_ROW_COLUMNS = ("id", "city_path", "status", "error_message", "started_at", "workflow_id")
-
-_LOGGED_VALUE = "struct<at: timestamp, id: string, value: string>"
-APPLIED_LOG_ROWS = Table(
-    "applied_log_rows",
-    f"full_path string, last_status {_LOGGED_VALUE}, last_message {_LOGGED_VALUE}, last_completed timestamp",
-    key="full_path",
-)
 
 
 def apply_once(workspace: Workspace, ledger: Table, rows: DataFrame, apply: Callable[[DataFrame, str], object]) -> None:
@@ -35,27 +21,9 @@ def apply_once(workspace: Workspace, ledger: Table, rows: DataFrame, apply: Call
     name = f"claims/for_{ledger.name}"
     is_resumed = True
     while is_resumed:
-        tag = f"{ledger.name}-{sum(version.kind == 'append' for version in workspace.versions(ledger.name)) + 1}"
+        entered = max((version.number for version in workspace.versions(ledger.name) if version.tag), default=0)
+        tag = f"{ledger.name}-{entered + 1}"
         is_resumed = workspace.dataset(name).tagged(tag) is not None
         claimed = workspace.save(name, rows.join(workspace.read(ledger), ledger.key, "left_anti"), tag=tag)
         apply(claimed, tag)
         workspace.append(ledger, claimed, tag=tag)
-
-
-def apply_to_queue(workspace: Workspace, logs: DataFrame, tag: str) -> None:
-    """Update the queue by log rows that it hasn't seen.
-
-    The newest applied log row is remembered per city and column. So a late error still counts as a
-    retry, but never undoes a newer status or message.
-    """
-    marks = ("last_status", "last_message", "last_completed")
-    cities = KeyedBatch(queue.log_effects(logs), "full_path")
-    applied = workspace.read(APPLIED_LOG_ROWS, for_batch=cities)
-    applied = applied.select("full_path", F.struct(*marks).alias("applied"))
-    effects = cities.rows.join(applied, "full_path", "left")
-    news = effects.withColumns({name: F.expr(f"if({name} <= applied.{name}, null, {name})") for name in marks})
-    changed = queue.apply_effects(workspace.read(CITY_QUEUE, for_batch=cities), news)
-    # In this order: rows that count as applied are no news when the step is repeated.
-    workspace.upsert(CITY_QUEUE, changed, tag=tag)
-    newest = effects.withColumns({name: F.greatest(name, f"applied.{name}") for name in marks})
-    workspace.upsert(APPLIED_LOG_ROWS, newest, tag=tag)

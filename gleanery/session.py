@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import sys
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gleanery.errors import JobError
 from gleanery.functions.expressions import named
+from gleanery.ownership import note_checkpoint, note_scratch
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -98,7 +100,7 @@ def shared_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return note_checkpoint(rows.checkpoint())
 
 
 def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -107,13 +109,14 @@ def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[D
     return materialize(rows.observe(measured, *named(**aggregates))), measured.get
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table, for use in loops.
 
     A checkpoint inherits its plan's size estimate, which would compound from pass to pass.
     """
     path = f"{shared_folder(rows.sparkSession)}/scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    note_scratch(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -142,7 +145,7 @@ def spread(rows: DataFrame) -> DataFrame:
 def together(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Run independent writes at the same time, so that one's stages fill the cores that another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     for step in running:
         step.result()
 

@@ -1,6 +1,6 @@
 """The harvested site, and the values that jobs use when they are given none."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 SITE_HOST = "directory.example"
 SITE_URL = f"https://{SITE_HOST}"
@@ -14,6 +14,7 @@ LISTING_ENDPOINT = f"{SITE_URL}/ajax/views/city/venues/"
 # Batch jobs never read the clock, so that a run can be repeated. Called without a time, they work as
 # of the close of the March 2025 harvest. The command line passes the present.
 AS_OF = datetime(2025, 3, 31, tzinfo=timezone.utc)
+HARVEST_START = date(2025, 3, 1)
 
 # Standing choices of the jobs that act on named cities.
 TRIGGER_PATTERNS = ("dravenmoor", "moor$", "^st. ", "SÃO", "no such town")

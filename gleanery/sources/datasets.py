@@ -10,16 +10,23 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gleanery.errors import JobError
+from gleanery.ownership import note_scratch, note_version
 from gleanery.sources import files
 
+MARKER = "_SUCCESS"
+# The whole dataset, more rows, or new copies of some of its buckets.
+KINDS = ("full", "append", "buckets")
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, order=True)
 class Version:
-    """A finished write: the whole dataset (``full``), more rows (``append``) or changed rows (``upsert``)."""
+    """One write, of one of the ``KINDS``."""
 
     number: int
     kind: str
@@ -35,24 +42,44 @@ class Dataset:
     path: str
     file_format: str = "parquet"
 
-    def versions(self) -> list[Version]:
-        """The finished versions, oldest first."""
-        markers = files.find(self.spark, f"{self.path}/[0-9]*.*/_SUCCESS")
-        return sorted((self._version(marker.split("/")[-2]) for marker in markers), key=lambda found: found.number)
+    def begun(self) -> list[Version]:
+        """All versions, finished or not, oldest first."""
+        return sorted(self._version(basename(folder)) for folder in files.find(self.spark, f"{self.path}/[0-9]*.*"))
+
+    def versions(self, tag: str = "") -> list[Version]:
+        """The finished versions, if wanted only those with a tag, oldest first."""
+        markers = files.find(self.spark, f"{self.path}/[0-9]*.*{tag and '.'}{tag}/{MARKER}")
+        return sorted(self._version(basename(dirname(marker))) for marker in markers)
+
+    def current(self) -> list[Version]:
+        """The newest finished version that isn't an append, and the appends since. No older folder is looked into."""
+        found = []
+        for version in reversed(self.begun()):
+            if files.find(self.spark, f"{version.path}/{MARKER}"):
+                found.append(version)
+                if version.kind != "append":
+                    break
+        return found[::-1]
 
     def tagged(self, tag: str) -> Version | None:
         """The version that a step with this tag has written, if it got that far."""
-        return next((version for version in self.versions() if version.tag == tag), None) if tag else None
+        return next(iter(self.versions(tag)), None) if tag else None
+
+    def next_version(self, kind: str, tag: str) -> Version:
+        """The version that the next write makes."""
+        number = 1 + max((version.number for version in self.begun()), default=0)
+        return self._version(f"{number:06d}.{kind}.{tag}".rstrip("."))
 
     def write(self, rows: DataFrame, kind: str = "full", tag: str = "", partition_by: Sequence[str] = ()) -> Version:
         """Write the next version. Appended rows get their folder only once they are complete, as streams follow it."""
-        begun = [self._version(folder.split("/")[-1]) for folder in files.find(self.spark, f"{self.path}/[0-9]*.*")]
-        number = 1 + max((version.number for version in begun), default=0)
-        version = self._version(f"{number:06d}.{kind}.{tag}".rstrip("."))
-        target = f"{self.path}/unfinished-{uuid.uuid4().hex}" if kind == "append" else version.path
-        files.write(rows, target, self.file_format, partition_by)
-        if target != version.path:
-            files.rename(self.spark, target, version.path)
+        version = self.next_version(kind, tag)
+        if kind == "append":
+            note_scratch(unfinished := f"{self.path}/unfinished-{uuid.uuid4().hex}")
+            files.write(rows, unfinished, self.file_format, partition_by)
+            files.rename(self.spark, unfinished, version.path)
+        else:
+            files.write(rows, version.path, self.file_format, partition_by)
+        note_version(version.path)
         return version
 
     def load(self, versions: Sequence[Version], schema: StructType | str) -> DataFrame:
@@ -61,4 +88,6 @@ class Dataset:
 
     def _version(self, folder: str) -> Version:
         number, kind, *tag = folder.split(".", 2)
+        if kind not in KINDS:
+            raise JobError(f"{self.path}/{folder} is no version that this release can read")
         return Version(int(number), kind, "".join(tag), f"{self.path}/{folder}")

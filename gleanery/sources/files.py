@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gleanery.session import changed_settings
+from gleanery.session import changed_settings, no_rows
+from gleanery.sources.hadoop import locate
 
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -43,11 +44,11 @@ _READ_OPTIONS = {
 }
 
 
-def write(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
-    """Write the rows to a folder that doesn't exist yet, and mark it as finished."""
+def write(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), mode: str = "error") -> None:
+    """Write the rows to a folder, which must be new unless the ``mode`` is append, and mark it as finished."""
     marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     options = {**_WRITE_OPTIONS[file_format], **_NO_CHECKSUM_FILES, **marked}
-    rows.write.format(file_format).options(**options).save(path, partitionBy=list(partition_by) or None)
+    rows.write.format(file_format).options(**options).save(path, mode=mode, partitionBy=list(partition_by) or None)
 
 
 def flat_for_csv(rows: DataFrame) -> DataFrame:
@@ -62,6 +63,8 @@ def read(spark: SparkSession, paths: Sequence[str], file_format: str, schema: St
 
 def read_trees(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
     """All Parquet files at any depth in the folders. Each listing task takes many subfolders instead of one."""
+    if not folders:
+        return no_rows(spark, schema)
     listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
     with changed_settings(spark, listing_tasks):
         return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
@@ -69,26 +72,32 @@ def read_trees(spark: SparkSession, folders: Sequence[str], schema: str) -> Data
 
 def rename(spark: SparkSession, folder: str, new_name: str) -> None:
     """Give a folder a path that is still free."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.rename(path, _locate(spark, new_name)[1]):
+    file_system, path = locate(spark, folder)
+    if not file_system.rename(path, locate(spark, new_name)[1]):
         raise OSError(f"could not rename {folder} to {new_name}")
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    file_system, path = _locate(spark, pattern)
+    file_system, path = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and its whole path."""
+    file_system, path = locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def total_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files in a folder, 0 if there is no such folder."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text to a new file."""
-    file_system, target = _locate(spark, path)
+    file_system, target = locate(spark, path)
     stream = file_system.create(target, False)
     try:
         stream.write(text.encode())
@@ -96,6 +105,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, source = locate(spark, path)
+    stream = file_system.open(source)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

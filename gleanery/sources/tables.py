@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import Column
 from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
 class Table:
-    """A named table. One with a ``key`` is kept by the jobs and starts out empty; the others are landed."""
+    """A named table. One with a ``key`` is kept by the jobs and starts out empty; the others are landed.
+
+    In buckets, rows lie by their key or by the column that they are ``looked_up_by``, which a key never changes.
+    Values of one ``neighbourhood`` share a bucket, and ``bucket_rows`` sets a size other than the usual.
+    """
 
     name: str
     schema: str
     key: str | None = None
     file_format: str = "parquet"
+    looked_up_by: str | None = None
+    neighbourhood: Callable[[Column], Column] | None = None
+    bucket_rows: int | None = None
+
+    @property
+    def lookup(self) -> str:
+        """The column that decides a row's bucket."""
+        return self.looked_up_by or self.key or self.columns[0]
 
     @property
     def columns(self) -> list[str]:
@@ -83,6 +97,7 @@ CITY_QUEUE = Table(
     trigger_status string, last_scraped timestamp, scrape_priority string, error_message string,
     retry_count int, created_at timestamp, updated_at timestamp""",
     key="id",
+    looked_up_by="full_path",
 )
 
 CITY_TRACKER = Table(

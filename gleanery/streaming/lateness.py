@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.expressions import holds
-from gleanery.operators.joins import KeyedBatch, attach, broadcast_if_few
+from gleanery.operators.joins import KeyedBatch, attach
 from gleanery.session import materialize_and_measure
 from gleanery.sources.tables import Table
 from gleanery.workspace import Workspace
@@ -27,8 +27,11 @@ class ArrivingKeys:
         )
         self.in_order = self.rows.where(~is_late)
         self.any_late = counts["late"] > 0
-        self._key, self._late = key, broadcast_if_few(self.rows.where(is_late).select(key, "since"), counts["late"])
-
-    def of_late(self, table: DataFrame, *, with_since: bool = False) -> DataFrame:
-        """The table's rows that belong to late keys."""
-        return attach(table, self._late, [self._key], "inner" if with_since else "left_semi")
+        self._workspace, self._late = workspace, self.rows.where(is_late).select(key, "since")
+
+    def of_late(self, table: Table, *, with_since: bool = False) -> DataFrame:
+        """The table's rows that belong to late keys, from their buckets. Rows appended since are moved in first."""
+        self._workspace.arrange(table)
+        late = KeyedBatch(self._late, table.lookup)
+        rows = self._workspace.read(table, for_batch=late)
+        return attach(rows, late.rows, [late.key], "inner" if with_since else "left_semi")

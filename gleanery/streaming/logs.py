@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.expressions import named
+from gleanery.functions.times import utc_date
 from gleanery.operators import queue, runs
-from gleanery.operators.joins import attach
+from gleanery.operators.joins import KeyedBatch, attach
 from gleanery.operators.ordering import first_per_key
-from gleanery.plans.replays import LOG_ROW_COLUMNS, REPLAYED_LOG_ROWS, STREAMED_LOG_ROWS, apply_to_queue
 from gleanery.session import materialize
 from gleanery.sources import run_log
 from gleanery.sources.tables import CITY_QUEUE, RUN_LOG_LINES, SCRAPING_LOGS, Table
+from gleanery.streaming.keyed_state import new_maxima, thinned
 from gleanery.streaming.lateness import ArrivingKeys
 from gleanery.streaming.runner import Feed
 from gleanery.workspace import Workspace
@@ -20,22 +21,29 @@ from gleanery.workspace import Workspace
 WINDOW_SECONDS = 24 * 60 * 60
 SLIDE_SECONDS = 10 * 60
 
+# The windows are 144 small rows a day, however large the log.
+_WINDOW_STORES = 4
+
 RUN_METRICS = Table(
     "run_metrics",
     """window_start timestamp, window_end timestamp, scrapes bigint, runs bigint, errors bigint,
     avg_duration_seconds double, avg_restaurants double""",
     key="window_start",
+    neighbourhood=utc_date,
+    bucket_rows=WINDOW_SECONDS // SLIDE_SECONDS,
 )
 RUN_EVENTS = Table(
     "run_events",
     "line_no bigint, digest binary, full_path string, logged_at timestamp, success boolean, error string",
     key="line_no",
+    looked_up_by="full_path",
 )
 FAILURE_ALERTS = Table(
     "failure_alerts",
     """line_no bigint, full_path string, first_failed_at timestamp, alerted_at timestamp, error string,
     failures bigint, recovered boolean, withdrawn boolean""",
     key="line_no",
+    looked_up_by="full_path",
 )
 OPEN_STRETCHES = Table(
     "open_stretches",
@@ -55,43 +63,43 @@ def stream_run_metrics(
 ) -> DataFrame:
     """Keep the run figures of rolling 24-hour windows, one starting every ten minutes.
 
-    The stream's state holds sums per ten-minute pane, 144 small rows a day, so a log row is counted
-    once rather than in each of its 144 windows. The windows are rolled up from the panes.
+    Tasks first add up their rows per ten-minute pane, so a row isn't copied into each of its 144 windows.
+    The state store holds each window's sums, and a batch writes only the days of the windows that it changes.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     duration = F.expr("if(status = 'completed', duration_seconds, null)")
     found = F.expr("if(status = 'completed', restaurants_found, null)")
-    sums = named(
-        scrapes=F.count("*"),
-        runs=F.expr("count_if(status in ('completed', 'error'))"),
-        errors=F.expr("count_if(status = 'error')"),
-        seconds=F.sum(duration),
-        timed_runs=F.count(duration),
-        venues=F.sum(found),
-        counted_runs=F.count(found),
-    )
+    terms = {
+        "scrapes": F.lit(1),
+        "runs": F.expr("if(status in ('completed', 'error'), 1, 0)"),
+        "errors": F.expr("if(status = 'error', 1, 0)"),
+        "seconds": duration,
+        "timed_runs": F.isnotnull(duration),
+        "venues": found,
+        "counted_runs": F.isnotnull(found),
+    }
+    second, pane, start = F.unix_seconds("started_at"), F.col("pane"), F.col("start")
     feed = Feed(workspace, "run_metrics", SCRAPING_LOGS, poll_minutes, files_per_batch)
-    panes = feed.rows().groupBy(F.window("started_at", f"{SLIDE_SECONDS} seconds").alias("pane")).agg(*sums)
-
-    def roll_up(all_panes: DataFrame, tag: str) -> None:
-        pane_end = F.unix_seconds("pane.end")
-        window_ends = F.sequence(pane_end, pane_end + (WINDOW_SECONDS - SLIDE_SECONDS), F.lit(SLIDE_SECONDS))
-        bounds = named(
-            window_start=F.timestamp_seconds(F.col("end") - WINDOW_SECONDS), window_end=F.timestamp_seconds("end")
-        )
-        windows = (
-            all_panes.withColumn("end", F.explode(window_ends))
-            .groupBy(*bounds)
-            .agg(
-                *(F.sum(name).alias(name) for name in ("scrapes", "runs", "errors")),
-                F.try_divide(F.sum("seconds"), F.sum("timed_runs")).alias("avg_duration_seconds"),
-                F.try_divide(F.sum("venues"), F.sum("counted_runs")).alias("avg_restaurants"),
-            )
-        )
+    rows = feed.rows().where("started_at is not null")
+    rows = rows.select(*named(pane=second - F.pmod(second, F.lit(SLIDE_SECONDS)), **terms))
+    windows = (
+        thinned(rows, "pane", sums=list(terms))
+        .withColumn("start", F.explode(F.sequence(pane - (WINDOW_SECONDS - SLIDE_SECONDS), pane, F.lit(SLIDE_SECONDS))))
+        .groupBy("start")
+        .agg(*(F.sum(name).alias(name) for name in terms))
+    )
+    figures = {
+        "window_start": F.timestamp_seconds(start),
+        "window_end": F.timestamp_seconds(start + WINDOW_SECONDS),
+        "avg_duration_seconds": F.try_divide("seconds", "timed_runs"),
+        "avg_restaurants": F.try_divide("venues", "counted_runs"),
+    }
+
+    def store(changed: DataFrame, tag: str) -> None:
         # Computed even if the write is skipped on a replay, because a batch must run to save its state.
-        workspace.replace(RUN_METRICS, materialize(windows), tag=tag)
+        workspace.upsert(RUN_METRICS, materialize(changed), tag=tag)
 
-    feed.run(panes, roll_up, small_aggregate=True)
+    feed.run(windows.withColumns(figures), store, [RUN_METRICS], state_stores=_WINDOW_STORES)
     return workspace.read(RUN_METRICS)
 
 
@@ -105,18 +113,18 @@ def stream_queue_state(
 ) -> DataFrame:
     """Keep the queue's statuses, errors and retries current from log rows as they arrive.
 
-    A late error still counts as a retry, but never undoes a newer status or message. Errors that the
-    workflow or a replay has counted are not counted again.
+    The state store knows each city's newest status, message and completion. So a late error still counts as a
+    retry, but never undoes a newer value. Errors that the workflow has counted are not counted again.
     """
     workspace = Workspace(spark, data_dir, out_dir)
 
-    def apply(batch: DataFrame, tag: str) -> None:
-        logs = materialize(batch.join(workspace.read(REPLAYED_LOG_ROWS), "id", "left_anti"))
-        workspace.append(STREAMED_LOG_ROWS, logs, tag=tag)
-        apply_to_queue(workspace, logs, tag)
+    def apply(news: DataFrame, tag: str) -> None:
+        cities = KeyedBatch(news, "full_path")
+        changed = queue.apply_effects(workspace.read(CITY_QUEUE, for_batch=cities), cities.rows)
+        workspace.upsert(CITY_QUEUE, changed, tag=tag)
 
     feed = Feed(workspace, "queue_state", SCRAPING_LOGS, poll_minutes, files_per_batch)
-    feed.run(feed.rows().select(*LOG_ROW_COLUMNS), apply)
+    feed.run(new_maxima(queue.log_effects(feed.rows()), "full_path", queue.MARKS, ["errors"]), apply, [CITY_QUEUE])
     return workspace.read(CITY_QUEUE).select(*queue.STATE_COLUMNS)
 
 
@@ -143,10 +151,8 @@ def stream_failure_alerts(
         events = attach(arrivals, cities.in_order, ["full_path"], "left_semi")
         doubted = None
         if cities.any_late:
-            events = events.unionByName(
-                first_per_key(cities.of_late(workspace.read(RUN_EVENTS)), ["digest"], ["line_no"])
-            )
-            doubted = cities.of_late(workspace.read(FAILURE_ALERTS))
+            history = first_per_key(cities.of_late(RUN_EVENTS), ["digest"], ["line_no"])
+            events, doubted = events.unionByName(history), cities.of_late(FAILURE_ALERTS)
 
         stretches = runs.failure_stretches(events.unionByName(carried, allowMissingColumns=True), failures_in_a_row)
         # In this order: a repeated batch would count as late once its cities' stretches are stored.
@@ -154,5 +160,5 @@ def stream_failure_alerts(
         workspace.upsert(OPEN_STRETCHES, runs.open_stretches(stretches), tag=tag)
 
     feed = Feed(workspace, "failure_alerts", RUN_LOG_LINES, poll_minutes, files_per_batch)
-    feed.run(feed.rows(), update)
+    feed.run(feed.rows(), update, [RUN_EVENTS, FAILURE_ALERTS, OPEN_STRETCHES])
     return workspace.read(FAILURE_ALERTS).where("not withdrawn").drop("withdrawn")

@@ -2,21 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
+from posixpath import basename
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.errors import JobError, MissingTableError
-from gleanery.session import PARTITIONS_SETTING, changed_settings
+from gleanery.errors import MissingTableError
+from gleanery.operators.ordering import numbered
+from gleanery.ownership import Run
+from gleanery.retention import clean_up
+from gleanery.session import PARTITIONS_SETTING, changed_settings, materialize_and_measure
 from gleanery.sources import files
-from gleanery.sources.plain_files import PLAIN_FORMS
+from gleanery.sources.plain_files import PLAIN_FORMS, read_lines
 from gleanery.sources.tables import Table
-from gleanery.workspace import FOLDED, Workspace
+from gleanery.streaming.growing_text import read_growing_text
+from gleanery.workspace import Workspace
 
-_FEW_STATE_STORES = 4
+# A stream expires its superseded versions after so many batches, and when it ends.
+BATCHES_PER_CLEAN_UP = 4
+
+# State lies on the executors' disks, in bounded memory, and a batch saves only its changes to the checkpoint.
+_STORE = "spark.sql.streaming.stateStore"
+_STATE_DEFAULTS = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+}
+# A query copies the session's settings as it starts.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -34,59 +51,81 @@ class Feed:
     files_per_batch: int | None = None
 
     def rows(self) -> DataFrame:
-        """The streaming rows."""
-        workspace, table = self.workspace, self.table
+        """The streaming rows. Those of a text log get their ``line_no`` only in :meth:`run`."""
+        workspace, table, spark = self.workspace, self.table, self.workspace.spark
         versions = workspace.versions(table.name)
-        if not (versions or self._exists(f"{table.name}.parquet") or self._is_plain()):
+        if not (versions or files.find(spark, self._text_log or f"{workspace.data_dir}/{table.name}.parquet")):
             raise MissingTableError(f"{workspace.data_dir} has no table {table.name} to stream")
-        replacements = [
-            version for version in versions if version.kind == "full" and not version.tag.startswith(FOLDED)
-        ]
+        replacements = [version for version in versions if version.kind == "full"]
         start = replacements[-1].number if replacements else 0
-        self._insist_on_start(start)
+        workspace.insist_on_stream_start(self.name, table.name, start)
 
         # Written as a glob, the given path may be a folder or a single file, and may not exist yet.
         first = self._files(replacements[-1].path if start else f"{workspace.data_dir}/{{{table.name}.parquet}}")
         number = F.regexp_extract("_metadata.file_path", r"/(\d+)\.append[^/]*/[^/]+\z", 1).cast("long")
-        sources = [first, self._files(f"{workspace.dataset(table.name).path}/*.append*").where(number > start)]
-        if table in PLAIN_FORMS:
-            sources.append(self._files(f"{workspace.dataset(self._copies).path}/*.append*"))
-        return reduce(DataFrame.unionByName, sources)
+        rows = first.unionByName(self._files(f"{workspace.dataset(table.name).path}/*.append*").where(number > start))
+        if self._text_log:
+            present = None if self.poll_minutes else files.total_bytes(spark, self._text_log)
+            rows = rows.unionByName(read_growing_text(spark, self._text_log, present), allowMissingColumns=True)
+        return rows
 
     def run(
-        self, stream: DataFrame, handle: Callable[[DataFrame, str], None], *, small_aggregate: bool = False
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, str], None],
+        changes: Sequence[Table],
+        *,
+        state_stores: int | None = None,
     ) -> None:
-        """Hand each batch to ``handle``, with a tag for its writes.
+        """Hand each batch's new or updated rows to ``handle``, with a tag for its writes to the tables it ``changes``.
 
-        Spark repeats a batch that was cut short. It then has the same tag, so each write happens once. A
-        ``small_aggregate`` is handed over whole each time, and kept in a few state stores only.
+        Spark repeats a batch that was cut short. It then has the same tag, so each write happens once. ``handle``
+        must compute a batch with state exactly once. Its scratch tables go when it returns, and the versions that it
+        supersedes soon after. The number of ``state_stores`` is fixed at the first start, by default as the session's
+        shuffle partitions if they are set, and otherwise its cores.
         """
-        seconds = self.poll_minutes and max(round(self.poll_minutes * 60), 1)
-        writer = (
-            stream.writeStream.outputMode("complete" if small_aggregate else "append")
-            .option("checkpointLocation", f"{self.workspace.out_dir}/streams/{self.name}")
-            .foreachBatch(lambda batch, batch_id: handle(batch, f"{self.name}-{batch_id}"))
-            .trigger(**({"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}))
-        )
-        self._copy_new_lines()
-        with changed_settings(self.workspace.spark, {PARTITIONS_SETTING: _FEW_STATE_STORES} if small_aggregate else {}):
-            query = writer.start()
-        try:
-            while query.awaitTermination(seconds or None) is False:
-                self._copy_new_lines()
-        finally:
-            query.stop()
+        workspace, spark = self.workspace, self.workspace.spark
+        whole, changed = Run(spark), [table.name for table in changes]
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            with Run(spark, within=whole):
+                handle(self._with_line_numbers(batch, batch_id) if self._text_log else batch, f"{self.name}-{batch_id}")
+            if (batch_id + 1) % BATCHES_PER_CLEAN_UP == 0:
+                clean_up(workspace, whole, changed)
+
+        writer = stream.writeStream.outputMode("update").option("checkpointLocation", self._folder)
+        if self.poll_minutes:
+            writer = writer.trigger(processingTime=f"{max(round(self.poll_minutes * 60), 1)} seconds")
+        elif not self._text_log:
+            writer = writer.trigger(availableNow=True)
+        defaults = _STATE_DEFAULTS | {PARTITIONS_SETTING: spark.sparkContext.defaultParallelism}
+        with _STARTING:
+            unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+            with changed_settings(spark, unset | ({PARTITIONS_SETTING: state_stores} if state_stores else {})):
+                query = writer.foreachBatch(on_batch).start()
+        with whole:
+            try:
+                # A Python source cannot take part in the trigger that drains once, so it is told where to end.
+                if self._text_log and not self.poll_minutes:
+                    query.processAllAvailable()
+                else:
+                    query.awaitTermination()
+            finally:
+                query.stop()
+            clean_up(workspace, whole, changed)
 
     @property
-    def _copies(self) -> str:
-        return f"streams/{self.name}-lines"
-
-    def _exists(self, file_name: str) -> bool:
-        return bool(files.find(self.workspace.spark, f"{self.workspace.data_dir}/{file_name}"))
-
-    def _is_plain(self) -> bool:
-        has_plain_form = self.table in PLAIN_FORMS and self._exists(PLAIN_FORMS[self.table][0])
-        return has_plain_form and not self._exists(f"{self.table.name}.parquet")
+    def _folder(self) -> str:
+        return f"{self.workspace.out_dir}/streams/{self.name}"
+
+    @cached_property
+    def _text_log(self) -> str | None:
+        """Where the table's lines are or will be, if it is a log that isn't given as Parquet."""
+        spark, data_dir = self.workspace.spark, self.workspace.data_dir
+        file_name, reader = PLAIN_FORMS.get(self.table, ("", None))
+        if reader is read_lines and not files.find(spark, f"{data_dir}/{self.table.name}.parquet"):
+            return files.qualified(spark, f"{data_dir}/{file_name}")
+        return None
 
     def _files(self, pattern: str) -> DataFrame:
         reader = self.workspace.spark.readStream.schema(self.table.schema)
@@ -95,24 +134,13 @@ class Feed:
         # By default a file that is a week older than the newest would be skipped.
         return reader.option("maxFileAge", "36500d").parquet(pattern)
 
-    def _copy_new_lines(self) -> None:
-        """A text log grows in place, which Spark's file source wouldn't notice, so its new lines become new files."""
-        if self._is_plain():
-            file_name, read = PLAIN_FORMS[self.table]
-            copies = self.workspace.dataset(self._copies)
-            newest = copies.versions()[-1:]
-            done = copies.load(newest, self.table.schema).agg(F.max("line_no")).first()[0] if newest else 0
-            lines = read(self.workspace.spark, f"{self.workspace.data_dir}/{file_name}").where(F.col("line_no") > done)
-            if not lines.isEmpty():
-                copies.write(lines, "append")
-
-    def _insist_on_start(self, version: int) -> None:
-        """A stream can't take back rows, so it refuses to go on once its table has been replaced."""
-        spark, marker = self.workspace.spark, f"{self.workspace.out_dir}/streams/{self.name}-start"
-        noted = files.find(spark, f"{marker}/*")
-        if not noted:
-            files.write_text(spark, f"{marker}/{version}", "")
-        elif not files.find(spark, f"{marker}/{version}"):
-            raise JobError(
-                f"{self.table.name} was replaced after the stream began; start again with a new output folder"
-            )
+    def _with_line_numbers(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Number a text log's new lines on from the last batch's. Each batch notes how far it got in a file's name."""
+        spark, notes = self.workspace.spark, f"{self._folder}-lines"
+        batch, new = materialize_and_measure(batch, lines=F.count("byte_offset"))
+        before = sum(int(basename(note)) for note in files.find(spark, f"{notes}/{batch_id - 1}/*"))
+        if not files.find(spark, f"{notes}/{batch_id}/*"):
+            files.write_text(spark, f"{notes}/{batch_id}/{before + new['lines']}", "")
+        lines = numbered(batch.where("byte_offset is not null"), ["byte_offset"])
+        lines = lines.withColumn("line_no", F.col("position") + before).select(self.table.columns)
+        return lines.unionByName(batch.where("byte_offset is null").select(self.table.columns))

@@ -12,10 +12,11 @@ from gleanery.functions.expressions import named
 from gleanery.keys import CARD_ORDER, RECORD_ORDER
 from gleanery.operators import cards, profiles, rules, venue_table
 from gleanery.operators.joins import KeyedBatch
-from gleanery.operators.ordering import first_per_key, last_per_key
+from gleanery.operators.ordering import last_per_key
 from gleanery.session import materialize, spread, together
 from gleanery.sources.responses import failure_sample, unwrap
 from gleanery.sources.tables import LISTING_RESPONSES, RESTAURANTS, SCRAPED_VENUES, VENUE_PROFILES, Table
+from gleanery.streaming.keyed_state import first_arrivals
 from gleanery.streaming.lateness import ArrivingKeys
 from gleanery.streaming.runner import Feed
 from gleanery.workspace import Workspace
@@ -34,6 +35,7 @@ STATUS_HISTORY = Table(
     "venue_status_history",
     "profile_id bigint, venue_id string, scraped_at timestamp, operational_status string, batch string",
     key="profile_id",
+    looked_up_by="venue_id",
 )
 VENUE_STATUS = Table(
     "venue_status",
@@ -54,7 +56,7 @@ def stream_ingest_responses(
     """Keep the venue table current from listing responses: unwrap, extract, check and upsert each batch.
 
     The place of each venue's winning card is remembered, so a late response never overwrites a newer
-    one. Ten minutes is a good interval to poll at.
+    one. A batch reads and rewrites only the buckets of its venues. Ten minutes is a good interval to poll at.
     """
     workspace = Workspace(spark, data_dir, out_dir)
 
@@ -90,7 +92,7 @@ def stream_ingest_responses(
         workspace.upsert(INGESTED_CARDS, winners, tag=tag)
 
     feed = Feed(workspace, "ingest", LISTING_RESPONSES, poll_minutes, files_per_batch)
-    feed.run(feed.rows(), ingest)
+    feed.run(feed.rows(), ingest, [RESTAURANTS, INGESTED_CARDS])
     return (
         workspace.read(RESTAURANTS)
         .join(workspace.read(INGESTED_CARDS), "venue_id", "left")
@@ -108,18 +110,17 @@ def stream_dedup_venues(
 ) -> DataFrame:
     """Pass each venue on once, however often and however far apart polls deliver it.
 
-    The output table is the memory of what was seen. Unlike the state of ``dropDuplicates``, it needs
-    no watermark to stay manageable, and each task thins out a hot venue before the shuffle.
+    The state store remembers the venues, so a batch never reads what was passed on before.
     """
     workspace = Workspace(spark, data_dir, out_dir)
 
-    def emit(batch: DataFrame, tag: str) -> None:
-        firsts = KeyedBatch(first_per_key(batch, ["venue_id"], RECORD_ORDER), "venue_id")
-        unseen = firsts.rows.join(workspace.read(FIRST_SIGHTINGS, for_batch=firsts), "venue_id", "left_anti")
-        workspace.append(FIRST_SIGHTINGS, unseen, tag=tag)
+    def emit(unseen: DataFrame, tag: str) -> None:
+        # Computed even if the write is skipped on a replay, because a batch must run to save its state.
+        workspace.append(FIRST_SIGHTINGS, materialize(unseen), tag=tag)
 
     feed = Feed(workspace, "first_sightings", SCRAPED_VENUES, poll_minutes, files_per_batch)
-    feed.run(feed.rows().where("venue_id != ''").select(FIRST_SIGHTINGS.columns), emit)
+    records = feed.rows().where("venue_id != ''").select(FIRST_SIGHTINGS.columns)
+    feed.run(first_arrivals(records, "venue_id", RECORD_ORDER), emit, [FIRST_SIGHTINGS])
     return workspace.read(FIRST_SIGHTINGS)
 
 
@@ -143,10 +144,10 @@ def stream_venue_status(
         venues = ArrivingKeys(arrivals, "scraped_at", workspace, VENUE_STATUS)
         known = venues.in_order.selectExpr("venue_id", "operational_status", "last_seen as scraped_at").dropna()
         if venues.any_late:
-            history = venues.of_late(workspace.read(STATUS_HISTORY).where(F.col("batch") != tag), with_since=True)
+            history = venues.of_late(STATUS_HISTORY, with_since=True).where(F.col("batch") != tag)
             known = known.unionByName(profiles.sightings_from_before(history), allowMissingColumns=True)
         workspace.upsert(VENUE_STATUS, profiles.updated_statuses(venues.rows, known, arrivals), tag=tag)
 
     feed = Feed(workspace, "venue_status", VENUE_PROFILES, poll_minutes, files_per_batch)
-    feed.run(profiles.status_sightings(feed.rows()), update)
+    feed.run(profiles.status_sightings(feed.rows()), update, [STATUS_HISTORY, VENUE_STATUS])
     return workspace.read(VENUE_STATUS)

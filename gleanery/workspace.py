@@ -8,27 +8,25 @@ import time
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from posixpath import basename
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from gleanery.errors import MissingTableError
+from gleanery.errors import JobError, MissingTableError
 from gleanery.functions.expressions import named
 from gleanery.operators.joins import KeyedBatch
-from gleanery.operators.ordering import last_per_key
 from gleanery.session import no_rows, shared_folder
 from gleanery.sources import files
+from gleanery.sources.buckets import Buckets
 from gleanery.sources.datasets import Dataset, Version
 from gleanery.sources.plain_files import PLAIN_FORMS
 from gleanery.sources.tables import Table
 
 log = logging.getLogger("gleanery")
 
-# Each change adds to the cost of reading a table, so after this many it is written whole again.
-MAX_PENDING_UPSERTS = 16
+# After so many appends, their many small files are gathered into buckets.
 MAX_PENDING_APPENDS = 1_000
-# The tag of a whole version that only gathers earlier appends starts with this.
-FOLDED = "folded"
-_WHOLE_ROWS = ("full", "append")
 
 Figures = Mapping[str, Column]
 
@@ -68,24 +66,32 @@ class Workspace:
     def read(self, table: Table, *, missing_ok: bool = False, for_batch: KeyedBatch | None = None) -> DataFrame:
         """The table's current rows. A landed table must exist, unless it is ``missing_ok``.
 
-        With ``for_batch``, rows without one of its keys may be left out. That happens at the scan, where Spark
-        wouldn't move it by itself, so the table isn't shuffled to meet its own changes.
+        With ``for_batch``, rows without one of its keys may be left out, and buckets without any stay unread.
         """
-        narrow = for_batch.narrow if for_batch else lambda rows: rows
-        current = self._current_versions(table)
-        if not current:
-            return narrow(self._read_given(table, missing_ok))
-        if table.file_format == "csv":
-            return PLAIN_FORMS[table][1](self.spark, current[-1].path)
+        if not self._out_dir:
+            rows = self._read_given(table, missing_ok)
+        else:
+            buckets, loose = self.stored(table, missing_ok)
+            rows = buckets.read(for_batch.rows if for_batch and for_batch.key == table.lookup else None)
+            if loose is not None:
+                rows = rows.unionByName(loose) if buckets.homes else loose
+        return for_batch.narrow(rows) if for_batch else rows
+
+    def stored(self, table: Table, missing_ok: bool = True) -> tuple[Buckets, DataFrame | None]:
+        """The table's buckets, and its loose rows if it may have any: given, replaced or appended ones."""
         dataset = self.dataset(table.name, table.file_format)
-        whole_rows = [version for version in current if version.kind in _WHOLE_ROWS]
-        changes = [version for version in current if version.kind not in _WHOLE_ROWS]
-
-        parts = [] if current[0].kind == "full" else [self._read_given(table, missing_ok=True)]
-        if whole_rows:
-            parts.append(dataset.load(whole_rows, table.schema))
-        rows = narrow(reduce(DataFrame.unionByName, parts))
-        return narrow(overlay(rows, self._changed_rows(table, changes), table.key)) if changes else rows
+        current = dataset.current()
+        base = current[0] if current and current[0].kind != "append" else None
+        parts = [] if base else [self._read_given(table, missing_ok or bool(current))]
+        if plain := [version for version in current if version.kind != "buckets"]:
+            is_csv = table.file_format == "csv"
+            parts.append(PLAIN_FORMS[table][1](self.spark, base.path) if is_csv else dataset.load(plain, table.schema))
+        return Buckets.at(base, dataset, table), reduce(DataFrame.unionByName, parts) if parts else None
+
+    def paths(self, table: Table) -> list[str]:
+        """The files and folders that hold a Parquet table's current rows."""
+        buckets, loose = self.stored(table)
+        return buckets.folders() + ([] if loose is None else list(map(unquote, loose.inputFiles())))
 
     def replace(self, table: Table, rows: DataFrame, *, tag: str = "", report: Figures | None = None) -> DataFrame:
         """Make the rows the whole table, in order if it is CSV. Further columns stay with this version only."""
@@ -94,20 +100,28 @@ class Workspace:
 
     def append(self, table: Table, rows: DataFrame, *, tag: str = "", report: Figures | None = None) -> DataFrame:
         """Add rows with new keys, as a rule without rewriting the stored ones."""
-        if self._pending(table, "append") >= MAX_PENDING_APPENDS:
-            self.replace(table, self.read(table), tag=f"{FOLDED}-{len(self.versions(table.name))}")
+        if len(self.dataset(table.name).current()) > MAX_PENDING_APPENDS:
+            self.arrange(table)
         return self._write(table.name, table.file_format, rows.select(table.columns), "append", tag, report)
 
     def upsert(self, table: Table, rows: DataFrame, *, tag: str = "") -> None:
-        """Add or replace rows by the table's key, as a rule without rewriting the others.
+        """Add or replace rows by the table's key. Only their buckets are rewritten, once the table is in buckets.
 
         A CSV table is always written whole, because people open it.
         """
         rows = rows.select(table.columns)
-        if table.file_format == "csv" or self._pending(table, "upsert") >= MAX_PENDING_UPSERTS:
-            self.replace(table, overlay(self.read(table), rows, table.key), tag=tag)
-        else:
-            self._write(table.name, table.file_format, rows, "upsert", tag, None)
+        if table.file_format == "csv":
+            others = self.read(table).join(rows.select(table.key), table.key, "left_anti")
+            self.replace(table, rows.unionByName(others), tag=tag)
+        elif not self.dataset(table.name).tagged(tag):
+            buckets, loose = self.stored(table)
+            buckets.write(rows, loose, tag)
+
+    def arrange(self, table: Table) -> None:
+        """Move the table's loose rows into their buckets, so that reading some keys no longer scans them."""
+        buckets, loose = self.stored(table)
+        if loose is not None:
+            buckets.write(None, loose)
 
     def save(
         self,
@@ -132,18 +146,16 @@ class Workspace:
         log.info("%s: %s", name, text)
         files.write_text(self.spark, f"{self.out_dir}/reports/{name}/{time.time_ns()}.json", text)
 
-    def _current_versions(self, table: Table) -> list[Version]:
-        versions = self.versions(table.name)
-        last_full = max((version.number for version in versions if version.kind == "full"), default=0)
-        return [version for version in versions if version.number >= last_full]
-
-    def _changed_rows(self, table: Table, changes: Sequence[Version]) -> DataFrame:
-        rows = self.dataset(table.name, table.file_format).load(changes, table.schema)
-        # Version folders sort by their number.
-        return last_per_key(rows, [table.key], ["_metadata.file_path"]) if len(changes) > 1 else rows
+    def stream_starts(self, name: str, stream: str = "*") -> list[int]:
+        """The version of a table from which each stream over it began, 0 for the given one."""
+        return [int(basename(note)) for note in files.find(self.spark, f"{self.out_dir}/streams/{name}/{stream}/*")]
 
-    def _pending(self, table: Table, kind: str) -> int:
-        return sum(version.kind == kind for version in self._current_versions(table))
+    def insist_on_stream_start(self, stream: str, name: str, version: int) -> None:
+        """A stream can't take back rows, so it refuses to go on once its table has been replaced."""
+        if not (noted := self.stream_starts(name, stream)):
+            files.write_text(self.spark, f"{self.out_dir}/streams/{name}/{stream}/{version}", "")
+        elif noted != [version]:
+            raise JobError(f"{name} was replaced after the stream began; start again with a new output folder")
 
     def _read_given(self, table: Table, missing_ok: bool) -> DataFrame:
         path = f"{self.data_dir}/{table.name}.parquet"
@@ -176,8 +188,3 @@ class Workspace:
         elif version is None:
             version = dataset.write(rows, kind, tag, partition_by)
         return dataset.load([version], rows.schema)
-
-
-def overlay(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The rows, with those that share a unique key with a changed row replaced by it."""
-    return rows.join(changes.select(key), key, "left_anti").unionByName(changes).select(rows.columns)

@@ -33,7 +33,7 @@ from tests.support.tables import at, land, load, written_parquet
 STREAMS = [
     (stream_ingest_responses, tables.LISTING_RESPONSES, "ingested_cards"),
     (stream_run_metrics, tables.SCRAPING_LOGS, "run_metrics"),
-    (stream_queue_state, tables.SCRAPING_LOGS, "applied_log_rows"),
+    (stream_queue_state, tables.SCRAPING_LOGS, "/city_queue/"),
     (stream_venue_status, tables.VENUE_PROFILES, "/venue_status/"),
     (stream_failure_alerts, tables.RUN_LOG_LINES, "/failure_alerts/"),
 ]

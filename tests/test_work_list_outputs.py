@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from gleanery.catalog import equivalent_sql
 from gleanery.errors import JobError
@@ -96,16 +97,19 @@ def test_the_rewritten_work_list_keeps_its_order_and_can_be_edited_by_hand(spark
 
 
 @pytest.mark.parametrize(
-    ("job", "state", "log"),
-    [(replay_queue_transitions, CITY_QUEUE, SCRAPING_LOGS), (apply_run_log_to_tracker, CITY_TRACKER, RUN_LOG_LINES)],
+    ("job", "state", "log", "last_write"),
+    [
+        (replay_queue_transitions, CITY_QUEUE, SCRAPING_LOGS, "/city_queue/"),
+        (apply_run_log_to_tracker, CITY_TRACKER, RUN_LOG_LINES, "/replayed_"),
+    ],
 )
 def test_a_log_row_is_replayed_once_across_stops_and_reruns(
-    spark, odd_dir, tmp_path, out_dir, stop_at, job, state, log
+    spark, odd_dir, tmp_path, out_dir, stop_at, job, state, log, last_write
 ):
     rows = sorted(load(odd_dir, log), key=lambda row: row[log.key])
     land(tmp_path, state, load(odd_dir, state))
-    stop_at("/replayed_")
-    with pytest.raises(InterruptedError):
+    stop_at(last_write)
+    with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test"):
         job(spark, land(tmp_path, log, rows[:150]), out_dir)
     land(tmp_path, log, rows[150:])
     for _ in range(2):

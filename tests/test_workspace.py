@@ -1,8 +1,9 @@
 """Versioned tables, plain input files and the shared folder."""
 
-import re
+from hashlib import md5
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -11,7 +12,7 @@ from gleanery.errors import JobError, MissingTableError
 from gleanery.operators.joins import KeyedBatch
 from gleanery.session import CHECKPOINT_SETTING, PARTITIONS_SETTING, changed_settings, shared_folder, size_shuffles
 from gleanery.settings import SITE_URL
-from gleanery.sources import tables
+from gleanery.sources import buckets, tables
 from gleanery.workspace import Workspace
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import final_plan, frame
@@ -43,47 +44,53 @@ def test_changes_overlay_the_given_table(spark, workspace):
     assert len(load(workspace.data_dir, NOTES)) == 2
 
 
-def test_many_upserts_are_folded_into_a_whole_version(spark, workspace, monkeypatch):
-    monkeypatch.setattr(workspace_module, "MAX_PENDING_UPSERTS", 2)
-    for number in range(4):
-        workspace.upsert(NOTES, notes(spark, str(number), 2, 10 + number))
-    assert [version.kind for version in workspace.versions(NOTES.name)] == ["upsert", "upsert", "full", "upsert"]
-    assert current(workspace) == [(1, "given"), (2, "3"), (10, "0"), (11, "1"), (12, "2"), (13, "3")]
+def bytes_of(paths):
+    return sum(Path(urlsplit(path).path).stat().st_size for path in paths)
 
 
-def test_upserts_are_folded_by_their_number_whatever_the_size_of_the_table(spark, workspace, monkeypatch):
-    monkeypatch.setattr(workspace_module, "MAX_PENDING_UPSERTS", 2)
-    large = spark.range(5_000).selectExpr("id", "md5(string(id)) as note")
-    expected = dict(workspace.replace(NOTES, large).collect())
-    for number in (0, 1, 2, 2, 3, 4, 5):
-        changed = notes(spark, str(number), 2, 10 + number, 9_000 + number)
+def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, workspace):
+    expected = dict(workspace.replace(NOTES, spark.range(5_000).selectExpr("id", "md5(string(id)) as note")).collect())
+    for number in (0, 1, 2, 2):
+        changed = notes(spark, str(number), 2, 9_000 + number)
         workspace.upsert(NOTES, changed, tag=f"step-{number}")
         expected |= dict(changed.collect())
-    kinds = [version.kind for version in workspace.versions(NOTES.name)]
-    assert kinds == ["full", "upsert", "upsert", "full", "upsert", "upsert", "full"]
+    written = [len(list(Path(version.path).glob("bucket=*"))) for version in workspace.versions(NOTES.name)]
+    assert written == [0, buckets.FEWEST_BUCKETS, 2, 2]
     assert current(workspace) == sorted(expected.items())
 
 
-def test_a_stored_version_of_merged_changes_is_read_as_changes(spark, workspace):
-    workspace.dataset(NOTES.name).write(notes(spark, "merged", 2, 3), "merged")
-    workspace.upsert(NOTES, notes(spark, "later", 3))
-    assert current(workspace) == [(1, "given"), (2, "merged"), (3, "later")]
+def test_a_key_costs_the_same_bytes_in_a_table_ten_times_as_large(spark, workspace, monkeypatch, many_partitions):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 400)
+    keys, costs = KeyedBatch(notes(spark, "batch", 1, 2), "id"), []
+    for size in (5_000, 50_000):
+        workspace.upsert(NOTES, spark.range(2, size).selectExpr("id", "md5(string(id)) as note"))
+        narrowed = workspace.read(NOTES, for_batch=keys)
+        assert sorted(narrowed.collect()) == [(1, "given"), (2, md5(b"2").hexdigest())]
+        assert "Exchange hashpartitioning" not in final_plan(narrowed)
+        costs.append(bytes_of(narrowed.inputFiles()))
+    assert costs[1] < 1.5 * costs[0] < bytes_of(workspace.read(NOTES).inputFiles()) / 30
 
 
-def test_a_small_batch_does_not_shuffle_a_table_that_has_changes(spark, workspace, many_partitions):
-    workspace.upsert(NOTES, notes(spark, "changed", 2, 3))
-    narrowed = workspace.read(NOTES, for_batch=KeyedBatch(notes(spark, "batch", 1, 2), "id"))
-    assert sorted(narrowed.collect()) == [(1, "given"), (2, "changed")]
-    above_the_table = final_plan(narrowed).split("FileScan")[0]
-    assert re.findall("Exchange hashpartitioning|LeftSemi", above_the_table)[-1] == "LeftSemi"
+def test_a_stopped_upsert_changes_no_bucket(spark, workspace, stop_at):
+    workspace.upsert(NOTES, notes(spark, "first", 2))
+    stop_at("notes")
+    with pytest.raises(InterruptedError):
+        workspace.upsert(NOTES, notes(spark, "lost", 1, 2, 3))
+    assert current(workspace) == [(1, "given"), (2, "first")]
+
+
+def test_versions_of_an_unknown_kind_are_refused(workspace):
+    Path(workspace.dataset(NOTES.name).path, "000001.upsert").mkdir(parents=True)
+    with pytest.raises(JobError, match="no version that this release can read"):
+        workspace.read(NOTES)
 
 
-def test_many_appends_are_folded_into_a_whole_version(spark, workspace, monkeypatch):
+def test_many_appends_are_gathered_into_buckets(spark, workspace, monkeypatch):
     monkeypatch.setattr(workspace_module, "MAX_PENDING_APPENDS", 2)
-    for number in (3, 4, 4, 5):
+    for number in (3, 4, 4, 5, 6):
         workspace.append(NOTES, notes(spark, "new", number), tag=f"step-{number}")
-    assert [version.kind for version in workspace.versions(NOTES.name)] == ["append", "append", "full", "append"]
-    assert [row_id for row_id, _ in current(workspace)] == [1, 2, 3, 4, 5]
+    assert [version.kind for version in workspace.versions(NOTES.name)] == [*["append"] * 3, "buckets", "append"]
+    assert [row_id for row_id, _ in current(workspace)] == [1, 2, 3, 4, 5, 6]
 
 
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, workspace, stop_at):
