@@ -11,6 +11,8 @@ alternatives bind tighter than descendants.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,15 +25,19 @@ from gleanery.functions.text import SPACE, strip, swap
 _TAG = "<[^>]*+>"
 
 
-def document(html: ColumnLike) -> Column:
+def document(html: ColumnLike, numbered: Collection[str] = ()) -> Column:
     """Prepare raw markup for searching; null stays null. This is the only step that runs in Python.
 
-    Spark can't call it from within a lambda, so apply it to a column.
+    Spark can't call it from within a lambda, so apply it to a column. The elements with one of the ``numbered``
+    names get a :func:`place_in_group`.
     """
 
     @F.arrow_udf("string")
     def tidy_markup(pages: pa.Array) -> pa.Array:
-        return pa.array(tidying.tidy(pages.to_pylist()), pa.string())
+        tidied = tidying.tidy(pages.to_pylist())
+        if numbered:
+            tidied = [page and tidying.with_places(page, numbered) for page in tidied]
+        return pa.array(tidied, pa.string())
 
     return tidy_markup(html)
 
@@ -91,6 +97,17 @@ def attribute(element: ColumnLike, name: str) -> Column:
     return F.get(F.transform(_all(element, rf'\A{patterns.attribute_start(name)}([^"]*+)'), _unescaped), 0)
 
 
+def tag_name(element: ColumnLike) -> Column:
+    """The element's name, in lower case."""
+    return F.regexp_extract(element, r"\A<\d++ ([^ >]++)", 1)
+
+
+def place_in_group(element: ColumnLike) -> tuple[Column, Column]:
+    """Among the elements that :func:`document` has numbered: the number of its parent, and its own in that."""
+    group, position = (F.regexp_extract(element, rf'{tidying.PLACE}="(\d++) (\d++)', number) for number in (1, 2))
+    return group.cast("int"), position.cast("int")
+
+
 def hrefs(node: ColumnLike) -> Column:
     """The decoded targets of all links, in document order."""
     links = _search(node, "a[href]", rf'{patterns.attribute_start("href")}([^"]*+")')

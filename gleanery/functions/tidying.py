@@ -11,13 +11,16 @@ from __future__ import annotations
 import html
 import html.entities
 import re
+from collections.abc import Collection
+
+from gleanery.functions.nesting import IGNORED, Tree
 
 # '&' comes first when escaping and last when decoding.
 ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
 # At the end of a value, '=' would pass for the start of another.
 LAST_EQUALS = "&#61;"
-# The attribute that holds a script's code. No page can use this name.
-CODE = "#code"
+# The attributes that hold a script's code and an item's place. No page can use these names.
+CODE, PLACE = "#code", "#place"
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -33,42 +36,50 @@ _NAME = re.compile(r"[\w:.-]+")
 _REFERENCE = re.compile(r"&#?\w++[;=]?", re.A)
 _HUGE_REFERENCE = re.compile(r"&#0*+[0-9]{8,};?")
 _LEADING_ZEROS = re.compile(r"(?<=&#)0+(?=[0-9])")
+_TIDY_TAG = re.compile(r"<(/?)\d++ ([^ >]++)")
 
 
 def tidy(pages: list[str | None]) -> list[str | None]:
-    """Each page in the searchable form; null stays null.
-
-    An end tag also closes the elements that are still open inside it, and the end of the page closes all.
-    """
+    """Each page in the searchable form; null stays null. Elements end as :mod:`gleanery.functions.nesting` says."""
     known_tokens: dict[str, tuple[str, str, str, str | None]] = {}
 
     def tidy_page(page: str) -> str:
-        pieces = _TOKEN.split(page)
-        out, stack, open_counts = ["<!>", _text(pieces[0])], [], {}
+        pieces, tree = _TOKEN.split(page), Tree()
+        tree.text(IGNORED + _text(pieces[0]))
         for token, text in zip(pieces[1::3], pieces[3::3]):
             name, markers, attributes, rest = known_tokens.get(token) or known_tokens.setdefault(token, _read(token))
-            if attributes and rest is None:
-                out.append(f"{markers}<{len(stack)} {name}{attributes}")
-                stack.append(name)
-                open_counts[name] = open_counts.get(name, 0) + 1
-            elif attributes:
-                out.append(f"{markers}<{len(stack)} {name}{attributes}{rest}</{len(stack)} {name}>")
-            elif open_counts.get(name):
-                closed = None
-                while closed != name:
-                    closed = stack.pop()
-                    open_counts[closed] -= 1
-                    out.append(f"</{len(stack)} {closed}>")
+            if attributes:
+                tree.start(name, markers, attributes, rest)
             else:
-                out.append("<!>")
+                tree.end(name)
             if text:
-                out.append(_text(text))
-        out += (f"</{depth} {stack[depth]}>" for depth in reversed(range(len(stack))))
-        return "".join(out)
+                tree.text(_text(text))
+        return tree.finished()
 
     return [None if page is None else tidy_page(page) for page in pages]
 
 
+def with_places(page: str, names: Collection[str]) -> str:
+    """Give a tidy page's elements of these names a ``PLACE``: the number of their parent, and their own in it."""
+    open_groups, groups = [[0, 0]], 0
+
+    def visit(tag: re.Match) -> str:
+        nonlocal groups
+        if tag[1]:
+            open_groups.pop()
+            return tag[0]
+        parent = open_groups[-1]
+        open_groups.append([0, 0])
+        if tag[2] not in names:
+            return tag[0]
+        if not parent[0]:
+            parent[0] = groups = groups + 1
+        parent[1] += 1
+        return f'{tag[0]} {PLACE}="{parent[0]} {parent[1]}"'
+
+    return _TIDY_TAG.sub(visit, page)
+
+
 def _read(token: str) -> tuple[str, str, str, str | None]:
     """A token's name, and for a start tag its markers, its attributes with the '>', and its content if it is whole."""
     if not (tag := _TAG.fullmatch(token)):

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions import markup
-from gleanery.functions.expressions import named
+from gleanery.errors import JobError
+from gleanery.functions import markup, opening_hours
+from gleanery.functions.expressions import named, once
 from gleanery.operators import changes, venue_details
 from gleanery.sources.pages import read_pages
 from gleanery.workspace import Workspace
@@ -43,6 +46,32 @@ def weekly_hours(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return tables.select("url", *named(**venue_details.hours_by_day("hours")))
 
 
+def venue_open_status(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    weekday: str = "Friday",
+    time: str = "18:00",
+    closing_soon_minutes: int = 60,
+) -> DataFrame:
+    """Tell whether each venue is open, closing soon or closed at a local time of the week, and when that changes.
+
+    Periods that overlap or touch are one, also across midnight and the end of the week. Only hours that are written
+    as two times count, and a venue without any is left out.
+    """
+    clock = re.fullmatch(opening_hours.CLOCK_TIME, time)
+    if weekday.lower() not in opening_hours.WEEKDAYS or not clock:
+        raise JobError("name an English weekday and a time like 18:00")
+    day = opening_hours.WEEKDAYS.index(weekday.lower())
+    minute = day * opening_hours.DAY_MINUTES + 60 * int(clock[1]) + int(clock[2])
+
+    pages = read_pages(Workspace(spark, data_dir, out_dir), "venue")
+    venues = venue_details.read_newest(pages, weekly=opening_hours.periods(venue_details.hours_rows("page")))
+    status = once(opening_hours.status_at("weekly", minute, closing_soon_minutes))
+    return venues.where("size(weekly) > 0").withColumn("status", status).select("url", "status.*")
+
+
 def menu_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the dishes that were added, removed or repriced between consecutive fetches of a venue's page."""
     pages = read_pages(Workspace(spark, data_dir, out_dir), "venue")

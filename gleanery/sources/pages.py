@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gleanery.functions import markup
 from gleanery.functions.expressions import once
 from gleanery.session import spread
-from gleanery.sources.tables import SITE_PAGES
+from gleanery.sources.tables import REDESIGNED_PAGES, SITE_PAGES
 from gleanery.workspace import Workspace
 
 
@@ -21,3 +21,12 @@ def read_raw_pages(workspace: Workspace, *kinds: str) -> DataFrame:
 def read_pages(workspace: Workspace, *kinds: str) -> DataFrame:
     """Like :func:`read_raw_pages`, with the markup prepared for searching as ``page``."""
     return read_raw_pages(workspace, *kinds).withColumn("page", once(markup.document("html")))
+
+
+def read_all_pages(workspace: Workspace) -> DataFrame:
+    """``page_id`` and ``html`` of the site's pages and of any redesigned ones, with their table as ``source``."""
+    site, redesigned = (
+        workspace.read(table, missing_ok=is_optional).select(F.lit(table.name).alias("source"), "page_id", "html")
+        for table, is_optional in ((SITE_PAGES, False), (REDESIGNED_PAGES, True))
+    )
+    return site.union(redesigned)

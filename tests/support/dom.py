@@ -7,6 +7,13 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+BLOCKS = {
+    *"address article aside blockquote dd div dl dt figure footer form h1 h2 h3 h4 h5 h6 header hr li main".split(),
+    *"nav ol p pre section table ul".split(),
+}
+# Each part of a table with the chain of elements that holds it there.
+TABLE_CHAINS = {"caption": [], "thead": [], "tbody": [], "tr": ["tbody"], "td": ["tbody", "tr"], "th": ["tbody", "tr"]}
+WALLS = {"table", "caption", "td", "th"}
 
 
 @dataclass(eq=False)
@@ -87,6 +94,14 @@ class _TreeBuilder(HTMLParser):
         self.root = self.current = Element("#root", {})
 
     def handle_starttag(self, tag, attrs):
+        if tag in TABLE_CHAINS and not self._enter_table(TABLE_CHAINS[tag]):
+            return self.handle_comment("")
+        if tag in ("li", "dd", "dt"):
+            self._leave({"li"} if tag == "li" else {"dd", "dt"}, (BLOCKS | WALLS) - {"address", "div", "p"})
+        if tag in BLOCKS:
+            self._leave({"p"}, WALLS)
+        if tag == self.current.tag == "a":
+            self._leave({"a"}, set())
         element = Element(tag, {name: value or "" for name, value in reversed(attrs)}, self.current)
         self.current.children.append(element)
         if tag not in VOID_TAGS:
@@ -94,11 +109,32 @@ class _TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag):
         self.handle_comment("")
+        if tag == "table" or tag in TABLE_CHAINS:
+            self._leave({tag}, {"table"})
+        else:
+            self._leave({tag}, WALLS | ({"ol", "ul"} if tag == "li" else set() if tag in BLOCKS else BLOCKS))
+
+    def _open_elements(self) -> Iterator[Element]:
         element = self.current
-        while element and element.tag != tag:
+        while element:
+            yield element
             element = element.parent
-        if element:
-            self.current = element.parent
+
+    def _leave(self, tags, walls):
+        met = next((element for element in self._open_elements() if element.tag in tags or element.tag in walls), None)
+        if met and met.tag in tags:
+            self.current = met.parent
+
+    def _enter_table(self, chain):
+        path = list(self._open_elements())
+        tags = [element.tag.replace("thead", "tbody") for element in path]
+        if "table" in tags:
+            path, tags = (each[tags.index("table") :: -1] for each in (path, tags))
+            kept = max(length for length in range(len(chain) + 1) if tags[1 : length + 1] == chain[:length])
+            self.current = path[kept]
+            for implied in chain[kept:]:
+                self.handle_starttag(implied, [])
+        return "table" in tags
 
     def handle_comment(self, data):
         self.current.children.append(Element("#break", {}))

@@ -6,6 +6,7 @@ import json
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import batched, pairwise
 from operator import itemgetter
@@ -16,7 +17,9 @@ from gleanery.settings import AS_OF, SITE_URL
 from gleanery.sources.tables import (
     CITY_QUEUE,
     LISTING_RESPONSES,
+    REDESIGNED_PAGES,
     RESTAURANTS,
+    SCRAPE_CALLS,
     SCRAPED_VENUES,
     SITE_PAGES,
     VENUE_PROFILES,
@@ -574,6 +577,67 @@ def weekly_hours(data_dir):
             yield {"url": url} | {name: ", ".join(found) or None for name, found in values.items()}
 
 
+@model
+def venue_open_status(data_dir, now=4 * 1_440 + 18 * 60, margin=60):
+    days = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
+    for url, tree in venue_trees(data_dir).items():
+        is_open = [False] * 10_080
+        for row in tree.select(".hours-table, .operating-hours tr"):
+            day, value = row.text_of("th", default="").lower(), row.text_of("td", default="")
+            times = re.fullmatch(r"([0-9]{1,2}):([0-5][0-9])[-–]([0-9]{1,2}):([0-5][0-9])", value)
+            if day in days and times and max(int(times[1]), int(times[3])) < 24:
+                start, end = 60 * int(times[1]) + int(times[2]), 60 * int(times[3]) + int(times[4])
+                for minute in range(start, end if end > start else end + 1_440):
+                    is_open[(days.index(day) * 1_440 + minute - now) % 10_080] = True
+        if any(is_open):
+            change = None if all(is_open) else is_open.index(not is_open[0])
+            status = "closed" if not is_open[0] else "closing_soon" if change and change <= margin else "open_now"
+            yield {"url": url, "current_status": status, "minutes_to_change": change, "weekly_minutes": sum(is_open)}
+
+
+@model
+def list_items_and_cells(data_dir):
+    for table in (SITE_PAGES, REDESIGNED_PAGES):
+        for page in load(data_dir, table):
+            groups, sizes = {}, Counter()
+            for item_no, item in enumerate(parse(page["html"]).select("li, dt, dd, th, td"), 1):
+                sizes[item.parent] += 1
+                place = {"group_no": groups.setdefault(item.parent, len(groups) + 1), "position": sizes[item.parent]}
+                known_by = {"source": table.name, "page_id": page["page_id"], "item_no": item_no}
+                yield known_by | place | {"tag": item.tag, "item_text": item.text}
+
+
+def replayed_against_a_cache(calls: Iterable[dict]) -> Iterator[dict]:
+    day, stored = timedelta(hours=24), defaultdict(list)
+    for call in sorted(calls, key=itemgetter("called_at", "call_id")):
+        fresh = [entry for entry in stored[call["path"]] if call["called_at"] - day <= entry[0] <= call["called_at"]]
+        if call["path"] is None:
+            verdict = "invalid", None, None
+        elif fresh:
+            verdict = "hit", max(fresh)[1], max(fresh)[0] + day
+        elif call["succeeded"] and call["finished_at"]:
+            verdict = "stored", None, call["finished_at"] + day
+            stored[call["path"]].append((call["finished_at"], call["call_id"]))
+        else:
+            verdict = "failed", None, None
+        yield pick(call, "call_id", "path") | dict(zip(("outcome", "served_by", "expires_at"), verdict))
+
+
+@model
+def cache_scrape_results(data_dir):
+    def member(text, kind, key):
+        try:
+            return typed(json.loads(text or ""), kind, key)
+        except ValueError:
+            return None
+
+    def read(call):
+        path = (member(call["request_json"], str, "url") or "").replace("|", "/").removeprefix(SITE_URL).strip("/")
+        return call | {"path": path or None, "succeeded": member(call["result_json"], bool, "success")}
+
+    return replayed_against_a_cache({call["call_id"]: read(call) for call in load(data_dir, SCRAPE_CALLS)}.values())
+
+
 def dishes(tree: Element) -> Iterator[dict]:
     for item in tree.select(".menu-item, .dish-item"):
         price_text = item.text_of(".price, .menu-price")
