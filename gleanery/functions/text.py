@@ -37,9 +37,14 @@ def mentions(text: ColumnLike, pattern: str, *, literal: bool = False) -> Column
 
     The pattern is a regular expression unless ``literal`` is set.
     """
+    return holds(F.rlike(text, F.lit(in_any_case(pattern, literal=literal))))
+
+
+def in_any_case(pattern: str, *, literal: bool = False) -> str:
+    """The regular expression by which :func:`mentions` searches."""
     if literal:
         pattern = r"\Q" + pattern.replace(r"\E", r"\E\\E\Q") + r"\E"
-    return holds(F.rlike(text, F.lit(f"(?iud){pattern}")))
+    return f"(?iud){pattern}"
 
 
 def extract(text: ColumnLike, pattern: str, group: int = 1) -> Column:

@@ -1,23 +1,29 @@
 """The exact nearest neighbours on the globe, without pairing all venues of a city.
 
 Places are points in space, so neither the poles nor the 180th meridian are special. Grids of cubes halve
-from level to level. The counts of sites in a place's own cubes tell how far it has to look at most, and it
-then meets only the sites in the few cubes of that size around it.
+from level to level. The counts of sites in a place's own cubes tell how far it has to look at most. From the few
+cubes of that size around it, it descends into the crowded ones, and drops every cube that is farther than enough
+others. So a place far from a cluster meets only the sites at the cluster's near edge.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.expressions import named, record
 from gleanery.operators.joins import attach
 from gleanery.operators.ordering import top_per_key
-from gleanery.session import materialize, materialize_and_measure, spread
+from gleanery.session import materialize, scratch_table
 
 EARTH_RADIUS_M = 6_371_000
 PLACE = ("latitude", "longitude")
+# A cube of more sites is searched as the cubes of a quarter of its side, down to a metre.
+CROWD = 16
 
+_FINER = 4
 # Distances that round to the same metre differ by less than this.
 _TIE_M = 1.01
 _AXES = ("x", "y", "z")
@@ -31,38 +37,64 @@ def nearest_sites(places: DataFrame, sites: DataFrame, count: int, within_m: int
     is searched once and offers only its first ``count`` sites.
     """
     sites = materialize(top_per_key(sites, PLACE, ["site"], count).select(*PLACE, "site", *_point()))
-    places, measured = materialize_and_measure(
-        _with_reach(places.select(*PLACE).distinct().select(*PLACE, *_point()), sites, count, within_m),
-        sides=F.collect_set("side"),
-    )
-    around = spread(places)
-    for axis in _AXES:
-        low, high = (F.floor((F.col(axis) + sign * F.col("reach")) / F.col("side")) for sign in (-1, 1))
-        around = around.withColumn(f"cube_{axis}", F.explode(F.sequence(low, high)))
-
-    offered = _in_cubes(sites, measured["sides"]).select(*_CUBE, "site", F.struct(*_AXES).alias("other"))
+    searched = cubes_to_search(places.select(*PLACE).distinct().select(*PLACE, *_point()), sites, count, within_m)
+    sides = searched.agg(F.collect_set("side")).first()[0]
+    offered = _in_cubes(sites, sides).select(*_CUBE, "site", F.struct(*_AXES).alias("other"))
     chord = _length([F.col(axis) - F.col(f"other.{axis}") for axis in _AXES])
     metres = F.floor(2 * EARTH_RADIUS_M * F.asin(F.least(chord / (2 * EARTH_RADIUS_M), F.lit(1.0))) + 0.5).cast("int")
-    met = attach(around, offered, _CUBE, "inner").where(chord <= F.col("reach"))
+    met = attach(searched, offered, _CUBE, "inner").where(chord <= F.col("reach"))
     near = met.select(*PLACE, "site", metres.alias("distance_m")).where(F.col("distance_m") <= within_m)
     return top_per_key(near, PLACE, ["distance_m", "site"], count)
 
 
-def _with_reach(places: DataFrame, sites: DataFrame, count: int, within_m: int) -> DataFrame:
-    """Add a ``reach`` that holds ``count`` sites and all that tie with them, and the ``side`` of cubes to search."""
-    sides = [1 << level for level in range(within_m.bit_length())]
+def cubes_to_search(places: DataFrame, sites: DataFrame, count: int, within_m: int) -> DataFrame:
+    """Each place with its ``reach``, and the cubes that may hold its nearest sites, with their number of ``sites``."""
+    sides = [1 << level for level in range((within_m + 2).bit_length() + 1)]
     bounds = [record(low=F.min(axis), high=F.max(axis)).alias(f"box_{axis}") for axis in _AXES]
-    boxes = _in_cubes(sites, sides).groupBy(*_CUBE).agg(F.count("*").alias("sites"), *bounds)
-    boxes = boxes.where(F.col("sites") >= count)
-    to_far_corner = [F.expr(f"greatest({axis} - box_{axis}.low, box_{axis}.high - {axis})") for axis in _AXES]
-    reach = F.least(F.min(_length(to_far_corner)), F.lit(within_m)) + _TIE_M
+    cubes = scratch_table(_in_cubes(sites, sides).groupBy(*_CUBE).agg(F.count("*").alias("sites"), *bounds))
+    parent = [F.col("side") * _FINER, *(F.floor(F.col(name) / _FINER) for name in _CUBE[1:])]
+    children = cubes.select(*parent, F.struct("*")).toDF(*_CUBE, "child")
+
+    around = _with_reach(places, cubes.where(F.col("sites") >= count), sides, within_m)
+    for axis in _AXES:
+        low, high = (F.floor((F.col(axis) + sign * F.col("reach")) / F.col("side")) for sign in (-1, 1))
+        around = around.withColumn(f"cube_{axis}", F.explode(F.sequence(low, high)))
+
+    is_crowded, place = (F.col("sites") > CROWD) & (F.col("side") >= _FINER), [*places.columns, "reach"]
+    pairs, settled = attach(around, cubes, _CUBE, "inner"), []
+    while True:
+        goes_on = F.bool_or(is_crowded).over(Window.partitionBy(*PLACE))
+        pairs = scratch_table(_within_reach(pairs, count).withColumn("goes_on", goes_on))
+        settled.append(pairs.where("not goes_on").select(*place, *_CUBE, "sites"))
+        if (pairs := pairs.where("goes_on").drop("goes_on")).isEmpty():
+            return reduce(DataFrame.union, settled)
+        finer = attach(pairs.where(is_crowded), children, _CUBE, "inner").select(*place, "child.*")
+        pairs = pairs.where(~is_crowded).unionByName(finer)
+
+
+def _with_reach(places: DataFrame, full_cubes: DataFrame, sides: list[int], within_m: int) -> DataFrame:
+    """Add a ``reach`` that holds one of its own full cubes and all ties, and the ``side`` of cubes to start from."""
+    reach = F.least(F.min(_to_far_corner()), F.lit(within_m)) + _TIE_M
     return (
-        attach(_in_cubes(places, sides), boxes, _CUBE)
+        attach(_in_cubes(places, sides), full_cubes, _CUBE)
         .groupBy(*places.columns)
         .agg(*named(reach=reach, side=F.pow(2, F.round(F.log2(reach))).cast("int")))
     )
 
 
+def _within_reach(pairs: DataFrame, count: int) -> DataFrame:
+    """Shorten each place's reach to where its cubes must hold ``count`` sites, and drop the cubes beyond that."""
+    place = Window.partitionBy(*PLACE)
+    counted = pairs.withColumn("far", _to_far_corner()).withColumn("held", F.sum("sites").over(place.orderBy("far")))
+    enough = F.min(F.when(F.col("held") >= count, F.col("far"))).over(place) + _TIE_M
+    near = _length([F.expr(f"greatest(box_{axis}.low - {axis}, {axis} - box_{axis}.high, 0)") for axis in _AXES])
+    return counted.withColumn("reach", F.least("reach", enough)).where(near <= F.col("reach")).drop("far", "held")
+
+
+def _to_far_corner() -> Column:
+    return _length([F.expr(f"greatest({axis} - box_{axis}.low, box_{axis}.high - {axis})") for axis in _AXES])
+
+
 def _in_cubes(points: DataFrame, sides: list[int]) -> DataFrame:
     levels = points.withColumn("side", F.explode_outer(F.lit(sides).cast("array<int>")))
     return levels.withColumns({f"cube_{axis}": F.floor(F.col(axis) / F.col("side")) for axis in _AXES})

@@ -1,19 +1,107 @@
-"""Regular expressions that users give."""
+"""Matching names against a table of regular expressions, through an index of the patterns' literal parts.
+
+A match must contain the plain text that its pattern demands. So each pattern is indexed under three letters of
+that text, those that the fewest names have, and is tried only on these names. The plan is the same for any number
+of patterns. One that demands no text is tried on every distinct name.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gleanery.errors import JobError
+from gleanery.functions.expressions import ColumnLike, let, or_else
+from gleanery.functions.text import in_any_case
+from gleanery.operators.joins import attach, broadcast_if_few
+from gleanery.session import materialize
+
+_GRAM = 3
+_TOKEN = re.compile(
+    r"\\(?P<escaped>[^0-9A-Za-z])|(?P<repeat>(?:[?*+]|\{[0-9,]+\})[?+]?)"
+    r"|(?P<other>\\[AbBdDsSwWzZ]|\[\^?+(?:[^\[\]\\]|\\[^Qc])+\]|\((?:\?(?:[:=!>]|<[=!])|(?!\?))|[|).^$])"
+    r"|(?P<unknown>[\\\[({])|(?P<plain>.)",
+    re.S,
+)
+
+
+def pattern_table(spark: SparkSession, patterns: Sequence[str], *, literal: bool = False) -> DataFrame:
+    """The patterns, which are regular expressions unless ``literal``, as ``pattern_no, pattern, regex, demands``.
+
+    One that the executors couldn't compile is refused before a job has written anything.
+    """
+    if not literal:
+        check_patterns(spark, patterns)
+    demands = [[[pattern]] if literal else demanded_texts(pattern) for pattern in patterns]
+    columns = {
+        "pattern_no": pa.array(range(len(patterns)), pa.int32()),
+        "pattern": pa.array(patterns, pa.string()),
+        "regex": pa.array([in_any_case(pattern, literal=literal) for pattern in patterns], pa.string()),
+        "demands": pa.array(demands, pa.list_(pa.list_(pa.string()))),
+    }
+    return materialize(spark.createDataFrame(pa.table(columns)))
 
 
 def check_patterns(spark: SparkSession, patterns: Sequence[str]) -> None:
-    """Refuse a pattern that the executors couldn't compile, before a job has written anything."""
+    """Refuse a pattern that the executors couldn't compile."""
+    compile_pattern = spark._jvm.java.util.regex.Pattern.compile
     for pattern in patterns:
         try:
-            spark._jvm.java.util.regex.Pattern.compile(pattern)
+            compile_pattern(pattern)
         except IllegalArgumentException as error:
             raise JobError(f"{pattern!r} is not a valid regular expression") from error
+
+
+def demanded_texts(pattern: str) -> list[list[str]]:
+    """For each outer alternative of a regular expression, texts that all its matches contain, if only the empty one.
+
+    Only plain characters outside any group count. A pattern with rarer syntax is taken to demand nothing.
+    """
+    alternatives, depth = [[""]], 0
+    for token in _TOKEN.finditer(pattern):
+        texts, character = alternatives[-1], token["plain"] or token["escaped"]
+        if token["unknown"]:
+            return [[""]]
+        if character and not depth:
+            texts[-1] += character
+        elif token[0] == "|" and not depth:
+            alternatives.append([""])
+        else:
+            texts[-1:] = [texts[-1][:-1] if token["repeat"] else texts[-1], ""]
+            depth += token[0].startswith("(") - (token[0] == ")")
+    return [list(filter(None, texts)) or [""] for texts in alternatives]
+
+
+def candidates(names: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The pairs of a distinct ``name`` and a ``pattern_no`` with its ``regex`` that the index lets through."""
+    lengths = (_grams("name", F.lit(length)) for length in range(_GRAM + 1))
+    grams = names.select("name", F.explode(F.array_distinct(F.concat(*lengths))).alias("gram"))
+    demands = patterns.select("pattern_no", "regex", F.posexplode("demands").alias("alternative", "texts"))
+    demands = demands.withColumn("text", F.explode("texts"))
+    options = demands.withColumn("gram", F.explode(_grams("text", F.least(F.length("text"), F.lit(_GRAM)))))
+    rarest = F.min_by("gram", F.struct(or_else("count", 0), "gram")).alias("gram")
+    index = attach(options, grams.groupBy("gram").count(), ["gram"]).groupBy("pattern_no", "regex", "alternative")
+    pairs = attach(grams, broadcast_if_few(index.agg(rarest)), ["gram"], "inner")
+    return pairs.select("name", "pattern_no", "regex")
+
+
+def matches(names: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Each ``name``, once, with the ``pattern_no`` of every row of a :func:`pattern_table` that finds it."""
+    tried = candidates(names.select("name").dropna().distinct(), patterns)
+    return tried.where(F.rlike("name", "regex")).select("name", "pattern_no").distinct()
+
+
+def _grams(text: ColumnLike, length: Column) -> Column:
+    """All stretches of so many characters. Characters that match one another in any case become the same."""
+    folded = F.transform(F.split(text, ""), lambda character: F.upper(F.lower(character).substr(1, 1)).substr(1, 1))
+
+    def stretches(letters: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(letters) - length + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.array_join(F.slice(letters, start, length), ""))
+
+    return let(folded, stretches)

@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from gleanery.errors import JobError
 from gleanery.functions.expressions import holds
-from gleanery.functions.text import mentions
 from gleanery.operators import tracker
 from gleanery.operators.edits import set_where
-from gleanery.operators.joins import flag_known
-from gleanery.operators.patterns import check_patterns
+from gleanery.operators.joins import attach, flag_known
+from gleanery.operators.patterns import matches, pattern_table
 from gleanery.plans.replays import REPLAYED_LOG_LINES, apply_once
 from gleanery.session import materialize
 from gleanery.settings import TRIGGER_PATTERNS
-from gleanery.sources import run_log
+from gleanery.sources import files, run_log
 from gleanery.sources.config import read_config
 from gleanery.sources.tables import CITY_TRACKER, RUN_LOG_LINES
 from gleanery.workspace import Workspace
@@ -29,28 +28,31 @@ def trigger_cities_by_pattern(
     out_dir: str | None = None,
     *,
     patterns: Sequence[str] = TRIGGER_PATTERNS,
+    pattern_file: str | None = None,
     status: str = "pending",
     literal: bool = False,
 ) -> DataFrame:
     """Give a status, and no retries, to the cities whose name contains one of the patterns in any case.
 
-    The patterns are regular expressions unless ``literal`` is set. The report names those that find
-    nothing, and counts a city once for each pattern that finds it.
+    The patterns, or instead the lines of ``pattern_file``, are regular expressions unless ``literal`` is set.
+    The report names those that find nothing, and counts a city once for each pattern that finds it.
     """
+    if pattern_file:
+        patterns = list(filter(None, files.read_text(spark, pattern_file).splitlines()))
     if not patterns:
         raise JobError("name at least one pattern")
-    if not literal:
-        check_patterns(spark, patterns)
-    workspace = Workspace(spark, data_dir, out_dir)
-    hits = [mentions("city", pattern, literal=literal) for pattern in patterns]
-    cities = workspace.read(CITY_TRACKER).withColumn("matches", sum(hit.cast("int") for hit in hits))
+    wanted, workspace = pattern_table(spark, patterns, literal=literal), Workspace(spark, data_dir, out_dir)
+    listed = workspace.read(CITY_TRACKER)
+    found = materialize(matches(listed.selectExpr("city as name"), wanted))
+    counts = found.groupBy(F.col("name").alias("city")).agg(F.count("*").cast("int").alias("matches"))
+    cities = attach(listed, counts, ["city"]).fillna({"matches": 0})
     cities = set_where(cities, F.col("matches") > 0, trigger_status=status, retry_count=0)
 
-    counts = cities.agg(*map(F.count_if, hits)).first()
-    if any(counts):
-        workspace.replace(CITY_TRACKER, cities.drop("matches"))
-    unmatched = [pattern for pattern, count in zip(patterns, counts) if not count]
-    workspace.report("triggered_cities", {"updates": sum(counts), "patterns_without_match": unmatched})
+    updates = cities.agg(F.sum("matches")).first()[0] or 0
+    if updates:
+        workspace.replace(CITY_TRACKER, cities.select(CITY_TRACKER.columns))
+    unmatched = [row.pattern for row in sorted(wanted.join(found, "pattern_no", "left_anti").collect())]
+    workspace.report("triggered_cities", {"updates": updates, "patterns_without_match": unmatched})
     return cities.select("row_no", "city", "trigger_status", "retry_count", "matches")
 
 
