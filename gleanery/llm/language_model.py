@@ -10,7 +10,7 @@ probabilities add up to one.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.expressions import named
 from gleanery.llm.arrays import as_lists, offsets_of
+from gleanery.llm.corpus import ids_and_texts
 from gleanery.llm.maxent import SYMBOLS, WIDTH, MaxEnt, leaves_of
 from gleanery.llm.vectors import sum_over_tasks
 from gleanery.llm.words import Words, by_bytes, mix
@@ -31,6 +32,10 @@ SMOOTHING = 0.1
 _END = 0
 _OWN_SYMBOLS = SYMBOLS // 2
 _TOKENS_PER_COUNT = 1 << 21
+# A task sends counts for all weights, which is worth it only for many tokens. Its work stays bounded all the same.
+_FEWEST_TASK_TOKENS, _MOST_TASK_TOKENS = 1 << 17, 1 << 22
+# Each step learns from so many times the texts of the one before: common features settle early, rare ones need more.
+_SHARE_GROWTH = 1.6
 
 
 @dataclass(frozen=True)
@@ -60,19 +65,19 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, *, exchanges: int = 3, lexicon_size: int = 1 << 19, hash_size: int = 1 << 22
+    docs: DataFrame, *, steps: int = 6, lexicon_size: int = 1 << 19, hash_size: int = 1 << 22
 ) -> LanguageModel:
     """Learn from every token of every row; a null text is empty, and a repeated row counts each time.
 
-    The texts are dealt into ``exchanges`` shares. For each, all tasks descend from the same weights over
-    their rows, and then average their updates. ``lexicon_size`` bounds the counts that are sent to the
-    tasks and changes no score; the last digits of scores do depend on how the rows are partitioned.
+    A hash of id and text deals the rows into a share for each of the ``steps``. Tasks compute the gradient of their
+    part of a share at the same weights, and the sum moves these. So neither the partitioning nor the number of cores
+    changes the model, beyond rounding. ``lexicon_size`` bounds the counts that tasks are sent and changes no score.
 
     The leaves and the weights of word features grow with the vocabulary, each up to about ``hash_size``, as
     every task holds them. In a larger vocabulary no word is left out, but more of them collide.
     """
-    texts = spread(docs.select("text"))
-    counted = texts.mapInArrow(_count_tokens, "token long, ending long, count long")
+    texts = _in_shares(docs, steps)
+    counted = texts.select("text").mapInArrow(_count_tokens, "token long, ending long, count long")
     vocabulary = scratch_table(counted.groupBy("token", "ending").agg(F.sum("count").alias("count")))
     common, rare = _split_vocabulary(vocabulary, max(lexicon_size, _OWN_SYMBOLS))
     lexicon = Lexicon(pd.Index(common["token"].to_numpy()), common["count"].to_numpy())
@@ -86,11 +91,11 @@ def train_language_model(
     own = Lexicon(lexicon.tokens[:_OWN_SYMBOLS], lexicon.counts[:_OWN_SYMBOLS])
     masses = _leaf_masses(vocabulary, own, sizes)
 
-    maxent = MaxEnt.untrained(masses, _count_bigrams(texts, own), sizes, places // WIDTH)
-    # Every task sends all its weights, so there is only one for each core.
-    texts = texts.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
-    for share in range(exchanges):
-        maxent = _descend(texts.where(F.pmod(F.xxhash64("text"), F.lit(exchanges)) == share), own, maxent)
+    maxent = MaxEnt.untrained(masses, _count_bigrams(_in_tasks(texts, train_tokens), own), sizes, places // WIDTH)
+    evidence = np.zeros_like(maxent.factors)
+    for number, share in enumerate(_shares(steps)):
+        rows = _in_tasks(texts.where(F.col("share") == number), share * train_tokens)
+        maxent.step(_gradient(rows, own, maxent), evidence)
     return LanguageModel(lexicon, rare, masses, maxent, train_tokens, distinct_tokens)
 
 
@@ -140,6 +145,25 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return partial.join(rare, "row", "left").fillna(0, ["n_rare", "rare_logs"]).select("doc_id", "n_tokens", *scores)
 
 
+def _shares(steps: int) -> np.ndarray:
+    sizes = _SHARE_GROWTH ** np.arange(steps)
+    return sizes / sizes.sum()
+
+
+def _in_shares(docs: DataFrame, steps: int) -> DataFrame:
+    """Each ``text`` with its ``seed``, stored by ``share`` so that a step reads only its own."""
+    seeded = spread(ids_and_texts(docs)).select("text", F.xxhash64("doc_id", "text").alias("seed"))
+    draw = F.pmod("seed", F.lit(1 << 32)) / (1 << 32)
+    share = sum(((draw >= end).cast("int") for end in _shares(steps).cumsum()[:-1].tolist()), F.lit(0))
+    return scratch_table(seeded.withColumn("share", share), partition_by=["share"])
+
+
+def _in_tasks(texts: DataFrame, tokens: float) -> DataFrame:
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(tokens / _MOST_TASK_TOKENS, min(cores, tokens / _FEWEST_TASK_TOKENS), 1)
+    return texts.coalesce(int(np.ceil(tasks)))
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts' tokens as 64-bit hashes, the shared symbol of each, and the number of tokens of each text."""
     words = Words.of(texts)
@@ -213,18 +237,18 @@ def _count_bigrams(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
     return sum_over_tasks(texts, count, (SYMBOLS, SYMBOLS), np.float32)
 
 
-def _descend(texts: DataFrame, lexicon: Lexicon, start: MaxEnt) -> MaxEnt:
-    """Let every task learn from its rows, and move each row of weights by their mean update, weighted by visits."""
+def _gradient(texts: DataFrame, lexicon: Lexicon, maxent: MaxEnt) -> np.ndarray:
+    """The :meth:`MaxEnt.tally` of all these texts. The weights, which ``hash_size`` bounds, are sent for just that."""
+    weights, shape = texts.sparkSession.sparkContext.broadcast(vars(maxent)), (2, *maxent.factors.shape)
 
-    def updates(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        local = replace(start, factors=start.factors.copy(), visits=start.visits.copy())
+    def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        model, counts = MaxEnt(**weights.value), np.zeros(shape, np.int32)
         for batch in by_bytes(batches):
             tokens, _, symbols, lengths = lexicon.read(batch["text"])
-            local.learn(symbols, lengths, tokens)
-        visits = (local.visits - start.visits).astype(np.float32)[:, None]
-        return np.hstack([np.log(local.factors / start.factors) * visits, visits, visits > 0])
-
-    sums = sum_over_tasks(texts, updates, (len(start.factors), WIDTH + 2), np.float32)
-    steps, visits, tasks = np.hsplit(sums, [WIDTH, WIDTH + 1])
-    factors = start.factors * np.exp(steps / np.maximum(visits, 1))
-    return replace(start, factors=factors, visits=start.visits + (visits / np.maximum(tasks, 1)).ravel())
+            model.tally(counts, symbols, lengths, tokens, batch["seed"].to_numpy())
+        return counts
+
+    try:
+        return sum_over_tasks(texts, tally, shape, np.float32)
+    finally:
+        weights.destroy()

@@ -14,21 +14,23 @@ from dataclasses import dataclass
 import numpy as np
 
 from gleanery.llm.arrays import expand, offsets_of
+from gleanery.llm.words import mix
 
 WIDTH = 32
 SYMBOLS = WIDTH * WIDTH
 
-# A feature is the words at these distances back: two n-grams and three skip-grams.
-_WORD_TEMPLATES = ((1,), (1, 2), (2,), (3, 4), (5, 6))
-# Their symbols, or only their classes, help to choose the next symbol after words that were seldom seen.
-_TEMPLATES = (("symbol", (1,)), ("class", (1, 2)), ("symbol", (2,)), ("class", (3, 4)), ("class", (5, 6)))
-_ROW_BITS = 12
-_COARSE_ROWS = 2 * len(_TEMPLATES) << _ROW_BITS
-_LEAST_WORD_ROWS = len(_WORD_TEMPLATES) << _ROW_BITS
-
-_BATCH_TOKENS = 4_096
-# A row's learning rate is _RATE / (_PATIENCE + its visits), so its weights tend to a running mean.
-_RATE, _PATIENCE = 12.0, 80.0
+# A feature is the words at these distances back, or only their symbols or their classes, which also help after words
+# that were seldom seen. Classes and symbols are chosen by all features, and leaves by the last ones alone.
+COARSE_TEMPLATES = (("symbol", (1,)), ("symbol", (2,)), ("class", (3, 4)), ("class", (5, 6)))
+WORD_TEMPLATES = (("word", (1, 2)), ("word", (1,)), ("word", (2,)))
+LEAF_TEMPLATES = 2
+
+_COARSE_ROWS = 1 << 13
+_BATCH_TOKENS, _BATCH_LEAVES = 1 << 12, 1 << 17
+# A weight starts as if so many observations had confirmed it, and a step keeps this share of the earlier ones.
+_PRIOR_EVIDENCE, _MEMORY = 4.0, 0.5
+# All features of a softmax correct the same error at once, so each goes only this part of the way.
+_STRIDE = 0.28
 _RUNNING_SUMS = np.tril(np.ones((WIDTH, WIDTH), np.float32))
 _LEAST_ODDS, _GREATEST_ODDS = np.exp(np.float32([-60, 20]))
 _GOLDEN = np.uint32(0x9E3779B1)
@@ -39,7 +41,8 @@ class MaxEnt:
     """``slots`` gives each symbol its class times 32 plus its place there.
 
     ``sizes`` gives each symbol its number of leaves. Biases and weights are kept as their exponentials, ``priors``
-    and ``factors``, so a softmax takes only products. With all factors at 1 it is a unigram model.
+    and ``factors``, so a softmax takes only products. With all factors at 1 it is a unigram model. Each
+    template has rows of its own.
 
     ``words`` are the tokens' signed 64-bit hashes; without them, each symbol is one word.
     """
@@ -48,7 +51,6 @@ class MaxEnt:
     sizes: np.ndarray
     priors: np.ndarray
     factors: np.ndarray
-    visits: np.ndarray
 
     @classmethod
     def untrained(
@@ -57,79 +59,94 @@ class MaxEnt:
         """Start from each leaf's positive mass, with classes of symbols that have similar neighbours."""
         sizes = np.ones(SYMBOLS, np.int64) if sizes is None else sizes
         members = np.array(_bisect(np.arange(SYMBOLS), _neighbourhoods(bigrams))).reshape(WIDTH, WIDTH)
-        totals = np.add.reduceat(masses, offsets_of(sizes)[:-1])[members]
+        firsts = offsets_of(sizes)[:-1]
+        totals = np.add.reduceat(masses, firsts)[members]
         odds = np.vstack([totals.sum(axis=1), totals, np.zeros((_forks(sizes).sum(), WIDTH))])
-        for leaves, nodes, choices in _paths(sizes, *expand(sizes)):
-            np.add.at(odds, (nodes, choices), masses[leaves])
+        for start in range(0, len(masses), _BATCH_LEAVES):
+            leaves = np.arange(start, min(start + _BATCH_LEAVES, len(masses)))
+            symbols = np.searchsorted(firsts, leaves, "right") - 1
+            for passing, nodes, choices in _paths(sizes, symbols, leaves - firsts[symbols]):
+                np.add.at(odds, (nodes, choices), masses[start + passing])
         priors = (odds / odds.sum(axis=1, keepdims=True)).astype(np.float32)
-        slots, rows = np.argsort(members.ravel()).astype(np.uint32), _COARSE_ROWS + max(word_rows, _LEAST_WORD_ROWS)
-        return cls(slots, sizes, priors, np.ones((rows, WIDTH), np.float32), np.zeros(rows))
+        rows = len(COARSE_TEMPLATES) * _COARSE_ROWS + max(word_rows, len(WORD_TEMPLATES) * _COARSE_ROWS)
+        return cls(np.argsort(members.ravel()).astype(np.uint32), sizes, priors, np.ones((rows, WIDTH), np.float32))
 
     def log10_probabilities(
         self, symbols: np.ndarray, lengths: np.ndarray, words: np.ndarray | None = None
     ) -> np.ndarray:
         """For texts of these lengths, one after the other: each token's leaf's probability after those before it."""
         total = np.ones(len(symbols))
-        for tokens, nodes, rows, choices in self._batches(symbols, lengths, words, np.arange(len(symbols))):
+        for tokens, nodes, rows, choices in self.softmaxes(symbols, lengths, words):
             odds = self._odds(nodes, rows)
             total[tokens] *= odds.take(np.arange(0, odds.size, WIDTH) + choices) / (odds @ _RUNNING_SUMS[-1])
         return np.log10(total)
 
-    def learn(self, symbols: np.ndarray, lengths: np.ndarray, words: np.ndarray | None = None) -> None:
-        """Take a step up the likelihood's gradient for each batch of these tokens, changing the factors in place.
+    def tally(
+        self, counts: np.ndarray, symbols: np.ndarray, lengths: np.ndarray, words: np.ndarray | None, seeds: np.ndarray
+    ) -> None:
+        """Add the two halves of the likelihood's gradient to ``counts``: each weight's true and expected choices.
 
-        The gradient is the true choice less the expected one. A choice drawn from the model stands in for
-        that expectation without bias, so a token changes two weights of a row instead of all.
+        A choice drawn from the model stands in for the expectation without bias, so a token counts in two places of
+        a row instead of all. The draws follow from each text's seed, so the sums don't depend on who computes them.
         """
-        random = np.random.default_rng(len(symbols))
-        # Unpickled arrays have dtype objects of their own, with which add.at is ten times slower.
-        flat, visits = self.factors.ravel().view(np.float32), self.visits.view(np.float64)
-        for tokens, nodes, rows, choices in self._batches(symbols, lengths, words, random.permutation(len(symbols))):
+        owners, places = expand(lengths)
+        noise = mix(seeds.view(np.uint64)[owners] + places.view(np.uint64)).astype(np.uint32)
+        true, expected = counts.reshape(2, -1)
+        for tokens, nodes, rows, choices in self.softmaxes(symbols, lengths, words):
+            noise[tokens] = draws = (noise[tokens] ^ noise[tokens] >> 15) * _GOLDEN
             running = _RUNNING_SUMS @ self._odds(nodes, rows).T
-            drawn = (running[:-1] <= running[-1] * random.random(len(tokens), np.float32)).sum(axis=0, dtype=np.uint8)
-            np.add.at(visits, rows.ravel(), 1.0)
-            steps, firsts = np.exp(_RATE / (_PATIENCE + visits.take(rows.ravel()).astype(np.float32))), rows * WIDTH
-            np.multiply.at(flat, (firsts + choices).ravel(), steps)
-            np.divide.at(flat, (firsts + drawn).ravel(), steps)
+            drawn = (running[:-1] <= running[-1] * (draws.astype(np.float32) / 2**32)).sum(axis=0, dtype=np.uint8)
+            firsts = rows * WIDTH
+            np.add.at(true, (firsts + choices).ravel(), counts.dtype.type(1))
+            np.add.at(expected, (firsts + drawn).ravel(), counts.dtype.type(1))
 
-    def _odds(self, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        odds = self.priors.take(nodes, axis=0)
-        with np.errstate(over="ignore"):
-            for touched in rows:
-                odds *= self.factors.take(touched, axis=0)
-        return odds.clip(_LEAST_ODDS, _GREATEST_ODDS, out=odds)
+    def step(self, counts: np.ndarray, evidence: np.ndarray) -> None:
+        """Move the weights in place along the gradient in the summed ``counts``, scaled as by Newton's method.
+
+        A weight's curvature is its expected count, plus the ``evidence`` from earlier steps, which this one adds to.
+        """
+        counts += evidence + _PRIOR_EVIDENCE
+        true, expected = counts
+        np.multiply(true - _PRIOR_EVIDENCE, _MEMORY, out=evidence)
+        true /= expected
+        np.multiply(self.factors, np.power(true, _STRIDE, out=true), out=self.factors)
 
-    def _batches(
-        self, symbols: np.ndarray, lengths: np.ndarray, words: np.ndarray | None, order: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, ...]]:
+    def softmaxes(self, symbols: np.ndarray, lengths: np.ndarray, words: np.ndarray | None) -> Iterator[tuple]:
         """For each batch of tokens and each factor: the tokens, their softmax, their weight rows and their choice."""
         words = symbols if words is None else words
         slots, places = self.slots[symbols], expand(lengths)[1]
         units = {"symbol": 1 + slots, "class": 1 + slots // WIDTH, "word": 1 + (words ^ words >> 32).astype(np.uint32)}
-        templates = [*_TEMPLATES, *(("word", distances) for distances in _WORD_TEMPLATES)]
+        templates = COARSE_TEMPLATES + WORD_TEMPLATES
         features = np.zeros((len(templates), len(slots)), np.uint32)
         for feature, (unit, distances) in zip(features, templates):
             for distance in distances:
                 feature[:] = (feature + np.roll(units[unit], distance) * (places >= distance)) * _GOLDEN
                 feature ^= feature >> 15
 
-        regions = np.arange(2 * len(_TEMPLATES)).reshape(2, -1, 1) << _ROW_BITS
-        region_rows = np.int64((len(self.factors) - _COARSE_ROWS) // len(_WORD_TEMPLATES))
-        word_regions = _COARSE_ROWS + region_rows * np.arange(len(_WORD_TEMPLATES))[:, None]
-
-        def word_rows(history: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-            return word_regions + ((history + nodes.astype(np.uint32)) * _GOLDEN * region_rows >> 32)
-
-        for start in range(0, len(order), _BATCH_TOKENS):
-            tokens = order[start : start + _BATCH_TOKENS]
-            (coarse, history), chosen = np.split(features.take(tokens, axis=1), [len(_TEMPLATES)]), slots.take(tokens)
-            classes, members = chosen // WIDTH, chosen & WIDTH - 1
-            for region, nodes, choices in zip(regions, [np.zeros_like(classes), 1 + classes], [classes, members]):
-                coarse_rows = region + ((coarse + nodes) * _GOLDEN >> 32 - _ROW_BITS)
-                yield tokens, nodes, np.vstack([coarse_rows, word_rows(history, nodes)]), choices
-            targets = symbols.take(tokens)
-            for deeper, nodes, choices in _paths(self.sizes, targets, words.take(tokens) % self.sizes.take(targets)):
-                yield tokens.take(deeper), nodes, word_rows(history.take(deeper, axis=1), nodes), choices
+        word_rows = (len(self.factors) - len(COARSE_TEMPLATES) * _COARSE_ROWS) // len(WORD_TEMPLATES)
+        spans = np.array([_COARSE_ROWS] * len(COARSE_TEMPLATES) + [word_rows] * len(WORD_TEMPLATES))
+        firsts, spans = offsets_of(spans)[:-1, None], spans[:, None]
+
+        def rows(history: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+            hashes = (history + nodes.astype(np.uint32)) * _GOLDEN
+            return firsts[-len(history) :] + (hashes * spans[-len(history) :] >> 32)
+
+        for start in range(0, len(slots), _BATCH_TOKENS):
+            tokens = slice(start, start + _BATCH_TOKENS)
+            classes, members = slots[tokens] // WIDTH, slots[tokens] & WIDTH - 1
+            for nodes, choices in [(np.zeros_like(classes), classes), (1 + classes, members)]:
+                yield tokens, nodes, rows(features[:, tokens], nodes), choices
+        for level in _paths(self.sizes, symbols, words % self.sizes.take(symbols)):
+            for start in range(0, len(level[0]), _BATCH_TOKENS):
+                tokens, nodes, choices = (column[start : start + _BATCH_TOKENS] for column in level)
+                yield tokens, nodes, rows(features[-LEAF_TEMPLATES:].take(tokens, axis=1), nodes), choices
+
+    def _odds(self, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        odds = self.priors.take(nodes, axis=0)
+        with np.errstate(over="ignore"):
+            for touched in rows:
+                odds *= self.factors.take(touched, axis=0)
+        return odds.clip(_LEAST_ODDS, _GREATEST_ODDS, out=odds)
 
 
 def leaves_of(sizes: np.ndarray, symbols: np.ndarray, words: np.ndarray) -> np.ndarray:

@@ -6,15 +6,16 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gleanery.llm import queries
+from gleanery.llm import language_model, maxent, queries
 from gleanery.llm.arrays import expand
 from gleanery.llm.language_model import score_documents, train_language_model
 from gleanery.llm.linear import fit_hinge_loss
 from gleanery.llm.maxent import SYMBOLS, MaxEnt
-from gleanery.llm.quality import keep_accepted, train_quality_model
+from gleanery.llm.quality import keep_accepted, ngram_indicators, train_quality_model
 from tests.llm.support import VOCABULARY, ascii_words, documents, in_order, odd_rows, prose, tuples
 
 
@@ -30,6 +31,40 @@ def unigram_figures(rows, training_texts):
     return counts.total(), [(*row[:3], pytest.approx(row[3])) for row in in_order(figures)]
 
 
+def learn(model, symbols, words=None):
+    counts = np.zeros((2, *model.factors.shape), np.float32)
+    model.tally(counts, symbols, np.array([len(symbols)]), words, np.array([0]))
+    model.step(counts, np.zeros_like(model.factors))
+
+
+def plain_score(model, counts, text):
+    """The model's log10 probability of a text, token by token, from logits that are added up one feature at a time."""
+    tokens, _, symbols, _ = (column.tolist() for column in model.lexicon.read(pa.array([text])))
+    slots, sizes = model.maxent.slots[symbols].tolist(), model.maxent.sizes.tolist()
+    units = {"symbol": slots, "class": [slot // 32 for slot in slots], "word": [each ^ each >> 32 for each in tokens]}
+    templates, total = maxent.COARSE_TEMPLATES + maxent.WORD_TEMPLATES, 0.0
+    assert len(model.maxent.factors) == 8_192 * len(templates) and max(sizes) == 32
+
+    def row(number, place, node):
+        (unit, distances), feature = templates[number], 0
+        for distance in distances:
+            feature = (feature + (units[unit][place - distance] + 1 if place >= distance else 0)) * 0x9E3779B1 % 2**32
+            feature ^= feature >> 15
+        return 8_192 * number + (feature + node) * 0x9E3779B1 % 2**32 * 8_192 // 2**32
+
+    for place, (word, token, symbol, slot) in enumerate(zip([*ascii_words(text), None], tokens, symbols, slots)):
+        everything, leaf = range(len(templates)), token % sizes[symbol]
+        choices = [(0, slot // 32, everything), (1 + slot // 32, slot % 32, everything)]
+        if sizes[symbol] > 1:
+            choices.append((33 + sizes[:symbol].count(32), leaf, everything[-maxent.LEAF_TEMPLATES :]))
+        for node, choice, features in choices:
+            factors = [model.maxent.factors[row(number, place, node)] for number in features]
+            logits = np.log(np.array([model.maxent.priors[node], *factors], float)).sum(axis=0)
+            total += math.log10(math.exp(logits[choice]) / np.exp(logits).sum())
+        total += math.log10((counts[word] + 0.1) / model.masses[sum(sizes[:symbol]) + leaf])
+    return total
+
+
 def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, quality int")
 
@@ -41,18 +76,29 @@ def test_the_language_model_beats_its_exact_baseline_on_held_out_texts(spark, sa
     assert [(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in scored] == expected
     assert {row.train_tokens for row in scored} == {tokens}
     held_out = [row for row in scored if row.held_out]
-    assert sum(row.score - row.base_score for row in held_out) > 0.3 * sum(row.n_tokens for row in held_out)
+    assert sum(row.score - row.base_score for row in held_out) > 0.45 * sum(row.n_tokens for row in held_out)
 
 
 def test_odd_rows_are_counted_exactly_also_beyond_the_lexicon(spark):
     training, rows = odd_rows(), [*odd_rows(), (50, "Never SEEN " + VOCABULARY[0].upper())]
-    model = train_language_model(documents(spark, training), exchanges=1, lexicon_size=600)
+    model = train_language_model(documents(spark, training), steps=1, lexicon_size=600)
     scored = score_documents(documents(spark, rows), model)
     assert len(model.lexicon.counts) <= 600 < model.rare.count()
     assert tuples(scored.drop("score")) == unigram_figures(rows, [text for _, text in training])[1]
     assert all(-math.inf < score < 0 for score, in tuples(scored, "score"))
 
 
+def test_scores_are_those_of_a_plain_softmax_however_many_tasks_learn(spark, monkeypatch):
+    rows = [(doc_id, " ".join(map(str, Random(doc_id).choices(range(1_000), k=60)))) for doc_id in range(150)]
+    probes = [*rows[:3], (200, ""), (201, f"never seen {rows[0][1]}")]
+    counts = Counter(token for _, text in rows for token in [*ascii_words(text), None])
+    alone = train_language_model(documents(spark, rows, partitions=1), steps=2)
+    monkeypatch.setattr(language_model, "_MOST_TASK_TOKENS", 100)
+    together = train_language_model(documents(spark, rows, partitions=32), steps=2)
+    expected = [(doc_id, pytest.approx(plain_score(alone, counts, text), rel=1e-5)) for doc_id, text in probes]
+    assert tuples(score_documents(documents(spark, probes), together), "doc_id", "score") == expected
+
+
 def test_word_order_is_learnt_also_across_a_gap(spark):
     random = Random(14)
 
@@ -85,14 +131,14 @@ def test_the_probabilities_of_the_next_word_add_up_to_one():
     probes = symbols[texts], np.full(len(words), 2), words[texts]
     assert 10 ** model.log10_probabilities(*probes)[1::2] == pytest.approx(masses / masses.sum(), 1e-4)
     seen = random.integers(2_950, 3_050, 20_000)
-    model.learn(symbols[seen], np.array([20_000]), words[seen])
+    learn(model, symbols[seen], words[seen])
     assert (10 ** model.log10_probabilities(*probes)[1::2]).sum() == pytest.approx(1, 1e-4)
 
 
 def test_the_probabilities_of_the_next_symbol_add_up_to_one():
     random = np.random.default_rng(15)
     model = MaxEnt.untrained(random.random(SYMBOLS) + 0.1, random.poisson(1, (SYMBOLS, SYMBOLS)))
-    model.learn(random.integers(0, 50, 20_000), np.array([20_000]))
+    learn(model, random.integers(0, 50, 20_000))
     texts = np.column_stack([np.tile([3, 1, 4], (SYMBOLS, 1)), np.arange(SYMBOLS)])
     assert (10 ** model.log10_probabilities(texts.ravel(), np.full(SYMBOLS, 4))[3::4]).sum() == pytest.approx(1, 1e-4)
 
@@ -101,7 +147,7 @@ def test_long_runs_of_one_symbol_leave_every_probability_finite():
     random = np.random.default_rng(19)
     model = MaxEnt.untrained(np.ones(SYMBOLS), random.poisson(1, (SYMBOLS, SYMBOLS)))
     for symbol in [7, 8, 900, 7] * 3:
-        model.learn(np.full(20_000, symbol), np.array([20_000]))
+        learn(model, np.full(20_000, symbol))
     assert np.isfinite(np.log(model.factors)).all()
     after_a_run = model.log10_probabilities(np.array([7] * 10 + [500]), np.array([11]))
     assert after_a_run[-2] == pytest.approx(0, abs=1e-3) and -np.inf < after_a_run[-1] < -4
@@ -123,6 +169,25 @@ def test_held_out_quality_is_predicted(spark, sample_dir):
         assert np.mean([row.predicted == quality for row in rows if row.quality == quality]) >= 0.94
 
 
+def test_the_ratios_equal_a_recount_and_held_out_labels_change_no_score(spark, tmp_path):
+    rows = [(doc_id, prose(Random(doc_id), 12) + " !!" * (doc_id % 3 == 0)) for doc_id in range(60)]
+    marks, scores = [(doc_id, int(doc_id % 3 > 0)) for doc_id, _ in rows], []
+    seen = [Counter(), Counter()]
+    for (_, text), (_, quality) in zip(rows, marks):
+        seen[quality].update(ngram_indicators(pa.array([text]))[1].tolist())
+    features = sorted(seen[0] | seen[1])
+    recounted = [math.log((seen[1][each] / 40 + 4 / 60) / (seen[0][each] / 20 + 4 / 60)) for each in features]
+    model = train_quality_model(documents(spark, rows), labels(spark, marks))
+    assert model.ratios[features] == pytest.approx(recounted, abs=1e-5) and not np.delete(model.ratios, features).any()
+
+    for flip in (0, 1):
+        flipped = [(doc_id, mark ^ flip * (zlib.crc32(str(doc_id).encode()) % 4 == 2)) for doc_id, mark in marks]
+        documents(spark, rows).write.parquet(f"{tmp_path}/{flip}/documents.parquet")
+        labels(spark, flipped).write.parquet(f"{tmp_path}/{flip}/labels.parquet")
+        scores.append(tuples(queries.quality_classifier(spark, f"{tmp_path}/{flip}")))
+    assert scores[0] == scores[1] and flipped != marks
+
+
 def test_dual_coordinate_descent_finds_the_widest_margin():
     rows = [(np.array([0]), np.float32([value])) for value in (0.5, 3, -0.5, -2)]
     weights, bias = fit_hinge_loss(rows, np.array([1, 1, -1, -1]), 1, cost=100, tolerance=1e-5, max_epochs=500)
