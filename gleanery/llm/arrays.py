@@ -40,7 +40,7 @@ def is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return np.searchsorted(ordered, values, "right") > np.searchsorted(ordered, values)
 
 
-def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """The lists as an Arrow column."""
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 

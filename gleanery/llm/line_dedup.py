@@ -1,133 +1,77 @@
 """Removing passages of whole lines that occur more than once in a corpus.
 
-Every two lines that follow one another, with any blank lines between them, are a chunk, and so is every long
-line alone. Chunks overlap and don't depend on the lines around them, so those of a repeated passage cover it
-from its first line to its last. Only their hashes, rolled over the hashes of the lines, are shuffled to find
-suspects, and only the suspects' bytes to confirm them.
+Only the hashes of the content-defined :mod:`~gleanery.llm.line_chunks` are shuffled to find those that repeat. A
+repeated chunk is extended over the neighbouring lines that repeat with it, and goes if that makes a whole passage
+and its bytes equal those of the earlier occurrence. Only such bytes are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.functions.expressions import holds, let, named, or_else, record
-from gleanery.llm.arrays import expand
+from gleanery.functions.expressions import holds, let, named, or_else
 from gleanery.llm.corpus import keyed_rows, row_key
+from gleanery.llm.line_chunks import MIN_WORDS, line_chunks
 from gleanery.llm.sparse_joins import attach_sparse
-from gleanery.llm.words import ODD, by_bytes, joined_bytes, mix, span_hashes
 from gleanery.operators.joins import attach
-from gleanery.session import materialize, materialize_and_measure, spread
+from gleanery.operators.ordering import earlier_rows
+from gleanery.session import materialize, materialize_and_measure, scratch_table
 
-# A line of this many words is a passage by itself.
-LONG_LINE_WORDS = 50
+_PLACE = ["key", "start", "length"]
 
-_PLACE = "key struct<doc_id long, text_hash long>, start long, length long"
-_CHUNKS = f"{_PLACE}, line long, n_lines long, hash long"
-_SPAN = ("start", "length", "line", "n_lines")
 
+def remove_repeated_chunks(docs: DataFrame, *, min_words: int = MIN_WORDS) -> DataFrame:
+    """Every row, with its ``text`` rid of the runs of lines that occur earlier, and the ``removed`` spans.
 
-def line_chunks(docs: DataFrame) -> DataFrame:
-    """The overlapping chunks of all texts: ``key, start, length, line, n_lines, hash``, with lines numbered from 0.
-
-    Places are in UTF-8 bytes from 0. Every line counts with a line feed, also a text's last one.
-    """
-    return spread(docs.select(*named(key=row_key(docs), text=docs["text"]))).mapInArrow(_chunk, _CHUNKS)
-
-
-def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Every row, with its ``text`` rid of the chunks that occur earlier in the corpus, and the ``removed`` spans.
-
-    The occurrence with the smallest id, and in it the earliest, stays; a null id comes first. Rows with the
-    same id and text are one document and get the same result. Chunks that overlap or touch go as one span.
-    A short line goes only together with a neighbour, and a blank one only inside a passage. Null and empty
-    texts stay as they are. ``removed`` replaces a column of that name.
+    A run goes if it has ``min_words`` words, on however few lines, and occurs byte for byte in a document with a
+    smaller id or wholly before it in its own; a null id comes first. Shorter repeats stay, such as closing braces or
+    the answers of a form, and a blank line goes only inside a run. Rows with the same id and text are one document
+    and get the same result. Null and empty texts stay as they are. ``removed`` replaces a column of that name.
     """
-    chunks = materialize(line_chunks(docs))
+    chunks = scratch_table(line_chunks(docs, min_words).select("key", "hash", "passages"))
     repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
-    suspects = materialize(attach(chunks, repeated, ["hash"], "inner"))
+    suspects = materialize(attach_sparse(chunks, repeated, ["hash"], "inner").select("key", F.inline("passages")))
+    copies = materialize(_copies(suspects))
 
-    texts = _with_spans(docs.select(*named(key=row_key(docs), text=docs["text"])), suspects, "inner")
-    passages = texts.select("key", F.inline(let(_terminated(F.col("text")), _contents)))
-    occurrences = passages.mapInArrow(_chunk_contents, f"{_PLACE}, content binary")
-    place = ["key", "start", "length"]
-    firsts = occurrences.groupBy("content").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
+    sources = copies.select("source", F.col("start") + F.col("shift"), "length")
+    texts = docs.select(*named(key=row_key(docs), text=docs["text"]))
+    compared = _with_spans(texts, copies.select(_PLACE).union(sources), "inner")
+    occurrences = compared.select("key", F.inline(let(_terminated(F.col("text")), _contents)))
+    firsts = occurrences.groupBy("content").agg(F.min(F.struct(*_PLACE)).alias("first")).select("first.*")
+    confirmed = _united(attach(copies, firsts, _PLACE, "left_anti"), ["key"]).drop("line")
 
-    rows = _with_spans(keyed_rows(docs), attach(suspects, firsts, place, "left_anti"), "left")
+    rows = _with_spans(keyed_rows(docs), confirmed, "left")
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(let(_terminated(F.col("row.text")), _remainder))
     changed = F.col("row").withField("text", text).withField("removed", F.coalesce("spans", F.array()))
     return rows.select(changed.alias("row")).select("row.*")
 
 
-def _chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_bytes(batches):
-        data, offsets = joined_bytes(batch["text"])
-        starts, ends, firsts, lasts = _cut(data, offsets)
-        owners, places = expand(np.diff(np.searchsorted(starts, offsets)))
-        hashes, lengths = span_hashes(data, starts, ends), ends[lasts] - starts[firsts]
-        columns = {
-            "key": batch["key"].take(owners[firsts]),
-            "start": starts[firsts] - offsets[owners[firsts]],
-            "length": lengths,
-            "line": places[firsts],
-            "n_lines": lasts - firsts + 1,
-            "hash": mix(hashes[firsts] * ODD + hashes[lasts] + lengths.view(np.uint64)).view(np.int64),
-        }
-        yield pa.record_batch(columns)
-
-
-def _chunk_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut passages into their chunks again. They are far fewer than those, and so cheaper to join to the texts."""
-    for batch in by_bytes(batches, "content"):
-        data, offsets = joined_bytes(batch["content"])
-        starts, ends, firsts, lasts = _cut(data, offsets)
-        starts, ends = starts[firsts], ends[lasts]
-        owners = np.searchsorted(offsets, starts, "right") - 1
-        columns = {
-            "key": batch["key"].take(owners),
-            "start": batch["start"].to_numpy()[owners] + starts - offsets[owners],
-            "length": ends - starts,
-            "content": pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary()),
-        }
-        yield pa.record_batch(columns)
-
-
-def _cut(data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Where each line of the joined texts starts and ends, and the first and the last line of each chunk."""
-    codes = np.frombuffer(data, np.uint8)
-    ends = np.flatnonzero(codes == ord("\n")) + 1
-    starts = np.concatenate([[0], ends[:-1]])
-    blank = (codes == 32) | ((codes >= 9) & (codes <= 13))
-    words = np.add.reduceat(blank[1:] & ~blank[:-1], starts)
-    filled, alone = np.flatnonzero(words), np.flatnonzero(words >= LONG_LINE_WORDS)
-    paired = np.flatnonzero(np.diff(np.searchsorted(offsets, starts[filled], "right")) == 0)
-    return starts, ends, np.concatenate([alone, filled[paired]]), np.concatenate([alone, filled[paired + 1]])
-
-
-def _with_spans(rows: DataFrame, chunks: DataFrame, how: str) -> DataFrame:
-    """Join what each document's chunks cover onto it, as ``spans`` in order."""
-    spans = chunks.groupBy("key").agg(F.sort_array(F.collect_set(F.struct(*_SPAN))).alias("spans"))
-    spans, measured = materialize_and_measure(_united(spans), total=or_else(F.sum(F.size("spans")), 0))
-    return attach_sparse(rows, spans, ["key"], how, measured["total"])
-
-
-def _united(spans: DataFrame) -> DataFrame:
-    """Make one span of all that overlap or touch. No chunk ends before the one before it, so neighbours tell."""
-
-    def touch(earlier: Column, later: Column) -> Column:
-        return holds(later.start <= earlier.start + earlier.length)
-
-    def from_to(first: Column, last: Column) -> Column:
-        length, n_lines = last.start + last.length - first.start, last.line + last.n_lines - first.line
-        return record(start=first.start, length=length, n_lines=n_lines)
-
-    firsts = F.filter("spans", lambda span, place: ~touch(F.get("spans", place - 1), span))
-    lasts = F.filter("spans", lambda span, place: ~touch(span, F.get("spans", place + 1)))
-    return spans.withColumn("spans", F.zip_with(firsts, lasts, from_to))
+def _copies(passages: DataFrame) -> DataFrame:
+    """The longest spans that, by their hashes, repeat one ``source`` document at one ``shift``."""
+    earliest = passages.groupBy("hash").agg(F.min(F.struct("key", "start")).alias("first"))
+    later = attach(passages, earliest, ["hash"], "inner").where("key != first.key or start >= first.start + length")
+    aligned = later.withColumns({"source": F.col("first.key"), "shift": F.col("first.start") - F.col("start")})
+    return _united(aligned.drop("first", "hash").distinct(), ["key", "source", "shift"])
+
+
+def _united(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Make one span of all with the same keys that overlap or touch."""
+    end, earlier = F.col("start") + F.col("length"), earlier_rows(keys, ["start", "length"])
+    runs = spans.withColumn("opens", ~holds(F.col("start") <= F.max(end).over(earlier)))
+    runs = runs.withColumn("run", F.count_if("opens").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+    lines = named(line=F.min("line"), n_lines=F.max(F.col("line") + F.col("n_lines")) - F.min("line"))
+    places = named(start=F.min("start"), length=F.max(end) - F.min("start"))
+    return runs.groupBy(*keys, "run").agg(*places, *lines).drop("run")
+
+
+def _with_spans(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Join each document's distinct ``spans`` onto it, in order."""
+    lists = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct(*spans.drop("key").columns))).alias("spans"))
+    lists, measured = materialize_and_measure(lists, total=or_else(F.sum(F.size("spans")), 0))
+    return attach_sparse(rows, lists, ["key"], how, measured["total"])
 
 
 def _terminated(text: Column) -> Column:
@@ -136,7 +80,7 @@ def _terminated(text: Column) -> Column:
 
 def _contents(data: Column) -> Column:
     """The bytes of each of the ``spans``."""
-    return F.transform("spans", lambda span: record(start=span.start, content=_bytes(data, span.start, span.length)))
+    return F.transform("spans", lambda span: span.withField("content", _bytes(data, span.start, span.length)))
 
 
 def _remainder(data: Column) -> Column:

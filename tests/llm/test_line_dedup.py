@@ -1,13 +1,17 @@
 """Repeated chunks of lines: planted passages, a brute-force comparison and a round trip."""
 
-from collections import defaultdict
+from itertools import pairwise
 from random import Random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from gleanery.llm import line_dedup, queries
-from gleanery.llm.line_dedup import line_chunks, remove_repeated_chunks
-from tests.llm.support import documents, in_order, odd_rows, prose, tuples
+from gleanery.llm.line_chunks import line_chunks
+from gleanery.llm.line_dedup import remove_repeated_chunks
+from gleanery.llm.words import ODD, mix, span_hashes
+from tests.llm.support import ascii_words, documents, in_order, odd_rows, prose, tuples
 
 
 def lines(random, count):
@@ -22,23 +26,68 @@ def planted():
     return passage, list(enumerate(map("\n".join, texts + [lines(random, 20) for _ in range(10)])))
 
 
-def brute_force(spark, rows):
-    """Walk through all chunks in order, comparing their bytes."""
-    data, seen, cuts = {doc_id: f"{text}\n".encode() for doc_id, text in rows}, set(), defaultdict(list)
-    for doc_id, start, length in tuples(line_chunks(documents(spark, rows)), "key.doc_id", "start", "length"):
-        if (content := data[doc_id][start : start + length]) in seen:
-            cuts[doc_id] += range(start, start + length)
-        seen.add(content)
-    return [
-        (doc_id, bytes(content[place] for place in sorted(set(range(len(content))) - set(cuts[doc_id]))).decode()[:-1])
-        for doc_id, content in data.items()
-    ]
+def passages_of(all_lines, min_words):
+    """The first and the last line of the shortest runs with enough words, from each line on and up to each."""
+    words, found = [len(ascii_words(line)) for line in all_lines], set()
+    for origin in (number for number, count in enumerate(words) if count):
+        for direction in (range(origin, len(words)), range(origin, -1, -1)):
+            total = 0
+            for number in direction:
+                if (total := total + words[number]) >= min_words:
+                    found.add((min(origin, number), max(origin, number)))
+                    break
+    return sorted(found)
+
+
+def brute_force(rows, min_words=50):
+    """Walk through all runs of lines in order and compare their texts, without any chunk or hash."""
+    first_seen, cleaned = {}, []
+    for doc_id, text in sorted(rows):
+        own, gone = text.split("\n"), set()
+        for first, last in passages_of(own, min_words):
+            if first_seen.setdefault(tuple(own[first : last + 1]), (doc_id, last)) < (doc_id, first):
+                gone.update(range(first, last + 1))
+        cleaned.append((doc_id, "\n".join(line for number, line in enumerate(own) if number not in gone)))
+    return cleaned
+
+
+def test_the_rolling_hash_chooses_few_boundaries_and_the_same_at_any_offset(spark):
+    def line_hash(line):
+        data = f"{line}\n".encode()
+        return span_hashes(data + b" " * 8, np.array([0]), np.array([len(data)]))
+
+    (passage, rows), expected = planted(), set()
+    for doc_id, text in rows:
+        hashes = list(map(line_hash, text.split("\n")))
+        rolling = [mix(one * ODD + other)[0] for one, other in pairwise(hashes)]
+        for first, last in passages_of(text.split("\n"), 50):
+            left, right = sorted(sorted(range(first, last), key=rolling.__getitem__)[:2])
+            expected.add((doc_id, left, right + 2 - left))
+    assert set(tuples(line_chunks(documents(spark, rows)), "key.doc_id", "line", "n_lines")) == expected
+    unshifted = {(line, n_lines) for doc_id, line, n_lines in expected if doc_id == 0}
+    assert len(unshifted) < len(passage) / 2
+    assert {(shift, line + shift, n_lines) for shift in range(40) for line, n_lines in unshifted} <= expected
+
+
+@pytest.mark.parametrize("min_words", [1, 9])
+def test_texts_of_few_different_lines_equal_brute_force(spark, min_words):
+    random, sayings = Random(7), ["", "la", "la", "so far", "one two three", prose(Random(8), 10)]
+    rows = [(doc_id, "\n".join(random.choices(sayings, k=random.randrange(30)))) for doc_id in range(60)]
+    cleaned = remove_repeated_chunks(documents(spark, rows), min_words=min_words)
+    assert tuples(cleaned, "doc_id", "text") == brute_force(rows, min_words)
+
+
+def test_short_repeats_stay_and_so_does_the_first_of_overlapping_ones(spark):
+    code = ["int f() {\n  if (a) {\n    x();\n  }\n}", "int g() {\n  while (b) {\n    y();\n  }\n}"]
+    whole = [*code, "Do you drink?\nYes\nNo", "Do you smoke?\nYes\nNo\nThanks", "la\nla\nla", "\n".join(["do"] * 99)]
+    cleaned = remove_repeated_chunks(documents(spark, list(enumerate([*whole, "\n".join(["re"] * 500)]))))
+    assert tuples(cleaned, "doc_id", "text") == list(enumerate([*whole, "\n".join(["re"] * 50)]))
 
 
 def test_a_passage_goes_at_any_offset_and_nothing_else_does(spark):
     passage, rows = planted()
     cleaned = tuples(remove_repeated_chunks(documents(spark, rows)), "doc_id", "text")
-    assert cleaned == brute_force(spark, rows)
+    assert cleaned == brute_force(rows)
     assert cleaned[0] == rows[0] and cleaned[40:] == rows[40:]
     for (_, before), (_, after) in zip(rows[1:40], cleaned[1:40]):
         assert not set(after.split("\n")) & set(passage)
@@ -65,28 +114,33 @@ def test_a_match_takes_in_equal_neighbours_but_no_short_line_alone(spark):
 
 
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
-    _, rows = planted()
-    monkeypatch.setattr(line_dedup, "line_chunks", lambda docs: line_chunks(docs).withColumn("hash", F.lit(0)))
-    assert tuples(remove_repeated_chunks(documents(spark, rows)), "doc_id", "text") == brute_force(spark, rows)
+    def colliding(docs, min_words):
+        alike = F.transform("passages", lambda passage: passage.withField("hash", F.lit(0)))
+        return line_chunks(docs, min_words).withColumns({"hash": F.lit(0), "passages": alike})
+
+    rows = [(doc_id, prose(Random(doc_id % 5), 60)) for doc_id in range(6)]
+    monkeypatch.setattr(line_dedup, "line_chunks", colliding)
+    assert tuples(remove_repeated_chunks(documents(spark, rows)), "doc_id", "text") == [*rows[:5], (5, "")]
 
 
 def test_repeats_within_a_very_long_text(spark):
     block = lines(Random(4), 2_000)
     rows = [(1, "\n".join(block * 3))]
     [(_, text)] = cleaned = tuples(remove_repeated_chunks(documents(spark, rows)), "doc_id", "text")
-    assert cleaned == brute_force(spark, rows)
+    assert cleaned == brute_force(rows)
     assert text.startswith("\n".join(block)) and text.count("\n") < 2_020
 
 
 def test_odd_rows_single_lines_and_blank_lines(spark):
     long_copy = dict(odd_rows())[7]
     untouched = [row for row in odd_rows() if row[0] != 7]
-    untouched += [(20, "one\n\n"), (21, "one\n\n"), (22, "a\nb"), (22, "a\nb")]
-    docs = documents(spark, [*untouched, (7, long_copy), (23, "a\nb")]).withColumn("removed", F.lit("clash"))
+    pair = "a " * 25 + "\n" + "b " * 25
+    untouched += [(20, "one\n\n"), (21, "one\n\n"), (22, pair), (22, pair)]
+    docs = documents(spark, [*untouched, (7, long_copy), (23, pair)]).withColumn("removed", F.lit("clash"))
     cleaned = remove_repeated_chunks(docs)
     assert cleaned.columns == docs.columns
     assert tuples(cleaned, "doc_id", "text") == in_order([*untouched, (7, ""), (23, "")])
-    spans = [(7, 0, len(long_copy.encode()) + 1, 1), (23, 0, 4, 2)]
+    spans = [(7, 0, len(long_copy.encode()) + 1, 1), (23, 0, 102, 2)]
     assert tuples(cleaned.select("doc_id", F.inline("removed"))) == spans
 
 
@@ -99,3 +153,4 @@ def test_the_query_accounts_for_every_line(spark, sample_dir):
     after = queries.line_dedup(spark, sample_dir).collect()
     assert len(after) == len(before) and any(row.removed_lines for row in after)
     assert all(before[row.doc_id].count("\n") == row.text.count("\n") + row.removed_lines for row in after if row.text)
+    assert sorted((row.doc_id, row.text) for row in after) == brute_force(before.items())
