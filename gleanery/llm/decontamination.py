@@ -3,10 +3,16 @@
 A seed hashes the words under the ones of a mask and ignores those under its zeros. The masks are chosen
 so that every overlap within the tolerance leaves at least one seed intact. Seeds of documents and of
 benchmark items are joined, and the words around each hit are then compared one by one.
+
+A seed that many items share, such as a question stem, would pair every document that has it with all of them. Such
+a crowded seed only says where to look closer: the distinct windows around it get seeds that ignore no more words
+than may differ. Those hit only where there is an overlap, so the work follows the result.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -14,11 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.errors import JobError
-from gleanery.functions.expressions import named, once, or_else, record
+from gleanery.functions.expressions import let, named, once, or_else, record
 from gleanery.llm.corpus import row_key, without_keys
 from gleanery.llm.sparse_joins import attach_sparse, sieved
 from gleanery.operators.joins import attach, broadcast_if_few
-from gleanery.session import materialize_and_measure
+from gleanery.operators.ordering import first_per_key
+from gleanery.session import materialize, materialize_and_measure
+
+# A seed is crowded if the benchmark has it more often than this. That changes the plan, but no result.
+CROWD = 8
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 
@@ -32,7 +42,7 @@ class Tolerance:
     """An overlap is ``window`` consecutive words of an item, of which at most ``substitutions`` differ.
 
     A shorter item must occur whole and unchanged. One of fewer than ``min_words`` words proves nothing and
-    never matches. Words are runs of letters and digits, in lower case.
+    is among the :func:`skipped_items`. Words are runs of letters and digits, in lower case.
     """
 
     window: int = 13
@@ -49,8 +59,13 @@ class Tolerance:
         for changed in combinations(range(self.window), self.substitutions):
             if not any(seen.isdisjoint(changed) for seen in placements):
                 raise JobError(f"these masks would miss an overlap with substitutions at {changed}")
-        if self.min_words < min(map(len, self.masks)):
-            raise JobError(f"no mask fits an item of {self.min_words} words")
+        if self.min_words < 1:
+            raise JobError("an item needs at least one word")
+
+    @property
+    def shortest_mask(self) -> int:
+        """An item of fewer words is its own seed."""
+        return min(map(len, self.masks))
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -59,7 +74,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance =
     The columns are ``key, doc_id, item_id, start_word, n_words, substitutions``, from the alignment's first
     overlap to its last. Null and empty texts overlap nothing, and repeated rows on either side count once.
     """
-    ids = benchmark.select(*named(item=F.xxhash64(benchmark["text"]), item_id=benchmark["item_id"])).distinct()
+    ids = benchmark.select(*named(item=F.xxhash64(_words()), item_id=benchmark["item_id"])).distinct()
     found = attach(_alignments(docs, benchmark, tolerance), ids, ["item"], "inner")
     return found.select("key", "key.doc_id", "item_id", "start_word", "n_words", "substitutions")
 
@@ -80,59 +95,143 @@ def contamination(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The rows that overlap no benchmark item. Each is judged by its own text, whatever its id."""
-    return without_keys(docs, _alignments(docs, benchmark, tolerance).select("key").distinct())
+    """The rows that overlap no benchmark item. Each is judged by its own text, whatever its id.
+
+    Of the items that share a passage one is enough here, so no document meets them all.
+    """
+    return without_keys(docs, _alignments(docs, benchmark, tolerance, any_item=True).select("key").distinct())
 
 
-def _alignments(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The overlaps with each distinct text of the benchmark, its ``item``, however many ids that text has."""
+def skipped_items(benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+    """The rows of the benchmark that have too few words to be looked for, null and empty ones among them."""
+    return benchmark.where(or_else(F.array_size(_words()), 0) < tolerance.min_words)
+
+
+def _alignments(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, *, any_item: bool = False) -> DataFrame:
+    """The overlaps with each distinct sequence of words of the benchmark, its ``item``, however many ids that has."""
     texts = docs.select(*named(key=row_key(docs), text=docs["text"]))
-    items = benchmark.select(*named(item=F.xxhash64(benchmark["text"]), text=benchmark["text"])).distinct()
-    items = items.withColumn("item_words", _words()).where(F.size("item_words") >= tolerance.min_words)
+    items = benchmark.select(*named(item=F.xxhash64(_words()), words=_words()))
+    items, measured = materialize_and_measure(
+        items.where(F.size("words") >= tolerance.min_words).distinct(), widths=F.collect_set(_width(tolerance))
+    )
+    hits = _hits(texts, items, sorted(measured["widths"]), tolerance, any_item)
 
-    hit_texts = _texts_with_hits(texts, items, tolerance).withColumn("words", _words())
-    stretches = hit_texts.select("key", "words", F.inline_outer("stretches")).withColumn(
+    first = F.greatest(F.col("first_hit") - tolerance.window, -F.col("shift"), F.lit(0))
+    stretch = record(item="item", shift="shift", first=first, length=F.col("last_hit") + tolerance.window - first)
+    hit_texts = _with_list(texts, hits, stretch).select("key", _words().alias("words"), "list")
+    stretches = hit_texts.select("key", "words", F.inline_outer("list")).withColumn(
         "words", F.slice("words", F.col("first") + F.col("shift") + 1, "length")
     )
-    return _verified(attach(stretches, items.drop("text"), ["item"], "inner"), tolerance)
+    return _verified(attach(stretches, items.toDF("item", "item_words"), ["item"], "inner"), tolerance)
 
 
 def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
 
 
-def _seeds(texts: DataFrame, key: str, position: str, masks: tuple[str, ...]) -> DataFrame:
-    """The seed of every mask at every word. Outer generators keep Spark from splitting each text twice."""
-    hashed = texts.select(key, F.transform(_words(), lambda word: F.xxhash64(word)).alias("hashes"))
-    places = hashed.select(key, "hashes", F.posexplode_outer("hashes").alias(position, "hash"))
+def _word_hashes() -> Column:
+    return F.transform("words", lambda word: F.xxhash64(word)).alias("hashes")
+
+
+def _width(tolerance: Tolerance) -> Column:
+    """How many of an item's words make an overlap."""
+    return F.least(F.size("words"), F.lit(tolerance.window))
+
+
+def _with_list(texts: DataFrame, facts: DataFrame, element: Column) -> DataFrame:
+    """The texts that have facts, with a ``list`` of an element for each."""
+    lists = facts.groupBy("key").agg(F.collect_list(element).alias("list"))
+    lists, measured = materialize_and_measure(lists, total=or_else(F.sum(F.size("list")), 0))
+    return attach_sparse(texts, lists, ["key"], "inner", measured["total"])
+
+
+def _seeds(rows: DataFrame, key: str, position: str, masks: Sequence[str], whole: Sequence[str] = ()) -> DataFrame:
+    """The seed of every mask at every word, but for a ``whole`` mask only if it covers all of them.
+
+    Outer generators keep Spark from splitting each text twice.
+    """
+    places = rows.select(key, _word_hashes()).select("*", F.posexplode_outer("hashes").alias(position, "hash"))
     seeds = [
         F.when(
-            F.col(position) + len(mask) <= F.size("hashes"),
+            (F.col(position) + len(mask) <= F.size("hashes")) & (mask in masks or F.size("hashes") == len(mask)),
             F.xxhash64(F.lit(number), *(F.get("hashes", F.col(position) + place) for place in _ones(mask))),
         )
-        for number, mask in enumerate(masks)
+        for number, mask in enumerate([*masks, *whole])
     ]
     return places.select(key, position, F.explode_outer(F.array(*seeds)).alias("seed"))
 
 
-def _texts_with_hits(texts: DataFrame, items: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The texts that share a seed with an item, and the ``stretches`` of items to compare them with."""
-    item_seeds = _seeds(items, "item", "item_position", tolerance.masks).dropna()
-    item_seeds, counted = materialize_and_measure(item_seeds, rows=F.count("*"))
-    likely = sieved(_seeds(texts, "key", "position", tolerance.masks), item_seeds, F.col("seed"))
-    hits = attach(likely, broadcast_if_few(item_seeds, counted["rows"]), ["seed"], "inner")
+def _hits(texts: DataFrame, items: DataFrame, widths: list[int], tolerance: Tolerance, any_item: bool) -> DataFrame:
+    """The alignments to compare: ``key, item, shift``, and the item's words of the ``first_hit`` and ``last_hit``."""
+
+    def aligned(hits: DataFrame) -> DataFrame:
+        extremes = named(first_hit=F.min("first_hit"), last_hit=F.max("last_hit"))
+        return hits.groupBy("key", "item", "shift").agg(*extremes)
 
-    first = F.greatest(F.min("item_position") - tolerance.window, -F.col("shift"), F.lit(0))
-    aligned = (
-        hits.withColumn("shift", F.col("position") - F.col("item_position"))
-        .groupBy("key", "item", "shift")
-        .agg(*named(first=first, length=F.max("item_position") + tolerance.window - first))
+    def as_hits(matches: DataFrame) -> DataFrame:
+        at = F.col("item_position")
+        return matches.select("key", "item", *named(shift=F.col("position") - at, first_hit=at, last_hit=at))
+
+    short_masks = ["1" * width for width in widths if width < tolerance.shortest_mask]
+    item_seeds = _seeds(items, "item", "item_position", tolerance.masks, short_masks).dropna()
+    item_seeds, measured = materialize_and_measure(
+        attach(item_seeds, item_seeds.groupBy("seed").count(), ["seed"]), rows=F.count("*")
+    )
+    is_crowded = F.col("count") > CROWD
+    # A crowded seed enters once and without an item. The shift of a hit on it is thus its place in the document.
+    signposts = item_seeds.where(is_crowded).select("seed", F.lit(0).alias("item_position")).distinct()
+    index = item_seeds.where(~is_crowded).drop("count").unionByName(signposts, allowMissingColumns=True)
+    seeds = _seeds(texts.withColumn("words", _words()), "key", "position", [*tolerance.masks, *short_masks])
+    likely = sieved(seeds, item_seeds, F.col("seed"))
+    matches = attach(likely, broadcast_if_few(index, measured["rows"]), ["seed"], "inner")
+    hits, found = materialize_and_measure(aligned(as_hits(matches)), crowded=F.count_if(F.isnull("item")))
+    if not found["crowded"]:
+        return hits
+
+    in_docs = _with_list(texts, hits.where("item is null"), F.col("shift")).withColumn("words", _words())
+    positions = item_seeds.where(is_crowded).groupBy("item").agg(F.collect_set("item_position").alias("list"))
+    matches = _near_equal_windows(
+        _windows(in_docs, "key", F.lit(widths), tolerance),
+        _windows(items.join(positions, "item"), "item", F.array(_width(tolerance)), tolerance),
+        tolerance,
+        any_item,
     )
-    stretches = F.collect_list(F.struct("item", "shift", "first", "length")).alias("stretches")
-    by_document, measured = materialize_and_measure(
-        aligned.groupBy("key").agg(stretches), total=or_else(F.sum(F.size("stretches")), 0)
+    return aligned(hits.where("item is not null").unionByName(as_hits(matches)))
+
+
+def _windows(rows: DataFrame, key: str, widths: Column, tolerance: Tolerance) -> DataFrame:
+    """The ``position, hashes, window`` of each window of these widths that may hold a seed at a place in ``list``."""
+    width = F.col("width")
+    around = F.transform("list", lambda place: F.sequence(place + tolerance.shortest_mask - width, place))
+    starts = F.filter(F.array_distinct(F.flatten(around)), lambda start: start.between(0, F.size("hashes") - width))
+    windows = F.transform(starts, lambda start: record(position=start, hashes=F.slice("hashes", start + 1, width)))
+    wide = rows.select(key, "list", _word_hashes(), widths.alias("widths")).withColumn("width", F.explode("widths"))
+    cut = wide.where(width >= tolerance.shortest_mask).select(key, F.inline(windows))
+    return materialize(cut.withColumn("window", F.xxhash64("hashes")))
+
+
+def _near_equal_windows(in_docs: DataFrame, in_items: DataFrame, tolerance: Tolerance, any_item: bool) -> DataFrame:
+    """Match the distinct windows by a seed for each choice of ignored words, and only then join their places."""
+    choices = json.dumps(list(combinations(range(tolerance.window), tolerance.substitutions)))
+    every_choice, no_choice = (F.from_json(F.lit(each), "array<array<int>>") for each in (choices, "[[]]"))
+    ignored = F.when(F.size("hashes") == tolerance.window, every_choice).otherwise(no_choice)
+
+    def toggled(seed: Column, place: Column) -> Column:
+        return seed.bitwiseXOR(F.xxhash64(place, F.get("hashes", place)))
+
+    whole = F.aggregate(F.sequence(F.lit(0), F.size("hashes") - 1), F.size("hashes").cast("long"), toggled)
+    seeds = let(whole, lambda seed: F.transform(ignored, lambda places: F.aggregate(places, seed, toggled)))
+    doc_seeds, item_seeds = (
+        windows.select("window", "hashes").distinct().select("window", F.explode(seeds).alias("seed"))
+        for windows in (in_docs, in_items)
     )
-    return attach_sparse(texts, by_document, ["key"], "inner", measured["total"])
+    item_seeds = item_seeds.toDF("item_window", "seed")
+    places = in_items.select("item", *named(item_position="position", item_window="window"))
+    if any_item:
+        item_seeds = first_per_key(item_seeds, ["seed"], ["item_window"])
+        places = first_per_key(places, ["item_window"], ["item", "item_position"])
+    pairs = attach(sieved(doc_seeds, item_seeds, F.col("seed")), item_seeds, ["seed"], "inner").drop("seed").distinct()
+    return attach(attach(in_docs.drop("hashes"), pairs, ["window"], "inner"), places, ["item_window"], "inner")
 
 
 def _verified(stretches: DataFrame, tolerance: Tolerance) -> DataFrame:

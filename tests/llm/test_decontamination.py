@@ -8,7 +8,7 @@ import pytest
 
 from gleanery.errors import JobError
 from gleanery.llm import decontamination, queries
-from gleanery.llm.decontamination import Tolerance, contamination, drop_contaminated, find_overlaps
+from gleanery.llm.decontamination import Tolerance, contamination, drop_contaminated, find_overlaps, skipped_items
 from gleanery.operators import joins
 from tests.llm.support import documents, edited, in_order, odd_rows, prose, runs_python, tuples
 
@@ -46,7 +46,9 @@ def test_random_leaks_with_a_small_and_a_large_benchmark(spark, monkeypatch, man
     assert tuples(contamination(documents(spark, rows), benchmark(spark, items)), "doc_id", "item_ids") == expected
 
 
-def test_any_two_substitutions_are_tolerated_and_no_three(spark):
+@pytest.mark.parametrize("crowd", [decontamination.CROWD, 0])
+def test_any_two_substitutions_are_tolerated_and_no_three(spark, monkeypatch, crowd):
+    monkeypatch.setattr(decontamination, "CROWD", crowd)
     words = prose(Random(10), 13).split()
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
     texts = ["so " + " ".join("other" if at in places else word for at, word in enumerate(words)) for places in changes]
@@ -74,6 +76,28 @@ def test_an_item_under_many_ids_is_compared_once_and_reported_under_all(spark):
     assert tuples(contamination(docs, items), "item_ids") == [(list(range(50)),)] * 30
 
 
+def test_a_common_stem_pairs_nothing_by_itself_and_hides_no_leak(spark, monkeypatch):
+    random, compared, hits = Random(14), [], decontamination._hits
+    monkeypatch.setattr(decontamination, "_hits", lambda *given: compared.append(hits(*given)) or compared[-1])
+    stem = prose(random, 9)
+    items = [(each, f"{prose(random, each % 3)} {stem} {prose(random, 1 + each % 7)}") for each in range(40)]
+    rows = [(doc_id, f"{prose(random, 5)} {stem} {prose(random, 5)}") for doc_id in range(160)]
+    rows += [(200 + item_id, edited(random, item.strip(), item_id % 4)) for item_id, item in items]
+    expected = [(doc_id, [item_id for item_id, item in items if overlap(text, item)]) for doc_id, text in rows]
+    docs, clean = documents(spark, rows), [(doc_id,) for doc_id, found in expected if not found]
+    assert tuples(contamination(docs, benchmark(spark, items)), "doc_id", "item_ids") == expected
+    assert compared[0].count() < len(rows) / 2 and 160 < len(clean) < 185
+    assert tuples(drop_contaminated(docs, benchmark(spark, items)), "doc_id") == clean
+
+
+def test_short_items_are_reported_or_matched_exactly(spark):
+    items = benchmark(spark, [(1, "Ka!"), (2, "lo mi ren"), (3, None), (4, prose(Random(15), 8))])
+    assert tuples(skipped_items(items), "item_id") == [(1,), (2,), (3,)]
+    docs = documents(spark, [(1, "so ka"), (2, "Lo, mi, ren and ka"), (3, "lo mi kas ren")])
+    found = contamination(docs, items, Tolerance(min_words=1))
+    assert tuples(found, "doc_id", "item_ids") == [(1, [1]), (2, [1, 2]), (3, [])]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(JobError, match="would miss"):
         Tolerance(masks=("11111",))
