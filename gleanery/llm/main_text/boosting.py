@@ -8,7 +8,6 @@ import numpy as np
 
 from gleanery.llm.linear import sigmoid
 
-_ROWS_PER_TREE = 10_000
 _FEATURE_SHARE = 0.4
 _SHRINKAGE = 0.3
 _RIDGE = 3.0
@@ -34,13 +33,15 @@ def log_odds(trees: list[Tree], features: np.ndarray) -> np.ndarray:
     return sum((tree.predict(features) for tree in trees), np.zeros(features.shape[1]))
 
 
-def fit_trees(features: np.ndarray, labels: np.ndarray, *, trees: int = 100, depth: int = 6) -> list[Tree]:
-    """Add trees one by one. Each sees some of the features, and examples drawn in proportion to their error."""
+def fit_trees(
+    features: np.ndarray, labels: np.ndarray, *, rows_per_tree: int, trees: int = 100, depth: int = 6
+) -> list[Tree]:
+    """Add trees one by one. Each sees some features, and about ``rows_per_tree`` examples, drawn by their error."""
     random, margins, fitted = np.random.default_rng(0), np.zeros(len(labels)), []
     for _ in range(trees):
         predicted = sigmoid(margins)
         errors = labels - predicted
-        chances = np.minimum(1, (np.abs(errors) + 1e-4) * _ROWS_PER_TREE / (np.abs(errors) + 1e-4).sum())
+        chances = np.minimum(1, (np.abs(errors) + 1e-4) * rows_per_tree / (np.abs(errors) + 1e-4).sum())
         rows = np.flatnonzero(random.random(len(labels)) < chances)
         offered = random.permutation(len(features))[: max(2, round(_FEATURE_SHARE * len(features)))]
         curvatures = predicted[rows] * (1 - predicted[rows])

@@ -18,6 +18,8 @@ _BLOCKS = frozenset(
     "form header hgroup legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr "
     "ul".split()
 ).union(HEADINGS)
+# Within these, as after any text, a custom element is part of the sentence.
+_PROSE = frozenset("caption dd dt figcaption li p pre summary td th".split()).union(HEADINGS)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTROLS = frozenset("button input select textarea".split())
 _UNREAD = frozenset("audio button canvas datalist object select svg template video".split())
@@ -34,6 +36,7 @@ _MARKUP = re.compile(
     re.S | re.I | re.A,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_SELF_LINK = re.compile(r"""href\s*=\s*["']?#[^\s"']""", re.I)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -103,12 +106,12 @@ class _Reader:
             self._close()
 
     def _text(self, raw: str) -> None:
-        if self.stack[-1][1] is not None:
+        if self.stack[-1][1] is not None and (self.parts or raw.strip()):
             self.parts.append(_decoded(raw) if "&" in raw else raw)
             self.link_chars += len(self.parts[-1].strip()) if self.link_depth else 0
 
     def _start_tag(self, tag: str, attributes: str) -> None:
-        is_block = tag in _BLOCKS or "-" in tag
+        is_block = tag in _BLOCKS or ("-" in tag and not self._is_in_sentence())
         while is_block and (self.stack[-1][0] == "p" or self.stack[-1][0] in _ENDS.get(tag, ())):
             self._close()
         parent = self.stack[-1][1]
@@ -127,9 +130,14 @@ class _Reader:
             self.nodes.append([tag, name, "", parent, 0, 0, 0, 0])
         else:
             self.inline_tags += 1
-            if tag == "a" and "href" in attributes.lower():
+            # A heading's link to its own place leads nowhere.
+            is_anchor = self.stack[-1][0] in HEADINGS and _SELF_LINK.search(attributes)
+            if tag == "a" and "href" in attributes.lower() and not is_anchor:
                 self.link_depth = len(self.stack)
 
+    def _is_in_sentence(self) -> bool:
+        return self.stack[-1][0] in _PROSE or bool(self.parts)
+
     def _end_tag(self, tag: str) -> None:
         if self.open_tags[tag]:
             while self._close() != tag:
@@ -171,8 +179,9 @@ def _decoded(raw: str) -> str:
 
 
 def _described(attributes: str) -> tuple[str, bool]:
-    """What an element's attributes call it, and whether they hide it."""
+    """What an element's attributes call it, with its id last and after a '#', and whether they hide it."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    name = " ".join(values[key] for key in ("class", "id", "role", "itemprop", "aria-label") if key in values)
+    name = " ".join(values[key] for key in ("class", "role", "itemprop", "aria-label") if key in values)
+    name += f"#{values['id']}" if "id" in values else ""
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     return name, bool(is_hidden)

@@ -30,10 +30,11 @@ def composed_pages(spark: SparkSession, count: int = 3_000, first_seed: int = 0)
     return spark.range(first_seed, first_seed + count).mapInArrow(compose, "html string, main_text string")
 
 
-def train_extractor(labelled: DataFrame, *, sample_nodes: int = 300_000) -> list[Tree]:
+def train_extractor(labelled: DataFrame, *, sample_nodes: int = 300_000, rows_per_tree: int = 10_000) -> list[Tree]:
     """Learn which nodes hold main text from pages with their ``html`` and ``main_text``, one block per line.
 
     Executors describe all nodes, and the trees are fitted on a random sample of about ``sample_nodes`` of them.
+    From that sample each tree draws about ``rows_per_tree``, above all those that the earlier trees get wrong.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +51,7 @@ def train_extractor(labelled: DataFrame, *, sample_nodes: int = 300_000) -> list
         raise JobError("there are no labelled pages to learn from")
     sample = nodes.sample(min(1.0, sample_nodes / measured["rows"]), seed=0).toArrow()
     features = np.frombuffer(b"".join(sample["features"].to_pylist()), np.uint8).reshape(len(sample), -1)
-    return fit_trees(features.T.copy(), sample["label"].to_numpy())
+    return fit_trees(features.T.copy(), sample["label"].to_numpy(), rows_per_tree=rows_per_tree)
 
 
 def extract_main_text(pages: DataFrame, trees: list[Tree]) -> DataFrame:

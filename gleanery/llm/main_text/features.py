@@ -24,6 +24,11 @@ NAME_TOKENS = {
     "extra": "author bio byline meta share sharing social",
     "comment": "comment commentlist comments discussion feedback replies reply respond responses thread",
 }
+# Words that go with those to name a part of the page. With any other word, an id may be the slug of a heading.
+PART_TOKENS = (
+    "area articles bar block box col container grid inner item items layout left list page panel posts reader readers "
+    "right row section site stories user wrap wrapper"
+).split()
 _KINDS = {
     "text": (TEXT,),
     "paragraph": ("p",),
@@ -31,7 +36,7 @@ _KINDS = {
     "heading": HEADINGS[1:],
     "list": ("ul", "ol", "dl", "li", "dt", "dd"),
     "table": ("table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"),
-    "inset": ("blockquote", "pre", "figure", "figcaption"),
+    "inset": ("blockquote", "pre", "figure", "figcaption", "details", "summary"),
     "article": ("article",),
     "main": ("main",),
     "nav": ("nav", "menu", "dialog"),
@@ -76,12 +81,19 @@ class _Pages:
 
         described, styles = list(zip(forest.tags, forest.names)), {}
         codes = {key: _codes(*key, styles) for key in dict.fromkeys(described)}
-        kinds, bits, self.styles = np.array([codes[key] for key in described]).T
+        kinds, bits, self.styles, is_slug = np.array([codes[key] for key in described]).T
         self.flags = {name: kinds == number for number, name in enumerate(_KINDS)}
+        # A chapter of an article may be called "related-work". Its id then says nothing about its role.
+        self.flags["chapter"] = (is_slug == 1) & (self.flags["heading"] | np.roll(self.flags["heading"], -1))
+        bits = bits * ~self.flags["chapter"]
         self.flags |= {name: bits >> number & 1 == 1 for number, name in enumerate(NAME_TOKENS)}
 
         is_flow = np.any([self.flags[name] for name in _FLOW], 0)
-        is_flow |= (kinds == -1) & (forest.ends == self.nodes + 2) & ~forest.is_root
+        # So is a plain box around one run of text: directly, or as one of several alike, however deeply wrapped.
+        is_single = (kinds == -1) & (forest.below(self.flags["text"]) == 1) & ~forest.is_root
+        self.alike = np.unique(forest.parents * len(self.nodes) + self.styles, return_inverse=True)[1]
+        is_serial = is_single & (bits <= 1) & (np.bincount(self.alike, is_single)[self.alike] > 1)
+        is_flow |= is_single & ((forest.ends == self.nodes + 2) | (forest.above(is_serial) > 0))
         self.holders = self.nearest(~is_flow)
 
     def nearest(self, is_wanted: np.ndarray) -> np.ndarray:
@@ -117,8 +129,7 @@ class _Pages:
     def sibling_features(self) -> list[np.ndarray]:
         """How many siblings a node has, how many look like it, and how the parent's text is shared among them."""
         forest, parents = self.forest, self.forest.parents
-        is_child, plain = ~forest.is_root, forest.below(self.plain_chars)
-        alike = np.unique(parents * len(parents) + self.styles, return_inverse=True)[1]
+        is_child, plain, alike = ~forest.is_root, forest.below(self.plain_chars), self.alike
         before = np.cumsum(self.plain_chars) - self.plain_chars
         return [
             _magnitude(np.bincount(parents, is_child)[parents]),
@@ -159,11 +170,13 @@ class _Pages:
         return features
 
 
-def _codes(tag: str, name: str, styles: dict[tuple, int]) -> tuple[int, int, int]:
-    """An element's kind, a bit for each group of its name's tokens, and a number for how it is marked up."""
-    tokens = _TOKEN.findall(f"{tag} {name}" if "-" in tag else name)
-    bits = sum({_BIT_OF_TOKEN.get(token.lower(), 0) for token in tokens})
-    return _KIND_OF_TAG.get(tag, -1), bits, styles.setdefault((tag, *tokens), len(styles))
+def _codes(tag: str, name: str, styles: dict[tuple, int]) -> tuple[int, int, int, bool]:
+    """An element's kind, a bit per group of its name's tokens, a number for its markup, and if its name is a slug."""
+    tokens = [token.lower() for token in _TOKEN.findall(f"{tag} {name}" if "-" in tag else name)]
+    bits = sum({_BIT_OF_TOKEN.get(token, 0) for token in tokens})
+    is_slug = name.startswith("#") and any(token not in _BIT_OF_TOKEN and token not in PART_TOKENS for token in tokens)
+    style = styles.setdefault((tag, "#") if is_slug else (tag, *tokens), len(styles))
+    return _KIND_OF_TAG.get(tag, -1), bits, style, is_slug
 
 
 def _magnitude(values: np.ndarray) -> np.ndarray:

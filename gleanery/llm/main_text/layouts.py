@@ -15,6 +15,7 @@ from gleanery.llm.main_text.features import NAME_TOKENS
 _SYLLABLES = "ka lo mi ren tas u vi ne sol a dri em".split()
 _FILLER = [first + second + third for first in _SYLLABLES for second in _SYLLABLES for third in ("", "n", "ste")]
 _NEUTRAL_NAMES = "box block col container grid inner item layout page panel row section wrap wrapper".split()
+_ALL_NAMES = " ".join(NAME_TOKENS.values()).split()
 _WRAPPER_NAMES = ["has-sidebar", "content-area", "site-content", "main-wrap", "with-nav", *_NEUTRAL_NAMES]
 
 
@@ -31,6 +32,9 @@ class _Site(random.Random):
         super().__init__(seed)
         self.semantic, self.telling = self.choice([0, 0, 0.6, 1, 1]), self.choice([0, 0, 0.5, 0.9, 1])
         self.other_names = self.choice([0, 0.5, 1, 1])
+        outer, inner = (self.maybe(self.other_names, lambda: f" class={self.choice(_NEUTRAL_NAMES)}") for _ in "ab")
+        content = self.choice([f"<div{inner}>{{}}</div>", "<p>{}</p>", f"<div{inner}><p>{{}}</p></div>"])
+        self.paragraph_box = f"<div{outer}>{content}</div>"
         self.main_text: list[str] = []
 
     def page(self) -> str:
@@ -58,10 +62,12 @@ class _Site(random.Random):
         if self.chance(0.2):
             lead = self.box("header", "content", "-header")(lead)
 
-        tag, scale = self.choice(["p"] * 7 + ["div", "br"]), self.choice([1, 2, 4, 4, 8, 16])
+        tag, scale = self.choice(["p"] * 7 + ["div", "br", "boxed"]), self.choice([1, 2, 4, 4, 8, 16])
         if self.chance(0.15):
             section = self.box("section", "content")
             body = self.repeat(2, 4, lambda: section(self.prose(tag, 1 + scale // 3)) + self.maybe(0.2, self.advert))
+        elif self.chance(0.15):
+            body = self.maybe(0.6, lambda: self.prose(tag, 3)) + self.chapters(tag, 1 + scale // 3)
         else:
             body = self.prose(tag, scale)
         if self.chance(0.35):
@@ -70,9 +76,26 @@ class _Site(random.Random):
         whole += self.maybe(0.1, self.comments)
         return self.box("article", "content")(whole) if self.chance(0.93) else whole
 
+    def chapters(self, tag: str, scale: int) -> str:
+        """Parts whose ids are the slugs of their headings, which may hold any word."""
+        box = self.choice(["section", "section", "div"])
+
+        def chapter() -> str:
+            words = [self.choice(self.choice([_FILLER, _ALL_NAMES])), self.choice(_FILLER)][:: self.choice([1, -1])]
+            return f"<{box} id={'-'.join(words)}>{self.subheading()}{self.prose(tag, scale)}</{box}>"
+
+        return self.repeat(1, 4, chapter)
+
+    def subheading(self) -> str:
+        return self.kept(self.choice(["h2", "h3"]), self.randint(1, 8), self.choice(["", "", "", "#part", "/"]))
+
     def prose(self, tag: str, scale: int) -> str:
         insets = [
-            lambda: self.kept(self.choice(["h2", "h3"]), self.randint(1, 8)),
+            self.subheading,
+            self.subheading,
+            lambda: self.kept(tag, self.length(10), link="/"),
+            lambda: f"<details>{self.kept('summary', self.length(5))}{self.kept('p', self.length(25))}</details>",
+            lambda: f"<dl>{self.repeat(1, 3, lambda: self.kept('dt', 3) + self.kept('dd', self.length(15)))}</dl>",
             lambda: self.kept(self.choice(["blockquote", "pre"]), self.length(25)),
             lambda: f"<blockquote>{self.kept('p', self.length(25))}</blockquote>",
             lambda: f"<figure><img src=a.png>{self.kept('figcaption', self.length(8))}</figure>",
@@ -82,23 +105,26 @@ class _Site(random.Random):
         intruders = [self.advert, self.advert, self.links, self.form, self.teasers, self.byline]
 
         def paragraph() -> str:
-            blocks = self.maybe(0.2, self.choice(insets)) + self.kept(tag, self.length(30))
+            blocks = self.maybe(0.3, self.choice(insets)) + self.kept(tag, self.length(30))
             return blocks + self.maybe(0.07, self.choice(intruders))
 
-        return self.repeat(1, scale, paragraph) + self.maybe(0.15, self.choice(insets))
+        # One boxed paragraph alone could not be told from an advert.
+        least = 2 if tag == "boxed" else 1
+        return self.repeat(least, max(least, scale), paragraph) + self.maybe(0.2, self.choice(insets))
 
     def data_table(self) -> str:
         rows = self.repeat(1, 3, lambda: "<tr>" + self.kept("td", 2) + self.kept("td", self.length(3)))
         return f"<table>{rows}</table>"
 
-    def kept(self, tag: str, count: int) -> str:
-        """A block of the main text, perhaps with links and emphasis."""
+    def kept(self, tag: str, count: int, link: str = "") -> str:
+        """A block of the main text, perhaps with links and emphasis, or all of it a ``link``."""
         words = self.choices(_FILLER, k=count)
         self.main_text.append(" ".join(words))
-        for _ in range(self.choice([0, 0, 0, 1, 3]) if count > 2 else 0):
+        for _ in range(self.choice([0, 0, 0, 1, 3]) if count > 2 and not link else 0):
             place = self.randrange(count)
             words[place] = self.choice(["<a href=/>{}</a>", "<em>{}</em>"]).format(words[place])
-        return f"{' '.join(words)}<br>" if tag == "br" else f"<{tag}>{' '.join(words)}</{tag}>"
+        content = f"<a href={link}>{' '.join(words)}</a>" if link else " ".join(words)
+        return {"br": "{}<br>", "boxed": self.paragraph_box}.get(tag, f"<{tag}>{{}}</{tag}>").format(content)
 
     def masthead(self) -> str:
         title = self.choice(["<h1><a href=/>{}</a></h1>", "<div>{}</div>", "<a href=/>{}</a>", "<h1>{}</h1>"])

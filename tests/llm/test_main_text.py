@@ -11,6 +11,7 @@ import pytest
 
 from gleanery.errors import JobError
 from gleanery.llm import queries
+from gleanery.llm.main_text import boosting, features
 from gleanery.llm.main_text.dom import Forest
 from gleanery.llm.main_text.extraction import composed_pages, decode, extract_main_text, main_texts, train_extractor
 from gleanery.llm.main_text.layouts import labelled_page
@@ -40,6 +41,19 @@ LAYOUTS = [
     "<nav>{menu}</nav><div role=dialog class=consent>{other}</div><aside><p>{other}</p></aside>"
     "<footer>{other}</footer>",
 ]
+# Articles whose own parts look like clutter.
+LAYOUTS += [
+    f"<nav>{{menu}}</nav><article><h1>{{title}}</h1>{inside}</article><footer>{{other}}</footer>"
+    for inside in (
+        "<p>{main}</p><h2><a href='#s'>{title}</a></h2><p>{main}</p><h2><a href=/s>{title}</a></h2><p>{main}</p>",
+        "<p>{main}</p><p><a href=/source>{title}</a></p><p>{main}</p>",
+        "<p>{main}</p><section id=related-work><h2>{title}</h2><p>{main}</p></section><section id=social-history>"
+        "<h2>{title}</h2><p>{main}</p></section><section id=reader-comments><h2>Yours</h2><p>{other}</p></section>",
+        "<div><div>{main}</div></div>" * 3,
+        "<div><div><p>{main}</p></div></div>" * 3,
+        "<p>{main}</p><details><summary>{title}</summary><p>{main}</p></details><dl><dt>{title}<dd>{main}</dl>",
+    )
+]
 
 
 @pytest.fixture(scope="module")
@@ -95,8 +109,9 @@ def test_the_query_gives_each_article_of_the_sample(spark, sample_dir):
         ),
         ("<div style='display: none'><p>no</div><template><p>no</template>yes<script>never closed", ["yes"]),
         ("&#" + "9" * 5_000 + ";", ["�"]),
+        ("<p><x-t>On</x-t> day <x-t>one</x-t>.</p><x-box>a <x-t>b</x-t></x-box>c", ["On day one.", "a b", "c"]),
     ],
-    ids=["inline", "raw text", "hidden inline", "hidden block", "huge reference"],
+    ids=["inline", "raw text", "hidden inline", "hidden block", "huge reference", "custom elements"],
 )
 def test_blocks_of_text(markup, blocks):
     assert list(filter(None, Forest.of([markup]).texts)) == blocks
@@ -124,6 +139,33 @@ def test_decoding_finds_the_best_consistent_choice():
         assert decode(forest, scores).tolist() == max(choices, key=lambda kept: scores @ kept).tolist()
 
 
+def test_subtree_and_sibling_features_equal_a_walk_of_the_tree():
+    def subtree(node):
+        return [node, *(below for child in children[node] for below in subtree(child))]
+
+    forest = Forest.of(labelled_page(seed)[0] for seed in range(5))
+    children = [np.flatnonzero((forest.parents == node) & ~forest.is_root) for node in range(len(forest.tags))]
+    pages = features._Pages(forest)
+    (plain, runs, *_, links, _, _, _), (siblings, *_) = pages.subtree_features(), pages.sibling_features()
+    for node, parent in enumerate(forest.parents):
+        texts, linked = [forest.texts[each] for each in subtree(node)], forest.link_chars[subtree(node)].sum()
+        walked = [sum(map(len, texts)) - linked, sum(map(bool, texts)), len(children[parent])]
+        assert [plain[node], runs[node], siblings[node]] == pytest.approx(2 * np.log2(1 + np.array(walked)))
+        assert links[node] == np.ceil(31 * linked / max(sum(map(len, texts)), 1))
+
+
+def test_a_tree_takes_the_best_of_all_splits():
+    def gain(goes_left):
+        return sum(errors[side].sum() ** 2 / (curvatures[side].sum() + 3) for side in (goes_left, ~goes_left))
+
+    random = np.random.default_rng(22)
+    for _ in range(20):
+        levels, errors, curvatures = random.integers(0, 6, (4, 50)), random.normal(size=50), random.random(50)
+        [([feature], [limit])] = boosting._grow(levels, errors, curvatures, depth=1).levels
+        best = max(gain(row <= cut) for row in levels for cut in range(6))
+        assert gain(levels[feature] <= limit) == pytest.approx(best)
+
+
 def test_odd_rows_and_a_very_long_page(spark, trees):
     random = Random(18)
     blocks = [prose(random, 30) for _ in range(8_000)]
