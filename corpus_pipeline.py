@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 The folder ``sf_dir`` holds the tables ``documents``, ``labels`` and ``benchmark``. Every stage but the last
-returns the rows that it keeps with all their columns, and an empty table stays empty throughout.
+returns the rows that it keeps with all their columns, and an empty table stays empty throughout. Every stage reads
+whole texts of any length that :mod:`gleanery.llm` allows, and other columns may have any name.
 """
 
 from __future__ import annotations
@@ -18,11 +19,15 @@ from gleanery.llm.jaccard.join import drop_near_duplicates
 from gleanery.llm.packing import cut_pieces, pack
 from gleanery.llm.quality import keep_accepted, train_quality_model
 from gleanery.llm.queries import END_ID
+from gleanery.ownership import Run
 from gleanery.session import scratch_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents and drop those that score below 0.7. A null text scores as an empty one."""
+    """Learn from the labelled documents and drop those that score below 0.7.
+
+    A null text scores as an empty one. Only the text counts, so repeated rows stay or go together.
+    """
     return keep_accepted(docs, train_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -32,17 +37,23 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first by id of each group linked at 0.8 on five-word shingles. Texts without words all stay."""
+    """Keep the first by id of each group linked at 0.8 on five-word shingles.
+
+    Texts without words all stay, a null id comes last, and repeated rows stay or go together.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat a benchmark passage anywhere. Null and empty texts stay."""
+    """Drop every row, repeated or not, that has a benchmark passage anywhere. Null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every row with its token ids, their checksum and its place. A null text is one end token."""
+    """Every piece of every row with its token ids, their checksum and its place.
+
+    A null text is one end token, a repeated row is packed each time, and equally long pieces go in input order.
+    """
     return pack(cut_pieces(docs, Vocabulary.load(), end_id=END_ID)).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -56,11 +67,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
+    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read back.
+
+    A stage's scratch data and its input are removed as soon as its result is written, so only the last one is left.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
-    return docs
+    with Run(spark) as whole:
+        for _, stage in STAGES:
+            docs = scratch_table(stage(spark, docs, sf_dir))
+            whole.clear_scratch(docs)
+        return whole.keep(docs)
 
 
 if __name__ == "__main__":

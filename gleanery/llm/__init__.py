@@ -4,4 +4,7 @@ Documents are DataFrames with an integer ``doc_id`` and a ``text``. An operator
 that it names, so other columns may be called anything. Operators that filter or rewrite documents pass
 those columns on unchanged. Each docstring says what becomes of nulls, ties and repeated rows; an empty
 input always gives an empty result with the usual columns.
+
+No text is cut short, however long. A task holds one text at a time whole, and the operators that split it into words
+or lines need about twenty times its size for that: with 1 GB for each Python worker, texts of up to 50 MB.
 """

@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.llm import queries
+from gleanery.ownership import Run
 from gleanery.session import build_session, size_shuffles
 from gleanery.sources.files import total_bytes
 
@@ -34,7 +35,8 @@ def main(arguments: Sequence[str] | None = None, choices: Mapping[str, Query] =
     options = parser.parse_args(arguments)
     spark = build_session(options.master)
     size_shuffles(spark, total_bytes(spark, options.data))
-    options.query(spark, options.data).write.parquet(options.out)
+    with Run(spark):
+        options.query(spark, options.data).write.parquet(options.out)
 
 
 if __name__ == "__main__":

@@ -19,6 +19,7 @@ from gleanery.llm.packing import cut_pieces, pack
 from gleanery.llm.quality import ACCEPT_FROM, train_quality_model
 from gleanery.llm.token_counts import measure_documents
 from gleanery.llm.trie.prefixes import prefix_trie
+from gleanery.llm.url_filter import judge_captures
 from gleanery.llm.whitening import fit_whitening, whiten
 from gleanery.session import spread
 
@@ -44,13 +45,18 @@ def token_counts(spark: SparkSession, data_dir: str, *, tokenizer: str | None =
     return sizes.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def url_filtering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the table captures, with the verdict of the dated table url_list as it stood at fetch time."""
+    return judge_captures(read_table(spark, data_dir, "captures"), read_table(spark, data_dir, "url_list"))
+
+
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group and number of links, at a similarity of 0.9 between three-word shingles."""
     return similarity_groups(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the chunks of lines that occur earlier, and how much it lost."""
+    """Every document's text without the runs of lines of 50 words or more that occur earlier, and how much it lost."""
     cleaned = remove_repeated_chunks(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     lines = F.aggregate("removed.n_lines", F.lit(0).cast("long"), lambda total, more: total + more)
     return cleaned.select("doc_id", "text", *named(removed_chunks=F.size("removed"), removed_lines=lines))

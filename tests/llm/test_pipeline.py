@@ -1,12 +1,13 @@
 """The pipeline on a made-up corpus with a planted case for every stage."""
 
+from pathlib import Path
 from random import Random
 
 import pytest
 
 import corpus_pipeline
 from gleanery.llm.__main__ import main
-from gleanery.session import changed_settings, scratch_table
+from gleanery.session import CHECKPOINT_SETTING, changed_settings, scratch_table
 from tests.llm.support import documents, edited, in_order, odd_rows, prose, tuples
 
 
@@ -17,6 +18,11 @@ def write_corpus(spark, folder, rows, marks, items):
     return str(folder)
 
 
+def scratch_folders(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    return {*shared.glob("scratch-*"), *shared.glob("*/rdd-*")}
+
+
 def test_each_stage_removes_its_own_cases_and_no_others(spark, tmp_path):
     random = Random(19)
     item, clean = prose(random, 25), [(doc_id, prose(random, 150)) for doc_id in range(100)]
@@ -34,7 +40,25 @@ def test_each_stage_removes_its_own_cases_and_no_others(spark, tmp_path):
         docs = scratch_table(stage(spark, docs, folder))
         assert docs.dtypes == given.dtypes
         assert tuples(docs, "doc_id", "text") == clean + sum(planted[done:], [])
+    before = scratch_folders(spark)
     assert tuples(corpus_pipeline.run(spark, folder), "doc_id") == [(doc_id,) for doc_id, _ in clean]
+    assert len(scratch_folders(spark) - before) == 1
+
+
+def test_odd_rows_meet_a_trained_classifier_and_a_real_benchmark(spark, tmp_path):
+    random = Random(20)
+    good = [(doc_id, prose(random, 40)) for doc_id in range(100, 160)]
+    junk = [(doc_id, prose(random, 40).upper().replace(" ", "!! ")) for doc_id in [*range(200, 230), None]]
+    marks = [(doc_id, int(doc_id < 200)) for doc_id in range(100, 230)] + [(None, 1), (4, None)]
+    leaked = [(4, dict(odd_rows())[4]), (6, dict(odd_rows())[6][-200:]), (None, None)]
+    folder = write_corpus(spark, tmp_path, odd_rows() + good + junk + junk[:1], marks, leaked)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+
+    accepted = tuples(corpus_pipeline.keep_good_quality(spark, docs, folder), "doc_id", "text")
+    assert not set(accepted) & set(junk) and {*good, *odd_rows()[7:12]} <= set(accepted)
+    assert accepted.count(leaked[0]) == 2 and ((1, None) in accepted) == ((2, "") in accepted)
+    clean = [row for row in tuples(docs, "doc_id", "text") if not (row[1] or "").endswith((leaked[0][1], leaked[1][1]))]
+    assert tuples(corpus_pipeline.keep_uncontaminated(spark, docs, folder), "doc_id", "text") == clean
 
 
 @pytest.mark.parametrize(

@@ -5,8 +5,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from gleanery.catalog import equivalent_sql
+from gleanery.llm import queries
 from gleanery.llm.url_filter import ACTIONS, judge_captures, validity_intervals
 from tests.llm.support import documents, runs_python, tuples
+from tests.support.compare import assert_same_rows, run_sql
 
 
 def dated_list(spark, entries):
@@ -52,6 +55,20 @@ def test_random_histories_with_a_hot_host(spark):
     assert found == sorted((at, f"http://{host}{path}", replay(entries, at, host, path)) for at, host, path in fetches)
 
 
+def test_the_query_equals_its_sql_on_the_urls_of_the_sample(spark, sample_dir, tmp_path):
+    random, urls = Random(21), [url for url, in tuples(spark.read.parquet(f"{sample_dir}/pages.parquet"), "url")]
+    patterns = [None, *("/".join(url.split("/")[2 : random.randint(3, 5)]).removeprefix("www.") for url in urls)]
+    entries = [(each, random.choice(ACTIONS), random.randrange(60), random.choice([None, 40])) for each in patterns]
+    fetches = [(random.choice([None, *range(70)]), url) for url in [None, "", *urls, *urls]]
+    tables = {"captures": captures(spark, fetches).select("fetched_at", "url"), "url_list": dated_list(spark, entries)}
+    for name, rows in tables.items():
+        times = {column: F.timestamp_seconds(column) for column in rows.columns if column.endswith("_at")}
+        rows.withColumns(times).write.parquet(f"{tmp_path}/{name}.parquet")
+    expected = run_sql(equivalent_sql(queries.url_filtering), tmp_path)
+    assert {row["action"] for row in expected} == {"block", "allow", None}
+    assert_same_rows(queries.url_filtering(spark, tmp_path), expected)
+
+
 def test_entries_become_disjoint_intervals(spark):
     entries = [("A.example/", "block", 10, None), ("a.example", "allow", 10, None), ("a.example", "remove", 20, None)]
     entries += [("a.example", "allow", 30, 35), ("a.example", "block", 40, None), ("a.example", "block", 40, None)]
