@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.expressions import holds, named, or_else
 from gleanery.llm.corpus import shuffle_partitions
+from gleanery.operators.ordering import numbered
 from gleanery.session import materialize
 
 # Every run of white space, but for a lone space, which needs no replacing.
 _WHITE_SPACE = r"[\t-\r][ \t-\r]*| [ \t-\r]+"
 _LEADING_BYTES = 16
 _SAMPLES_PER_RANGE = 40
+# This bounds the splitters, which every task is sent, at about 15 MB. Larger ranges spill as they are sorted.
+_MOST_RANGES = 1 << 17
 
 
 def normalised(text: Column) -> Column:
@@ -103,11 +106,12 @@ def _keyed(docs: DataFrame, payload: Column) -> DataFrame:
 
 
 def _splitters(docs: DataFrame) -> list[str]:
-    """The places that start a new range. The sample's size depends only on the number of ranges."""
-    ranges = shuffle_partitions(docs.sparkSession)
-    sample = docs.sample(min(1.0, _SAMPLES_PER_RANGE * ranges / max(docs.count(), 1)), seed=0)
-    places = sorted(row.place for row in _keyed(sample, F.lit(True)).select("place").collect())
-    return sorted({places[len(places) * cut // ranges] for cut in range(1, ranges) if places})
+    """The places that start a new range. Executors sort the sample and pick them, so only these are collected."""
+    ranges, rows = min(shuffle_partitions(docs.sparkSession), _MOST_RANGES), max(docs.count(), 1)
+    per_range = min(_SAMPLES_PER_RANGE, -(-rows // ranges))
+    sample = docs.sample(min(1.0, per_range * ranges / rows), seed=0)
+    ranked = numbered(materialize(_keyed(sample, F.lit(True)).select("place")), ["place"])
+    return sorted({row.place for row in ranked.where(F.col("position") % per_range == 0).collect()})
 
 
 def _count_up_to(value: Column, ordered: Column, size: int) -> Column:

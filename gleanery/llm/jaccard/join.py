@@ -37,7 +37,12 @@ _LEFT, _RIGHT, _WITHIN = 1, 2, 4
 
 
 def similarity_groups(
-    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, word_cells: int = WORD_CELLS
+    docs: DataFrame,
+    *,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = True,
+    word_cells: int = WORD_CELLS,
 ) -> DataFrame:
     """For every row: ``doc_id, n_shingles``, its group's smallest id as ``component_id``, and its ``n_links``.
 
@@ -50,11 +55,12 @@ def similarity_groups(
     every few distinct words keeps the index lists short.
 
     A large group of near copies costs linear time as far as they are all linked with one another. Counting
-    the links of the others takes comparing them with the whole group, bundle by bundle.
+    the links of the others takes comparing them with the whole group, bundle by bundle. Without
+    ``count_links`` there is no ``n_links``, and the groups cost what they do in :func:`drop_near_duplicates`.
     """
-    return _grouped(docs, shingle_words, threshold, word_cells, count_links=True).select(
-        "key.doc_id", "n_shingles", F.coalesce("first.key.doc_id", "key.doc_id").alias("component_id"), "n_links"
-    )
+    component = F.coalesce("first.key.doc_id", "key.doc_id").alias("component_id")
+    grouped = _grouped(docs, shingle_words, threshold, word_cells, count_links=count_links)
+    return grouped.select("key.doc_id", "n_shingles", component, *(["n_links"] if count_links else []))
 
 
 def drop_near_duplicates(
