@@ -5,8 +5,8 @@ A *node* is a string that starts with an opening tag: either a whole page as pre
 inside a node, never at its own tag, and take time in proportion to the node and to what they return.
 
 Selectors are the CSS subset that scraping needs: ``tag``, ``.class``, ``[attr]``, ``[attr=value]``,
-``[attr*=value]``, alternatives (``a, b``) and descendants (``a b``). As in ``:is(a, b) c``,
-alternatives bind tighter than descendants.
+``[attr^=value]``, ``[attr*=value]``, alternatives (``a, b``) and descendants (``a b``). As in
+``:is(a, b) c``, alternatives bind tighter than descendants.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions import markup_patterns as patterns
 from gleanery.functions import tidying
+from gleanery.functions.excerpts import CardCutter, Outline
 from gleanery.functions.expressions import ColumnLike, let, record
 from gleanery.functions.text import SPACE, strip, swap
 
@@ -26,7 +27,7 @@ _TAG = "<[^>]*+>"
 
 
 def document(html: ColumnLike, numbered: Collection[str] = ()) -> Column:
-    """Prepare raw markup for searching; null stays null. This is the only step that runs in Python.
+    """Prepare raw markup for searching; null stays null. Only this step runs in Python, or :func:`cards`.
 
     Spark can't call it from within a lambda, so apply it to a column. The elements with one of the ``numbered``
     names get a :func:`place_in_group`.
@@ -42,6 +43,19 @@ def document(html: ColumnLike, numbered: Collection[str] = ()) -> Column:
     return tidy_markup(html)
 
 
+def cards(html: ColumnLike, outline: Outline) -> Column:
+    """Like :func:`document`, but give only the cards of raw markup, with at least what the outline names in each."""
+
+    @F.arrow_udf("array<string>")
+    def tidy_markup(pages: pa.Array) -> pa.Array:
+        found = [page and list(CardCutter(page, outline).cards()) for page in tidying.tidy(pages.to_pylist())]
+        return pa.array(found, pa.list_(pa.string()))
+
+    if not outline.finders:
+        raise ValueError("name a selector for the cards")
+    return tidy_markup(html)
+
+
 def scripts(node: ColumnLike) -> Column:
     """The script elements, in order, as ``array<struct<type, content>>``."""
     return F.transform(
@@ -164,8 +178,8 @@ def _within(node: ColumnLike, scope: str, pattern: str, first_only: bool = False
 
 
 def _split(selector: str) -> tuple[str, str]:
-    scope, _, target = selector.replace(", ", ",").rpartition(" ")
-    return scope, target
+    *scope, target = patterns.steps(selector)
+    return " ".join(scope), target
 
 
 def _all(markup: ColumnLike, pattern: str) -> Column:

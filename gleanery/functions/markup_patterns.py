@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import re
 
-_SELECTOR_PART = re.compile(r"""\.([\w-]+)|\[([\w-]+)(?:(\*?=)["']?([^\]"']+)["']?)?\]""")
-_VALUE_SHAPES = {"": "", "=": '{}"', "*=": '[^"]*?{}', "~=": r'(?:[^"]*?\s)??{}[\s"]'}
+_SELECTOR_PART = re.compile(r"""\.([\w-]+)|\[([\w-]+)(?:([*^]?=)["']?([^\]"']+)["']?)?\]""")
+_VALUE_SHAPES = {"": "", "=": '{}"', "^=": "{}", "*=": '[^"]*?{}', "~=": r'(?:[^"]*?\s)??{}[\s"]'}
 
 
 def element(characters: str = "[^<]") -> str:
@@ -17,6 +17,11 @@ def element(characters: str = "[^<]") -> str:
     return rf"(<(\d++ )[^>]*+>(?:{characters}++|<(?!/\2)[^>]*+>)*+</[^>]*+>)"
 
 
+def steps(selector: str) -> list[str]:
+    """The parts of a selector, of which each lies within the one before."""
+    return selector.replace(", ", ",").split(" ")
+
+
 def tag_test(selector: str) -> str:
     """What follows the ``<`` of a start tag that one of the comma-separated selectors matches."""
     alternatives = []

@@ -1,19 +1,20 @@
 """Venue cards in the site's layouts.
 
-Each reader maps a prepared page to an array with one struct per card. Extraction thus runs in the
+Each reader maps raw markup to an array with one struct per card. Extraction thus runs in the
 scan's own task, and only the extracted fields are ever shuffled. A field that can't be read is null
-or its default, so a faulty card never stops the others.
+or its default, so a faulty card never stops the others. A reader's outline must name all that it selects.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions import markup
+from gleanery.functions.excerpts import Outline
 from gleanery.functions.expressions import ColumnLike, holds, labels_where, let, or_else, record
 from gleanery.functions.paths import UNKNOWN
 from gleanery.functions.text import SPACE, first_integer, first_number, matches_whole, non_empty, strip
@@ -25,6 +26,7 @@ LIST_ITEM = "div.venue-list-item"
 LISTING_CARD = ".venue-list-item.card-listing"
 RICH_CARD = "div.venue-list-item.card-listing"
 CARD_TITLE = "[data-analytics=listing-card-title]"
+_MAP_LINK, _VENUE_LINK, _PHONE_LINK = f'a[href*="{MAPS_LINK}"]', f'a[href*="{VENUE_ROOT}"]', 'a[href^="tel:"]'
 
 # Card selectors in the order in which they are tried; the first that matches on a page wins.
 RENDERED_SELECTORS = (RICH_CARD, LIST_ITEM, ".card-listing", "[data-id]")
@@ -34,6 +36,22 @@ LENIENT_SELECTORS = (LISTING_CARD, ".venue-list-item", "[data-id]")
 # The colour of the opening hours tells a venue's status.
 STATUS_BY_CLASS = {"text-green-500": "open_now", "text-red-500": "closed", "text-yellow-500": "closing_soon"}
 
+# Where the cards of city pages keep their fields.
+_RICH_TEXTS = {
+    "name": f"h4{CARD_TITLE}",
+    "category_label": "div.category-label",
+    "description": "p.line-clamp-3",
+    "special_notes": "p.venue-item-note",
+}
+_IMAGE, _RATING, _TAGS, _HOURS = "img.card-listing-image", "div.mr-1", "div.line-clamp-2", "div.venue-hours-text"
+_LIT_ICONS = "span.price-range svg.price-range-item.text-yellow-500"
+_RICH_OUTLINE = Outline(
+    cards=[RICH_CARD],
+    first=[*_RICH_TEXTS.values(), _IMAGE, _RATING, _TAGS, _HOURS, _PHONE_LINK],
+    every=[_LIT_ICONS],
+    made_of={"div": r"[\d()\s]"},
+)
+
 
 @dataclass(frozen=True)
 class FlatLayout:
@@ -84,20 +102,12 @@ def one_row_per_card(pages: DataFrame, before: Sequence[ColumnLike], after: Sequ
     return unpacked.select(*before, F.expr("index + 1 as card_no"), "card.*", *after)
 
 
-def list_items(page: ColumnLike, *, need_id: bool) -> Column:
-    """The card elements of a listing, if wanted only those with an id."""
-    cards = markup.select(page, LIST_ITEM)
+def list_items(html: ColumnLike, *, need_id: bool, first: Sequence[str] = (), every: Sequence[str] = ()) -> Column:
+    """The card elements of a listing, if wanted only those with an id, for reading these selectors' matches."""
+    cards = markup.cards(html, Outline([LIST_ITEM], first, every))
     return F.filter(cards, lambda card: _venue_id(card) != "") if need_id else cards
 
 
-def fallback_cards(page: ColumnLike, selectors: Sequence[str]) -> Column:
-    """The matches of the first selector that matches on the page, else null."""
-    return let(
-        page,
-        lambda node: F.coalesce(*(F.when(markup.has(node, each), markup.select(node, each)) for each in selectors)),
-    )
-
-
 def matching_selector(page: ColumnLike) -> Column:
     """``struct<selector, cards>`` for the first known selector that matches on the page, else null."""
     return F.coalesce(
@@ -108,7 +118,7 @@ def matching_selector(page: ColumnLike) -> Column:
     )
 
 
-def flat_cards(page: ColumnLike, layout: FlatLayout, *, need_id: bool, thousands: bool = False) -> Column:
+def flat_cards(html: ColumnLike, layout: FlatLayout, *, need_id: bool, thousands: bool = False) -> Column:
     """Flat venue records, with stand-ins for absent fields. Without a phone selector, ``tel:`` links count.
 
     A review count of '1,450' is read as 1 unless ``thousands`` separators are allowed.
@@ -130,49 +140,58 @@ def flat_cards(page: ColumnLike, layout: FlatLayout, *, need_id: bool, thousands
             features=markup.texts(card, layout.features),
         )
 
-    return _read_with_links(list_items(page, need_id=need_id), read)
+    first = [layout.name, layout.rating, layout.review_count, layout.address, layout.website, layout.price_range]
+    first += [layout.phone or _PHONE_LINK, _MAP_LINK]
+    cards = list_items(html, need_id=need_id, first=first, every=[layout.cuisine_tags, layout.features])
+    return _read_with_links(cards, read)
 
 
-def badged_cards(page: ColumnLike) -> Column:
+def badged_cards(html: ColumnLike) -> Column:
     """Cards that have an id and a name, with badges, opening status and distance."""
+    texts = {name: f".venue-{name}" for name in ("address", "rating", "cuisine", "price", "hours-text", "distance")}
+    features = ".venue-features .feature-tag"
 
     def read(card: Column, links: Column) -> Column:
+        text = {name: markup.first_text(card, selector) for name, selector in texts.items()}
         return record(
             **_headline(card, CARD_TITLE),
             url=link_with(links, VENUE_ROOT),
-            address=markup.first_text(card, ".venue-address"),
-            rating=first_number(markup.first_text(card, ".venue-rating")),
+            address=text["address"],
+            rating=first_number(text["rating"]),
             **_signed_coordinates(links),
-            cuisine=markup.first_text(card, ".venue-cuisine"),
-            price_range=markup.first_text(card, ".venue-price"),
-            hours_status=markup.first_text(card, ".venue-hours-text"),
-            distance=markup.first_text(card, ".venue-distance"),
-            features=markup.texts(card, ".venue-features .feature-tag"),
+            cuisine=text["cuisine"],
+            price_range=text["price"],
+            hours_status=text["hours-text"],
+            distance=text["distance"],
+            features=markup.texts(card, features),
         )
 
-    return F.filter(_read_with_links(markup.select(page, LISTING_CARD), read), has_essentials)
+    outline = Outline([LISTING_CARD], [CARD_TITLE, _VENUE_LINK, _MAP_LINK, *texts.values()], [features])
+    return F.filter(_read_with_links(markup.cards(html, outline), read), has_essentials)
 
 
-def card_outlines(page: ColumnLike) -> Column:
+def card_outlines(html: ColumnLike) -> Column:
     """Only id, name, type, badges and coordinates, of all listing cards."""
     return _read_with_links(
-        markup.select(page, LISTING_CARD),
+        markup.cards(html, Outline([LISTING_CARD], [CARD_TITLE, _MAP_LINK])),
         lambda card, links: record(**_headline(card, CARD_TITLE), **_signed_coordinates(links)),
     )
 
 
-def lenient_cards(page: ColumnLike) -> Column:
+def lenient_cards(html: ColumnLike) -> Column:
     """Cards with an id and a name, found by fallbacks for the card, its title and its link."""
+    titles, address = [CARD_TITLE, ".venue-title, .listing-title, h3, h2"], ".venue-address"
 
     def read(card: Column, links: Column) -> Column:
         return record(
-            **_headline(card, CARD_TITLE, ".venue-title, .listing-title, h3, h2"),
+            **_headline(card, *titles),
             url=F.coalesce(link_with(links, VENUE_ROOT), F.get(links, 0)),
-            address=markup.first_text(card, ".venue-address"),
+            address=markup.first_text(card, address),
             **_signed_coordinates(links),
         )
 
-    return F.filter(_read_with_links(fallback_cards(page, LENIENT_SELECTORS), read), has_essentials)
+    outline = Outline(LENIENT_SELECTORS, [*titles, address, _VENUE_LINK, _MAP_LINK, "a[href]"])
+    return F.filter(_read_with_links(markup.cards(html, outline), read), has_essentials)
 
 
 def has_essentials(card: Column) -> Column:
@@ -186,17 +205,14 @@ def card_faults(card: Column) -> Column:
     return labels_where({fault: or_else(value, "") == "" for fault, value in essentials.items()})
 
 
-def rendered_cards(page: ColumnLike, selectors: Sequence[str]) -> Column:
+def rendered_cards(html: ColumnLike, selectors: Sequence[str]) -> Column:
     """Cards of any layout, by fallback selectors and with text as a browser gives it."""
+    titles = ("h4.venue-list-item-name a", ".venue-list-item-name a", "h4 a", _VENUE_LINK)
+    addresses, rating = ("span.venue-list-item-address", ".venue-list-item-address", ".address"), "[class*=rating]"
 
     def read(card: Column, index: Column) -> Column:
-        title = markup.first(
-            card, "h4.venue-list-item-name a", ".venue-list-item-name a", "h4 a", f'a[href*="{VENUE_ROOT}"]'
-        )
-        address = markup.first(card, "span.venue-list-item-address", ".venue-list-item-address", ".address")
-        found = record(
-            title=title, stars=markup.first(card, "[class*=rating]"), map=link_with(markup.hrefs(card), MAPS_LINK)
-        )
+        title, address = markup.first(card, *titles), markup.first(card, *addresses)
+        found = record(title=title, stars=markup.first(card, rating), map=link_with(markup.hrefs(card), MAPS_LINK))
 
         def fields(part: Column) -> Column:
             title, stars, maps_url = part["title"], part["stars"], part["map"]
@@ -214,49 +230,47 @@ def rendered_cards(page: ColumnLike, selectors: Sequence[str]) -> Column:
 
         return let(found, fields)
 
-    return F.transform(fallback_cards(page, selectors), read)
-
-
-def rich_cards(page: ColumnLike, **more_fields: Callable[[Column], Column]) -> Column:
-    """The descriptive fields of the cards on city pages, and what the given readers find in each."""
+    cards = markup.cards(html, Outline(selectors, [*titles, *addresses, rating, _MAP_LINK]))
+    return let(cards, lambda found: F.when(F.size(found) > 0, F.transform(found, read)))
 
-    def read(card: Column) -> Column:
-        numbers = F.transform(markup.select(card, "div", made_of=rf"[\d(){SPACE}]"), markup.text)
-        bracketed_counts = F.filter(numbers, lambda text: matches_whole(text, r"\(\d{1,9}\)"))
-        lit_icons = markup.count(card, "span.price-range svg.price-range-item.text-yellow-500")
-        return record(
-            venue_id=_venue_id(card),
-            name=markup.first_text(card, f"h4{CARD_TITLE}"),
-            category_label=markup.first_text(card, "div.category-label"),
-            description=markup.first_text(card, "p.line-clamp-3"),
-            special_notes=markup.first_text(card, "p.venue-item-note"),
-            image_url=markup.attribute(markup.first(card, "img.card-listing-image"), "src"),
-            rating=first_number(markup.first_text(card, "div.mr-1")),
-            review_count=or_else(first_integer(F.get(bracketed_counts, 0)), 0),
-            cuisine_tags=split_tags(markup.first_text(card, "div.line-clamp-2")),
-            current_status=let(markup.first(card, "div.venue-hours-text"), _opening_status),
-            price_level=F.greatest(F.lit(1), F.least(lit_icons, F.lit(MAX_PRICE_LEVEL))),
-            phone=strip(phone_link(markup.hrefs(card))),
-            **{name: reader(card) for name, reader in more_fields.items()},
-        )
 
-    return F.transform(markup.select(page, RICH_CARD), read)
+def rich_cards(html: ColumnLike) -> Column:
+    """The descriptive fields of the cards on city pages."""
+    return F.transform(markup.cards(html, _RICH_OUTLINE), lambda card: record(**_rich_fields(card)))
 
 
-def profile_cards(page: ColumnLike) -> Column:
+def profile_cards(html: ColumnLike) -> Column:
     """Rich cards with all else that a venue profile holds. Their map link has the address as its text."""
+    own_link = "a.venue-item-link"
 
     def context(card: Column) -> Column:
         return record(
             **_type_and_badges(card),
-            href=markup.attribute(markup.first(card, "a.venue-item-link"), "href"),
-            address=markup.first_text(card, f'a[href*="{MAPS_LINK}"]'),
+            href=markup.attribute(markup.first(card, own_link), "href"),
+            address=markup.first_text(card, _MAP_LINK),
             maps_url=link_with(markup.hrefs(card), MAPS_LINK),
-            status_text=markup.first_text(card, "div.venue-hours-text"),
-            alt_text=markup.attribute(markup.first(card, "img.card-listing-image"), "alt"),
+            status_text=markup.first_text(card, _HOURS),
+            alt_text=markup.attribute(markup.first(card, _IMAGE), "alt"),
         )
 
-    return rich_cards(page, context=context)
+    outline = replace(_RICH_OUTLINE, first=[*_RICH_OUTLINE.first, own_link, _MAP_LINK])
+    return F.transform(markup.cards(html, outline), lambda card: record(**_rich_fields(card), context=context(card)))
+
+
+def _rich_fields(card: Column) -> dict[str, Column]:
+    numbers = F.transform(markup.select(card, "div", made_of=rf"[\d(){SPACE}]"), markup.text)
+    bracketed_counts = F.filter(numbers, lambda text: matches_whole(text, r"\(\d{1,9}\)"))
+    return {
+        "venue_id": _venue_id(card),
+        **{name: markup.first_text(card, selector) for name, selector in _RICH_TEXTS.items()},
+        "image_url": markup.attribute(markup.first(card, _IMAGE), "src"),
+        "rating": first_number(markup.first_text(card, _RATING)),
+        "review_count": or_else(first_integer(F.get(bracketed_counts, 0)), 0),
+        "cuisine_tags": split_tags(markup.first_text(card, _TAGS)),
+        "current_status": let(markup.first(card, _HOURS), _opening_status),
+        "price_level": F.greatest(F.lit(1), F.least(markup.count(card, _LIT_ICONS), F.lit(MAX_PRICE_LEVEL))),
+        "phone": strip(phone_link(markup.hrefs(card))),
+    }
 
 
 def _opening_status(hours: Column) -> Column:

@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions import markup
 from gleanery.functions.expressions import named, or_else
 from gleanery.functions.paths import city_path
 from gleanery.keys import CARD_ORDER, RESPONSE_ORDER
@@ -90,7 +89,7 @@ def _listing_pages(workspace: Workspace, cycle: Cycle) -> DataFrame:
             scraped_at="fetched_at",
             succeeded="usable",
             error=failure_reason(),
-            cards=cards.flat_cards(markup.document("markup"), cards.LONG_CLASSES, need_id=False),
+            cards=cards.flat_cards("markup", cards.LONG_CLASSES, need_id=False),
         ),
     )
     return pages.dropDuplicates(["response_id"]).join(taken.rows, "response_id", "left_semi")

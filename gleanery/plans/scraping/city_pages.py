@@ -18,7 +18,7 @@ from gleanery.session import materialize
 from gleanery.settings import AS_OF
 from gleanery.sinks.city_folders import folder_name
 from gleanery.sinks.documents import save_results, stamp, summary_documents
-from gleanery.sources.pages import read_pages
+from gleanery.sources.pages import read_pages, read_raw_pages
 from gleanery.sources.tables import VENUE_PROFILES
 from gleanery.workspace import Workspace
 
@@ -36,8 +36,8 @@ def rendered_page_scrape(
     Each page gets a JSON document, which records an error if no selector finds a card.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    found = cards.rendered_cards("page", card_selectors).alias("cards")
-    pages = materialize(read_pages(workspace, "city").select("page_id", "url", "fetched_at", found))
+    found = cards.rendered_cards("html", card_selectors).alias("cards")
+    pages = materialize(read_raw_pages(workspace, "city").select("page_id", "url", "fetched_at", found))
     documents = pages.withColumns(
         {
             **stamp(as_of),
@@ -55,7 +55,7 @@ def rich_listing_scrape(
 ) -> DataFrame:
     """Extract label, description, image, tags, opening status, price and notes, and write them per city."""
     workspace = Workspace(spark, data_dir, out_dir)
-    pages = read_pages(workspace, "city").withColumn("cards", cards.rich_cards("page"))
+    pages = read_raw_pages(workspace, "city").withColumn("cards", cards.rich_cards("html"))
     venues = cards.one_row_per_card(pages, ["page_id"], named(city_path=site_path(without_query("url"))))
     price = price_text(F.col("price_level")).alias("price_text")
     venues = materialize(venues.select(F.expr("* except (phone, city_path)"), price, "phone", "city_path"))
@@ -73,7 +73,7 @@ def build_venue_profiles(spark: SparkSession, data_dir: str, out_dir: str | None
     Later jobs with the same ``out_dir`` check, score, summarise and export these in place of the given ones.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    pages = read_pages(workspace, "city").withColumn("cards", cards.profile_cards("page"))
+    pages = read_raw_pages(workspace, "city").withColumn("cards", cards.profile_cards("html"))
     context = named(city_path=site_path(without_query("url")), scraped_at="fetched_at")
     found = materialize(cards.one_row_per_card(pages, ["page_id"], context))
     in_order = numbered(found, ["scraped_at", "page_id", "card_no"], "profile_id")

@@ -47,7 +47,7 @@ def pagination_audit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_pages: int = pagination.MAX_PAGES
 ) -> DataFrame:
     """Show how far each run's pagination gets and why it stops, to find cities that were cut short."""
-    card_count = F.array_size(cards.list_items(markup.document("markup"), need_id=True))
+    card_count = F.array_size(cards.list_items("markup", need_id=True))
     responses = read_responses(Workspace(spark, data_dir, out_dir)).select(
         *RUN,
         "page_number",
@@ -76,7 +76,7 @@ def extraction_coverage(spark: SparkSession, data_dir: str, out_dir: str | None
     per_response = (
         read_responses(Workspace(spark, data_dir, out_dir))
         .where("usable")
-        .withColumn("outlines", cards.card_outlines(markup.document("markup")))
+        .withColumn("outlines", cards.card_outlines("markup"))
         .withColumn("venues", F.filter("outlines", cards.has_essentials))
         .select("response_id", "city_path", *named(**counts))
         .distinct()

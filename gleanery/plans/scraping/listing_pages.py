@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.errors import JobError
-from gleanery.functions import markup
 from gleanery.functions.expressions import named, or_else
 from gleanery.functions.paths import place_names
 from gleanery.functions.venues import has_coordinates
@@ -43,7 +42,7 @@ def service_city_scrape(spark: SparkSession, data_dir: str, out_dir: str | None
             scraped_at="fetched_at",
             success="usable",
             error=failure_reason(),
-            cards=cards.flat_cards(markup.document("markup"), cards.LONG_CLASSES, need_id=False),
+            cards=cards.flat_cards("markup", cards.LONG_CLASSES, need_id=False),
         ),
     )
     results = materialize(results.dropDuplicates(["response_id"]))
@@ -78,7 +77,7 @@ def paged_city_scrape(
 
     records = cards.one_row_per_card(pages.where("reached"), [*RUN, "page_number"], named(scraped_at="fetched_at"))
     csv_space, json_space = (Workspace(spark, data_dir, folder or workspace.out_dir) for folder in (csv_dir, json_dir))
-    documents, folder = _run_documents(pages, records), run_folder_name()
+    documents, folder = materialize(_run_documents(pages, records)), run_folder_name()
     together(
         spark,
         lambda: save_in_folders(csv_space, "paged_records", records, "csv", _PLACE_IN_RUN, run=folder),
@@ -95,7 +94,7 @@ def linked_city_scrape(
     """Follow each run's next-page markers, and write the venues with an id and a name as CSV per city."""
     workspace = Workspace(spark, data_dir, out_dir)
     responses = read_responses(workspace, pagination.within_limit(max_pages))
-    pages = _final_pages(responses, cards.badged_cards(markup.document("markup")))
+    pages = _final_pages(responses, cards.badged_cards("markup"))
     pages = pagination.mark_reached(pages, F.expr("size(cards) > 0 and next_page is not null"))
     venues, totals = materialize_and_measure(
         cards.one_row_per_card(pages.where("reached"), [*RUN, "page_number"]),
@@ -115,7 +114,7 @@ def lenient_listing_scrape(spark: SparkSession, data_dir: str, out_dir: str | No
     """Extract the venues of every usable response by fallback selectors, for when the layout has drifted."""
     responses = read_responses(Workspace(spark, data_dir, out_dir)).where("usable")
     context = ["response_id", "city_path", "page_number"]
-    pages = responses.select(*context, cards.lenient_cards(markup.document("markup")).alias("cards"))
+    pages = responses.select(*context, cards.lenient_cards("markup").alias("cards"))
     return cards.one_row_per_card(pages.dropDuplicates(["response_id"]), context)
 
 
@@ -160,7 +159,7 @@ def flat_pages(
     """The final pages of some or all cities with their flat ``cards``, and whether pagination ``reached`` them."""
     chosen = F.col("city_path").isin(*city_paths) if city_paths else F.lit(True)
     responses = read_responses(workspace, pagination.within_limit(max_pages) & chosen)
-    found = cards.flat_cards(markup.document("markup"), cards.SHORT_CLASSES, need_id=True, thousands=thousands)
+    found = cards.flat_cards("markup", cards.SHORT_CLASSES, need_id=True, thousands=thousands)
     pages = _final_pages(responses, found)
     return pagination.mark_reached(pages, pagination.is_full_page(F.array_size("cards")))
 

@@ -7,7 +7,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions import markup
 from gleanery.functions.expressions import named
 from gleanery.keys import CARD_ORDER, RECORD_ORDER
 from gleanery.operators import cards, profiles, rules, venue_table
@@ -64,7 +63,7 @@ def stream_ingest_responses(
         context = ["response_id", "city_path", "page_number", "scraped_at"]
         extracted = named(
             body_start=failure_sample(),
-            cards=cards.flat_cards(markup.document("markup"), cards.LONG_CLASSES, need_id=True),
+            cards=cards.flat_cards("markup", cards.LONG_CLASSES, need_id=True),
         )
         responses = unwrap(spread(batch)).withColumnRenamed("fetched_at", "scraped_at")
         pages = materialize(responses.select(*context, "outcome", *extracted))

@@ -10,6 +10,7 @@ from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import batched, pairwise
 from operator import itemgetter
+from pathlib import Path
 
 from gleanery.catalog import equivalent_sql
 from gleanery.plans.listings.work_list import enhance_city_listings
@@ -598,7 +599,7 @@ def venue_open_status(data_dir, now=4 * 1_440 + 18 * 60, margin=60):
 @model
 def list_items_and_cells(data_dir):
     for table in (SITE_PAGES, REDESIGNED_PAGES):
-        for page in load(data_dir, table):
+        for page in load(data_dir, table) if Path(data_dir, f"{table.name}.parquet").exists() else []:
             groups, sizes = {}, Counter()
             for item_no, item in enumerate(parse(page["html"]).select("li, dt, dd, th, td"), 1):
                 sizes[item.parent] += 1

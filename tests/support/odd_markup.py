@@ -200,10 +200,11 @@ class OddMarkup(Random):
         )
         links = (self.tag("a", "Visit", href=f"https://{word}/?a&amp;b") for word in self.sample(words, 4))
         labels = ("Monday", "MONDAY", " sunday ", "Holidays", "", "Mondays")
+        hours = ("9&ndash;5", "", "17:30-1:00")
         rows = (
             self.tag(
                 "tr",
-                self.some(self.tag("th", self.choice(labels)), self.tag("td", self.choice(("9&ndash;5", "", "x")))),
+                self.some(self.tag("th", self.choice(labels)), self.tag("td", self.choice(hours))),
             )
             for _ in range(self.randrange(6))
         )
