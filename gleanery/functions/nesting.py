@@ -1,7 +1,8 @@
 """Where elements end, by the HTML standard's rules for optional end tags, for scopes and for tables.
 
-Two things are read otherwise than in a browser: ``<div/>`` is an empty element, and a formatting element such as
-``b`` that its parent's end cuts short isn't opened again.
+Three things are read otherwise than in a browser. ``<div/>`` is an empty element. A formatting element such as ``b``
+that its parent's end cuts short isn't opened again. And a ``td`` or ``tr`` outside any table, though no cell or row,
+still holds its content together, as an element ``stray-td`` or ``stray-tr``.
 """
 
 from __future__ import annotations
@@ -79,9 +80,8 @@ class Tree:
 
     def start(self, name: str, markers: str = "", attributes: str = ">", content: str | None = None) -> None:
         """Open an element, after ending those that cannot hold it. With its ``content``, it is whole."""
-        if name in _WITH_RULES and not self._make_room(name):
-            self._out.append(IGNORED)
-            return
+        if name in _WITH_RULES:
+            self._make_room(name := self._in_context(name))
         depth = len(self._open)
         if self._in_table_frame and name not in _TABLE_PARENTS:
             self._detours.append((depth, self._out))
@@ -102,18 +102,23 @@ class Tree:
             self._out.append(IGNORED)
         elif self._open and self._open[-1] == name:
             self._close_from(len(self._open) - 1)
-        elif not self._close_within(_HEADINGS if name in _HEADINGS else (name,), _END_SCOPES.get(name, _SPECIAL)):
-            self._out.append(IGNORED)
+        else:
+            name = self._in_context(name)
+            if not self._close_within(_HEADINGS if name in _HEADINGS else (name,), _END_SCOPES.get(name, _SPECIAL)):
+                self._out.append(IGNORED)
 
     def finished(self) -> str:
         """The whole page, after closing what is still open."""
         self._close_from(0)
         return "".join(self._out)
 
-    def _make_room(self, name: str) -> bool:
+    def _in_context(self, name: str) -> str:
+        return f"stray-{name}" if name in _TABLE_PARENTS and not self._tables else name
+
+    def _make_room(self, name: str) -> None:
         if name in _TABLE_PARENTS:
-            return self._make_room_in_table(_TABLE_PARENTS[name])
-        if name in _RIVALS:
+            self._make_room_in_table(_TABLE_PARENTS[name])
+        elif name in _RIVALS:
             self._close_within(_RIVALS[name], _ITEM_SCOPES)
         elif name == "table":
             self._close_within(("table",), _CELLS)
@@ -121,16 +126,12 @@ class Tree:
             self._close_within(("p",), _END_SCOPES["p"])
         while name in _NEIGHBOURS and self._open and self._open[-1] in _NEIGHBOURS[name]:
             self._close_from(len(self._open) - 1)
-        return True
 
-    def _make_room_in_table(self, parents: tuple[str, ...]) -> bool:
-        """Outside a table, its parts are no elements."""
-        table, parent = self._innermost(("table",)), self._innermost(parents)
-        if parent >= table >= 0:
+    def _make_room_in_table(self, parents: tuple[str, ...]) -> None:
+        if (parent := self._innermost(parents)) >= self._innermost(("table",)):
             self._close_from(parent + 1)
-        elif table >= 0:
+        else:
             self.start(parents[0])
-        return table >= 0
 
     def _close_within(self, names: Iterable[str], scopes: Iterable[str]) -> bool:
         depth = self._innermost(names)

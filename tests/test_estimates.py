@@ -104,6 +104,7 @@ def test_redesigned_pages_are_read_for_venues_that_the_model_never_saw(spark, sa
             part for main in parse(page["html"]).select("main") for part in main.children if not isinstance(part, str)
         ]
         listings = [part for part in parts if not part.content.startswith("Seen elsewhere")]
+        listings = [(part.tag == "table" and part.first("tbody")) or part for part in listings]
         for card in (card for part in listings for card in part.children if not isinstance(card, str)):
             if link := card.href_with("/reviews/"):
                 shown[page["page_id"], link.rpartition("-")[2]] = card
