@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 import pkgutil
+import time
 import types
 import typing
 from collections.abc import Callable, Mapping, Sequence
@@ -21,12 +22,14 @@ from gleanery.session import build_session, size_shuffles
 from gleanery.sources.files import flat_for_csv, total_bytes
 from gleanery.workspace import Workspace, log
 
+_NOW = object()
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a job. The last line printed is a JSON document that tells how it went."""
     options = vars(_parser().parse_args(arguments))
     job, data_dir, out_dir, show, save = map(options.pop, ("job", "data", "out", "show", "save"))
-    keep_versions = options.pop("keep_versions")
+    repeat, pause_minutes, keep_versions = map(options.pop, ("repeat", "pause_minutes", "keep_versions"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
     try:
@@ -34,15 +37,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
         size_shuffles(spark, total_bytes(spark, data_dir))
         workspace = Workspace(spark, data_dir, out_dir)
         with Run(spark) as run:
-            result = job(spark, data_dir, workspace.out_dir, **options)
-            if save:
-                flat = flat_for_csv(result) if save == "csv" else result
-                result = workspace.save(f"results/{job.__name__}", flat, save)
-            if show:
-                result.show(show, truncate=60)
-            if keep_versions is not None:
-                expired = retention.clean_up(workspace, run, keep=keep_versions)
-                workspace.report("expired_versions", retention.figures(expired))
+            for turn in range(repeat):
+                time.sleep(60 * pause_minutes if turn else 0)
+                _run_once(job, workspace, options, show, save)
+                run.clear_scratch()
+                if keep_versions is not None:
+                    expired = retention.clean_up(workspace, run, keep=keep_versions)
+                    workspace.report("expired_versions", retention.figures(expired))
     except Exception as error:
         if not isinstance(error, JobError):
             log.exception("%s failed", job.__name__)
@@ -52,6 +53,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _run_once(job: Job, workspace: Workspace, options: Mapping[str, object], show: int, save: str | None) -> None:
+    options = {name: datetime.now(timezone.utc) if value is _NOW else value for name, value in options.items()}
+    result = job(workspace.spark, workspace.data_dir, workspace.out_dir, **options)
+    if save:
+        result = workspace.save(f"results/{job.__name__}", flat_for_csv(result) if save == "csv" else result, save)
+    if show:
+        result.show(show, truncate=60)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gleanery", description="Run one job of the directory harvest.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -65,6 +75,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--conf", help="Spark settings, which outrank the defaults", **_reading(Mapping))
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
         command.add_argument("--save", choices=("parquet", "json", "csv"), help="also write the whole result")
+        command.add_argument("--repeat", type=int, default=1, metavar="TIMES", help="how often to run the job")
+        command.add_argument("--pause-minutes", type=float, default=0, help="how long to wait between repeats")
         command.add_argument("--keep-versions", type=int, metavar="N", help="expire older versions of the tables")
         _add_job_options(command, job)
     return parser
@@ -100,8 +112,10 @@ def _reading(hint: object) -> dict[str, object]:
     return readings.get(typing.get_origin(hint) or hint, {"type": hint})
 
 
-def _instant(text: str) -> datetime:
-    instant = datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text)
+def _instant(text: str) -> object:
+    if text == "now":
+        return _NOW
+    instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
 
 

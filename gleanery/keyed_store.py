@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -134,7 +135,8 @@ class KeyedStore:
         return attach(self.workspace.read(table, for_batch=values), wanted, [table.lookup], "inner")
 
     def _catch_up(self, index: Index) -> None:
-        spark, present = self.workspace.spark, set(self.workspace.paths(index.of))
+        spark, (buckets, loose) = self.workspace.spark, self.workspace.stored(index.of)
+        present = {*buckets.folders(), *map(unquote, [] if loose is None else loose.inputFiles())}
         copy, _ = self.workspace.stored(index.table)
         come, gone = sorted(present - set(copy.source)), sorted(set(copy.source) - present)
         if not come and not gone:

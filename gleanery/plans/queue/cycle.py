@@ -49,7 +49,7 @@ def cloud_queue_cycle(
 
     pages = materialize(_listing_pages(workspace, cycle))
     found = cards.one_row_per_card(pages, ["response_id", "city_path", "page_number", "scraped_at"])
-    stored = workspace.read(RESTAURANTS)
+    stored = workspace.read(RESTAURANTS, for_batch=KeyedBatch(found.select("venue_id").distinct(), "venue_id"))
     # Saved ahead of the venues, since it tells which of them were unseen.
     outcomes = workspace.save(
         f"{queue.WORKFLOW}/outcomes", _outcomes(cycle, pages, found, stored, as_of), tag=cycle.tag

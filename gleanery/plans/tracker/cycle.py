@@ -54,7 +54,7 @@ def tracker_cycle(
     results = materialize(_results(workspace, cycle))
     entries = results.select(*CALL_ORDER, "listed", F.posexplode("entries").alias("entry_no", "entry"))
     entries = entries.select(*CALL_ORDER, "listed", "entry_no", "entry.*")
-    stored = workspace.read(RESTAURANTS)
+    stored = workspace.read(RESTAURANTS, for_batch=KeyedBatch(entries.select("venue_id").distinct(), "venue_id"))
     # Saved ahead of the venues, since it tells which of them were known.
     outcomes = workspace.save(f"{_NAME}/outcomes", _outcomes(cycle, results, entries, stored, as_of), tag=cycle.tag)
 

@@ -17,6 +17,7 @@ from gleanery.sources import files
 from gleanery.sources.buckets import folders_in_use
 from gleanery.sources.datasets import MARKER, Version
 from gleanery.sources.tables import ALL_TABLES
+from gleanery.streaming.starts import stream_starts
 from gleanery.workspace import Workspace
 
 KEPT_VERSIONS = 2
@@ -58,7 +59,7 @@ def find_expired(
     last_of_step = {re.sub(r"\d+", "", version.tag): version for version in finished if version.tag}
     wanted = {*finished[-keep:], *last_of_step.values(), *(each for each in finished if each.number in backups)}
     needed = _with_what_they_build_on(wanted, finished)
-    if starts := workspace.stream_starts(name):
+    if starts := stream_starts(workspace, name):
         needed |= {version for version in finished if version.kind == "append" or version.number in starts}
     in_use = {folder for each in needed if each.kind == "buckets" for folder in folders_in_use(dataset, each)}
     partly_in_use = {folder.rpartition("/")[0] for folder in in_use}

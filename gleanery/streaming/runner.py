@@ -20,6 +20,7 @@ from gleanery.sources import files
 from gleanery.sources.plain_files import PLAIN_FORMS, read_lines
 from gleanery.sources.tables import Table
 from gleanery.streaming.growing_text import read_growing_text
+from gleanery.streaming.starts import insist_on_start
 from gleanery.workspace import Workspace
 
 # A stream expires its superseded versions after so many batches, and when it ends.
@@ -58,7 +59,7 @@ class Feed:
             raise MissingTableError(f"{workspace.data_dir} has no table {table.name} to stream")
         replacements = [version for version in versions if version.kind == "full"]
         start = replacements[-1].number if replacements else 0
-        workspace.insist_on_stream_start(self.name, table.name, start)
+        insist_on_start(workspace, table.name, self.name, start)
 
         # Written as a glob, the given path may be a folder or a single file, and may not exist yet.
         first = self._files(replacements[-1].path if start else f"{workspace.data_dir}/{{{table.name}.parquet}}")

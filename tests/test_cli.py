@@ -1,13 +1,15 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from gleanery.cli import main
-from gleanery.session import changed_settings
+from gleanery.session import CHECKPOINT_SETTING, changed_settings
+from gleanery.sources.buckets import FEWEST_BUCKETS
 from gleanery.sources.tables import CITY_QUEUE
-from tests.support.tables import load, written_csv, written_json
+from tests.support.tables import load, reported, written_csv, written_json
 
 
 @pytest.fixture
@@ -41,3 +43,12 @@ def test_sql_sees_the_tables_and_the_dashboard(run, odd_dir, out_dir):
     assert run("sql", "--statement", statement, "--save", "json")[0] == 0
     statuses = [row["trigger_status"] for row in load(odd_dir, CITY_QUEUE)]
     assert written_json(out_dir, "results/sql") == [{"error_cities": statuses.count("error"), "queued": len(statuses)}]
+
+
+def test_a_repeated_workflow_uses_bounded_disk(spark, run, out_dir):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    scratch = set(shared.glob("*/rdd-*"))
+    assert run("cloud_queue_cycle", "--max-cities", "1", "--repeat", "2", "--keep-versions", "1")[0] == 0
+    assert len(written_json(out_dir, "outbox")) == 2 and reported(out_dir, "expired_versions")["bytes_freed"]
+    assert len(list(Path(out_dir, CITY_QUEUE.name).glob("*/bucket=*"))) <= FEWEST_BUCKETS + 1
+    assert len(list(Path(out_dir).glob("queue_cycle/*/*"))) == 2 and set(shared.glob("*/rdd-*")) <= scratch

@@ -10,6 +10,7 @@ from gleanery.plans.venues.backfill import expire_table_versions
 from gleanery.retention import clean_up, find_expired
 from gleanery.session import CHECKPOINT_SETTING, materialize, scratch_table, together
 from gleanery.sources.tables import RESTAURANTS, Table
+from gleanery.streaming.starts import insist_on_start
 from gleanery.workspace import Workspace
 from tests.support.frames import column
 from tests.support.tables import reported
@@ -79,7 +80,7 @@ def test_results_restarts_and_streams_lose_nothing(spark, workspace):
         workspace.replace(NOTES, notes(spark, "a step", 1), tag="cycle-1")
         workspace.replace(NOTES, notes(spark, "its last step", 1), tag="cycle-2")
         workspace.replace(NOTES, notes(spark, "where a stream began", 1))
-        workspace.insist_on_stream_start("follower", NOTES.name, 4)
+        insist_on_start(workspace, NOTES.name, "follower", 4)
         workspace.append(NOTES, notes(spark, "unread", 1, 2))
         workspace.replace(NOTES, notes(spark, "superseded", 1))
         workspace.replace(NOTES, notes(spark, "built on", 1))

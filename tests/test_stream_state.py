@@ -32,8 +32,9 @@ def failure(day, city="a"):
         (stream_run_metrics, tables.SCRAPING_LOGS, {"started_at": at(9.5)}, 2),
         (stream_dedup_venues, tables.SCRAPED_VENUES, {"venue_id": "new"}, 0),
         (stream_venue_status, tables.VENUE_PROFILES, {"metadata": {"operational_status": "closed"}}, 2),
+        (stream_failure_alerts, tables.RUN_LOG_LINES, {"line_no": 10**9}, 3),
     ],
-    ids=["ingest", "queue", "metrics", "dedup", "status"],
+    ids=["ingest", "queue", "metrics", "dedup", "status", "alerts"],
 )
 def test_one_more_row_opens_only_its_own_buckets(
     spark, sample_dir, tmp_path, out_dir, monkeypatch, job, table, late_row, most_buckets
