@@ -16,6 +16,7 @@ LEVELS = 32
 # Words that web authors put into classes, ids and roles, by what they usually name.
 NAME_TOKENS = {
     "content": "article articlebody blog body content entry main post prose story text",
+    "boxed": "admonition callout code example figure highlight infobox lead note quote summary tip",
     "menu": "breadcrumb breadcrumbs crumbs links menu nav navbar navigation pager pagination tabs tags toolbar",
     "frame": "banner bottom colophon contentinfo copyright foot footer head header legal masthead top topbar",
     "side": "aside complementary more popular rail recommended related side sidebar teaser trending widget",
@@ -87,12 +88,13 @@ class _Pages:
         self.flags["chapter"] = (is_slug == 1) & (self.flags["heading"] | np.roll(self.flags["heading"], -1))
         bits = bits * ~self.flags["chapter"]
         self.flags |= {name: bits >> number & 1 == 1 for number, name in enumerate(NAME_TOKENS)}
+        self.is_clutter = np.any([self.flags[name] for name in _CLUTTER], 0)
 
         is_flow = np.any([self.flags[name] for name in _FLOW], 0)
         # So is a plain box around one run of text: directly, or as one of several alike, however deeply wrapped.
         is_single = (kinds == -1) & (forest.below(self.flags["text"]) == 1) & ~forest.is_root
         self.alike = np.unique(forest.parents * len(self.nodes) + self.styles, return_inverse=True)[1]
-        is_serial = is_single & (bits <= 1) & (np.bincount(self.alike, is_single)[self.alike] > 1)
+        is_serial = is_single & ~self.is_clutter & (np.bincount(self.alike, is_single)[self.alike] > 1)
         is_flow |= is_single & ((forest.ends == self.nodes + 2) | (forest.above(is_serial) > 0))
         self.holders = self.nearest(~is_flow)
 
@@ -142,7 +144,7 @@ class _Pages:
     def landmark_features(self) -> list[np.ndarray]:
         """Where a node lies in relation to the page's headline, the story under it, and its densest box of prose."""
         forest, flags, nodes, parents = self.forest, self.flags, self.nodes, self.forest.parents
-        is_clutter = np.any([flags[name] for name in _CLUTTER], 0)
+        is_clutter = self.is_clutter
         # A wrapper may be called "has-sidebar", or be a form, and still hold the article.
         wraps_article = (forest.below(flags["headline"] | flags["main"]) > 0) & (forest.below(self.chars > 80) > 0)
         clutter = forest.above(is_clutter & ~wraps_article)

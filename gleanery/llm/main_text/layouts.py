@@ -66,7 +66,7 @@ class _Site(random.Random):
         if self.chance(0.15):
             section = self.box("section", "content")
             body = self.repeat(2, 4, lambda: section(self.prose(tag, 1 + scale // 3)) + self.maybe(0.2, self.advert))
-        elif self.chance(0.15):
+        elif self.chance(0.2):
             body = self.maybe(0.6, lambda: self.prose(tag, 3)) + self.chapters(tag, 1 + scale // 3)
         else:
             body = self.prose(tag, scale)
@@ -77,10 +77,13 @@ class _Site(random.Random):
         return self.box("article", "content")(whole) if self.chance(0.93) else whole
 
     def chapters(self, tag: str, scale: int) -> str:
-        """Parts whose ids are the slugs of their headings, which may hold any word."""
-        box = self.choice(["section", "section", "div"])
+        """Parts with a class each, or with ids that are the slugs of their headings, which may hold any word."""
+        box, has_classes = self.choice(["section", "section", "div"]), self.semantic and self.chance(0.5)
 
         def chapter() -> str:
+            if has_classes:
+                content = self.subheading() + self.choice([self.bullets, lambda: self.prose(tag, scale)])()
+                return f"<section class={self.choice(_FILLER)}>{content}</section>"
             words = [self.choice(self.choice([_FILLER, _ALL_NAMES])), self.choice(_FILLER)][:: self.choice([1, -1])]
             return f"<{box} id={'-'.join(words)}>{self.subheading()}{self.prose(tag, scale)}</{box}>"
 
@@ -99,7 +102,8 @@ class _Site(random.Random):
             lambda: self.kept(self.choice(["blockquote", "pre"]), self.length(25)),
             lambda: f"<blockquote>{self.kept('p', self.length(25))}</blockquote>",
             lambda: f"<figure><img src=a.png>{self.kept('figcaption', self.length(8))}</figure>",
-            lambda: f"<ul>{self.repeat(1, 5, lambda: self.kept('li', self.length(8)))}</ul>",
+            lambda: f"<div class={self.choice(NAME_TOKENS['boxed'].split())}>{self.kept('p', self.length(25))}</div>",
+            self.bullets,
             self.data_table,
         ]
         intruders = [self.advert, self.advert, self.links, self.form, self.teasers, self.byline]
@@ -112,6 +116,9 @@ class _Site(random.Random):
         least = 2 if tag == "boxed" else 1
         return self.repeat(least, max(least, scale), paragraph) + self.maybe(0.2, self.choice(insets))
 
+    def bullets(self) -> str:
+        return f"<ul>{self.repeat(1, 5, lambda: self.kept('li', self.length(8)))}</ul>"
+
     def data_table(self) -> str:
         rows = self.repeat(1, 3, lambda: "<tr>" + self.kept("td", 2) + self.kept("td", self.length(3)))
         return f"<table>{rows}</table>"

@@ -52,6 +52,9 @@ LAYOUTS += [
         "<div><div>{main}</div></div>" * 3,
         "<div><div><p>{main}</p></div></div>" * 3,
         "<p>{main}</p><details><summary>{title}</summary><p>{main}</p></details><dl><dt>{title}<dd>{main}</dl>",
+        "<p>{main}</p><div class=callout><p>{main}</p></div><p>{main}</p>",
+        "<p>{main}</p><section class=ingredients><h2>{title}</h2><ul><li>{title}<li>{title}</ul></section>"
+        "<section class=method><h2>{title}</h2><ol><li>{main}<li>{main}</ol></section>",
     )
 ]
 
