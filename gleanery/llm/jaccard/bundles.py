@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, fields
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 
 from gleanery.llm.arrays import is_among, offsets_of
 
+LINKS = "set_id long, peer_id long, partners long"
+
 _COLUMNS_AT_ONCE = 2_048
 
 
@@ -68,6 +71,12 @@ class Bundle:
         above, below = threshold.as_integer_ratio()
         return (above + below) * (2 * held - len(centre)) - 2 * above * self.sizes
 
+    def differences(self, centre: np.ndarray) -> list[np.ndarray]:
+        """The shingles in which each member differs from a sorted set."""
+        shift = np.setxor1d(self.leader, centre, assume_unique=True)
+        own = np.split(self.changes, np.searchsorted(self.owners, np.arange(1, len(self.ids))))
+        return [np.setxor1d(changes, shift, assume_unique=True) for changes in own]
+
     def change_matrix(self, shingles: np.ndarray) -> np.ndarray:
         """The sign of each member's change for each of these sorted shingles."""
         matrix, wanted = np.zeros((len(self.ids), len(shingles)), np.float32), is_among(self.changes, shingles)
@@ -97,12 +106,26 @@ def overlaps(left: Bundle, right: Bundle) -> np.ndarray:
 
 
 def links(left: Bundle, right: Bundle, threshold: Fraction) -> Iterator[tuple[int, int, int]]:
+    """The :func:`link_rows` of the pairs that reach the threshold."""
+    shared = overlaps(left, right)
+    linked = threshold.denominator * shared >= threshold.numerator * (left.sizes[:, None] + right.sizes - shared)
+    return link_rows(left, right, linked)
+
+
+def link_batches(tiles: Iterable[pa.RecordBatch], compare: Callable) -> Iterator[pa.RecordBatch]:
+    """Batches of ``LINKS``, from the rows that ``compare`` gives for the two sides of each tile."""
+    for batch in tiles:
+        if rows := [row for sides in zip(*batch.columns) for row in compare(*sides)]:
+            yield pa.record_batch(list(map(pa.array, zip(*rows))), ["set_id", "peer_id", "partners"])
+
+
+def link_rows(left: Bundle, right: Bundle, linked: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """For each set with a link here: its id, a set that stands for all it is connected with, and its linked copies.
 
     So the rows grow with the members, not with their pairs.
     """
-    shared = overlaps(left, right)
-    linked = threshold.denominator * shared >= threshold.numerator * (left.sizes[:, None] + right.sizes - shared)
+    if np.count_nonzero(linked) == (len(left.ids) if left is right else 0):
+        return
     left_seeds, right_seeds = _connect(linked)
     if left is right:
         sides = [(left.ids, left_seeds, linked @ left.copies - left.copies)]

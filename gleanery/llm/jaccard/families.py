@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.expressions import ColumnLike, holds, named
-from gleanery.llm.arrays import offsets_of
+from gleanery.llm.arrays import each_row, offsets_of
 from gleanery.llm.jaccard.bundles import Bundle
 from gleanery.llm.jaccard.shingles import BANDS, DIGEST, Shingler
 from gleanery.llm.sparse_joins import attach_sparse
@@ -22,30 +22,40 @@ from gleanery.session import materialize, scratch_table
 # On average a bundle has no more shingles, and no more sets, than this.
 BUNDLE_SHINGLES = 1 << 18
 BUNDLE_SETS = 1_024
+# So many bundles outside a core are simply compared with all of their family. The links are the same either way.
+OUTER_BUNDLES = 2
 
 
 def place_sets(
     sketches: DataFrame, texts: DataFrame, shingler: Shingler, threshold: Fraction, *, mutual_cores: bool
-) -> DataFrame:
-    """One row for each distinct set: ``set_id, size, copies, bundle, unit, is_alone, is_core``.
+) -> tuple[DataFrame, DataFrame | None]:
+    """Each distinct set as ``set_id, size, copies, bundle, unit, is_alone, is_core, is_loose``, and the loose ones.
 
     A family of several bundles may have a core, which is one ``unit`` of the index however large it is. Its
     sets are all linked with one of them, and with ``mutual_cores`` all with one another.
+
+    Without ``mutual_cores``, a family with many bundles outside its core is loose, and is one unit as a whole.
+    The sets of such families, if there are any, are also given as ``family, set_id, slack, changes``.
     """
     alike = [F.min(name).alias(name) for name in ("set_id", "size", *BANDS)]
     sets = scratch_table(sketches.where("size > 0").groupBy(*DIGEST).agg(F.count("*").alias("copies"), *alike))
     related = _dealt(_families(sets).withColumn("is_core", F.lit(False)))
 
-    crowded = related.where("bundles > 1")
+    crowded, is_loose, loose_sets = related.where("bundles > 1"), F.lit(False), None
     if not crowded.isEmpty():
-        keyed = crowded.join(sketches.select("set_id", "key"), "set_id")
-        cores = _cores(texts, keyed, shingler, threshold, mutual_cores).withColumn("is_core", F.lit(True))
+        paired = _beside_first_bundles(texts, crowded.join(sketches.select("set_id", "key"), "set_id"), shingler)
+        cores = _cores(paired, threshold, mutual_cores).withColumn("is_core", F.lit(True))
         related = _dealt(related.select("set_id", "size", "family").join(cores, "set_id", "left").fillna(False))
+        loose = related.where(~F.col("is_core") & (F.col("bundles") > OUTER_BUNDLES)).select("family")
+        if not mutual_cores and not loose.isEmpty():
+            loose = scratch_table(loose.distinct().withColumn("is_loose", F.lit(True)))
+            related, is_loose = attach(related, loose, ["family"]), holds(F.col("is_loose"))
+            loose_sets = _against_centres(attach(paired, loose, ["family"], "inner"), threshold)
 
-    bundle = F.coalesce("bundle", _bundle_id(F.lit(0), "set_id"))
-    unit = F.when(F.col("is_core"), F.col("first_bundle")).otherwise(bundle)
-    place = named(bundle=bundle, unit=unit, is_alone=F.isnull("family"), is_core=holds(F.col("is_core")))
-    return sets.join(related.drop("size"), "set_id", "left").select("set_id", "size", "copies", *place)
+    bundle, is_core = F.coalesce("bundle", _bundle_id(F.lit(0), "set_id")), holds(F.col("is_core")) & ~is_loose
+    unit = F.when(is_loose, _bundle_id(F.lit(2), "family")).when(is_core, F.col("first_bundle")).otherwise(bundle)
+    place = named(bundle=bundle, unit=unit, is_alone=F.isnull("family"), is_core=is_core, is_loose=is_loose)
+    return sets.join(related.drop("size"), "set_id", "left").select("set_id", "size", "copies", *place), loose_sets
 
 
 def encode_bundles(texts: DataFrame, members: DataFrame, shingler: Shingler) -> DataFrame:
@@ -104,7 +114,15 @@ def _bundle_id(rank: Column, *name: ColumnLike) -> Column:
     return F.shiftleft(rank.cast("long"), 61) + F.shiftrightunsigned(F.xxhash64(*name), 3)
 
 
-def _cores(texts: DataFrame, crowded: DataFrame, shingler: Shingler, threshold: Fraction, mutual: bool) -> DataFrame:
+def _beside_first_bundles(texts: DataFrame, crowded: DataFrame, shingler: Shingler) -> DataFrame:
+    """The ``data`` of each bundle, with its ``family`` and the data of that family's ``first`` bundle."""
+    members = crowded.withColumns({"roles": F.lit(0), "copies": F.lit(1).cast("long")})
+    bundles = materialize(encode_bundles(texts, members, shingler).drop("roles"))
+    with_first = bundles.join(crowded.select("bundle", "family", "first_bundle").distinct(), "bundle")
+    return attach(with_first, bundles.toDF("first_bundle", "first"), ["first_bundle"], "inner")
+
+
+def _cores(paired: DataFrame, threshold: Fraction, mutual: bool) -> DataFrame:
     """The ``set_id`` of the members that are close enough to the consensus of their family's first bundle."""
 
     def close_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,8 +133,17 @@ def _cores(texts: DataFrame, crowded: DataFrame, shingler: Shingler, threshold:
                 lent = 0 if mutual else max(first.slack(centre, threshold).max(), 0)
                 yield pa.record_batch({"set_id": bundle.ids[bundle.slack(centre, threshold) + lent >= 0]})
 
-    members = crowded.withColumns({"roles": F.lit(0), "copies": F.lit(1).cast("long")})
-    bundles = materialize(encode_bundles(texts, members, shingler).drop("roles"))
-    with_first = bundles.join(crowded.select("bundle", "first_bundle").distinct(), "bundle")
-    pairs = attach(with_first, bundles.toDF("first_bundle", "first"), ["first_bundle"], "inner")
-    return pairs.select("data", "first").mapInArrow(close_members, "set_id long")
+    return paired.select("data", "first").mapInArrow(close_members, "set_id long")
+
+
+def _against_centres(paired: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each member's ``slack`` and ``changes`` against the consensus of its family's first bundle."""
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for family, data, first in each_row(batches):
+            bundle, centre = Bundle.from_bytes(data), Bundle.from_bytes(first).consensus()
+            figures = {"slack": bundle.slack(centre, threshold), "changes": bundle.differences(centre)}
+            yield pa.record_batch({"family": np.full_like(bundle.ids, family), "set_id": bundle.ids, **figures})
+
+    schema = "family long, set_id long, slack long, changes array<long>"
+    return paired.select("family", "data", "first").mapInArrow(described, schema)

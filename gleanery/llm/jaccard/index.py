@@ -1,6 +1,6 @@
 """Finding the pairs of units that may hold similar sets, in index lists that are skipped block by block.
 
-A unit is a bundle of sets, or all bundles of a core.
+A unit is a bundle of sets, or all bundles of a core or of a loose family.
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 1. Documents with the same set of shingles become one set.
 2. Sets that share a min-hash band are likely to be very similar. They form a family, which is dealt into
    bundles of bounded size. The core of a large family is proved to be linked without comparing its pairs.
+   If links aren't counted, a family that lies mostly outside its core is connected by its shared changes.
 3. An index of the sets' prefixes finds the bundles and cores that may hold a link to one another.
 4. Each bundle is compared with those and with itself, exactly, and the links are united into groups.
 
@@ -23,8 +24,9 @@ from gleanery.functions.expressions import named, or_else
 from gleanery.llm.components import component_roots
 from gleanery.llm.corpus import row_key, without_keys
 from gleanery.llm.jaccard import families
-from gleanery.llm.jaccard.bundles import Bundle, links
+from gleanery.llm.jaccard.bundles import LINKS, Bundle, link_batches, links
 from gleanery.llm.jaccard.index import candidate_units
+from gleanery.llm.jaccard.loose import loose_links
 from gleanery.llm.jaccard.shingles import DIGEST, SKETCH, Shingler
 from gleanery.llm.words import by_bytes
 from gleanery.operators.joins import attach
@@ -69,7 +71,8 @@ def drop_near_duplicates(
     """The document with the smallest id of each of the :func:`similarity_groups`; a null id comes last.
 
     Rows with the same id and text stay or go together. As no links are counted, a large group costs linear
-    time already if its texts are linked with the most typical one.
+    time already if its texts are linked with the most typical one. Where they aren't, as with pages of one
+    template, a text is compared only with those that depart from the typical one in the same places.
     """
     grouped = _grouped(docs, shingle_words, threshold, word_cells, count_links=False)
     return without_keys(docs, grouped.where("key != first.key"))
@@ -89,9 +92,10 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float, word_cells:
 
     sketches = texts.mapInArrow(sketch, f"key struct<doc_id long, text_hash long>, {SKETCH}")
     sketches = scratch_table(sketches.withColumn("set_id", F.monotonically_increasing_id()))
-    placed = families.place_sets(sketches, texts, shingler, similarity, mutual_cores=count_links)
+    placed, loose_sets = families.place_sets(sketches, texts, shingler, similarity, mutual_cores=count_links)
     members = materialize(placed.join(sketches.select("set_id", "key", "prefix", *DIGEST), "set_id"))
-    found = scratch_table(_compared_links(texts, members, shingler, similarity).unionByName(_core_links(members)))
+    found = _compared_links(texts, members, shingler, similarity).unionByName(_core_links(members))
+    found = scratch_table(found if loose_sets is None else found.unionByName(loose_links(loose_sets, similarity)))
 
     roots = component_roots(found.select("set_id", "peer_id")).withColumnRenamed("node", "set_id")
     partners = found.groupBy("set_id").agg(F.sum("partners").alias("partners"))
@@ -116,23 +120,19 @@ def _core_links(members: DataFrame) -> DataFrame:
 def _compared_links(texts: DataFrame, members: DataFrame, shingler: Shingler, similarity: Fraction) -> DataFrame:
     """Compare the bundles: ``set_id``, a connected ``peer_id``, and the number of ``partners`` found."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for one, other in zip(*batch.columns):
-                left = Bundle.from_bytes(one.as_py())
-                rows += links(left, Bundle.from_bytes(other.as_py()) if other.is_valid else left, similarity)
-            if rows:
-                yield pa.record_batch(list(map(pa.array, zip(*rows))), ["set_id", "peer_id", "partners"])
+    def compare(one: pa.BinaryScalar, other: pa.BinaryScalar) -> Iterator[tuple[int, int, int]]:
+        left = Bundle.from_bytes(one.as_py())
+        return links(left, Bundle.from_bytes(other.as_py()) if other.is_valid else left, similarity)
 
-    parts = members.where("is_core").select("unit", "bundle").distinct()
+    is_united = F.col("is_core") | F.col("is_loose")
+    parts = members.where(is_united).select("unit", "bundle").distinct()
     pairs = candidate_units(members, similarity)
     for side in pairs.columns:
         pairs = attach(pairs, parts.toDF(side, "part"), [side]).withColumn(side, F.coalesce("part", side)).drop("part")
     pairs = scratch_table(pairs)
 
     sides = pairs.select(F.stack(F.lit(2), "left", F.lit(_LEFT), "right", F.lit(_RIGHT)).alias("bundle", "side"))
-    roles = or_else("sides", 0) + F.when(F.col("is_alone") | F.col("is_core"), 0).otherwise(_WITHIN)
+    roles = or_else("sides", 0) + F.when(F.col("is_alone") | is_united, 0).otherwise(_WITHIN)
     cast = members.join(sides.groupBy("bundle").agg(F.bit_or("side").alias("sides")), "bundle", "left")
     bundles = materialize(families.encode_bundles(texts, cast.withColumn("roles", roles).where("roles > 0"), shingler))
 
@@ -143,4 +143,4 @@ def _compared_links(texts: DataFrame, members: DataFrame, shingler: Shingler, si
     with_left = attach(pairs, in_role(_LEFT, "left", "one"), ["left"], "inner")
     between = attach(with_left, in_role(_RIGHT, "right", "other"), ["right"], "inner")
     tiles = between.unionByName(in_role(_WITHIN, "left", "one"), allowMissingColumns=True).select("one", "other")
-    return tiles.mapInArrow(compare, "set_id long, peer_id long, partners long")
+    return tiles.mapInArrow(lambda batches: link_batches(batches, compare), LINKS)

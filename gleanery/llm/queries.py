@@ -51,8 +51,9 @@ def url_filtering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its group and number of links, at a similarity of 0.9 between three-word shingles."""
-    return similarity_groups(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+    """Every document with its group, at a similarity of 0.9 between three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return similarity_groups(docs, shingle_words=3, threshold=0.9, count_links=False)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
