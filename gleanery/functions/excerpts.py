@@ -17,6 +17,8 @@ from itertools import accumulate, pairwise
 from gleanery.functions.markup_patterns import search, steps
 
 _MARKED_TAG = re.compile(r"(?:<\.[^>]*+>)*+(<(/?)\d++ [^>]*+>)")
+# A marker, the start of a tag without its depth, or a short stretch of anything else.
+_SOURCE_PIECE = re.compile(r"<[.!][^>]*+>|(</?)\d++ |([^<]{1,256})")
 
 
 @dataclass(frozen=True)
@@ -48,10 +50,26 @@ class CardCutter:
 
     def cards(self) -> Iterator[str]:
         """The cards in document order. One that holds no other is given whole."""
-        page, starts = self.page, next(filter(None, map(self._matches, self.outline.cards)), [])
+        return (self.page[start:end] if end else self._excerpt(start) for start, end in self._cards)
+
+    def openings(self, length: int) -> Iterator[str]:
+        """The first so many characters of each whole card, as ordinary HTML."""
+        for start, end in self._cards:
+            opening = ""
+            for piece in _SOURCE_PIECE.finditer(self.page, start, end or self._intervals[start][1]):
+                opening += piece[1] or piece[2] or ""
+                if len(opening) >= length:
+                    break
+            yield opening[:length]
+
+    @cached_property
+    def _cards(self) -> list[tuple[int, int | None]]:
+        """Each card's start, and its end if it holds no other card."""
+        page, starts, cards = self.page, next(filter(None, map(self._matches, self.outline.cards)), []), []
         for start, following in pairwise([*starts, len(page)]):
             end_tag = page.find(f"</{page[start + 1 : page.index(' ', start)]} ", start, following)
-            yield page[start : page.index(">", end_tag) + 1] if end_tag >= 0 else self._excerpt(start)
+            cards.append((start, page.index(">", end_tag) + 1 if end_tag >= 0 else None))
+        return cards
 
     def _excerpt(self, card: int) -> str:
         page, end, chosen = self.page, self._intervals[card][1], []

@@ -27,7 +27,7 @@ _TAG = "<[^>]*+>"
 
 
 def document(html: ColumnLike, numbered: Collection[str] = ()) -> Column:
-    """Prepare raw markup for searching; null stays null. Only this step runs in Python, or :func:`cards`.
+    """Prepare raw markup for searching; null stays null. Only this and the cutting of cards run in Python.
 
     Spark can't call it from within a lambda, so apply it to a column. The elements with one of the ``numbered``
     names get a :func:`place_in_group`.
@@ -56,6 +56,32 @@ def cards(html: ColumnLike, outline: Outline) -> Column:
     return tidy_markup(html)
 
 
+def cards_with_openings(html: ColumnLike, outline: Outline, length: int) -> Column:
+    """Like :func:`cards`, as ``array<struct<card, opening>>`` with the first characters of each card's own HTML."""
+
+    def cut(page: str) -> list[tuple[str, str]]:
+        cutter = CardCutter(page, outline)
+        return list(zip(cutter.cards(), cutter.openings(length)))
+
+    @F.arrow_udf("array<struct<card string, opening string>>")
+    def tidy_markup(pages: pa.Array) -> pa.Array:
+        found = [page and cut(page) for page in tidying.tidy(pages.to_pylist())]
+        return pa.array(found, pa.list_(pa.struct({"card": pa.string(), "opening": pa.string()})))
+
+    return tidy_markup(html)
+
+
+def cards_in(page: ColumnLike, outline: Outline) -> Column:
+    """Like :func:`cards`, for a page that :func:`document` has already prepared."""
+
+    @F.arrow_udf("array<string>")
+    def cut_cards(pages: pa.Array) -> pa.Array:
+        found = [tidied and list(CardCutter(tidied, outline).cards()) for tidied in pages.to_pylist()]
+        return pa.array(found, pa.list_(pa.string()))
+
+    return cut_cards(page)
+
+
 def scripts(node: ColumnLike) -> Column:
     """The script elements, in order, as ``array<struct<type, content>>``."""
     return F.transform(

@@ -26,7 +26,7 @@ LIST_ITEM = "div.venue-list-item"
 LISTING_CARD = ".venue-list-item.card-listing"
 RICH_CARD = "div.venue-list-item.card-listing"
 CARD_TITLE = "[data-analytics=listing-card-title]"
-_MAP_LINK, _VENUE_LINK, _PHONE_LINK = f'a[href*="{MAPS_LINK}"]', f'a[href*="{VENUE_ROOT}"]', 'a[href^="tel:"]'
+MAP_LINK, _VENUE_LINK, PHONE_LINK = f'a[href*="{MAPS_LINK}"]', f'a[href*="{VENUE_ROOT}"]', 'a[href^="tel:"]'
 
 # Card selectors in the order in which they are tried; the first that matches on a page wins.
 RENDERED_SELECTORS = (RICH_CARD, LIST_ITEM, ".card-listing", "[data-id]")
@@ -47,7 +47,7 @@ _IMAGE, _RATING, _TAGS, _HOURS = "img.card-listing-image", "div.mr-1", "div.line
 _LIT_ICONS = "span.price-range svg.price-range-item.text-yellow-500"
 _RICH_OUTLINE = Outline(
     cards=[RICH_CARD],
-    first=[*_RICH_TEXTS.values(), _IMAGE, _RATING, _TAGS, _HOURS, _PHONE_LINK],
+    first=[*_RICH_TEXTS.values(), _IMAGE, _RATING, _TAGS, _HOURS, PHONE_LINK],
     every=[_LIT_ICONS],
     made_of={"div": r"[\d()\s]"},
 )
@@ -141,7 +141,7 @@ def flat_cards(html: ColumnLike, layout: FlatLayout, *, need_id: bool, thousands
         )
 
     first = [layout.name, layout.rating, layout.review_count, layout.address, layout.website, layout.price_range]
-    first += [layout.phone or _PHONE_LINK, _MAP_LINK]
+    first += [layout.phone or PHONE_LINK, MAP_LINK]
     cards = list_items(html, need_id=need_id, first=first, every=[layout.cuisine_tags, layout.features])
     return _read_with_links(cards, read)
 
@@ -166,14 +166,14 @@ def badged_cards(html: ColumnLike) -> Column:
             features=markup.texts(card, features),
         )
 
-    outline = Outline([LISTING_CARD], [CARD_TITLE, _VENUE_LINK, _MAP_LINK, *texts.values()], [features])
+    outline = Outline([LISTING_CARD], [CARD_TITLE, _VENUE_LINK, MAP_LINK, *texts.values()], [features])
     return F.filter(_read_with_links(markup.cards(html, outline), read), has_essentials)
 
 
 def card_outlines(html: ColumnLike) -> Column:
     """Only id, name, type, badges and coordinates, of all listing cards."""
     return _read_with_links(
-        markup.cards(html, Outline([LISTING_CARD], [CARD_TITLE, _MAP_LINK])),
+        markup.cards(html, Outline([LISTING_CARD], [CARD_TITLE, MAP_LINK])),
         lambda card, links: record(**_headline(card, CARD_TITLE), **_signed_coordinates(links)),
     )
 
@@ -190,7 +190,7 @@ def lenient_cards(html: ColumnLike) -> Column:
             **_signed_coordinates(links),
         )
 
-    outline = Outline(LENIENT_SELECTORS, [*titles, address, _VENUE_LINK, _MAP_LINK, "a[href]"])
+    outline = Outline(LENIENT_SELECTORS, [*titles, address, _VENUE_LINK, MAP_LINK, "a[href]"])
     return F.filter(_read_with_links(markup.cards(html, outline), read), has_essentials)
 
 
@@ -230,7 +230,7 @@ def rendered_cards(html: ColumnLike, selectors: Sequence[str]) -> Column:
 
         return let(found, fields)
 
-    cards = markup.cards(html, Outline(selectors, [*titles, *addresses, rating, _MAP_LINK]))
+    cards = markup.cards(html, Outline(selectors, [*titles, *addresses, rating, MAP_LINK]))
     return let(cards, lambda found: F.when(F.size(found) > 0, F.transform(found, read)))
 
 
@@ -247,13 +247,13 @@ def profile_cards(html: ColumnLike) -> Column:
         return record(
             **_type_and_badges(card),
             href=markup.attribute(markup.first(card, own_link), "href"),
-            address=markup.first_text(card, _MAP_LINK),
+            address=markup.first_text(card, MAP_LINK),
             maps_url=link_with(markup.hrefs(card), MAPS_LINK),
             status_text=markup.first_text(card, _HOURS),
             alt_text=markup.attribute(markup.first(card, _IMAGE), "alt"),
         )
 
-    outline = replace(_RICH_OUTLINE, first=[*_RICH_OUTLINE.first, own_link, _MAP_LINK])
+    outline = replace(_RICH_OUTLINE, first=[*_RICH_OUTLINE.first, own_link, MAP_LINK])
     return F.transform(markup.cards(html, outline), lambda card: record(**_rich_fields(card), context=context(card)))
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions import markup
+from gleanery.functions.excerpts import Outline
 from gleanery.functions.expressions import named, record
 from gleanery.functions.numbers import rounded_percent, success_rate
-from gleanery.functions.text import preview
 from gleanery.keys import RESPONSE_ORDER, RUN
 from gleanery.operators import cards, pagination
 from gleanery.sinks.routing import save_apart
@@ -34,12 +34,11 @@ def card_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Quarantine the listing cards that lack an id or a name, with a sample of their markup."""
     workspace = Workspace(spark, data_dir, out_dir)
     examined = F.transform(
-        markup.select(markup.document("markup"), cards.LISTING_CARD),
-        lambda card, index: record(card_no=index + 1, faults=cards.card_faults(card), card=card),
+        markup.cards_with_openings("markup", Outline([cards.LISTING_CARD], [cards.CARD_TITLE]), SAMPLE_LENGTH),
+        lambda cut, index: record(card_no=index + 1, faults=cards.card_faults(cut["card"]), html_sample=cut["opening"]),
     )
     faulty = read_responses(workspace).select("response_id", "city_path", F.inline(examined)).where("size(faults) > 0")
-    sample = preview(markup.source("card"), SAMPLE_LENGTH).alias("html_sample")
-    rejects = faulty.select("response_id", "card_no", "city_path", "faults", sample).distinct()
+    rejects = faulty.select("response_id", "card_no", "city_path", "faults", "html_sample").distinct()
     return workspace.quarantine("faulty_cards", rejects)
 
 
