@@ -1,7 +1,10 @@
 """A streaming source for a text file that grows in place, which Spark's file source would read only once.
 
-An offset is a number of bytes that ends with a line feed. So a line is taken only when it is finished, and
-exactly once. A poll looks only at the file's new tail, and tasks read the new lines in ranges of their own.
+An offset is a position just after a line feed. So a line is taken only when it is finished, and exactly once.
+A poll looks only at the file's new tail, and tasks read the new lines in ranges of their own.
+
+When the log is rotated, the rest of the old file comes before the new one. That file is complete, even with half a
+line at its end, once a newer one has a finished line. A new stream starts with the oldest rotated file.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
-from gleanery.sources.task_files import locate
+from gleanery.streaming.rotated_log import START, Position, RotatedLog, holds, position_in
 
 SPLIT_BYTES = 64 << 20
 
@@ -25,12 +28,14 @@ _TAIL_BYTES = 1 << 12
 _BATCH_BYTES = 1 << 20
 
 
-def read_growing_text(spark: SparkSession, path: str, up_to_byte: int | None = None) -> DataFrame:
-    """The file's finished lines as a stream of ``byte_offset`` and ``line_text``. It need not exist yet."""
+def read_growing_text(spark: SparkSession, path: str, *, once: bool = False) -> DataFrame:
+    """The log's finished lines as a stream of ``line_text``, ordered in each batch by ``file_no`` and ``byte_offset``.
+
+    The log need not exist yet. With ``once``, the stream ends with the lines that its first poll finds.
+    """
     spark.dataSource.register(GrowingText)
-    options = {"split_bytes": SPLIT_BYTES} | ({} if up_to_byte is None else {"up_to_byte": up_to_byte})
-    lines = spark.readStream.format(GrowingText.name()).options(**options).load(path)
-    return lines.select("byte_offset", F.col("line").cast("string").alias("line_text"))
+    lines = spark.readStream.format(GrowingText.name()).options(split_bytes=SPLIT_BYTES, once=once).load(path)
+    return lines.select("file_no", "byte_offset", F.col("line").cast("string").alias("line_text"))
 
 
 class GrowingText(DataSource):
@@ -41,7 +46,7 @@ class GrowingText(DataSource):
         return "growing_text"
 
     def schema(self) -> str:
-        return "byte_offset bigint, line binary"
+        return "file_no bigint, byte_offset bigint, line binary"
 
     def streamReader(self, schema: StructType) -> GrowingTextReader:
         return GrowingTextReader(self.options)
@@ -51,52 +56,64 @@ class GrowingTextReader(DataSourceStreamReader):
     """Spark logs the offsets of each batch, so a batch that is repeated gets the same lines."""
 
     def __init__(self, options: Mapping[str, str]) -> None:
-        self._location, self._split_bytes = options["path"], int(options["split_bytes"])
-        self._limit = int(options.get("up_to_byte", 1 << 62))
-        self._looked_at = self._finished = 0
-
-    def initialOffset(self) -> dict:
-        return {"bytes": 0}
-
-    def latestOffset(self) -> dict:
-        """The end of the last line feed, sought backwards among the bytes that have come since the last poll."""
-        file_system, path = locate(self._location)
-        end = size = min(file_system.get_file_info(path).size or 0, self._limit)
-        self._refuse_shrinking(self._looked_at, size)
-        while end > self._looked_at:
-            start = max(end - _TAIL_BYTES, self._looked_at)
-            with file_system.open_input_file(path) as file:
-                if length := file.read_at(end - start, start).rfind(b"\n") + 1:
-                    self._finished = start + length
-                    break
-            end = start
-        self._looked_at = size
-        return {"bytes": self._finished}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        first, last = start["bytes"], end["bytes"]
-        self._refuse_shrinking(first, last)
-        cuts = range(first, max(last, first + 1), self._split_bytes)
-        return [InputPartition((cut, min(cut + self._split_bytes, last))) for cut in cuts]
+        self._log, self._split_bytes = RotatedLog(options["path"]), int(options["split_bytes"])
+        self._looks_once, self._is_done = options.get("once") == "true", False
+        self._latest, self._looked_at = START, 0
+
+    def initialOffset(self) -> Position:
+        return START
+
+    def latestOffset(self) -> Position:
+        """The end of the newest finished line, sought backwards among the bytes that have come since the last poll."""
+        for file in () if self._is_done else self._log.files():
+            is_known, size = holds(file, self._latest), file.size()
+            if end := _end_of_last_line(file, self._looked_at if is_known else 0, size):
+                self._latest = position_in(file, end)
+            if end or is_known:
+                self._looked_at = size
+                break
+        self._is_done = self._looks_once
+        return self._latest
+
+    def partitions(self, start: Position, end: Position) -> list[InputPartition]:
+        ranges = [
+            (file_no, stop, cut, min(cut + self._split_bytes, stop["bytes"]))
+            for file_no, (first, stop) in enumerate(self._log.stretches(start, end))
+            for cut in range(first, stop["bytes"], self._split_bytes)
+        ]
+        return [InputPartition(each) for each in ranges or [None]]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        """The lines that start in the range. As in Spark's text reader, a carriage return also ends a line."""
-        position, stop = partition.value
-        if position == stop:
+        """The lines that start in the range. Its file is sought anew, as it may have been rotated since."""
+        if partition.value is None:
             return
-        file_system, path = locate(self._location)
-        with io.BufferedReader(file_system.open_input_file(path)) as file:
-            if position:
-                file.seek(position - 1)
-                position += len(file.readline()) - 1
-            while position < stop:
-                data = file.read(min(stop - position, _BATCH_BYTES) - 1) + file.readline()
-                self._refuse_shrinking(position + 1, position + len(data))
-                lines = data.splitlines(keepends=True)
-                *offsets, position = accumulate(map(len, lines), initial=position)
-                lines[0] = lines[0] if offsets[0] else lines[0].removeprefix(BOM_UTF8)
-                yield pa.record_batch({"byte_offset": offsets, "line": [line.rstrip(b"\r\n") for line in lines]})
-
-    def _refuse_shrinking(self, before: int, now: int) -> None:
-        if now < before:
-            raise OSError(f"{self._location} has been cut short or replaced; start again with a new output folder")
+        file_no, known_position, start, stop = partition.value
+        for file in self._log.files():
+            if holds(file, known_position):
+                for offsets, lines in self._lines(io.BufferedReader(file), start, stop):
+                    yield pa.record_batch({"file_no": [file_no] * len(lines), "byte_offset": offsets, "line": lines})
+                return
+        raise self._log.lost()
+
+    def _lines(self, file: io.BufferedReader, position: int, stop: int) -> Iterator[tuple[list[int], list[bytes]]]:
+        """Batches of lines with their offsets. As in Spark's text reader, a carriage return also ends a line."""
+        file.seek(max(position - 1, 0))
+        if position:
+            position += len(file.readline()) - 1
+        while position < stop:
+            if not (data := file.read(min(stop - position, _BATCH_BYTES) - 1) + file.readline()):
+                raise self._log.lost()
+            lines = data.splitlines(keepends=True)
+            *offsets, position = accumulate(map(len, lines), initial=position)
+            lines[0] = lines[0] if offsets[0] else lines[0].removeprefix(BOM_UTF8)
+            yield offsets, [line.rstrip(b"\r\n") for line in lines]
+
+
+def _end_of_last_line(file: pa.NativeFile, first: int, end: int) -> int:
+    """Where the last line feed between two bytes ends, and 0 without one."""
+    while end > first:
+        start = max(end - _TAIL_BYTES, first)
+        if length := file.read_at(end - start, start).rfind(b"\n") + 1:
+            return start + length
+        end = start
+    return 0

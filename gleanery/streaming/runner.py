@@ -55,7 +55,8 @@ class Feed:
         """The streaming rows. Those of a text log get their ``line_no`` only in :meth:`run`."""
         workspace, table, spark = self.workspace, self.table, self.workspace.spark
         versions = workspace.versions(table.name)
-        if not (versions or files.find(spark, self._text_log or f"{workspace.data_dir}/{table.name}.parquet")):
+        given = f"{self._text_log}*" if self._text_log else f"{workspace.data_dir}/{table.name}.parquet"
+        if not (versions or files.find(spark, given)):
             raise MissingTableError(f"{workspace.data_dir} has no table {table.name} to stream")
         replacements = [version for version in versions if version.kind == "full"]
         start = replacements[-1].number if replacements else 0
@@ -66,8 +67,8 @@ class Feed:
         number = F.regexp_extract("_metadata.file_path", r"/(\d+)\.append[^/]*/[^/]+\z", 1).cast("long")
         rows = first.unionByName(self._files(f"{workspace.dataset(table.name).path}/*.append*").where(number > start))
         if self._text_log:
-            present = None if self.poll_minutes else files.total_bytes(spark, self._text_log)
-            rows = rows.unionByName(read_growing_text(spark, self._text_log, present), allowMissingColumns=True)
+            lines = read_growing_text(spark, self._text_log, once=not self.poll_minutes)
+            rows = rows.unionByName(lines, allowMissingColumns=True)
         return rows
 
     def run(
@@ -142,6 +143,6 @@ class Feed:
         before = sum(int(basename(note)) for note in files.find(spark, f"{notes}/{batch_id - 1}/*"))
         if not files.find(spark, f"{notes}/{batch_id}/*"):
             files.write_text(spark, f"{notes}/{batch_id}/{before + new['lines']}", "")
-        lines = numbered(batch.where("byte_offset is not null"), ["byte_offset"])
+        lines = numbered(batch.where("byte_offset is not null"), ["file_no", "byte_offset"])
         lines = lines.withColumn("line_no", F.col("position") + before).select(self.table.columns)
         return lines.unionByName(batch.where("byte_offset is null").select(self.table.columns))

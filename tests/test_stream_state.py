@@ -113,10 +113,10 @@ def test_a_poll_reads_only_new_bytes_and_refuses_a_shortened_log(tmp_path, monke
     log = tmp_path / "log"
     log.write_bytes(b"old\n" + b"x" * 20)
     reader = GrowingTextReader({"path": f"file:{log}", "split_bytes": 100})
-    assert reader.latestOffset() == {"bytes": 4}
+    assert (seen := reader.latestOffset())["bytes"] == 4
     # Line feeds put among the bytes that were seen would move the offset if these were read again.
-    log.write_bytes(b"\n" * 24 + b"more")
-    assert reader.latestOffset() == {"bytes": 4}
+    log.write_bytes(b"old\n" + b"\n" * 20 + b"more")
+    assert reader.latestOffset() == seen
     log.write_bytes(b"new\n")
     with pytest.raises(OSError, match="cut short"):
-        reader.latestOffset()
+        reader.partitions(seen, reader.latestOffset())
