@@ -48,6 +48,7 @@ QUEUE_BY_ID = Index(CITY_QUEUE, "row_id", partial(F.col, "id"))
 QUEUE_BY_PATH = Index(CITY_QUEUE, "path", partial(city_path, "url"))
 VENUES_BY_PATH = Index(RESTAURANTS, "path", partial(city_path, "city_path"))
 LOGS_BY_QUEUE_KEY = Index(SCRAPING_LOGS, "full_path", partial(F.col, "city_path"))
+INDEXES = (QUEUE_BY_ID, QUEUE_BY_PATH, VENUES_BY_PATH, LOGS_BY_QUEUE_KEY)
 
 
 @dataclass(frozen=True)

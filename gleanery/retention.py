@@ -9,9 +9,10 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
-from posixpath import basename
+from posixpath import basename, dirname
 
 from gleanery.errors import JobError
+from gleanery.keyed_store import INDEXES
 from gleanery.ownership import Run
 from gleanery.sources import files
 from gleanery.sources.buckets import folders_in_use
@@ -21,9 +22,10 @@ from gleanery.streaming.starts import stream_starts
 from gleanery.workspace import Workspace
 
 KEPT_VERSIONS = 2
-# The outputs of which the newest version is all that counts: the tables, and the notes of the two workflows.
+# The outputs of which the newest version is all that counts: the tables, their indexes and the workflows' notes.
 SUPERSEDING_OUTPUTS = (
     *(table.name for table in ALL_TABLES),
+    *(index.table.name for index in INDEXES),
     *(f"{cycle}/{notes}" for cycle in ("queue_cycle", "tracker_cycle") for notes in ("claims", "outcomes")),
 )
 
@@ -50,7 +52,7 @@ def find_expired(
     """What can go of an output if its newest ``keep`` versions and those numbered as ``backups`` are to stay readable.
 
     Also spared are the last write of each stream and workflow, by which it knows after a restart how far it got,
-    all that a stream over this table may yet read, and a write that may still be going on.
+    all that a stream over this table may yet read, what its indexes last saw, and a write that may still be going on.
     """
     if keep < 1:
         raise JobError("at least the newest version must be kept")
@@ -62,6 +64,7 @@ def find_expired(
     if starts := stream_starts(workspace, name):
         needed |= {version for version in finished if version.kind == "append" or version.number in starts}
     in_use = {folder for each in needed if each.kind == "buckets" for folder in folders_in_use(dataset, each)}
+    in_use |= {f"{dataset.path}/{place}" for place in _seen_by_indexes(workspace, name)}
     partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
 
     for version in dataset.begun():
@@ -101,6 +104,17 @@ def figures(expired: Sequence[Expired]) -> dict[str, object]:
     }
 
 
+def _seen_by_indexes(workspace: Workspace, name: str) -> Iterator[str]:
+    """Each ``<version>/<bucket or file>`` that an index of the table reflects: at most one copy of it per index.
+
+    With these an index catches up by the buckets that have changed since. Without, it would copy the whole table.
+    """
+    for index in INDEXES:
+        if index.of.name == name:
+            copy, _ = workspace.stored(index.table)
+            yield from (f"{basename(dirname(path))}/{basename(path)}" for path in copy.source)
+
+
 def _with_what_they_build_on(wanted: Collection[Version], finished: Sequence[Version]) -> set[Version]:
     """An append needs the version before it."""
     needed, is_built_on = set(), False

@@ -9,7 +9,9 @@ from gleanery import commands
 from gleanery.catalog import equivalent_sql
 from gleanery.errors import JobError
 from gleanery.keyed_store import KeyedStore
+from gleanery.ownership import Run
 from gleanery.plans.queue.lookups import keyed_city_access
+from gleanery.retention import clean_up
 from gleanery.settings import AS_OF
 from gleanery.sources import files
 from gleanery.sources.tables import CITY_QUEUE, RESTAURANTS, SCRAPING_LOGS
@@ -94,3 +96,16 @@ def test_an_index_follows_what_other_jobs_append(spark, store, sample_dir):
     logs = store.workspace.read(SCRAPING_LOGS).limit(1).drop("id", "city_path")
     store.workspace.append(SCRAPING_LOGS, logs.selectExpr("*", "'appended' as id", f"'{key}' as city_path"))
     assert "appended" in column(store.city(key), "row_id")
+
+
+def test_clean_ups_bound_the_indexes_and_never_make_them_start_anew(spark, sample_dir, out_dir, opened):
+    store, city = KeyedStore(Workspace(spark, sample_dir, out_dir)), load(sample_dir, CITY_QUEUE)[0]
+    buckets_opened, buckets_on_disk = [], []
+    with Run(spark) as run:
+        for status in ("running", "error", "pending", "completed"):
+            opened.clear()
+            assert column(store.set_status(city["id"], status, AS_OF), "trigger_status") == [status]
+            clean_up(store.workspace, run, keep=1)
+            buckets_opened.append(len(opened))
+            buckets_on_disk.append(len(list(Path(out_dir).rglob("bucket=*"))))
+    assert buckets_opened[2:] == [2, 2] and buckets_on_disk[1:] == [33] * 3
