@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gleanery import recovery
 from gleanery.keyed_store import KeyedStore
 from gleanery.retention import KEPT_VERSIONS, SUPERSEDING_OUTPUTS, find_expired
 from gleanery.settings import AS_OF
@@ -61,4 +62,18 @@ def expired_versions(
     return spark.createDataFrame(rows, "output string, version int, path string, bytes bigint")
 
 
-COMMANDS = (sql, read_city, read_venue, set_queue_status, replace_venue, expired_versions)
+def read_version(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, table: str, version: int
+) -> DataFrame:
+    """Show a table as the write of this number left it, or with 0 as it was given."""
+    return recovery.read_version(Workspace(spark, data_dir, out_dir), recovery.table_named(table), version)
+
+
+def restore_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, table: str, version: int
+) -> DataFrame:
+    """Make an earlier version of a table the newest again. Nothing is deleted."""
+    return recovery.restore(Workspace(spark, data_dir, out_dir), recovery.table_named(table), version)
+
+
+COMMANDS = (sql, read_city, read_venue, set_queue_status, replace_venue, expired_versions, read_version, restore_table)

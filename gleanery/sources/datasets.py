@@ -51,11 +51,14 @@ class Dataset:
         markers = files.find(self.spark, f"{self.path}/[0-9]*.*{tag and '.'}{tag}/{MARKER}")
         return sorted(self._version(basename(dirname(marker))) for marker in markers)
 
-    def current(self) -> list[Version]:
-        """The newest finished version that isn't an append, and the appends since. No older folder is looked into."""
+    def current(self, up_to: int | None = None) -> list[Version]:
+        """The newest finished version that isn't an append, and the appends since. No older folder is looked into.
+
+        With ``up_to``, versions of a higher number don't count.
+        """
         found = []
         for version in reversed(self.begun()):
-            if files.find(self.spark, f"{version.path}/{MARKER}"):
+            if (up_to is None or version.number <= up_to) and files.find(self.spark, f"{version.path}/{MARKER}"):
                 found.append(version)
                 if version.kind != "append":
                     break

@@ -75,10 +75,15 @@ class Workspace:
                 rows = rows.unionByName(loose) if buckets.homes else loose
         return for_batch.narrow(rows) if for_batch else rows
 
-    def stored(self, table: Table, missing_ok: bool = True) -> tuple[Buckets, DataFrame | None]:
-        """The table's buckets, and its loose rows if it may have any: given, replaced or appended ones."""
+    def stored(
+        self, table: Table, missing_ok: bool = True, *, up_to: int | None = None
+    ) -> tuple[Buckets, DataFrame | None]:
+        """The table's buckets, and its loose rows if it may have any: given, replaced or appended ones.
+
+        With ``up_to``, they are as the version of that number left them.
+        """
         dataset = self.dataset(table.name, table.file_format)
-        current = dataset.current()
+        current = dataset.current(up_to)
         base = current[0] if current and current[0].kind != "append" else None
         parts = [] if base else [self._read_given(table, missing_ok or bool(current))]
         if plain := [version for version in current if version.kind != "buckets"]:
