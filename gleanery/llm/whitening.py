@@ -10,11 +10,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.errors import JobError
-from gleanery.llm.arrays import offsets_of
+from gleanery.llm.arrays import as_lists, offsets_of
 from gleanery.llm.feast import leading_eigenpairs
 from gleanery.llm.vectors import sum_over_tasks
 from gleanery.session import scratch_table
@@ -59,6 +59,29 @@ class Whitening:
 
         return whiten_vectors(F.when(_is_usable(vector) & (F.size(vector) == len(self.sums)), vector))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fit to a new Parquet folder, so that later vectors can be put into the same space.
+
+        Each component has a row with its variance and its direction. Row 0 has the total variance and the sums.
+        """
+        vectors = np.vstack([self.sums, self.directions.T])
+        rows = {
+            "component": np.arange(len(vectors)),
+            "variance": np.append(self.total_variance, self.variances),
+            "vector": as_lists(vectors.ravel(), np.arange(len(vectors) + 1) * len(self.sums)),
+            "count": np.full(len(vectors), self.count),
+            "identity_error": np.full(len(vectors), self.identity_error),
+        }
+        spark.createDataFrame(pa.table(rows)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """Read what :meth:`save` wrote, bit for bit. That is one row more than the vectors have dimensions at most."""
+        rows = spark.read.parquet(path).toArrow().sort_by("component")
+        variances, vectors = rows["variance"].to_numpy(), np.stack(rows["vector"].to_numpy())
+        count, identity_error = (rows[name][0].as_py() for name in ("count", "identity_error"))
+        return cls(count, vectors[0], float(variances[0]), variances[1:], vectors[1:].T, identity_error)
+
 
 def fit_whitening(rows: DataFrame, column: str = "embedding", *, components: int | None = None) -> Whitening:
     """Fit so many leading ``components``, or all, to the distinct vectors of a column of numeric arrays.

@@ -7,7 +7,7 @@ import pytest
 from gleanery.errors import JobError
 from gleanery.llm import feast, queries
 from gleanery.llm.feast import Inertia, Interval, contour_projector, eigenvectors_in, leading_intervals
-from gleanery.llm.whitening import fit_whitening, whiten
+from gleanery.llm.whitening import Whitening, fit_whitening, whiten
 from tests.llm.support import CLASHING, tuples
 
 SPECTRA = {
@@ -106,3 +106,15 @@ def test_tied_variances_give_an_orthonormal_basis(spark):
     assert model.explained == pytest.approx([1 / 6] * 4) and model.identity_error < 1e-12
     with pytest.raises(JobError, match="at least one"):
         fit_whitening(embeddings(spark, []), components=0)
+
+
+@pytest.mark.parametrize("fitted", [0, 1, 40])
+def test_a_saved_fit_puts_later_vectors_into_the_same_space(spark, out_dir, fitted):
+    vectors = np.random.default_rng(5).normal(size=(50, 6)) * np.arange(1, 7)
+    model = fit_whitening(embeddings(spark, vectors[:fitted].tolist()), components=4)
+    model.save(spark, out_dir)
+    loaded = Whitening.load(spark, out_dir)
+    assert all(np.array_equal(value, vars(loaded)[name]) for name, value in vars(model).items())
+    if fitted:
+        later = tuples(whiten(embeddings(spark, vectors[fitted:].tolist()), loaded), "vec_id", "whitened")
+        assert np.array([whitened for _, whitened in later]) == pytest.approx(model.project(vectors[fitted:]))
