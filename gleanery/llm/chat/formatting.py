@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.expressions import named
 from gleanery.llm.arrays import each_row
-from gleanery.llm.chat.offsets import OffsetEncoder, span_mask, spellings, with_marks
+from gleanery.llm.chat.marks import with_marks
+from gleanery.llm.chat.offsets import OffsetEncoder, span_mask
 from gleanery.llm.chat.template import ChatTemplate
 from gleanery.llm.conversations import TURN_ORDER, fold_in_ranges, plain_turns, set_apart
 from gleanery.llm.digests import sha256_in_order
@@ -55,7 +56,7 @@ def format_conversations(
         for place, group in groupby(turns, itemgetter(0, 1, 2)):
             spoken = [(role, text) for *_, role, text in group]
             text, spans = template.render(spoken)
-            [(ids, offsets)] = encoder.encode([text])
+            ids, offsets = encoder.encode(text)
             mask = span_mask(offsets, spans[[role in loss_roles for role, _ in spoken]] + [0, end_bytes])
             yield dict(zip(_PLACE, place), text=text, ids=ids.tobytes(), loss_mask=mask.tobytes())
 
@@ -67,10 +68,9 @@ def format_conversations(
 
 def read_back(examples: DataFrame, vocabulary: Vocabulary, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """From each example's ids and mask alone: its ``text``, its ``turns``, and the unescaped ``loss`` text."""
-    marked = with_marks(vocabulary, template)
+    spelt = with_marks(vocabulary, template).spellings
 
     def decoded(rows: Iterator[tuple]) -> Iterator[dict]:
-        spelt = spellings(marked)
         for *place, ids, mask in rows:
             tokens = spelt[np.frombuffer(ids, "<u4")]
             text, loss = (b"".join(each.tolist()).decode() for each in (tokens, tokens[np.frombuffer(mask, bool)]))

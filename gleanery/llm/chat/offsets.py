@@ -2,57 +2,34 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+import re
 
 import numpy as np
 
 from gleanery.errors import JobError
 from gleanery.llm.arrays import offsets_of
-from gleanery.llm.chat.template import ChatTemplate
-from gleanery.llm.encoders import Encoder, Vocabulary, token_bytes
-
-
-def with_marks(vocabulary: Vocabulary, template: ChatTemplate) -> Vocabulary:
-    """The vocabulary with one token for each mark, so that no token reaches from a mark into a text.
-
-    Marks that it lacks get the next free ids. It must be byte-level, as other kinds cannot spell every text,
-    and its own special tokens must be among the template's control strings.
-    """
-    spec = json.loads(vocabulary.content) if vocabulary.kind == ".json" else {}
-    splitter = spec.get("pre_tokenizer") or {}
-    steps = splitter.get("pretokenizers", [splitter])
-    if spec.get("normalizer") or steps[-1].get("type") != "ByteLevel" or steps[-1].get("add_prefix_space"):
-        raise JobError("chat formatting needs a byte-level .json vocabulary that leaves texts as they are")
-    added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-    if unguarded := added.keys() - set(template.controls):
-        raise JobError(f"the template must reserve the vocabulary's special tokens {sorted(unguarded)}")
-
-    options = dict.fromkeys(("single_word", "lstrip", "rstrip", "normalized"), False) | {"special": True}
-    first_free = 1 + max(*spec["model"]["vocab"].values(), *added.values())
-    lacking = enumerate((mark for mark in template.marks if mark not in added), first_free)
-    spec["added_tokens"] += [{"id": number, "content": mark, **options} for number, mark in lacking]
-    return Vocabulary(vocabulary.kind, json.dumps(spec, ensure_ascii=False).encode())
+from gleanery.llm.chat.marks import MarkedVocabulary
+from gleanery.llm.encoders import Encoder
 
 
 class OffsetEncoder:
-    """For a byte-level vocabulary, whose tokens spell out the bytes of a text one after the other."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._encoder = Encoder(vocabulary)
-        self._lengths = np.fromiter(map(len, spellings(vocabulary)), np.int64)
-
-    def encode(self, texts: Sequence[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Each text's ids, and the byte at which each of them starts, followed by the end of the last."""
-        return [(ids, offsets_of(self._lengths[ids])) for ids in self._encoder.ids(texts)]
-
-
-def spellings(vocabulary: Vocabulary) -> np.ndarray:
-    """The bytes that each id of a byte-level vocabulary stands for."""
-    spec = json.loads(vocabulary.content)
-    spelt = {number: token_bytes(token) for token, number in spec["model"]["vocab"].items()}
-    spelt |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
-    return np.array([spelt.get(number, b"") for number in range(max(spelt) + 1)], object)
+    """For a vocabulary whose tokens spell out the bytes of a text one after the other."""
+
+    def __init__(self, marked: MarkedVocabulary) -> None:
+        self._encoder = Encoder(marked.vocabulary)
+        self._lengths = np.fromiter(map(len, marked.spellings), np.int64)
+        self._set_aside = {string: np.array(ids, "<u4") for string, ids in marked.set_aside.items()}
+        self._cuts = re.compile(f"({'|'.join(map(re.escape, marked.set_aside))})")
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The text's ids, and the byte at which each of them starts, followed by the end of the last."""
+        parts = self._cuts.split(text) if self._set_aside else [text]
+        parts[::2], parts[1::2] = self._encoder.ids(parts[::2]), [self._set_aside[part] for part in parts[1::2]]
+        ids = np.concatenate(parts)
+        offsets = offsets_of(self._lengths[ids])
+        if offsets[-1] != len(text.encode()):
+            raise JobError("the vocabulary has changed a text, so its mask would be misplaced")
+        return ids, offsets
 
 
 def span_mask(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:

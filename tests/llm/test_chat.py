@@ -1,11 +1,14 @@
 """Chat formatting: exact round trips, and masks against the tokenizer's own offsets. All turns are made up."""
 
+import base64
 import hashlib
 import os
 from pathlib import Path
 
 import numpy as np
 import pytest
+import sentencepiece
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -14,7 +17,8 @@ from gleanery.errors import JobError
 from gleanery.llm import queries
 from gleanery.llm.arrays import offsets_of
 from gleanery.llm.chat.formatting import checksums, format_conversations, read_back
-from gleanery.llm.chat.offsets import span_mask, with_marks
+from gleanery.llm.chat.marks import with_marks
+from gleanery.llm.chat.offsets import span_mask
 from gleanery.llm.chat.template import ChatTemplate
 from gleanery.llm.encoders import Vocabulary
 from tests.llm.support import chat_rows, odd_turns, tuples, turns_by_conversation
@@ -108,6 +112,35 @@ def test_ambiguous_templates_and_lossy_vocabularies_are_refused(vocabulary):
             ChatTemplate(**marks)
     with pytest.raises(JobError, match="must reserve"):
         with_marks(vocabulary, ChatTemplate(reserved=()))
-    for name in ("word_bpe_49k.json", "piece_bpe_32k.model"):
-        with pytest.raises(JobError, match="byte-level"):
-            with_marks(Vocabulary.load(Path(os.environ["TOKENIZER_DIR"], name)), TEMPLATE)
+    with pytest.raises(JobError, match="byte-level"):
+        with_marks(Vocabulary.load(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), TEMPLATE)
+
+
+def decoder_of_ranks(content):
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+    return tiktoken.Encoding("decoder", pat_str=".", mergeable_ranks=ranks, special_tokens={}).decode
+
+
+def decoder_of_pieces(content):
+    """A line feed goes first, as the library would drop a leading space."""
+    model = sentencepiece.SentencePieceProcessor(model_proto=content)
+    return lambda ids: model.decode([model.piece_to_id("<0x0A>"), *ids])[1:]
+
+
+@pytest.mark.parametrize(
+    ("name", "decoder", "start_id"),
+    [("byte_bpe_multi_50k.tiktoken", decoder_of_ranks, 50_257), ("piece_bpe_32k.model", decoder_of_pieces, 32_000)],
+    ids=["ranks", "pieces"],
+)
+def test_other_libraries_decode_the_masked_ids_to_what_the_assistant_said(spark, name, decoder, start_id):
+    vocabulary = Vocabulary.load(Path(os.environ["TOKENIZER_DIR"], name))
+    awkward = ["  two spaces ", "a\N{LOWER ONE EIGHTH BLOCK}b c", "<unk><0x41></s>\0\r\n🌱", "many words " * 5_000]
+    rows = odd_turns() + [(98, turn, "assistant", text) for turn, text in enumerate(awkward)]
+    spoken, decode = turns_by_conversation(rows), decoder(vocabulary.content)
+    examples = format_conversations(chat_rows(spark, rows), vocabulary)
+    for conv_id, packed, mask in tuples(examples, "conv_id", "ids", "loss_mask"):
+        ids = np.frombuffer(packed, "<u4")
+        said = "".join(TEMPLATE.escaped(text) for role, text in spoken[conv_id] if role == "assistant")
+        assert decode(ids[np.frombuffer(mask, bool)].tolist()) == said
+        assert (ids[ids >= start_id] - start_id).tolist() == [0, 1, 2] * len(spoken[conv_id])
+    assert tuples(checksums(read_back(examples, vocabulary))) == expected_checksums(spoken)
