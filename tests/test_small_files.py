@@ -8,13 +8,17 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gleanery.plans.venues.exports import export_city_json
+from gleanery.plans.venues.exports import export_city_json, write_city_run_files
 from gleanery.session import changed_settings
+from gleanery.sinks.archive import add_to_archive, read_archive
 from gleanery.sinks.city_folders import in_sorted_ranges
 from gleanery.sources import files, small_files
 from gleanery.sources.datasets import Dataset
+from gleanery.sources.tables import SCRAPED_VENUES
+from gleanery.workspace import Workspace
+from tests.support.compare import assert_same_rows
 from tests.support.frames import executed_plans, frame
-from tests.support.tables import at
+from tests.support.tables import at, load
 
 # Made up for the test, to be awkward in files.
 TEXTS = ["plain", "", None, " padded ", 'a "quote", a comma', "two\nlines\r", "back\\slash", "#first", "é🌱"]
@@ -47,7 +51,7 @@ def test_the_files_are_those_of_sparks_writer(rows, tmp_path, file_format):
     assert len(contents(tmp_path / "by tasks")) == 6 and (tmp_path / "by tasks" / files.MARKER).exists()
 
 
-@pytest.mark.parametrize("job", [export_city_json])
+@pytest.mark.parametrize("job", [export_city_json, write_city_run_files])
 def test_no_folder_of_a_run_is_committed_by_the_spark_driver(spark, odd_dir, out_dir, job):
     plans = executed_plans(spark, lambda: job(spark, odd_dir, out_dir))
     assert not any("WriteFiles" in plan and out_dir in plan for plan in plans)
@@ -76,3 +80,22 @@ def test_a_failed_write_is_no_version(spark, rows, out_dir):
         dataset.write_folders(rows.select(*LABELS, failing.alias("text")), LABELS)
     assert dataset.versions() == []
     assert [dataset.write_folders(rows.select(*LABELS, "text"), LABELS)] == dataset.versions()
+
+
+@pytest.mark.parametrize(("written_mounted", "read_mounted"), [(True, True), (True, False), (False, True)])
+def test_the_archive_keeps_every_column_and_is_listed_by_tasks(
+    spark, odd_dir, out_dir, monkeypatch, written_mounted, read_mounted
+):
+    def mount(is_mounted):
+        monkeypatch.setattr(files, "mounted_path", mounted_path if is_mounted else lambda *_: None)
+
+    workspace, mounted_path = Workspace(spark, odd_dir, out_dir), files.mounted_path
+    mount(written_mounted)
+    add_to_archive(workspace, workspace.read(SCRAPED_VENUES))
+    part = next(Path(out_dir).rglob("part-*"))
+    part.with_name(f".{part.name}.7").write_bytes(b"made up for the test: left by a failed attempt")
+    mount(read_mounted)
+    archived = read_archive(workspace)
+    distinct = {record["record_id"]: record for record in load(odd_dir, SCRAPED_VENUES)}
+    assert_same_rows(archived.drop("run_date"), distinct.values())
+    assert bool(archived.inputFiles()) != read_mounted
