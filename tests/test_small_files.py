@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gleanery.plans.scraping.listing_pages import paged_city_scrape
 from gleanery.plans.venues.exports import export_city_json, write_city_run_files
 from gleanery.session import changed_settings
 from gleanery.sinks.archive import add_to_archive, read_archive
@@ -42,7 +43,7 @@ def contents(root):
     return {each.relative_to(root): [part.read_bytes() for part in sorted(each.iterdir())] for each in folders}
 
 
-@pytest.mark.parametrize("file_format", ["text"])
+@pytest.mark.parametrize("file_format", ["text", "csv", "json"])
 def test_the_files_are_those_of_sparks_writer(rows, tmp_path, file_format):
     rows = rows.select(*LABELS, "text") if file_format == "text" else rows
     files.write(rows, str(tmp_path / "by spark"), file_format, LABELS)
@@ -51,7 +52,7 @@ def test_the_files_are_those_of_sparks_writer(rows, tmp_path, file_format):
     assert len(contents(tmp_path / "by tasks")) == 6 and (tmp_path / "by tasks" / files.MARKER).exists()
 
 
-@pytest.mark.parametrize("job", [export_city_json, write_city_run_files])
+@pytest.mark.parametrize("job", [export_city_json, write_city_run_files, paged_city_scrape])
 def test_no_folder_of_a_run_is_committed_by_the_spark_driver(spark, odd_dir, out_dir, job):
     plans = executed_plans(spark, lambda: job(spark, odd_dir, out_dir))
     assert not any("WriteFiles" in plan and out_dir in plan for plan in plans)
