@@ -71,3 +71,40 @@ def test_suburbs_meet_only_the_near_edge_of_a_centre(spark, monkeypatch):
         expected += [(*place, metres[site], site) for site in np.argsort(metres, kind="stable")[:5]]
     assert sorted(found.collect()) == sorted(expected)
     assert searched[0].agg(F.sum("sites")).first()[0] < 50 * len(suburbs)
+
+
+def nearest_by_all_pairs(places, sites, count, within_m):
+    expected, (latitudes, longitudes) = [], np.radians(sites).T
+    for place, (latitude, longitude) in zip(places.tolist(), np.radians(places)):
+        across = np.cos(latitude) * np.cos(latitudes) * np.sin((longitudes - longitude) / 2) ** 2
+        arcs = 2 * np.arcsin(np.sqrt(np.sin((latitudes - latitude) / 2) ** 2 + across))
+        metres = np.floor(nearby.EARTH_RADIUS_M * arcs + 0.5)
+        ranked = enumerate(np.argsort(metres, kind="stable")[:count], 1)
+        expected += [(*place, site, metres[site], position) for position, site in ranked if metres[site] <= within_m]
+    return sorted(set(expected))
+
+
+def nearest_by_search(spark, places, sites, count, within_m):
+    places, sites = (
+        frame(spark, [dict(zip(nearby.PLACE, place), site=number) for number, place in enumerate(each.tolist())])
+        for each in (places, sites)
+    )
+    return sorted(nearby.nearest_sites(places, sites, count, within_m).collect())
+
+
+def test_places_among_their_sites_need_no_walk_through_the_cubes(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "cubes_to_search", lambda *_: pytest.fail("a place was left unsettled"))
+    places = np.array([40.0, -100.0]) + np.random.default_rng(11).uniform(0, 0.2, (6_000, 2))
+    search = (places, places[::2], 5, 10_000)
+    assert nearest_by_search(spark, *search) == nearest_by_all_pairs(*search)
+
+
+def test_tiles_and_cubes_together_lose_no_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "TILE_SITES", 40)
+    monkeypatch.setattr(nearby, "TILE_PLACES", 60)
+    random = np.random.default_rng(12)
+    clusters = [((40, -100), 0.00002), ((40, -100), 0.01), ((40, -100), 0.4), ((0, 180), 0.05), ((89.9, 0), (0.02, 90))]
+    places = np.vstack([random.normal(centre, spread, (300, 2)) for centre, spread in clusters])
+    places[:, 1] = (places[:, 1] + 180) % 360 - 180
+    search = (places.round(5), places.round(5)[::2], 6, 10_000)
+    assert nearest_by_search(spark, *search) == nearest_by_all_pairs(*search)
