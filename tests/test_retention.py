@@ -12,7 +12,7 @@ from gleanery.session import CHECKPOINT_SETTING, materialize, scratch_table, tog
 from gleanery.sources.tables import RESTAURANTS, Table
 from gleanery.streaming.starts import insist_on_start
 from gleanery.workspace import Workspace
-from tests.support.frames import column
+from tests.support.frames import column, executed_plans
 from tests.support.tables import reported
 
 NOTES = Table("notes", "id bigint, note string", key="id")
@@ -116,3 +116,13 @@ def test_the_backfill_leaves_a_backup_and_the_newest_versions(spark, odd_dir, ou
     report = reported(out_dir, "expired_versions")
     assert report["deleted_versions"] == ["restaurants/000002.full", "restaurants/000003.full"]
     assert report["bytes_freed"] and not list(find_expired(workspace, RESTAURANTS.name, keep=1, backups=[1]))
+
+
+def test_the_loads_of_a_backfill_do_not_shuffle_the_stored_table(spark, odd_dir, tmp_path, many_partitions):
+    out_dir, tables = str(tmp_path / "out put"), spark.catalog.listTables()
+    plans = executed_plans(spark, lambda: expire_table_versions(spark, odd_dir, out_dir, loads=2))
+    loads = [plan for plan in plans if "SortMergeJoin FullOuter" in plan]
+    shuffles = [step for plan in loads for step in plan.split("\n\n") if "Arguments: hashpartitioning" in step]
+    assert len(loads) == 2 and shuffles and not any("created_at" in step for step in shuffles)
+    assert len(Workspace(spark, odd_dir, out_dir).versions(RESTAURANTS.name)) == 3
+    assert spark.catalog.listTables() == tables
