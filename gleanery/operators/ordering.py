write_city_run_files: shuffle the records once

Symptom: Archiving 37 MB of records wrote 319 MB of shuffle data and read 456 MB.
Evidence: Whole records were shuffled by record id to drop copies (137 MB, read again to sample the ranges) and then by folder (149 MB). Every run's date was broadcast (17 MB), which beyond 500,000 runs becomes a third shuffle.
Fix: Drop copies inside the folder ranges, where they already meet, and join dates only for runs that cross midnight or have undated records. A record copied often enough to overload one task is still thinned first.
Effect: at 1 GB of input CPU 1700 -> 1552 s, shuffle 4.72 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.79 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 285 -> 176 MB; at 6 GB of input CPU 10439 -> 9982 s, shuffle 29.00 -> 10.37 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 4.77 GB, longest task 245 -> 256 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 1636 -> 1605 s, shuffle 4.72 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.79 GB, longest task 9 -> 17 s, peak JVM execution memory of a task 285 -> 176 MB.

@@ -48,9 +48,9 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike
     return rows.withColumn("position", position).where(F.col("position") <= limit)
 
 
-def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
+def without_copies(rows: DataFrame, *row_id: str) -> DataFrame:
     """One of the identical rows that share an id. For wide rows this is faster than ``dropDuplicates``."""
-    return top_per_key(rows, [row_id], [row_id], 1).drop("position")
+    return top_per_key(rows, row_id, row_id, 1).drop("position")
 
 
 def numbered(rows: DataFrame, order: Sequence[ColumnLike], name: str = "position") -> DataFrame:

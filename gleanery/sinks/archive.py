@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gleanery.functions.expressions import named, or_else
 from gleanery.functions.times import utc_date
 from gleanery.keys import RUN
 from gleanery.operators.joins import attach, broadcast_if_few
 from gleanery.operators.ordering import without_copies
-from gleanery.session import no_rows
+from gleanery.session import PARTITIONS_SETTING, materialize_and_measure, no_rows
 from gleanery.sinks.city_folders import folder_name, save_in_folders
 from gleanery.sources import files, small_files
 from gleanery.sources.tables import SCRAPED_VENUES
@@ -22,17 +23,27 @@ from gleanery.workspace import Workspace
 ARCHIVE = "venue_archive"
 
 _VERSION_AND_DATE = r"/(\d+)\.full/run_date=([^/]+)/city=[^/]+/[^/]+\z"
+# The part of a task's rows that the copies of one record may take up.
+_MOST_COPIES = 0.25
 
 
 def add_to_archive(workspace: Workspace, records: DataFrame) -> None:
     """Archive distinct records. Each city and date among them supersedes what the archive held for it.
 
     A run is dated by its earliest record, so one that crosses midnight stays together.
+    The records are shuffled once, into their folders, where their copies are dropped. Only if the copies of one
+    record would overload its task are they dropped beforehand.
     """
-    dates = broadcast_if_few(records.groupBy(*RUN).agg(utc_date(F.min("scraped_at")).alias("run_date")))
-    dated = attach(without_copies(records, "record_id"), dates, RUN).select(*records.columns, "run_date")
+    runs, top_share = _runs_and_top_share(records)
+    if top_share * int(workspace.spark.conf.get(PARTITIONS_SETTING)) > _MOST_COPIES:
+        records = without_copies(records, "record_id")
+
+    # In all other runs, each record's own date is that of its run.
+    overnight = broadcast_if_few(runs.where("last_date > run_date or has_undated").select(*RUN, "run_date"))
+    own_date = F.when(F.isnotnull("run_id") & F.isnotnull("city_path"), utc_date("scraped_at"))
+    dated = attach(records, overnight, RUN).select(*records.columns, *named(run_date=F.coalesce("run_date", own_date)))
     folders = {"run_date": F.col("run_date"), "city": folder_name("city_path")}
-    save_in_folders(workspace, ARCHIVE, dated, "parquet", ["record_id"], **folders)
+    save_in_folders(workspace, ARCHIVE, dated, "parquet", ["record_id"], drop_copies=True, **folders)
 
 
 def read_archive(
@@ -65,3 +76,17 @@ def read_archive(
         newest = records.groupBy("city_path", "run_date").agg(F.max("version").alias("version"))
         records = attach(records, newest, newest.columns, "left_semi")
     return records.select(*columns, "run_date")
+
+
+def _runs_and_top_share(records: DataFrame) -> tuple[DataFrame, float]:
+    """The dates of each run, and from the same scan the estimated share of the rows that the most copied record has."""
+    ids, top_count = Observation(), F.expr("get(approx_top_k(record_id, 1), 0).count")
+    dates = named(
+        run_date=utc_date(F.min("scraped_at")),
+        last_date=utc_date(F.max("scraped_at")),
+        has_undated=F.bool_or(F.isnull("scraped_at")),
+    )
+    observed = records.observe(ids, *named(copies=or_else(top_count, 0), rows=F.count("*")))
+    runs, measured = materialize_and_measure(observed.groupBy(*RUN).agg(*dates), runs=F.count("*"))
+    # Adaptive execution drops an empty shuffle, and with it what was observed before it.
+    return runs, ids.get["copies"] / ids.get["rows"] if measured["runs"] else 0.0

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.expressions import ColumnLike
+from gleanery.operators.ordering import without_copies
 from gleanery.session import PARTITIONS_SETTING
 from gleanery.sources.files import flat_for_csv
 from gleanery.workspace import Workspace
@@ -26,23 +27,35 @@ def run_folder_name() -> Column:
     return F.concat_ws("-", folder_name("city_path"), "run_id")
 
 
-def in_sorted_ranges(rows: DataFrame, *order: ColumnLike) -> DataFrame:
+def in_sorted_ranges(rows: DataFrame, *order: ColumnLike, drop_copies: bool = False) -> DataFrame:
     """Sort the rows into even ranges, one for each task that writes.
 
     Adaptive execution would merge the ranges of a plain sort by their bytes. But a small city costs more
     to open than to write, so that would leave hundreds of folders to one task.
+
+    ``drop_copies`` keeps one of the rows that tie in the order. They share a range, so that takes no further shuffle.
     """
     ranges = int(rows.sparkSession.conf.get(PARTITIONS_SETTING))
-    return rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    dealt = rows.repartitionByRange(ranges, *order)
+    return (without_copies(dealt, *order) if drop_copies else dealt).sortWithinPartitions(*order)
 
 
 def save_in_folders(
-    workspace: Workspace, name: str, rows: DataFrame, file_format: str, order: Sequence[str], **folders: Column
+    workspace: Workspace,
+    name: str,
+    rows: DataFrame,
+    file_format: str,
+    order: Sequence[str],
+    *,
+    drop_copies: bool = False,
+    **folders: Column,
 ) -> None:
     """Write the rows in order, in nested ``folders`` with these labels and names.
 
     Tasks take even ranges of the sorted rows, so a large city is written by many of them, in files whose
-    names keep the order. In CSV, lists are written as JSON text.
+    names keep the order. In CSV, lists are written as JSON text. With ``drop_copies``, a folder gets only
+    one of the rows that tie in the order.
     """
     placed = (flat_for_csv(rows) if file_format == "csv" else rows).withColumns(folders)
-    workspace.dataset(name, file_format).write_folders(in_sorted_ranges(placed, *folders, *order), list(folders))
+    in_order = in_sorted_ranges(placed, *folders, *order, drop_copies=drop_copies)
+    workspace.dataset(name, file_format).write_folders(in_order, list(folders))

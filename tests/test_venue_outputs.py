@@ -1,10 +1,13 @@
 """What the jobs on venues, calls and logs write and report."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from gleanery.operators import joins
 from gleanery.plans.reports.integrity import audit_stored_tables
 from gleanery.plans.runs.calls import append_scraping_logs, load_run_results, run_notifications
 from gleanery.plans.runs.logs import load_run_log
@@ -13,11 +16,11 @@ from gleanery.plans.venues.exports import export_city_json, export_venues_csv, w
 from gleanery.plans.venues.profile_checks import completeness_gate, validate_venue_profiles
 from gleanery.plans.venues.record_checks import check_restaurant_constraints, nest_venue_records
 from gleanery.plans.venues.store import insert_new_restaurants, upsert_restaurants
-from gleanery.sinks.archive import read_archive
+from gleanery.sinks.archive import ARCHIVE, add_to_archive, read_archive
 from gleanery.sources.tables import RESTAURANTS, RUN_LOG_LINES, SCRAPED_VENUES, SCRAPING_LOGS
 from gleanery.workspace import Workspace
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.frames import column
+from tests.support.frames import column, executed_plans
 from tests.support.models import grouped
 from tests.support.tables import at, land, load, reported, written_csv, written_json, written_parquet, written_results
 
@@ -142,6 +145,56 @@ def test_archiving_a_city_and_date_again_replaces_only_that(spark, tmp_path, out
     assert column(read_archive(workspace, "a/b"), "record_id") == [3, 5]
 
 
+def shuffles_of_whole_records(spark, data_dir, out_dir):
+    """The kinds of shuffle that whole records go through on their way into the archive."""
+    plans = executed_plans(spark, lambda: write_city_run_files(spark, data_dir, out_dir))
+    steps = [step for plan in plans for step in plan.split("\n\n") if "address#" in step]
+    return {kind for step in steps for kind in re.findall(r"Arguments: (hash|range)partitioning", step)}
+
+
+def test_the_archive_shuffles_records_once_however_many_runs_there_are(
+    spark, tmp_path, out_dir, many_partitions, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    records = [{"record_id": n, "run_id": n // 2, "city_path": "a/b", "scraped_at": at(1)} for n in range(4_000)]
+    records[1]["scraped_at"] = at(2)
+    data_dir = land(tmp_path, SCRAPED_VENUES, records + records[:5])
+    assert shuffles_of_whole_records(spark, data_dir, out_dir) == {"range"}
+    archived = read_archive(Workspace(spark, data_dir, out_dir), "a/b", at(1).date())
+    assert column(archived, "record_id") == list(range(4_000))
+
+
+def test_a_flood_of_copies_is_thinned_before_it_reaches_one_task(spark, tmp_path, out_dir, many_partitions):
+    records = [{"record_id": n, "run_id": 1, "city_path": "a/b", "scraped_at": at(1)} for n in range(4_000)]
+    data_dir = land(tmp_path, SCRAPED_VENUES, records + records[:1] * 1_000)
+    assert shuffles_of_whole_records(spark, data_dir, out_dir) == {"hash", "range"}
+    assert column(read_archive(Workspace(spark, data_dir, out_dir)), "record_id") == list(range(4_000))
+
+
+def test_archived_records_with_null_keys_or_times_keep_their_folders(spark, tmp_path, out_dir):
+    fields, undated = ("record_id", "run_id", "city_path", "scraped_at"), "__HIVE_DEFAULT_PARTITION__"
+    dates = {
+        (1, 1, "a/b", at(1)): at(1).date(),
+        (2, 1, "a/b", None): at(1).date(),
+        (3, 2, "a/b", None): undated,
+        (4, None, "a/b", at(1)): undated,
+        (5, 3, None, at(1)): undated,
+        (6, 1, "", at(2)): at(2).date(),
+        (None, 4, "a/b", at(3)): at(3).date(),
+    }
+    others = [(n, 5, "a/c", at(1)) for n in range(100, 1_100)]
+    data_dir = land(tmp_path, SCRAPED_VENUES, [dict(zip(fields, row)) for row in [*dates, *others, *dates]])
+    workspace = Workspace(spark, data_dir, out_dir)
+    add_to_archive(workspace, workspace.read(SCRAPED_VENUES))
+    written = Counter(
+        (record_id, file.parts[-3])
+        for file in Path(out_dir, ARCHIVE).rglob("part-*")
+        for record_id in pq.ParquetFile(file).read()["record_id"].to_pylist()
+    )
+    expected = dates | dict.fromkeys(others, at(1).date())
+    assert written == Counter((row[0], f"run_date={day}") for row, day in expected.items())
+
+
 def test_calls_are_logged_once(spark, odd_dir, out_dir):
     appended = append_scraping_logs(spark, odd_dir, out_dir).count()
     assert all(not call["full_path"] for call in written_parquet(out_dir, "quarantine/calls"))
