@@ -1,5 +1,6 @@
 """Clean-ups bound the disk, and take nothing that is needed or that their run didn't make."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -8,12 +9,19 @@ from gleanery import commands
 from gleanery.ownership import Run
 from gleanery.plans.venues.backfill import expire_table_versions
 from gleanery.retention import clean_up, find_expired
-from gleanery.session import CHECKPOINT_SETTING, materialize, scratch_table, together
-from gleanery.sources.tables import RESTAURANTS, Table
+from gleanery.session import (
+    CHECKPOINT_SETTING,
+    PARTITIONS_SETTING,
+    changed_settings,
+    materialize,
+    scratch_table,
+    together,
+)
+from gleanery.sources.tables import RESTAURANTS, SCRAPED_VENUES, Table
 from gleanery.streaming.starts import insist_on_start
 from gleanery.workspace import Workspace
 from tests.support.frames import column, executed_plans
-from tests.support.tables import reported
+from tests.support.tables import at, land, reported
 
 NOTES = Table("notes", "id bigint, note string", key="id")
 
@@ -118,6 +126,27 @@ def test_the_backfill_leaves_a_backup_and_the_newest_versions(spark, odd_dir, ou
     assert report["bytes_freed"] and not list(find_expired(workspace, RESTAURANTS.name, keep=1, backups=[1]))
 
 
+def test_a_backfill_reads_each_load_once_and_shuffles_the_backup_once(spark, tmp_path, out_dir):
+    fitting = {"type": "vegan", "city_path": "a/b", "city_name": "B", "state_name": "A"}
+    given = [("1", "x", "first"), ("2", "x", "second"), ("2", "x", "second"), ("3", None, "no id"), ("4", "", "empty")]
+    land(tmp_path, RESTAURANTS, [fitting | dict(zip(("id", "venue_id", "name"), row)) for row in given])
+    scraped = [(1, "y", "new", at(1)), (1, "y", "new", at(1)), (2, "x", None, at(1)), (3, None, "lost", at(1))]
+    fields = ("record_id", "venue_id", "name", "scraped_at")
+    records = [fitting | dict(zip(fields, row)) for row in [*scraped, (4, "z", "undated", None)]]
+    data_dir, results = land(tmp_path, SCRAPED_VENUES, records), []
+
+    partitions = str(spark.sparkContext.defaultParallelism + 1)
+    with changed_settings(spark, {PARTITIONS_SETTING: partitions}):
+        plans = executed_plans(spark, lambda: results.append(expire_table_versions(spark, data_dir, out_dir, loads=1)))
+        assert spark.conf.get(PARTITIONS_SETTING) == partitions
+
+    assert column(results[0].where("version = 0"), "name") == ["empty", "no id", "second"]
+    assert column(results[0].where("version = 1"), "name") == ["empty", "new", "no id", "second", "undated"]
+    [backup] = [plan for plan in plans if all(part in plan for part in ("WriteFiles", "max_by", "created_at"))]
+    scratch_reads = sum(bool(re.search("Location: .*/scratch-", plan)) for plan in plans)
+    assert (scratch_reads, backup.split("== Initial Plan ==")[0].count("Exchange")) == (1, 1)
+
+
 def test_the_loads_of_a_backfill_do_not_shuffle_the_stored_table(spark, odd_dir, tmp_path, many_partitions):
     out_dir, tables = str(tmp_path / "out put"), spark.catalog.listTables()
     plans = executed_plans(spark, lambda: expire_table_versions(spark, odd_dir, out_dir, loads=2))
